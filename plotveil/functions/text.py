@@ -29,6 +29,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
 
 
+def has_tokens(text: Column | str) -> Column:
+    """Whether a text holds anything but ASCII white space."""
+    return trim_white_space(text) != ""
+
+
 def counted_tokens(text: Column | str) -> Column:
     """The distinct tokens of a text as structs of `term` and `n`, counted without a shuffle."""
 

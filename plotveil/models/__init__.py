@@ -1 +1,5 @@
-"""Baseline spoiler detectors, used to check that a dataset can be learned from."""
+"""Baseline spoiler detectors, which tell whether a dataset can be learned from.
+
+Training is a single aggregation, and its result, a table of word counts, is the model. It can be
+stored like any table, and the counts of new examples can simply be appended to it.
+"""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.functions.text import tokens, trim_white_space
+from plotveil.functions.text import has_tokens, tokens
 from plotveil.operators.joins import lookup
 from plotveil.operators.similarity.threshold import Threshold
 
@@ -15,7 +15,7 @@ SKETCH_COLUMNS = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 def tokenize(rows: DataFrame, id_column: str = "id", text: str = "text") -> DataFrame:
     """The `id`, `tokens` and 128-bit `set_id` of every row that has a token."""
     hashes = F.transform(tokens(text), lambda token: F.xxhash64(token))
-    tokenized = rows.where(trim_white_space(text) != "").select(
+    tokenized = rows.where(has_tokens(text)).select(
         F.col(id_column).alias("id"), F.sort_array(F.array_distinct(hashes)).alias("tokens")
     )
     halves = [f"lpad(hex(xxhash64({seed}, tokens)), 16, '0')" for seed in (0, 1)]

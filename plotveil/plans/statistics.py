@@ -50,6 +50,14 @@ def read_series(run: Run, stage: str) -> DataFrame:
     return lines.selectExpr("left(start, 7) AS month", "n")
 
 
+def read_wide_lines(run: Run) -> DataFrame:
+    """The wide report's `line`s by `line_no`: the header as 0, then one line per month."""
+    header = run.spark.read.text(run.path(LEADERS_HEADER)).selectExpr("0", "value")
+    months = run.spark.read.text(run.path(LEADERS))
+    numbered = months.selectExpr("row_number() OVER (ORDER BY value)", "value")
+    return header.union(numbered).toDF("line_no", "line")
+
+
 def read_wide_report(run: Run) -> DataFrame:
     """The wide report's lines as `month` and `counts`, with that of all others last."""
     fields = run.spark.read.text(run.path(LEADERS)).select(F.split("value", ",").alias("fields"))

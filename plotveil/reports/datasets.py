@@ -1,9 +1,12 @@
 """Checks of exported comments for wrong labels, shortcuts and lopsided splits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotveil.functions.spoilers import has_span, unescape_brackets
+from plotveil.operators.near_duplicates import neighbours_by_threshold
 from plotveil.operators.quantiles import group_medians
 from plotveil.operators.selection import DEFAULT_RULES, Rules
 
@@ -49,3 +52,22 @@ def split_balance(split_rows: DataFrame) -> DataFrame:
     )
     in_train = F.bool_or(F.col("split") == "train").over(Window.partitionBy("subreddit"))
     return balance.withColumn("in_train", in_train)
+
+
+def near_duplicate_costs(exported: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per `threshold_pct`, the pairs of neighbours and the ids, rows and positives they cost."""
+    versions = exported.groupBy("id").agg(
+        F.count("*").alias("n_rows"), F.count_if("contains_spoiler").alias("n_positive_rows")
+    )
+    affected = neighbours_by_threshold(exported, percents).join(versions, "id")
+    thresholds = exported.sparkSession.tvf.explode(F.lit(list(percents))).toDF("threshold_pct")
+    return (
+        affected.unionByName(thresholds, allowMissingColumns=True)
+        .groupBy("threshold_pct")
+        .agg(
+            F.expr("zeroifnull(sum(n_neighbours)) DIV 2 AS n_pairs"),
+            F.count("id").alias("n_ids"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+            F.zeroifnull(F.sum("n_positive_rows")).alias("n_positive_rows"),
+        )
+    )

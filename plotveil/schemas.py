@@ -74,6 +74,8 @@ IDS = _schema(id=_LONG)
 
 ACTIVITY = _schema(month=_STRING, subreddit=_STRING, n_comments=_LONG, n_positives=_LONG)
 
+MODEL = _schema(slot=_INT, n_true=_LONG, n_false=_LONG)
+
 _DUMP_LINE = _schema(line_id=_LONG, file_name=_STRING, line=_STRING)
 
 SNAPSHOT_TABLES = {

@@ -3,7 +3,7 @@
 Rows are neither changed nor left out. The files go to the session's scratch folder.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,10 @@ class Feed:
     landing: str
     waiting: str
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Feed":
+        """The same feed with `step` applied to its stream."""
+        return Feed(step(self.stream), self.landing, self.waiting)
+
 
 def _feed_folders(spark: SparkSession) -> tuple[str, str]:
     landing = storage.scratch_path(spark, "landing")

@@ -1,0 +1,149 @@
+"""Every query whose result SQL can state returns exactly what DuckDB computes from that SQL."""
+
+import pytest
+
+from plotveil.queries import (
+    activity,
+    activity_sql,
+    datasets,
+    datasets_sql,
+    formats,
+    formats_sql,
+    ingest,
+    ingest_sql,
+    jobs,
+    jobs_sql,
+    markup,
+    markup_sql,
+    selection,
+    selection_sql,
+    similarity,
+    similarity_sql,
+    steps,
+    steps_sql,
+    streams,
+    streams_sql,
+)
+from tests.support.duck import assert_matches_sql
+
+SQL_OF_QUERY = {
+    jobs.job_duplicate_ids: jobs_sql.DUPLICATE_IDS,
+    jobs.job_statistics: jobs_sql.MONTHLY_REPORTS,
+    jobs.job_positives: jobs_sql.POSITIVES,
+    jobs.job_negatives: jobs_sql.NEGATIVES,
+    jobs.job_collect_all: jobs_sql.COLLECTION_SUMMARY,
+    jobs.job_dataset: jobs_sql.DEFAULT_EXAMPLES,
+    jobs.job_dataset_token_temporal: jobs_sql.TAGGED_TEMPORAL_EXAMPLES,
+    jobs.job_dataset_deduplicated: jobs_sql.DEDUPLICATED_EXAMPLES,
+    jobs.job_dumps_to_dataset: jobs_sql.EXAMPLES_FROM_DUMPS,
+    ingest.ingest_comments: ingest_sql.TYPED_COMMENTS,
+    ingest.ingest_posts: ingest_sql.TYPED_POSTS,
+    ingest.ingest_rejects: ingest_sql.REJECTED_LINES,
+    ingest.dump_file_audit: ingest_sql.FILE_AUDIT,
+    ingest.dump_key_profile: ingest_sql.KEY_PROFILE,
+    ingest.orphan_comments: ingest_sql.ORPHANS,
+    ingest.upsert_comments: ingest_sql.MERGED_COMMENTS,
+    ingest.restore_comments: ingest_sql.RESTORED_COMMENTS,
+    ingest.dump_links: ingest_sql.OFFERED_DUMPS,
+    ingest.landed_files: ingest_sql.STORED_DUMPS,
+    ingest.missing_dumps: ingest_sql.DUMPS_TO_FETCH,
+    markup.spoiler_spans: markup_sql.SPANS,
+    markup.label_spoilers: markup_sql.SPAN_MEASURES,
+    markup.render_plain_text: markup_sql.PLAIN_TEXTS,
+    markup.render_token_text: markup_sql.TAGGED_TEXTS,
+    markup.token_labels: markup_sql.LABELLED_TOKENS,
+    markup.tag_spoilers: markup_sql.TAGGED_HTML,
+    markup.unwrap_tags: markup_sql.UNWRAPPED_HTML,
+    markup.html_example_modes: markup_sql.HTML_IN_ALL_MODES,
+    markup.notation_trend: markup_sql.NOTATIONS_BY_MONTH,
+    markup.top_topics: markup_sql.TOP_TOPICS,
+    markup.spoiler_terms: markup_sql.HIDDEN_TERMS,
+    selection.dedup_exact: selection_sql.WITHOUT_REPEATED_TEXTS,
+    selection.dedup_exact_keep_first: selection_sql.FIRST_COPIES,
+    selection.clean_post_ids: selection_sql.CLEAN_POST_IDS,
+    selection.negative_pool: selection_sql.NEGATIVE_POOL,
+    selection.sampling_plan: selection_sql.SAMPLING_PLAN,
+    selection.balanced_sample: selection_sql.BALANCED_SAMPLE,
+    selection.balanced_sample_exact: selection_sql.EXACTLY_BALANCED_SAMPLE,
+    selection.filter_funnel: selection_sql.FILTER_FUNNEL,
+    selection.allowlist_review: selection_sql.ALLOWLIST_STATUS,
+    selection.post_flag_spoiler_rates: selection_sql.POST_FLAG_RATES,
+    selection.repeated_texts: selection_sql.REPEATED_TEXTS,
+    selection.author_activity: selection_sql.AUTHOR_ACTIVITY,
+    activity.monthly_counts: activity_sql.MONTHLY_COUNTS,
+    activity.monthly_community_counts: activity_sql.COMMUNITY_ACTIVITY,
+    activity.community_counts: activity_sql.COMMUNITY_COUNTS,
+    activity.top_communities_per_month: activity_sql.TOP_COMMUNITIES,
+    activity.top_community_set: activity_sql.LEADING_COMMUNITIES,
+    activity.pivot_top_with_others: activity_sql.WIDE_REPORT_LINES,
+    activity.community_ranking: activity_sql.RANKING,
+    activity.community_ranking_for_month: activity_sql.RANKING_IN_JUNE_2018,
+    activity.community_spoiler_trend: activity_sql.SPOILER_TREND,
+    activity.thread_depths: activity_sql.THREAD_DEPTHS,
+    activity.spoiler_reply_distance: activity_sql.REPLIES_TO_SPOILERS,
+    similarity.vocabulary: similarity_sql.VOCABULARY,
+    similarity.term_counts: similarity_sql.TERM_COUNTS,
+    similarity.similar_pairs: similarity_sql.SIMILAR_PAIRS,
+    similarity.pair_member_ids: similarity_sql.IDS_IN_PAIRS,
+    similarity.near_dup_members: similarity_sql.LOOSELY_SIMILAR_COMMENTS,
+    similarity.dedup_near: similarity_sql.DOCUMENTS_WITHOUT_NEAR_COPY,
+    similarity.near_dup_clusters: similarity_sql.CLUSTERS,
+    similarity.near_dup_threshold_sweep: similarity_sql.COSTS_BY_THRESHOLD,
+    datasets.split_random: datasets_sql.RANDOM_SPLITS,
+    datasets.split_temporal: datasets_sql.TEMPORAL_SPLITS,
+    datasets.order_chronological: datasets_sql.CHRONOLOGICAL_ORDER,
+    datasets.label_drift: datasets_sql.LABEL_DRIFT,
+    datasets.class_profile: datasets_sql.CLASS_PROFILE,
+    datasets.split_balance: datasets_sql.SPLIT_BALANCE,
+    streams.incremental_ingest: streams_sql.INGESTED_RECORDS,
+    streams.stream_monthly_counts: streams_sql.MONTHLY_COUNTS,
+    streams.stream_top_communities: streams_sql.TOP_COMMUNITIES,
+    streams.stream_spoiler_bursts: streams_sql.SLIDING_WEEKS,
+    streams.stream_positives: streams_sql.DISTINCT_POSITIVES,
+    streams.stream_comment_post_join: streams_sql.SPOILER_DELAYS,
+    streams.stream_dedup_exact: streams_sql.UNIQUE_COMMENTS,
+    streams.stream_near_duplicates: streams_sql.NEIGHBOUR_COUNTS,
+    formats.scan_comments: formats_sql.COMMENTS_BY_FILE,
+    formats.scan_posts: formats_sql.POSTS_BY_FILE,
+    formats.union_inputs: formats_sql.MERGED_EXPORTS,
+    formats.scan_exported: formats_sql.EXPORTS_WITHOUT_ROLE,
+    formats.sink_jsonl: formats_sql.COMMENTS_WITH_LABEL,
+    formats.sink_csv: formats_sql.MONTHLY_TOTALS,
+    formats.sink_wide_csv: formats_sql.LEADER_COUNTS,
+    formats.sink_splits: formats_sql.SPLIT_EXAMPLES,
+    steps.normalize_comments: steps_sql.COMMENTS_BY_LINE,
+    steps.normalize_posts: steps_sql.POSTS_BY_LINE,
+    steps.decode_ids: steps_sql.DECODED_IDS,
+    steps.parent_links: steps_sql.PARENT_LINKS,
+    steps.strip_nul: steps_sql.TEXTS_WITHOUT_NUL,
+    steps.json_fields: steps_sql.OPTIONAL_POST_FIELDS,
+    steps.parse_timestamps: steps_sql.CREATION_INSTANTS,
+    steps.text_fingerprint: steps_sql.FINGERPRINTS,
+    steps.month_bucket: steps_sql.MONTHS,
+    steps.tokenize: steps_sql.TOKENS,
+    steps.duplicate_ids: steps_sql.DUPLICATE_IDS,
+    steps.filter_label: steps_sql.POSITIVES,
+    steps.filter_allowlist: steps_sql.IN_LISTED_COMMUNITIES,
+    steps.filter_bots: steps_sql.WITHOUT_BOTS,
+    steps.filter_link_only: steps_sql.WITHOUT_BARE_LINKS,
+    steps.filter_undistinguished: steps_sql.UNDISTINGUISHED,
+    steps.filter_min_score: steps_sql.WELL_SCORED,
+    steps.filter_tombstones: steps_sql.WITHOUT_TOMBSTONES,
+    steps.filter_month: steps_sql.IN_JUNE_2018,
+    steps.filter_nonempty_tokens: steps_sql.WITH_TOKENS,
+    steps.filter_post_flags: steps_sql.UNFLAGGED_POSTS,
+    steps.filter_title_keyword: steps_sql.POSTS_WITHOUT_WARNING,
+    steps.join_clean_posts: steps_sql.UNDER_CLEAN_POSTS,
+    steps.project_examples: steps_sql.UNRENDERED_EXAMPLES,
+}
+
+
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_on_the_sample_snapshot(spark, sample_snapshot, query):
+    result = query(spark, sample_snapshot)
+    assert assert_matches_sql(result, SQL_OF_QUERY[query], sample_snapshot) > 0
+
+
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_on_odd_rows(spark, odd_snapshot, query):
+    assert_matches_sql(query(spark, odd_snapshot), SQL_OF_QUERY[query], odd_snapshot)
