@@ -1,7 +1,8 @@
 """Strict, type-aware reading of JSON text.
 
-By default Spark's JSON reader forgives single quotes and trailing junk, reads `5` and `"5"` alike
-and can't tell a missing key from a null. Ingest depends on all of these differences.
+Left to itself, Spark's JSON reader forgives single quotes and trailing junk, and reads `5` and
+`"5"` alike. Ingest depends on these differences. So every string literal first gets a prefix, and
+values are then read as text whose first character tells their type.
 """
 
 from collections.abc import Iterable
@@ -11,40 +12,50 @@ from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
 
+_STRING_PREFIX = "s"
+
+# A string literal up to its closing quote, with what follows the opening quote captured.
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# A string literal up to its closing quote, with what follows the opening quote captured.
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
-
 
-def _parse_whole(text: Column | str, value_type: str) -> Column:
-    """An array of the one value that `text` holds; null unless it holds exactly one.
+def _read_object(text: Column | str, object_type: str) -> Column:
+    """The one JSON object that `text` holds, with prefixed keys and strings; else null.
 
-    The text is parsed inside an envelope, so the reader has to get past its end.
+    The reader has to get past the end of the text to an object that no text can forge, since its
+    key has no prefix.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{value_type}>, closed boolean, corrupt string"
+    prefixed = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_PREFIX}$1')
+    envelope = F.concat(F.lit('{"objects":['), prefixed, F.lit(',{"last":""}]}'))
 
-    def sole_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & F.isnull(parsed["corrupt"]) & (F.size(values) == 1), values)
+    def sole_object(parsed: Column) -> Column:
+        objects = parsed["objects"]
+        whole = parsed["corrupt"].isNull() & F.get(objects, 1)["last"].isNotNull()
+        return F.when(whole, F.get(objects, 0))
 
-    return bind(F.from_json(envelope, schema, _STRICT), sole_value)
+    schema = f"objects array<{object_type}>, corrupt string"
+    return bind(F.from_json(envelope, schema, _STRICT), sole_object)
+
+
+def _members(text: Column | str) -> Column:
+    return F.map_entries(_read_object(text, "map<string, string>"))
 
 
 def is_json(text: Column | str) -> Column:
     """Whether a text is exactly one JSON value by the strict standard."""
-    return F.isnotnull(_parse_whole(text, "string"))
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.size(_members(as_member)).eqNullSafe(1)
 
 
 def parse_object(text: Column | str, keys: Iterable[str]) -> Column:
-    """A struct with one variant per top-level key; null unless the text is one JSON object."""
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return F.get(_parse_whole(text, f"struct<{fields}>"), 0)
+    """Some top-level keys, for `JsonValue` to read; null unless the text is one JSON object."""
+    fields = ", ".join(f"`{_STRING_PREFIX}{key}`: string" for key in keys)
+    return _read_object(text, f"struct<{fields}, last: string>")
 
 
 def key_types(text: Column | str) -> Column:
@@ -52,18 +63,15 @@ def key_types(text: Column | str) -> Column:
 
     A repeated key has the type of its last value.
     """
-    # Values are read as text. A prefix inside every string keeps "5" apart from 5.
-    prefixed = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
-    members = F.map_entries(F.get(_parse_whole(prefixed, "map<string, string>"), 0))
 
     def describe(member: Column) -> Column:
-        first = F.substring(member["value"], 1, 1)
+        value = member["value"]
         json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
+            F.when(value.startswith(_STRING_PREFIX), "string")
+            .when(value.isNull(), "null")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
             .otherwise("number")
         )
         json_key = F.substr(member["key"], F.lit(2))
@@ -77,56 +85,40 @@ def key_types(text: Column | str) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(entries)
 
-    return F.transform(bind(members, last_of_each_key), describe)
+    return F.transform(bind(_members(text), last_of_each_key), describe)
 
 
 class JsonValue:
-    """Typed views of one JSON value. A view is null if the value has another type."""
-
-    def __init__(self, column: str):
-        """`column` names a struct made by `JsonValue.unpack`."""
-        self._type = F.col(f"{column}.type")
-        self._text = F.col(f"{column}.text")
-
-    @staticmethod
-    def unpack(variant: str) -> Column:
-        """The type and text of the named variant, so that all views share one conversion."""
-        return F.expr(
-            f"named_struct('type', coalesce(schema_of_variant({variant}), 'MISSING'),"
-            f" 'text', try_cast({variant} AS string))"
-        )
+    """Typed views of one member of a `parse_object` result; null where the type is another."""
 
-    def _text_if(self, json_type: str) -> Column:
-        return F.when(self._type == json_type, self._text)
+    def __init__(self, parsed: Column, key: str):
+        self.key = key
+        self._text = parsed[_STRING_PREFIX + key]
 
     def string(self) -> Column:
         """A JSON string."""
-        return self._text_if("STRING")
+        return F.when(self._text.startswith(_STRING_PREFIX), F.substr(self._text, F.lit(2)))
 
-    def string_like(self, pattern: str) -> Column:
-        """A JSON string that matches a regular expression in full."""
-        return F.when(self._text.rlike(rf"\A(?:{pattern})\z"), self.string())
+    def digits(self) -> Column:
+        """The text of a JSON integer that isn't negative."""
+        return F.when(self._text.rlike(r"\A[0-9]+\z"), self._text)
 
-    def integer_text(self) -> Column:
-        """The digits of a JSON integer of up to 64 bits."""
-        return self._text_if("BIGINT")
-
-    def number_text(self) -> Column:
-        """The text of any JSON number."""
-        return F.when(self._type.rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)"), self._text)
+    def number(self, data_type: str, or_string: str | None = None) -> Column:
+        """A JSON number that fits the type, or one in a string that matches `or_string`."""
+        text = self._text
+        if or_string is not None:
+            quoted = text.rlike(rf"\A{_STRING_PREFIX}(?:{or_string})\z")
+            text = F.when(quoted, self.string()).otherwise(text)
+        return text.try_cast(data_type)
 
     def boolean(self) -> Column:
         """JSON's true or false."""
-        return self._text_if("BOOLEAN") == "true"
-
-    def is_missing(self) -> Column:
-        """Whether the key is not there at all."""
-        return self._type == "MISSING"
+        return F.when(self._text.isin("true", "false"), self._text == "true")
 
     def is_absent(self) -> Column:
         """Whether the key is missing or null."""
-        return self._type.isin("MISSING", "VOID")
+        return self._text.isNull()
 
     def is_blank(self) -> Column:
-        """Whether the value is missing, null, false or the empty string; null may mean no."""
-        return self.is_absent() | (self._text == "") | ~self.boolean()
+        """Whether the value is missing, null, false or the empty string."""
+        return self.is_absent() | self._text.isin("false", _STRING_PREFIX)

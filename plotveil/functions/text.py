@@ -26,7 +26,7 @@ def strip_nul(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The lower-cased pieces between ASCII white space; punctuation stays attached."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(F.lower(text), r"\s"), "")
 
 
 def has_tokens(text: Column | str) -> Column:
@@ -63,8 +63,8 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def text_key(text: Column | str) -> Column:
-    """32 bytes that stand in for a text in shuffles.
+    """16 bytes that stand in for a text in shuffles.
 
-    SHA-256 rather than MD5, because anybody can post two different texts with the same MD5.
+    Half a SHA-256 rather than an MD5, because anybody can post two texts with the same MD5.
     """
-    return F.unhex(F.sha2(text, 256))
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

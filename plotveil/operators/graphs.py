@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("a AS id", "b AS component").limit(0)
     while True:
         edges = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        edges, n_edges = materialize_measuring(edges.distinct())
+        edges, n_edges = materialize_measuring(edges.distinct(), "count(1)")
         if not n_edges:
             break
         roots = climb_to_roots(edges.groupBy("a").agg(F.min("b")).toDF("id", "parent"))

@@ -13,131 +13,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.graphs import connected_components
-from plotveil.operators.joins import drop_matching, keep_matching, lookup
-from plotveil.operators.similarity import minhash, neighbours, search
+from plotveil.operators.joins import drop_matching, flag_matching, keep_matching, lookup
+from plotveil.operators.similarity import neighbours, screen, search
+from plotveil.operators.similarity.minhash import MINHASH_SEED, Banding
 from plotveil.operators.similarity.threshold import Threshold
-from plotveil.operators.similarity.token_sets import Corpus, tokenize
+from plotveil.operators.similarity.token_sets import Corpus
 from plotveil.storage import materialize
 
 MAX_DISTANCE = 0.1
 
 
-def _corpus(rows: DataFrame, id_column: str, text: str) -> Corpus:
-    return Corpus(materialize(tokenize(rows, id_column, text)))
-
-
 def _all_pairs(corpus: Corpus, threshold: Threshold) -> DataFrame:
-    return search.all_pairs(materialize(corpus.ranked_sets()), threshold)
+    return search.all_pairs(screen.suspects(corpus.sets(), threshold), threshold)
 
 
-def similar_pairs(
-    rows: DataFrame, max_distance: float = MAX_DISTANCE, id_column: str = "id", text: str = "text"
-) -> DataFrame:
+def similar_pairs(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Every two neighbours `id_a` < `id_b`, with the smallest `distance` between their rows.
 
-    A text with n copies yields n (n - 1) / 2 rows. The other functions here never list these.
+    A text with n copies yields n (n - 1) / 2 rows. To remove or group near copies, use the
+    functions for that, which never list these pairs.
     """
-    threshold, corpus = Threshold(max_distance), _corpus(rows, id_column, text)
-    return neighbours.id_pairs(_all_pairs(corpus, threshold), corpus.members())
+    return neighbours.id_pairs(_all_pairs(corpus, Threshold(max_distance)), corpus.members())
 
 
 def approximate_similar_pairs(
-    rows: DataFrame,
-    max_distance: float = 0.3,
-    id_column: str = "id",
-    text: str = "text",
-    *,
-    miss_rate: float = 0.01,
-    band_width: int = 5,
-    seed: int = minhash.MINHASH_SEED,
+    corpus: Corpus, max_distance: float = 0.3, miss_rate: float = 0.01, seed: int = MINHASH_SEED
 ) -> DataFrame:
-    """`similar_pairs` by banded MinHash, which needs no token frequencies.
+    """`similar_pairs` by banded MinHash, whose cost doesn't depend on texts having rare tokens.
 
     A pair right on the limit is missed with chance `miss_rate`, a closer one far less often, and
     one at distance 0 never. Every reported pair and distance is exact.
     """
-    threshold, corpus = Threshold(max_distance), _corpus(rows, id_column, text)
-    n_bands = minhash.bands_needed(max_distance, band_width, miss_rate)
-    banded = materialize(minhash.banded_sets(corpus, n_bands, band_width, seed))
-    found = materialize(search.likely_pairs(corpus, banded, threshold))
+    threshold, members = Threshold(max_distance), corpus.members()
+    banding = Banding.choose(corpus.rows.count(), max_distance, miss_rate, seed)
+    found = materialize(search.likely_pairs(corpus.sets(), threshold, banding))
 
     # An id with several texts may have been found through a text that is not its closest.
-    members = corpus.members()
     edited = keep_matching(members, members.groupBy("id").count().where("count > 1"), "id")
     partners = keep_matching(neighbours.both_ways(found), edited, "set_id")
     doubtful = edited.select("set_id").union(partners.select("near_set"))
-    rechecked = _all_pairs(Corpus(materialize(keep_matching(corpus.rows, doubtful, "set_id"))), threshold)
-    return neighbours.id_pairs(found.unionByName(rechecked), members)
+    recheck = Corpus(materialize(keep_matching(corpus.rows, doubtful, "set_id")))
+    return neighbours.id_pairs(found.unionByName(_all_pairs(recheck, threshold)), members)
 
 
-def near_duplicate_ids(
-    rows: DataFrame, max_distance: float = MAX_DISTANCE, id_column: str = "id", text: str = "text"
-) -> DataFrame:
-    """The distinct ids that have a neighbour, in a column named `id_column`."""
-    threshold, corpus = Threshold(max_distance), _corpus(rows, id_column, text)
-    owners = corpus.owners()
+def near_duplicate_ids(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """Each `id` that has a neighbour, once."""
+    threshold = Threshold(max_distance)
+    # Sets known to have a neighbour can't learn anything from each other, nor can one id's sets.
+    sets = corpus.owners("tokens").selectExpr(
+        "set_id", "tokens", "if(copied, 'settled', 'id ' || first_id) AS family"
+    )
 
-    def families(pairs: DataFrame) -> DataFrame:
-        # Sets with a neighbour have nothing to learn from each other, nor have one id's own sets.
-        settled = neighbours.sets_with_neighbours(pairs, owners).selectExpr("*", "true AS settled")
-        return lookup(owners, settled, "set_id", "left").selectExpr(
-            "set_id", "if(settled, 'settled', 'id ' || first_id) AS family"
-        )
+    def settle(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+        flagged = flag_matching(sets, neighbours.both_ways(pairs), "set_id", "paired")
+        return flagged.withColumn("family", F.expr("if(paired, 'settled', family)")).drop("paired")
 
-    pairs = search.deciding_pairs(materialize(corpus.ranked_sets()), threshold, families)
-    members = keep_matching(corpus.rows, neighbours.sets_with_neighbours(pairs, owners), "set_id")
-    return members.select(F.col("id").alias(id_column)).distinct()
+    pairs = search.deciding_pairs(screen.suspects(sets, threshold), threshold, settle)
+    copied = corpus.owners().where("copied").select("set_id")
+    settled = copied.union(neighbours.both_ways(pairs).select("set_id"))
+    return keep_matching(corpus.rows, settled, "set_id").select("id").distinct()
 
 
 def drop_near_duplicates(
     rows: DataFrame, max_distance: float = MAX_DISTANCE, id_column: str = "id", text: str = "text"
 ) -> DataFrame:
     """Remove all rows of every id that has a neighbour; no copy survives."""
-    return drop_matching(rows, near_duplicate_ids(rows, max_distance, id_column, text), id_column)
+    ids = near_duplicate_ids(Corpus.of(rows, id_column, text), max_distance)
+    return drop_matching(rows, ids.toDF(id_column), id_column)
 
 
 def keep_near_duplicates(
     rows: DataFrame, max_distance: float = MAX_DISTANCE, id_column: str = "id", text: str = "text"
 ) -> DataFrame:
     """The rows that `drop_near_duplicates` removes."""
-    return keep_matching(rows, near_duplicate_ids(rows, max_distance, id_column, text), id_column)
+    ids = near_duplicate_ids(Corpus.of(rows, id_column, text), max_distance)
+    return keep_matching(rows, ids.toDF(id_column), id_column)
 
 
-def near_duplicate_clusters(
-    rows: DataFrame, max_distance: float = MAX_DISTANCE, id_column: str = "id", text: str = "text"
-) -> DataFrame:
+def near_duplicate_clusters(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Groups ids that are joined by chains of neighbours, however long.
 
     One row per `id` with a neighbour: `cluster_id` is its cluster's smallest id and `cluster_size`
     the number of ids in it.
     """
-    threshold, corpus = Threshold(max_distance), _corpus(rows, id_column, text)
+    threshold = Threshold(max_distance)
     first_ids = corpus.owners().select("set_id", "first_id")
+    sets = corpus.owners("tokens").selectExpr("*", "string(first_id) AS family").drop("copied")
 
     def components(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = lookup(pairs, first_ids.toDF(f"set_{side}", side), f"set_{side}")
-        copies = lookup(corpus.rows, first_ids, "set_id").select("id", "first_id")
-        return connected_components(copies.union(pairs.select("a", "b")))
+        copies = lookup(corpus.rows, corpus.owners().where("copied"), "set_id")
+        return connected_components(pairs.select("a", "b").union(copies.select("id", "first_id")))
 
-    def families(pairs: DataFrame) -> DataFrame:
-        labels = components(pairs).toDF("first_id", "component")
-        return lookup(first_ids, labels, "first_id", "left").selectExpr(
-            "set_id", "string(coalesce(component, first_id)) AS family"
-        )
+    def join_families(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+        labelled = lookup(sets, components(pairs).toDF("first_id", "component"), "first_id", "left")
+        family = F.coalesce("component", "first_id").cast("string")
+        return labelled.withColumn("family", family).drop("component")
 
-    pairs = search.deciding_pairs(materialize(corpus.ranked_sets()), threshold, families)
+    pairs = search.deciding_pairs(screen.suspects(sets, threshold), threshold, join_families)
     clustered = components(pairs).toDF("id", "cluster_id")
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(clustered, sizes, "cluster_id")
 
 
-def neighbours_by_threshold(
-    rows: DataFrame, percents: Sequence[int], id_column: str = "id", text: str = "text"
-) -> DataFrame:
+def neighbours_by_threshold(corpus: Corpus, percents: Sequence[int]) -> DataFrame:
     """Per `id` and `threshold_pct` its `n_neighbours`, if it has any, all from a single search."""
     thresholds = {percent: Threshold(Fraction(percent, 100)) for percent in percents}
-    corpus = _corpus(rows, id_column, text)
     members = corpus.members()
     links = neighbours.with_equal_sets(_all_pairs(corpus, thresholds[max(percents)]), members)
     passed = ", ".join(

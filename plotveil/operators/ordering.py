@@ -62,7 +62,9 @@ def number_randomly(rows: DataFrame, seed: int = 1) -> DataFrame:
 def top_per_group(rows: DataFrame, group: str, *order: Column | str, n: int | None) -> DataFrame:
     """The first `n` rows of each group, or all for None, with their `rank` from 1.
 
-    Spark applies the limit ahead of the shuffle too, so a large group never travels whole.
+    Spark applies a limit of up to 1,000 ahead of the shuffle too, so a large group never travels
+    whole.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    ranked = rows.withColumn("rank", rank)
     return ranked if n is None else ranked.where(F.col("rank") <= n)

@@ -3,6 +3,7 @@
 `operators.near_duplicates` is the interface for tables of texts. The steps behind it are:
 
     token_sets     texts with equal tokens become one set, so copies are compared once
+    screen         near sets must agree in a whole part of their tokens; most sets agree with none
     prefix_filter  near sets must share a rare token, which puts them in one bucket (exact)
     minhash        near sets very likely share a band of their signatures (approximate)
     buckets        sets in one bucket become candidate pairs if cheap bounds allow it

@@ -9,9 +9,13 @@ A *posting* puts one set into one bucket. Besides the set's `set_id`, `size` and
     previous  a token of the set with an earlier bucket; sets with the same one have met there
     fan_out   how many postings this one becomes if its bucket is split
     family    sets of one family needn't be compared with each other; null for no family
+
+The comparisons in a bucket form a rectangle, with the indexed postings as its rows and all postings
+as its columns. That of a crowded bucket is cut into tiles, which are joined in different tasks. The
+corner in which the bucket's largest family, its *main* family, would meet itself is left out.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,117 +26,183 @@ from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import SKETCH_COLUMNS
 from plotveil.storage import materialize_measuring
 
-# A bucket with more postings is crowded: it is split, thinned out or cut into tiles of this side.
-CROWDED_ABOVE = 256
+SET_COLUMNS = ("set_id", "size", "family", *SKETCH_COLUMNS)
+
+# A bucket with more postings is crowded: it is split, thinned out or cut into tiles.
+CROWDED_ABOVE = 32
+
+TILE_SIDE = 1024
+
+# This many comparisons take less time than arranging to avoid them would.
+SMALL_WORK = 1_000_000
 
-_BUCKETS_PER_FOLLOWER = 4
+_BUCKETS_PER_FOLLOWER = 3
+
+_GRID = ("main_rows", "other_rows", "main_columns", "other_columns")
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Postings, the `loads` of their crowded buckets if there are any, and the work in those.
+    """Postings, and the `loads` of their crowded buckets unless those are trifling.
 
-    `loads` has per `bucket` its `n_postings`, its `main_family`, and its `work`: the number of
-    comparisons that it needs, given that none are needed within the main family.
+    `loads` has per `bucket` its `main_family`, the rows and columns of its rectangle inside and
+    outside that family, and its `work`, the number of comparisons that it needs.
     """
 
     postings: DataFrame
+    threshold: Threshold
     loads: DataFrame | None = None
+    # Totals over the crowded buckets; outsiders are the postings outside the main families.
     work: float = 0
+    n_postings: int = 0
+    n_outsiders: int = 0
 
     @classmethod
-    def measure(cls, postings: DataFrame, crowded: DataFrame | None = None) -> "Buckets":
-        """Weigh the crowded buckets, which are looked for unless given."""
-        if crowded is None:
-            sizes = postings.groupBy("bucket").count()
-            crowded, n_crowded = materialize_measuring(sizes.where(f"count > {CROWDED_ABOVE}"))
-            if not n_crowded:
-                return cls(postings)
-        loads = _loads(keep_matching(postings, crowded, "bucket"))
-        return cls(postings, *materialize_measuring(loads, "sum(work)"))
+    def measure(cls, postings: DataFrame, threshold: Threshold) -> "Buckets":
+        """Find and weigh the crowded buckets."""
+        sizes = postings.groupBy("bucket").agg(
+            F.expr("count(1) AS n"),
+            F.expr("double(count(1)) * count_if(indexed) AS work"),
+            F.expr("min(size) AS min_size"),
+        )
+        crowded, work = materialize_measuring(sizes.where(f"n > {CROWDED_ABOVE}"), "sum(work)")
+        buckets = cls(postings, threshold)
+        return buckets if work <= SMALL_WORK else buckets._weighed(crowded)
+
+    def with_new_families(self, postings: DataFrame) -> "Buckets":
+        """The same buckets, weighed again for postings whose families have changed."""
+        return Buckets(postings, self.threshold)._weighed(self.loads)
 
     def with_parents(self, parents: DataFrame) -> "Buckets":
         """Only the buckets that were split from one of `parents`."""
         loads = None if self.loads is None else keep_matching(self.loads, parents, "parent")
-        return Buckets(keep_matching(self.postings, parents, "parent"), loads, self.work)
+        return replace(self, postings=keep_matching(self.postings, parents, "parent"), loads=loads)
+
+    def is_heavy(self) -> bool:
+        """Whether the comparisons would cost more than another pass over the postings."""
+        return self.work > SMALL_WORK + self.n_postings
 
     def placed(self) -> DataFrame:
-        """The postings with their bucket's number of `tiles` per side, and `in_main_family`."""
+        """The postings that may find a partner, with their bucket's load and `in_main`."""
         if self.loads is None:
-            return self.postings.selectExpr("*", "1 AS tiles", "false AS in_main_family")
-        loads = self.loads.select("bucket", "n_postings", "main_family")
-        return lookup(self.postings, loads, "bucket", "left").selectExpr(
-            *self.postings.columns,
-            f"int(coalesce(ceil(n_postings / {CROWDED_ABOVE}), 1)) AS tiles",
-            "coalesce(family = main_family, false) AS in_main_family",
+            no_load = (f"NULL AS {name}" for name in ("work", *_GRID))
+            return self.postings.selectExpr("*", *no_load, "false AS in_main")
+        loads = self.loads.select("bucket", "min_size", "main_family", "work", *_GRID)
+        return (
+            lookup(self.postings, loads, "bucket", "left")
+            .where(f"work IS NULL OR work > 0 AND {self._has_a_chance()}")
+            .selectExpr("*", "coalesce(family = main_family, false) AS in_main")
+            .drop("min_size", "main_family")
+        )
+
+    def _has_a_chance(self) -> str:
+        """Whether a posting has enough tokens left for the least demanding set of its bucket."""
+        return f"size - skipped >= {self.threshold.min_overlap('size', 'min_size')}"
+
+    def _weighed(self, crowded: DataFrame) -> "Buckets":
+        crowd = lookup(self.postings, crowded.select("bucket", "min_size"), "bucket")
+        families = crowd.groupBy("bucket", "min_size", "family").agg(
+            F.expr("min(parent) AS parent"),
+            F.expr("sum(fan_out) AS fan_out"),
+            F.expr(f"count_if({self._has_a_chance()} AND indexed) AS n_rows"),
+            F.expr(f"count_if({self._has_a_chance()}) AS n_columns"),
         )
+        loads, *totals = materialize_measuring(
+            _loads(families), "sum(work)", "sum(main_columns + other_columns)", "sum(other_columns)"
+        )
+        return Buckets(self.postings, self.threshold, loads, *totals)
 
 
-def _loads(postings: DataFrame) -> DataFrame:
-    families = postings.groupBy("bucket", "family").agg(
-        F.min("parent").alias("parent"),
-        F.count("*").alias("n"),
-        F.count_if("indexed").alias("n_indexed"),
-        F.sum("fan_out").alias("fan_out"),
+def _loads(families: DataFrame) -> DataFrame:
+    area = "double(n_rows) * n_columns"
+    largest = f"max(struct({area} AS area, family, n_rows, n_columns))"
+    buckets = families.groupBy("bucket", "min_size").agg(
+        F.expr("min(parent) AS parent"),
+        *(F.sum(name).alias(name) for name in ("fan_out", "n_rows", "n_columns")),
+        F.expr(f"{largest} FILTER (WHERE family IS NOT NULL) AS main"),
     )
-    spared = "if(family IS NULL, 0, double(n) * n_indexed)"
-    return families.groupBy("bucket").agg(
-        F.min("parent").alias("parent"),
-        F.sum("n").alias("n_postings"),
-        F.sum("fan_out").alias("fan_out"),
-        F.expr(f"max(struct({spared}, family)).family AS main_family"),
-        F.expr(f"double(sum(n)) * sum(n_indexed) - max({spared}) AS work"),
+    return buckets.selectExpr(
+        "bucket",
+        "min_size",
+        "parent",
+        "fan_out",
+        "main.family AS main_family",
+        "zeroifnull(main.n_rows) AS main_rows",
+        "zeroifnull(main.n_columns) AS main_columns",
+        "n_rows - main_rows AS other_rows",
+        "n_columns - main_columns AS other_columns",
+        f"{area} - zeroifnull(main.area) AS work",
     )
 
 
-def _tiled(postings: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-    """Put each posting on one line of its bucket's square of tiles, in every tile of that line."""
-    return postings.selectExpr(
+def _tiled(placed: DataFrame, own: str, crossing: str) -> DataFrame:
+    """Put each posting on one line of tiles along axis `own`, and copy it to all tiles on it.
+
+    The main family has lines of its own, numbered below zero.
+    """
+
+    def n_lines(postings: str) -> str:
+        return f"int(ceil(zeroifnull({postings}) / {TILE_SIDE}))"
+
+    main_line = f"-1 - pmod(hash(set_id), {n_lines(f'main_{own}s')})"
+    other_line = f"pmod(hash(set_id), greatest(1, {n_lines(f'other_{own}s')}))"
+    first = f"if(in_main, 0, -{n_lines(f'main_{crossing}s')})"
+    last = f"greatest(0, {n_lines(f'other_{crossing}s')} - 1)"
+    return placed.selectExpr(
         "*",
-        f"pmod(hash(set_id), tiles) AS {own_axis}",
-        f"explode(sequence(0, tiles - 1)) AS {other_axis}",
+        f"if(in_main, {main_line}, {other_line}) AS tile_{own}",
+        f"explode(sequence({first}, {last})) AS tile_{crossing}",
     )
 
 
-def _plausible_pairs(smaller: DataFrame, larger: DataFrame, threshold: Threshold) -> DataFrame:
+def _may_be_near(threshold: Threshold) -> str:
+    """What the families, sizes and sketches of sets `a` and `b` must allow."""
     needed = threshold.min_overlap("a.size", "b.size")
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in SKETCH_COLUMNS)
+    return f"""
+        {differing} <= a.size + b.size - 2 * {needed}
+        AND least(a.size, b.size) >= {needed}
+        AND coalesce(a.family != b.family, a.set_id != b.set_id)
+    """
+
+
+def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs `set_a`, `set_b` from one bucket that positions, sizes and sketches allow."""
+    needed = threshold.min_overlap("a.size", "b.size")
     condition = f"""
-        a.bucket = b.bucket AND a.tile_x = b.tile_x AND a.tile_y = b.tile_y
+        a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
+        AND coalesce(a.previous != b.previous, true)
         AND least(a.size - a.skipped, b.size - b.skipped) >= {needed}
-        AND {differing} <= a.size + b.size - 2 * {needed}
+        AND {_may_be_near(threshold)}
         AND (a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)
-        AND coalesce(a.previous != b.previous, true)
-        AND coalesce(a.family != b.family, true)
     """
-    a = _tiled(smaller.where("indexed"), "tile_x", "tile_y").alias("a")
-    b = _tiled(larger, "tile_y", "tile_x").alias("b")
+    smaller = _tiled(placed.where("indexed"), "row", "column").alias("a")
+    larger = _tiled(placed, "column", "row").alias("b")
     # The planner doesn't know that exploding multiplies rows, and might broadcast the postings.
-    pairs = a.hint("merge").join(b, F.expr(condition))
-    return pairs.selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
-
-
-def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs `set_a`, `set_b` from one bucket that sizes, positions and sketches allow."""
-    main, others = placed.where("in_main_family"), placed.where("NOT in_main_family")
-    pairs = _plausible_pairs(others, placed, threshold)
-    return pairs.union(_plausible_pairs(main, others, threshold)).distinct()
+    pairs = smaller.hint("merge").join(larger, F.expr(condition))
+    return pairs.selectExpr("a.set_id AS set_a", "b.set_id AS set_b").distinct()
 
 
 def leader_pairs(buckets: Buckets, n_leaders: int, seed: int) -> DataFrame:
-    """Pair the sets outside a crowded bucket's main family with a few of the bucket's sets.
+    """Pair the outsiders of crowded buckets with a few random sets of similar size from there.
 
     Where a bucket is crowded because its sets are near each other, this links nearly all of them
     with a constant number of comparisons each.
     """
-    crowd = buckets.placed().where("tiles > 1").select("bucket", "set_id", "tiles", "in_main_family")
+    crowd = buckets.placed().where("work > 0").withColumn("set", F.struct(*SET_COLUMNS))
     draw = F.xxhash64(F.lit(seed), "bucket", "set_id")
-    leaders = top_per_group(crowd, "bucket", F.desc("in_main_family"), draw, n=n_leaders)
-    leaders = leaders.groupBy("bucket").agg(F.collect_list("set_id").alias("leaders"))
-    followers = top_per_group(
-        crowd.where("NOT in_main_family"), "set_id", F.desc("tiles"), draw, n=_BUCKETS_PER_FOLLOWER
-    )
-    pairs = lookup(followers, leaders, "bucket").selectExpr(
-        "set_id AS set_a", "explode(leaders) AS set_b"
+    own_class, class_below = (F.expr(f"xxhash64(bucket, int(log2(size)) - {n})") for n in (0, 1))
+
+    classes = crowd.withColumn("class", own_class)
+    leaders = top_per_group(classes, "class", F.desc("in_main"), draw, n=n_leaders)
+    leaders = leaders.groupBy("class").agg(F.collect_list("set").alias("leaders"))
+
+    outsiders = crowd.where("NOT in_main")
+    followers = top_per_group(outsiders, "set_id", F.desc("work"), draw, n=_BUCKETS_PER_FOLLOWER)
+    followers = followers.select("set", F.explode(F.array(own_class, class_below)).alias("class"))
+    return (
+        lookup(followers, leaders, "class")
+        .selectExpr("set AS a", "explode(leaders) AS b")
+        .where(_may_be_near(buckets.threshold))
+        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
     )
-    return pairs.where("set_a != set_b").distinct()

@@ -5,16 +5,21 @@ Two sets agree in a place of their signatures with a chance equal to their Jacca
 """
 
 import math
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
 from plotveil.functions.text import tokens
-from plotveil.operators.similarity.token_sets import SKETCH_COLUMNS, Corpus, size_and_sketch
+from plotveil.operators.similarity.buckets import SET_COLUMNS
 
 MINHASH_SEED = 1
 
+_MIN_BAND_WIDTH = 4
+
 
 def signature(text: Column | str, n_hashes: int = 10, seed: int = MINHASH_SEED) -> Column:
     """For each of `n_hashes` independent hashes, its minimum over the tokens of a text."""
@@ -28,35 +33,54 @@ def signature(text: Column | str, n_hashes: int = 10, seed: int = MINHASH_SEED)
     return bind(F.transform(tokens(text), lambda token: F.xxhash64(F.lit(seed), token)), minima)
 
 
-def bands_needed(max_distance: float, band_width: int, miss_rate: float) -> int:
-    """The fewest bands with which a pair right on the limit is missed at most at `miss_rate`."""
-    band_differs = 1 - (1 - max_distance) ** band_width
-    return max(1, math.ceil(math.log(miss_rate) / math.log(band_differs)))
+@dataclass(frozen=True)
+class Banding:
+    """A signature of `n_bands` bands with `width` places each."""
+
+    n_bands: int
+    width: int
+    seed: int = MINHASH_SEED
+
+    @classmethod
+    def choose(cls, n_rows: int, max_distance: float, miss_rate: float, seed: int) -> "Banding":
+        """The fewest bands that miss a pair right on the limit at most at `miss_rate`.
+
+        Unrelated texts agree in about one place in ten. So bands get one place wider for every
+        tenfold of rows, which keeps the chance meetings per text constant.
+        """
+        width = max(_MIN_BAND_WIDTH, round(math.log10(n_rows + 1)) - 1)
+        band_differs = 1 - (1 - max_distance) ** width
+        return cls(math.ceil(math.log(miss_rate) / math.log(band_differs)), width, seed)
 
+    def hashes(self, token_hashes: Column | str) -> Column:
+        """One hash per band for a non-empty array of token hashes.
 
-def banded_sets(corpus: Corpus, n_bands: int, band_width: int, seed: int) -> DataFrame:
-    """Per `set_id`: its `size`, its sketch and one hash per band of its signature."""
+        A hundred hashes per token are many times faster in NumPy than in SQL lambdas.
+        """
+        shape = (self.n_bands, self.width)
+        multipliers = np.random.default_rng(self.seed).integers(0, 1 << 63, shape) | 1
 
-    def band(number: int) -> str:
-        places = range(number * band_width, (number + 1) * band_width)
-        minima = (f"min(xxhash64({(seed << 32) + place}L, token))" for place in places)
-        return f"xxhash64({', '.join(minima)})"
+        @F.arrow_udf("array<bigint>")
+        def band_hashes(sets: pa.Array) -> pa.Array:
+            sizes, flat = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            bands = np.zeros((len(sets), len(multipliers)), np.int64)
+            for (band, _), multiplier in np.ndenumerate(multipliers):
+                bands[:, band] ^= np.minimum.reduceat(flat * multiplier, starts)
+            offsets = np.arange(len(sets) + 1, dtype=np.int32) * len(multipliers)
+            return pa.ListArray.from_arrays(offsets, bands.ravel())
 
-    bands = F.expr(f"array({', '.join(map(band, range(n_bands)))}) AS bands")
-    return corpus.occurrences().groupBy("set_id").agg(bands, *size_and_sketch())
+        return band_hashes(token_hashes)
 
 
 def band_postings(sets: DataFrame) -> DataFrame:
-    """Post the result of `banded_sets` under each of its bands."""
+    """Post sets under each of their `bands`."""
     return sets.selectExpr("*", "posexplode(bands) AS (band, bucket)").selectExpr(
-        "set_id",
-        "size",
-        *SKETCH_COLUMNS,
+        *SET_COLUMNS,
         "bucket",
         "bigint(NULL) AS parent",
         "0 AS skipped",
         "true AS indexed",
         "get(bands, band - 1) AS previous",
         "int(NULL) AS fan_out",
-        "string(NULL) AS family",
     )

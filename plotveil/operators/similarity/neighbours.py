@@ -20,18 +20,6 @@ def both_ways(pairs: DataFrame, *also: str) -> DataFrame:
     return pairs.selectExpr(directions, *also)
 
 
-def sets_with_neighbours(pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """The `set_id`s whose ids have a neighbour: with their near sets they span several ids."""
-    near_owners = lookup(both_ways(pairs), owners.withColumnRenamed("set_id", "near_set"), "near_set")
-    return (
-        owners.unionByName(near_owners.drop("near_set"))
-        .groupBy("set_id")
-        .agg(F.expr("min(first_id) != max(last_id) AS has_neighbour"))
-        .where("has_neighbour")
-        .select("set_id")
-    )
-
-
 def with_equal_sets(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs, and each set that several ids hold paired with itself at distance 0."""
     shared_sets = members.groupBy("set_id").count().where("count > 1")

@@ -13,17 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.joins import drop_matching, keep_matching, lookup, union_all
-from plotveil.operators.similarity.buckets import Buckets
+from plotveil.operators.similarity.buckets import SET_COLUMNS, Buckets
 from plotveil.operators.similarity.threshold import Threshold
-from plotveil.operators.similarity.token_sets import SKETCH_COLUMNS
 from plotveil.storage import materialize, materialize_measuring
 
 _MAX_TOKENS_PER_BUCKET = 4
 
-# Shuffling one more posting costs about as much as this many comparisons of sketches.
-POSTING_COST = 64
+# Storing and shuffling one more posting costs about as much as this many comparisons of sketches.
+POSTING_COST = 256
 
-_SET_COLUMNS = ("set_id", "size", "family", *SKETCH_COLUMNS)
+
+def rarest_first(sets: DataFrame) -> DataFrame:
+    """Sort each set's `tokens` by rarity, and count as `n_private` those that no other set has.
+
+    The top byte of a token's hash is replaced by its frequency class, so plain numbers are sorted.
+    """
+    keys = [name for name in sets.columns if name != "tokens"]
+    occurrences = sets.selectExpr(*keys, "explode_outer(tokens) AS token")
+    frequencies = occurrences.groupBy("token").count().where("count > 1")
+    ranked = "shiftleft(bigint(2 * log2(coalesce(count, 1))), 56) | shiftrightunsigned(token, 8)"
+    return (
+        lookup(occurrences, frequencies, "token", "left")
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sort_array(collect_list({ranked})) AS tokens"),
+            F.expr("int(count_if(count IS NULL)) AS n_private"),
+        )
+    )
 
 
 def _spare_as_larger(threshold: Threshold) -> str:
@@ -37,9 +53,7 @@ def _spare_as_smaller(threshold: Threshold) -> str:
 
 
 def prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Post ranked sets under each prefix token, in each size band that a smaller partner can have."""
-    if "family" not in sets.columns:
-        sets = sets.selectExpr("*", "string(NULL) AS family")
+    """Post sorted sets under each prefix token, in each size band of a possible smaller partner."""
     spare = _spare_as_larger(threshold)
     own_band = threshold.size_band("size")
     lowest_band = threshold.size_band(threshold.min_partner_size("size"))
@@ -48,7 +62,7 @@ def prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
         .selectExpr("*", f"explode(sequence({lowest_band}, {own_band})) AS band")
         .selectExpr("*", f"explode(sequence(n_private, {spare})) AS skipped")
         .selectExpr(
-            *_SET_COLUMNS,
+            *SET_COLUMNS,
             "xxhash64(tokens[skipped], band) AS bucket",
             "bigint(NULL) AS parent",
             "skipped",
@@ -64,7 +78,7 @@ def _by_next_token(
 ) -> DataFrame:
     """Split buckets that stand for `depth` shared tokens by each possible next shared token."""
     spare = _spare_as_larger(threshold)
-    inherited = [*_SET_COLUMNS, "previous", "bucket AS parent"]
+    inherited = [*SET_COLUMNS, "previous", "bucket AS parent"]
     extended = (
         lookup(postings, sets.select("set_id", "tokens"), "set_id")
         .selectExpr("*", f"explode(sequence(skipped, {spare})) AS next_skipped")
@@ -93,18 +107,19 @@ def _worth_splitting(loads: DataFrame, children: Buckets) -> DataFrame:
     return compared.where("2 * coalesce(work_left, 0) < work").select("bucket")
 
 
-def split_crowded(buckets: Buckets, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def split_crowded(buckets: Buckets, sets: DataFrame) -> DataFrame:
     """The placed postings, after splitting every crowded bucket for which that saves work."""
-    final = []
+    threshold, final = buckets.threshold, []
     for depth in range(1, _MAX_TOKENS_PER_BUCKET):
-        if buckets.loads is None:
+        if not buckets.is_heavy():
             break
         costly = buckets.loads.where(f"work > {POSTING_COST} * fan_out")
         if costly.isEmpty():
             break
         crowd = keep_matching(buckets.postings, costly, "bucket")
-        children = Buckets.measure(materialize(_by_next_token(crowd, sets, threshold, depth)))
-        split, n_split = materialize_measuring(_worth_splitting(costly, children))
+        postings = materialize(_by_next_token(crowd, sets, threshold, depth))
+        children = Buckets.measure(postings, threshold)
+        split, n_split = materialize_measuring(_worth_splitting(costly, children), "count(1)")
         if not n_split:
             break
         final.append(drop_matching(buckets.placed(), split, "bucket"))

@@ -1,70 +1,71 @@
-"""Searches for near pairs of sets. Every result has `set_a`, `set_b`, `shared` and `total`."""
+"""Searches for near pairs among distinct sets, given as `set_id` and `tokens`.
+
+If the sets have a `family`, pairs within a family are left out. Every result has `set_a`, `set_b`
+and the numbers of their `shared` and `total` tokens.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from plotveil.operators.joins import keep_matching, lookup, union_all
+from plotveil.operators.joins import union_all
 from plotveil.operators.similarity.buckets import Buckets, candidate_pairs, leader_pairs
-from plotveil.operators.similarity.minhash import band_postings
-from plotveil.operators.similarity.prefix_filter import prefix_postings, split_crowded
+from plotveil.operators.similarity.minhash import Banding, band_postings
+from plotveil.operators.similarity.prefix_filter import prefix_postings, rarest_first, split_crowded
 from plotveil.operators.similarity.threshold import Threshold
-from plotveil.operators.similarity.token_sets import Corpus, verify
+from plotveil.operators.similarity.token_sets import verify, with_size_and_sketch
 from plotveil.storage import materialize
 
-_FIRST_LEADERS = 2
 _MAX_LEADERS = 1000
 
-# Less work than this is done at once; thinning it out further would take longer.
-SMALL_WORK = 1_000_000
-
 
-def _exact_pairs(buckets: Buckets, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    placed = split_crowded(buckets, sets, threshold)
-    return verify(candidate_pairs(placed, threshold), sets, threshold)
+def _stored(sets: DataFrame) -> DataFrame:
+    if "family" not in sets.columns:
+        sets = sets.selectExpr("*", "string(NULL) AS family")
+    return materialize(with_size_and_sketch(sets))
 
 
-def all_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Every near pair of ranked sets."""
-    return _exact_pairs(Buckets.measure(prefix_postings(sets, threshold)), sets, threshold)
+def _exact_pairs(buckets: Buckets, sets: DataFrame) -> DataFrame:
+    candidates = candidate_pairs(split_crowded(buckets, sets), buckets.threshold)
+    return verify(candidates, sets, buckets.threshold)
 
 
-def pairs_with_new(new: DataFrame, old: DataFrame, threshold: Threshold) -> DataFrame:
-    """Every near pair with at least one `new` set; both tables must use the same ranks."""
-    new_postings = prefix_postings(new, threshold)
-    old_postings = prefix_postings(old.selectExpr("*", "'old' AS family"), threshold)
-    postings = new_postings.unionByName(keep_matching(old_postings, new_postings, "bucket"))
-    return _exact_pairs(Buckets.measure(materialize(postings)), new.unionByName(old), threshold)
+def all_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Every near pair."""
+    sets = _stored(rarest_first(sets))
+    return _exact_pairs(Buckets.measure(prefix_postings(sets, threshold), threshold), sets)
 
 
 def deciding_pairs(
-    sets: DataFrame, threshold: Threshold, families: Callable[[DataFrame], DataFrame]
+    sets: DataFrame, threshold: Threshold, regroup: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Enough near pairs of ranked sets to answer a question exactly, without listing them all.
+    """Enough near pairs to answer a question exactly, without listing them all.
 
     A million filled-in forms make half a trillion pairs, but about a million of those settle who
-    has a neighbour or what is connected. Given the pairs found so far, `families` returns
-    `set_id` and `family` such that no further pair within a family could change the answer.
+    has a neighbour or what is connected. `regroup(sets, pairs found so far)` gives the sets new
+    families, such that no further pair within a family could change the answer.
 
     Crowded buckets are thinned out by comparing their sets with a few leaders, for as long as
     that halves the remaining work. An exact search between families then finds the rest.
     """
-    buckets = Buckets.measure(prefix_postings(sets, threshold))
-    first_work = buckets.work
+    sets = _stored(rarest_first(sets))
+    buckets = Buckets.measure(prefix_postings(sets, threshold), threshold)
     found = []
-    while buckets.work > SMALL_WORK:
-        n_leaders = min(_MAX_LEADERS, int(_FIRST_LEADERS * first_work / buckets.work))
+    while buckets.is_heavy():
+        # The fewer outsiders remain, the more trials each can have at the same total cost.
+        n_leaders = min(_MAX_LEADERS, buckets.n_postings // buckets.n_outsiders)
         trials = leader_pairs(buckets, n_leaders, seed=len(found))
         found.append(materialize(verify(trials, sets, threshold)))
-        grouped = materialize(lookup(sets, families(union_all(found)), "set_id", "left"))
+        sets = materialize(regroup(sets, union_all(found)))
         work_before = buckets.work
-        buckets = Buckets.measure(prefix_postings(grouped, threshold), crowded=buckets.loads)
+        buckets = buckets.with_new_families(prefix_postings(sets, threshold))
         if 2 * buckets.work > work_before:
             break
-    return union_all([*found, _exact_pairs(buckets, sets, threshold)])
+    return union_all([*found, _exact_pairs(buckets, sets)])
 
 
-def likely_pairs(corpus: Corpus, banded: DataFrame, threshold: Threshold) -> DataFrame:
-    """The near pairs of banded sets that agree in at least one band."""
-    candidates = candidate_pairs(Buckets.measure(band_postings(banded)).placed(), threshold)
-    return verify(candidates, corpus.sets(), threshold)
+def likely_pairs(sets: DataFrame, threshold: Threshold, banding: Banding) -> DataFrame:
+    """The near pairs that agree in at least one band of their MinHash signatures."""
+    sets = _stored(sets.withColumn("bands", banding.hashes("tokens")))
+    placed = Buckets.measure(band_postings(sets), threshold).placed()
+    return verify(candidate_pairs(placed, threshold), sets, threshold)

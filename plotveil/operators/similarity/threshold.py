@@ -15,6 +15,7 @@ class Threshold:
         similarity = 1 - Fraction(max_distance).limit_denominator(1_000_000)
         if not 0 < similarity < 1:
             raise ValueError(f"a distance limit must lie between 0 and 1, not {max_distance}")
+        self.max_distance = float(max_distance)
         self._over, self._under = similarity.numerator, similarity.denominator
 
     def admits(self, shared: str, total: str) -> str:
@@ -29,6 +30,10 @@ class Threshold:
         """How small a near set can be, which is also the least overlap with any near set."""
         return f"({size} * {self._over}L DIV {self._under} + 1)"
 
+    def parts_needed(self, size: str) -> str:
+        """One more than the most tokens in which a set and a larger near set can differ."""
+        return f"(({size} * {self._under - self._over}L - 1) DIV {self._over} + 1)"
+
     def size_band(self, size: str) -> str:
         """Groups sizes so that those of near sets lie in one band or in two adjacent ones."""
         return f"floor(ln({size}) / {2 * math.log(self._under / self._over)}D)"

@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.functions.text import has_tokens, tokens
 from plotveil.operators.joins import lookup
 from plotveil.operators.similarity.threshold import Threshold
+from plotveil.storage import materialize
 
 SKETCH_COLUMNS = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 
 
 def tokenize(rows: DataFrame, id_column: str = "id", text: str = "text") -> DataFrame:
-    """The `id`, `tokens` and 128-bit `set_id` of every row that has a token."""
+    """The `id`, 128-bit `set_id` and distinct `tokens` of every row that has a token."""
     hashes = F.transform(tokens(text), lambda token: F.xxhash64(token))
     tokenized = rows.where(has_tokens(text)).select(
         F.col(id_column).alias("id"), F.sort_array(F.array_distinct(hashes)).alias("tokens")
@@ -24,64 +25,43 @@ def tokenize(rows: DataFrame, id_column: str = "id", text: str = "text") -> Data
 
 @dataclass(frozen=True)
 class Corpus:
-    """Views of a stored result of `tokenize`."""
+    """Texts that have been tokenized once, for any number of searches."""
 
     rows: DataFrame
 
+    @classmethod
+    def of(cls, rows: DataFrame, id_column: str = "id", text: str = "text") -> "Corpus":
+        """Tokenize a table into scratch storage."""
+        return cls(materialize(tokenize(rows, id_column, text)))
+
     def members(self) -> DataFrame:
         """Each `id` with each of its `set_id`s, once."""
         return self.rows.select("id", "set_id").distinct()
 
-    def owners(self) -> DataFrame:
-        """Per `set_id`, the `first_id` and `last_id` that hold it."""
-        return self.rows.groupBy("set_id").agg(
-            F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    def owners(self, *also: str) -> DataFrame:
+        """Per `set_id`, the `first_id` that holds it and whether it is `copied` by another id."""
+        return self.rows.groupBy("set_id", *also).agg(
+            F.expr("min(id) AS first_id"), F.expr("min(id) != max(id) AS copied")
         )
 
     def sets(self) -> DataFrame:
         """Each `set_id` with its `tokens`, once."""
         return self.rows.select("set_id", "tokens").distinct()
 
-    def occurrences(self) -> DataFrame:
-        """Each `set_id` with each of its `token`s, once."""
-        return self.sets().selectExpr("set_id", "explode(tokens) AS token")
-
-    def token_ranks(self) -> DataFrame:
-        """Each `token` with the number of rows that hold it as its `rank`."""
-        every_token = self.rows.selectExpr("explode(tokens) AS token")
-        return every_token.groupBy("token").agg(F.count("*").alias("rank"))
-
-    def ranked_sets(self, ranks: DataFrame | None = None) -> DataFrame:
-        """Per `set_id`: its `size`, its sketch and its `tokens` by ascending rank.
-
-        Tokens without a rank must occur in no other set; they come first, and `n_private`
-        counts them. By default the rarest tokens have the lowest ranks.
-        """
-        if ranks is None:
-            ranks = self.token_ranks().where("rank > 1")
-        return (
-            lookup(self.occurrences(), ranks, "token", "left")
-            .groupBy("set_id")
-            .agg(
-                F.expr("sort_array(collect_list(struct(rank, token))).token AS tokens"),
-                F.expr("int(count_if(rank IS NULL)) AS n_private"),
-                *size_and_sketch(),
-            )
-        )
-
 
-def size_and_sketch() -> list[Column]:
-    """Aggregates of a set's `token`s: their number, and 256 bits of which each flips one.
+def with_size_and_sketch(sets: DataFrame) -> DataFrame:
+    """Add each set's `size`, and its sketch: 256 bits of which every token flips one.
 
     Two sets differ in at least as many tokens as their sketches differ in bits (Sandes, Teodoro
     and Melo, "Bitmap Filter", 2020).
     """
-    sketch = [
-        f"bit_xor(if(shiftrightunsigned(token, 62) = {word}, shiftleft(1L, int(token & 63)), 0L))"
+    bit = "shiftleft(1L, int(token & 63))"
+    sketch = (
+        f"reduce(tokens, 0L, (bits, token) -> if(token & 192 = {64 * word}, bits ^ {bit}, bits))"
         f" AS {name}"
         for word, name in enumerate(SKETCH_COLUMNS)
-    ]
-    return [F.expr(aggregate) for aggregate in ["int(count(1)) AS size", *sketch]]
+    )
+    return sets.selectExpr("*", "size(tokens) AS size", *sketch)
 
 
 def verify(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -89,8 +69,10 @@ def verify(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> Data
     for side in "ab":
         side_tokens = sets.selectExpr(f"set_id AS set_{side}", f"tokens AS tokens_{side}")
         candidates = lookup(candidates, side_tokens, f"set_{side}")
-    return (
-        candidates.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
-        .where(f"shared >= {threshold.min_overlap('size(tokens_a)', 'size(tokens_b)')}")
-        .selectExpr("set_a", "set_b", "shared", "size(tokens_a) + size(tokens_b) - shared AS total")
+    # Behind a generator, the filter can't be pushed into the join to intersect a second time.
+    overlaps = candidates.selectExpr(
+        "*", "explode(array(size(array_intersect(tokens_a, tokens_b)))) AS shared"
     )
+    return overlaps.selectExpr(
+        "set_a", "set_b", "shared", "size(tokens_a) + size(tokens_b) - shared AS total"
+    ).where(threshold.admits("shared", "total"))

@@ -1,11 +1,12 @@
 """Terms, signatures and near copies of the exported comments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plotveil.functions.text import has_tokens, tokens
+from plotveil.functions.text import has_tokens
 from plotveil.operators import near_duplicates, terms
+from plotveil.operators.joins import drop_matching
 from plotveil.operators.similarity import minhash
+from plotveil.operators.similarity.token_sets import Corpus
 from plotveil.reports import datasets
 from plotveil.sources.snapshot import Snapshot
 
@@ -36,17 +37,17 @@ def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every two comments whose tokens lie at a distance below 0.1."""
-    return near_duplicates.similar_pairs(_exports(spark, folder))
+    return near_duplicates.similar_pairs(Corpus.of(_exports(spark, folder)))
 
 
 def similar_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all pairs of comments at a distance below 0.3, found by MinHash."""
-    return near_duplicates.approximate_similar_pairs(_exports(spark, folder))
+    return near_duplicates.approximate_similar_pairs(Corpus.of(_exports(spark, folder)))
 
 
 def pair_member_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that occur in `similar_pairs`, found without listing the pairs."""
-    return near_duplicates.near_duplicate_ids(_exports(spark, folder))
+    return near_duplicates.near_duplicate_ids(Corpus.of(_exports(spark, folder)))
 
 
 def near_dup_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,17 +58,17 @@ def near_dup_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_near(spark: SparkSession, folder: str) -> DataFrame:
     """The long documents that have no near copy, with their numbers of distinct tokens."""
-    documents = Snapshot(spark, folder).table("documents", spread=True)
-    n_terms = F.size(F.array_distinct(tokens(F.coalesce("text", F.lit("")))))
-    kept = near_duplicates.drop_near_duplicates(
-        documents.withColumn("n_terms", n_terms), id_column="doc_id"
-    )
-    return kept.select("doc_id", "n_terms")
+    snapshot = Snapshot(spark, folder)
+    corpus = Corpus.of(snapshot.table("documents", spread=True), id_column="doc_id")
+    ids = snapshot.table("documents").selectExpr("doc_id AS id")
+    kept = drop_matching(ids, near_duplicates.near_duplicate_ids(corpus), "id")
+    sized = kept.join(corpus.rows.selectExpr("id", "size(tokens) AS n_terms"), "id", "left")
+    return sized.selectExpr("id AS doc_id", "zeroifnull(n_terms) AS n_terms")
 
 
 def near_dup_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Families of near copies, following chains of small edits."""
-    return near_duplicates.near_duplicate_clusters(_exports(spark, folder))
+    return near_duplicates.near_duplicate_clusters(Corpus.of(_exports(spark, folder)))
 
 
 def near_dup_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

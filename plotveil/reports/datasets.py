@@ -9,6 +9,7 @@ from plotveil.functions.spoilers import has_span, unescape_brackets
 from plotveil.operators.near_duplicates import neighbours_by_threshold
 from plotveil.operators.quantiles import group_medians
 from plotveil.operators.selection import DEFAULT_RULES, Rules
+from plotveil.operators.similarity.token_sets import Corpus
 
 
 def label_drift(exported: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def near_duplicate_costs(exported: DataFrame, percents: Sequence[int]) -> DataFr
     versions = exported.groupBy("id").agg(
         F.count("*").alias("n_rows"), F.count_if("contains_spoiler").alias("n_positive_rows")
     )
-    affected = neighbours_by_threshold(exported, percents).join(versions, "id")
+    affected = neighbours_by_threshold(Corpus.of(exported), percents).join(versions, "id")
     thresholds = exported.sparkSession.tvf.explode(F.lit(list(percents))).toDF("threshold_pct")
     return (
         affected.unionByName(thresholds, allowMissingColumns=True)

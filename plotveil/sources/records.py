@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,96 +21,89 @@ INVALID_JSON = "invalid_json"
 BAD_RECORD = "bad_record"
 
 
-class _Conversion(NamedTuple):
-    """A null in one of the `columns` rejects the line, unless its `may_be_null` entry holds."""
+class _Field(NamedTuple):
+    """A typed column. A null `value` rejects the line, unless `may_be_null` holds."""
 
-    columns: dict[str, Column]
-    may_be_null: dict[str, Column]
+    value: Column
+    may_be_null: Column | bool = False
 
 
 @dataclass(frozen=True)
 class RecordKind:
-    """One of the two kinds of dumps."""
+    """One of the two kinds of dumps: its names, the JSON `keys` read, and their conversion."""
 
     name: str
     file_prefix: str
     schema: StructType
     keys: tuple[str, ...]
-    convert: Callable[[Mapping[str, JsonValue]], _Conversion]
+    fields: Callable[[dict[str, JsonValue]], dict[str, _Field]]
 
 
-def _own_id(value: JsonValue) -> Column:
-    return decode_id(F.coalesce(value.string(), value.integer_text()))
+def _own_id(value: JsonValue) -> _Field:
+    return _Field(decode_id(F.coalesce(value.string(), value.digits())))
 
 
-def _created(value: JsonValue) -> Column:
-    seconds = F.coalesce(value.number_text(), value.string_like("[0-9]+"))
-    return from_epoch_seconds(seconds.try_cast("double").try_cast("long"))
+def _created(value: JsonValue) -> _Field:
+    return _Field(from_epoch_seconds(value.number("double", or_string="[0-9]+").try_cast("long")))
 
 
-def _zero_if_blank(value: JsonValue, digits: Column, data_type: str) -> Column:
-    return F.coalesce(digits, F.when(value.is_blank(), "0")).try_cast(data_type)
+def _optional_string(value: JsonValue) -> _Field:
+    return _Field(value.string(), may_be_null=value.is_absent())
 
 
-def _empty_if_missing(value: JsonValue) -> Column:
-    return F.when(value.is_missing(), "").otherwise(value.string())
+def _zero_if_blank(value: JsonValue, data_type: str, or_string: str | None = None) -> _Field:
+    return _Field(F.when(value.is_blank(), 0).otherwise(value.number(data_type, or_string)))
+
 
+def _false_if_absent(value: JsonValue) -> _Field:
+    return _Field(F.when(value.is_absent(), False).otherwise(value.boolean()))
 
-def _false_if_absent(value: JsonValue) -> Column:
-    return F.when(value.is_absent(), False).otherwise(value.boolean())
+
+def _empty_if_missing(value: JsonValue) -> Column:
+    missing = value.is_absent() & ~F.array_contains(F.json_object_keys("line"), value.key)
+    return F.when(missing, "").otherwise(value.string())
 
 
-def _convert_comment(raw: Mapping[str, JsonValue]) -> _Conversion:
-    post, parent = raw["link_id"].string(), raw["parent_id"].string()
-    gilded, score = raw["gilded"], raw["score"]
-    score_digits = F.coalesce(score.integer_text(), score.string_like("-?[0-9]+"))
-    columns = {
+def _comment_fields(raw: dict[str, JsonValue]) -> dict[str, _Field]:
+    post, parent, gilded = raw["link_id"].string(), raw["parent_id"].string(), raw["gilded"]
+    return {
         "id": _own_id(raw["id"]),
-        "author": raw["author"].string(),
-        "distinguished": raw["distinguished"].string(),
-        "text": strip_nul(raw["body"].string()),
-        "gilded": F.coalesce(gilded.integer_text().try_cast("int"), gilded.boolean().cast("int")),
+        "author": _Field(raw["author"].string()),
+        "distinguished": _optional_string(raw["distinguished"]),
+        "text": _Field(strip_nul(raw["body"].string())),
+        "gilded": _Field(F.coalesce(gilded.boolean().cast("int"), gilded.number("int"))),
         "created": _created(raw["created_utc"]),
-        "permalink": raw["permalink"].string(),
-        "score": _zero_if_blank(score, score_digits, "int"),
-        "post_id": decode_id(post),
-        "parent_comment_id": F.when(parent != post, decode_id(parent)),
-        "subreddit": raw["subreddit"].string(),
-        "subreddit_id": decode_id(raw["subreddit_id"].string()),
+        "permalink": _optional_string(raw["permalink"]),
+        "score": _zero_if_blank(raw["score"], "int", or_string="-?[0-9]+"),
+        "post_id": _Field(decode_id(post)),
+        "parent_comment_id": _Field(
+            F.when(parent != post, decode_id(parent)), may_be_null=parent == post
+        ),
+        "subreddit": _Field(raw["subreddit"].string()),
+        "subreddit_id": _Field(decode_id(raw["subreddit_id"].string())),
     }
-    may_be_null = {
-        "distinguished": raw["distinguished"].is_absent(),
-        "permalink": raw["permalink"].is_absent(),
-        "parent_comment_id": parent == post,
-    }
-    return _Conversion(columns, may_be_null)
 
 
-def _convert_post(raw: Mapping[str, JsonValue]) -> _Conversion:
-    gilded, score, community = raw["gilded"], raw["score"], raw["subreddit_id"]
-    columns = {
+def _post_fields(raw: dict[str, JsonValue]) -> dict[str, _Field]:
+    community = raw["subreddit_id"].string()
+    return {
         "id": _own_id(raw["id"]),
-        "title": _empty_if_missing(raw["title"]),
-        "url": raw["url"].string(),
-        "selftext": strip_nul(_empty_if_missing(raw["selftext"])),
-        "author": raw["author"].string(),
+        "title": _Field(_empty_if_missing(raw["title"])),
+        "url": _Field(raw["url"].string()),
+        "selftext": _Field(strip_nul(_empty_if_missing(raw["selftext"]))),
+        "author": _optional_string(raw["author"]),
         "created": _created(raw["created_utc"]),
-        "gilded": _zero_if_blank(gilded, gilded.integer_text(), "int"),
-        "flair_text": raw["link_flair_text"].string(),
-        "permalink": raw["permalink"].string(),
-        "score": _zero_if_blank(score, score.integer_text(), "long"),
+        "gilded": _zero_if_blank(raw["gilded"], "int"),
+        "flair_text": _optional_string(raw["link_flair_text"]),
+        "permalink": _Field(raw["permalink"].string()),
+        "score": _zero_if_blank(raw["score"], "long"),
         "over_18": _false_if_absent(raw["over_18"]),
         "spoiler": _false_if_absent(raw["spoiler"]),
-        "subreddit": raw["subreddit"].string(),
-        "subreddit_id": decode_id(community.string()),
-    }
-    may_be_null = {
-        "author": raw["author"].is_absent(),
-        "flair_text": raw["link_flair_text"].is_absent(),
-        "subreddit": raw["subreddit"].is_absent(),
-        "subreddit_id": community.is_absent() | (community.string() == ""),
+        "subreddit": _optional_string(raw["subreddit"]),
+        "subreddit_id": _Field(
+            decode_id(community), may_be_null=raw["subreddit_id"].is_absent() | (community == "")
+        ),
     }
-    return _Conversion(columns, may_be_null)
 
 
 # The JSON keys that both kinds of records have.
@@ -130,7 +123,7 @@ COMMENTS = RecordKind(
     file_prefix="RC",
     schema=schemas.COMMENT,
     keys=(*_COMMON_KEYS, "body", "distinguished", "link_id", "parent_id"),
-    convert=_convert_comment,
+    fields=_comment_fields,
 )
 
 POSTS = RecordKind(
@@ -138,17 +131,23 @@ POSTS = RecordKind(
     file_prefix="RS",
     schema=schemas.POST,
     keys=(*_COMMON_KEYS, "title", "url", "selftext", "link_flair_text", "over_18", "spoiler"),
-    convert=_convert_post,
+    fields=_post_fields,
 )
 
 KINDS = (COMMENTS, POSTS)
 
 
-def with_json_values(lines: DataFrame, kind: RecordKind) -> DataFrame:
-    """Add `is_object` and, per key of the kind, a column of that name for `JsonValue`."""
-    parsed = lines.withColumn("raw", parse_object("line", kind.keys))
-    values = {key: JsonValue.unpack(f"raw.{key}") for key in kind.keys}
-    return parsed.withColumns({"is_object": F.isnotnull("raw"), **values}).drop("raw")
+@functools.cache
+def _conversion(kind: RecordKind) -> tuple[dict[str, Column], Column]:
+    """The kind's typed columns in terms of `raw`, and the reason to reject in terms of those."""
+    fields = kind.fields({key: JsonValue(F.col("raw"), key) for key in kind.keys})
+    usable = (F.isnotnull(name) | field.may_be_null for name, field in fields.items())
+    reason = (
+        F.when(functools.reduce(operator.and_, usable), None)
+        .when(is_json("line"), BAD_RECORD)
+        .otherwise(INVALID_JSON)
+    )
+    return {name: field.value for name, field in fields.items()}, reason.alias("reason")
 
 
 def parse_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
@@ -156,21 +155,11 @@ def parse_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
 
     `reason` is null for an accepted line. Only a rejected line keeps its raw text in `line`.
     """
-    columns, may_be_null = kind.convert({key: JsonValue(key) for key in kind.keys})
-    usable = [
-        F.isnotnull(name) | F.col(f"may_be_null.{name}") if name in may_be_null else F.isnotnull(name)
-        for name in columns
-    ]
-    reason = (
-        F.when(functools.reduce(operator.and_, usable), None)
-        .when(F.col("is_object") | is_json("line"), BAD_RECORD)
-        .otherwise(INVALID_JSON)
-    )
-    excuses = F.struct(*(excuse.alias(name) for name, excuse in may_be_null.items()))
-    typed = with_json_values(lines, kind).withColumns({**columns, "may_be_null": excuses})
+    columns, reason = _conversion(kind)
+    typed = lines.withColumn("raw", parse_object("line", kind.keys)).withColumns(columns)
     # Filters aren't pushed through a generator. Pushed down, each would parse the line again.
-    records = typed.select(*lines.columns, F.inline(F.array(F.struct(*columns, reason.alias("reason")))))
-    if "text" in columns:
+    records = typed.select(*lines.columns, F.inline(F.array(F.struct(*columns, reason))))
+    if "contains_spoiler" in kind.schema.names:
         records = records.withColumn("contains_spoiler", has_span("text"))
     return records.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 

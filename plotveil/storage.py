@@ -3,16 +3,20 @@
 Paths go through Hadoop's file system API, so they may name any store that Spark can reach.
 """
 
+import contextlib
 import functools
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -121,8 +125,24 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under `spark.checkpoint.dir`.
+
+    What is written there lasts to the end of the enclosing `scratch_scope` or of the application.
+    """
+    return f"{_scope_folder.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch data of a block in a new folder, and remove that folder afterwards."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -137,11 +157,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, aggregate: str = "count(1)") -> tuple[DataFrame, float]:
-    """`materialize`, and a numeric SQL aggregate of the rows, taken while they are written."""
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:
+    """`materialize`, followed by numeric SQL aggregates of the rows, taken as they are written."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.expr(aggregate).alias("measure")))
-    return table, observation.get["measure"] or 0
+    measures = [F.expr(aggregate).alias(aggregate) for aggregate in aggregates]
+    table = materialize(rows.observe(observation, *measures))
+    values = observation.get
+    return table, *(values[aggregate] or 0 for aggregate in aggregates)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

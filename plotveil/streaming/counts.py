@@ -45,7 +45,7 @@ class TopCommunities(StreamJob):
 
     def _rerank(self, changed: DataFrame, folder: str) -> None:
         # Counts only grow, so a month's new leaders are among its old ones and the changed ones.
-        changed = self._store(changed, f"{folder}/counts")
+        changed = self._store(changed)
         leaders = keep_matching(self.result(), changed, "month").drop("rank")
         contenders = changed.unionByName(leaders).groupBy("month", "subreddit")
         _write_updates(top_communities(contenders.agg(F.max("n").alias("n_positives"))), folder)

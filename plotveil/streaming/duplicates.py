@@ -10,11 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil.functions.text import text_key
 from plotveil.operators.exact_duplicates import count_repeated_keys
-from plotveil.operators.joins import drop_matching, keep_matching
-from plotveil.operators.similarity import neighbours, search
+from plotveil.operators.joins import drop_matching, keep_matching, lookup
+from plotveil.operators.similarity import neighbours, screen, search
 from plotveil.operators.similarity.threshold import Threshold
-from plotveil.operators.similarity.token_sets import SKETCH_COLUMNS, Corpus, tokenize
-from plotveil.streaming.job import StreamJob
+from plotveil.operators.similarity.token_sets import Corpus, tokenize
+from plotveil.streaming.job import StreamJob, not_in_history
 
 
 class UniqueComments(StreamJob):
@@ -23,8 +23,8 @@ class UniqueComments(StreamJob):
     _ROWS = "id bigint, text string, created timestamp, subreddit string, text_key binary"
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
-        keyed = comments.select("id", "text", "created", "subreddit", text_key("text").alias("text_key"))
-        return self._each_batch(keyed, self._add)
+        rows = comments.select("id", "text", "created", "subreddit")
+        return self._each_batch(rows.withColumn("text_key", text_key("text")), self._add)
 
     def _add(self, rows: DataFrame, folder: str) -> None:
         new = self._store(rows, f"{folder}/rows")
@@ -44,49 +44,37 @@ class UniqueComments(StreamJob):
 class NearDuplicates(StreamJob):
     """The ids that have a neighbour, as `operators.near_duplicates` defines it, found exactly.
 
-    A batch compares only its new token sets, with each other and with the stored ones. A token
-    gets its rank for good when it is first seen, below all older tokens, so a stored set never
-    has to be ordered again.
+    The parts of all token sets are kept as a small index (see `similarity.screen`). A batch
+    searches only among its new sets and the stored sets that share a part with one of them.
     """
 
-    _SETS = "set_id binary, tokens array<bigint>, n_private int, size int, " + ", ".join(
-        f"{name} bigint" for name in SKETCH_COLUMNS
-    )
-    _RANKS = "token bigint, rank bigint"
+    _ROWS = "id bigint, set_id binary, tokens array<bigint>"
+    _PARTS = "set_id binary, part bigint"
     _PAIRS = "set_a binary, set_b binary, shared int, total int"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, interval: str | None = None, max_distance: float = 0.05
-    ):
-        super().__init__(spark, folder, interval)
+    def __init__(self, spark: SparkSession, folder: str, max_distance: float = 0.05):
+        super().__init__(spark, folder)
         self.threshold = Threshold(max_distance)
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         return self._each_batch(tokenize(comments), self._add)
 
     def _add(self, rows: DataFrame, folder: str) -> None:
-        old_sets, old_ranks = self.log.read("sets", self._SETS), self.log.read("ranks", self._RANKS)
-        arrived = self._store(rows, f"{folder}/rows")
-        unseen = Corpus(_not_in_history(arrived, old_sets, "set_id"))
-
-        counts = Corpus(arrived).token_ranks()
-        known = keep_matching(old_ranks, counts, "token")
-        lowest = old_ranks.selectExpr("coalesce(min(rank), 0)").scalar()
-        shift = lowest - arrived.selectExpr("count(1) + 1").scalar()
-        new_ranks = drop_matching(counts, known, "token").withColumn("rank", F.col("rank") + shift)
-        ranks = known.unionByName(self._store(new_ranks, f"{folder}/ranks"))
-
-        new_sets = self._store(unseen.ranked_sets(ranks), f"{folder}/sets")
-        search.pairs_with_new(new_sets, old_sets, self.threshold).write.parquet(f"{folder}/pairs")
+        history, arrived = self.log.read("rows", self._ROWS), self._store(rows, f"{folder}/rows")
+        new_sets = Corpus(not_in_history(arrived, history, "set_id")).sets()
+        new_parts = self._store(screen.parts(new_sets, self.threshold), f"{folder}/parts")
+
+        # As one family, the stored sets aren't compared with each other again.
+        old_parts = self.log.read("parts", self._PARTS).withColumn("family", F.lit("stored"))
+        touched = keep_matching(old_parts, new_parts, "part")
+        shared = screen.shared_parts(touched.unionByName(new_parts, allowMissingColumns=True))
+        suspects = shared.select("set_id", "family").distinct()
+        sets = lookup(arrived.unionByName(history), suspects, "set_id").drop("id").distinct()
+        search.all_pairs(sets, self.threshold).write.parquet(f"{folder}/pairs")
 
     def result(self) -> DataFrame:
         """Per `id` with a neighbour so far, its `n_neighbours` and smallest `first_neighbour`."""
-        members = Corpus(self.log.read("rows", "id bigint, set_id binary")).members()
+        members = Corpus(self.log.read("rows", self._ROWS)).members()
         links = neighbours.with_equal_sets(self.log.read("pairs", self._PAIRS), members)
         counts = neighbours.neighbour_counts(links, members)
         return counts.join(neighbours.first_neighbours(links, members), "id")
-
-
-def _not_in_history(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Narrows the history to the batch's keys first, so that a small batch never shuffles it."""
-    return drop_matching(rows, keep_matching(history, rows, key), key)

@@ -15,10 +15,8 @@ class IncrementalIngest(StreamJob):
     The checkpoint remembers the files taken, so a run without a new file adds nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, kind: RecordKind, interval: str | None = None
-    ):
-        super().__init__(spark, folder, interval)
+    def __init__(self, spark: SparkSession, folder: str, kind: RecordKind):
+        super().__init__(spark, folder)
         self.kind = kind
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from plotveil import storage
+from plotveil.operators.joins import drop_matching, keep_matching
 
 # Records can be months late and none may be dropped, so there is no watermark to expire state.
 # State that grows with the rows is kept on disk instead of on the executors' heaps.
@@ -22,7 +23,7 @@ _STATE_ON_DISK = {
 
 
 class BatchLog:
-    """Parquet tables that grow by one all-or-nothing folder per micro-batch.
+    """Tables that grow by one all-or-nothing folder per micro-batch.
 
     After a stop Spark may replay the last batch. If its folder exists it is skipped, and otherwise
     nothing of it is visible, so every batch takes effect exactly once.
@@ -38,7 +39,13 @@ class BatchLog:
 
     def commit(self, batch_id: int, write: Callable[[str], None]) -> None:
         """Let `write` put the batch's tables into a folder, one subfolder per table."""
-        storage.publish(self.spark, f"{self.folder}/batch={batch_id}", write)
+        with storage.scratch_scope(self.spark):
+            storage.publish(self.spark, f"{self.folder}/batch={batch_id}", write)
+
+    def folders(self, table: str) -> list[str]:
+        """The folders in which the committed batches hold their rows of a table."""
+        batches = storage.list_names(self.spark, self.folder)
+        return [f"{self.folder}/{batch}/{table}" for batch in batches]
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows that all committed batches added to a table."""
@@ -51,11 +58,18 @@ class BatchLog:
         return updates.groupBy(*key).agg(newest).select("row.*")
 
     def _read_with_batch(self, table: str, schema: StructType | str) -> DataFrame:
-        batches = storage.list_names(self.spark, self.folder)
-        if not batches:
+        folders = self.folders(table)
+        if not folders:
             return storage.empty_table(self.spark, schema).withColumn("batch", F.lit(0))
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{batch}/{table}" for batch in batches))
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+
+
+def not_in_history(rows: DataFrame, history: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The rows whose key is new.
+
+    The history is narrowed to the rows' keys first, so that a small batch never shuffles it.
+    """
+    return drop_matching(rows, keep_matching(history, rows, key), key)
 
 
 @contextlib.contextmanager
@@ -74,16 +88,14 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 class StreamJob(abc.ABC):
     """A streaming job that keeps its checkpoint and its results in `folder`.
 
-    Starting it again with the same folder resumes where it stopped. Without an `interval`, such
-    as "1 minute", it takes what has landed and then ends, which suits a scheduler.
+    Starting it again with the same folder resumes where it stopped.
     """
 
     state_grows_with_rows = False
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.interval = interval
         self.log = BatchLog(spark, f"{folder}/batches")
 
     @abc.abstractmethod
@@ -94,9 +106,13 @@ class StreamJob(abc.ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformation of its input streams, up to the sink."""
 
-    def start(self, *streams: DataFrame) -> StreamingQuery:
-        """Start or resume the job on its input streams."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on its input streams.
+
+        Without an `interval`, such as "1 minute", it takes what has landed and then ends, which
+        suits a scheduler.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
         with _defaults(self.spark, _STATE_ON_DISK if self.state_grows_with_rows else {}):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -115,10 +131,11 @@ class StreamJob(abc.ABC):
 
         return stream.writeStream.outputMode("update").foreachBatch(commit)
 
-    def _store(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write one table of a batch, and continue from it outside the stream's own session.
+    def _store(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """Write a batch's rows, by default to scratch, and read them outside the stream's session.
 
-        That session has adaptive execution turned off, which joins need in order to split hot keys.
+        That session has adaptive execution turned off, which joins need to split hot keys.
         """
+        path = path or storage.scratch_path(self.spark, "batch")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,8 @@
-"""Selects and matches positives on a stream of labelled comments."""
+"""Selects and matches positives on a stream of labelled comments.
+
+Comments meet their posts in batch joins. A join inside a stateful stream runs without adaptive
+execution, and would leave a thread that draws a large share of the comments to a single task.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,29 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from plotveil import schemas
 from plotveil.functions.text import text_key
 from plotveil.operators import selection
+from plotveil.operators.joins import keep_matching
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
-from plotveil.storage import materialize
-from plotveil.streaming.job import StreamJob
-
-# Stateful streams run without adaptive execution, so a thread that draws a large share of the
-# comments is spread by hand: each comment picks one of this many copies of its post.
-POST_COPIES = 8
+from plotveil.streaming.job import StreamJob, not_in_history
 
 _WEEK_MICROS = 7 * 86_400 * 1_000_000
 
 
-def _join_posts(comments: DataFrame, posts: DataFrame, copies: int) -> DataFrame:
-    picking = comments.withColumn("post_copy", F.pmod(F.hash("id", "created"), copies))
-    copied = posts.withColumn("post_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return picking.join(copied, ["post_id", "post_copy"]).drop("post_copy")
-
-
 class PositivesExport(StreamJob):
     """Appends the eligible positives to a JSON-lines export that the dataset job can read.
 
-    A redelivered comment adds nothing, an edited one adds a row. The posts and the allowlist are
-    read once per start.
+    A redelivered comment adds nothing, an edited one adds a row.
     """
 
     state_grows_with_rows = True
@@ -40,53 +33,66 @@ class PositivesExport(StreamJob):
         folder: str,
         posts: DataFrame,
         allowlist: DataFrame,
-        interval: str | None = None,
         rules: selection.Rules = selection.DEFAULT_RULES,
     ):
-        super().__init__(spark, folder, interval)
-        self.posts = posts
+        super().__init__(spark, folder)
+        self.post_ids = selection.clean_post_ids(posts, allowlist, rules)
         self.allowlist = allowlist
         self.rules = rules
-        self.export = f"{folder}/export"
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
-        post_ids = selection.clean_post_ids(self.posts, self.allowlist, self.rules)
         marked = selection.positives(comments).where(self.rules.by_person())
-        listed = selection.in_listed_communities(marked, self.allowlist)
-        eligible = _join_posts(listed, materialize(post_ids.toDF("post_id")), POST_COPIES)
-        first_deliveries = eligible.withColumn("text_key", text_key("text")).dropDuplicates(
-            ["id", "text_key", "post_id", "subreddit"]
-        )
-        writer = first_deliveries.select(*schemas.COMMENT.names).writeStream.format("json")
-        return writer.options(**sinks.JSON_OPTIONS, path=self.export)
+        keyed = marked.withColumn("text_key", text_key("text"))
+        first_deliveries = keyed.dropDuplicates(["id", "text_key", "post_id", "subreddit"])
+        return self._each_batch(first_deliveries.select(*schemas.COMMENT.names), self._export)
+
+    def _export(self, marked: DataFrame, folder: str) -> None:
+        listed = selection.in_listed_communities(self._store(marked), self.allowlist)
+        sinks.json_lines(selection.under_posts(listed, self.post_ids)).save(f"{folder}/export")
+
+    def export_folders(self) -> list[str]:
+        """The JSON-lines folders written so far, one per batch."""
+        return self.log.folders("export")
 
     def result(self) -> DataFrame:
         """The comments exported so far."""
-        return read_exports(self.spark, [self.export])
+        return read_exports(self.spark, self.export_folders())
 
 
 class SpoilerDelays(StreamJob):
     """How soon after an unflagged post its positives come, for those within a week.
 
-    Takes a stream of comments and one of posts. Each side waits in state for the other.
+    Takes a stream of comments and one of posts. Both are kept as narrow *events*, so either side
+    may arrive first, and a batch looks only at the threads that it has events for.
     """
 
-    state_grows_with_rows = True
+    _EVENTS = "post_id bigint, created timestamp, comment_id bigint"
+    _DELAYS = "id bigint, post_id bigint, delay_seconds bigint"
 
     def _writer(self, comments: DataFrame, posts: DataFrame) -> DataStreamWriter:
-        marked = selection.positives(comments).select("id", "post_id", "created")
-        unflagged = posts.where("NOT spoiler").selectExpr("id AS post_id", "created AS posted")
-        # Repeated posts go before the join, where they would multiply comments.
-        delays = (
-            _join_posts(marked, unflagged.dropDuplicates(), POST_COPIES)
-            .withColumn("delay", F.unix_micros("created") - F.unix_micros("posted"))
-            .where(F.col("delay").between(0, _WEEK_MICROS))
-            .selectExpr("id", "post_id", "delay DIV 1000000 AS delay_seconds")
-        )
-        writer = delays.dropDuplicates().writeStream.format("parquet")
-        return writer.option("path", f"{self.folder}/delays")
+        marked = selection.positives(comments).selectExpr("post_id", "created", "id AS comment_id")
+        unflagged = posts.where("NOT spoiler").selectExpr("id AS post_id", "created")
+        events = marked.unionByName(unflagged, allowMissingColumns=True)
+        return self._each_batch(events, self._match)
+
+    def _match(self, events: DataFrame, folder: str) -> None:
+        new = self._store(events, f"{folder}/events")
+        held = keep_matching(self.log.read("events", self._EVENTS), new, "post_id")
+        delays = _delays(new, new.unionByName(held)).union(_delays(held, new)).distinct()
+        not_in_history(delays, self.result(), delays.columns).write.parquet(f"{folder}/delays")
 
     def result(self) -> DataFrame:
         """Each matched comment's `id`, `post_id` and `delay_seconds`, once."""
-        reader = self.spark.read.schema("id bigint, post_id bigint, delay_seconds bigint")
-        return reader.parquet(f"{self.folder}/delays")
+        return self.log.read("delays", self._DELAYS)
+
+
+def _delays(comment_events: DataFrame, post_events: DataFrame) -> DataFrame:
+    # Repeated posts go before the join, where they would multiply comments.
+    posts = post_events.where("comment_id IS NULL").selectExpr("post_id", "created AS posted")
+    return (
+        comment_events.where("comment_id IS NOT NULL")
+        .join(posts.distinct(), "post_id")
+        .withColumn("delay", F.unix_micros("created") - F.unix_micros("posted"))
+        .where(F.col("delay").between(0, _WEEK_MICROS))
+        .selectExpr("comment_id AS id", "post_id", "delay DIV 1000000 AS delay_seconds")
+    )
