@@ -18,6 +18,7 @@ SPOILER_TAG = "spoiler"
 _TAG = r"</?[A-Za-z][^>]*+>"
 _NAME_END = r"(?![A-Za-z0-9])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_IN_QUOTES = r"""(?s)\A(["'])(.*)\1\z"""
 _ATTRIBUTE = rf"[^\s=>]*+\s*+=\s*+{_VALUE}|[^\s=>]++"
 
 _SPAN_TAG = rf"</?(?i:span){_NAME_END}[^>]*+>"
@@ -69,7 +70,7 @@ def topic_attribute(topic: Column) -> Column:
 def anchor_targets(html: Column | str) -> Column:
     """The `href` values of the `<a>` tags outside comments, as written but without quotes."""
     values = F.array_remove(F.regexp_extract_all(html, F.lit(_HREF_OR_OTHER_MARKUP), 1), "")
-    return F.transform(values, lambda value: F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
+    return F.transform(values, lambda value: F.regexp_replace(value, _IN_QUOTES, "$2"))
 
 
 def _spoiler_ends(pieces: Column) -> Column:

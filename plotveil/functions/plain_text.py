@@ -21,28 +21,29 @@ def _enclosed(opening: str, closing: str) -> str:
     return rf"{opening}(?! )([^{closing}\n]++)(?<! ){closing}"
 
 
-# Applied in this order, as (pattern, replacement).
-_REWRITES = (
-    (r"(?md)^(?:[>*-]|#{1,6}) ", ""),
-    (rf"\[([^\[\]]*+)\]\((?:[^){_MARK}]++|{_TYPED_MARK})*+\)", "$1"),
-    (_enclosed(r"\*\*", r"\*\*"), "$1"),
-    (_enclosed(r"\*", r"\*"), "$1"),
-    (_enclosed("`", "`"), "$1"),
-    (_enclosed(r"\^\(", r"\)"), "$1"),
-    (r"\^(?=[A-Za-z0-9])", ""),
-    (r"(?<!\s)[^\S\n]*+\n\s*+", "\n"),
-)
-
-
-def _strip_formatting(text: Column) -> Column:
-    for pattern, replacement in _REWRITES:
+_ANY_TARGET = r"[^)]*+"
+_TARGET_WITHOUT_TAGS = rf"(?:[^){_MARK}]++|{_TYPED_MARK})*+"
+
+
+def _strip_formatting(text: Column, link_target: str) -> Column:
+    rewrites = (
+        (r"(?md)^(?:[>*-]|#{1,6}) ", ""),
+        (rf"\[([^\[\]]*+)\]\({link_target}\)", "$1"),
+        (_enclosed(r"\*\*", r"\*\*"), "$1"),
+        (_enclosed(r"\*", r"\*"), "$1"),
+        (_enclosed("`", "`"), "$1"),
+        (_enclosed(r"\^\(", r"\)"), "$1"),
+        (r"\^(?=[A-Za-z0-9])", ""),
+        (r"(?<!\s)[^\S\n]*+\n\s*+", "\n"),
+    )
+    for pattern, replacement in rewrites:
         text = F.regexp_replace(text, pattern, replacement)
     return escape_text(trim_white_space(text))
 
 
 def _marked_text(markdown: Column | str) -> Column:
     escaped = replace(markdown, _MARK, _TYPED_MARK)
-    return _strip_formatting(reveal_spans(escaped, _SPAN_START, _SPAN_END))
+    return _strip_formatting(reveal_spans(escaped, _SPAN_START, _SPAN_END), _TARGET_WITHOUT_TAGS)
 
 
 def plain_text(markdown: Column | str) -> Column:
@@ -51,7 +52,7 @@ def plain_text(markdown: Column | str) -> Column:
     Quote, list and heading markers, links, emphasis, code and superscript lose their syntax,
     blank lines go, and `&`, `<` and `>` are escaped as in HTML.
     """
-    return _strip_formatting(reveal_spans(markdown))
+    return _strip_formatting(reveal_spans(markdown), _ANY_TARGET)
 
 
 def tagged_text(markdown: Column | str) -> Column:

@@ -15,7 +15,8 @@ def predict_test_split(comments: DataFrame) -> DataFrame:
     """Train on the `split` 'train'; give each test example its `probability` and `predicted`."""
     examples = detector.labelled_examples(comments)
     probability = detector.probability(detector.train(examples.where("split = 'train'")))
-    scored = examples.where("split = 'test'").select("id", "label", probability.alias("probability"))
+    held_out = examples.where("split = 'test'")
+    scored = held_out.select("id", "label", probability.alias("probability"))
     return scored.withColumn("predicted", F.col("probability") >= detector.DECISION_THRESHOLD)
 
 

@@ -14,7 +14,7 @@ TALLY_SLOT = SLOTS
 
 WORD_CHARACTERS = r"\pL\pM\pN"
 
-# Every word starts with this many occurrences that favour neither class, so a rare word says little.
+# Every word starts with this many occurrences that favour neither class, so rare words say little.
 _NEUTRAL_OCCURRENCES = 10
 
 
@@ -39,7 +39,7 @@ class SlotCounts:
 
     @classmethod
     def collect(cls, counts: DataFrame) -> "SlotCounts":
-        """Add up the rows of each slot and fetch the sums, of which there are at most `SLOTS` + 1."""
+        """Fetch the sums of each slot, which are at most `SLOTS` + 1 rows."""
         sums = counts.groupBy("slot").agg(F.sum("n_true"), F.sum("n_false")).toArrow()
         slots, *classes = (column.to_numpy() for column in sums.columns)
         return cls(*(np.bincount(slots, weights=n, minlength=SLOTS + 1) for n in classes))

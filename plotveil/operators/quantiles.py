@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-# A pass resolves this many more bits, so a histogram has at most 2 ** 16 buckets per quantile.
-_BITS_PER_PASS = 16
+# A pass resolves this many more bits, so a histogram has about 2 ** 14 buckets per quantile.
+_BITS_PER_PASS = 14
 
 
 @dataclass(frozen=True)

@@ -51,9 +51,9 @@ def sample_negatives_exactly(
     histogram = lookup(pool.groupBy(*key).count(), plan.select("subreddit", "n_pos"), "subreddit")
     so_far = F.sum("count").over(Window.partitionBy("subreddit").orderBy("slice"))
     quotas = histogram.withColumn("quota", F.col("n_pos") - so_far + F.col("count"))
-    quotas = materialize(quotas.where("quota > 0").selectExpr(*key, "quota", "quota >= count AS whole"))
+    quotas = quotas.where("quota > 0").selectExpr(*key, "quota", "quota >= count AS whole")
 
-    wanted = lookup(pool, quotas, key)
+    wanted = lookup(pool, materialize(quotas), key)
     place = F.row_number().over(Window.partitionBy(*key).orderBy("draw", "id", "text"))
     partly = wanted.where("NOT whole").withColumn("place", place).where("place <= quota")
     return wanted.where("whole").select(*eligible.columns).union(partly.select(*eligible.columns))

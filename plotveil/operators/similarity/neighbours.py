@@ -11,7 +11,7 @@ from plotveil.operators.joins import drop_matching, keep_matching, lookup
 from plotveil.operators.ordering import top_per_group
 from plotveil.storage import materialize
 
-_IDS_PER_CHUNK = 1000
+IDS_PER_CHUNK = 1000
 
 
 def both_ways(pairs: DataFrame, *also: str) -> DataFrame:
@@ -33,7 +33,7 @@ def id_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
     The ids of a set are cut into chunks, so the pairs of a much-copied text come from many tasks.
     """
-    n_chunks = F.expr(f"int(ceil(count(1) / {_IDS_PER_CHUNK})) AS n_chunks")
+    n_chunks = F.expr(f"int(ceil(count(1) / {IDS_PER_CHUNK})) AS n_chunks")
     chunked = lookup(members, members.groupBy("set_id").agg(n_chunks), "set_id")
     chunk = F.expr("pmod(hash(id), n_chunks) AS chunk")
     chunks = materialize(chunked.groupBy("set_id", chunk).agg(F.collect_list("id").alias("ids")))
@@ -43,7 +43,8 @@ def id_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
         equal.selectExpr("set_id", "set_id", "0D")
     )
     for side in "ab":
-        links = links.join(chunks.toDF(f"set_{side}", f"chunk_{side}", f"ids_{side}"), f"set_{side}")
+        side_chunks = chunks.toDF(f"set_{side}", f"chunk_{side}", f"ids_{side}")
+        links = links.join(side_chunks, f"set_{side}")
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     return (
         links.where("set_a != set_b OR chunk_a <= chunk_b")
@@ -82,7 +83,8 @@ def neighbour_counts(links: DataFrame, members: DataFrame, *by: str) -> DataFram
         .select(*key, "top_set", "other", "n_ids")
         .distinct()
     )
-    uncounted = drop_matching(elsewhere, holdings.toDF("top_set", "other", "n"), ["top_set", "other"])
+    counted = holdings.selectExpr("set_id AS top_set", "profile AS other")
+    uncounted = drop_matching(elsewhere, counted, counted.columns)
     counts = (
         largest.unionByName(uncounted.drop("other"))
         .groupBy(*key)

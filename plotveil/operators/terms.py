@@ -37,7 +37,8 @@ def fit_vocabulary(rows: DataFrame, max_terms: int = MAX_TERMS, text: str = "tex
 def count_terms(rows: DataFrame, vocabulary: DataFrame, text: str = "text") -> DataFrame:
     """Each row's sparse counts as `id`, `term_index` and `n`; unknown tokens are ignored."""
     counts = rows.select("id", F.inline(counted_tokens(text)))
-    indexed = lookup(counts, vocabulary.select("term", "term_index"), "term")
+    # Once stored, the vocabulary has a known size, so that the counts needn't be shuffled.
+    indexed = lookup(counts, materialize(vocabulary.select("term", "term_index")), "term")
     return indexed.select("id", "term_index", "n")
 
 

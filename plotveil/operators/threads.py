@@ -27,7 +27,8 @@ def thread_depths(comments: DataFrame) -> DataFrame:
     placed = lookup(nodes, climb_to_roots(links), "id", "left").selectExpr(
         "id", "coalesce(root, id) AS root_id", "coalesce(hops, 0) AS depth"
     )
-    return lookup(placed, nodes.selectExpr("id AS root_id", "parent IS NULL AS complete"), "root_id")
+    roots = nodes.selectExpr("id AS root_id", "parent IS NULL AS complete")
+    return lookup(placed, roots, "root_id")
 
 
 def replies_to_spoilers(comments: DataFrame) -> DataFrame:
@@ -38,5 +39,5 @@ def replies_to_spoilers(comments: DataFrame) -> DataFrame:
     nodes = _nodes(comments, F.bool_or("contains_spoiler").alias("positive"))
     # Without links of their own, positives are roots. So are unknown parents, which drop out below.
     climbed = climb_to_roots(nodes.where("parent < id AND NOT positive"))
-    nearest = climbed.withColumnRenamed("root", "spoiler_id")
-    return keep_matching(nearest, nodes.where("positive").selectExpr("id AS spoiler_id"), "spoiler_id")
+    marked = nodes.where("positive").selectExpr("id AS root")
+    return keep_matching(climbed, marked, "root").withColumnRenamed("root", "spoiler_id")

@@ -16,11 +16,12 @@ from plotveil.plans import statistics
 from plotveil.plans.ingest import ingest
 from plotveil.plans.run import Run
 from plotveil.reports.activity import TOP_COMMUNITIES, community_activity, leader_names
+from plotveil.session import side_by_side
 from plotveil.sources import sinks
 from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.exports import read_exports
 from plotveil.sources.records import COMMENTS, POSTS
-from plotveil.storage import materialize
+from plotveil.storage import materialize, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ class CollectOptions:
     outputs: tuple[str, ...] = OUTPUTS
     # Restricts the community ranking, and nothing else, to one YYYY-MM month.
     month: str | None = None
+    # How many communities of each month get a column in the wide report.
     top_communities: int = TOP_COMMUNITIES
     exact_balance: bool = False
     seed: int = sampling.SAMPLE_SEED
@@ -51,9 +53,14 @@ class CollectOptions:
             raise ValueError(f"unknown outputs {unknown}; choose from {OUTPUTS}")
         if self.month is not None:
             month_start(self.month)
-        if {POSITIVES, NEGATIVES} & set(self.outputs) and not (self.post_dumps and self.allowlist):
+        if self.has_exports and not (self.post_dumps and self.allowlist):
             raise ValueError("positives and negatives need post dumps and an allowlist")
 
+    @property
+    def has_exports(self) -> bool:
+        """Whether positives or negatives are among the outputs."""
+        return POSITIVES in self.outputs or NEGATIVES in self.outputs
+
 
 class Collection:
     """One collection run. Each table is computed when an unfinished output first needs it."""
@@ -65,15 +72,17 @@ class Collection:
 
     def write(self) -> None:
         """Write the duplicate ids and then each chosen output."""
-        run, outputs = self.run, self.options.outputs
-        run.pin_options("collect", self.options)
-        run.save(DUPLICATE_IDS, lambda: sinks.json_lines(duplicate_ids(self._comments)))
-        if STATISTICS in outputs:
-            self._write_statistics()
-        if POSITIVES in outputs:
-            run.save(POSITIVES, lambda: sinks.json_lines(selection.positives(self._eligible)))
-        if NEGATIVES in outputs:
-            run.save(NEGATIVES, lambda: sinks.json_lines(self._sample_negatives()))
+        spark = self.run.spark
+        self.run.pin_options("collect", self.options)
+        first, then = [self._write_duplicate_ids], []
+        if STATISTICS in self.options.outputs:
+            then.append(self._write_statistics)
+        if self.options.has_exports:
+            first.append(self._posts)
+            then.append(self._write_exports)
+        with scratch_scope(spark):
+            side_by_side(spark, *first)
+            side_by_side(spark, *then)
 
     def duplicate_ids(self) -> DataFrame:
         """The written `id` of every comment whose text is repeated."""
@@ -105,18 +114,19 @@ class Collection:
         sparse = union_all(counts, allow_missing=True)
         return sparse.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sparse.columns))
 
-    @cached_property
     def _comments(self) -> DataFrame:
         return ingest(self.run, COMMENTS, self.options.comment_dumps).records
 
-    @cached_property
+    def _posts(self) -> DataFrame:
+        return ingest(self.run, POSTS, self.options.post_dumps).records
+
     def _unique_comments(self) -> DataFrame:
-        return drop_matching(self._comments, self.duplicate_ids(), "id")
+        return drop_matching(self._comments(), self.duplicate_ids(), "id")
 
     @cached_property
     def _activity(self) -> DataFrame:
         path = self.run.save(
-            "activity", lambda: sinks.parquet(community_activity(self._unique_comments))
+            "activity", lambda: sinks.parquet(community_activity(self._unique_comments()))
         )
         return self.run.spark.read.schema(schemas.ACTIVITY).parquet(path)
 
@@ -126,21 +136,33 @@ class Collection:
 
     @cached_property
     def _eligible(self) -> DataFrame:
-        rules = self.options.rules
-        posts = ingest(self.run, POSTS, self.options.post_dumps).records
-        post_ids = selection.clean_post_ids(posts, self._allowlist, rules)
-        eligible = selection.eligible_comments(self._unique_comments, post_ids, self._allowlist, rules)
+        rules, allowlist = self.options.rules, self._allowlist
+        post_ids = selection.clean_post_ids(self._posts(), allowlist, rules)
+        eligible = selection.eligible_comments(self._unique_comments(), post_ids, allowlist, rules)
         # Sampling passes over these rows twice.
         return materialize(eligible) if NEGATIVES in self.options.outputs else eligible
 
+    def _write_duplicate_ids(self) -> None:
+        self.run.save(DUPLICATE_IDS, lambda: sinks.json_lines(duplicate_ids(self._comments())))
+
     def _write_statistics(self) -> None:
-        statistics.write_monthly_totals(self.run, self._activity)
-        statistics.write_wide_report(self.run, self._activity, self._leaders)
-        marked = self._activity.where("n_positives > 0")
+        run, activity = self.run, self._activity
+        marked = activity.where("n_positives > 0")
         if self.options.month is not None:
             marked = marked.where(F.col("month") == self.options.month)
         counts = marked.groupBy("subreddit").agg(F.sum("n_positives").alias("n"))
-        statistics.write_ranking(self.run, counts)
+        side_by_side(
+            run.spark,
+            lambda: statistics.write_monthly_totals(run, activity),
+            lambda: statistics.write_wide_report(run, activity, self._leaders),
+            lambda: statistics.write_ranking(run, counts),
+        )
+
+    def _write_exports(self) -> None:
+        if POSITIVES in self.options.outputs:
+            self.run.save(POSITIVES, lambda: sinks.json_lines(selection.positives(self._eligible)))
+        if NEGATIVES in self.options.outputs:
+            self.run.save(NEGATIVES, lambda: sinks.json_lines(self._sample_negatives()))
 
     def _sample_negatives(self) -> DataFrame:
         plan = materialize(sampling.sampling_plan(self._eligible))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from plotveil import schemas
 from plotveil.functions import example_text
 from plotveil.operators.near_duplicates import drop_near_duplicates
+from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.splits import SPLIT_SEED, SPLIT_SHARES, split_by_time, split_randomly
 from plotveil.plans.collect import NEGATIVES, POSITIVES, CollectOptions, collect
 from plotveil.plans.run import Run
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
-from plotveil.storage import materialize
+from plotveil.storage import materialize, scratch_scope
 
 EXAMPLES = "examples"
 SPLITS = "splits"
@@ -34,6 +35,7 @@ class DatasetOptions:
 
     def __post_init__(self) -> None:
         example_text.check_modes(self.text_mode, self.label_level)
+        Threshold(self.max_distance)
 
 
 DEFAULT_OPTIONS = DatasetOptions()
@@ -62,7 +64,10 @@ def to_examples(comments: DataFrame, options: DatasetOptions = DEFAULT_OPTIONS)
         comments = drop_near_duplicates(comments, options.max_distance)
         if options.temporal:
             comments = materialize(comments)
-    split = split_by_time(comments) if options.temporal else split_randomly(comments, seed=options.seed)
+    if options.temporal:
+        split = split_by_time(comments)
+    else:
+        split = split_randomly(comments, seed=options.seed)
     text = example_text.from_markdown("text", options.text_mode, options.label_level)
     return split.select("id", "split", *example_columns(text))
 
@@ -77,15 +82,19 @@ def _arranged(examples: DataFrame, options: DatasetOptions) -> DataFrame:
     return mixed.sortWithinPartitions("split", "draw")
 
 
-def build_dataset(run: Run, exports: list[str], options: DatasetOptions = DEFAULT_OPTIONS) -> Dataset:
+def build_dataset(
+    run: Run, exports: list[str], options: DatasetOptions = DEFAULT_OPTIONS
+) -> Dataset:
     """Run or resume the job; a split goes to `splits/SPLIT-TEXT_MODE-LABEL_LEVEL-RUN`."""
     spark = run.spark
     run.pin_options("dataset", options, exports=exports)
-    path = run.save(EXAMPLES, lambda: sinks.parquet(to_examples(read_exports(spark, exports), options)))
-    examples = spark.read.schema(schemas.INDEXED_EXAMPLE).parquet(path)
-    names = {
-        split: f"{split}-{options.text_mode}-{options.label_level}-{run.id}" for split in SPLIT_SHARES
-    }
+    with scratch_scope(spark):
+        run.save(
+            EXAMPLES, lambda: sinks.parquet(to_examples(read_exports(spark, exports), options))
+        )
+    examples = spark.read.schema(schemas.INDEXED_EXAMPLE).parquet(run.path(EXAMPLES))
+    variant = f"{options.text_mode}-{options.label_level}-{run.id}"
+    names = {split: f"{split}-{variant}" for split in SPLIT_SHARES}
 
     def write_splits(path: str) -> None:
         rows = _arranged(examples, options).select("split", *schemas.EXAMPLE.names)

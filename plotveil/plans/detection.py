@@ -24,7 +24,7 @@ def load_detector(spark: SparkSession, path: str) -> DataFrame:
 
 
 def flag_candidates(comments: DataFrame, model: DataFrame) -> DataFrame:
-    """Per labelled comment, its `probability` of a spoiler and whether it is an unmarked `candidate`."""
+    """Each labelled comment's `probability` of a spoiler; an unmarked one may be a `candidate`."""
     probability = detector.probability(model).alias("probability")
     scored = detector.with_features(comments).select("id", "contains_spoiler", probability)
     likely = F.col("probability") >= detector.DECISION_THRESHOLD

@@ -18,14 +18,18 @@ LEADERS_HEADER = "monthly-leaders-header"
 RANKING = "community-ranking"
 
 
+def _by_month_in_one_file(lines: DataFrame) -> DataFrame:
+    """For a table with one row per month, whose first column starts with that month."""
+    return lines.repartition(1).sortWithinPartitions(lines.columns[0])
+
+
 def write_monthly_totals(run: Run, activity: DataFrame) -> None:
     """Write the comments and the positives per month as two CSV folders without headers."""
 
     def series(count: str) -> DataFrameWriter:
         months = reports.monthly_totals(activity).where(F.col(count) > 0)
         lines = months.selectExpr("month || '-01T00:00:00.000Z' AS start", count)
-        # One line per month always fits one file.
-        return sinks.headless_csv(lines.coalesce(1).sortWithinPartitions("start"))
+        return sinks.headless_csv(_by_month_in_one_file(lines))
 
     run.save(MONTHLY_COMMENTS, lambda: series("n_comments"))
     run.save(MONTHLY_POSITIVES, lambda: series("n_positives"))
@@ -33,9 +37,13 @@ def write_monthly_totals(run: Run, activity: DataFrame) -> None:
 
 def write_wide_report(run: Run, activity: DataFrame, leaders: Sequence[str]) -> None:
     """Write the positives per month and leader to one folder, and the header to another."""
-    header = reports.wide_header(leaders) + "\n"
-    run.save(LEADERS, lambda: sinks.text_lines(reports.wide_lines(activity, leaders).select("line")))
-    run.stage(LEADERS_HEADER, lambda path: storage.write_note(run.spark, f"{path}/header.csv", header))
+
+    def write_header(folder: str) -> None:
+        storage.write_note(run.spark, f"{folder}/header.csv", reports.wide_header(leaders) + "\n")
+
+    lines = _by_month_in_one_file(reports.wide_lines(activity, leaders))
+    run.save(LEADERS, lambda: sinks.text_lines(lines))
+    run.stage(LEADERS_HEADER, write_header)
 
 
 def write_ranking(run: Run, counts: DataFrame) -> None:

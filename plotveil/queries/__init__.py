@@ -4,3 +4,46 @@ Every public function takes `(spark, folder)` and returns a DataFrame. Where pla
 result, the module `NAME_sql` beside the query does so in DuckDB's dialect, without regard for
 speed, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from plotveil.queries import (
+    activity,
+    datasets,
+    detection,
+    formats,
+    ingest,
+    jobs,
+    markup,
+    selection,
+    similarity,
+    steps,
+    streams,
+)
+
+_MODULES = (
+    jobs,
+    ingest,
+    markup,
+    selection,
+    activity,
+    similarity,
+    datasets,
+    streams,
+    detection,
+    formats,
+    steps,
+)
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name, grouped by topic."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

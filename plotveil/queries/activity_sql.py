@@ -24,7 +24,7 @@ def _top_communities(activity: str) -> str:
 
 
 def leader_cells(activity: str) -> str:
-    """Per month with positives, `n` for each leading `subreddit` and, under null, for the others."""
+    """Per month with positives, `n` for each leading `subreddit` and, under null, the others."""
     return f"""(
         WITH marked AS (FROM {activity} WHERE n_positives > 0),
         leaders AS (SELECT DISTINCT subreddit FROM ({_top_communities("marked")})),
@@ -57,7 +57,8 @@ LEADING_COMMUNITIES = f"SELECT DISTINCT subreddit FROM ({TOP_COMMUNITIES})"
 WIDE_REPORT_LINES = f"""
 WITH cells AS {leader_cells(f"({COMMUNITY_ACTIVITY})")}
 SELECT 0 AS line_no,
-    concat_ws(',', 'month', string_agg(DISTINCT subreddit, ',' ORDER BY subreddit), 'others') AS line
+    concat_ws(',', 'month', string_agg(DISTINCT subreddit, ',' ORDER BY subreddit), 'others')
+        AS line
 FROM cells
 UNION ALL
 SELECT row_number() OVER (ORDER BY month)::INT,

@@ -3,7 +3,9 @@
 from plotveil.queries.shared_sql import EXPORTS, draw, has_span
 
 RANDOM_SPLIT = f"""CASE
-    WHEN {draw(1, "id")} <= 0.7 THEN 'train' WHEN {draw(1, "id")} <= 0.8 THEN 'dev' ELSE 'test' END"""
+    WHEN {draw(1, "id")} <= 0.7 THEN 'train'
+    WHEN {draw(1, "id")} <= 0.8 THEN 'dev'
+    ELSE 'test' END"""
 
 EXPORTS_SPLIT_BY_TIME = f"""(
     WITH exports AS {EXPORTS}, timeline AS (

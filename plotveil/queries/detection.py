@@ -33,7 +33,7 @@ def classifier_community_transfer(spark: SparkSession, folder: str) -> DataFrame
 
 
 def spoiler_token_tagger(spark: SparkSession, folder: str) -> DataFrame:
-    """For each token of the newest comments, its chance of being hidden, learned from older ones."""
+    """Each token's chance of being hidden in the newest comments, learned from older ones."""
     comments = split_by_time(_exports(spark, folder))
     model = tagger.train(comments.where("split = 'train'"))
     return tagger.tag(comments.where("split = 'test'"), model)

@@ -10,16 +10,15 @@ from plotveil.plans.dataset import build_dataset
 from plotveil.plans.run import Run
 from plotveil.reports.activity import community_activity, leader_names
 from plotveil.sources import replay, sinks
-from plotveil.sources.dumps import read_dump_lines
+from plotveil.sources.dumps import read_records
 from plotveil.sources.exports import read_exports
-from plotveil.sources.records import COMMENTS, POSTS, RecordKind, accepted, parse_lines
+from plotveil.sources.records import COMMENTS, POSTS, RecordKind
 from plotveil.sources.snapshot import Snapshot
 from plotveil.storage import materialize
 
 
 def _scan(spark: SparkSession, folder: str, kind: RecordKind) -> DataFrame:
-    lines = read_dump_lines(spark, replay.dump_folder(Snapshot(spark, folder), kind))
-    return accepted(parse_lines(lines, kind), kind, "file_name")
+    return read_records(spark, replay.dump_folder(Snapshot(spark, folder), kind), kind)
 
 
 def scan_comments(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,26 +13,35 @@ from plotveil.plans.collect import (
 )
 from plotveil.plans.dataset import DatasetOptions, build_dataset, dumps_to_dataset
 from plotveil.plans.run import Run
+from plotveil.session import side_by_side
 from plotveil.sources import replay
 from plotveil.sources.records import COMMENTS, POSTS
 from plotveil.sources.snapshot import Snapshot
+from plotveil.storage import scratch_scope
 
 
 def _collect_options(snapshot: Snapshot, *outputs: str) -> CollectOptions:
-    comments = replay.dump_folder(snapshot, COMMENTS)
     if POSITIVES not in outputs and NEGATIVES not in outputs:
-        return CollectOptions(comments, outputs=outputs)
-    posts, allowlist = replay.dump_folder(snapshot, POSTS), replay.allowlist_file(snapshot)
-    return CollectOptions(comments, posts, allowlist, outputs)
+        return CollectOptions(replay.dump_folder(snapshot, COMMENTS), outputs=outputs)
+    inputs = side_by_side(
+        snapshot.spark,
+        lambda: replay.dump_folder(snapshot, COMMENTS),
+        lambda: replay.dump_folder(snapshot, POSTS),
+        lambda: replay.allowlist_file(snapshot),
+    )
+    return CollectOptions(*inputs, outputs=outputs)
 
 
 def _collected(spark: SparkSession, folder: str, *outputs: str) -> Collection:
-    return collect(Run.temporary(spark), _collect_options(Snapshot(spark, folder), *outputs))
+    run = Run.temporary(spark)
+    with scratch_scope(spark):
+        return collect(run, _collect_options(Snapshot(spark, folder), *outputs))
 
 
 def _examples(spark: SparkSession, folder: str, options: DatasetOptions) -> DataFrame:
-    exports = replay.export_folders(Snapshot(spark, folder))
-    return build_dataset(Run.temporary(spark), exports, options).examples
+    run = Run.temporary(spark)
+    with scratch_scope(spark):
+        return build_dataset(run, replay.export_folders(Snapshot(spark, folder)), options).examples
 
 
 def job_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,5 +91,7 @@ def job_dataset_html(spark: SparkSession, folder: str, label_level: str = "token
 
 def job_dumps_to_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The balanced default dataset, built from the raw dumps in one restartable run."""
-    options = _collect_options(Snapshot(spark, folder), POSITIVES, NEGATIVES)
-    return dumps_to_dataset(Run.temporary(spark), options).examples
+    run = Run.temporary(spark)
+    with scratch_scope(spark):
+        options = _collect_options(Snapshot(spark, folder), POSITIVES, NEGATIVES)
+        return dumps_to_dataset(run, options).examples

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotveil import storage
-from plotveil.operators.joins import union_all
 from plotveil.operators.labels import with_label
 from plotveil.sources import replay
-from plotveil.sources.records import COMMENTS, KINDS, RecordKind, accepted, parse_lines
+from plotveil.sources.records import COMMENTS, RecordKind, accepted, parse_lines
 from plotveil.sources.snapshot import Snapshot
 from plotveil.streaming.counts import MonthlyCounts, SpoilerBursts, TopCommunities
 from plotveil.streaming.duplicates import NearDuplicates, UniqueComments
@@ -36,16 +35,10 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(kind: RecordKind) -> DataFrame:
         job = IncrementalIngest(spark, _job_folder(spark), kind)
-        return _final_result(job, replay.dump_feed(snapshot, kind)).select(
-            F.lit(kind.name).alias("kind"),
-            "file_name",
-            "id",
-            "created",
-            "subreddit",
-            F.col("score").cast("long"),
-        )
-
-    return union_all(map(records, KINDS))
+        taken = _final_result(job, replay.dump_feed(snapshot, kind))
+        return taken.select("file_name", "id", "created", "subreddit", F.col("score").cast("long"))
+
+    return snapshot.for_both_kinds(records)
 
 
 def stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,8 @@ def leader_counts(activity: DataFrame, leaders: Sequence[str]) -> DataFrame:
     slot = F.coalesce(F.nullifzero(F.array_position(names, F.col("subreddit"))), F.lit(others))
     cells = activity.where("n_positives > 0").groupBy("month", slot.alias("slot"))
     months = cells.agg(F.sum("n_positives").alias("n")).groupBy("month")
-    return months.agg(F.expr("map_from_entries(collect_list(struct(slot, n))) AS cells")).selectExpr(
+    filled = months.agg(F.expr("map_from_entries(collect_list(struct(slot, n))) AS cells"))
+    return filled.selectExpr(
         "month", f"transform(sequence(1L, {others}L), slot -> coalesce(cells[slot], 0)) AS counts"
     )
 
@@ -70,10 +71,9 @@ def wide_header(leaders: Sequence[str]) -> str:
 
 
 def wide_lines(activity: DataFrame, leaders: Sequence[str]) -> DataFrame:
-    """The wide monthly report's other `line`s, one per month, in time order from `line_no` 1."""
+    """The wide monthly report's other `line`s, one per month."""
     return leader_counts(activity, leaders).selectExpr(
-        "row_number() OVER (ORDER BY month) AS line_no",
-        "month || '-01 00:00:00,' || array_join(cast(counts AS array<string>), ',') AS line",
+        "month || '-01 00:00:00,' || array_join(cast(counts AS array<string>), ',') AS line"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plotveil.functions.json_values import key_types
 from plotveil.functions.times import utc_month
-from plotveil.operators.joins import drop_matching, flag_matching, lookup
+from plotveil.operators.joins import drop_matching, flag_matching, lookup, union_all
 from plotveil.storage import materialize
 
 
@@ -25,7 +25,7 @@ def dump_file_audit(parsed: DataFrame) -> DataFrame:
 
 
 def dump_key_profile(lines: DataFrame) -> DataFrame:
-    """Per file, top-level key and value type: the `n_lines` with it and `n_missing` without the key."""
+    """Per file, top-level key and value type: the `n_lines` with it, and `n_missing` the key."""
     # Every object gets one more entry with a null key, so the same pass also counts the objects.
     entries = F.concat(key_types("line"), F.array(F.lit(None)))
     counts = materialize(
@@ -49,15 +49,16 @@ def orphan_comments(comments: DataFrame, posts: DataFrame) -> DataFrame:
     threads = dated.groupBy(*key, "post_id").agg(
         F.count("*").alias("n"), F.count_if("contains_spoiler").alias("n_positives")
     )
-    by_post = flag_matching(threads, posts.selectExpr("id AS post_id"), "post_id", "found").selectExpr(
+    threads = flag_matching(threads, posts.selectExpr("id AS post_id"), "post_id", "found")
+    by_post = threads.selectExpr(
         *key,
         "n AS n_comments",
         "if(found, 0, n) AS n_no_post",
         "0 AS n_no_parent",
         "if(found, 0, n_positives) AS n_lost_positives",
     )
-    replies = dated.where("parent_comment_id IS NOT NULL")
-    parentless = drop_matching(replies, comments.selectExpr("id AS parent_comment_id"), "parent_comment_id")
-    gaps = by_post.unionByName(parentless.selectExpr(*key, "1 AS n_no_parent"), allowMissingColumns=True)
+    replies = dated.selectExpr(*key, "parent_comment_id AS parent").where("parent IS NOT NULL")
+    parentless = drop_matching(replies, comments.selectExpr("id AS parent"), "parent")
+    gaps = union_all([by_post, parentless.selectExpr(*key, "1 AS n_no_parent")], allow_missing=True)
     counts = [name for name in gaps.columns if name not in key]
     return gaps.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))

@@ -31,7 +31,7 @@ def class_profile(exported: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     key = ["subreddit", "spoiler"]
     labelled = exported.where("contains_spoiler IS NOT NULL").selectExpr(
-        "subreddit", "contains_spoiler AS spoiler", "distinguished", "score", "length(text) AS chars"
+        "*", "contains_spoiler AS spoiler", "length(text) AS chars"
     )
     counts = labelled.groupBy(*key).agg(
         F.count("*").alias("n"),

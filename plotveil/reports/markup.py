@@ -13,7 +13,9 @@ from plotveil.storage import materialize
 
 def notation_trend(comments: DataFrame) -> DataFrame:
     """Per month and notation: its spans, comments, `share` of spans and mean hidden length."""
-    with_spans = comments.select(utc_month("created").alias("month"), spoilers.spans("text").alias("spans"))
+    with_spans = comments.select(
+        utc_month("created").alias("month"), spoilers.spans("text").alias("spans")
+    )
     per_comment = with_spans.selectExpr(
         "month", "spans", "explode_outer(array_distinct(spans.notation)) AS notation"
     ).selectExpr("month", "notation", "filter(spans, s -> s.notation = notation).hidden AS hidden")
@@ -27,7 +29,8 @@ def notation_trend(comments: DataFrame) -> DataFrame:
         )
     )
     share = F.col("n_spans") / F.sum("n_spans").over(Window.partitionBy("month"))
-    return usage.withColumns({"share": share, "mean_chars": F.expr("n_chars / n_spans")}).drop("n_chars")
+    mean_chars = F.col("n_chars") / F.col("n_spans")
+    return usage.withColumns({"share": share, "mean_chars": mean_chars}).drop("n_chars")
 
 
 def top_topics(comments: DataFrame, n: int = 5) -> DataFrame:

@@ -45,7 +45,9 @@ def _funnel_steps(label: str, in_class: str, rules: tuple[str, ...]) -> list[Col
     return steps
 
 
-def post_flag_rates(comments: DataFrame, posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def post_flag_rates(
+    comments: DataFrame, posts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The `share` of positives under posts with each combination of flags and title warning.
 
     `title_warning` is 'caught' if the title rule sees a warning, and 'missed' if it overlooks one.

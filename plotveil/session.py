@@ -1,10 +1,15 @@
-"""The Spark session that the command line uses. Library calls work with any session."""
+"""Starting a Spark session, and keeping it busy. Library calls work with any session."""
 
-from collections.abc import Mapping
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_Result = TypeVar("_Result")
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each expression costs more than building the expression.
@@ -14,5 +19,19 @@ _SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and its resources come from `spark-submit`."""
-    conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
+    """Run independent steps at once, so that cores left idle by one serve the others.
+
+    The steps inherit the caller's job group and scratch scope. An error is raised once all of
+    them have ended.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [
+            threads.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in running]

@@ -4,62 +4,90 @@ A dump is a text file with one JSON object per line, plain or packed as .gz, .bz
 dump may instead be a folder `file_name=NAME` of part files, which many tasks can write and read.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotveil import storage
 from plotveil.functions.text import replace
+from plotveil.sources.records import RecordKind, accepted, parse_lines
 
 # Spark has no codec for these. It would read the packed bytes as lines, without an error.
 UNREADABLE_SUFFIXES = (".xz", ".lzma", ".lz", ".7z", ".zip", ".rar", ".br", ".tgz")
 
+# Spark can unpack these only from the start, in one task per file.
+_UNSPLITTABLE_SUFFIXES = (".gz", ".zst")
+
 # A carriage return is white space in JSON and must not end a line.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 # Downloads keep the mirror's modification time, and by default a stream skips older files.
-_ANY_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
-def refuse_unreadable(paths: Iterable[str]) -> None:
-    """Raise ValueError if a file is packed in a format that Spark can't unpack."""
-    unreadable = sorted(path for path in paths if path.lower().endswith(UNREADABLE_SUFFIXES))
-    if unreadable:
+def _open(spark: SparkSession, path: str) -> DataFrame:
+    """The text under `path`; raises ValueError if a file is packed in an unreadable format."""
+    text = spark.read.options(**_READ_OPTIONS).text(path)
+    if unreadable := _files_ending(text, UNREADABLE_SUFFIXES):
         raise ValueError(f"unpack these dumps or repack them as .bz2: {', '.join(unreadable)}")
+    return text
+
+
+def _files_ending(text: DataFrame, suffixes: tuple[str, ...]) -> list[str]:
+    return sorted(path for path in text.inputFiles() if path.lower().endswith(suffixes))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     # A folder name is escaped twice: once as a partition value and once as part of a URL.
-    folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1)
-    folder = F.url_decode(replace(F.url_decode(replace(folder, "+", "%2B")), "+", "%2B"))
-    file_name = F.coalesce(F.nullif(folder, F.lit("")), F.col("_metadata.file_name"))
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    folder = F.substring_index(parent, "=", -1)
+    unescaped = F.url_decode(replace(F.url_decode(replace(folder, "+", "%2B")), "+", "%2B"))
+    file_name = (
+        F.when(~parent.startswith("file_name="), F.col("_metadata.file_name"))
+        .when(folder.contains("%"), unescaped)
+        .otherwise(folder)
+    )
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
 
+def _spread(lines: DataFrame, text: DataFrame) -> DataFrame:
+    """Deal out the lines of unsplittable files, since parsing costs far more than unpacking."""
+    return lines.hint("rebalance") if _files_ending(text, _UNSPLITTABLE_SUFFIXES) else lines
+
+
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name` and `line` of every line of the dumps under `path`."""
-    text = spark.read.options(**_READ_OPTIONS).text(path)
-    refuse_unreadable(text.inputFiles())
-    return _named_lines(text)
+    text = _open(spark, path)
+    return _spread(_named_lines(text), text)
 
 
 def read_numbered_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """`read_dump_lines` with a `line_id` that sorts lines by file, then by place in the file."""
+    text = _open(spark, path)
     line_id = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return read_dump_lines(spark, path).withColumn("line_id", line_id)
-
-
-def stream_dump_lines(
-    spark: SparkSession, landing: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_dump_lines` as a stream that takes each file of a landing folder once, by name."""
-    refuse_unreadable(storage.list_names(spark, landing))
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge=_ANY_AGE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _named_lines(reader.text(landing))
+    return _spread(_named_lines(text).withColumn("line_id", line_id), text)
+
+
+def stream_dump_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """`read_dump_lines` as a stream that takes each file of a landing folder once, by name.
+
+    How files are packed is checked on those that have landed when this is called.
+    """
+    landed = _open(spark, landing)
+    text = spark.readStream.options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE).text(landing)
+    lines = _named_lines(text)
+    if _files_ending(landed, _UNSPLITTABLE_SUFFIXES):
+        return lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines
+
+
+def read_records(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
+    """The typed records in the dumps, with their `file_name`; `plans.ingest` also keeps rejects."""
+    return accepted(parse_lines(read_dump_lines(spark, path), kind), kind, "file_name")
+
+
+def stream_records(spark: SparkSession, landing: str, kind: RecordKind) -> DataFrame:
+    """The typed records in the dumps that land in a folder; unusable lines are skipped."""
+    return accepted(parse_lines(stream_dump_lines(spark, landing), kind), kind)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plotveil import schemas
 from plotveil.functions.spoilers import has_span
 from plotveil.functions.times import from_iso_text
+from plotveil.sources.dumps import ANY_FILE_AGE
 
 
 def with_created_instant(exported: DataFrame) -> DataFrame:
@@ -24,6 +25,13 @@ def read_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_created_instant(reader.json(list(paths)))
 
 
+def stream_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """`read_exports` as a stream over the export folders that land in a folder."""
+    options = {"mode": "FAILFAST", "recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE}
+    reader = spark.readStream.schema(schemas.EXPORT).options(**options)
+    return with_created_instant(reader.json(landing))
+
+
 def restore_labels(comments: DataFrame) -> DataFrame:
     """Keep stored labels, derive missing ones from the markup and flag those as `relabelled`."""
     return comments.withColumns(

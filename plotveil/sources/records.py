@@ -167,8 +167,3 @@ def parse_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
 def accepted(parsed: DataFrame, kind: RecordKind, *also: str) -> DataFrame:
     """The typed records among parsed lines, followed by the columns named in `also`."""
     return parsed.where(F.isnull("reason")).select(*kind.schema.names, *also)
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The `file_name`, `line` and `reason` of the parsed lines that can't be used."""
-    return parsed.where(F.isnotnull("reason")).select(*schemas.REJECT.names)

@@ -76,7 +76,8 @@ def row_feed(rows: DataFrame, together_by: str | None = None) -> Feed:
     """Typed rows, delivered in no particular order, singly or grouped by a column."""
     spark = rows.sparkSession
     landing, waiting = _feed_folders(spark)
-    rows.withColumn("delivery", _delivery(together_by)).write.partitionBy("delivery").parquet(waiting)
+    scheduled = rows.withColumn("delivery", _delivery(together_by))
+    scheduled.write.partitionBy("delivery").parquet(waiting)
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     return Feed(reader.parquet(landing), landing, waiting)
 

@@ -1,14 +1,19 @@
 """A snapshot: one folder that holds the forum's data as Parquet tables, `NAME.parquet`."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plotveil import schemas, storage
+from plotveil.operators.joins import union_all
 from plotveil.operators.labels import with_label
+from plotveil.session import side_by_side
 from plotveil.sources.allowlist import listed_names, require_names
 from plotveil.sources.exports import with_created_instant
-from plotveil.sources.records import COMMENTS, POSTS, RecordKind
+from plotveil.sources.records import COMMENTS, KINDS, POSTS, RecordKind
 
 _LINE_TABLES = {COMMENTS.name: "comment_lines", POSTS.name: "post_lines"}
 
@@ -43,6 +48,14 @@ class Snapshot:
         """The raw lines of one kind of dumps."""
         return self.table(_LINE_TABLES[kind.name], spread)
 
+    def for_both_kinds(self, table: Callable[[RecordKind], DataFrame]) -> DataFrame:
+        """The tables that a function makes for comments and for posts, told apart by `kind`."""
+        tables = side_by_side(self.spark, *(partial(table, kind) for kind in KINDS))
+        return union_all(
+            rows.select(F.lit(kind.name).alias("kind"), "*")
+            for kind, rows in zip(KINDS, tables, strict=True)
+        )
+
     def comments(self, spread: bool = False) -> DataFrame:
         """The stored comments, which carry no label."""
         return self.table("forum_comments", spread)

@@ -21,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_POLL_SECONDS = 5
+
 
 class BatchLog:
     """Tables that grow by one all-or-nothing folder per micro-batch.
@@ -72,6 +74,17 @@ def not_in_history(rows: DataFrame, history: DataFrame, key: str | Sequence[str]
     return drop_matching(rows, keep_matching(history, rows, key), key)
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended; if one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextlib.contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session leaves open."""

@@ -14,6 +14,7 @@ from plotveil.operators import selection
 from plotveil.operators.joins import keep_matching
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
+from plotveil.storage import materialize
 from plotveil.streaming.job import StreamJob, not_in_history
 
 _WEEK_MICROS = 7 * 86_400 * 1_000_000
@@ -22,7 +23,8 @@ _WEEK_MICROS = 7 * 86_400 * 1_000_000
 class PositivesExport(StreamJob):
     """Appends the eligible positives to a JSON-lines export that the dataset job can read.
 
-    A redelivered comment adds nothing, an edited one adds a row.
+    A redelivered comment adds nothing, an edited one adds a row. The posts are read once, when the
+    job is set up.
     """
 
     state_grows_with_rows = True
@@ -36,7 +38,7 @@ class PositivesExport(StreamJob):
         rules: selection.Rules = selection.DEFAULT_RULES,
     ):
         super().__init__(spark, folder)
-        self.post_ids = selection.clean_post_ids(posts, allowlist, rules)
+        self.post_ids = materialize(selection.clean_post_ids(posts, allowlist, rules))
         self.allowlist = allowlist
         self.rules = rules
 

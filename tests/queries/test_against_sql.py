@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plotveil.queries import (
@@ -138,12 +140,25 @@ SQL_OF_QUERY = {
 }
 
 
-@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-def test_on_the_sample_snapshot(spark, sample_snapshot, query):
-    result = query(spark, sample_snapshot)
-    assert assert_matches_sql(result, SQL_OF_QUERY[query], sample_snapshot) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons a few at a time, since one alone leaves most cores idle."""
+
+    def compare(query, folder):
+        return assert_matches_sql(query(spark, folder), SQL_OF_QUERY[query], folder)
+
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    cases = [(params["query"], params["snapshot"]) for params in selected]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (query, snapshot): threads.submit(compare, query, request.getfixturevalue(snapshot))
+        for query, snapshot in cases
+    }
+    threads.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("snapshot", ["sample_snapshot", "odd_snapshot", "empty_snapshot"])
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-def test_on_odd_rows(spark, odd_snapshot, query):
-    assert_matches_sql(query(spark, odd_snapshot), SQL_OF_QUERY[query], odd_snapshot)
+def test_query_matches_its_sql(comparisons, query, snapshot):
+    n_rows = comparisons[query, snapshot].result()
+    assert n_rows > 0 or snapshot == "empty_snapshot"

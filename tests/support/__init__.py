@@ -1 +1,5 @@
-"""Helpers, made-up inputs and slow but obvious implementations that the tests share."""
+"""Helpers for the tests: made-up rows, and independent statements of the expected results."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.duck")
