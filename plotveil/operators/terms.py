@@ -57,10 +57,11 @@ def frequent_terms(rows: DataFrame, min_share: float = 0.001, text: str = "text"
     partial = terms.groupBy("sketch_group").agg(
         F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.count("*").alias("n")
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS n_tokens"
+    # Spark fails to combine zero sketches. With a grouping key, no tokens simply give no row.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("n_tokens")
     )
-    estimates = merged.where("n_tokens > 0").selectExpr(
+    estimates = merged.selectExpr(
         "n_tokens", f"inline(approx_top_k_estimate(sketch, {counters})) AS (term, n)"
     )
     return estimates.where(F.col("n") >= F.col("n_tokens") * min_share * 0.99).drop("n_tokens")

@@ -35,13 +35,13 @@ def test_keeping_the_first_copy_counts_the_others(rows):
 
 
 def test_the_latest_fetch_wins_and_is_labelled_afresh(spark):
-    stored = [comment(1, "old", score=99), comment(2, "z", score=1), comment(2, "a"), comment(2, "b")]
-    fetched = [comment(1, "z", line_id=1), comment(1, ">!a!<", line_id=2), comment(3, "", line_id=3)]
+    stored = [comment(1, score=99), comment(2, "z", score=1), comment(2, "a"), comment(2, "b")]
+    fetched = [comment(1, "z", line_id=1), comment(1, ">!a!<", line_id=2), comment(3, line_id=3)]
     merged = upsert_comments(
         comments(spark, stored), table(spark, fetched, f"{schemas.COMMENT.toDDL()}, line_id long")
     )
     assert tuples(merged, "id", "text", "contains_spoiler", "action") == [
         (1, ">!a!<", True, "updated"),
         (2, "b", False, "kept"),
-        (3, "", False, "inserted"),
+        (3, "remark3", False, "inserted"),
     ]

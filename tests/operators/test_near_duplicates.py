@@ -25,7 +25,7 @@ def _awkward_rows():
     texts += [f"{_words('form', 40)} {_words(f'fill{n}-', n % 5)}" for n in range(60)]
     texts += [_words("chain", 30, start) for start in range(25)]
     texts += [_words("limit", size) for size in (20, 19, 18, 14, 13, 1)]
-    texts += [" ".join(chance.sample("abcdefghijklmnop", chance.randint(1, 13))) for _ in range(250)]
+    texts += [" ".join(chance.sample("abcdefghijklmnop", 1 + n % 13)) for n in range(250)]
     rows = list(zip(chance.sample(range(1000), len(texts)), texts, strict=True))
     rows += [(number, chance.choice(texts)) for number, _ in chance.sample(rows, 30)]
     return rows + [(2000, f"{_words('own', 30)} edit{n}") for n in range(10)]

@@ -76,11 +76,10 @@ def test_temporal_splits_send_ties_and_nulls_to_the_earlier_split(spark, seconds
 
 
 def test_rough_temporal_splits_are_nearly_right_and_never_overlap(spark):
-    rows = spark.range(100_000).selectExpr("timestamp_seconds(id * id) AS created").repartition(8)
-    ranges = splits.split_by_time_roughly(rows).selectExpr("split", "sqrt(long(created)) AS place")
-    ends = dict(tuples(ranges.groupBy("split").max("place")))
+    rows = spark.range(100_000).selectExpr("id", "timestamp_seconds(id * id) AS created")
+    by_split = splits.split_by_time_roughly(rows.repartition(8)).groupBy("split")
+    starts, ends = dict(tuples(by_split.min("id"))), dict(tuples(by_split.max("id")))
     assert ends == pytest.approx({"train": 69_999, "dev": 79_999, "test": 99_999}, abs=20)
-    starts = dict(tuples(ranges.groupBy("split").min("place")))
     assert starts == {"train": 0, "dev": ends["train"] + 1, "test": ends["dev"] + 1}
 
 

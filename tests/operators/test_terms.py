@@ -25,7 +25,7 @@ def test_frequent_terms_are_found_among_far_more_terms_than_the_sketch_holds(spa
     found = dict(tuples(terms.frequent_terms(table(spark, texts, "text string").repartition(3))))
     exact, margin = Counter(words), len(words) / 2000
     assert {term for term, n in exact.items() if n >= 2 * margin} <= set(found)
-    assert all(exact[term] >= margin and abs(n - exact[term]) <= margin for term, n in found.items())
+    assert all(abs(n - exact[term]) <= margin <= exact[term] for term, n in found.items())
 
 
 def test_no_term_is_frequent_without_tokens(spark):

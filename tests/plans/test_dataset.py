@@ -73,7 +73,7 @@ def test_a_stopped_run_resumes_to_the_same_dataset(spark, options, tmp_path, mon
     assert _examples(resumed) == _examples(dumps_to_dataset(Run(spark, str(tmp_path)), options))
 
 
-@pytest.mark.parametrize("bad", [{"text_mode": "pdf"}, {"label_level": "word"}, {"max_distance": 5}])
+@pytest.mark.parametrize("bad", [{"text_mode": "pdf"}, {"label_level": ""}, {"max_distance": 5}])
 def test_bad_options_are_refused(bad):
     with pytest.raises(ValueError, match="must"):
         DatasetOptions(**bad)

@@ -141,6 +141,7 @@ def test_a_late_copy_withdraws_a_comment_but_a_replayed_batch_does_not(spark, la
 
 def test_a_late_near_copy_updates_the_earlier_ids(spark, landing, folder):
     job, words = NearDuplicates(spark, folder), " ".join(f"w{number}" for number in range(30))
-    _crash(job, landing.deliver(comment(5, f"{words} x"), comment(6, f"{words} y"), comment(7, "a")))
+    early = [comment(5, f"{words} x"), comment(6, f"{words} y"), comment(7, "a")]
+    _crash(job, landing.deliver(*early))
     found = _run(job, landing.deliver(comment(1, words), comment(8, "A"), comment(7, "a")))
     assert tuples(found) == [(1, 2, 5), (5, 1, 1), (6, 1, 1), (7, 1, 8), (8, 1, 7)]
