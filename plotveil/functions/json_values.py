@@ -15,7 +15,7 @@ from plotveil.functions.binding import bind
 _STRING_PREFIX = "s"
 
 # A string literal up to its closing quote, with what follows the opening quote captured.
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
 
 _STRICT = {
     "allowSingleQuotes": "false",

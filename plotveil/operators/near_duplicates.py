@@ -24,7 +24,7 @@ MAX_DISTANCE = 0.1
 
 
 def _all_pairs(corpus: Corpus, threshold: Threshold) -> DataFrame:
-    return search.all_pairs(screen.suspects(corpus.sets(), threshold), threshold)
+    return search.all_pairs(screen.suspects(corpus, threshold).sets(), threshold)
 
 
 def similar_pairs(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -59,16 +59,16 @@ def approximate_similar_pairs(
 def near_duplicate_ids(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Each `id` that has a neighbour, once."""
     threshold = Threshold(max_distance)
+    suspects = screen.suspects(corpus, threshold)
     # Sets known to have a neighbour can't learn anything from each other, nor can one id's sets.
-    sets = corpus.owners("tokens").selectExpr(
-        "set_id", "tokens", "if(copied, 'settled', 'id ' || first_id) AS family"
-    )
+    family = "if(copied, 'settled', 'id ' || first_id) AS family"
+    sets = suspects.owners("tokens").selectExpr("set_id", "tokens", family)
 
     def settle(sets: DataFrame, pairs: DataFrame) -> DataFrame:
         flagged = flag_matching(sets, neighbours.both_ways(pairs), "set_id", "paired")
         return flagged.withColumn("family", F.expr("if(paired, 'settled', family)")).drop("paired")
 
-    pairs = search.deciding_pairs(screen.suspects(sets, threshold), threshold, settle)
+    pairs = search.deciding_pairs(sets, threshold, settle)
     copied = corpus.owners().where("copied").select("set_id")
     settled = copied.union(neighbours.both_ways(pairs).select("set_id"))
     return keep_matching(corpus.rows, settled, "set_id").select("id").distinct()
@@ -97,8 +97,9 @@ def near_duplicate_clusters(corpus: Corpus, max_distance: float = MAX_DISTANCE)
     the number of ids in it.
     """
     threshold = Threshold(max_distance)
-    first_ids = corpus.owners().select("set_id", "first_id")
-    sets = corpus.owners("tokens").selectExpr("*", "string(first_id) AS family").drop("copied")
+    suspects = screen.suspects(corpus, threshold)
+    first_ids = suspects.owners().select("set_id", "first_id")
+    sets = suspects.owners("tokens").selectExpr("*", "string(first_id) AS family").drop("copied")
 
     def components(pairs: DataFrame) -> DataFrame:
         for side in "ab":
@@ -111,7 +112,7 @@ def near_duplicate_clusters(corpus: Corpus, max_distance: float = MAX_DISTANCE)
         family = F.coalesce("component", "first_id").cast("string")
         return labelled.withColumn("family", family).drop("component")
 
-    pairs = search.deciding_pairs(screen.suspects(sets, threshold), threshold, join_families)
+    pairs = search.deciding_pairs(sets, threshold, join_families)
     clustered = components(pairs).toDF("id", "cluster_id")
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(clustered, sizes, "cluster_id")

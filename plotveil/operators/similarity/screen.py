@@ -11,32 +11,41 @@ from pyspark.sql import functions as F
 
 from plotveil.operators.joins import keep_matching
 from plotveil.operators.similarity.threshold import Threshold
+from plotveil.operators.similarity.token_sets import Corpus
+from plotveil.storage import materialize
 
 # At a looser limit a part holds so few tokens that nearly every set shares one.
 _MAX_USEFUL_DISTANCE = 0.15
 
 
-def _part_counts(threshold: Threshold) -> str:
-    """The numbers of parts that a set needs for all its possible partners, mostly one or two.
+def _with_part_counts(rows: DataFrame, threshold: Threshold) -> DataFrame:
+    """Repeat each row with the `n_parts` that its possible partners need, mostly one or two.
 
-    The smaller set of a pair decides. Rounding up to three significant bits lets sets of
-    similar sizes use the same number.
+    The smaller set of a pair decides. Its need is rounded up to three significant bits, so that
+    sets of similar sizes use the same number.
     """
+
+    def rounded_up(number: str) -> str:
+        return f"{number} + pmod(-{number}, shiftleft(1L, greatest(0, int(log2({number})) - 2)))"
+
     fewest = threshold.parts_needed(threshold.min_partner_size("size(tokens)"))
     most = threshold.parts_needed("size(tokens)")
-    step = "shiftleft(1L, greatest(0, int(log2(n)) - 2))"
-    return f"array_distinct(transform(sequence({fewest}, {most}), n -> n + pmod(-n, {step})))"
+    counted = rows.selectExpr("*", f"explode(sequence({fewest}, {rounded_up(most)})) AS n_parts")
+    return counted.where(f"n_parts = {rounded_up('n_parts')}")
 
 
-def parts(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each distinct set's `set_id` with the hash of each of its `part`s."""
+def parts(corpus: Corpus, threshold: Threshold) -> DataFrame:
+    """Each distinct `set_id` with a hash of each of its `part`s."""
     # Every part also gets its own number as a token, so that empty parts count too.
     filled = "concat(tokens, sequence(0L, n_parts - 1))"
+    # Copies of a set don't change these aggregates, so they needn't be removed first.
+    digest = "min(token), max(token), bit_or(shiftleft(1L, int(shiftright(token, 32) & 63)))"
+    # A later join would add this filter to only one use of the parts, which then share no shuffle.
     return (
-        sets.selectExpr("set_id", "tokens", f"explode({_part_counts(threshold)}) AS n_parts")
+        _with_part_counts(corpus.rows.where("set_id IS NOT NULL"), threshold)
         .selectExpr("set_id", "n_parts", f"explode({filled}) AS token")
-        .groupBy("set_id", "n_parts", F.expr("pmod(token, n_parts)"))
-        .agg(F.expr("xxhash64(n_parts, bit_xor(token)) AS part"))
+        .groupBy("set_id", "n_parts", F.expr("pmod(token, n_parts) AS number"))
+        .agg(F.expr(f"xxhash64(n_parts, number, {digest}) AS part"))
         .select("set_id", "part")
     )
 
@@ -47,8 +56,9 @@ def shared_parts(set_parts: DataFrame) -> DataFrame:
     return keep_matching(set_parts, shared, "part")
 
 
-def suspects(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Some of the distinct sets, among them all that are near another."""
+def suspects(corpus: Corpus, threshold: Threshold) -> Corpus:
+    """Some of a corpus, including every row whose set is near a different set."""
     if threshold.max_distance > _MAX_USEFUL_DISTANCE:
-        return sets
-    return keep_matching(sets, shared_parts(parts(sets, threshold)), "set_id")
+        return corpus
+    sharing = shared_parts(parts(corpus, threshold))
+    return Corpus(materialize(keep_matching(corpus.rows, sharing, "set_id")))

@@ -61,8 +61,8 @@ class NearDuplicates(StreamJob):
 
     def _add(self, rows: DataFrame, folder: str) -> None:
         history, arrived = self.log.read("rows", self._ROWS), self._store(rows, f"{folder}/rows")
-        new_sets = Corpus(not_in_history(arrived, history, "set_id")).sets()
-        new_parts = self._store(screen.parts(new_sets, self.threshold), f"{folder}/parts")
+        unseen = Corpus(not_in_history(arrived, history, "set_id"))
+        new_parts = self._store(screen.parts(unseen, self.threshold), f"{folder}/parts")
 
         # As one family, the stored sets aren't compared with each other again.
         old_parts = self.log.read("parts", self._PARTS).withColumn("family", F.lit("stored"))

@@ -101,8 +101,7 @@ def test_the_screen_keeps_pairs_on_the_limit_and_hardly_any_other_set(spark, max
     for size in sizes:
         smallest = size * (100 - round(100 * max_distance)) // 100 + 1
         rows += [(size, _words(f"pair{size}-", count)) for count in (size, smallest)]
-    corpus = _corpus(spark, rows)
-    kept = ids(screen.suspects(corpus.rows, Threshold(max_distance)))
+    kept = ids(screen.suspects(_corpus(spark, rows), Threshold(max_distance)).rows)
     assert [number for number in kept if number > 0] == sorted(sizes * 2)
     assert sum(number < 0 for number in kept) <= 5
 
