@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
+from plotveil.functions.rewriting import Rewrite, rewrite_in_order
 from plotveil.functions.text import replace
 
 SPOILER_TAG = "spoiler"
@@ -50,15 +51,14 @@ _HREF_OR_OTHER_MARKUP = (
     rf"(?:\s++|{_ATTRIBUTE})*+>"
 )
 
+# Dumps already hold these three entities, which must not be escaped again.
+_BARE_AMPERSAND = Rewrite(["&"], "&(?!amp;|lt;|gt;)", "&amp;")
 
-def escape_ampersands(text: Column) -> Column:
-    """Escape `&`, except where it starts one of the entities that dumps already hold."""
-    return F.regexp_replace(text, "&(?!amp;|lt;|gt;)", "&amp;")
 
-
-def escape_text(text: Column) -> Column:
+def escape_text(text: Column, greater_than: str = "&gt;") -> Column:
     """Escape `&`, `<` and `>`; escaping twice changes nothing more."""
-    return replace(replace(escape_ampersands(text), "<", "&lt;"), ">", "&gt;")
+    escaped = rewrite_in_order(text, [_BARE_AMPERSAND])
+    return replace(replace(escaped, "<", "&lt;"), ">", greater_than)
 
 
 def topic_attribute(topic: Column) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions import spoilers
-from plotveil.functions.html import escape_ampersands, topic_attribute
+from plotveil.functions.html import escape_text, topic_attribute
+from plotveil.functions.rewriting import Rewrite, rewrite_in_order
 from plotveil.functions.text import replace
 
 # In code, link targets and topics these characters are no syntax. Until the end they are swapped
@@ -62,17 +63,24 @@ def _emphasis(marker: str, width: int) -> str:
     return pattern if marker == "*" else rf"(?=_)(?<![\pL\pN_]){pattern}(?![\pL\pN_])"
 
 
+def _emphasised(width: int, replacement: str) -> Rewrite:
+    pattern = f"{_emphasis('*', width)}|{_emphasis('_', width)}"
+    return Rewrite(["*" * width, "_" * width], pattern, replacement)
+
+
 _LINK_TEXT = r"\[" + _content(r"\[\]") + r"?\]"
 
-# Applied in this order, as (pattern, replacement).
 _INLINE_REWRITES = (
-    (rf'{_LINK_TEXT}\(({_ADDRESS}) "([^"<>\n]++)"\)', '<a href="$2" title="$3">$1</a>'),
-    (rf"{_LINK_TEXT}\(({_ADDRESS})\)", '<a href="$2">$1</a>'),
-    (f"{_emphasis('*', 3)}|{_emphasis('_', 3)}", "<strong><em>$1$2</em></strong>"),
-    (rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em>$1</em>"),
-    (f"{_emphasis('*', 2)}|{_emphasis('_', 2)}", "<strong>$1$2</strong>"),
-    (f"{_emphasis('*', 1)}|{_emphasis('_', 1)}", "<em>$1$2</em>"),
-    (rf"\^(?:\({_content(')')}\)|([\pL\pN][^\s<^]*+))", "<sup>$1$2</sup>"),
+    Rewrite(
+        ['")'], rf'{_LINK_TEXT}\(({_ADDRESS}) "([^"<>\n]++)"\)', '<a href="$2" title="$3">$1</a>'
+    ),
+    Rewrite(["]("], rf"{_LINK_TEXT}\(({_ADDRESS})\)", '<a href="$2">$1</a>'),
+    _emphasised(3, "<strong><em>$1$2</em></strong>"),
+    # Emphasis inside strong text has to go first.
+    Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em>$1</em>"),
+    _emphasised(2, "<strong>$1$2</strong>"),
+    _emphasised(1, "<em>$1$2</em>"),
+    Rewrite(["^"], rf"\^(?:\({_content(')')}\)|([\pL\pN][^\s<^]*+))", "<sup>$1$2</sup>"),
 )
 
 
@@ -81,7 +89,7 @@ def _shield(text: Column) -> Column:
 
 
 def _escape(text: Column) -> Column:
-    return replace(replace(escape_ampersands(text), "<", "&lt;"), ">", _TYPED_GREATER_THAN)
+    return escape_text(text, greater_than=_TYPED_GREATER_THAN)
 
 
 def _wrap(start: str, content: Column, end: str) -> Column:
@@ -144,6 +152,7 @@ def markdown_to_html(markdown: Column | str) -> Column:
     literal_or_text = rf"{_CODE}|{_ESCAPED}|{_LINK_TARGET}|[^`\\\]]++|[`\\\]]"
     html = _rewrite_pieces(html, literal_or_text, _literal_or_text)
     html = _rewrite_pieces(html, _BLOCK, _block, separator="\n")
-    for pattern, replacement in _INLINE_REWRITES:
-        html = F.regexp_replace(html, pattern, replacement)
-    return replace(F.translate(html, _SHIELDED, _SYNTAX), _TYPED_GREATER_THAN, "&gt;")
+    html = rewrite_in_order(html, _INLINE_REWRITES)
+    for shielded, character in zip(_SHIELDED, _SYNTAX, strict=True):
+        html = replace(html, shielded, character)
+    return replace(html, _TYPED_GREATER_THAN, "&gt;")

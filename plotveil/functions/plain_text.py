@@ -1,11 +1,14 @@
 """Renders Markdown as plain text, with or without tags around the hidden words."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions.html import SPOILER_TAG, escape_text, topic_attribute
-from plotveil.functions.spoilers import reveal_spans, span_markups, span_topic
-from plotveil.functions.text import replace, trim_white_space
+from plotveil.functions.rewriting import Rewrite, rewrite_in_order
+from plotveil.functions.spoilers import revealing, span_markups, span_topic
+from plotveil.functions.text import replace, trim_white_space, words
 
 # While a text is rewritten, marks made of Unicode noncharacters stand in for the spoiler tags.
 # Every mark starts with _MARK, and a _MARK that the author typed becomes a mark of its own.
@@ -16,34 +19,34 @@ _SPAN_END = _MARK + "\ufdd3"
 _HIDDEN_WORD = _MARK + "\ufdd4"
 
 
-def _enclosed(opening: str, closing: str) -> str:
-    """Matches a one-line form such as `**X**`, where X has no space at either end."""
-    return rf"{opening}(?! )([^{closing}\n]++)(?<! ){closing}"
+def _enclosed(opening: str, closing: str) -> Rewrite:
+    """Unwraps a one-line form such as `**X**`, where X has no space at either end."""
+    start, end = re.escape(opening), re.escape(closing)
+    return Rewrite([opening], rf"{start}(?! )([^{end}\n]++)(?<! ){end}", "$1")
 
 
-_ANY_TARGET = r"[^)]*+"
-_TARGET_WITHOUT_TAGS = rf"(?:[^){_MARK}]++|{_TYPED_MARK})*+"
+def _formatting(link_target: str) -> list[Rewrite]:
+    return [
+        Rewrite(["> ", "* ", "- ", "# "], r"(?md)^(?:[>*-]|#{1,6}) ", ""),
+        Rewrite(["]("], rf"\[([^\[\]]*+)\]\({link_target}\)", "$1"),
+        _enclosed("**", "**"),
+        _enclosed("*", "*"),
+        _enclosed("`", "`"),
+        _enclosed("^(", ")"),
+        Rewrite(["^"], r"\^(?=[A-Za-z0-9])", ""),
+        Rewrite(["\n"], r"(?<!\s)[^\S\n]*+\n\s*+", "\n"),
+    ]
 
 
-def _strip_formatting(text: Column, link_target: str) -> Column:
-    rewrites = (
-        (r"(?md)^(?:[>*-]|#{1,6}) ", ""),
-        (rf"\[([^\[\]]*+)\]\({link_target}\)", "$1"),
-        (_enclosed(r"\*\*", r"\*\*"), "$1"),
-        (_enclosed(r"\*", r"\*"), "$1"),
-        (_enclosed("`", "`"), "$1"),
-        (_enclosed(r"\^\(", r"\)"), "$1"),
-        (r"\^(?=[A-Za-z0-9])", ""),
-        (r"(?<!\s)[^\S\n]*+\n\s*+", "\n"),
-    )
-    for pattern, replacement in rewrites:
-        text = F.regexp_replace(text, pattern, replacement)
-    return escape_text(trim_white_space(text))
+def _rendered(markdown: Column | str, spans: Rewrite, link_target: str) -> Column:
+    bare = rewrite_in_order(markdown, [spans, *_formatting(link_target)])
+    return escape_text(trim_white_space(bare))
 
 
 def _marked_text(markdown: Column | str) -> Column:
+    without_tags = rf"(?:[^){_MARK}]++|{_TYPED_MARK})*+"
     escaped = replace(markdown, _MARK, _TYPED_MARK)
-    return _strip_formatting(reveal_spans(escaped, _SPAN_START, _SPAN_END), _TARGET_WITHOUT_TAGS)
+    return _rendered(escaped, revealing(_SPAN_START, _SPAN_END), link_target=without_tags)
 
 
 def plain_text(markdown: Column | str) -> Column:
@@ -52,7 +55,7 @@ def plain_text(markdown: Column | str) -> Column:
     Quote, list and heading markers, links, emphasis, code and superscript lose their syntax,
     blank lines go, and `&`, `<` and `>` are escaped as in HTML.
     """
-    return _strip_formatting(reveal_spans(markdown), _ANY_TARGET)
+    return _rendered(markdown, revealing(), link_target=r"[^)]*+")
 
 
 def tagged_text(markdown: Column | str) -> Column:
@@ -83,7 +86,7 @@ def labelled_tokens(markdown: Column | str) -> Column:
         ),
     )
     return F.transform(
-        F.regexp_extract_all(F.array_join(flagged, ""), F.lit(r"\S+"), 0),
+        words(F.array_join(flagged, "")),
         lambda word: F.struct(
             F.lower(replace(replace(word, _HIDDEN_WORD, ""), _TYPED_MARK, _MARK)).alias("token"),
             word.contains(_HIDDEN_WORD).alias("hidden"),

@@ -16,6 +16,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plotveil.functions.rewriting import Rewrite, contains_any
 from plotveil.functions.text import replace
 
 _SOFT_BREAK = r"\n(?![ \t\r]*+\n)"
@@ -44,19 +45,13 @@ _SPAN_WITHOUT_GROUPS = re.sub(r"(?<!\\)\((?!\?)", "(?:", SPAN)
 # Everything up to the next span or the end of the text.
 BETWEEN_SPANS = rf"(?:[^`>\[]++|{_CODE}|(?!{_SPAN_WITHOUT_GROUPS})[`>\[])*+"
 
-
-def _may_have_span(text: Column | str) -> Column:
-    """A byte search that spares most texts the regular expression."""
-    return (
-        F.contains(text, F.lit(">!"))
-        | F.contains(text, F.lit("](/s"))
-        | F.contains(text, F.lit("](#s"))
-    )
+# Every span holds one of these, so most texts are spared the regular expressions.
+_SPAN_CUES = (">!", "](/s", "](#s")
 
 
 def has_span(text: Column | str) -> Column:
     """Whether a text hides anything. This is the label of the corpus."""
-    return _may_have_span(text) & F.regexp_like(text, F.lit(rf"\A{BETWEEN_SPANS}(?!\z)"))
+    return contains_any(text, _SPAN_CUES) & F.regexp_like(text, F.lit(rf"\A{BETWEEN_SPANS}(?!\z)"))
 
 
 def is_span(markup: Column) -> Column:
@@ -67,7 +62,7 @@ def is_span(markup: Column) -> Column:
 def span_markups(text: Column | str) -> Column:
     """The spans of a text as they were typed, in text order."""
     found = F.regexp_extract_all(text, F.lit(rf"\G{BETWEEN_SPANS}({SPAN})"), 1)
-    return F.when(_may_have_span(text), found).otherwise(F.array())
+    return F.when(contains_any(text, _SPAN_CUES), found).otherwise(F.array())
 
 
 def span_notation(markup: Column) -> Column:
@@ -107,9 +102,9 @@ def hidden_texts(text: Column | str) -> Column:
     return F.transform(span_markups(text), span_hidden)
 
 
-def reveal_spans(text: Column | str, before: str = "", after: str = "") -> Column:
-    """Replace each span by its hidden text, between two marks that hold no `$` or backslash."""
-    return F.regexp_replace(text, rf"\G({BETWEEN_SPANS}){SPAN}", f"$1{before}$2$3$5$6{after}")
+def revealing(before: str = "", after: str = "") -> Rewrite:
+    """Replaces each span by its hidden text, between two marks that hold no `$` or backslash."""
+    return Rewrite(_SPAN_CUES, rf"\G({BETWEEN_SPANS}){SPAN}", f"$1{before}$2$3$5$6{after}")
 
 
 def unescape_brackets(text: Column | str) -> Column:

@@ -24,9 +24,14 @@ def strip_nul(text: Column | str) -> Column:
     return replace(text, "\0", "")
 
 
+def words(text: Column | str) -> Column:
+    """The non-empty pieces between ASCII white space; punctuation stays attached."""
+    return F.array_remove(F.split(text, r"\s"), "")
+
+
 def tokens(text: Column | str) -> Column:
-    """The lower-cased pieces between ASCII white space; punctuation stays attached."""
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+    """The `words` of a text in lower case."""
+    return words(F.lower(text))
 
 
 def has_tokens(text: Column | str) -> Column:

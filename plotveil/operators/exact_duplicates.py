@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plotveil.functions.text import text_key
 from plotveil.operators.joins import drop_matching
 from plotveil.operators.ordering import repeat_rows
+from plotveil.storage import materialize
 
 
 def count_repeated_keys(keyed: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def drop_repeated_texts(rows: DataFrame, id_column: str = "id", text: str = "tex
     Repeated texts are stock phrases, bot notices and spam rather than somebody's own words.
     Apply this before any filter, since a filter changes what counts as repeated.
     """
-    repeated = repeated_ids(rows, id_column, text).withColumnRenamed("id", id_column)
+    # Once stored, the ids have a known size, and if that is small the rows aren't shuffled.
+    repeated = materialize(repeated_ids(rows, id_column, text).select(F.col("id").alias(id_column)))
     return drop_matching(rows, repeated, id_column)
 
 

@@ -3,11 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.operators.joins import lookup, union_all
+from plotveil.operators.joins import lookup
 from plotveil.storage import materialize, materialize_measuring
 
-# Every pass multiplies the distance climbed by one more than this.
-_JUMPS_PER_PASS = 3
+# Every pass divides the remaining depth by one more than this.
+_JUMPS_PER_PASS = 4
+
+
+def _jump(rows: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each row's `root` on to where that id points; if it points nowhere, it has `arrived`."""
+    onward = pointers.selectExpr("id AS root", "root AS next", "hops AS next_hops")
+    return lookup(rows, onward, "root", "left").selectExpr(
+        "id",
+        "coalesce(next, root) AS root",
+        "hops + zeroifnull(next_hops) AS hops",
+        "next IS NULL AS arrived",
+    )
+
+
+def _climb(pointers: DataFrame) -> DataFrame:
+    climbed = pointers
+    for _ in range(_JUMPS_PER_PASS):
+        climbed = _jump(climbed, pointers)
+    climbed, n_under_way = materialize_measuring(climbed, "count_if(NOT arrived)")
+    if not n_under_way:
+        return climbed
+    # The ids under way form a smaller, flatter forest. Its roots are true ones or have arrived.
+    arrived = climbed.where("arrived")
+    return arrived.union(_jump(_climb(climbed.where("NOT arrived")), arrived))
 
 
 def climb_to_roots(links: DataFrame) -> DataFrame:
@@ -15,24 +38,10 @@ def climb_to_roots(links: DataFrame) -> DataFrame:
 
     `links` has one row per id and no cycles; a root has no row. This is pointer jumping: an id
     takes over the pointer of the id it points at, so a chain of length n needs O(log n) passes.
-    Ids that have arrived are not written again.
+    Each pass handles only the ids that the one before left under way.
     """
-    climbing = materialize(links.selectExpr("id", "parent AS root", "1 AS hops", "false AS done"))
-    arrived = []
-    while True:
-        pointers = union_all([climbing, *arrived]).toDF("root", "next", "next_hops", "next_done")
-        for _ in range(_JUMPS_PER_PASS):
-            climbing = lookup(climbing, pointers, "root", "left").selectExpr(
-                "id",
-                "coalesce(next, root) AS root",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_done, true) AS done",
-            )
-        climbed, n_climbing = materialize_measuring(climbing, "count_if(NOT done)")
-        arrived.append(climbed.where("done"))
-        climbing = climbed.where("NOT done")
-        if not n_climbing:
-            return union_all(arrived).drop("done")
+    pointers = materialize(links.selectExpr("id", "parent AS root", "1 AS hops"))
+    return _climb(pointers).drop("arrived")
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

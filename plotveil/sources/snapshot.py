@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from plotveil.sources.records import COMMENTS, KINDS, POSTS, RecordKind
 
 _LINE_TABLES = {COMMENTS.name: "comment_lines", POSTS.name: "post_lines"}
 
-# A scan gives at most one task per row group, and a row group is commonly this large.
-_ROW_GROUP_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -29,19 +27,16 @@ class Snapshot:
     folder: str
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """One table. With `spread`, one too small to occupy all cores is first dealt out to them.
+        """One table. With `spread`, one stored in too few pieces is dealt out to all cores.
 
         That pays off ahead of parsing or rendering. A large table is never shuffled for it.
         """
-        path = f"{self.folder}/{name}.parquet"
-        rows = self.spark.read.schema(schemas.SNAPSHOT_TABLES[name]).parquet(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if (
-            spread
-            and len(rows.inputFiles()) < cores
-            and storage.total_bytes(self.spark, path) < cores * _ROW_GROUP_BYTES
-        ):
-            return rows.repartition(cores)
+        spark, cores = self.spark, self.spark.sparkContext.defaultParallelism
+        reader = spark.read.schema(schemas.SNAPSHOT_TABLES[name])
+        rows = reader.parquet(f"{self.folder}/{name}.parquet")
+        if spread and len(files := rows.inputFiles()) < cores / 2:
+            if sum(storage.count_row_groups(spark, unquote(file)) for file in files) < cores / 2:
+                return rows.repartition(cores)
         return rows
 
     def dump_lines(self, kind: RecordKind, spread: bool = True) -> DataFrame:

@@ -54,10 +54,13 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: status.getLen() for name, status in _visible_entries(spark, folder).items()}
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The row groups of a Parquet file, which is the most tasks that can share its scan."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with contextlib.closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -72,21 +75,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as one new file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with contextlib.closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a file written by `write_note`."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with contextlib.closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
