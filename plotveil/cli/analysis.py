@@ -5,7 +5,7 @@ from argparse import Namespace
 from plotveil import queries
 from plotveil.cli.common import add_command, add_run_options, start_run
 from plotveil.operators.exact_duplicates import drop_repeated_texts
-from plotveil.plans.detection import flag_candidates, load_detector, train_detector
+from plotveil.plans import detection
 from plotveil.plans.ingest import ingest
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
@@ -45,14 +45,17 @@ def _query(arguments: Namespace) -> None:
 
 
 def _train(arguments: Namespace) -> None:
-    """Train the baseline spoiler detector on exports and save it."""
+    """Test the baseline spoiler detector on exports, then train it on all of them and save it."""
     run = start_run(arguments)
-    print(f"model: {train_detector(run, read_exports(run.spark, arguments.exports))}")
+    exported = read_exports(run.spark, arguments.exports)
+    detection.evaluate_detector(run, exported)
+    print(f"model: {detection.train_detector(run, exported)}")
 
 
 def _flag(arguments: Namespace) -> None:
     """Score dumped comments with a saved detector, to find spoilers that nobody marked."""
     run = start_run(arguments)
-    model = load_detector(run.spark, arguments.model)
+    model = detection.load_detector(run.spark, arguments.model)
     comments = drop_repeated_texts(ingest(run, COMMENTS, arguments.comments).records)
-    print(f"scores: {run.save('scores', lambda: sinks.parquet(flag_candidates(comments, model)))}")
+    path = run.save("scores", lambda: sinks.parquet(detection.flag_candidates(comments, model)))
+    print(f"scores: {path}")

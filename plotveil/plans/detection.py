@@ -1,16 +1,37 @@
-"""Jobs that train the spoiler detector and apply it to comments that nobody marked."""
+"""Jobs that test and train the spoiler detector, and apply it to comments that nobody marked."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotveil import schemas
-from plotveil.models import detector
+from plotveil.models import detector, evaluation
+from plotveil.operators.splits import split_by_time
 from plotveil.plans.run import Run
 from plotveil.sources import sinks
 
+_log = logging.getLogger(__name__)
+
+PREDICTIONS = "test-predictions"
+QUALITY = "test-quality"
 MODEL = "detector"
 
 
+def evaluate_detector(run: Run, exported: DataFrame) -> DataFrame:
+    """Train on the oldest examples and return the written predictions for the newest.
+
+    Their accuracy, precision and recall are written as one JSON line, and logged.
+    """
+    run.save(
+        PREDICTIONS, lambda: sinks.parquet(evaluation.predict_test_split(split_by_time(exported)))
+    )
+    predictions = run.spark.read.schema(schemas.PREDICTION).parquet(run.path(PREDICTIONS))
+    report = run.save(QUALITY, lambda: sinks.json_lines(evaluation.quality(predictions)))
+    _log.info("on the test split: %s", run.spark.read.text(report).first().value)
+    return predictions
+
+
 def train_detector(run: Run, exported: DataFrame) -> str:
     """Train on all exported comments that have a label, and return the saved model's folder."""
     return run.save(

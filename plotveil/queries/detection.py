@@ -1,19 +1,14 @@
 """Spoiler detectors trained on the exports, tested on what they haven't seen."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plotveil.models import evaluation, tagger
 from plotveil.operators.exact_duplicates import drop_repeated_texts
 from plotveil.operators.labels import with_label
 from plotveil.operators.splits import split_by_time
-from plotveil.plans.detection import flag_candidates, load_detector, train_detector
+from plotveil.plans import detection
 from plotveil.plans.run import Run
 from plotveil.sources.snapshot import Snapshot
-from plotveil.storage import materialize
-
-_log = logging.getLogger(__name__)
 
 
 def _exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +17,7 @@ def _exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def spoiler_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for the newest examples by a detector of the older ones; logs their quality."""
-    predictions = materialize(evaluation.predict_test_split(split_by_time(_exports(spark, folder))))
-    _log.info("on the test split: %s", evaluation.quality(predictions).first().asDict())
-    return predictions
+    return detection.evaluate_detector(Run.temporary(spark), _exports(spark, folder))
 
 
 def classifier_community_transfer(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +34,6 @@ def spoiler_token_tagger(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmarked_spoiler_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated stored comments, scored by a saved detector of all exports."""
-    model = load_detector(spark, train_detector(Run.temporary(spark), _exports(spark, folder)))
-    comments = with_label(Snapshot(spark, folder).comments(spread=True))
-    return flag_candidates(drop_repeated_texts(comments), model)
+    saved = detection.train_detector(Run.temporary(spark), _exports(spark, folder))
+    comments = with_label(drop_repeated_texts(Snapshot(spark, folder).comments(spread=True)))
+    return detection.flag_candidates(comments, detection.load_detector(spark, saved))

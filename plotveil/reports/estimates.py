@@ -26,8 +26,10 @@ def monthly_distincts(comments: DataFrame) -> DataFrame:
             for name, column in _DISTINCTS.items()
         ),
     )
+    overall = comments.sparkSession.sql("SELECT 'all' AS month, 0L AS n_comments")
     return (
         monthly.withColumn("month", F.explode(F.array("month", F.lit("all"))))
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.sum("n_comments").alias("n_comments"),

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -76,6 +77,8 @@ ACTIVITY = _schema(month=_STRING, subreddit=_STRING, n_comments=_LONG, n_positiv
 
 MODEL = _schema(slot=_INT, n_true=_LONG, n_false=_LONG)
 
+PREDICTION = _schema(id=_LONG, label=_BOOLEAN, probability=DoubleType(), predicted=_BOOLEAN)
+
 _DUMP_LINE = _schema(line_id=_LONG, file_name=_STRING, line=_STRING)
 
 SNAPSHOT_TABLES = {

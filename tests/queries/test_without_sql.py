@@ -4,7 +4,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from plotveil.queries import activity, catalogue, datasets, detection, jobs, markup, similarity
+from plotveil.queries import (
+    activity,
+    catalogue,
+    datasets,
+    detection,
+    jobs,
+    markup,
+    similarity,
+    steps,
+)
 from plotveil.queries.shared_sql import EXPORTS, LABELLED_COMMENTS, month
 from plotveil.queries.similarity_sql import neighbours
 from tests.queries.test_against_sql import SQL_OF_QUERY
@@ -33,7 +42,7 @@ def test_html_has_one_spoiler_element_per_span(spark, snapshot):
     expected = sorted((number, len(brute_force.spans(text))) for number, text in given)
     renderings = [
         (markup.render_html(spark, snapshot), "html", '<span class="spoiler"'),
-        (markup.render_examples(spark, snapshot), "html_token", "<spoiler"),
+        (steps.render_examples(spark, snapshot), "html_token", "<spoiler"),
         (jobs.job_dataset_html(spark, snapshot), "text", "</spoiler>"),
     ]
     for rows, column, tag in renderings:
