@@ -16,6 +16,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "collect", _collect)
     parser.add_argument("outputs", nargs="+", choices=OUTPUTS, help="what to write")
     parser.add_argument("--month", metavar="YYYY-MM", help="rank communities in this month only")
+    parser.add_argument("--top", type=int, help="leading communities per month" + _DEFAULT)
     _add_collect_options(parser)
     add_run_options(parser)
 
@@ -25,7 +26,7 @@ def add_commands(commands) -> None:
     add_run_options(parser)
 
     parser = add_command(commands, "build", _build)
-    parser.set_defaults(outputs=(POSITIVES, NEGATIVES), month=None)
+    parser.set_defaults(outputs=(POSITIVES, NEGATIVES))
     _add_collect_options(parser)
     _add_dataset_options(parser)
     add_run_options(parser)
@@ -55,10 +56,12 @@ def _show(outcome: dict[str, object]) -> None:
 
 
 def _add_collect_options(parser: ArgumentParser) -> None:
+    parser.set_defaults(month=None, top=CollectOptions.top_communities)
     add = parser.add_argument_group("collection").add_argument
     add("--comments", required=True, help="folder of comment dumps")
     add("--posts", help="folder of post dumps; needed for positives and negatives")
     add("--allowlist", help="file with one community per line; needed likewise")
+    add("--unescape", action="store_true", help="read &gt; and &lt; in texts as brackets")
     add("--bots", nargs="*", default=Rules.bots, help="authors to leave out" + _DEFAULT)
     add("--min-score", type=int, default=Rules.min_score, help="of a negative" + _DEFAULT)
     add("--title-warning", default=Rules.title_warning, help="pattern in a title" + _DEFAULT)
@@ -73,6 +76,8 @@ def _collect_options(arguments: Namespace) -> CollectOptions:
         allowlist=arguments.allowlist,
         outputs=tuple(arguments.outputs),
         month=arguments.month,
+        top_communities=arguments.top,
+        unescape=arguments.unescape,
         exact_balance=arguments.exact_balance,
         seed=arguments.sample_seed,
         rules=Rules(tuple(arguments.bots), arguments.min_score, arguments.title_warning),

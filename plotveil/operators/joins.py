@@ -59,6 +59,11 @@ def drop_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) ->
     return flag_matching(rows, keys, on, _MATCHED).where(f"NOT {_MATCHED}").drop(_MATCHED)
 
 
+def keep_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in another row too; a window would gather a hot key in one task."""
+    return lookup(rows, rows.groupBy(key).count().where("count > 1").select(key), key)
+
+
 def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """All rows of one or more tables, matched by column name; missing columns may count as null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allow_missing), parts)

@@ -7,6 +7,7 @@
     prefix_filter  near sets must share a rare token, which puts them in one bucket (exact)
     minhash        near sets very likely share a band of their signatures (approximate)
     buckets        sets in one bucket become candidate pairs if cheap bounds allow it
+    leaders        cheap guesses link most of a large family, so that its pairs can be skipped
     search         ties these together and measures the candidates' true distances
     neighbours     turns pairs of sets into answers about ids
 """

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.joins import keep_matching, lookup
-from plotveil.operators.ordering import top_per_group
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import SKETCH_COLUMNS
 from plotveil.storage import materialize_measuring
@@ -36,8 +35,6 @@ TILE_SIDE = 1024
 # This many comparisons take less time than arranging to avoid them would.
 SMALL_WORK = 1_000_000
 
-_BUCKETS_PER_FOLLOWER = 3
-
 _GRID = ("main_rows", "other_rows", "main_columns", "other_columns")
 
 
@@ -155,7 +152,7 @@ def _tiled(placed: DataFrame, own: str, crossing: str) -> DataFrame:
     )
 
 
-def _may_be_near(threshold: Threshold) -> str:
+def may_be_near(threshold: Threshold) -> str:
     """What the families, sizes and sketches of sets `a` and `b` must allow."""
     needed = threshold.min_overlap("a.size", "b.size")
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in SKETCH_COLUMNS)
@@ -173,7 +170,7 @@ def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
         a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
         AND coalesce(a.previous != b.previous, true)
         AND least(a.size - a.skipped, b.size - b.skipped) >= {needed}
-        AND {_may_be_near(threshold)}
+        AND {may_be_near(threshold)}
         AND (a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)
     """
     smaller = _tiled(placed.where("indexed"), "row", "column").alias("a")
@@ -181,28 +178,3 @@ def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
     # The planner doesn't know that exploding multiplies rows, and might broadcast the postings.
     pairs = smaller.hint("merge").join(larger, F.expr(condition))
     return pairs.selectExpr("a.set_id AS set_a", "b.set_id AS set_b").distinct()
-
-
-def leader_pairs(buckets: Buckets, n_leaders: int, seed: int) -> DataFrame:
-    """Pair the outsiders of crowded buckets with a few random sets of similar size from there.
-
-    Where a bucket is crowded because its sets are near each other, this links nearly all of them
-    with a constant number of comparisons each.
-    """
-    crowd = buckets.placed().where("work > 0").withColumn("set", F.struct(*SET_COLUMNS))
-    draw = F.xxhash64(F.lit(seed), "bucket", "set_id")
-    own_class, class_below = (F.expr(f"xxhash64(bucket, int(log2(size)) - {n})") for n in (0, 1))
-
-    classes = crowd.withColumn("class", own_class)
-    leaders = top_per_group(classes, "class", F.desc("in_main"), draw, n=n_leaders)
-    leaders = leaders.groupBy("class").agg(F.collect_list("set").alias("leaders"))
-
-    outsiders = crowd.where("NOT in_main")
-    followers = top_per_group(outsiders, "set_id", F.desc("work"), draw, n=_BUCKETS_PER_FOLLOWER)
-    followers = followers.select("set", F.explode(F.array(own_class, class_below)).alias("class"))
-    return (
-        lookup(followers, leaders, "class")
-        .selectExpr("set AS a", "explode(leaders) AS b")
-        .where(_may_be_near(buckets.threshold))
-        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
-    )

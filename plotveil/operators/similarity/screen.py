@@ -9,7 +9,7 @@ hardly ever share one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.operators.joins import keep_matching
+from plotveil.operators.joins import keep_matching, keep_repeated
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus
 from plotveil.storage import materialize
@@ -40,9 +40,10 @@ def parts(corpus: Corpus, threshold: Threshold) -> DataFrame:
     filled = "concat(tokens, sequence(0L, n_parts - 1))"
     # Copies of a set don't change these aggregates, so they needn't be removed first.
     digest = "min(token), max(token), bit_or(shiftleft(1L, int(shiftright(token, 32) & 63)))"
-    # A later join would add this filter to only one use of the parts, which then share no shuffle.
+    # If `set_id` could be null, joins would filter each use of the parts into a shuffle of its own.
+    rows = corpus.rows.selectExpr("coalesce(set_id, X'') AS set_id", "tokens")
     return (
-        _with_part_counts(corpus.rows.where("set_id IS NOT NULL"), threshold)
+        _with_part_counts(rows, threshold)
         .selectExpr("set_id", "n_parts", f"explode({filled}) AS token")
         .groupBy("set_id", "n_parts", F.expr("pmod(token, n_parts) AS number"))
         .agg(F.expr(f"xxhash64(n_parts, number, {digest}) AS part"))
@@ -50,15 +51,9 @@ def parts(corpus: Corpus, threshold: Threshold) -> DataFrame:
     )
 
 
-def shared_parts(set_parts: DataFrame) -> DataFrame:
-    """The rows of `parts` whose part occurs in another set as well."""
-    shared = set_parts.groupBy("part").count().where("count > 1")
-    return keep_matching(set_parts, shared, "part")
-
-
 def suspects(corpus: Corpus, threshold: Threshold) -> Corpus:
     """Some of a corpus, including every row whose set is near a different set."""
     if threshold.max_distance > _MAX_USEFUL_DISTANCE:
         return corpus
-    sharing = shared_parts(parts(corpus, threshold))
+    sharing = keep_repeated(parts(corpus, threshold), "part")
     return Corpus(materialize(keep_matching(corpus.rows, sharing, "set_id")))

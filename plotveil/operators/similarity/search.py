@@ -4,20 +4,20 @@ If the sets have a `family`, pairs within a family are left out. Every result ha
 and the numbers of their `shared` and `total` tokens.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from plotveil.operators.joins import union_all
-from plotveil.operators.similarity.buckets import Buckets, candidate_pairs, leader_pairs
+from plotveil.operators.joins import keep_repeated, union_all
+from plotveil.operators.similarity import leaders
+from plotveil.operators.similarity.buckets import Buckets, candidate_pairs
 from plotveil.operators.similarity.minhash import Banding, band_postings
 from plotveil.operators.similarity.prefix_filter import prefix_postings, rarest_first, split_crowded
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import verify, with_size_and_sketch
 from plotveil.storage import materialize
 
-_MAX_LEADERS = 1000
-
 
 def _stored(sets: DataFrame) -> DataFrame:
     if "family" not in sets.columns:
@@ -45,27 +45,28 @@ def deciding_pairs(
     has a neighbour or what is connected. `regroup(sets, pairs found so far)` gives the sets new
     families, such that no further pair within a family could change the answer.
 
-    Crowded buckets are thinned out by comparing their sets with a few leaders, for as long as
-    that halves the remaining work. An exact search between families then finds the rest.
+    Crowded buckets are thinned out by guessing pairs, for as long as that halves the remaining
+    work. An exact search between families then finds the rest.
     """
     sets = _stored(rarest_first(sets))
     buckets = Buckets.measure(prefix_postings(sets, threshold), threshold)
-    found = []
-    while buckets.is_heavy():
-        # The fewer outsiders remain, the more trials each can have at the same total cost.
-        n_leaders = min(_MAX_LEADERS, buckets.n_postings // buckets.n_outsiders)
-        trials = leader_pairs(buckets, n_leaders, seed=len(found))
-        found.append(materialize(verify(trials, sets, threshold)))
+    found, work_before = [], math.inf
+    while buckets.is_heavy() and 2 * buckets.work <= work_before:
+        if found:
+            work_before = buckets.work
+            guesses = leaders.within_buckets(buckets, seed=len(found))
+        else:
+            guesses = leaders.by_extreme_tokens(sets, threshold)
+        found.append(materialize(verify(guesses, sets, threshold)))
         sets = materialize(regroup(sets, union_all(found)))
-        work_before = buckets.work
         buckets = buckets.with_new_families(prefix_postings(sets, threshold))
-        if 2 * buckets.work > work_before:
-            break
     return union_all([*found, _exact_pairs(buckets, sets)])
 
 
 def likely_pairs(sets: DataFrame, threshold: Threshold, banding: Banding) -> DataFrame:
     """The near pairs that agree in at least one band of their MinHash signatures."""
     sets = _stored(sets.withColumn("bands", banding.hashes("tokens")))
-    placed = Buckets.measure(band_postings(sets), threshold).placed()
+    # Most bands are unique to their set.
+    postings = materialize(keep_repeated(band_postings(sets), "bucket"))
+    placed = Buckets.measure(postings, threshold).placed()
     return verify(candidate_pairs(placed, threshold), sets, threshold)

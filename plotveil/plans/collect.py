@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil import schemas
+from plotveil.functions.spoilers import unescape_brackets
 from plotveil.functions.times import month_start
 from plotveil.operators import sampling, selection
 from plotveil.operators.exact_duplicates import duplicate_ids
 from plotveil.operators.joins import drop_matching, union_all
+from plotveil.operators.labels import with_label
 from plotveil.plans import statistics
 from plotveil.plans.ingest import ingest
 from plotveil.plans.run import Run
@@ -44,6 +46,8 @@ class CollectOptions:
     month: str | None = None
     # How many communities of each month get a column in the wide report.
     top_communities: int = TOP_COMMUNITIES
+    # Read `&gt;` and `&lt;` in texts as brackets, for dumps in which inline spans are escaped.
+    unescape: bool = False
     exact_balance: bool = False
     seed: int = sampling.SAMPLE_SEED
     rules: selection.Rules = selection.DEFAULT_RULES
@@ -115,7 +119,10 @@ class Collection:
         return sparse.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sparse.columns))
 
     def _comments(self) -> DataFrame:
-        return ingest(self.run, COMMENTS, self.options.comment_dumps).records
+        comments = ingest(self.run, COMMENTS, self.options.comment_dumps).records
+        if self.options.unescape:
+            return with_label(comments.withColumn("text", unescape_brackets("text")))
+        return comments
 
     def _posts(self) -> DataFrame:
         return ingest(self.run, POSTS, self.options.post_dumps).records

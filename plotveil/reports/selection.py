@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plotveil.functions.text import fingerprint, text_key
 from plotveil.functions.times import utc_date
 from plotveil.operators.exact_duplicates import repeated_ids
-from plotveil.operators.joins import flag_matching, keep_matching
+from plotveil.operators.joins import flag_matching, keep_repeated
 from plotveil.operators.selection import DEFAULT_RULES, DELETED_AUTHOR, Rules
 
 _RULES_FOR_BOTH_CLASSES = ("duplicate", "bot", "unlisted", "post")
@@ -104,9 +104,8 @@ def allowlist_review(comments: DataFrame, allowlist: DataFrame) -> DataFrame:
 def repeated_texts(comments: DataFrame) -> DataFrame:
     """For each text in two or more rows: how often it occurs, by whom, where and when."""
     keyed = comments.withColumns({"text_key": text_key("text"), "fingerprint": fingerprint("text")})
-    repeated = keyed.groupBy("text_key").count().where("count > 1")
     return (
-        keep_matching(keyed, repeated, "text_key")
+        keep_repeated(keyed, "text_key")
         .groupBy("text_key", "fingerprint")
         .agg(
             F.count("*").alias("n_rows"),

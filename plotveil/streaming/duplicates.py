@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil.functions.text import text_key
 from plotveil.operators.exact_duplicates import count_repeated_keys
-from plotveil.operators.joins import drop_matching, keep_matching, lookup
+from plotveil.operators.joins import drop_matching, keep_matching, keep_repeated, lookup
 from plotveil.operators.similarity import neighbours, screen, search
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus, tokenize
@@ -67,7 +67,7 @@ class NearDuplicates(StreamJob):
         # As one family, the stored sets aren't compared with each other again.
         old_parts = self.log.read("parts", self._PARTS).withColumn("family", F.lit("stored"))
         touched = keep_matching(old_parts, new_parts, "part")
-        shared = screen.shared_parts(touched.unionByName(new_parts, allowMissingColumns=True))
+        shared = keep_repeated(touched.unionByName(new_parts, allowMissingColumns=True), "part")
         suspects = shared.select("set_id", "family").distinct()
         sets = lookup(arrived.unionByName(history), suspects, "set_id").drop("id").distinct()
         search.all_pairs(sets, self.threshold).write.parquet(f"{folder}/pairs")

@@ -5,11 +5,11 @@ from dataclasses import replace
 
 import pytest
 
-from plotveil.plans.collect import NEGATIVES, STATISTICS, collect
+from plotveil.plans.collect import NEGATIVES, POSITIVES, STATISTICS, collect
 from plotveil.plans.ingest import ingest
 from plotveil.plans.run import Run
 from plotveil.sources.records import COMMENTS
-from tests.support.forum import ids, read_lines, tuples, write_lines
+from tests.support.forum import comment_line, ids, read_lines, tuples, write_lines
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,13 @@ def test_a_month_restricts_the_ranking_only(spark, options, tmp_path):
     assert len(read_lines(run.path("monthly-positives"))) == 2
 
 
+def test_escaped_spans_count_if_asked_for(spark, options, tmp_path):
+    dump = write_lines(tmp_path / "RC", [comment_line(body="&gt;!it ends!&lt;")])
+    unescaping = replace(options, comment_dumps=dump, outputs=(POSITIVES,), unescape=True)
+    export = collect(Run(spark, str(tmp_path)), unescaping).exported(POSITIVES)
+    assert tuples(export, "text", "contains_spoiler") == [(">!it ends!<", True)]
+
+
 def test_negatives_alone_warn_of_a_shortfall(spark, options, tmp_path, caplog):
     demanding = replace(options, outputs=(NEGATIVES,), rules=replace(options.rules, min_score=6))
     assert ids(collect(Run(spark, str(tmp_path)), demanding).exported(NEGATIVES)) == []
