@@ -1,8 +1,8 @@
 """Renders the forum's Markdown as well-formed HTML.
 
-Covered are paragraphs, headings, rules, quotes, flat lists, indented and inline code, links,
-emphasis, superscript and spoilers. Other syntax, and any HTML that an author typed, comes out as
-escaped text. Every span that the label counts becomes exactly one `<span class="spoiler">`.
+Covered are paragraphs, line breaks, headings, rules, quotes, flat lists, indented and inline code,
+links, emphasis, superscript and spoilers. Other syntax, and any HTML that an author typed, comes
+out as escaped text. Every span that the label counts becomes exactly one `<span class="spoiler">`.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,7 @@ from plotveil.functions.text import replace
 # for Unicode noncharacters, which HTML doesn't allow in the text itself.
 _SYNTAX = "\n*_^`[]()\\"
 _SHIELDED = "".join(chr(0xFDD0 + at) for at in range(len(_SYNTAX)))
+_SHIELDED_BREAK = _SHIELDED[_SYNTAX.index("\n")]
 _TYPED_GREATER_THAN = "\ufdef"
 _NONCHARACTERS = "[\ufdd0-\ufdef]"
 
@@ -45,12 +46,13 @@ _ESCAPED = r"\\[*_^`\[\]()\\]"
 # Only web, mail and relative addresses become links, so that no script can hide in one.
 _ADDRESS = r"(?=(?i:https?|mailto):|[^:\s)]*+[\s)])[^\s)<]*+"
 _LINK_TARGET = rf'\]\(({_ADDRESS})(?: ++"([^")<\n]*+)")?\)'
+_RAISED_WORD = rf"[\pL\pN][^\s<^{_SHIELDED_BREAK}]*+"
 _NESTING_DEPTH = 3
 
 
 def _content(excluded: str) -> str:
-    """Matches text without the excluded characters in which every tag is also closed."""
-    text = rf"[^<\n{excluded}]++"
+    """Matches text without the excluded characters that closes its tags, so stays in its block."""
+    text = rf"[^<{excluded}]++"
     content = text
     for _ in range(_NESTING_DEPTH):
         content = rf"{text}|<[a-z][^>]*+>(?:{content})*+</[a-z0-9]++>"
@@ -80,7 +82,8 @@ _INLINE_REWRITES = (
     Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em>$1</em>"),
     _emphasised(2, "<strong>$1$2</strong>"),
     _emphasised(1, "<em>$1$2</em>"),
-    Rewrite(["^"], rf"\^(?:\({_content(')')}\)|([\pL\pN][^\s<^]*+))", "<sup>$1$2</sup>"),
+    Rewrite(["^"], rf"\^(?:\({_content(')')}\)|({_RAISED_WORD}))", "<sup>$1$2</sup>"),
+    Rewrite(["  \n"], r"  \n", "<br />\n"),
 )
 
 
@@ -104,11 +107,9 @@ def _rewrite_pieces(
 
 
 def _span_or_text(piece: Column) -> Column:
-    span = F.concat(
-        F.lit('<span class="spoiler"'),
-        _shield(topic_attribute(spoilers.span_topic(piece))),
-        _wrap(">", replace(_escape(spoilers.span_hidden(piece)), "\n", _SHIELDED[0]), "</span>"),
-    )
+    topic = _shield(topic_attribute(spoilers.span_topic(piece)))
+    hidden = replace(_escape(spoilers.span_hidden(piece)), "\n", _SHIELDED_BREAK)
+    span = F.concat(_wrap('<span class="spoiler"', topic, ">"), hidden, F.lit("</span>"))
     return F.when(spoilers.is_span(piece), span).otherwise(_escape(piece))
 
 

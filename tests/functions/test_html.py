@@ -74,6 +74,8 @@ def test_markdown_becomes_html(spark):
     expected = {
         "": "",
         "one\r\ntwo\n\n\nthree": "<p>one\ntwo</p>\n<p>three</p>",
+        "*a  \nb* [c\nd](/e)": '<p><em>a<br />\nb</em> <a href="/e">c\nd</a></p>',
+        "*a\n\nb*": "<p>*a</p>\n<p>b*</p>",
         "## Title\n---": "<h2>Title</h2>\n<hr />",
         "> quoted": "<blockquote>\n<p>quoted</p>\n</blockquote>",
         "* a\n* b\n\n1. c": "<ul>\n<li>a</li>\n<li>b</li>\n</ul>\n<ol>\n<li>c</li>\n</ol>",
