@@ -61,6 +61,7 @@ def _add_collect_options(parser: ArgumentParser) -> None:
     add("--comments", required=True, help="folder of comment dumps")
     add("--posts", help="folder of post dumps; needed for positives and negatives")
     add("--allowlist", help="file with one community per line; needed likewise")
+    add("--parsed", action="store_true", help="comments and posts are ingested tables, not dumps")
     add("--unescape", action="store_true", help="read &gt; and &lt; in texts as brackets")
     add("--bots", nargs="*", default=Rules.bots, help="authors to leave out" + _DEFAULT)
     add("--min-score", type=int, default=Rules.min_score, help="of a negative" + _DEFAULT)
@@ -71,10 +72,11 @@ def _add_collect_options(parser: ArgumentParser) -> None:
 
 def _collect_options(arguments: Namespace) -> CollectOptions:
     return CollectOptions(
-        comment_dumps=arguments.comments,
-        post_dumps=arguments.posts,
+        comments=arguments.comments,
+        posts=arguments.posts,
         allowlist=arguments.allowlist,
         outputs=tuple(arguments.outputs),
+        parsed=arguments.parsed,
         month=arguments.month,
         top_communities=arguments.top,
         unescape=arguments.unescape,

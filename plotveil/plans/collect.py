@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from plotveil.session import side_by_side
 from plotveil.sources import sinks
 from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.exports import read_exports
-from plotveil.sources.records import COMMENTS, POSTS
-from plotveil.storage import materialize, scratch_scope
+from plotveil.sources.records import COMMENTS, POSTS, RecordKind
+from plotveil.storage import expand, materialize, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -38,10 +39,12 @@ OUTPUTS = (STATISTICS, POSITIVES, NEGATIVES)
 class CollectOptions:
     """What to collect, and from where. Posts and the allowlist are needed only for exports."""
 
-    comment_dumps: str
-    post_dumps: str | None = None
+    comments: str
+    posts: str | None = None
     allowlist: str | None = None
     outputs: tuple[str, ...] = OUTPUTS
+    # Whether `comments` and `posts` name the Parquet tables of an earlier ingest instead of dumps.
+    parsed: bool = False
     # Restricts the community ranking, and nothing else, to one YYYY-MM month.
     month: str | None = None
     # How many communities of each month get a column in the wide report.
@@ -57,8 +60,8 @@ class CollectOptions:
             raise ValueError(f"unknown outputs {unknown}; choose from {OUTPUTS}")
         if self.month is not None:
             month_start(self.month)
-        if self.has_exports and not (self.post_dumps and self.allowlist):
-            raise ValueError("positives and negatives need post dumps and an allowlist")
+        if self.has_exports and not (self.posts and self.allowlist):
+            raise ValueError("positives and negatives need posts and an allowlist")
 
     @property
     def has_exports(self) -> bool:
@@ -73,16 +76,20 @@ class Collection:
         self.run = run
         self.options = options
         self._allowlist = options.allowlist and read_allowlist(run.spark, options.allowlist)
+        # Wildcards are expanded once, so that all stages see the same part of a growing table.
+        self._inputs = {COMMENTS: expand(run.spark, options.comments)}
+        if options.has_exports:
+            self._inputs[POSTS] = expand(run.spark, options.posts)
 
     def write(self) -> None:
         """Write the duplicate ids and then each chosen output."""
-        spark = self.run.spark
-        self.run.pin_options("collect", self.options)
+        spark, options = self.run.spark, self.options
+        self.run.pin_options("collect", options, list(chain(*self._inputs.values())))
         first, then = [self._write_duplicate_ids], []
-        if STATISTICS in self.options.outputs:
+        if STATISTICS in options.outputs:
             then.append(self._write_statistics)
-        if self.options.has_exports:
-            first.append(self._posts)
+        if options.has_exports:
+            first.append(lambda: self._records(POSTS))
             then.append(self._write_exports)
         with scratch_scope(spark):
             side_by_side(spark, *first)
@@ -118,15 +125,17 @@ class Collection:
         sparse = union_all(counts, allow_missing=True)
         return sparse.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sparse.columns))
 
+    def _records(self, kind: RecordKind) -> DataFrame:
+        if self.options.parsed:
+            return self.run.spark.read.schema(kind.schema).parquet(*self._inputs[kind])
+        return ingest(self.run, kind, self._inputs[kind]).records
+
     def _comments(self) -> DataFrame:
-        comments = ingest(self.run, COMMENTS, self.options.comment_dumps).records
+        comments = self._records(COMMENTS)
         if self.options.unescape:
             return with_label(comments.withColumn("text", unescape_brackets("text")))
         return comments
 
-    def _posts(self) -> DataFrame:
-        return ingest(self.run, POSTS, self.options.post_dumps).records
-
     def _unique_comments(self) -> DataFrame:
         return drop_matching(self._comments(), self.duplicate_ids(), "id")
 
@@ -144,7 +153,7 @@ class Collection:
     @cached_property
     def _eligible(self) -> DataFrame:
         rules, allowlist = self.options.rules, self._allowlist
-        post_ids = selection.clean_post_ids(self._posts(), allowlist, rules)
+        post_ids = selection.clean_post_ids(self._records(POSTS), allowlist, rules)
         eligible = selection.eligible_comments(self._unique_comments(), post_ids, allowlist, rules)
         # Sampling passes over these rows twice.
         return materialize(eligible) if NEGATIVES in self.options.outputs else eligible

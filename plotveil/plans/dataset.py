@@ -14,7 +14,7 @@ from plotveil.plans.collect import NEGATIVES, POSITIVES, CollectOptions, collect
 from plotveil.plans.run import Run
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
-from plotveil.storage import materialize, scratch_scope
+from plotveil.storage import expand, materialize, scratch_scope
 
 EXAMPLES = "examples"
 SPLITS = "splits"
@@ -87,7 +87,8 @@ def build_dataset(
 ) -> Dataset:
     """Run or resume the job; a split goes to `splits/SPLIT-TEXT_MODE-LABEL_LEVEL-RUN`."""
     spark = run.spark
-    run.pin_options("dataset", options, exports=exports)
+    exports = [path for pattern in exports for path in expand(spark, pattern)]
+    run.pin_options("dataset", options, exports)
     with scratch_scope(spark):
         run.save(
             EXAMPLES, lambda: sinks.parquet(to_examples(read_exports(spark, exports), options))

@@ -40,8 +40,8 @@ def save_parsed(parsed: DataFrame, kind: RecordKind, path: str) -> None:
         _log.warning("quarantined lines of the %s dumps: %s", kind.name, reasons.get)
 
 
-def ingest(run: Run, kind: RecordKind, dumps: str) -> Ingested:
-    """Ingest the dumps under a path as the run's stage `comments` or `submissions`."""
+def ingest(run: Run, kind: RecordKind, dumps: str | list[str]) -> Ingested:
+    """Ingest the dumps under one or more paths as the run's stage `comments` or `submissions`."""
 
     def write(path: str) -> None:
         save_parsed(parse_lines(read_dump_lines(run.spark, dumps), kind), kind, path)

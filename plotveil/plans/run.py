@@ -4,7 +4,7 @@ import dataclasses
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -45,9 +45,9 @@ class Run:
         """A stage that is a single table; `writer` is called only if it has to be written."""
         return self.stage(name, lambda path: writer().save(path))
 
-    def pin_options(self, job: str, options: object, **inputs: object) -> None:
-        """Record a job's options, and refuse to resume the run with different ones."""
-        wanted = json.dumps(dataclasses.asdict(options) | inputs, indent=2, sort_keys=True)
+    def pin_options(self, job: str, options: object, inputs: Sequence[str]) -> None:
+        """Record a job's options and input paths, and refuse to resume the run with other ones."""
+        wanted = json.dumps(dataclasses.asdict(options) | {"inputs": inputs}, indent=2)
         path = self.stage(
             f"{job}-options.json", lambda path: storage.write_note(self.spark, path, wanted)
         )

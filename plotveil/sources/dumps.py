@@ -23,7 +23,7 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 ANY_FILE_AGE = "36500d"
 
 
-def _open(spark: SparkSession, path: str) -> DataFrame:
+def _open(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text under `path`; raises ValueError if a file is packed in an unreadable format."""
     text = spark.read.options(**_READ_OPTIONS).text(path)
     if unreadable := _files_ending(text, UNREADABLE_SUFFIXES):
@@ -53,7 +53,7 @@ def _spread(lines: DataFrame, text: DataFrame) -> DataFrame:
     return lines.hint("rebalance") if _files_ending(text, _UNSPLITTABLE_SUFFIXES) else lines
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_dump_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The `file_name` and `line` of every line of the dumps under `path`."""
     text = _open(spark, path)
     return _spread(_named_lines(text), text)

@@ -31,13 +31,15 @@ class Snapshot:
 
         That pays off ahead of parsing or rendering. A large table is never shuffled for it.
         """
-        spark, cores = self.spark, self.spark.sparkContext.defaultParallelism
-        reader = spark.read.schema(schemas.SNAPSHOT_TABLES[name])
+        reader = self.spark.read.schema(schemas.SNAPSHOT_TABLES[name])
         rows = reader.parquet(f"{self.folder}/{name}.parquet")
-        if spread and len(files := rows.inputFiles()) < cores / 2:
-            if sum(storage.count_row_groups(spark, unquote(file)) for file in files) < cores / 2:
-                return rows.repartition(cores)
-        return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if spread and 2 * self._pieces(rows) < cores else rows
+
+    def _pieces(self, rows: DataFrame) -> int:
+        """About how many tasks can share the scan, going by the first file."""
+        files = rows.inputFiles()
+        return len(files) * storage.count_row_groups(self.spark, unquote(files[0])) if files else 0
 
     def dump_lines(self, kind: RecordKind, spread: bool = True) -> DataFrame:
         """The raw lines of one kind of dumps."""

@@ -30,6 +30,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that a path with or without wildcards names; none raises ValueError."""
+    file_system, location = _locate(spark, pattern)
+    if not (found := file_system.globStatus(location)):
+        raise ValueError(f"no such input: {pattern}")
+    return sorted(status.getPath().toString() for status in found)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

@@ -54,14 +54,21 @@ def test_a_run_is_not_resumed_with_other_options(run, options):
 
 def test_a_month_restricts_the_ranking_only(spark, options, tmp_path):
     run = Run(spark, str(tmp_path))
-    collect(run, replace(options, outputs=(STATISTICS,), month="2018-07", post_dumps=None))
+    collect(run, replace(options, outputs=(STATISTICS,), month="2018-07", posts=None))
     assert read_lines(run.path("community-ranking")) == ["others,1"]
     assert len(read_lines(run.path("monthly-positives"))) == 2
 
 
+def test_the_tables_of_an_earlier_run_spare_the_parsing(spark, run, options, tmp_path):
+    tables = {"comments": run.path("comm*/records"), "posts": run.path("submissions/records")}
+    later = Run(spark, str(tmp_path))
+    collect(later, replace(options, outputs=(POSITIVES,), parsed=True, **tables))
+    assert sorted(read_lines(later.path(POSITIVES))) == sorted(read_lines(run.path(POSITIVES)))
+
+
 def test_escaped_spans_count_if_asked_for(spark, options, tmp_path):
     dump = write_lines(tmp_path / "RC", [comment_line(body="&gt;!it ends!&lt;")])
-    unescaping = replace(options, comment_dumps=dump, outputs=(POSITIVES,), unescape=True)
+    unescaping = replace(options, comments=dump, outputs=(POSITIVES,), unescape=True)
     export = collect(Run(spark, str(tmp_path)), unescaping).exported(POSITIVES)
     assert tuples(export, "text", "contains_spoiler") == [(">!it ends!<", True)]
 
@@ -78,7 +85,7 @@ def test_negatives_alone_warn_of_a_shortfall(spark, options, tmp_path, caplog):
     [
         ({"outputs": ("everything",)}, "unknown outputs"),
         ({"month": "June"}, "YYYY-MM"),
-        ({"allowlist": None}, "need post dumps and an allowlist"),
+        ({"allowlist": None}, "need posts and an allowlist"),
     ],
 )
 def test_bad_options_are_refused(options, changes, message):
