@@ -1,4 +1,4 @@
-"""Record ids, and repeatable random draws derived from them."""
+"""Record ids, keys for contents, and repeatable random draws."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,15 @@ def decode_id(name: Column | str) -> Column:
     return F.conv(F.regexp_extract(name, _ID_DIGITS, 1), 36, 10).try_cast("long")
 
 
+def content_key(value: Column | str) -> Column:
+    """A 128-bit hash that stands in for a text or an array in shuffles.
+
+    Among a trillion values, the chance that any two share a key by accident is about 1e-15.
+    """
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), 16, "0") for seed in (0, 1))
+    return F.unhex(F.concat(*halves))
+
+
 def uniform_draw(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the keys.
 

@@ -65,11 +65,3 @@ def counted_tokens(text: Column | str) -> Column:
 def fingerprint(text: Column | str) -> Column:
     """The MD5 of a text in hexadecimal, by which reports refer to it."""
     return F.md5(text)
-
-
-def text_key(text: Column | str) -> Column:
-    """16 bytes that stand in for a text in shuffles.
-
-    Half a SHA-256 rather than an MD5, because anybody can post two texts with the same MD5.
-    """
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.functions.text import text_key
+from plotveil.functions.ids import content_key
 from plotveil.operators.joins import drop_matching
 from plotveil.operators.ordering import repeat_rows
 from plotveil.storage import materialize
@@ -26,7 +26,7 @@ def count_repeated_keys(keyed: DataFrame) -> DataFrame:
 
 def repeated_ids(rows: DataFrame, id_column: str = "id", text: str = "text") -> DataFrame:
     """Each `id` that has a repeated text, once, and its `n_rows` with such a text."""
-    keyed = rows.select(F.col(id_column).alias("id"), text_key(text).alias("text_key"))
+    keyed = rows.select(F.col(id_column).alias("id"), content_key(text).alias("text_key"))
     return count_repeated_keys(keyed)
 
 
@@ -51,7 +51,7 @@ def keep_first_copies(
 ) -> DataFrame:
     """For each text the row that comes first by `order`, and `n_copies`, the text's row count."""
     others = [name for name in rows.columns if name not in order]
-    first = rows.groupBy(text_key(text)).agg(
+    first = rows.groupBy(content_key(text)).agg(
         F.min(F.struct(*order, *others)).alias("first"), F.count("*").alias("n_copies")
     )
     return first.select(*(f"first.{name}" for name in rows.columns), "n_copies")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotveil.functions.ids import content_key
 from plotveil.functions.text import has_tokens, tokens
 from plotveil.operators.joins import lookup
 from plotveil.operators.similarity.threshold import Threshold
@@ -14,13 +15,12 @@ SKETCH_COLUMNS = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 
 
 def tokenize(rows: DataFrame, id_column: str = "id", text: str = "text") -> DataFrame:
-    """The `id`, 128-bit `set_id` and distinct `tokens` of every row that has a token."""
+    """The `id`, `set_id` and distinct `tokens` of every row that has a token."""
     hashes = F.transform(tokens(text), lambda token: F.xxhash64(token))
     tokenized = rows.where(has_tokens(text)).select(
         F.col(id_column).alias("id"), F.sort_array(F.array_distinct(hashes)).alias("tokens")
     )
-    halves = [f"lpad(hex(xxhash64({seed}, tokens)), 16, '0')" for seed in (0, 1)]
-    return tokenized.selectExpr("id", f"unhex({' || '.join(halves)}) AS set_id", "tokens")
+    return tokenized.select("id", content_key("tokens").alias("set_id"), "tokens")
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,16 @@ def fit_vocabulary(rows: DataFrame, max_terms: int = MAX_TERMS, text: str = "tex
 
     Ties go to the smaller term. The long tail of rare terms is cut off before anything is sorted.
     """
+    # Each text lists its distinct tokens and then all of them, so that one pass counts both.
+    listed = (
+        rows.select(tokens(text).alias("every"))
+        .selectExpr("every", "array_distinct(every) AS once")
+        .selectExpr("size(once) AS n_once", "posexplode(concat(once, every)) AS (place, term)")
+    )
     counts = materialize(
-        rows.select(F.inline(counted_tokens(text)))
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_rows"))
+        listed.groupBy("term").agg(
+            F.expr("count_if(place >= n_once) AS n"), F.expr("count_if(place < n_once) AS n_rows")
+        )
     )
     # T tokens have at most sqrt(2T) different frequencies, so this window stays small.
     frequencies = counts.groupBy("n").count()

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.functions.text import fingerprint, text_key
+from plotveil.functions.ids import content_key
+from plotveil.functions.text import fingerprint
 from plotveil.functions.times import utc_date
 from plotveil.operators.exact_duplicates import repeated_ids
 from plotveil.operators.joins import flag_matching, keep_repeated
@@ -103,9 +104,9 @@ def allowlist_review(comments: DataFrame, allowlist: DataFrame) -> DataFrame:
 
 def repeated_texts(comments: DataFrame) -> DataFrame:
     """For each text in two or more rows: how often it occurs, by whom, where and when."""
-    keyed = comments.withColumns({"text_key": text_key("text"), "fingerprint": fingerprint("text")})
+    hashes = {"text_key": content_key("text"), "fingerprint": fingerprint("text")}
     return (
-        keep_repeated(keyed, "text_key")
+        keep_repeated(comments.withColumns(hashes), "text_key")
         .groupBy("text_key", "fingerprint")
         .agg(
             F.count("*").alias("n_rows"),
@@ -125,7 +126,7 @@ def author_activity(comments: DataFrame) -> DataFrame:
 
     Many copied comments across many communities give away a bot that isn't on the list yet.
     """
-    keyed = comments.withColumns({"text_key": text_key("text"), "day": utc_date("created")})
+    keyed = comments.withColumns({"text_key": content_key("text"), "day": utc_date("created")})
     shared = keyed.groupBy("text_key").agg(F.expr("min(id) != max(id) AS shared")).where("shared")
     named = keyed.where(F.col("author") != DELETED_AUTHOR)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plotveil.functions.text import text_key
+from plotveil.functions.ids import content_key
 from plotveil.operators.exact_duplicates import count_repeated_keys
 from plotveil.operators.joins import drop_matching, keep_matching, keep_repeated, lookup
 from plotveil.operators.similarity import neighbours, screen, search
@@ -24,7 +24,7 @@ class UniqueComments(StreamJob):
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         rows = comments.select("id", "text", "created", "subreddit")
-        return self._each_batch(rows.withColumn("text_key", text_key("text")), self._add)
+        return self._each_batch(rows.withColumn("text_key", content_key("text")), self._add)
 
     def _add(self, rows: DataFrame, folder: str) -> None:
         new = self._store(rows, f"{folder}/rows")

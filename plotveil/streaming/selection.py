@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil import schemas
-from plotveil.functions.text import text_key
+from plotveil.functions.ids import content_key
 from plotveil.operators import selection
 from plotveil.operators.joins import keep_matching
 from plotveil.sources import sinks
@@ -44,7 +44,7 @@ class PositivesExport(StreamJob):
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         marked = selection.positives(comments).where(self.rules.by_person())
-        keyed = marked.withColumn("text_key", text_key("text"))
+        keyed = marked.withColumn("text_key", content_key("text"))
         first_deliveries = keyed.dropDuplicates(["id", "text_key", "post_id", "subreddit"])
         return self._each_batch(first_deliveries.select(*schemas.COMMENT.names), self._export)
 

@@ -1,12 +1,10 @@
 """Ids, times, tokens and keys."""
 
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
 from plotveil.functions import text, times
-from plotveil.functions.ids import decode_id, uniform_draw
+from plotveil.functions.ids import content_key, decode_id, uniform_draw
 from tests.support import brute_force
 from tests.support.forum import evaluate, instant
 
@@ -97,6 +95,6 @@ def test_tokens_are_counted_within_their_text(spark):
 
 def test_keys_tell_apart_what_only_looks_alike(spark):
     texts = ["é", "e\u0301", "É", "é ", ""]
-    assert evaluate(spark, text.text_key("text"), texts) == {
-        given: hashlib.sha256(given.encode()).digest()[:16] for given in texts
-    }
+    keys = evaluate(spark, content_key("text"), texts).values()
+    assert all(len(key) == 16 for key in keys)
+    assert len({half for key in keys for half in (key[:8], key[8:])}) == 2 * len(texts)
