@@ -21,7 +21,8 @@ def content_key(value: Column | str) -> Column:
     Among a trillion values, the chance that any two share a key by accident is about 1e-15.
     """
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), 16, "0") for seed in (0, 1))
-    return F.unhex(F.concat(*halves))
+    # If the key could be null, every join on it would compute it twice to filter nulls out.
+    return F.coalesce(F.unhex(F.concat(*halves)), F.lit(b""))
 
 
 def uniform_draw(seed: int, *keys: Column | str) -> Column:

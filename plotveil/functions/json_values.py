@@ -11,11 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
+from plotveil.functions.text import replace
 
-_STRING_PREFIX = "s"
-
-# A string literal up to its closing quote, with what follows the opening quote captured.
-_STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
+# After a closing quote a space is harmless, so it can be put after every quote.
+_STRING_PREFIX = " "
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -24,14 +23,20 @@ _STRICT = {
 }
 
 
+def _prefix_strings(text: Column | str) -> Column:
+    # With escaped backslashes and quotes spelled as code points, every quote delimits a string.
+    for escaped in '\\"':
+        text = replace(text, f"\\{escaped}", f"\\u{ord(escaped):04x}")
+    return replace(text, '"', '"' + _STRING_PREFIX)
+
+
 def _read_object(text: Column | str, object_type: str) -> Column:
     """The one JSON object that `text` holds, with prefixed keys and strings; else null.
 
     The reader has to get past the end of the text to an object that no text can forge, since its
     key has no prefix.
     """
-    prefixed = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_PREFIX}$1')
-    envelope = F.concat(F.lit('{"objects":['), prefixed, F.lit(',{"last":""}]}'))
+    envelope = F.concat(F.lit('{"objects":['), _prefix_strings(text), F.lit(',{"last":""}]}'))
 
     def sole_object(parsed: Column) -> Column:
         objects = parsed["objects"]
@@ -105,10 +110,9 @@ class JsonValue:
 
     def number(self, data_type: str, or_string: str | None = None) -> Column:
         """A JSON number that fits the type, or one in a string that matches `or_string`."""
-        text = self._text
+        text = F.when(~self._text.startswith(_STRING_PREFIX), self._text)
         if or_string is not None:
-            quoted = text.rlike(rf"\A{_STRING_PREFIX}(?:{or_string})\z")
-            text = F.when(quoted, self.string()).otherwise(text)
+            text = text.when(self.string().rlike(rf"\A(?:{or_string})\z"), self.string())
         return text.try_cast(data_type)
 
     def boolean(self) -> Column:

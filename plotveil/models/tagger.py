@@ -72,6 +72,8 @@ def tag(comments: DataFrame, model: DataFrame) -> DataFrame:
     tokenized = comments.select("id", labelled_tokens("text").alias("tokens"))
     chances = _chances(model)(F.transform("tokens.token", _token_slot))
     scored = tokenized.withColumn("chances", chances)
-    return scored.select("*", F.posexplode("tokens").alias("pos", "own")).selectExpr(
+    # A plain explode would filter out empty texts beforehand, by rendering them all again.
+    each = scored.select("*", F.posexplode_outer("tokens").alias("pos", "own"))
+    return each.where("pos IS NOT NULL").selectExpr(
         "id", "pos", "own.token", "own.hidden", "chances[pos] AS probability"
     )

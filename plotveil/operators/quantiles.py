@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from plotveil.storage import materialize_measuring
+
 # A pass resolves this many more bits, so a histogram has about 2 ** 14 buckets per quantile.
 _BITS_PER_PASS = 14
 
@@ -25,16 +27,16 @@ class _Bracket:
         for bucket in histogram:
             if self.low <= bucket.low <= self.high:
                 if rank <= bucket.n:
-                    return _Bracket(bucket.low, bucket.high, rank)
+                    break
                 rank -= bucket.n
-        raise RuntimeError("the table changed while its quantiles were computed")
+        return _Bracket(bucket.low, bucket.high, rank)
 
 
-def _summarise(values: DataFrame, *group: str) -> list[Row]:
+def _histogram(values: DataFrame, *group: str) -> list[Row]:
     buckets = values.groupBy(*map(F.expr, group)).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("value").alias("n")
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
     )
-    return sorted(buckets.where("n > 0").collect(), key=lambda bucket: bucket.low)
+    return sorted(buckets.collect(), key=lambda bucket: bucket.low)
 
 
 def exact_quantiles(values: DataFrame, shares: Sequence[Fraction]) -> list[int | None]:
@@ -43,16 +45,16 @@ def exact_quantiles(values: DataFrame, shares: Sequence[Fraction]) -> list[int |
     Each pass counts the values near the wanted ranks in finer buckets, until a bucket holds a
     single value. For timestamps that takes two or three passes, however they are distributed.
     """
-    values = values.toDF("value")
-    overall = _summarise(values)
-    if not overall:
+    values, low, high, n = materialize_measuring(
+        values.toDF("value"), "min(value)", "max(value)", "count(value)"
+    )
+    if not n:
         return [None] * len(shares)
-    (whole,) = overall
-    brackets = [_Bracket(whole.low, whole.high, max(1, math.ceil(q * whole.n))) for q in shares]
+    brackets = [_Bracket(low, high, max(1, math.ceil(share * n))) for share in shares]
     while width := max(bracket.high - bracket.low for bracket in brackets):
         inside = [f"value BETWEEN {bracket.low} AND {bracket.high}" for bracket in brackets]
         bucket = f"shiftright(value, {max(0, width.bit_length() - _BITS_PER_PASS)})"
-        histogram = _summarise(values.where(" OR ".join(inside)), bucket, *inside)
+        histogram = _histogram(values.where(" OR ".join(inside)), bucket, *inside)
         brackets = [bracket.narrowed(histogram) for bracket in brackets]
     return [bracket.low for bracket in brackets]
 

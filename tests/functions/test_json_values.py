@@ -36,7 +36,7 @@ def _strictly_parsed(text):
 
 @pytest.fixture(scope="module")
 def texts():
-    whole = r'{"a": "x\"y\\", "B": [1, {"a": null}], "": {}, "a": 1.0, "é": "5", "c": false}'
+    whole = r'{"a": "x\"y\\", "B": [1, {"a": null}], "": {}, "a": 1.0, "é\" \\": "5", "c": false}'
     chance = random.Random(0)
     cuts = [sorted(chance.choices(range(len(whole) + 1), k=2)) for _ in range(1500)]
     damaged = [whole[:start] + chance.choice(_PIECES) + whole[end:] for start, end in cuts]

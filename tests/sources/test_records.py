@@ -36,6 +36,7 @@ def test_odd_but_readable_comments_are_converted(spark):
         comment_line(parent_id="t1_1"): {"parent_comment_id": 1},
         comment_line(gilded=True, score="-7"): {"gilded": 1, "score": -7},
         comment_line(body='>\0!"x"!<'): {"text": '>!"x"!<', "contains_spoiler": True},
+        comment_line(body=r'" \" \\" '): {"text": r'" \" \\" '},
         comment_line(author="5", distinguished=""): {"author": "5", "distinguished": ""},
         comment_line(created_utc="0"): {"created": instant("1970-01-01")},
         comment_line(created_utc=1119552233.9): {"created": instant("2005-06-23T18:43:53")},
