@@ -44,8 +44,8 @@ def climb_to_roots(links: DataFrame) -> DataFrame:
     return _climb(pointers).drop("arrived")
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in `column` by their roots, where they have one."""
+def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each value of `column` that is an `id` in `roots` by its `root`."""
     found = lookup(rows, roots.select(F.col("id").alias(column), "root"), column, "left")
     return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         roots = climb_to_roots(edges.groupBy("a").agg(F.min("b")).toDF("id", "parent"))
         merged = roots.selectExpr("id", "root AS component")
-        labels = _relabel(labels, "component", roots).unionByName(merged)
-        edges = _relabel(_relabel(edges, "a", roots), "b", roots)
+        labels = relabel(labels, "component", roots).unionByName(merged)
+        edges = relabel(relabel(edges, "a", roots), "b", roots)
     labels = materialize(labels)
     return labels.unionByName(labels.selectExpr("component AS id", "component").distinct())

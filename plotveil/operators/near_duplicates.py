@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.operators.graphs import connected_components
+from plotveil.operators.graphs import connected_components, relabel
 from plotveil.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from plotveil.operators.similarity import neighbours, screen, search
 from plotveil.operators.similarity.minhash import MINHASH_SEED, Banding
@@ -90,6 +90,14 @@ def keep_near_duplicates(
     return keep_matching(rows, ids.toDF(id_column), id_column)
 
 
+def _edges(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """For each pair of sets, the two values that they have in a column."""
+    for side in "ab":
+        values = sets.selectExpr(f"set_id AS set_{side}", f"{column} AS {side}")
+        pairs = lookup(pairs, values, f"set_{side}")
+    return pairs.select("a", "b")
+
+
 def near_duplicate_clusters(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Groups ids that are joined by chains of neighbours, however long.
 
@@ -98,22 +106,16 @@ def near_duplicate_clusters(corpus: Corpus, max_distance: float = MAX_DISTANCE)
     """
     threshold = Threshold(max_distance)
     suspects = screen.suspects(corpus, threshold)
-    first_ids = suspects.owners().select("set_id", "first_id")
-    sets = suspects.owners("tokens").selectExpr("*", "string(first_id) AS family").drop("copied")
-
-    def components(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = lookup(pairs, first_ids.toDF(f"set_{side}", side), f"set_{side}")
-        copies = lookup(corpus.rows, corpus.owners().where("copied"), "set_id")
-        return connected_components(pairs.select("a", "b").union(copies.select("id", "first_id")))
+    sets = suspects.owners("tokens").selectExpr("set_id", "tokens", "first_id AS family")
 
     def join_families(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-        labelled = lookup(sets, components(pairs).toDF("first_id", "component"), "first_id", "left")
-        family = F.coalesce("component", "first_id").cast("string")
-        return labelled.withColumn("family", family).drop("component")
+        joined = connected_components(_edges(pairs, sets, "family"))
+        return relabel(sets, "family", joined.toDF("id", "root"))
 
     pairs = search.deciding_pairs(sets, threshold, join_families)
-    clustered = components(pairs).toDF("id", "cluster_id")
+    copies = lookup(corpus.rows, corpus.owners().where("copied"), "set_id").select("id", "first_id")
+    links = _edges(pairs, suspects.owners(), "first_id").union(copies)
+    clustered = connected_components(links).toDF("id", "cluster_id")
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(clustered, sizes, "cluster_id")
 

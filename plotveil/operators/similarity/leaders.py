@@ -4,7 +4,7 @@ Where a class is large because its sets are near each other, this links nearly a
 constant number of comparisons each. Guesses only save work: an exact search finds what they miss.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.joins import lookup
@@ -13,12 +13,6 @@ from plotveil.operators.similarity.buckets import SET_COLUMNS, Buckets, may_be_n
 from plotveil.operators.similarity.threshold import Threshold
 
 _BUCKETS_PER_FOLLOWER = 3
-_MAX_LEADERS = 1000
-
-
-def _leaders(classed: DataFrame, *order: Column | str, n: int) -> DataFrame:
-    first = top_per_group(classed, "class", *order, n=n)
-    return first.groupBy("class").agg(F.collect_list(F.struct(*SET_COLUMNS)).alias("leaders"))
 
 
 def _follow(classed: DataFrame, leaders: DataFrame, threshold: Threshold) -> DataFrame:
@@ -31,24 +25,26 @@ def _follow(classed: DataFrame, leaders: DataFrame, threshold: Threshold) -> Dat
 
 
 def by_extreme_tokens(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Guesses among sorted sets with the same two rarest shared or the same commonest tokens."""
+    """Pairs each sorted set with the smallest that has the same rarest or commonest tokens."""
     enough = f"int({threshold.min_overlap('size', 'size')})"
     rarest, commonest = "slice(tokens, n_private + 1, 2)", f"slice(tokens, -{enough}, {enough})"
     classed = sets.where("n_private < size").selectExpr(
         "*", f"explode(array(xxhash64({rarest}), xxhash64({commonest}))) AS class"
     )
-    return _follow(classed, _leaders(classed, "size", "set_id", n=1), threshold)
+    smallest = F.min_by(F.struct(*SET_COLUMNS), F.struct("size", "set_id"))
+    leaders = classed.groupBy("class").agg(F.array(smallest).alias("leaders"))
+    return _follow(classed, leaders, threshold)
 
 
-def within_buckets(buckets: Buckets, seed: int) -> DataFrame:
-    """Guesses for the outsiders of crowded buckets, among the sets of similar size in those."""
+def within_buckets(buckets: Buckets, n_leaders: int) -> DataFrame:
+    """Pairs the outsiders of crowded buckets with random sets of similar size from there."""
     crowd = buckets.placed().where("work > 0")
-    draw = F.xxhash64(F.lit(seed), "bucket", "set_id")
+    draw = F.xxhash64(F.lit(n_leaders), "bucket", "set_id")
     own_class, class_below = (F.expr(f"xxhash64(bucket, int(log2(size)) - {n})") for n in (0, 1))
 
-    # The fewer outsiders remain, the more trials each can have at the same total cost.
-    n_leaders = min(_MAX_LEADERS, buckets.n_postings // buckets.n_outsiders)
-    leaders = _leaders(crowd.withColumn("class", own_class), F.desc("in_main"), draw, n=n_leaders)
+    classed = crowd.withColumn("class", own_class)
+    chosen = top_per_group(classed, "class", F.desc("in_main"), draw, n=n_leaders)
+    leaders = chosen.groupBy("class").agg(F.collect_list(F.struct(*SET_COLUMNS)).alias("leaders"))
 
     outsiders = crowd.where("NOT in_main")
     followers = top_per_group(outsiders, "set_id", F.desc("work"), draw, n=_BUCKETS_PER_FOLLOWER)

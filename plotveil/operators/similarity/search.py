@@ -4,7 +4,6 @@ If the sets have a `family`, pairs within a family are left out. Every result ha
 and the numbers of their `shared` and `total` tokens.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,14 @@ from plotveil.operators.similarity.minhash import Banding, band_postings
 from plotveil.operators.similarity.prefix_filter import prefix_postings, rarest_first, split_crowded
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import verify, with_size_and_sketch
-from plotveil.storage import materialize
+from plotveil.storage import materialize, materialize_measuring
+
+# Each pass of guesses has at least this many times the leaders of the one before.
+_LEADER_GROWTH = 16
+
+# Measuring a pair's distance costs about as much as this many comparisons of sketches. Guessing
+# ends when near pairs have become rarer than that, since they then add little to the exact search.
+_VERIFY_COST = 1000
 
 
 def _stored(sets: DataFrame) -> DataFrame:
@@ -42,23 +48,27 @@ def deciding_pairs(
     """Enough near pairs to answer a question exactly, without listing them all.
 
     A million filled-in forms make half a trillion pairs, but about a million of those settle who
-    has a neighbour or what is connected. `regroup(sets, pairs found so far)` gives the sets new
+    has a neighbour or what is connected. `regroup(sets, new pairs)` gives the sets new
     families, such that no further pair within a family could change the answer.
 
-    Crowded buckets are thinned out by guessing pairs, for as long as that halves the remaining
-    work. An exact search between families then finds the rest.
+    While the search is heavy, its buckets are thinned out by guessing pairs, with ever more
+    guesses for ever fewer sets. An exact search between the families then finds the rest.
     """
     sets = _stored(rarest_first(sets))
     buckets = Buckets.measure(prefix_postings(sets, threshold), threshold)
-    found, work_before = [], math.inf
-    while buckets.is_heavy() and 2 * buckets.work <= work_before:
+    found, n_leaders = [], 0
+    while buckets.is_heavy() and n_leaders < _VERIFY_COST:
         if found:
-            work_before = buckets.work
-            guesses = leaders.within_buckets(buckets, seed=len(found))
+            affordable = buckets.n_postings // buckets.n_outsiders
+            n_leaders = min(max(affordable, n_leaders * _LEADER_GROWTH), _VERIFY_COST)
+            guesses = leaders.within_buckets(buckets, n_leaders)
         else:
             guesses = leaders.by_extreme_tokens(sets, threshold)
-        found.append(materialize(verify(guesses, sets, threshold)))
-        sets = materialize(regroup(sets, union_all(found)))
+        pairs, n_pairs = materialize_measuring(verify(guesses, sets, threshold), "count(1)")
+        if n_pairs * _VERIFY_COST < n_leaders * buckets.n_outsiders:
+            break
+        found.append(pairs)
+        sets = materialize(regroup(sets, pairs))
         buckets = buckets.with_new_families(prefix_postings(sets, threshold))
     return union_all([*found, _exact_pairs(buckets, sets)])
 
