@@ -42,8 +42,11 @@ SPAN = f"(?:{_INLINE}|{_LINK}|{_TOPIC})"
 
 _SPAN_WITHOUT_GROUPS = re.sub(r"(?<!\\)\((?!\?)", "(?:", SPAN)
 
+# After an unclosed `>!`, those that follow on its line are unclosed too and needn't be tried.
+_FALSE_START = rf"(?!{_SPAN_WITHOUT_GROUPS})(?:>![^`\[\n]*+|[`>\[])"
+
 # Everything up to the next span or the end of the text.
-BETWEEN_SPANS = rf"(?:[^`>\[]++|{_CODE}|(?!{_SPAN_WITHOUT_GROUPS})[`>\[])*+"
+BETWEEN_SPANS = rf"(?:[^`>\[]++|{_CODE}|{_FALSE_START})*+"
 
 # Every span holds one of these, so most texts are spared the regular expressions.
 _SPAN_CUES = (">!", "](/s", "](#s")

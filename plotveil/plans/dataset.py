@@ -73,10 +73,11 @@ def to_examples(comments: DataFrame, options: DatasetOptions = DEFAULT_OPTIONS)
 
 
 def _arranged(examples: DataFrame, options: DatasetOptions) -> DataFrame:
-    """Order the examples so that a split's files, read by name, are in time or in random order."""
+    """Order stored examples so that a split's files, read by name, are in time or random order."""
     draw = F.xxhash64(F.lit(options.seed), "id", "text")
     if options.temporal:
-        return examples.orderBy("split", "created", draw)
+        # The row index lets even a flood of identical rows be cut into ranges.
+        return examples.orderBy("split", "created", draw, "_metadata.row_index")
     # Random partitions in random inner order are a random order, and need no sampling pass.
     mixed = examples.withColumn("draw", draw).hint("rebalance", "draw")
     return mixed.sortWithinPartitions("split", "draw")

@@ -56,6 +56,7 @@ def test_look_alikes_are_no_spans(spark):
 )
 def test_random_and_very_long_markup_follows_the_rules(spark, texts, function, rule):
     long_texts = ["a! b\n" * 40_000 + ">!last!<", ">!" + "a! b\n" * 40_000 + "!<", ">!a!< " * 9000]
+    long_texts.append(">!" * 3000 + "[a](/spoiler)")
     for text, result in evaluate(spark, function("text"), texts + long_texts).items():
         assert result == rule(text), text[:200]
 
