@@ -17,7 +17,7 @@ _SETTINGS = {
     # Far from UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Chatham",
     # The rest only trims what it costs to start each of thousands of tiny queries.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
