@@ -98,6 +98,19 @@ def test_counts_survive_a_crash_and_take_in_late_rows(spark, landing, folder, af
     assert tuples(counts) == [("2018-06", 2, 1), ("2019-06", 1, 0)]
 
 
+def test_a_running_job_can_be_read_from_outside(spark, landing, folder):
+    query = MonthlyCounts(spark, folder).start(landing.stream, interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            landing.deliver(comment(number))
+            # The first wait can end on a listing that was taken just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(MonthlyCounts(spark, folder).result()) == [("2018-06", number, 0)]
+    finally:
+        query.stop()
+
+
 def test_a_late_comment_can_lift_an_unranked_community(spark, landing, folder):
     job = TopCommunities(spark, folder)
     six = [_positive(number, subreddit=name) for number, name in enumerate("abcdef")]
