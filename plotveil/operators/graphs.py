@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.joins import lookup
-from plotveil.storage import materialize, materialize_measuring
+from plotveil.storage import materialize, materialize_measuring, release
 
 # Every pass divides the remaining depth by one more than this.
 _JUMPS_PER_PASS = 4
@@ -41,7 +41,9 @@ def climb_to_roots(links: DataFrame) -> DataFrame:
     Each pass handles only the ids that the one before left under way.
     """
     pointers = materialize(links.selectExpr("id", "parent AS root", "1 AS hops"))
-    return _climb(pointers).drop("arrived")
+    climbed = _climb(pointers)
+    release(pointers)
+    return climbed.drop("arrived")
 
 
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -19,6 +19,17 @@ from plotveil.sources.records import COMMENTS, KINDS, POSTS, RecordKind
 _LINE_TABLES = {COMMENTS.name: "comment_lines", POSTS.name: "post_lines"}
 
 
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Deal a Parquet table out to all cores if it is stored in too few pieces to occupy them.
+
+    That pays off ahead of parsing or rendering. A large table is never shuffled for it.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    pieces = len(files) * storage.count_row_groups(spark, unquote(files[0])) if files else 0
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * pieces < cores else table
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Reads the tables of `schemas.SNAPSHOT_TABLES` from `folder`."""
@@ -27,19 +38,10 @@ class Snapshot:
     folder: str
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """One table. With `spread`, one stored in too few pieces is dealt out to all cores.
-
-        That pays off ahead of parsing or rendering. A large table is never shuffled for it.
-        """
+        """One table. With `spread`, it goes through `spread_over_cores`."""
         reader = self.spark.read.schema(schemas.SNAPSHOT_TABLES[name])
         rows = reader.parquet(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if spread and 2 * self._pieces(rows) < cores else rows
-
-    def _pieces(self, rows: DataFrame) -> int:
-        """About how many tasks can share the scan, going by the first file."""
-        files = rows.inputFiles()
-        return len(files) * storage.count_row_groups(self.spark, unquote(files[0])) if files else 0
+        return spread_over_cores(rows) if spread else rows
 
     def dump_lines(self, kind: RecordKind, spread: bool = True) -> DataFrame:
         """The raw lines of one kind of dumps."""

@@ -5,17 +5,22 @@ Paths go through Hadoop's file system API, so they may name any store that Spark
 
 import contextlib
 import functools
+import io
 import posixpath
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -80,11 +85,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text as one new file."""
+def _write_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with contextlib.closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as one new file."""
+    _write_file(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -108,27 +117,40 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
     return path
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plotveil-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @functools.cache
 def _scratch_root(spark: SparkSession) -> str:
     """A new folder of this session's own, removed again when the application ends."""
-    root = posixpath.join(_checkpoint_folder(spark), f"plotveil-{uuid.uuid4().hex}")
+    root = posixpath.join(_shared_folder(spark), f"plotveil-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, root)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return root
 
 
+@functools.cache
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, for a session that was started without `--py-files`."""
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{_scratch_root(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+    _write_file(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`.
 
@@ -159,7 +181,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again; other DataFrames are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:

@@ -1,19 +1,46 @@
 """Scratch tables and all-or-nothing folders."""
 
 import os
+import sys
+import zipfile
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from plotveil import storage
 from plotveil.session import side_by_side
 
 
-def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
-    files = storage.materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in path for path in files)
+def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark, tmp_path):
+    session = Mock(conf={"spark.checkpoint.dir": str(tmp_path)}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert storage.scratch_path(session, "table").startswith(f"{tmp_path}/")
+
+
+def test_scratch_tables_leave_the_checkpoint_setting_alone(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    assert storage.materialize(spark.newSession().range(3)).count() == 3
+    assert spark.sparkContext.getCheckpointDir() == before
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given, scratch = spark.read.parquet(f"{tmp_path}/input"), storage.materialize(spark.range(3))
+    files = scratch.inputFiles()
+    storage.release(given, scratch, scratch)
+    assert given.count() == 3
+    assert files and not any(storage.exists(spark, path) for path in files)
+
+
+def test_the_shipped_library_reaches_the_workers(spark):
+    def archived_modules(batches):
+        archives = [path for path in sys.path if os.path.basename(path).startswith("plotveil-")]
+        yield pa.record_batch({"module": zipfile.ZipFile(archives[0]).namelist()})
+
+    storage.ship_library(spark)
+    modules = spark.range(1, numPartitions=1).mapInArrow(archived_modules, "module string")
+    assert "plotveil/storage.py" in {row.module for row in modules.collect()}
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
