@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def expand(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that a path with or without wildcards names; none raises ValueError."""
     file_system, location = _locate(spark, pattern)
