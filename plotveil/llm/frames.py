@@ -10,10 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plotveil.operators.joins import union_all
+from plotveil.storage import materialize
 
 IDENTITY = ["id", "version"]
 NULL_ID = 2**63 - 1
 MAX_CLASSES = 32
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,6 +30,21 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, after which Spark frees the step's shuffle files at once.
+
+    Otherwise they would stay until the next garbage collection, and a job of several heavy steps
+    would need the local disk space of all of them together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -1,6 +1,10 @@
 """Each operator applied, with production settings, to a folder of Parquet tables.
 
-Every query takes `(spark, folder)`. The folder holds `NAME.parquet` for the `TABLES` that it reads.
+Every query takes `(spark, folder)` and reads some of these, each stored as `NAME.parquet`:
+
+    documents   doc_id, text            pages       page_id, url, html
+    labels      doc_id, quality, toxic  embeddings  vec_id, embedding
+    benchmark   item_id, text
 """
 
 import os
@@ -8,18 +12,36 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotveil.llm.decontamination import find_leaks, index_benchmark
+from plotveil.llm.extraction.main_text import extract_main_text, fit_extractor
+from plotveil.llm.frames import small_table, utf8
+from plotveil.llm.neighbours import Vectors, fit_hashing, nearest_neighbours
 from plotveil.llm.packing import pack
 from plotveil.llm.quality import fit_quality, score_quality
+from plotveil.llm.repeats.search import RepeatSearch, cut_repeats
 from plotveil.llm.simhash import SimHash, near_copy_groups
 from plotveil.llm.tokens import token_pieces
 from plotveil.llm.toxicity import fit_severity, grade_severity
+from plotveil.llm.url_filter import ALLOW, BLOCK, judge_urls, page_aliases
+from plotveil.llm.warc.archive import read_archive, write_archive
 from plotveil.sources.snapshot import spread_over_cores
-from plotveil.storage import ship_library
+from plotveil.storage import scratch_path, ship_library
 
 SIMHASH = SimHash(shingle_words=3, radius=2)
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+REPEATS = RepeatSearch(min_length=100)
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+# The action, host and path of each rule.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,7 +51,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_over_cores(table(spark, folder, "documents"))
+    return spread_over_cores(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _held_out() -> Column:
@@ -72,3 +94,58 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = training_pieces(_documents(spark, folder))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, by a model that learns from the pages' own markup."""
+    pages = table(spark, folder, "pages")
+    extracted = extract_main_text(spread_over_cores(pages), fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the bytes that remain."""
+    cut = cut_repeats(_documents(spark, folder), REPEATS)
+    n_bytes = F.length(utf8("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    embeddings = table(spark, folder, "embeddings")
+    vectors = Vectors.of(embeddings)
+    queries = Vectors.of(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    found = nearest_neighbours(vectors, queries, fit_hashing(vectors, N_NEIGHBOURS), N_NEIGHBOURS)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record, as read back from a WARC archive of all pages."""
+    archive = scratch_path(spark, "archive")
+    write_archive(table(spark, folder, "pages"), archive)
+    records = read_archive(spark, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is `contaminated`, and the item that it leaks most plainly."""
+    index = index_benchmark(table(spark, folder, "benchmark"))
+    by_score = F.transform("leaks", lambda leak: F.struct(leak["score"], leak.alias("leak")))
+    return (
+        find_leaks(_documents(spark, folder), index)
+        .withColumn("plainest", F.array_max(by_score)["leak"])
+        .selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "plainest.*")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` or through an alias."""
+    pages = table(spark, folder, "pages")
+    rules = small_table(spark, URL_RULES, "action string, host string, path string")
+    return judge_urls(pages.select("page_id", "url"), rules, page_aliases(pages)).drop("url")

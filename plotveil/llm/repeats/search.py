@@ -1,0 +1,234 @@
+"""Lists the repeats of a corpus, and removes all but their first occurrences.
+
+Texts are UTF-8 bytes, a null text is empty, and no match crosses a text's end. Matches are decided
+on the bytes themselves; hashes only route them. Documents are ordered by their integer id, with
+null last, and different texts under one id by a hash. Rows that repeat both id and text are one
+document, and all get its result. An empty table gives an empty one.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from plotveil.llm.arrays import (
+    lists,
+    offsets_of,
+    owners_of,
+    pack_bytes,
+    structs,
+    text_portions,
+    unpack_bytes,
+)
+from plotveil.llm.frames import IDENTITY, NULL_ID, identity, settle, unwrap, utf8, wrap
+from plotveil.llm.repeats.candidates import candidate_fragments
+from plotveil.llm.repeats.fragments import MAX_WINDOWS
+from plotveil.llm.repeats.shards import (
+    PLACE,
+    Occurrences,
+    distinct_fragments,
+    repeated_windows,
+    scan_shards,
+)
+from plotveil.operators.joins import lookup
+
+_PLACE_FIELDS = "id long, version long, start long"
+
+
+@dataclass(frozen=True)
+class RepeatSearch:
+    """Repeats are at least `min_length` bytes long.
+
+    A shard holds at most `shard_fragments` fragments. That bounds the memory of a task and has no
+    effect on what is removed.
+    """
+
+    min_length: int = 100
+    shard_fragments: int = 4096
+
+    def __post_init__(self):
+        if min(self.min_length, self.shard_fragments) < 1:
+            raise ValueError(f"sizes must be positive: {self}")
+
+    def fragments(
+        self, documents: DataFrame, id_column: str, text_column: str
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The `candidate_fragments` of a corpus."""
+        texts = documents.select(*identity(id_column, text_column), utf8(text_column).alias("text"))
+        return candidate_fragments(texts, self.min_length, self.shard_fragments)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join spans that overlap or touch. Returns the span that opens each run, and the run's end."""
+    order = np.argsort(starts)
+    reach = np.maximum.accumulate(ends[order])
+    opens = np.ones(len(order), bool)
+    opens[1:] = starts[order[1:]] > reach[:-1]
+    return order[opens], reach[np.roll(opens, -1)]
+
+
+def _all_occurrences(found: Occurrences) -> dict:
+    first = structs(**found.locate(found.first_position))
+    return {**found.locate(found.position), "length": found.length, "first": first}
+
+
+def _later_occurrences(found: Occurrences) -> dict:
+    """The occurrences that are not the first of their group, merged within each fragment."""
+    later = found.position != found.first_position
+    positions, lengths = found.position[later], found.length[later]
+    starts = positions + positions // MAX_WINDOWS * lengths.max(initial=0)
+    opening, ends = _merged(starts, starts + lengths)
+    return {**found.locate(positions[opening]), "length": ends - starts[opening]}
+
+
+def _chained(occurrences: DataFrame) -> DataFrame:
+    """Join the groups that continue each other, in all their occurrences, across fragments."""
+    group, shift = ["first", "length"], F.col("start") - F.col("first.start")
+    occurrences = settle(occurrences.withColumn("shift", shift))
+    shapes = occurrences.groupBy(group).agg(F.bit_xor(F.xxhash64("version", "shift")).alias("shape"))
+    chain = [*IDENTITY, "shape", "shift"]
+    in_order = Window.partitionBy(chain).orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        lookup(occurrences, shapes, group)
+        .withColumn("end", F.col("start") + F.col("length"))
+        .withColumn("opens", F.col("start") > reach)
+        .withColumn("link", F.count_if("opens").over(in_order))
+        .groupBy(*chain, "link")
+        .agg(
+            F.min("first").alias("first"),
+            F.min("start").alias("start"),
+            (F.max("end") - F.min("start")).alias("length"),
+        )
+    )
+
+
+def repeat_groups(
+    documents: DataFrame,
+    search: RepeatSearch = RepeatSearch(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Every occurrence of the maximal repeats: `group_id`, `length`, the id, `start`, `is_first`.
+
+    A repeat that contains a more frequent one is reported as the stretches around it, and a
+    periodic text in bounded pieces. Listed whole, such nested repeats would take a number of rows
+    that is quadratic in their length. Every repeated window lies in some occurrence.
+    """
+    fragments, crowded = search.fragments(documents, id_column, text_column)
+    fields = f"{_PLACE_FIELDS}, length long, first struct<{_PLACE_FIELDS}>"
+    found = scan_shards(
+        fragments, search.min_length, search.shard_fragments, _all_occurrences, fields
+    )
+    if crowded is not None:
+        windows = repeated_windows(distinct_fragments(crowded), search.min_length)
+        listed = windows.groupBy("bytes").agg(F.collect_list(F.struct("offset", "first")).alias("w"))
+        copies = lookup(crowded.distinct(), listed, "bytes").select(*PLACE, F.inline("w"))
+        start = F.col("start") + F.col("offset")
+        found = found.union(copies.select(*IDENTITY, start, F.lit(search.min_length), "first"))
+    return _chained(found).select(
+        F.md5(F.to_json(F.struct("first", "length", "shape"))).alias("group_id"),
+        "length",
+        F.nullif("id", F.lit(NULL_ID)).alias(id_column),
+        "start",
+        (F.struct(*PLACE) == F.col("first")).alias("is_first"),
+    )
+
+
+def _spans_to_remove(
+    documents: DataFrame, search: RepeatSearch, id_column: str, text_column: str
+) -> DataFrame:
+    """For each document that has any, the `spans` of the occurrences that are not the first."""
+    fragments, crowded = search.fragments(documents, id_column, text_column)
+    fields = f"{_PLACE_FIELDS}, length long"
+    spans = scan_shards(
+        fragments, search.min_length, search.shard_fragments, _later_occurrences, fields
+    )
+    if crowded is not None:
+        # A later copy of a fragment goes whole, so only the first copy is taken window by window.
+        distinct = distinct_fragments(crowded)
+        copies = lookup(crowded, distinct, "bytes").where(F.struct(*PLACE) != F.col("first"))
+        windows = repeated_windows(distinct, search.min_length).where("own != first")
+        spans = spans.union(copies.select(*PLACE, F.length("bytes")))
+        spans = spans.union(windows.select("own.*", F.lit(search.min_length)))
+    listed = F.collect_list(F.struct("start", "length")).alias("spans")
+    return settle(spans.repartition(*IDENTITY).groupBy(IDENTITY).agg(listed))
+
+
+def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
+    """Each text without its spans (`kept`), and the maximal runs that were `removed`."""
+    data, offsets = unpack_bytes(texts)
+    owners = owners_of(spans.value_lengths().fill_null(0).to_numpy())
+    starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
+    # Adding the text's number keeps the spans of neighbouring texts from touching.
+    starts = starts + offsets[owners] + owners
+    opening, ends = _merged(starts, starts + lengths)
+    owners = owners[opening]
+    starts, ends = starts[opening] - owners, ends - owners
+    for _ in range(3 if whole_characters else 0):
+        starts += (starts < ends) & (data.take(starts, mode="clip") >> 6 == 0b10)
+        inside = (starts < ends) & (ends < offsets[owners + 1])
+        ends -= inside & (data.take(ends, mode="clip") >> 6 == 0b10)
+
+    borders = np.concatenate(([0], np.column_stack((starts, ends)).ravel(), [len(data)]))
+    is_kept = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
+    n_spans = np.bincount(owners, minlength=len(texts))
+    removed_before = offsets_of(ends - starts)[offsets_of(n_spans)]
+    return structs(
+        kept=pack_bytes(data[is_kept], offsets - removed_before),
+        removed=lists(n_spans, structs(start=starts - offsets[owners], length=ends - starts)),
+    )
+
+
+def _with_cut(
+    documents: DataFrame,
+    search: RepeatSearch,
+    id_column: str,
+    text_column: str,
+    whole_characters: bool,
+) -> DataFrame:
+    @F.arrow_udf("kept binary, removed array<struct<start: long, length: long>>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts = text_portions(texts)
+        return pa.concat_arrays([_cut(texts[p], spans[p], whole_characters) for p in parts])
+
+    spans = _spans_to_remove(documents, search, id_column, text_column)
+    rows = wrap(documents, *identity(id_column, text_column)).join(spans, IDENTITY, "left")
+    text = F.coalesce(F.col("row").getField(text_column).cast("binary"), F.lit(b""))
+    return rows.withColumn("cut", cut(text, "spans"))
+
+
+def cut_repeats(
+    documents: DataFrame,
+    search: RepeatSearch = RepeatSearch(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Add `kept`, the bytes that no repeat covers, and `removed`, the runs of those that one does.
+
+    A byte goes if it lies in `min_length` bytes that also start earlier in the input, be it in the
+    same text or overlapping. Each run has a `start` and a `length`. Columns with the new names are
+    replaced.
+    """
+    rows = _with_cut(documents, search, id_column, text_column, whole_characters=False)
+    return unwrap(rows, {"kept": F.col("cut.kept"), "removed": F.col("cut.removed")})
+
+
+def remove_repeats(
+    documents: DataFrame,
+    search: RepeatSearch = RepeatSearch(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The same rows, each text replaced by what `cut_repeats` keeps of it; null stays null.
+
+    A character that a repeat covers only in part is kept, so the texts remain valid UTF-8.
+    """
+    rows = _with_cut(documents, search, id_column, text_column, whole_characters=True)
+    has_text = F.col("row").getField(text_column).isNotNull()
+    return unwrap(rows, {text_column: F.when(has_text, F.col("cut.kept").cast("string"))})
