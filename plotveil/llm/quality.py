@@ -2,7 +2,7 @@
 
 One zstandard dictionary is built from good texts and one from bad ones. A text that shrinks more
 under the good dictionary resembles the good texts. Its *margin*, the difference of the two sizes
-over their sum, is mapped to a probability by a logistic curve (Platt scaling).
+over its length, is mapped to a probability by a logistic curve (Platt scaling).
 
 The model has a fixed size, and scoring is one pass over the corpus without a shuffle.
 """
@@ -48,7 +48,7 @@ class Dictionaries:
         return cls(bad, good, level)
 
     def margins(self, texts: Iterable[bytes]) -> np.ndarray:
-        """Between -1 and 1 for each text; positive where the good dictionary does better."""
+        """For each text, the bytes that the good dictionary saves over the bad one, per byte."""
         bad, good = (
             zstandard.ZstdCompressor(
                 self.level,
@@ -58,8 +58,11 @@ class Dictionaries:
             )
             for content in (self.bad, self.good)
         )
-        sizes = ((len(bad.compress(text)), len(good.compress(text))) for text in texts)
-        return np.fromiter(((b - g) / (b + g) for b, g in sizes), float)
+
+        def margin(text: bytes) -> float:
+            return (len(bad.compress(text)) - len(good.compress(text))) / max(len(text), 1)
+
+        return np.fromiter(map(margin, texts), float)
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,8 @@ def fit_quality(
     text_column: str = "text",
     examples_per_class: int = 2000,
     max_example_bytes: int = 1 << 15,
-    dictionary_bytes: int = 1 << 17,
-    level: int = 6,
+    dictionary_bytes: int = 1 << 19,
+    level: int = 5,
 ) -> QualityModel:
     """Learn from `labels`, which marks some ids as good (1) or bad (0).
 

@@ -113,7 +113,7 @@ def fit_severity(
     text_column: str = "text",
     examples_per_grade: int = 10_000,
     max_terms: int = 2048,
-    sparsity: float = 0.1,
+    sparsity: float = 0.03,
 ) -> SeverityModel:
     """Learn from `labels`, which gives some ids an integer grade; higher is more severe.
 
