@@ -1,62 +1,60 @@
 """Renders the forum's Markdown as well-formed HTML.
 
-Covered are paragraphs, line breaks, headings, rules, quotes, flat lists, indented and inline code,
-links, emphasis, superscript and spoilers. Other syntax, and any HTML that an author typed, comes
-out as escaped text. Every span that the label counts becomes exactly one `<span class="spoiler">`.
+Covered are the blocks of `markdown_blocks`, line breaks, code, images, emphasis, superscript,
+spoilers, and links written inline, by reference or in angle brackets. Other syntax, and any HTML
+that an author typed, comes out as escaped text. Every span that the label counts becomes exactly
+one `<span class="spoiler">`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions import spoilers
+from plotveil.functions.binding import bind
 from plotveil.functions.html import escape_text, topic_attribute
-from plotveil.functions.rewriting import Rewrite, rewrite_in_order
+from plotveil.functions.markdown_blocks import TYPED_GREATER_THAN, render_blocks
+from plotveil.functions.rewriting import Rewrite, rewrite_in_order, rewrite_pieces, wrapped
 from plotveil.functions.text import replace
 
 # In code, link targets and topics these characters are no syntax. Until the end they are swapped
-# for Unicode noncharacters, which HTML doesn't allow in the text itself.
+# for Unicode noncharacters. Where an author typed one of those, a pair of others stands in for it.
 _SYNTAX = "\n*_^`[]()\\"
 _SHIELDED = "".join(chr(0xFDD0 + at) for at in range(len(_SYNTAX)))
 _SHIELDED_BREAK = _SHIELDED[_SYNTAX.index("\n")]
-_TYPED_GREATER_THAN = "\ufdef"
-_NONCHARACTERS = "[\ufdd0-\ufdef]"
-
-_RULE = r" {0,3}(?:(?:- *+){3,}+|(?:\* *+){3,}+|(?:_ *+){3,}+)$"
-_HEADING = r"#{1,6} "
-_QUOTE = rf" {{0,3}}{_TYPED_GREATER_THAN}(?!!) ?"
-_BULLET = r" {0,3}[*+-] "
-_NUMBER = r" {0,3}\d++\. "
-_INDENT = r"(?: {4}|\t)"
-_FILLED = r"(?=[^\S\n]*+\S)"
-_LINES = "(?md)"
-
-
-def _lines_starting(marker: str) -> str:
-    return rf"{marker}.*+(?:\n{_FILLED}(?!{_RULE}){marker}.*+)*+"
-
-
-_PARAGRAPH = rf".++(?:\n{_FILLED}(?!{_RULE}|{_HEADING}|{_QUOTE}|{_BULLET}|{_NUMBER}).++)*+"
-_MARKED_BLOCKS = "|".join(map(_lines_starting, [_QUOTE, _BULLET, _NUMBER, _INDENT]))
-_BLOCK = rf"{_LINES}^{_FILLED}(?:{_RULE}|{_HEADING}.*+|{_MARKED_BLOCKS}|{_PARAGRAPH})"
+_PAIR_START = "\ufdde"
+_STAND_INS = {
+    typed: _PAIR_START + chr(ord(typed) + 0x10)
+    for typed in _PAIR_START + _SHIELDED + TYPED_GREATER_THAN
+}
 
-_CODE = r"`(?:[^`<\n]++|\n(?![ \t\r]*+\n))++`"
+_CODE = r"(?<ticks>`++)(?:[^`<\n]++|\n(?![ \t\r]*+\n)|(?!\k<ticks>(?!`))`++)++\k<ticks>(?!`)"
 _ESCAPED = r"\\[*_^`\[\]()\\]"
 # Only web, mail and relative addresses become links, so that no script can hide in one.
-_ADDRESS = r"(?=(?i:https?|mailto):|[^:\s)]*+[\s)])[^\s)<]*+"
-_LINK_TARGET = rf'\]\(({_ADDRESS})(?: ++"([^")<\n]*+)")?\)'
+_SAFE = r"(?=(?i:https?|mailto):|[^:\s/?#()\[]*+(?!:))"
+# Parentheses in an address are escaped, or come in pairs with none between them.
+_ADDRESS = rf"{_SAFE}(?:[^\s()<\\]++|\\[()]?+|\([^\s()<]*+\))*+"
+_TITLE = r'(?: ++"([^"<\n]*+)")?'
+_LINK_TARGET = rf"\]\(({_ADDRESS}){_TITLE}\)"
+_LABEL = r"[^\[\]<`\n]*+"
+_IMAGE = rf"!\[{_LABEL}{_LINK_TARGET}"
+_AUTOLINK = rf"&lt;((?i:https?|mailto):(?:[^\s<&{TYPED_GREATER_THAN}]++|&amp;)++){TYPED_GREATER_THAN}"
+_LITERAL_OR_TEXT = (
+    rf"{_CODE}|{_ESCAPED}|{_LINK_TARGET}|{_IMAGE}|{_AUTOLINK}"
+    r"|`++|(?s:.)(?:[^`\\\]!&]++|!(?!\[)|&(?!lt;))*+"
+)
+_DEFINITION = rf"(?md)^ {{0,3}}\[({_LABEL})\]: ++((?=\S){_ADDRESS}{_TITLE}) *+$"
+_REFERENCE = rf"\[([^\[\]`]*+)\](?:\[({_LABEL})\])?(?!\()"
 _RAISED_WORD = rf"[\pL\pN][^\s<^{_SHIELDED_BREAK}]*+"
-_NESTING_DEPTH = 3
+
+# Each rewrite below has tag names of its own, and its matches don't overlap. So an element never
+# holds another of its name, and it ends at the first such end tag however deep its content is.
+_ELEMENTS = ("span", "code", "a", "strong1", "strong2", "em2", "em3")
 
 
-def _content(excluded: str) -> str:
-    """Matches text without the excluded characters that closes its tags, so stays in its block."""
-    text = rf"[^<{excluded}]++"
-    content = text
-    for _ in range(_NESTING_DEPTH):
-        content = rf"{text}|<[a-z][^>]*+>(?:{content})*+</[a-z0-9]++>"
-    return rf"((?:{content})++)"
+def _content(excluded: str, elements: tuple[str, ...] = _ELEMENTS) -> str:
+    """Matches whole inline elements and text without the excluded characters."""
+    whole = (rf"<{name}\b(?:[^<]++|<(?!/{name}>))*+</{name}>" for name in elements)
+    return rf"((?:[^<{excluded}]++|<img [^>]*+>|{'|'.join(whole)})++)"
 
 
 def _emphasis(marker: str, width: int) -> str:
@@ -70,20 +68,24 @@ def _emphasised(width: int, replacement: str) -> Rewrite:
     return Rewrite(["*" * width, "_" * width], pattern, replacement)
 
 
-_LINK_TEXT = r"\[" + _content(r"\[\]") + r"?\]"
+_LINK_TEXT = _content(r"\[\]", ("span", "code"))
+_LINK_ADDRESS = rf'({_SAFE}[^\s"()<>]*+)'
 
 _INLINE_REWRITES = (
     Rewrite(
-        ['")'], rf'{_LINK_TEXT}\(({_ADDRESS}) "([^"<>\n]++)"\)', '<a href="$2" title="$3">$1</a>'
+        ['")'],
+        rf'\[{_LINK_TEXT}?\]\({_LINK_ADDRESS} "([^"<>\n]++)"\)',
+        '<a href="$2" title="$3">$1</a>',
     ),
-    Rewrite(["]("], rf"{_LINK_TEXT}\(({_ADDRESS})\)", '<a href="$2">$1</a>'),
-    _emphasised(3, "<strong><em>$1$2</em></strong>"),
+    Rewrite(["]("], rf"\[{_LINK_TEXT}?\]\({_LINK_ADDRESS}\)", '<a href="$2">$1</a>'),
+    _emphasised(3, "<strong1><em1>$1$2</em1></strong1>"),
     # Emphasis inside strong text has to go first.
-    Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em>$1</em>"),
-    _emphasised(2, "<strong>$1$2</strong>"),
-    _emphasised(1, "<em>$1$2</em>"),
+    Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em2>$1</em2>"),
+    _emphasised(2, "<strong2>$1$2</strong2>"),
+    _emphasised(1, "<em3>$1$2</em3>"),
     Rewrite(["^"], rf"\^(?:\({_content(')')}\)|({_RAISED_WORD}))", "<sup>$1$2</sup>"),
     Rewrite(["  \n"], r"  \n", "<br />\n"),
+    Rewrite(["<em", "<strong"], r"<(/?(?:em|strong))\d>", "<$1>"),
 )
 
 
@@ -92,68 +94,75 @@ def _shield(text: Column) -> Column:
 
 
 def _escape(text: Column) -> Column:
-    return escape_text(text, greater_than=_TYPED_GREATER_THAN)
-
+    return escape_text(text, greater_than=TYPED_GREATER_THAN)
 
-def _wrap(start: str, content: Column, end: str) -> Column:
-    return F.concat(F.lit(start), content, F.lit(end))
 
-
-def _rewrite_pieces(
-    text: Column, pattern: str, rewrite: Callable[[Column], Column], separator: str = ""
-) -> Column:
-    pieces = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return F.array_join(F.transform(pieces, rewrite), separator)
+def _attribute_value(text: Column) -> Column:
+    return _shield(replace(text, '"', "&quot;"))
 
 
 def _span_or_text(piece: Column) -> Column:
     topic = _shield(topic_attribute(spoilers.span_topic(piece)))
     hidden = replace(_escape(spoilers.span_hidden(piece)), "\n", _SHIELDED_BREAK)
-    span = F.concat(_wrap('<span class="spoiler"', topic, ">"), hidden, F.lit("</span>"))
+    span = F.concat(wrapped('<span class="spoiler"', topic, ">"), hidden, F.lit("</span>"))
     return F.when(spoilers.is_span(piece), span).otherwise(_escape(piece))
 
 
-def _literal_or_text(piece: Column) -> Column:
-    code = _wrap("<code>", _shield(F.btrim(piece, F.lit("`"))), "</code>")
-    address = _shield(replace(F.regexp_extract(piece, _LINK_TARGET, 1), '"', "&quot;"))
-    title = _shield(F.regexp_extract(piece, _LINK_TARGET, 2))
-    target = F.concat_ws(" ", address, F.when(title != "", _wrap('"', title, '"')))
-    return (
-        F.when(piece.rlike(rf"\A{_CODE}"), code)
-        .when(piece.rlike(rf"\A{_ESCAPED}"), _shield(F.substring(piece, 2, 1)))
-        .when(piece.rlike(rf"\A{_LINK_TARGET}"), _wrap("](", target, ")"))
-        .otherwise(piece)
-    )
+def _with_references_inlined(text: Column) -> Column:
+    """Turns `[text][label]`, `[label][]` and `[label]` into inline links, where defined."""
+
+    def inline(piece: Column, defined: Column) -> Column:
+        shown, label = (F.regexp_extract(piece, rf"\A{_REFERENCE}", group) for group in (1, 2))
+        label = F.nullif(F.lower(F.when(label == "", shown).otherwise(label)), F.lit(""))
+        target = F.get(defined["targets"], F.array_position(defined["labels"], label) - 1)
+        return F.coalesce(F.concat(wrapped("[", shown, "]"), wrapped("(", target, ")")), piece)
 
+    def inline_all(defined: Column) -> Column:
+        pieces = rf"{_REFERENCE}|{_CODE}|{_ESCAPED}|`++|[^`\\\[]++|(?s:.)"
+        rest = F.regexp_replace(text, _DEFINITION, "")
+        return rewrite_pieces(rest, pieces, lambda piece: inline(piece, defined))
 
-def _block(block: Column) -> Column:
-    def starts(marker: str) -> Column:
-        return block.rlike(rf"{_LINES}\A{marker}")
+    labels, targets = (F.regexp_extract_all(text, F.lit(_DEFINITION), group) for group in (1, 2))
+    labels = F.transform(labels, lambda label: F.lower(label))
+    inlined = bind(F.struct(labels.alias("labels"), targets.alias("targets")), inline_all)
+    return F.when(text.contains("]: "), inlined).otherwise(text)
 
-    def each_line(marker: str, template: str = "$1") -> Column:
-        return F.regexp_replace(block, rf"{_LINES}^{marker}(.*+)", template)
 
-    level = F.instr(block, " ") - 1
-    item = "<li>$1</li>"
+def _literal_or_text(piece: Column) -> Column:
+    def part(pattern: str, group: int = 1) -> Column:
+        return F.regexp_extract(piece, pattern, group)
+
+    code = wrapped("<code>", _shield(F.trim(F.btrim(piece, F.lit("`")))), "</code>")
+    address = _attribute_value(F.regexp_replace(part(_LINK_TARGET), r"\\([()])", "$1"))
+    title = wrapped('"', _shield(F.nullif(part(_LINK_TARGET, 2), F.lit(""))), '"')
+    image = F.concat_ws(
+        " ",
+        wrapped('<img alt="', _attribute_value(part(rf"\A!\[({_LABEL})")), '"'),
+        wrapped('src="', address, '"'),
+        wrapped("title=", title, ""),
+        F.lit("/>"),
+    )
+    autolink = F.format_string('<a href="%1$s">%1$s</a>', _attribute_value(part(_AUTOLINK)))
     return (
-        F.when(starts(_RULE), "<hr />")
-        .when(starts(_HEADING), F.format_string("<h%d>%s</h%d>", level, each_line(_HEADING), level))
-        .when(starts(_QUOTE), _wrap("<blockquote>\n<p>", each_line(_QUOTE), "</p>\n</blockquote>"))
-        .when(starts(_BULLET), _wrap("<ul>\n", each_line(_BULLET, item), "\n</ul>"))
-        .when(starts(_NUMBER), _wrap("<ol>\n", each_line(_NUMBER, item), "\n</ol>"))
-        .when(starts(_INDENT), _wrap("<pre><code>", _shield(each_line(_INDENT)), "\n</code></pre>"))
-        .otherwise(_wrap("<p>", F.trim(block), "</p>"))
+        F.when(piece.rlike(rf"\A{_CODE}"), code)
+        .when(piece.rlike(rf"\A{_ESCAPED}"), _shield(F.substring(piece, 2, 1)))
+        .when(piece.rlike(rf"\A{_LINK_TARGET}"), wrapped("](", F.concat_ws(" ", address, title), ")"))
+        .when(piece.rlike(rf"\A{_IMAGE}"), image)
+        .when(piece.rlike(rf"\A{_AUTOLINK}"), autolink)
+        .otherwise(piece)
     )
 
 
 def markdown_to_html(markdown: Column | str) -> Column:
     """The HTML fragment for a comment; a spoiler is `<span class="spoiler" topic="...">`."""
-    text = replace(F.regexp_replace(markdown, _NONCHARACTERS, "\ufffd"), "\r\n", "\n")
-    html = _rewrite_pieces(text, f"{spoilers.SPAN}|{spoilers.BETWEEN_SPANS}", _span_or_text)
-    literal_or_text = rf"{_CODE}|{_ESCAPED}|{_LINK_TARGET}|[^`\\\]]++|[`\\\]]"
-    html = _rewrite_pieces(html, literal_or_text, _literal_or_text)
-    html = _rewrite_pieces(html, _BLOCK, _block, separator="\n")
-    html = rewrite_in_order(html, _INLINE_REWRITES)
-    for shielded, character in zip(_SHIELDED, _SYNTAX, strict=True):
+    text = replace(markdown, "\r\n", "\n")
+    for typed, stand_in in _STAND_INS.items():
+        text = replace(text, typed, stand_in)
+    html = F.array_join(F.transform(spoilers.spans_and_gaps(text), _span_or_text), "")
+    html = rewrite_pieces(bind(html, _with_references_inlined), _LITERAL_OR_TEXT, _literal_or_text)
+    html = rewrite_in_order(render_blocks(html, _shield), _INLINE_REWRITES)
+    for shielded, character in (*zip(_SHIELDED, _SYNTAX, strict=True), (TYPED_GREATER_THAN, "&gt;")):
         html = replace(html, shielded, character)
-    return replace(html, _TYPED_GREATER_THAN, "&gt;")
+    for typed, stand_in in reversed(_STAND_INS.items()):
+        html = replace(html, stand_in, typed)
+    return html

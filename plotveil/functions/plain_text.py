@@ -28,7 +28,8 @@ def _enclosed(opening: str, closing: str) -> Rewrite:
 def _formatting(link_target: str) -> list[Rewrite]:
     return [
         Rewrite(["> ", "* ", "- ", "# "], r"(?md)^(?:[>*-]|#{1,6}) ", ""),
-        Rewrite(["]("], rf"\[([^\[\]]*+)\]\({link_target}\)", "$1"),
+        # The second branch passes over the rest of the text once no link can close any more.
+        Rewrite(["]("], rf"\[([^\[\]]*+)\]\({link_target}\)|(\]\([^)]*+\z)", "$1$2"),
         _enclosed("**", "**"),
         _enclosed("*", "*"),
         _enclosed("`", "`"),
@@ -38,8 +39,8 @@ def _formatting(link_target: str) -> list[Rewrite]:
     ]
 
 
-def _rendered(markdown: Column | str, spans: Rewrite, link_target: str) -> Column:
-    bare = rewrite_in_order(markdown, [spans, *_formatting(link_target)])
+def _rendered(markdown: Column | str, spans: list[Rewrite], link_target: str) -> Column:
+    bare = rewrite_in_order(markdown, [*spans, *_formatting(link_target)])
     return escape_text(trim_white_space(bare))
 
 

@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -33,3 +33,16 @@ def rewrite_in_order(text: Column | str, rewrites: Sequence[Rewrite]) -> Column:
         return result
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(len(rewrites) - 1)), text, step)
+
+
+def rewrite_pieces(
+    text: Column, pattern: str, rewrite: Callable[[Column], Column], separator: str = ""
+) -> Column:
+    """Rewrite each match of `pattern` by an expression and join them; other text is dropped."""
+    pieces = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.array_join(F.transform(pieces, rewrite), separator)
+
+
+def wrapped(start: str, content: Column, end: str) -> Column:
+    """`content` between two constants."""
+    return F.concat(F.lit(start), content, F.lit(end))

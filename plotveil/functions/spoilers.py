@@ -8,7 +8,7 @@ Authors hide a text H, sometimes under a topic T, in three notations. Each use i
 
 Spans are matched from left to right without overlap. They never cross a blank line, and markup
 between backticks is code, not a span. All repetitions in the patterns are possessive, so a long
-text can't exhaust the regular expression engine's stack.
+text can't exhaust the regular expression engine's stack, and matching takes linear time.
 """
 
 import re
@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plotveil.functions.rewriting import Rewrite, contains_any
+from plotveil.functions.rewriting import Rewrite, contains_any, rewrite_in_order
 from plotveil.functions.text import replace
 
 _SOFT_BREAK = r"\n(?![ \t\r]*+\n)"
@@ -42,19 +42,45 @@ SPAN = f"(?:{_INLINE}|{_LINK}|{_TOPIC})"
 
 _SPAN_WITHOUT_GROUPS = re.sub(r"(?<!\\)\((?!\?)", "(?:", SPAN)
 
-# After an unclosed `>!`, those that follow on its line are unclosed too and needn't be tried.
-_FALSE_START = rf"(?!{_SPAN_WITHOUT_GROUPS})(?:>![^`\[\n]*+|[`>\[])"
-
 # Everything up to the next span or the end of the text.
-BETWEEN_SPANS = rf"(?:[^`>\[]++|{_CODE}|{_FALSE_START})*+"
+_BETWEEN_SPANS = rf"(?:[^`>\[]++|{_CODE}|(?!{_SPAN_WITHOUT_GROUPS})[`>\[])*+"
 
 # Every span holds one of these, so most texts are spared the regular expressions.
 _SPAN_CUES = (">!", "](/s", "](#s")
 
+# An opener without a closer would search the rest of its paragraph in vain, and many of them would
+# take quadratic time. So one pass breaks all such openers with a mark, which is later taken out.
+_MARK = "\ufffe"
+_BREAK, _TYPED_MARK = _MARK + "0", _MARK + "1"
+
+
+def _breaking(cues: list[str], opener: str, closer: str) -> Rewrite:
+    """Puts a break after the first character of each opener behind its paragraph's last closer."""
+
+    def up_to(sign: str) -> str:
+        first, rest = re.escape(sign[0]), re.escape(sign[1:])
+        return rf"(?:[^{first}\n]++|{first}(?!{rest})|{_SOFT_BREAK})*+{first}"
+
+    past_last_closer = rf"(?:\A|\n[ \t\r]*+\n\s*+)(?:{up_to(closer)})*+"
+    return Rewrite(cues, rf"(?:\G(?!\A)|{past_last_closer}){up_to(opener)}", f"$0{_BREAK}")
+
+
+_BREAKS = [_breaking([">!"], ">!", "!<"), _breaking(["](/s", "](#s"], "](", ")")]
+_DISARM = [Rewrite([_MARK], _MARK, _TYPED_MARK), *_BREAKS]
+_RESTORE = [Rewrite([_MARK], f"{_BREAK}|({_MARK})1", "$1")]
+
+
+def _find_all(text: Column | str, pattern: str, group: int) -> Column:
+    found = F.regexp_extract_all(rewrite_in_order(text, _DISARM), F.lit(pattern), group)
+    return F.transform(found, lambda piece: rewrite_in_order(piece, _RESTORE))
+
 
 def has_span(text: Column | str) -> Column:
     """Whether a text hides anything. This is the label of the corpus."""
-    return contains_any(text, _SPAN_CUES) & F.regexp_like(text, F.lit(rf"\A{BETWEEN_SPANS}(?!\z)"))
+    disarmed = text
+    for _, pattern, replacement in _BREAKS:
+        disarmed = F.regexp_replace(disarmed, pattern, replacement)
+    return contains_any(text, _SPAN_CUES) & disarmed.rlike(rf"\A{_BETWEEN_SPANS}(?!\z)")
 
 
 def is_span(markup: Column) -> Column:
@@ -64,10 +90,15 @@ def is_span(markup: Column) -> Column:
 
 def span_markups(text: Column | str) -> Column:
     """The spans of a text as they were typed, in text order."""
-    found = F.regexp_extract_all(text, F.lit(rf"\G{BETWEEN_SPANS}({SPAN})"), 1)
+    found = _find_all(text, rf"\G{_BETWEEN_SPANS}({SPAN})", 1)
     return F.when(contains_any(text, _SPAN_CUES), found).otherwise(F.array())
 
 
+def spans_and_gaps(text: Column | str) -> Column:
+    """The text cut into its spans and what lies between them; `is_span` tells which is which."""
+    return _find_all(text, f"{SPAN}|{_BETWEEN_SPANS}", 0)
+
+
 def span_notation(markup: Column) -> Column:
     """Whether one span is written as 'inline', 'link' or 'topic'."""
     return (
@@ -105,9 +136,10 @@ def hidden_texts(text: Column | str) -> Column:
     return F.transform(span_markups(text), span_hidden)
 
 
-def revealing(before: str = "", after: str = "") -> Rewrite:
+def revealing(before: str = "", after: str = "") -> list[Rewrite]:
     """Replaces each span by its hidden text, between two marks that hold no `$` or backslash."""
-    return Rewrite(_SPAN_CUES, rf"\G({BETWEEN_SPANS}){SPAN}", f"$1{before}$2$3$5$6{after}")
+    reveal = Rewrite(_SPAN_CUES, rf"\G({_BETWEEN_SPANS}){SPAN}", f"$1{before}$2$3$5$6{after}")
+    return [*_DISARM, reveal, *_RESTORE]
 
 
 def unescape_brackets(text: Column | str) -> Column:

@@ -91,10 +91,58 @@ def test_markdown_becomes_html(spark):
     assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
 
 
+def test_links_images_and_code_in_their_less_common_forms(spark):
+    dune = '<a href="http://x.org/Dune_(novel)">a</a>'
+    expected = {
+        "([a](http://x.org/Dune_(novel)))": f"<p>({dune})</p>",
+        "[a](http://x.org/Dune_\\(novel\\))": f"<p>{dune}</p>",
+        '[a](/b "c (d)")': '<p><a href="/b" title="c (d)">a</a></p>',
+        "![alt](http://x.org/i.png)": '<p><img alt="alt" src="http://x.org/i.png" /></p>',
+        '[![*a*](i "t")](/b)': '<p><a href="/b"><img alt="*a*" src="i" title="t" /></a></p>',
+        "<http://x.org/_a_>": '<p><a href="http://x.org/_a_">http://x.org/_a_</a></p>',
+        "<javascript:go> ![a](data:b)": "<p>&lt;javascript:go&gt; ![a](data:b)</p>",
+        "[a][B] [b][] [b] [c][d] `[b]`\n\n[b]: /e": '<p><a href="/e">a</a> <a href="/e">b</a>'
+        ' <a href="/e">b</a> [c][d] <code>[b]</code></p>',
+        "``a ` b`` `` `c` ``": "<p><code>a ` b</code> <code>`c`</code></p>",
+        "\ufdd0\ufdde\ufde0\ufddf\ufffe0": "<p>\ufdd0\ufdde\ufde0\ufddf\ufffe0</p>",
+    }
+    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+
+
+def test_quotes_and_lists_hold_other_blocks(spark):
+    expected = {
+        "* a\n    * b\n* c": "<ul> <li>a <ul> <li>b</li> </ul> </li> <li>c</li> </ul>",
+        "1. a\n\n2. b": "<ol> <li>a</li> <li>b</li> </ol>",
+        "1. a\n\t- b\nc\n\nd": "<ol> <li>a <ul> <li>b c</li> </ul> </li> </ol> <p>d</p>",
+        "- a\n\n  b\n* * *": "<ul> <li> <p>a</p> <p>b</p> </li> </ul> <hr_/>",
+        "> a\n>> b\n>\n> c": "<blockquote> <p>a</p> <blockquote> <p>b</p> </blockquote>"
+        " <p>c</p> </blockquote>",
+        "> * a\n> * b": "<blockquote> <ul> <li>a</li> <li>b</li> </ul> </blockquote>",
+        "> # a\n\n    * b": "<blockquote> <h1>a</h1> </blockquote> <pre><code>*_b </code></pre>",
+        "a\n===\nb\n--\nc": "<h1>a</h1> <h2>b</h2> <p>c</p>",
+    }
+    # In the expected HTML a space stands for a line feed, and an underscore for a space.
+    expected = {text: html.replace(" ", "\n").replace("_", " ") for text, html in expected.items()}
+    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+
+
+def test_markup_nests_to_any_depth(spark):
+    span = '<a href="/u"><span class="spoiler"><code>x</code></span></a>'
+    expected = {
+        "^(_a ***[>!`x`!<](/u)*** b_)": (
+            f"<p><sup><em>a <strong><em>{span}</em></strong> b</em></sup></p>"
+        ),
+        "> " * 5000 + "a": "<blockquote>\n" * 5000 + "<p>a</p>" + "\n</blockquote>" * 5000,
+    }
+    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+
+
 def test_any_markdown_gives_well_formed_html_with_one_element_per_span(spark):
-    # XML, unlike HTML, has no vertical tab.
-    pieces = [piece for piece in MARKUP_PIECES if piece != "\v"] + ["_", "    ", "1. ", "]("]
-    rendered = evaluate(spark, markdown_to_html("text"), brute_force.jumbles(pieces, 6000))
+    # XML, unlike HTML, has no vertical tab and no U+FFFE.
+    pieces = [piece for piece in MARKUP_PIECES if piece[0] not in "\v\ufffe"]
+    pieces += ["_", "    ", "1. ", "]("]
+    pieces += ["![", "``", "<http://a", ">", "\n[a]: /b\n", "[a]", "\n==\n", "\n  * ", "\n> "]
+    rendered = evaluate(spark, markdown_to_html("text"), brute_force.jumbles(pieces, 20_000))
     for text, html in rendered.items():
         try:
             root = ElementTree.fromstring(f"<body>{html}</body>")

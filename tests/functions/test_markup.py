@@ -1,5 +1,7 @@
 """Spans and plain-text rendering: stated cases, and random markup against the brute-force rules."""
 
+import time
+
 import pytest
 
 from plotveil.functions import plain_text, spoilers
@@ -11,7 +13,7 @@ MARKUP_PIECES = [
     *[">!", "!<", ">!hid den!<", "[", "]", "(", ")", "](/spoiler)", "](#s ", '](/s "', '")'],
     *["[t](#spoiler", "[a](b)", "`", "*", "**", "^", "^(", "> ", "- ", "## ", "&", "&gt;", "<"],
     *["a", "Word", "é", '"', " ", " ", "\t", "\r\n", "\n", "\n\n", "\n \r\n", "\v", "$1", "\\"],
-    "\ufdd0\ufdd2",
+    *["\ufdd0\ufdd2", "\ufffe0", "\ufffe1"],
 ]
 
 
@@ -61,6 +63,18 @@ def test_random_and_very_long_markup_follows_the_rules(spark, texts, function, r
         assert result == rule(text), text[:200]
 
 
+@pytest.mark.parametrize(
+    ("piece", "n_spans"),
+    [(">!a\n", 0), ("[a](/s ", 0), ('[a](/s "', 0), (">![a](/spoiler)", 1), ("[a](/s >!b!<", 1)],
+)
+def test_unclosed_markup_takes_linear_time(spark, piece, n_spans):
+    text, start = piece * 50_000, time.monotonic()
+    assert evaluate(spark, spoilers.has_span("text"), [text])[text] == bool(n_spans)
+    assert len(evaluate(spark, spoilers.span_markups("text"), [text])[text]) == 50_000 * n_spans
+    assert evaluate(spark, plain_text.plain_text("text"), [text])[text]
+    assert time.monotonic() - start < 10
+
+
 @pytest.mark.parametrize(
     ("text_mode", "label_level", "expected"),
     [
