@@ -30,9 +30,14 @@ def repeated_ids(rows: DataFrame, id_column: str = "id", text: str = "text") ->
     return count_repeated_keys(keyed)
 
 
+def one_id_per_row(repeated: DataFrame) -> DataFrame:
+    """Each of the `repeated_ids` as often as it has rows with a repeated text."""
+    return repeat_rows(repeated, "n_rows").select("id")
+
+
 def duplicate_ids(rows: DataFrame, id_column: str = "id", text: str = "text") -> DataFrame:
     """The `id` of every row whose text is repeated, the first copy included."""
-    return repeat_rows(repeated_ids(rows, id_column, text), "n_rows").select("id")
+    return one_id_per_row(repeated_ids(rows, id_column, text))
 
 
 def drop_repeated_texts(rows: DataFrame, id_column: str = "id", text: str = "text") -> DataFrame:
@@ -43,7 +48,7 @@ def drop_repeated_texts(rows: DataFrame, id_column: str = "id", text: str = "tex
     """
     # Once stored, the ids have a known size, and if that is small the rows aren't shuffled.
     repeated = materialize(repeated_ids(rows, id_column, text).select(F.col("id").alias(id_column)))
-    return drop_matching(rows, repeated, id_column)
+    return drop_matching(rows, repeated, id_column, are_distinct=True)
 
 
 def keep_first_copies(

@@ -37,26 +37,36 @@ def lookup(
     return _forget_partitioning(joined, keys).select(*rows.columns, *added)
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `keys`, however often.
+def _key_table(keys: DataFrame, on: str | Sequence[str], are_distinct: bool) -> DataFrame:
+    table = keys.select(*_names(on))
+    return table if are_distinct else table.distinct()
+
+
+def keep_matching(
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], are_distinct: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in `keys`, however often. Keys that `are_distinct` save a shuffle.
 
     Not a semi join: the optimizer moves those ahead of projections, so whole texts would be
     shuffled where only a label computed from them is needed.
     """
-    return lookup(rows, keys.select(*_names(on)).distinct(), on)
+    return lookup(rows, _key_table(keys, on, are_distinct), on)
 
 
 def flag_matching(
-    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str, are_distinct: bool = False
 ) -> DataFrame:
     """Add the boolean column `flag`: whether the row's key occurs in `keys`."""
-    table = keys.select(*_names(on)).distinct().withColumn(flag, F.lit(True))
+    table = _key_table(keys, on, are_distinct).withColumn(flag, F.lit(True))
     return lookup(rows, table, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def drop_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def drop_matching(
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], are_distinct: bool = False
+) -> DataFrame:
     """The rows whose key doesn't occur in `keys`."""
-    return flag_matching(rows, keys, on, _MATCHED).where(f"NOT {_MATCHED}").drop(_MATCHED)
+    flagged = flag_matching(rows, keys, on, _MATCHED, are_distinct)
+    return flagged.where(f"NOT {_MATCHED}").drop(_MATCHED)
 
 
 def keep_repeated(rows: DataFrame, key: str) -> DataFrame:

@@ -82,13 +82,26 @@ def under_posts(comments: DataFrame, post_ids: DataFrame) -> DataFrame:
     return keep_matching(comments, post_ids.select(F.col("id").alias("post_id")), "post_id")
 
 
+def candidates(comments: DataFrame, allowlist: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The labelled comments that pass those rules for their class that need no shuffle."""
+    good_enough = F.col("contains_spoiler") | all_of(rules.quality().values())
+    return keep_matching(comments.where(rules.by_person() & good_enough), allowlist, "subreddit")
+
+
 def eligible_comments(
-    comments: DataFrame, post_ids: DataFrame, allowlist: DataFrame, rules: Rules = DEFAULT_RULES
+    comments: DataFrame,
+    repeated_ids: DataFrame,
+    post_ids: DataFrame,
+    allowlist: DataFrame,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The labelled comments of both classes that pass every rule for their class."""
-    good_enough = F.col("contains_spoiler") | all_of(rules.quality().values())
-    passing = comments.where(rules.by_person() & good_enough)
-    return under_posts(in_listed_communities(passing, allowlist), post_ids)
+    """The labelled comments of both classes that pass every rule for their class.
+
+    The distinct `repeated_ids` must come from all comments, since a copy in an unlisted community
+    counts too. They are removed only after the allowlist has cut down the rows to be shuffled.
+    """
+    listed = candidates(comments, allowlist, rules)
+    return under_posts(drop_matching(listed, repeated_ids, "id", are_distinct=True), post_ids)
 
 
 def positives(comments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from plotveil import schemas
 from plotveil.functions.spoilers import unescape_brackets
 from plotveil.functions.times import month_start
 from plotveil.operators import sampling, selection
-from plotveil.operators.exact_duplicates import duplicate_ids
+from plotveil.operators.exact_duplicates import one_id_per_row, repeated_ids
 from plotveil.operators.joins import drop_matching, union_all
 from plotveil.operators.labels import with_label
 from plotveil.plans import statistics
@@ -136,8 +136,13 @@ class Collection:
             return with_label(comments.withColumn("text", unescape_brackets("text")))
         return comments
 
+    @cached_property
+    def _repeated_ids(self) -> DataFrame:
+        path = self.run.save("repeated-ids", lambda: sinks.parquet(repeated_ids(self._comments())))
+        return self.run.spark.read.schema("id bigint, n_rows bigint").parquet(path)
+
     def _unique_comments(self) -> DataFrame:
-        return drop_matching(self._comments(), self.duplicate_ids(), "id")
+        return drop_matching(self._comments(), self._repeated_ids, "id", are_distinct=True)
 
     @cached_property
     def _activity(self) -> DataFrame:
@@ -154,12 +159,14 @@ class Collection:
     def _eligible(self) -> DataFrame:
         rules, allowlist = self.options.rules, self._allowlist
         post_ids = selection.clean_post_ids(self._records(POSTS), allowlist, rules)
-        eligible = selection.eligible_comments(self._unique_comments(), post_ids, allowlist, rules)
+        eligible = selection.eligible_comments(
+            self._comments(), self._repeated_ids, post_ids, allowlist, rules
+        )
         # Sampling passes over these rows twice.
         return materialize(eligible) if NEGATIVES in self.options.outputs else eligible
 
     def _write_duplicate_ids(self) -> None:
-        self.run.save(DUPLICATE_IDS, lambda: sinks.json_lines(duplicate_ids(self._comments())))
+        self.run.save(DUPLICATE_IDS, lambda: sinks.json_lines(one_id_per_row(self._repeated_ids)))
 
     def _write_statistics(self) -> None:
         run, activity = self.run, self._activity

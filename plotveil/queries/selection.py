@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plotveil.operators import sampling, selection
-from plotveil.operators.exact_duplicates import drop_repeated_texts, keep_first_copies
+from plotveil.operators.exact_duplicates import drop_repeated_texts, keep_first_copies, repeated_ids
 from plotveil.reports import selection as reports
 from plotveil.sources import replay
 from plotveil.sources.allowlist import read_allowlist
@@ -16,8 +16,8 @@ _SAMPLE_COLUMNS = ("id", "text", "subreddit", "created", "score")
 def _eligible(snapshot: Snapshot) -> DataFrame:
     allowlist = snapshot.allowlist()
     post_ids = selection.clean_post_ids(snapshot.posts(), allowlist)
-    unique = drop_repeated_texts(snapshot.labelled_comments())
-    return selection.eligible_comments(unique, post_ids, allowlist)
+    repeated = materialize(repeated_ids(snapshot.comments()).select("id"))
+    return selection.eligible_comments(snapshot.labelled_comments(), repeated, post_ids, allowlist)
 
 
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:

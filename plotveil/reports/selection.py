@@ -22,8 +22,9 @@ def filter_funnel(
     own_checks = {"bot": rules.by_person(), **quality}
     checked = comments.withColumns({f"passes_{rule}": check for rule, check in own_checks.items()})
     checked = flag_matching(checked, allowlist, "subreddit", "passes_unlisted")
-    checked = flag_matching(checked, post_ids.toDF("post_id"), "post_id", "passes_post")
-    checked = flag_matching(checked, repeated_ids(comments), "id", "repeated")
+    posts = post_ids.toDF("post_id")
+    checked = flag_matching(checked, posts, "post_id", "passes_post", are_distinct=True)
+    checked = flag_matching(checked, repeated_ids(comments), "id", "repeated", are_distinct=True)
     checked = checked.withColumn("passes_duplicate", ~F.col("repeated"))
     steps = [
         *_funnel_steps("positive", "contains_spoiler", _RULES_FOR_BOTH_CLASSES),
@@ -80,7 +81,7 @@ def post_flag_rates(
 
 def allowlist_review(comments: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Per listed or active community, what it contributes after deduplication and its `status`."""
-    flagged = flag_matching(comments, repeated_ids(comments), "id", "repeated")
+    flagged = flag_matching(comments, repeated_ids(comments), "id", "repeated", are_distinct=True)
     seen = flagged.selectExpr(
         "subreddit", "false AS listed", "NOT repeated AS kept", "contains_spoiler"
     )

@@ -43,7 +43,8 @@ def test_quality_rules_apply_to_negatives_only(spark, allowlist):
         for label in (True, False)
     ]
     post_ids = table(spark, [(1,), (1,)], "id long")
-    eligible = selection.eligible_comments(comments(spark, rows), post_ids, allowlist)
+    rows, repeated = [*rows, comment(99)], table(spark, [(99,)], "id long")
+    eligible = selection.eligible_comments(comments(spark, rows), repeated, post_ids, allowlist)
     assert ids(selection.negatives(eligible)) == list(range(len(good)))
     assert ids(selection.positives(eligible)) == list(range(len(good + poor)))
 
