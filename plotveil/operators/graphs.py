@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.joins import lookup
-from plotveil.storage import materialize, materialize_measuring, release
+from plotveil.storage import materialize, materialize_measuring, materialize_outcome, release
 
 # Every pass divides the remaining depth by one more than this.
 _JUMPS_PER_PASS = 4
@@ -52,22 +52,27 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `id` linked to another in a two-column table, the smallest id of its `component`.
-
-    Every id is hung under its smallest neighbour and each resulting tree is merged into its root.
-    Two such steps at least halve the ids that still have an edge.
-    """
-    edges = edges.toDF("a", "b")
-    labels = edges.selectExpr("a AS id", "b AS component").limit(0)
+def _merged_ids(edges: DataFrame) -> DataFrame:
+    """The `component` of every `id` that isn't itself the smallest of its component."""
+    labels, stored = edges.selectExpr("a AS id", "b AS component").limit(0), ()
     while True:
         edges = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         edges, n_edges = materialize_measuring(edges.distinct(), "count(1)")
+        release(*stored)
+        stored = (edges,)
         if not n_edges:
-            break
+            return labels
         roots = climb_to_roots(edges.groupBy("a").agg(F.min("b")).toDF("id", "parent"))
         merged = roots.selectExpr("id", "root AS component")
         labels = relabel(labels, "component", roots).unionByName(merged)
         edges = relabel(relabel(edges, "a", roots), "b", roots)
-    labels = materialize(labels)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `id` linked to another in a two-column table, the smallest id of its `component`.
+
+    Every id is hung under its smallest neighbour and each resulting tree is merged into its root.
+    Two such steps at least halve the ids that still have an edge.
+    """
+    labels = materialize_outcome(edges.sparkSession, lambda: _merged_ids(edges.toDF("a", "b")))
     return labels.unionByName(labels.selectExpr("component AS id", "component").distinct())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plotveil.session import shuffle_partitions
 from plotveil.storage import materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits of row position.
@@ -29,13 +30,15 @@ def number_rows(rows: DataFrame, *order: Column | str, name: str = "seq") -> Dat
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive column `times` says, numbered from 1 in `copy`.
 
-    A row with very many copies is first cut into runs, which are dealt out to different tasks.
+    Most rows are copied where they are. One with very many copies is cut into runs, which are
+    dealt out to a fixed number of tasks, since adaptive execution would take them for small.
     """
-    runs = rows.selectExpr("*", f"explode(sequence(1L, {times}, {_COPIES_PER_RUN}L)) AS _first")
+    few = rows.where(f"{times} <= {_COPIES_PER_RUN}").selectExpr("*", "1L AS _first")
+    many = rows.where(f"{times} > {_COPIES_PER_RUN}")
+    runs = many.selectExpr("*", f"explode(sequence(1L, {times}, {_COPIES_PER_RUN}L)) AS _first")
     last = f"least(_first + {_COPIES_PER_RUN - 1}, {times})"
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        runs.repartition(cores, *runs.columns)
+        few.union(runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns))
         .selectExpr("*", f"explode(sequence(_first, {last})) AS copy")
         .drop("_first", times)
     )

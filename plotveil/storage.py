@@ -178,18 +178,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and continue from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
     lets later steps read single columns and gives the planner its true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch data that it needed."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _table_folders[table] = path
-    return table
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 def release(*tables: DataFrame) -> None:
