@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from plotveil.operators.graphs import connected_components, relabel
 from plotveil.operators.joins import drop_matching, flag_matching, keep_matching, lookup
-from plotveil.operators.similarity import neighbours, screen, search
-from plotveil.operators.similarity.minhash import MINHASH_SEED, Banding
+from plotveil.operators.similarity import neighbours, screen, search, tallies
+from plotveil.operators.similarity.minhash import BAND_WIDTH, MINHASH_SEED, Banding
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus
 from plotveil.storage import materialize
@@ -37,15 +37,20 @@ def similar_pairs(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFra
 
 
 def approximate_similar_pairs(
-    corpus: Corpus, max_distance: float = 0.3, miss_rate: float = 0.01, seed: int = MINHASH_SEED
+    corpus: Corpus,
+    max_distance: float = 0.3,
+    miss_rate: float = 0.01,
+    seed: int = MINHASH_SEED,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """`similar_pairs` by banded MinHash, whose cost doesn't depend on texts having rare tokens.
 
     A pair right on the limit is missed with chance `miss_rate`, a closer one far less often, and
-    one at distance 0 never. Every reported pair and distance is exact.
+    one at distance 0 never. Every reported pair and distance is exact, and whether a pair is found
+    depends on its texts alone. Wider bands make fewer unrelated texts meet, for more hashes each.
     """
     threshold, members = Threshold(max_distance), corpus.members()
-    banding = Banding.choose(corpus.rows.count(), max_distance, miss_rate, seed)
+    banding = Banding.of(band_width, max_distance, miss_rate, seed)
     found = materialize(search.likely_pairs(corpus.sets(), threshold, banding))
 
     # An id with several texts may have been found through a text that is not its closest.
@@ -53,7 +58,10 @@ def approximate_similar_pairs(
     partners = keep_matching(neighbours.both_ways(found), edited, "set_id")
     doubtful = edited.select("set_id").union(partners.select("near_set"))
     recheck = Corpus(materialize(keep_matching(corpus.rows, doubtful, "set_id")))
-    return neighbours.id_pairs(found.unionByName(_all_pairs(recheck, threshold)), members)
+    closest = neighbours.id_pairs(_all_pairs(recheck, threshold), recheck.members())
+    closest = closest.withColumnRenamed("distance", "closest")
+    pairs = neighbours.id_pairs(found, members).join(closest, ["id_a", "id_b"], "left")
+    return pairs.select("id_a", "id_b", F.least("distance", "closest").alias("distance"))
 
 
 def near_duplicate_ids(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -68,7 +76,7 @@ def near_duplicate_ids(corpus: Corpus, max_distance: float = MAX_DISTANCE) -> Da
         flagged = flag_matching(sets, neighbours.both_ways(pairs), "set_id", "paired")
         return flagged.withColumn("family", F.expr("if(paired, 'settled', family)")).drop("paired")
 
-    pairs = search.deciding_pairs(sets, threshold, settle)
+    pairs = search.deciding_pairs(sets, threshold, settle, settled="settled")
     copied = corpus.owners().where("copied").select("set_id")
     settled = copied.union(neighbours.both_ways(pairs).select("set_id"))
     return keep_matching(corpus.rows, settled, "set_id").select("id").distinct()
@@ -79,7 +87,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Remove all rows of every id that has a neighbour; no copy survives."""
     ids = near_duplicate_ids(Corpus.of(rows, id_column, text), max_distance)
-    return drop_matching(rows, ids.toDF(id_column), id_column)
+    return drop_matching(rows, ids.toDF(id_column), id_column, are_distinct=True)
 
 
 def keep_near_duplicates(
@@ -87,7 +95,7 @@ def keep_near_duplicates(
 ) -> DataFrame:
     """The rows that `drop_near_duplicates` removes."""
     ids = near_duplicate_ids(Corpus.of(rows, id_column, text), max_distance)
-    return keep_matching(rows, ids.toDF(id_column), id_column)
+    return keep_matching(rows, ids.toDF(id_column), id_column, are_distinct=True)
 
 
 def _edges(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -123,11 +131,17 @@ def near_duplicate_clusters(corpus: Corpus, max_distance: float = MAX_DISTANCE)
 def neighbours_by_threshold(corpus: Corpus, percents: Sequence[int]) -> DataFrame:
     """Per `id` and `threshold_pct` its `n_neighbours`, if it has any, all from a single search."""
     thresholds = {percent: Threshold(Fraction(percent, 100)) for percent in percents}
-    members = corpus.members()
-    links = neighbours.with_equal_sets(_all_pairs(corpus, thresholds[max(percents)]), members)
-    passed = ", ".join(
-        f"if({threshold.admits('shared', 'total')}, {percent}, NULL)"
-        for percent, threshold in thresholds.items()
+    loosest, members = thresholds[max(percents)], corpus.members()
+    passed = (f"if({t.admits('shared', 'total')}, {pct}, NULL)" for pct, t in thresholds.items())
+    sets = lookup(screen.suspects(corpus, loosest).sets(), tallies.holders(members), "set_id")
+    counted = tallies.tally(sets, loosest, level=f"array_min(array({', '.join(passed)}))")
+
+    # A pair that passes a threshold passes all looser ones, and equal sets pass every one.
+    looser = F.filter(F.lit(list(percents)), lambda pct: pct >= F.zeroifnull("level"))
+    links, sums = (
+        rows.withColumn("threshold_pct", F.explode(looser))
+        for rows in (neighbours.with_equal_sets(counted.listed, members), counted.summed)
     )
-    links = links.selectExpr("*", f"explode(array_compact(array({passed}))) AS threshold_pct")
-    return neighbours.neighbour_counts(links, members, "threshold_pct")
+    summed = members.join(sums, "set_id").select("id", "threshold_pct", "n_ids")
+    counts = neighbours.neighbour_counts(links, members, "threshold_pct").union(summed)
+    return counts.groupBy("id", "threshold_pct").agg(F.sum("n_neighbours").alias("n_neighbours"))

@@ -3,6 +3,7 @@
 A *posting* puts one set into one bucket. Besides the set's `set_id`, `size` and sketch it has:
 
     bucket    a hash of what all sets in the bucket have in common
+    depth     how many tokens that is, in an exact search
     parent    the bucket that this one was split from, if any
     skipped   how many of the set's tokens a partner from this bucket is known to lack
     indexed   whether the set may be the smaller one of a pair here; it may always be the larger
@@ -32,6 +33,9 @@ CROWDED_ABOVE = 32
 
 TILE_SIDE = 1024
 
+# A bucket with more comparisons per token of its sets is dense: the tokens are cheap to bring along.
+DENSE_ABOVE = 2
+
 # This many comparisons take less time than arranging to avoid them would.
 SMALL_WORK = 1_000_000
 
@@ -80,15 +84,16 @@ class Buckets:
         return self.work > SMALL_WORK + self.n_postings
 
     def placed(self) -> DataFrame:
-        """The postings that may find a partner, with their bucket's load and `in_main`."""
+        """The postings that may find a partner, with their load, `in_main` and `dense`."""
         if self.loads is None:
             no_load = (f"NULL AS {name}" for name in ("work", *_GRID))
-            return self.postings.selectExpr("*", *no_load, "false AS in_main")
+            return self.postings.selectExpr("*", *no_load, "false AS in_main", "false AS dense")
         loads = self.loads.select("bucket", "min_size", "main_family", "work", *_GRID)
+        dense = f"(work > {DENSE_ABOVE} * min_size * (main_columns + other_columns)) IS TRUE AS dense"
         return (
             lookup(self.postings, loads, "bucket", "left")
             .where(f"work IS NULL OR work > 0 AND {self._has_a_chance()}")
-            .selectExpr("*", "coalesce(family = main_family, false) AS in_main")
+            .selectExpr("*", "coalesce(family = main_family, false) AS in_main", dense)
             .drop("min_size", "main_family")
         )
 
@@ -163,8 +168,8 @@ def may_be_near(threshold: Threshold) -> str:
     """
 
 
-def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs `set_a`, `set_b` from one bucket that positions, sizes and sketches allow."""
+def meetings(placed: DataFrame, threshold: Threshold) -> DataFrame:
+    """The postings `a` and `b` of one bucket that positions, sizes and sketches allow to be near."""
     needed = threshold.min_overlap("a.size", "b.size")
     condition = f"""
         a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
@@ -176,5 +181,10 @@ def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
     smaller = _tiled(placed.where("indexed"), "row", "column").alias("a")
     larger = _tiled(placed, "column", "row").alias("b")
     # The planner doesn't know that exploding multiplies rows, and might broadcast the postings.
-    pairs = smaller.hint("merge").join(larger, F.expr(condition))
+    return smaller.hint("merge").join(larger, F.expr(condition))
+
+
+def candidate_pairs(placed: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs `set_a`, `set_b` of all `meetings`, once each."""
+    pairs = meetings(placed, threshold)
     return pairs.selectExpr("a.set_id AS set_a", "b.set_id AS set_b").distinct()

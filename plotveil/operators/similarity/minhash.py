@@ -18,7 +18,8 @@ from plotveil.operators.similarity.buckets import SET_COLUMNS
 
 MINHASH_SEED = 1
 
-_MIN_BAND_WIDTH = 4
+# Unrelated texts agree in about one place in ten, and so in about one such band in a million.
+BAND_WIDTH = 6
 
 
 def signature(text: Column | str, n_hashes: int = 10, seed: int = MINHASH_SEED) -> Column:
@@ -42,13 +43,8 @@ class Banding:
     seed: int = MINHASH_SEED
 
     @classmethod
-    def choose(cls, n_rows: int, max_distance: float, miss_rate: float, seed: int) -> "Banding":
-        """The fewest bands that miss a pair right on the limit at most at `miss_rate`.
-
-        Unrelated texts agree in about one place in ten. So bands get one place wider for every
-        tenfold of rows, which keeps the chance meetings per text constant.
-        """
-        width = max(_MIN_BAND_WIDTH, round(math.log10(n_rows + 1)) - 1)
+    def of(cls, width: int, max_distance: float, miss_rate: float, seed: int) -> "Banding":
+        """The fewest bands of a width that miss a pair right on the limit at most at `miss_rate`."""
         band_differs = 1 - (1 - max_distance) ** width
         return cls(math.ceil(math.log(miss_rate) / math.log(band_differs)), width, seed)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plotveil.operators.joins import drop_matching, keep_matching, lookup
 from plotveil.operators.ordering import top_per_group
+from plotveil.session import shuffle_partitions
 from plotveil.storage import materialize
 
 IDS_PER_CHUNK = 1000
@@ -21,11 +22,10 @@ def both_ways(pairs: DataFrame, *also: str) -> DataFrame:
 
 
 def with_equal_sets(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs, and each set that several ids hold paired with itself at distance 0."""
+    """The pairs, and each set that several ids hold paired with itself; other columns are null."""
     shared_sets = members.groupBy("set_id").count().where("count > 1")
-    return pairs.unionByName(
-        shared_sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1 AS shared", "1 AS total")
-    )
+    equal = shared_sets.selectExpr("set_id AS set_a", "set_id AS set_b")
+    return pairs.unionByName(equal, allowMissingColumns=True)
 
 
 def id_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -45,10 +45,11 @@ def id_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     for side in "ab":
         side_chunks = chunks.toDF(f"set_{side}", f"chunk_{side}", f"ids_{side}")
         links = links.join(side_chunks, f"set_{side}")
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    # A row can become a million, so adaptive execution must not merge these partitions by size.
+    n_tasks = shuffle_partitions(pairs.sparkSession)
     return (
         links.where("set_a != set_b OR chunk_a <= chunk_b")
-        .repartition(cores, "set_a", "set_b", "chunk_a", "chunk_b")
+        .repartition(n_tasks, "set_a", "set_b", "chunk_a", "chunk_b")
         .selectExpr("explode(ids_a) AS a", "ids_b", "distance")
         .selectExpr("a", "explode(ids_b) AS b", "distance")
         .where("a != b")

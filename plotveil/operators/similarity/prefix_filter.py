@@ -64,6 +64,7 @@ def prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
         .selectExpr(
             *SET_COLUMNS,
             "xxhash64(tokens[skipped], band) AS bucket",
+            "1 AS depth",
             "bigint(NULL) AS parent",
             "skipped",
             f"band = {own_band} AND skipped <= {_spare_as_smaller(threshold)} AS indexed",
@@ -86,6 +87,7 @@ def _by_next_token(
         .selectExpr(
             *inherited,
             f"xxhash64(bucket, tokens[next_skipped + {depth}]) AS bucket",
+            "depth + 1 AS depth",
             "next_skipped AS skipped",
             f"indexed AND next_skipped <= {_spare_as_smaller(threshold)} AS indexed",
             f"{spare} - next_skipped + 1 AS fan_out",
@@ -93,7 +95,9 @@ def _by_next_token(
     )
     # Sets so small that they can be near without a further shared token stay together.
     exhausted = postings.where(f"{threshold.min_partner_size('size')} <= {depth}").selectExpr(
-        *inherited, "xxhash64(bucket) AS bucket", "skipped", "indexed", "int(NULL) AS fan_out"
+        *inherited,
+        "xxhash64(bucket) AS bucket",
+        *("depth", "skipped", "indexed", "int(NULL) AS fan_out"),
     )
     return extended.unionByName(exhausted)
 

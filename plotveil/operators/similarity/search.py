@@ -7,15 +7,19 @@ and the numbers of their `shared` and `total` tokens.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plotveil.operators.joins import keep_repeated, union_all
+from plotveil.operators.joins import keep_matching, keep_repeated, lookup, union_all
 from plotveil.operators.similarity import leaders
-from plotveil.operators.similarity.buckets import Buckets, candidate_pairs
+from plotveil.operators.similarity.buckets import Buckets, candidate_pairs, meetings
 from plotveil.operators.similarity.minhash import Banding, band_postings
 from plotveil.operators.similarity.prefix_filter import prefix_postings, rarest_first, split_crowded
 from plotveil.operators.similarity.threshold import Threshold
-from plotveil.operators.similarity.token_sets import verify, with_size_and_sketch
-from plotveil.storage import materialize, materialize_measuring
+from plotveil.operators.similarity.token_sets import near_ones, verify, with_size_and_sketch
+from plotveil.storage import materialize, materialize_measuring, release
+
+# Beyond this distance, texts are near each other by their most common words alone.
+_LOOSE_ABOVE = 0.8
 
 # Each pass of guesses has at least this many times the leaders of the one before.
 _LEADER_GROWTH = 16
@@ -42,8 +46,47 @@ def all_pairs(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return _exact_pairs(Buckets.measure(prefix_postings(sets, threshold), threshold), sets)
 
 
+def pairs_in_passing(sets: DataFrame, threshold: Threshold, carry: str) -> DataFrame:
+    """`all_pairs`, for an aggregation, with a column of the sets as `CARRY_a` and `CARRY_b`.
+
+    A pair counts only in the bucket of its first shared tokens, so repeats need no removing. In
+    dense buckets it is measured inside its tile, so the pairs of a family are never shuffled.
+    """
+    sets = _stored(rarest_first(sets))
+    buckets = Buckets.measure(prefix_postings(sets, threshold), threshold)
+    placed, details = split_crowded(buckets, sets), sets.select("set_id", "tokens", carry)
+    met = ["a.depth"]
+    for side in "ab":
+        # A bucket that can't be split further is for the pairs that share no other token at all.
+        through = f"if({side}.fan_out IS NULL, {side}.size, {side}.skipped + {side}.depth)"
+        met += [f"{side}.set_id AS set_{side}", f"{through} AS through_{side}"]
+
+    pairs = meetings(placed.where("NOT dense"), threshold).selectExpr(*met)
+    for side in "ab":
+        side_details = details.toDF(f"set_{side}", f"tokens_{side}", f"{carry}_{side}")
+        pairs = lookup(pairs, side_details, f"set_{side}")
+    brought = (f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("tokens", carry))
+    dense = meetings(lookup(placed.where("dense"), details, "set_id"), threshold)
+    heads = ", ".join(f"slice(tokens_{side}, 1, through_{side})" for side in "ab")
+    pairs = pairs.unionByName(dense.selectExpr(*met, *brought))
+    first_meetings = pairs.where(f"size(array_intersect({heads})) = depth")
+    return near_ones(first_meetings, threshold, f"{carry}_a", f"{carry}_b")
+
+
+def _postings(sets: DataFrame, threshold: Threshold, settled: str | None) -> DataFrame:
+    """The prefix postings, less the buckets that hold nothing but the family `settled`."""
+    postings = prefix_postings(sets, threshold)
+    if settled is None:
+        return postings
+    wanted = materialize(postings.where(F.col("family") != settled).select("bucket").distinct())
+    return keep_matching(postings, wanted, "bucket", are_distinct=True)
+
+
 def deciding_pairs(
-    sets: DataFrame, threshold: Threshold, regroup: Callable[[DataFrame, DataFrame], DataFrame]
+    sets: DataFrame,
+    threshold: Threshold,
+    regroup: Callable[[DataFrame, DataFrame], DataFrame],
+    settled: str | None = None,
 ) -> DataFrame:
     """Enough near pairs to answer a question exactly, without listing them all.
 
@@ -52,11 +95,25 @@ def deciding_pairs(
     families, such that no further pair within a family could change the answer.
 
     While the search is heavy, its buckets are thinned out by guessing pairs, with ever more
-    guesses for ever fewer sets. An exact search between the families then finds the rest.
+    guesses for ever fewer sets. An exact search between the families then finds the rest. If all
+    paired sets join one family, name it as `settled`: at a loose limit most sets then join it
+    before anything is posted, and only the buckets of the remaining ones are built.
     """
-    sets = _stored(rarest_first(sets))
-    buckets = Buckets.measure(prefix_postings(sets, threshold), threshold)
-    found, n_leaders = [], 0
+    sets, found, n_leaders = _stored(rarest_first(sets)), [], 0
+
+    def learn(pairs: DataFrame) -> DataFrame:
+        found.append(pairs)
+        regrouped = materialize(regroup(sets, pairs))
+        release(sets)
+        return regrouped
+
+    if settled and threshold.max_distance > _LOOSE_ABOVE:
+        for n_leaders in (1, _LEADER_GROWTH):
+            guesses = leaders.by_common_tokens(sets, threshold, n_leaders)
+            sets = learn(materialize(verify(guesses, sets, threshold)))
+    else:
+        settled = None
+    buckets, n_leaders = Buckets.measure(_postings(sets, threshold, settled), threshold), 0
     while buckets.is_heavy() and n_leaders < _VERIFY_COST:
         if found:
             affordable = buckets.n_postings // buckets.n_outsiders
@@ -67,9 +124,9 @@ def deciding_pairs(
         pairs, n_pairs = materialize_measuring(verify(guesses, sets, threshold), "count(1)")
         if n_pairs * _VERIFY_COST < n_leaders * buckets.n_outsiders:
             break
-        found.append(pairs)
-        sets = materialize(regroup(sets, pairs))
-        buckets = buckets.with_new_families(prefix_postings(sets, threshold))
+        sets, outdated_loads = learn(pairs), buckets.loads
+        buckets = buckets.with_new_families(_postings(sets, threshold, settled))
+        release(outdated_loads)
     return union_all([*found, _exact_pairs(buckets, sets)])
 
 

@@ -69,10 +69,15 @@ def verify(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> Data
     for side in "ab":
         side_tokens = sets.selectExpr(f"set_id AS set_{side}", f"tokens AS tokens_{side}")
         candidates = lookup(candidates, side_tokens, f"set_{side}")
+    return near_ones(candidates, threshold)
+
+
+def near_ones(candidates: DataFrame, threshold: Threshold, *also: str) -> DataFrame:
+    """`verify` for candidates that come with `tokens_a` and `tokens_b`."""
     # Behind a generator, the filter can't be pushed into the join to intersect a second time.
     overlaps = candidates.selectExpr(
         "*", "explode(array(size(array_intersect(tokens_a, tokens_b)))) AS shared"
     )
     return overlaps.selectExpr(
-        "set_a", "set_b", "shared", "size(tokens_a) + size(tokens_b) - shared AS total"
+        "set_a", "set_b", "shared", "size(tokens_a) + size(tokens_b) - shared AS total", *also
     ).where(threshold.admits("shared", "total"))

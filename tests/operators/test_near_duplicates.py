@@ -49,6 +49,7 @@ def treat_as_large(monkeypatch):
     monkeypatch.setattr(buckets, "CROWDED_ABOVE", 4)
     monkeypatch.setattr(buckets, "TILE_SIDE", 7)
     monkeypatch.setattr(buckets, "SMALL_WORK", 0)
+    monkeypatch.setattr(buckets, "DENSE_ABOVE", 0.5)
     monkeypatch.setattr(prefix_filter, "POSTING_COST", 1)
     monkeypatch.setattr(neighbours, "IDS_PER_CHUNK", 5)
 
@@ -74,14 +75,15 @@ def test_clusters_are_the_components_of_the_pairs(corpus):
     )
 
 
-def test_neighbours_are_counted_once_per_threshold(corpus):
+@pytest.mark.parametrize("percents", [(5, 10), (10, 30, 60)])
+def test_neighbours_are_counted_once_per_threshold(corpus, percents):
     expected = Counter(
         (number, percent)
-        for percent in (5, 10)
+        for percent in percents
         for pair in brute_force.neighbours(ROWS, percent / 100)
         for number in pair
     )
-    found = tuples(near_duplicates.neighbours_by_threshold(corpus, (5, 10)))
+    found = tuples(near_duplicates.neighbours_by_threshold(corpus, percents))
     assert found == sorted((*key, count) for key, count in expected.items())
 
 
@@ -94,6 +96,15 @@ def test_the_approximate_search_misses_little_and_invents_nothing(corpus):
     assert all(distance > 0 for *_, distance in missed)
 
 
+def test_unrelated_rows_do_not_change_what_the_approximate_search_finds(spark, corpus):
+    larger = _corpus(spark, ROWS + [(-n, _words(f"other{n}-", 5)) for n in range(1, 20_000)])
+    found, again = (
+        tuples(near_duplicates.approximate_similar_pairs(rows, 0.3, miss_rate=0.6))
+        for rows in (corpus, larger)
+    )
+    assert found == again and len(found) < len(brute_force.neighbours(ROWS, 0.3))
+
+
 @pytest.mark.parametrize("max_distance", [0.05, 0.1])
 def test_the_screen_keeps_pairs_on_the_limit_and_hardly_any_other_set(spark, max_distance):
     sizes = [*range(21, 200), 1000, 5000]
