@@ -4,14 +4,16 @@ A dump is a text file with one JSON object per line, plain or packed as .gz, .bz
 dump may instead be a folder `file_name=NAME` of part files, which many tasks can write and read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotveil.functions.text import replace
+from plotveil.session import shuffle_partitions
 from plotveil.sources.records import RecordKind, accepted, parse_lines
 
 # Spark has no codec for these. It would read the packed bytes as lines, without an error.
 UNREADABLE_SUFFIXES = (".xz", ".lzma", ".lz", ".7z", ".zip", ".rar", ".br", ".tgz")
+_REPACK = "unpack these dumps or repack them as .bz2: "
 
 # Spark can unpack these only from the start, in one task per file.
 _UNSPLITTABLE_SUFFIXES = (".gz", ".zst")
@@ -27,7 +29,7 @@ def _open(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text under `path`; raises ValueError if a file is packed in an unreadable format."""
     text = spark.read.options(**_READ_OPTIONS).text(path)
     if unreadable := _files_ending(text, UNREADABLE_SUFFIXES):
-        raise ValueError(f"unpack these dumps or repack them as .bz2: {', '.join(unreadable)}")
+        raise ValueError(_REPACK + ", ".join(unreadable))
     return text
 
 
@@ -35,9 +37,20 @@ def _files_ending(text: DataFrame, suffixes: tuple[str, ...]) -> list[str]:
     return sorted(path for path in text.inputFiles() if path.lower().endswith(suffixes))
 
 
+def _parent_name() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
+def _location() -> Column:
+    """The path of the file being read, or of its folder if it is one part of a dump."""
+    path = F.col("_metadata.file_path")
+    folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
+    return F.when(_parent_name().startswith("file_name="), folder).otherwise(path)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     # A folder name is escaped twice: once as a partition value and once as part of a URL.
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    parent = _parent_name()
     folder = F.substring_index(parent, "=", -1)
     unescaped = F.url_decode(replace(F.url_decode(replace(folder, "+", "%2B")), "+", "%2B"))
     file_name = (
@@ -71,15 +84,21 @@ def read_numbered_dump_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_dump_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """`read_dump_lines` as a stream that takes each file of a landing folder once, by name.
+    """`read_dump_lines` as a stream that takes each file of a landing folder once.
 
-    How files are packed is checked on those that have landed when this is called.
+    `location` is the path of the line's dump. A dump in an unreadable format is refused now, or if
+    it lands later, fails its batch before anything of that is committed.
     """
     landed = _open(spark, landing)
     text = spark.readStream.options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE).text(landing)
-    lines = _named_lines(text)
+    path = F.col("_metadata.file_path")
+    suffix = F.concat(F.lit("."), F.lower(F.substring_index("_metadata.file_name", ".", -1)))
+    refusal = F.when(suffix.isin(*UNREADABLE_SUFFIXES), F.raise_error(F.concat(F.lit(_REPACK), path)))
+    lines = _named_lines(text).withColumns(
+        {"line": refusal.otherwise(F.col("line")), "location": _location()}
+    )
     if _files_ending(landed, _UNSPLITTABLE_SUFFIXES):
-        return lines.repartition(spark.sparkContext.defaultParallelism)
+        return lines.repartition(shuffle_partitions(spark))
     return lines
 
 

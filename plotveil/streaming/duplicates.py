@@ -1,80 +1,116 @@
 """Tracks exact and near duplicates on a stream of comments.
 
-A late copy changes the verdict on rows that arrived long before. So the history is kept in tables
-that each batch scans for the few keys it shares with them.
+A late copy changes the verdict on rows that arrived long before, so nothing ever expires.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil.functions.ids import content_key
-from plotveil.operators.exact_duplicates import count_repeated_keys
-from plotveil.operators.joins import drop_matching, keep_matching, keep_repeated, lookup
-from plotveil.operators.similarity import neighbours, screen, search
+from plotveil.operators.joins import drop_matching, keep_matching, keep_repeated
+from plotveil.operators.similarity import screen, tallies
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus, tokenize
-from plotveil.streaming.job import StreamJob, not_in_history
+from plotveil.session import side_by_side
+from plotveil.storage import materialize
+from plotveil.streaming.job import History, StreamJob
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.bit_xor("id").alias("ids"))
 
 
 class UniqueComments(StreamJob):
-    """The comments whose id has no repeated text; a later copy withdraws an earlier comment."""
+    """The comments whose id has no repeated text; a later copy withdraws an earlier comment.
 
-    _ROWS = "id bigint, text string, created timestamp, subreddit string, text_key binary"
+    The state has each text's count and the exclusive-or of its ids. When the second copy of a text
+    arrives, that gives away the id of the first, so no batch reads an earlier one.
+    """
 
-    def _writer(self, comments: DataFrame) -> DataStreamWriter:
-        rows = comments.select("id", "text", "created", "subreddit")
-        return self._each_batch(rows.withColumn("text_key", content_key("text")), self._add)
+    state_grows_with_rows = True
 
-    def _add(self, rows: DataFrame, folder: str) -> None:
-        new = self._store(rows, f"{folder}/rows")
-        earlier_copies = keep_matching(self.log.read("rows", self._ROWS), new, "text_key")
-        withdrawn = count_repeated_keys(new.unionByName(earlier_copies)).select("id")
-        drop_matching(withdrawn, self._withdrawn(), "id").write.parquet(f"{folder}/withdrawn")
+    _ROWS = "id bigint, text string, created timestamp, subreddit string, copies bigint"
 
-    def _withdrawn(self) -> DataFrame:
-        return self.log.read("withdrawn", "id bigint")
+    def _writer(self, comments: DataFrame) -> DataStreamWriter:
+        rows = comments.select("id", "text", "created", "subreddit")
+        rows = rows.withColumn("text_key", content_key("text"))
+        rows_and_counts = rows.unionByName(_count_copies(rows), allowMissingColumns=True)
+        return self._each_batch(rows_and_counts, self._add)
+
+    def _add(self, rows_and_counts: DataFrame, folder: str) -> None:
+        stored = self._store(rows_and_counts, f"{folder}/rows")
+        repeated = stored.where("copies > 1").select("text_key", "copies", "ids")
+        rows = stored.where("copies IS NULL")
+        copies = keep_matching(rows, repeated, "text_key", are_distinct=True)
+        earlier = (
+            repeated.join(_count_copies(copies).toDF("text_key", "n_new", "new_ids"), "text_key")
+            .where("copies = n_new + 1")
+            .selectExpr("ids ^ new_ids AS id")
+        )
+        copies.select("id").union(earlier).write.parquet(f"{folder}/withdrawn")
 
     def result(self) -> DataFrame:
         """The `id`, `text`, `created` and `subreddit` of the comments that are unique so far."""
-        rows = self.log.read("rows", self._ROWS).drop("text_key")
-        return drop_matching(rows, self._withdrawn(), "id")
+        rows = self.log.read("rows", self._ROWS).where("copies IS NULL").drop("copies")
+        return drop_matching(rows, self.log.read("withdrawn", "id bigint"), "id")
 
 
 class NearDuplicates(StreamJob):
     """The ids that have a neighbour, as `operators.near_duplicates` defines it, found exactly.
 
-    The parts of all token sets are kept as a small index (see `similarity.screen`). A batch
-    searches only among its new sets and the stored sets that share a part with one of them.
+    The parts of all token sets are kept as an index (see `similarity.screen`). A batch searches
+    only among its own sets and the stored ones that share a part with them. It records how many
+    neighbours each id gains, and no pairs.
     """
 
-    _ROWS = "id bigint, set_id binary, tokens array<bigint>"
-    _PARTS = "set_id binary, part bigint"
-    _PAIRS = "set_a binary, set_b binary, shared int, total int"
+    _GAINS = "id bigint, n_neighbours bigint, first_neighbour bigint"
 
     def __init__(self, spark: SparkSession, folder: str, max_distance: float = 0.05):
         super().__init__(spark, folder)
         self.threshold = Threshold(max_distance)
+        self._parts = History(self.log, "parts", "set_id binary, part bigint", "part")
+        self._sets = History(self.log, "sets", "set_id binary, tokens array<bigint>", "set_id")
+        self._members = History(self.log, "members", "id bigint, set_id binary", "id")
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         return self._each_batch(tokenize(comments), self._add)
 
+    def _members_concerned(self, arrived: DataFrame, touched_sets: DataFrame) -> DataFrame:
+        """All sets of the ids that arrived or hold a touched set, and whether each `is_new`."""
+        stored = self._members.read()
+        ids = keep_matching(stored, touched_sets, "set_id").select("id").union(arrived.select("id"))
+        before = keep_matching(stored, ids, "id").withColumn("is_new", F.lit(False))
+        members = before.union(arrived.selectExpr("id", "set_id", "true"))
+        return materialize(members.groupBy("id", "set_id").agg(F.min("is_new").alias("is_new")))
+
     def _add(self, rows: DataFrame, folder: str) -> None:
-        history, arrived = self.log.read("rows", self._ROWS), self._store(rows, f"{folder}/rows")
-        unseen = Corpus(not_in_history(arrived, history, "set_id"))
-        new_parts = self._store(screen.parts(unseen, self.threshold), f"{folder}/parts")
-
-        # As one family, the stored sets aren't compared with each other again.
-        old_parts = self.log.read("parts", self._PARTS).withColumn("family", F.lit("stored"))
-        touched = keep_matching(old_parts, new_parts, "part")
-        shared = keep_repeated(touched.unionByName(new_parts, allowMissingColumns=True), "part")
-        suspects = shared.select("set_id", "family").distinct()
-        sets = lookup(arrived.unionByName(history), suspects, "set_id").drop("id").distinct()
-        search.all_pairs(sets, self.threshold).write.parquet(f"{folder}/pairs")
+        arrived = Corpus(self._store(rows))
+        parts = materialize(screen.parts(arrived, self.threshold))
+        touched = materialize(keep_matching(self._parts.read(), parts, "part"))
+        members = self._members_concerned(arrived.rows, touched)
+        new_parts = drop_matching(parts, touched, "set_id")
+        new_sets = materialize(drop_matching(arrived.sets(), touched, "set_id"))
+
+        def write_gains() -> None:
+            # The other sets of an edited id tell which of its neighbours it had before.
+            sharing = keep_repeated(touched.unionByName(new_parts), "part").select("set_id")
+            suspects = sharing.union(keep_repeated(members, "id").select("set_id")).distinct()
+            sets = self._sets.read().unionByName(new_sets)
+            sets = keep_matching(sets, materialize(suspects), "set_id", are_distinct=True)
+            gains = tallies.gained_neighbours(materialize(sets), members, self.threshold)
+            gains.write.parquet(f"{folder}/gains")
+
+        side_by_side(
+            self.spark,
+            write_gains,
+            partial(self._parts.add, new_parts, folder),
+            partial(self._sets.add, new_sets, folder),
+            partial(self._members.add, members.where("is_new"), folder),
+        )
 
     def result(self) -> DataFrame:
         """Per `id` with a neighbour so far, its `n_neighbours` and smallest `first_neighbour`."""
-        members = Corpus(self.log.read("rows", self._ROWS)).members()
-        links = neighbours.with_equal_sets(self.log.read("pairs", self._PAIRS), members)
-        counts = neighbours.neighbour_counts(links, members)
-        return counts.join(neighbours.first_neighbours(links, members), "id")
+        return tallies.total_neighbours(self.log.read("gains", self._GAINS))

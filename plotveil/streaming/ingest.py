@@ -1,18 +1,27 @@
 """Takes in dump files as they land."""
 
+import json
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plotveil import schemas
+from plotveil import schemas, storage
 from plotveil.plans.ingest import RECORDS, REJECTS, save_parsed
 from plotveil.sources.records import RecordKind, parse_lines
 from plotveil.streaming.job import StreamJob
 
+_log = logging.getLogger(__name__)
+
+_TAKEN = "taken-dumps.json"
+
 
 class IncrementalIngest(StreamJob):
     """Appends a stream of dump lines of one kind to a typed table and a quarantine.
 
-    The checkpoint remembers the files taken, so a run without a new file adds nothing.
+    The checkpoint remembers the files taken, so a run without a new file adds nothing. Each batch
+    also notes where every dump name was taken from, and a name that lands elsewhere too is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, kind: RecordKind):
@@ -20,9 +29,19 @@ class IncrementalIngest(StreamJob):
         self.kind = kind
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return self._each_batch(
-            parse_lines(lines, self.kind), lambda parsed, path: save_parsed(parsed, self.kind, path)
-        )
+        return self._each_batch(lines, self._add)
+
+    def _add(self, lines: DataFrame, folder: str) -> None:
+        notes = self.log.folders(_TAKEN)
+        taken = json.loads(storage.read_note(self.spark, notes[-1])) if notes else {}
+        # There is one row per landed dump, and the stream has listed those here already.
+        landed = sorted(lines.select("file_name", "location").distinct().collect())
+        repeats = [place for name, place in landed if taken.setdefault(name, place) != place]
+        if repeats:
+            _log.warning("skipping dumps whose names were already taken: %s", repeats)
+        new = lines.where(~F.col("location").isin(repeats)).drop("location")
+        save_parsed(parse_lines(new, self.kind), self.kind, folder)
+        storage.write_note(self.spark, f"{folder}/{_TAKEN}", json.dumps(taken))
 
     def result(self) -> DataFrame:
         """The typed records so far, each with the `file_name` it came from."""

@@ -3,6 +3,7 @@
 import abc
 import contextlib
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from plotveil import storage
-from plotveil.operators.joins import drop_matching, keep_matching
 
 # Records can be months late and none may be dropped, so there is no watermark to expire state.
 # State that grows with the rows is kept on disk instead of on the executors' heaps.
@@ -45,8 +45,8 @@ class BatchLog:
             storage.publish(self.spark, f"{self.folder}/batch={batch_id}", write)
 
     def folders(self, table: str) -> list[str]:
-        """The folders in which the committed batches hold their rows of a table."""
-        batches = storage.list_names(self.spark, self.folder)
+        """The folders in which the committed batches hold their rows of a table, oldest first."""
+        batches = sorted(storage.list_names(self.spark, self.folder), key=len)
         return [f"{self.folder}/{batch}/{table}" for batch in batches]
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
@@ -66,12 +66,39 @@ class BatchLog:
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
 
 
-def not_in_history(rows: DataFrame, history: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """The rows whose key is new.
+@dataclass(frozen=True)
+class History:
+    """A table of a `BatchLog` that later batches search, kept in few files sorted by `key`.
 
-    The history is narrowed to the rows' keys first, so that a small batch never shuffles it.
+    Every second batch also rewrites the rows of the one before it, every fourth those of the three
+    before it, and so on. So the rows of n batches lie in at most log2(n) + 1 folders, and a filter
+    on the key skips most of each.
     """
-    return drop_matching(rows, keep_matching(history, rows, key), key)
+
+    log: BatchLog
+    table: str
+    schema: str
+    key: str
+
+    def _since(self, first: int, folders: list[str]) -> DataFrame:
+        current, end = [], len(folders)
+        while end > first:
+            current.append(folders[end - 1])
+            end &= end - 1
+        if not current:
+            return storage.empty_table(self.log.spark, self.schema)
+        return self.log.spark.read.schema(self.schema).parquet(*current)
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        return self._since(0, self.log.folders(self.table))
+
+    def add(self, rows: DataFrame, folder: str) -> None:
+        """Write the rows of the batch that is being committed into its `folder`."""
+        folders = self.log.folders(self.table)
+        recent = self._since(len(folders) & (len(folders) + 1), folders)
+        merged = recent.unionByName(rows.select(recent.columns))
+        merged.orderBy(self.key, *merged.columns).write.parquet(f"{folder}/{self.table}")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -15,7 +15,7 @@ from plotveil.operators.joins import keep_matching
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
 from plotveil.storage import materialize
-from plotveil.streaming.job import StreamJob, not_in_history
+from plotveil.streaming.job import History, StreamJob
 
 _WEEK_MICROS = 7 * 86_400 * 1_000_000
 
@@ -65,36 +65,42 @@ class SpoilerDelays(StreamJob):
     """How soon after an unflagged post its positives come, for those within a week.
 
     Takes a stream of comments and one of posts. Both are kept as narrow *events*, so either side
-    may arrive first, and a batch looks only at the threads that it has events for.
+    may arrive first. They are sorted by time, and a batch reads only those within a week of its own.
     """
 
-    _EVENTS = "post_id bigint, created timestamp, comment_id bigint"
+    _EVENTS = "post_id bigint, micros bigint, comment_id bigint"
     _DELAYS = "id bigint, post_id bigint, delay_seconds bigint"
 
     def _writer(self, comments: DataFrame, posts: DataFrame) -> DataStreamWriter:
         marked = selection.positives(comments).selectExpr("post_id", "created", "id AS comment_id")
         unflagged = posts.where("NOT spoiler").selectExpr("id AS post_id", "created")
         events = marked.unionByName(unflagged, allowMissingColumns=True)
+        events = events.withColumn("micros", F.unix_micros("created")).drop("created")
         return self._each_batch(events, self._match)
 
     def _match(self, events: DataFrame, folder: str) -> None:
-        new = self._store(events, f"{folder}/events")
-        held = keep_matching(self.log.read("events", self._EVENTS), new, "post_id")
-        delays = _delays(new, new.unionByName(held)).union(_delays(held, new)).distinct()
-        not_in_history(delays, self.result(), delays.columns).write.parquet(f"{folder}/delays")
+        history, new = History(self.log, "events", self._EVENTS, "micros"), self._store(events)
+        first, last = (micros or 0 for micros in new.agg(F.min("micros"), F.max("micros")).first())
+        recent = history.read().where(
+            F.col("micros").between(first - _WEEK_MICROS, last + _WEEK_MICROS)
+        )
+        held = keep_matching(recent, new, "post_id")
+        delays = _delays(new, new.unionByName(held)).union(_delays(held, new))
+        delays.write.parquet(f"{folder}/delays")
+        history.add(new, folder)
 
     def result(self) -> DataFrame:
         """Each matched comment's `id`, `post_id` and `delay_seconds`, once."""
-        return self.log.read("delays", self._DELAYS)
+        return self.log.read("delays", self._DELAYS).distinct()
 
 
 def _delays(comment_events: DataFrame, post_events: DataFrame) -> DataFrame:
     # Repeated posts go before the join, where they would multiply comments.
-    posts = post_events.where("comment_id IS NULL").selectExpr("post_id", "created AS posted")
+    posts = post_events.where("comment_id IS NULL").selectExpr("post_id", "micros AS posted")
     return (
         comment_events.where("comment_id IS NOT NULL")
         .join(posts.distinct(), "post_id")
-        .withColumn("delay", F.unix_micros("created") - F.unix_micros("posted"))
+        .withColumn("delay", F.col("micros") - F.col("posted"))
         .where(F.col("delay").between(0, _WEEK_MICROS))
         .selectExpr("comment_id AS id", "post_id", "delay DIV 1000000 AS delay_seconds")
     )

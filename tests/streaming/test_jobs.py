@@ -1,6 +1,10 @@
 """Streaming jobs are right after every delivery, however late, and across stops."""
 
+import lzma
 import os
+import random
+from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +15,9 @@ from plotveil.sources.records import COMMENTS
 from plotveil.streaming.counts import MonthlyCounts, SpoilerBursts, TopCommunities
 from plotveil.streaming.duplicates import NearDuplicates, UniqueComments
 from plotveil.streaming.ingest import IncrementalIngest
-from plotveil.streaming.job import BatchLog, wait_for
+from plotveil.streaming.job import BatchLog, History, wait_for
 from plotveil.streaming.selection import PositivesExport, SpoilerDelays
+from tests.support import brute_force
 from tests.support.forum import (
     comment,
     comment_line,
@@ -88,6 +93,34 @@ def test_each_dump_is_ingested_once_however_old_its_file_is(spark, tmp_path, fol
     assert tuples(job.rejects()) == [("RC_2", "cut off", "invalid_json")]
 
 
+def test_a_name_that_lands_again_elsewhere_adds_nothing(spark, tmp_path, folder):
+    def ingested(**files):
+        for path, number in files.items():
+            write_lines(tmp_path / "dumps" / path, [comment_line(number)])
+        lines = stream_dump_lines(spark, f"{tmp_path}/dumps")
+        return tuples(_run(IncrementalIngest(spark, folder, COMMENTS), lines), "file_name", "id")
+
+    first = ingested(**{"RC_1": 1, "again/RC_1": 1, "file_name=RC_2/part-0": 2})
+    assert first == [("RC_1", 1), ("RC_2", 2)]
+    repeats = {"retry/RC_1": 1, "retry/file_name=RC_2/part-0": 2}
+    new_parts = {"file_name=RC_2/part-1": 3, "file_name=RC_3/part-0": 4}
+    assert ingested(**repeats, **new_parts) == [*first, ("RC_2", 3), ("RC_3", 4)]
+
+
+def test_an_unreadable_dump_that_lands_late_is_refused_before_the_commit(spark, tmp_path, folder):
+    job = IncrementalIngest(spark, folder, COMMENTS)
+    write_lines(tmp_path / "dumps/RC_1", [comment_line(1)])
+    lines, packed = stream_dump_lines(spark, f"{tmp_path}/dumps"), tmp_path / "dumps/RC_2.xz"
+    packed.write_bytes(lzma.compress(comment_line(2).encode()))
+    with pytest.raises(StreamingQueryException, match="unpack these dumps.*RC_2.xz"):
+        _run(job, lines)
+    assert job.result().isEmpty() and job.rejects().isEmpty()
+
+    packed.unlink()
+    write_lines(tmp_path / "dumps/RC_2", [comment_line(2)])
+    assert ids(_run(job, lines)) == [1, 2]
+
+
 @pytest.mark.parametrize("after_commit", [True, False])
 def test_counts_survive_a_crash_and_take_in_late_rows(spark, landing, folder, after_commit):
     job = MonthlyCounts(spark, folder)
@@ -158,3 +191,35 @@ def test_a_late_near_copy_updates_the_earlier_ids(spark, landing, folder):
     _crash(job, landing.deliver(*early))
     found = _run(job, landing.deliver(comment(1, words), comment(8, "A"), comment(7, "a")))
     assert tuples(found) == [(1, 2, 5), (5, 1, 1), (6, 1, 1), (7, 1, 8), (8, 1, 7)]
+
+
+def test_neighbour_counts_stay_exact_as_copies_and_edits_arrive(spark, landing, folder):
+    chance, job, rows = random.Random(0), NearDuplicates(spark, folder, max_distance=0.1), []
+    for _ in range(3):
+        starts = [chance.randrange(150) for _ in range(50)]
+        texts = [" ".join(f"w{n}" for n in range(start, start + 45)) for start in starts]
+        new = [(chance.randrange(250), text) for text in texts] + rows[:3]
+        rows += new
+        near = defaultdict(set)
+        for a, b in brute_force.neighbours(rows, 0.1):
+            near[a].add(b)
+            near[b].add(a)
+        found = _run(job, landing.deliver(*(comment(*row) for row in new)))
+        assert tuples(found) == sorted((n, len(others), min(others)) for n, others in near.items())
+
+
+def test_exact_copies_are_found_without_reading_earlier_batches(spark, landing, folder, monkeypatch):
+    job = UniqueComments(spark, folder)
+    with monkeypatch.context() as patch:
+        patch.delattr(BatchLog, "folders")
+        wait_for(job.start(landing.deliver(comment(5, "a"), comment(6, "b"))))
+        wait_for(job.start(landing.deliver(comment(1, "a"), comment(9, "a"))))
+    assert ids(job.result()) == [6]
+
+
+def test_a_long_history_stays_in_a_few_files(spark, folder):
+    history = History(BatchLog(spark, folder), "numbers", "id bigint", "id")
+    for number in range(22):
+        history.log.commit(number, partial(history.add, spark.range(number, 220, 22)))
+        assert len(history.read().inputFiles()) == (number + 1).bit_count() <= 4
+    assert ids(history.read()) == list(range(220))

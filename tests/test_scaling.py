@@ -1,14 +1,18 @@
 """What keeps the jobs fast on a cluster: narrow scans and shuffles, and hot keys that are split."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from plotveil.operators import joins, near_duplicates
+from plotveil import storage
+from plotveil.operators import graphs, joins, near_duplicates
 from plotveil.operators.similarity import search
 from plotveil.operators.similarity.token_sets import Corpus
-from plotveil.queries import activity, markup, selection, steps
+from plotveil.queries import activity, datasets, markup, selection, steps
+from plotveil.streaming.duplicates import NearDuplicates
+from tests.support.forum import comment, ids, post, tuples, write_snapshot
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +29,20 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The `plan`, `path` and `n_rows` of each scratch table that the test writes."""
+    tables, store = [], storage._store
+
+    def recording_store(rows, path):
+        table, plan = store(rows, path), rows._jdf.queryExecution().executedPlan().toString()
+        tables.append(SimpleNamespace(plan=plan, path=path, n_rows=table.count()))
+        return table
+
+    monkeypatch.setattr(storage, "_store", recording_store)
+    return tables
+
+
 def _shuffled_columns(plan):
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
@@ -47,6 +65,34 @@ def test_reports_stay_in_the_jvm_and_never_shuffle_texts(spark, odd_snapshot, ex
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|permalink", plan)
 
 
+def test_the_allowlist_applies_before_comments_are_shuffled(spark, tmp_path, configure, capsys):
+    rows = [comment(n, f"pair {n // 2}") for n in range(40_000)] + [comment(-1)]
+    rows += [comment(-2, "copied"), comment(-3, "copied", subreddit="unlisted")]
+    snapshot = write_snapshot(
+        tmp_path,
+        forum_comments=rows,
+        forum_posts=[post(n) for n in range(40_000)],
+        allowlist=[{"line_no": 1, "line": "books"}],
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    pool = selection.negative_pool(spark, snapshot)
+    pool.explain()
+    # The first nodes of the printed plan lead straight down to the scan of the comments.
+    way_down = capsys.readouterr().out.partition("FileScan")[0]
+    steps = re.findall(r"(Exchange|BroadcastHashJoin) \S*?[(\[](\w+)#", way_down)
+    assert steps == [("Exchange", "post_id"), ("Exchange", "id"), ("BroadcastHashJoin", "subreddit")]
+    assert ids(pool) == [-1]
+
+
+@pytest.mark.parametrize("query", [datasets.order_chronological, datasets.order_shuffled])
+def test_only_much_copied_rows_go_to_a_fixed_number_of_tasks(spark, odd_snapshot, stored, query):
+    query(spark, odd_snapshot)
+    plan = stored[0].plan
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    below = plan.partition("REPARTITION_BY_NUM")[2].partition("Exchange")[0]
+    assert re.search(r"Filter \(_times#\w+ > 100000\)", below)
+
+
 def test_spans_are_found_without_a_shuffle(spark, odd_snapshot, explain):
     plan = explain(markup.spoiler_spans(spark, odd_snapshot))
     assert "Exchange" not in plan and "ReadSchema: struct<id:bigint,text:string>" in plan
@@ -97,3 +143,48 @@ def test_thousands_of_filled_in_forms_take_a_few_comparisons_each(spark, monkeyp
     rows = spark.range(6000).selectExpr("id", f"concat_ws(' ', {form}, {own}) AS text")
     assert near_duplicates.near_duplicate_ids(Corpus.of(rows)).count() == 5000
     assert sum(n_compared) < 6000 * 100
+
+
+def _family(spark, size):
+    """Forms that differ in one word of 61, so that every two are near."""
+    form = "transform(sequence(1, 60), n -> 'form' || n)"
+    return spark.range(size).selectExpr("id", f"concat_ws(' ', {form}, id) AS text")
+
+
+def test_counting_a_familys_pairs_stores_rows_in_proportion_to_its_size(spark, stored):
+    totals = []
+    for size in (300, 1200):
+        counts = near_duplicates.neighbours_by_threshold(Corpus.of(_family(spark, size)), (2, 5))
+        assert tuples(counts) == [(number, 5, size - 1) for number in range(size)]
+        totals.append(sum(table.n_rows for table in stored) - sum(totals))
+    assert totals[1] < 4.1 * totals[0]
+
+
+def test_a_stream_stores_no_pairs_of_a_family(spark, stored, tmp_path):
+    rows, job = _family(spark, 400), NearDuplicates(spark, f"{tmp_path}/job")
+    rows.write.parquet(f"{tmp_path}/landing")
+    job.start(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing")).awaitTermination()
+    assert tuples(job.result()) == [(number, 399, int(number == 0)) for number in range(400)]
+    kept = spark.read.parquet(job.log.folder, recursiveFileLookup=True).count()
+    assert max(kept, *(table.n_rows for table in stored)) < 400 * 20
+
+
+def test_at_a_loose_limit_most_texts_are_settled_without_postings(spark, monkeypatch):
+    n_posted, measure = [], search.Buckets.measure
+
+    def counting_measure(postings, threshold):
+        n_posted.append(postings.count())
+        return measure(postings, threshold)
+
+    monkeypatch.setattr(search.Buckets, "measure", counting_measure)
+    # Twenty words each, drawn so that a word's frequency falls with its rank.
+    words = "transform(sequence(1, 20), n -> int(pow(5000, pmod(xxhash64(id, n), 1000) / 1000)))"
+    rows = spark.range(3000).selectExpr("id", f"concat_ws(' ', {words}) AS text")
+    assert near_duplicates.near_duplicate_ids(Corpus.of(rows), 0.95).count() == 3000
+    assert sum(n_posted) < 3000
+
+
+def test_finding_components_leaves_only_its_result_behind(spark, stored):
+    ring = spark.range(64).selectExpr("id * 27 % 64", "(id + 1) * 27 % 64")
+    assert tuples(graphs.connected_components(ring)) == [(number, 0) for number in range(64)]
+    assert [storage.exists(spark, table.path) for table in stored].count(True) == 1 < len(stored)
