@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotveil.cli.common import add_command, add_run_options, start_run, start_session
 from plotveil.plans.maintenance import CommentTable, plan_downloads
+from plotveil.plans.update import UpdateOptions, update_corpus
 from plotveil.sources import dumps, mirrors
 from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.exports import stream_exports
@@ -25,7 +26,7 @@ _JOBS_ON_COMMENTS = {
 
 
 def add_commands(commands) -> None:
-    """Add `plan-downloads`, `ingest`, `merge` and `watch`."""
+    """Add `plan-downloads`, `ingest`, `merge`, `update` and `watch`."""
     parser = add_command(commands, "plan-downloads", _plan_downloads)
     parser.add_argument("--pages", required=True, help="saved listing pages, one folder per kind")
     _add_dump_root(parser)
@@ -39,6 +40,14 @@ def add_commands(commands) -> None:
     parser.add_argument("--comments", required=True, help="folder of comment dumps")
     parser.add_argument("--table", required=True, help="folder of the table's versions")
 
+    parser = add_command(commands, "update", _update)
+    parser.add_argument("--stored-comments", required=True, help="Parquet table of earlier comments")
+    parser.add_argument("--stored-posts", required=True, help="Parquet table of earlier posts")
+    parser.add_argument("--comments", required=True, help="folder of new comment dumps")
+    parser.add_argument("--posts", required=True, help="folder of new post dumps")
+    parser.add_argument("--allowlist", required=True, help="file with one community per line")
+    add_run_options(parser)
+
     parser = add_command(commands, "watch", _watch)
     jobs = [*_JOBS_ON_COMMENTS, "positives", "delays", "near-duplicates"]
     parser.add_argument("job", choices=jobs, help="what to keep current")
@@ -82,6 +91,13 @@ def _merge(arguments: Namespace) -> None:
     CommentTable(spark, arguments.table).merge(lines).groupBy("action").count().show()
 
 
+def _update(arguments: Namespace) -> None:
+    """Write the corpus as it stands with new dumps, and the comments added and withdrawn."""
+    inputs = ("stored_comments", "stored_posts", "comments", "posts", "allowlist")
+    options = UpdateOptions(**{name: getattr(arguments, name) for name in inputs})
+    update_corpus(start_run(arguments), options).changes.groupBy("change").count().show()
+
+
 def _watch(arguments: Namespace) -> None:
     """Keep a report or an export current as files land."""
     job, *streams = _job_and_streams(start_session(arguments), arguments)

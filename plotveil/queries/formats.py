@@ -10,6 +10,7 @@ from plotveil.plans.dataset import build_dataset
 from plotveil.plans.run import Run
 from plotveil.reports.activity import community_activity, leader_names
 from plotveil.sources import replay, sinks
+from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.dumps import read_records
 from plotveil.sources.exports import read_exports
 from plotveil.sources.records import COMMENTS, POSTS, RecordKind
@@ -26,6 +27,11 @@ def scan_comments(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, folder, COMMENTS)
 
 
+def scan_allowlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The communities that the allowlist file names, once each."""
+    return read_allowlist(spark, replay.allowlist_file(Snapshot(spark, folder))).distinct()
+
+
 def scan_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The posts in the dump files, read without storing them, with their file names."""
     return _scan(spark, folder, POSTS)

@@ -3,10 +3,12 @@
 from plotveil.queries.activity_sql import community_activity, leader_cells
 from plotveil.queries.ingest_sql import DUMPED_COMMENTS, DUMPED_POSTS
 from plotveil.queries.jobs_sql import DEFAULT_EXAMPLES
-from plotveil.queries.shared_sql import EXPORTS, LABELLED_COMMENTS, month
+from plotveil.queries.shared_sql import EXPORTS, LABELLED_COMMENTS, LISTED_NAMES, month
 
 COMMENTS_BY_FILE = f"SELECT * EXCLUDE (line_id) FROM {DUMPED_COMMENTS}"
 
+LISTED_COMMUNITIES = f"SELECT name AS subreddit FROM {LISTED_NAMES}"
+
 POSTS_BY_FILE = f"SELECT * EXCLUDE (line_id) FROM {DUMPED_POSTS}"
 
 MERGED_EXPORTS = f"SELECT * EXCLUDE (export_name) FROM {EXPORTS}"

@@ -232,3 +232,31 @@ DUMPS_TO_FETCH = f"""
 SELECT kind, file_name FROM ({OFFERED_DUMPS})
 WHERE '/dumps/' || kind || '/' || file_name NOT IN (SELECT file_path FROM stored_files)
 """
+
+DAYS_COVERED = rf"""
+WITH files AS (
+    SELECT kind, stored, split_part(file_name[4:], '.', 1) AS period,
+        try_cast((period || '-01')[:10] AS DATE) AS first_day
+    FROM (
+        SELECT kind, file_name, false AS stored FROM ({OFFERED_DUMPS})
+        UNION ALL SELECT kind, file_name, true FROM ({STORED_DUMPS}) WHERE size_bytes > 0
+    )
+    WHERE file_name[:3] = if(kind = 'comments', 'RC_', 'RS_') AND first_day IS NOT NULL
+        AND regexp_full_match(file_name[4:], '\d\d\d\d-\d\d(-\d\d)?(\.(bz2|gz|xz|zst))?')
+), calendar AS (
+    SELECT strftime(unnest(generate_series(
+        date_trunc('month', min(first_day)), last_day(max(first_day)), INTERVAL 1 DAY
+    )), '%Y-%m-%d') AS day
+    FROM files
+), days AS (
+    SELECT k.kind, day, count(*) FILTER (stored) AS copies, count(period) AS n_files
+    FROM calendar CROSS JOIN (VALUES ('comments'), ('submissions')) AS k(kind)
+    LEFT JOIN files ON files.kind = k.kind AND starts_with(day, period)
+    GROUP BY ALL
+)
+SELECT kind, day[:7] AS month, count(*)::INT AS n_days,
+    (count(*) FILTER (copies > 0))::INT AS n_stored,
+    (count(*) FILTER (copies > 1))::INT AS n_doubled,
+    (count(*) FILTER (copies = 0 AND n_files > 0))::INT AS n_fetchable
+FROM days GROUP BY ALL
+"""

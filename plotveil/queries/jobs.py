@@ -13,6 +13,7 @@ from plotveil.plans.collect import (
 )
 from plotveil.plans.dataset import DatasetOptions, build_dataset, dumps_to_dataset
 from plotveil.plans.run import Run
+from plotveil.plans.update import UpdateOptions, update_corpus
 from plotveil.session import side_by_side
 from plotveil.sources import replay
 from plotveil.sources.records import COMMENTS, POSTS
@@ -95,3 +96,14 @@ def job_dumps_to_dataset(spark: SparkSession, folder: str) -> DataFrame:
     with scratch_scope(spark):
         options = _collect_options(Snapshot(spark, folder), POSITIVES, NEGATIVES)
         return dumps_to_dataset(run, options).examples
+
+
+def job_update_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The comments that the dumps add to the stored corpus, withdraw from it, or leave in it."""
+    snapshot, run = Snapshot(spark, folder), Run.temporary(spark)
+    with scratch_scope(spark):
+        new = _collect_options(snapshot, POSITIVES)
+        stored = snapshot.path("forum_comments"), snapshot.path("forum_posts")
+        update = update_corpus(run, UpdateOptions(*stored, new.comments, new.posts, new.allowlist))
+    rows = update.corpus.where("change = 'kept'").union(update.changes)
+    return rows.select("id", "text", "post_id", "subreddit", "created", "contains_spoiler", "change")

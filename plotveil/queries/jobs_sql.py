@@ -2,9 +2,15 @@
 
 from plotveil.queries.activity_sql import community_activity, leader_cells
 from plotveil.queries.datasets_sql import EXPORTS_SPLIT_BY_TIME, RANDOM_SPLIT
-from plotveil.queries.ingest_sql import DUMPED_POSTS, TYPED_COMMENTS
+from plotveil.queries.ingest_sql import DUMPED_POSTS, TYPED_COMMENTS, TYPED_POSTS
 from plotveil.queries.selection_sql import eligible, sampled_negatives
-from plotveil.queries.shared_sql import EXPORTS, plain_text, tagged_text, without_repeated_texts
+from plotveil.queries.shared_sql import (
+    EXPORTS,
+    LABELLED_COMMENTS,
+    plain_text,
+    tagged_text,
+    without_repeated_texts,
+)
 from plotveil.queries.similarity_sql import neighbours
 
 _ELIGIBLE = eligible(f"({TYPED_COMMENTS})", DUMPED_POSTS)
@@ -64,3 +70,16 @@ WITH chosen AS {_ELIGIBLE}, balanced AS (
 )
 {_default_examples("balanced")}
 """
+
+CORPUS_CHANGES = f"""
+WITH stored AS MATERIALIZED {LABELLED_COMMENTS},
+all_comments AS (FROM stored UNION ALL BY NAME {TYPED_COMMENTS}),
+all_posts AS (FROM forum_posts UNION ALL BY NAME {TYPED_POSTS}),
+either AS (
+    SELECT *, 'withdrawn' AS if_alone FROM {eligible("stored", "forum_posts")}
+    UNION ALL BY NAME SELECT *, 'added' AS if_alone FROM {eligible("all_comments", "all_posts")}
+)
+SELECT id, text, post_id, subreddit, created, contains_spoiler,
+    if(count(*) = 2, 'kept', min(if_alone)) AS change
+FROM either GROUP BY ALL
+"""

@@ -6,8 +6,46 @@ from pyspark.sql import functions as F
 from plotveil.functions.json_values import key_types
 from plotveil.functions.times import utc_month
 from plotveil.operators.joins import drop_matching, flag_matching, lookup, union_all
+from plotveil.sources.records import KINDS
 from plotveil.storage import materialize
 
+# A dump holds a month or a day. The groups are its prefix, its month, and its day with the dash.
+_DUMP_NAME = r"\A(R[CS])_(\d{4}-\d\d)(-\d\d)?(?:\.(?:bz2|gz|xz|zst))?\z"
+
+
+def _days_covered(dumps: DataFrame) -> DataFrame:
+    """Each dump once for every `day` that its `file_name` covers, if that fits its `kind`."""
+    prefix, month, day = (F.regexp_extract("file_name", _DUMP_NAME, group) for group in (1, 2, 3))
+    expected = F.coalesce(*(F.when(F.col("kind") == kind.name, kind.file_prefix) for kind in KINDS))
+    first = F.concat(month, day).try_cast("date")
+    days = F.sequence(first, F.when(day == "", F.last_day(first)).otherwise(first))
+    return dumps.where(prefix == expected).withColumn("day", F.explode(days))
+
+
+def dump_coverage(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per kind and month, how many of its days are stored, stored twice, or only on offer.
+
+    A gap loses comments, and exact deduplication wipes out those that are stored twice. Empty files
+    don't count. Every month between the first and the last has a row for both kinds.
+    """
+    dumps = offered.selectExpr("kind", "file_name", "0 AS copies").union(
+        stored.where("size_bytes > 0").selectExpr("kind", "file_name", "1")
+    )
+    days = _days_covered(dumps).groupBy("kind", "day").agg(F.sum("copies").alias("copies"))
+    days = materialize(days.select("kind", F.trunc("day", "month").alias("start"), "copies"))
+    months = days.selectExpr("explode(sequence(min(start), max(start), INTERVAL 1 MONTH)) AS start")
+    calendar = months.withColumn("kind", F.explode(F.lit([kind.name for kind in KINDS])))
+    counts = {"n_stored": "copies > 0", "n_doubled": "copies > 1", "n_fetchable": "copies = 0"}
+    return (
+        days.unionByName(calendar, allowMissingColumns=True)
+        .groupBy(
+            "kind",
+            F.expr("left(string(start), 7) AS month"),
+            F.expr("day(last_day(start)) AS n_days"),
+        )
+        .agg(*(F.expr(f"int(count_if({holds})) AS {name}") for name, holds in counts.items()))
+    )
+
 
 def dump_file_audit(parsed: DataFrame) -> DataFrame:
     """Per dump file: its lines, rejects, distinct ids, strays from other months and time range."""

@@ -37,10 +37,13 @@ class Snapshot:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """One table. With `spread`, it goes through `spread_over_cores`."""
-        reader = self.spark.read.schema(schemas.SNAPSHOT_TABLES[name])
-        rows = reader.parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(schemas.SNAPSHOT_TABLES[name]).parquet(self.path(name))
         return spread_over_cores(rows) if spread else rows
 
     def dump_lines(self, kind: RecordKind, spread: bool = True) -> DataFrame:

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes from that SQL."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -38,6 +39,7 @@ SQL_OF_QUERY = {
     jobs.job_dataset_token_temporal: jobs_sql.TAGGED_TEMPORAL_EXAMPLES,
     jobs.job_dataset_deduplicated: jobs_sql.DEDUPLICATED_EXAMPLES,
     jobs.job_dumps_to_dataset: jobs_sql.EXAMPLES_FROM_DUMPS,
+    jobs.job_update_corpus: jobs_sql.CORPUS_CHANGES,
     ingest.ingest_comments: ingest_sql.TYPED_COMMENTS,
     ingest.ingest_posts: ingest_sql.TYPED_POSTS,
     ingest.ingest_rejects: ingest_sql.REJECTED_LINES,
@@ -49,6 +51,7 @@ SQL_OF_QUERY = {
     ingest.dump_links: ingest_sql.OFFERED_DUMPS,
     ingest.landed_files: ingest_sql.STORED_DUMPS,
     ingest.missing_dumps: ingest_sql.DUMPS_TO_FETCH,
+    ingest.dump_coverage: ingest_sql.DAYS_COVERED,
     markup.spoiler_spans: markup_sql.SPANS,
     markup.label_spoilers: markup_sql.SPAN_MEASURES,
     markup.render_plain_text: markup_sql.PLAIN_TEXTS,
@@ -107,6 +110,7 @@ SQL_OF_QUERY = {
     streams.stream_near_duplicates: streams_sql.NEIGHBOUR_COUNTS,
     formats.scan_comments: formats_sql.COMMENTS_BY_FILE,
     formats.scan_posts: formats_sql.POSTS_BY_FILE,
+    formats.scan_allowlist: formats_sql.LISTED_COMMUNITIES,
     formats.union_inputs: formats_sql.MERGED_EXPORTS,
     formats.scan_exported: formats_sql.EXPORTS_WITHOUT_ROLE,
     formats.sink_jsonl: formats_sql.COMMENTS_WITH_LABEL,
@@ -149,6 +153,8 @@ def comparisons(request, spark):
 
     selected = (item.callspec.params for item in request.session.items if item.path == request.path)
     cases = [(params["query"], params["snapshot"]) for params in selected]
+    if "TEST_DATA_DIR" not in os.environ:
+        cases = [(query, snapshot) for query, snapshot in cases if snapshot != "sample_snapshot"]
     threads = ThreadPoolExecutor(4)
     yield {
         (query, snapshot): threads.submit(compare, query, request.getfixturevalue(snapshot))
@@ -159,6 +165,7 @@ def comparisons(request, spark):
 
 @pytest.mark.parametrize("snapshot", ["sample_snapshot", "odd_snapshot", "empty_snapshot"])
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(comparisons, query, snapshot):
+def test_query_matches_its_sql(request, comparisons, query, snapshot):
+    request.getfixturevalue(snapshot)
     n_rows = comparisons[query, snapshot].result()
     assert n_rows > 0 or snapshot == "empty_snapshot"
