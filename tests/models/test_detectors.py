@@ -1,6 +1,7 @@
 """The detectors, judged on examples that they haven't seen."""
 
 import random
+from itertools import groupby
 
 import pytest
 
@@ -30,6 +31,13 @@ def test_held_out_examples_are_told_apart(spark, sample_snapshot, query, label,
     assert area_under_curve(scored) >= least
 
 
+def test_every_fold_of_unseen_communities_is_told_apart(spark, sample_snapshot):
+    predictions = detection.classifier_community_transfer(spark, sample_snapshot)
+    folds = groupby(tuples(predictions, "fold", "label", "probability"), lambda row: row[0])
+    areas = [area_under_curve([row[1:] for row in rows]) for _, rows in folds]
+    assert len(areas) > 1 and min(areas) >= 0.8
+
+
 def test_the_detector_sees_neither_markup_nor_test_labels(spark):
     rows = [
         comment(n, "the hero dies" if n % 2 else "the weather", contains_spoiler=n % 2 == 1)

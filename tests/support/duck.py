@@ -7,17 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from plotveil.schemas import SNAPSHOT_TABLES
-
 
 def run_sql(sql: str, snapshot: str) -> pa.Table:
     """The result of a statement in which the snapshot's tables go by their names."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SNAPSHOT_TABLES:
-            path = Path(snapshot, f"{name}.parquet")
+        for path in Path(snapshot).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
