@@ -59,7 +59,7 @@ def _captures(
     """Each page's `capture` and `payload`, and a binary `key` that orders them completely."""
     seconds = F.coalesce(F.unix_seconds(named(date_column)), F.lit(0)) if date_column else F.lit(0)
     in_utc = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    date = F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
+    date = F.regexp_replace(in_utc.cast("string"), " (.*)", "T$1Z").alias("date")
     page_id = named(id_column).cast("long").alias("page_id")
     url = F.make_valid_utf8(named(url_column).cast("string")).alias("url")
     sortable_id = F.lpad(F.hex(F.col("capture.page_id").bitwiseXOR(-(2**63))), 16, "0")
