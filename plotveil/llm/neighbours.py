@@ -159,7 +159,8 @@ def _blocks(rows: DataFrame, n_own: Column, n_other: Column) -> DataFrame:
     """Deal a bucket's rows into `own` blocks, and copy each to every `other` block that it meets."""
     others = F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1))
     own = F.pmod(F.xxhash64("id"), n_own)
-    return rows.select("id", "vector", "bucket", own.alias("own"), others.alias("other"))
+    blocks = rows.select("id", "vector", "bucket", own, others)
+    return blocks.toDF("id", "vector", "bucket", "own", "other")
 
 
 def _compare_blocks(asking: DataFrame, stored: DataFrame, k: int, dimensions: int) -> DataFrame:
