@@ -18,11 +18,6 @@ MAX_CLASSES = 32
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def small_table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
     """A few rows as a table that the JVM reads by itself, without Python workers."""
     schema = StructType.fromDDL(fields)

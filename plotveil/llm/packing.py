@@ -15,10 +15,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotveil.llm.frames import named, shuffle_partitions, small_table, unwrap, wrap
+from plotveil.llm.frames import named, small_table, unwrap, wrap
 from plotveil.storage import materialize
 
 MAX_CAPACITY = 1 << 17
+_MIN_LANES = 256
 _PIECES_PER_LANE = 100_000
 _SLOT_FIELDS = (
     "length long, first_rank long, end_rank long, per_sequence long,"
@@ -126,7 +127,7 @@ def pack(
     slots = small_table(spark, _slots(counts, capacity), _SLOT_FIELDS)
     slots = slots.withColumnRenamed("length", "slot_length")
 
-    n_lanes = max(shuffle_partitions(spark), max(counts.values(), default=0) // _PIECES_PER_LANE)
+    n_lanes = max(_MIN_LANES, max(counts.values(), default=0) // _PIECES_PER_LANE)
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return unwrap(
         _ranked(pieces, n_lanes).join(F.broadcast(slots), fits, "left"),
