@@ -20,6 +20,8 @@ from plotveil.llm.arrays import structs
 from plotveil.llm.frames import named, sample_labelled, utf8, with_fields
 from plotveil.llm.ordinal import sigmoid
 
+# Shorter matches occur by chance, and can cost more than the bytes that they replace.
+_MIN_MATCH = 6
 _FOLDS = 3
 _NEWTON_STEPS = 100
 _RIDGE = 1e-6
@@ -41,20 +43,14 @@ class Dictionaries:
     good: bytes
     level: int
 
-    @classmethod
-    def build(cls, texts: np.ndarray, is_good: np.ndarray, size: int, level: int) -> "Dictionaries":
-        """Build both from labelled texts."""
-        bad, good = (_build_dictionary(texts[side], size) for side in (~is_good, is_good))
-        return cls(bad, good, level)
-
     def margins(self, texts: Iterable[bytes]) -> np.ndarray:
         """For each text, the bytes that the good dictionary saves over the bad one, per byte."""
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            self.level, min_match=_MIN_MATCH, write_content_size=False, write_dict_id=False
+        )
         bad, good = (
             zstandard.ZstdCompressor(
-                self.level,
-                zstandard.ZstdCompressionDict(content),
-                write_content_size=False,
-                write_dict_id=False,
+                dict_data=zstandard.ZstdCompressionDict(content), compression_params=parameters
             )
             for content in (self.bad, self.good)
         )
@@ -131,16 +127,22 @@ def fit_quality(
     if is_good.all() or not is_good.any():
         return QualityModel(Dictionaries(b"", b"", level), 0.0, prior)
 
+    # At no more than half its texts, a dictionary is as large in the folds as in the final model.
+    sides = (~is_good, is_good)
+    sizes = [min(dictionary_bytes, sum(map(len, texts[side])) // 2) for side in sides]
+
+    def dictionaries_of(seen: np.ndarray) -> Dictionaries:
+        bad, good = map(_build_dictionary, (texts[side & seen] for side in sides), sizes)
+        return Dictionaries(bad, good, level)
+
     folds = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % _FOLDS
     margins = np.zeros(len(texts))
     for fold in range(_FOLDS):
-        seen = folds != fold
-        dictionaries = Dictionaries.build(texts[seen], is_good[seen], dictionary_bytes, level)
-        margins[~seen] = dictionaries.margins(texts[~seen])
+        margins[folds == fold] = dictionaries_of(folds != fold).margins(texts[folds == fold])
     slope, intercept = _calibrate(margins, is_good)
     sampled_prior = np.log((is_good.sum() + 1) / ((~is_good).sum() + 1))
-    dictionaries = Dictionaries.build(texts, is_good, dictionary_bytes, level)
-    return QualityModel(dictionaries, slope, intercept + prior - sampled_prior)
+    everything = np.ones(len(texts), bool)
+    return QualityModel(dictionaries_of(everything), slope, intercept + prior - sampled_prior)
 
 
 def score_quality(
