@@ -5,6 +5,7 @@ See McCullagh, "Regression Models for Ordinal Data", 1980.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
@@ -12,6 +13,9 @@ _MAX_STEP = 1.0
 _RIDGE = 0.01
 _TOLERANCE = 5e-3
 _TINY = 1e-12
+_LEAPS = (0, 1, 3, 10, 30)
+# The weights, the thresholds and the scores that the weights give.
+_Fit = Sequence[np.ndarray]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -38,6 +42,15 @@ def _threshold_step(
     return np.clip(step, (cuts[k - 1] - cuts[k]) / 2, (cuts[k + 1] - cuts[k]) / 2)
 
 
+def _loss(fit: _Fit, penalties: np.ndarray, grades: np.ndarray, importance: np.ndarray) -> float:
+    weights, thresholds, scores = fit
+    if (np.diff(thresholds) <= 0).any():
+        return np.inf
+    likelihoods = grade_probabilities(scores, thresholds)[np.arange(len(grades)), grades]
+    penalty = penalties @ np.abs(weights) + _RIDGE * weights @ weights / 2
+    return penalty - importance @ np.log(likelihoods + _TINY)
+
+
 def fit_ordinal(
     features: Sequence[tuple[np.ndarray, np.ndarray]],
     penalties: np.ndarray,
@@ -53,8 +66,9 @@ def fit_ordinal(
     shares = np.cumsum(np.bincount(grades, importance))[:-1] / importance.sum()
     cuts = np.concatenate(([-np.inf], np.log(shares / (1 - shares)), [np.inf]))
     weights, scores = np.zeros(len(features)), np.zeros(len(grades))
+    loss = partial(_loss, penalties=penalties, grades=grades, importance=importance)
     for n_pass in range(max_passes):
-        before = np.concatenate((weights, cuts[1:-1]))
+        before = weights.copy(), cuts[1:-1].copy(), scores.copy()
         # Most weights stay zero, so those are revisited only now and then.
         full_pass = n_pass % 5 == 0
         for j in range(len(features)) if full_pass else np.flatnonzero(weights):
@@ -71,7 +85,11 @@ def fit_ordinal(
             scores[rows] += step * values
         for k in range(1, len(cuts) - 1):
             cuts[k] += _threshold_step(cuts, k, scores, grades, importance)
-        moved = np.abs(np.concatenate((weights, cuts[1:-1])) - before).max(initial=0)
-        if full_pass and moved < _TOLERANCE:
+
+        # Weights and thresholds have to grow together, so go further the way that this pass went.
+        after = weights, cuts[1:-1], scores
+        leaps = ([new + far * (new - old) for old, new in zip(before, after)] for far in _LEAPS)
+        weights, cuts[1:-1], scores = min(leaps, key=loss)
+        if full_pass and loss(before) - loss((weights, cuts[1:-1], scores)) < _TOLERANCE:
             break
     return weights, cuts[1:-1]

@@ -6,6 +6,7 @@ the corpus without a shuffle.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from plotveil.llm.arrays import changes, lists, offsets_of, owners_of, structs,
 from plotveil.llm.frames import sample_labelled, utf8, with_fields
 from plotveil.llm.ordinal import fit_ordinal, grade_probabilities
 from plotveil.llm.words import Vocabulary, Words
-from plotveil.storage import materialize_measuring, scratch_scope
+from plotveil.storage import materialize, scratch_scope
 
 STEM_LETTERS = 5
 
@@ -55,8 +56,8 @@ class SeverityModel:
         return grade_probabilities(scores, self.thresholds)
 
 
-def _telling_terms(examples: DataFrame, n: int, mean_grade: float, limit: int) -> pa.Table:
-    """The `limit` terms whose presence is most correlated with the grade, best first."""
+def _telling_terms(examples: DataFrame, n_of_grade: dict[int, int], limit: int) -> pa.Table:
+    """The `limit` terms that best tell the two sides of some threshold apart, best first."""
 
     @F.arrow_udf("array<long>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
@@ -69,8 +70,12 @@ def _telling_terms(examples: DataFrame, n: int, mean_grade: float, limit: int) -
             found.append(lists(counts, terms[first].view(np.int64)))
         return pa.concat_arrays(found)
 
-    uses = F.count("*")
-    strength = F.abs(F.sum("label") - uses * mean_grade) / F.sqrt(uses * (1 - uses / (n + 1)))
+    uses, n = F.count("*"), sum(n_of_grade.values())
+    surplus = F.lit(0)
+    for grade, n_up_to in zip(n_of_grade, accumulate(n_of_grade.values()), strict=True):
+        observed = F.count_if(F.col("label") <= grade)
+        surplus = F.greatest(surplus, F.abs(observed - uses * n_up_to / n))
+    strength = surplus / F.sqrt(uses * (1 - uses / (n + 1)))
     return (
         examples.select("label", F.explode_outer(distinct_terms("text")).alias("term"))
         .groupBy("term")
@@ -128,11 +133,12 @@ def fit_severity(
         sample = sample_labelled(
             documents, labels, grade_column, examples_per_grade, id_column, text_column
         )
-        examples, n, total = materialize_measuring(sample.examples, "count(1)", "sum(label)")
-        if not n:
+        examples = materialize(sample.examples)
+        n_of_grade = dict(sorted(examples.groupBy("label").count().collect()))
+        if not n_of_grade:
             nothing = np.zeros(0)
             return SeverityModel(Vocabulary(nothing.view(np.uint64)), nothing, nothing, np.zeros(1))
-        terms = _telling_terms(examples, n, total / n, max_terms)
+        terms = _telling_terms(examples, n_of_grade, max_terms)
         hashes, strengths = terms["term"].to_numpy().view(np.uint64), terms["strength"].to_numpy()
         vocabulary = Vocabulary(hashes)
         example_grades, features = _design_matrix(examples, vocabulary)
