@@ -1,13 +1,16 @@
 """Turns documents into pieces of token ids that fit a training sequence."""
 
+import codecs
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -16,7 +19,6 @@ from plotveil.llm.arrays import (
     offsets_of,
     owners_of,
     pack_bytes,
-    portions,
     ranges,
     text_portions,
     unpack_bytes,
@@ -25,10 +27,16 @@ from plotveil.llm.frames import named, utf8
 
 ID_TYPE = np.dtype("<u4")
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
-_BYTES_PER_CALL = 1 << 16
 _ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
+_MARKS = ".,;:!?"
+# Latin and Cyrillic letters in UTF-8 after at most one space, which the split pattern leaves whole.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|(?!\xc3[\x97\xb7])[\xc3-\xc8\xd0\xd1][\x80-\xbf])++")
+# A byte-level vocabulary spells the bytes that don't print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value)
+    for value in range(256)
+)
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -42,23 +50,26 @@ def _splits_at_words(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
-        and not any(mark in token["content"] for token in added for mark in " \n.,")
+        and not any(mark in token["content"] for token in added for mark in " \n" + _MARKS)
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks positions in UTF-8 bytes where the byte-level split pattern is sure to start afresh.
 
-    These are a space or line feed after anything but white space, and a full stop or comma after
-    an ASCII letter or digit. White space beyond ASCII starts with the byte C2, E1, E2 or E3.
+    These are a space or line feed after anything but white space, an ASCII letter or digit after
+    such a line feed, and a punctuation mark after an ASCII letter or digit. White space beyond
+    ASCII starts with the byte C2, E1, E2 or E3.
     """
     starts = np.zeros(len(data) + 1, bool)
     previous, current = data[:-1], data[1:]
     starts[1:-1] = ((current == ord(" ")) | (current == ord("\n"))) & (previous > ord(" "))
     starts[2:-1] &= data[:-2] != 0xC2
     starts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    stops = np.flatnonzero((current == ord(".")) | (current == ord(",")))
-    starts[stops + 1] = _ALPHANUMERIC[previous[stops]]
+    line_feeds = np.flatnonzero(starts[:-2] & (previous == ord("\n")))
+    starts[line_feeds + 1] = _ALPHANUMERIC[current[line_feeds]]
+    marks = np.flatnonzero(np.logical_or.reduce([current == mark for mark in _MARKS.encode()]))
+    starts[marks + 1] = _ALPHANUMERIC[previous[marks]]
     return starts
 
 
@@ -68,25 +79,42 @@ class Encoder:
     Texts are left whole for a tokenizer that is not known to work word by word.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = 1 << 24):
+        self._cache_bytes = cache_bytes
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        ids = list(map(self._known.get, words))
-        new = [i for i, known in enumerate(ids) if known is None]
-        for part in portions([len(words[i]) for i in new], _BYTES_PER_CALL):
-            texts = [words[i].decode(errors="replace") for i in new[part]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for i, encoding in zip(new[part], encodings, strict=True):
-                ids[i] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[i]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[i]] = ids[i]
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.large_binary())
+
+    def _ids_of(self, word: bytes) -> list[int]:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            spelling, _ = codecs.charmap_decode(word, "strict", _SPELLING)
+            return [token.id for token in self._model.tokenize(spelling)]
+        return self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        ids, ends = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += self._ids_of(word)
+            ends.append(len(ids))
+        packed = pack_bytes(np.array(ids, ID_TYPE).view(np.uint8), 4 * np.array(ends))
+        return packed.cast(pa.large_binary())
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. A full cache keeps only these."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = words.filter(rows < 0)
+        rows[rows < 0] = len(places) + np.arange(len(new_words))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._packed_ids(new_words)])
+        ids = self._known_ids.take(rows)
+        if self._known_words.nbytes > self._cache_bytes:
+            self._known_words, self._known_ids = words, ids
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +124,7 @@ class Encoder:
         starts[text_starts] = True
         word_starts = np.flatnonzero(starts)
         words = pack_bytes(data, word_starts).dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, id_starts = unpack_bytes(ids.take(words.indices))
+        ids, id_starts = unpack_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_starts[np.searchsorted(word_starts, text_starts)] // 4
 
 
@@ -134,7 +161,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(definition.value)
         for batch in batches:
-            for part in text_portions(batch["text"], 1 << 22):
+            for part in text_portions(batch["text"], 1 << 23):
                 ids, offsets = encoder.encode(batch["text"][part])
                 ids, n_ids = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 n_pieces = -(-n_ids // max_length)
