@@ -124,7 +124,7 @@ class _Builder:
         hints, top = hints_of(name, attributes), self._open[-1]
         if name in _BLOCK_KIND:
             self._run = None
-            while (outer := self._open[top.nearest_block].name) == "p" or outer in _ENDS.get(name, ()):
+            while self._open[top.nearest_block].name in ("p", *_ENDS.get(name, ())):
                 self._close_from(top.nearest_block)
                 top = self._open[-1]
             if name != "hr":

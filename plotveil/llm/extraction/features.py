@@ -6,6 +6,8 @@ from plotveil.llm.extraction.dom import Forest, Kind
 from plotveil.llm.extraction.hints import FURNITURE, LANDMARK, Hint
 
 _RICH_IN_PROSE = 0.3
+# The features from this one on describe shape and position, whatever the markup says.
+FIRST_SHAPE_FEATURE = 5 + len(FURNITURE)
 
 
 def prose_held(forest: Forest) -> np.ndarray:

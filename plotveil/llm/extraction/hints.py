@@ -47,12 +47,13 @@ _TOKENS = {
     " disclaimer copyright legal paywall",
     Hint.DISCUSSION: "comment comments commentlist reply replies respond responses discussion",
     Hint.CONTROL: "form search login signup button btn",
-    Hint.HIDDEN: "hidden",
 }
 _OF_ELEMENT, _OF_TOKEN = (
     {word: int(hint) for hint, words in table.items() for word in words.split()}
     for table in (_ELEMENTS, _TOKENS)
 )
+# Classes such as `has-sidebar` or `tag-social` say what an element has, not what it is.
+_DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING = re.compile(r"(?i)\b(?:class|id|role|itemprop|style|hidden)\b")
@@ -62,8 +63,9 @@ _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 @functools.lru_cache(maxsize=1 << 14)
 def _token_hints(value: str) -> int:
-    hints = 0
-    for word in _WORD.findall(value):
+    names = [name for name in value.strip("'\"").split() if not name.startswith(_DESCRIPTIVE)]
+    hints = Hint.HIDDEN.value if "hidden" in names else 0
+    for word in _WORD.findall(" ".join(names)):
         hints |= _OF_TOKEN.get(word.lower(), 0)
     return hints
 
@@ -75,7 +77,8 @@ def hints_of(name: str, attributes: str) -> int:
         return hints
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
-        if key in ("class", "id", "role", "itemprop"):
+        # The id of a heading is usually made of its own words.
+        if key in ("class", "role", "itemprop") or (key == "id" and not name[-1].isdigit()):
             hints |= _token_hints(value)
         elif (
             key == "hidden"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plotveil.llm.arrays import lists, text_portions
 from plotveil.llm.extraction.boosting import BoostedTrees, fit_trees
 from plotveil.llm.extraction.dom import Forest, Kind
-from plotveil.llm.extraction.features import node_features
+from plotveil.llm.extraction.features import FIRST_SHAPE_FEATURE, landmark_rank, node_features
 from plotveil.llm.extraction.hints import FURNITURE, LANDMARK, Hint
 from plotveil.llm.extraction.labels import known_main_text, marked_main_text
 from plotveil.llm.frames import named, unwrap, utf8, wrap
@@ -23,6 +23,8 @@ from plotveil.llm.frames import named, unwrap, utf8, wrap
 # Each training page is also shown without its landmarks and without any hints, at a lower weight.
 # That teaches the trees to find the article on pages whose markup doesn't give it away.
 _VIEWS = {LANDMARK | FURNITURE: 4.0, FURNITURE: 1.0, Hint.HIDDEN: 1.0}
+_SHAPE_SWAPS = 2
+_EXAMPLE = ["features", "holds_main_text", "weight"]
 
 
 def _decoded(texts: pa.Array) -> list[str]:
@@ -39,15 +41,24 @@ def _examples(pages: pa.RecordBatch, nodes_per_page: int) -> Iterator[pa.RecordB
     root = forest.roots[forest.page]
     place, size = np.arange(len(forest)) - root, forest.end[root] - root
     chosen = np.flatnonzero(place * nodes_per_page % size < nodes_per_page)
+    holds_main_text = forest.subtree_sum(is_main) > 0
+
+    def examples(features: np.ndarray, nodes: np.ndarray, weight: float) -> pa.RecordBatch:
+        rows = lists(np.full(len(nodes), len(features)), features[:, nodes].T.ravel())
+        return pa.record_batch([rows, holds_main_text[nodes], weight * trust[nodes]], _EXAMPLE)
+
     for visible, weight in _VIEWS.items():
-        features = node_features(forest, visible)[:, chosen]
-        yield pa.record_batch(
-            {
-                "features": lists(np.full(len(chosen), len(features)), features.T.ravel()),
-                "holds_main_text": forest.subtree_sum(is_main)[chosen] > 0,
-                "weight": weight * trust[chosen],
-            }
-        )
+        yield examples(node_features(forest, visible), chosen, weight)
+
+    # Where the markup is explicit, nodes are also shown with the shapes of other nodes of their
+    # page. So the trees don't drop a list in an article just because all lists so far were menus.
+    features, shape = node_features(forest), slice(FIRST_SHAPE_FEATURE, None)
+    explicit = forest.page_max(landmark_rank(forest.hints)) > 1
+    is_furniture = forest.hints & FURNITURE != 0
+    explicit |= is_furniture[forest.nearest(is_furniture)] & ~holds_main_text
+    for _ in range(_SHAPE_SWAPS):
+        features[shape] = features[shape, root + (place + size // (_SHAPE_SWAPS + 1)) % size]
+        yield examples(features, chosen[explicit[chosen]], 1.0)
 
 
 def fit_extractor(

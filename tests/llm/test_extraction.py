@@ -21,7 +21,7 @@ from tests.llm.support import kept_their_columns, plan_of, prose, with_clashing_
 # How three kinds of sites mark the article, the menu, the sidebar, the comments and the footer.
 MARKUP = {
     "elements": ["article", "nav", "aside", 'section id="comments"', "footer"],
-    "classes": [f'div class="{name}"' for name in ("post", "topMenu", "side-bar", "replies", "foot")],
+    "classes": [f'div class="{name}"' for name in "post topMenu side-bar replies foot".split()],
     "none": ["div"] * 5,
 }
 
@@ -39,8 +39,10 @@ def page(chance, markup):
     title, texts = prose(chance, 5), paragraphs(chance.randint(4, 9), 20, 120)
     body = [f"<p>{text}</p>" for text in texts]
     if markup != "none":
-        body.insert(chance.randrange(len(body)), f'<div class="ad"><p>{prose(chance, 30)}</p></div>')
-    comments = "".join(f"<div><p>{text}</p></div>" for text in paragraphs(chance.randint(0, 5), 3, 40))
+        advert = f'<div class="ad"><p>{prose(chance, 30)}</p></div>'
+        body.insert(chance.randrange(len(body)), advert)
+    replies = paragraphs(chance.randint(0, 5), 3, 40)
+    comments = "".join(f"<div><p>{text}</p></div>" for text in replies)
     contents = [f"<h1>{title}</h1>{''.join(body)}", links(), links(), comments, prose(chance, 8)]
     article, menu, side, comments, footer = (
         f"<{tag}>{content}</{tag.split()[0]}>" for tag, content in zip(MARKUP[markup], contents)
@@ -117,6 +119,16 @@ def test_unseen_pages_are_extracted_exactly_even_without_hints(spark, model, mar
     assert exact_share(pages(spark, 1, 100, [markup]), model) >= share
 
 
+def test_explicit_markup_outweighs_shapes_that_training_never_showed(model):
+    long = prose(random.Random(5), 400)
+    article = (
+        '<article class="post has-comments"><h2 id="related-work">A</h2><ul><li>b<li>c</ul>'
+        '<table><tr><td><a href="/">d</a></table><p>e <button>Share</button> f<p hidden>g</article>'
+    )
+    others = f'<aside><p>{long}</aside><article class="comment"><p>{long}</article>'
+    assert main_texts([article + others], model) == ["A\nb\nc\nd\ne f"]
+
+
 def test_known_answers_can_replace_the_markup_as_labels(spark):
     model = fit_extractor(pages(spark, 2, 100, ["none"]), answer_column="answer", sample_pages=60)
     assert exact_share(pages(spark, 3, 100, ["none"]), model) >= 0.95
