@@ -51,7 +51,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token `ids`, its `sequence_id` and its `offset` there."""
+    """Each piece of each document with its token `ids`, `sequence_id` and `offset` there."""
     ship_library(spark)
     return pack(training_pieces(docs), SEQUENCE_LENGTH)
 

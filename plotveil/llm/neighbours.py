@@ -156,7 +156,7 @@ def _in_buckets(rows: DataFrame, hashing: CrossPolytope, n_probes: int) -> DataF
 
 
 def _blocks(rows: DataFrame, n_own: Column, n_other: Column) -> DataFrame:
-    """Deal a bucket's rows into `own` blocks, and copy each to every `other` block that it meets."""
+    """Deal a bucket's rows into `own` blocks, and copy each to every `other` block it meets."""
     others = F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1))
     own = F.pmod(F.xxhash64("id"), n_own)
     blocks = rows.select("id", "vector", "bucket", own, others)
@@ -164,7 +164,8 @@ def _blocks(rows: DataFrame, n_own: Column, n_other: Column) -> DataFrame:
 
 
 def _compare_blocks(asking: DataFrame, stored: DataFrame, k: int, dimensions: int) -> DataFrame:
-    pairs = asking.groupBy("bucket", "own", "other").cogroup(stored.groupBy("bucket", "other", "own"))
+    candidates = stored.groupBy("bucket", "other", "own")
+    pairs = asking.groupBy("bucket", "own", "other").cogroup(candidates)
     return _top(pairs.applyInArrow(lambda a, b: _rerank(a, b, k, dimensions), _FOUND_FIELDS), k)
 
 
@@ -189,8 +190,9 @@ def nearest_neighbours(
     asking = _in_buckets(queries.rows, hashing, hashing.n_probes)
     stored = _in_buckets(vectors.rows, hashing, 1)
     n_blocks = F.ceil(F.count("*") / block_rows)
-    sizes = asking.groupBy("bucket").agg(n_blocks.alias("n_asking"))
-    sizes = materialize(sizes.join(stored.groupBy("bucket").agg(n_blocks.alias("n_stored")), "bucket"))
+    asked = asking.groupBy("bucket").agg(n_blocks.alias("n_asking"))
+    filled = stored.groupBy("bucket").agg(n_blocks.alias("n_stored"))
+    sizes = materialize(asked.join(filled, "bucket"))
     found = _compare_blocks(
         _blocks(lookup(asking, sizes, "bucket"), F.col("n_asking"), F.col("n_stored")),
         _blocks(lookup(stored, sizes, "bucket"), F.col("n_stored"), F.col("n_asking")),

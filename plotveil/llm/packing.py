@@ -109,9 +109,9 @@ def pack(
     """Add each piece's `sequence_id` and its `offset` there; both count from 0 without gaps.
 
     No sequence holds more than `capacity`. Equally long pieces are placed by `key_columns`, so the
-    result doesn't depend on the partitioning; pieces that tie there too, such as repeated rows, each
-    get a place, in either order. A piece whose length is null, below 1 or above the capacity gets
-    nulls. Columns with the new names are replaced, and an empty table gives an empty one.
+    result doesn't depend on the partitioning; pieces that tie there too, such as repeated rows,
+    each get a place, in either order. A piece whose length is null, below 1 or above the capacity
+    gets nulls. Columns with the new names are replaced, and an empty table gives an empty one.
     """
     if not 0 < capacity <= MAX_CAPACITY:
         raise ValueError(f"the capacity must be between 1 and {MAX_CAPACITY}")

@@ -100,7 +100,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's article as plain text, by a model that learns from the pages' own markup."""
     pages = table(spark, folder, "pages")
     extracted = extract_main_text(spread_over_cores(pages), fit_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return (
         find_leaks(_documents(spark, folder), index)
         .withColumn("plainest", F.array_max(by_score)["leak"])
-        .selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "plainest.*")
+        .withColumn("n_items", F.size("leaks"))
+        .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "plainest.*")
     )
 
 

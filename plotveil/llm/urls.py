@@ -66,8 +66,8 @@ def resolve(base: Column, reference: Column) -> Column:
     )
 
     def tidy(url: Column) -> Column:
-        rest = F.regexp_extract(url, r"(?s)[?#].*", 0)
-        tidied = F.concat(F.regexp_extract(url, _ORIGIN, 0), _without_dot_segments(path_of(url)), rest)
+        start, rest = F.regexp_extract(url, _ORIGIN, 0), F.regexp_extract(url, r"(?s)[?#].*", 0)
+        tidied = F.concat(start, _without_dot_segments(path_of(url)), rest)
         return F.when(url.rlike(_ORIGIN), tidied).otherwise(url)
 
     return bind(F.concat(prefix, reference), tidy)

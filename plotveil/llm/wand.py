@@ -37,7 +37,7 @@ class InvertedIndex:
         return terms * (self._past_all + 1) + entries
 
     def _block_bounds(self, terms: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each term, the most it can add to the pivot, and the first entry beyond that bound."""
+        """For each term, the most it can add to the pivot, and the first entry past that bound."""
         blocks = np.searchsorted(self._block_keys, self._key(terms, pivots))
         last = self._block_last.take(blocks, mode="clip")
         reaches = (blocks < len(self._block_keys)) & (last < self._offsets[terms + 1])

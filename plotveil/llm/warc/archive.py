@@ -64,8 +64,9 @@ def _captures(
     url = F.make_valid_utf8(named(url_column).cast("string")).alias("url")
     sortable_id = F.lpad(F.hex(F.col("capture.page_id").bitwiseXOR(-(2**63))), 16, "0")
     key = F.concat_ws("\0", "capture.url", sortable_id, "capture.date", "digest")
+    capture = F.struct(page_id, url, date).alias("capture")
     return (
-        pages.select(F.struct(page_id, url, date).alias("capture"), utf8(html_column).alias("payload"))
+        pages.select(capture, utf8(html_column).alias("payload"))
         .withColumn("digest", F.sha1("payload"))
         .withColumn("key", key.cast("binary"))
     )
@@ -75,7 +76,8 @@ def _shard_of_key(index: DataFrame, n_bytes: int, n_shards: int) -> Column:
     """The number of the range that `key` lies in. The ranges hold about equally many bytes."""
     draw = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52
     chance = (F.col("size") + _HEADER_BYTES) * (_SAMPLES_PER_SHARD * n_shards / max(n_bytes, 1))
-    sample = sorted(row.key for row in index.where(draw < chance).select("key").distinct().collect())
+    drawn = index.where(draw < chance).select("key").distinct()
+    sample = sorted(row.key for row in drawn.collect())
     borders = [sample[len(sample) * shard // n_shards] for shard in range(1, n_shards) if sample]
 
     @F.arrow_udf("int")
@@ -88,8 +90,8 @@ def _shard_of_key(index: DataFrame, n_bytes: int, n_shards: int) -> Column:
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """The `key` of each capture that isn't the greatest of its payload, and that `original`."""
     index = index.where(F.col("size") >= min_bytes)
-    originals = index.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("n"))
-    repeated = lookup(index, originals.where("n > 1"), "digest")
+    payloads = index.groupBy("digest").agg(F.max("capture"), F.count("*"))
+    repeated = lookup(index, payloads.toDF("digest", "original", "n").where("n > 1"), "digest")
     return repeated.where("capture != original").select("key", "original")
 
 

@@ -53,7 +53,7 @@ class _OpenFile:
             self._file_system.move(self._temporary, f"{self._folder}/{name}")
         else:
             self._file_system.delete_file(self._temporary)
-        return {"file": name, "n_records": self.n_records, "n_bytes": self.n_bytes, "sha256": sha256}
+        return dict(file=name, n_records=self.n_records, n_bytes=self.n_bytes, sha256=sha256)
 
 
 def write_shard(

@@ -99,7 +99,8 @@ def read_record(record: bytes) -> dict | None:
     """The fields of a `page_record`, after checking its lengths and digests; None for others."""
     headers, rest = _split_message(record)
     block = rest.removesuffix(_BLANK_LINE)
-    if len(block) != int(headers["Content-Length"]) or digest(block) != headers["WARC-Block-Digest"]:
+    stated = int(headers["Content-Length"]), headers["WARC-Block-Digest"]
+    if (len(block), digest(block)) != stated:
         raise CorruptArchive(f"the block of {headers['WARC-Record-ID']} is damaged")
     if (record_type := headers["WARC-Type"]) not in ("response", "revisit"):
         return None

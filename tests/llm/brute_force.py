@@ -36,7 +36,8 @@ def cut_repeats(texts, min_length):
             if (window := data[start : start + min_length]) in seen:
                 gone[start : start + min_length] = b"\1" * min_length
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(data)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results.append((kept, [(run[0], len(run)) for run in runs]))
     return results

@@ -81,10 +81,8 @@ def test_the_score_is_bm25_as_a_share_of_the_items_own(spark):
     def bm25(query):
         holders = {term: sum(term in own for own in terms) for term in query}
         damping = K1 * (1 - B + B * terms[0].total() / average)
-        return sum(
-            math.log(1 + (3 - n + 0.5) / (n + 0.5)) * terms[0][t] * (K1 + 1) / (terms[0][t] + damping)
-            for t, n in holders.items()
-        )
+        rarity = {term: math.log(1 + (3 - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+        return sum(rarity[t] * terms[0][t] * (K1 + 1) / (terms[0][t] + damping) for t in query)
 
     index = index_benchmark(benchmark(spark, enumerate(items)))
     (leak,) = find_leaks(documents(spark, ["a b c d"]), index).first().leaks
@@ -99,7 +97,7 @@ def test_an_answer_alone_is_no_leak(spark):
     ending = " ".join(question.split()[-12:])
     texts = [f"{question} is {answer}", question, answer, f"{ending} {answer}", ending]
     rows = sorted(find_leaks(documents(spark, texts), index).collect())
-    overlaps = [[(leak.question_overlap, leak.answer_overlap) for leak in row.leaks] for row in rows]
+    overlaps = [[(hit.question_overlap, hit.answer_overlap) for hit in row.leaks] for row in rows]
     assert overlaps == [[(1, 1)], [(1, 0)], [], [(0.4, 1)], []]
 
 
@@ -107,7 +105,8 @@ def test_a_sharded_index_finds_the_same(spark, index):
     table = documents(spark, [*ITEMS, " ".join(ITEMS), ITEMS[0], None, ITEMS[2][:150]])
     sharded = index_benchmark(benchmark(spark, enumerate(ITEMS)), shard_words=150)
     assert sharded.n_shards == 4
-    assert sorted(find_leaks(table, sharded).collect()) == sorted(find_leaks(table, index).collect())
+    in_shards, at_once = (sorted(find_leaks(table, own).collect()) for own in (sharded, index))
+    assert in_shards == at_once
 
 
 def test_odd_rows_and_items(spark):

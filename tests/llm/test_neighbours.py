@@ -44,7 +44,8 @@ def test_recall_is_high_for_clustered_and_for_scattered_vectors(spark, spread, p
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(60, 24)).repeat(50, axis=0) + chance.normal(0, spread, (3000, 24))
     vectors = dict(enumerate((matrix * chance.uniform(0.8, 1.2, (3000, 1))).tolist()))
-    corpus, queries = stored(spark, vectors.items()), stored(spark, vectors.items(), "vec_id % 9 = 0")
+    corpus = stored(spark, vectors.items())
+    queries = stored(spark, vectors.items(), "vec_id % 9 = 0")
     hashing = fit_hashing(corpus, 10)
     found = nearest_neighbours(corpus, queries, hashing, 10)
     lists, truth = lists_of(found), brute_force.nearest(vectors, range(0, 3000, 9), 10)
@@ -66,7 +67,8 @@ def test_a_crowd_of_equal_vectors_is_searched_in_blocks_with_ties_by_id(spark):
 
 def test_odd_vectors_take_no_part_and_short_lists_hold_all_candidates(spark):
     nan, inf = float("nan"), float("inf")
-    odd = [(4, None), (5, []), (6, [0, 0]), (7, [1, None]), (8, [nan, 1]), (9, [1, -inf]), (None, [1, 1])]
+    odd = [(4, None), (5, []), (6, [0, 0]), (7, [1, None]), (8, [nan, 1]), (9, [1, -inf])]
+    odd.append((None, [1, 1]))
     corpus = stored(spark, [(1, [1, 0]), (1, [1, 0]), (2, [-1]), (3, [0, 1]), (3, [2, 1]), *odd])
     for hashing in (fit_hashing(corpus, 20), CrossPolytope(2, n_tables=1, n_probes=1)):
         found = nearest_neighbours(corpus, corpus, hashing, 20)

@@ -35,8 +35,8 @@ def sequence_lengths(rows):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("cache_bytes", [2000, 1 << 24])
 def test_cached_words_give_the_tokenizers_own_ids(tokenizer_folder, name, cache_bytes):
-    pieces = [*"ab1 \n\t\r.,!?'\0é×ßя҂语😀\x1c\x85\u00a0\u2003\u2028\u3000", "  ", "\n\n", " the", "'s"]
-    pieces += ["ll", "...", "<|endoftext|>", "Ā", "e\u0301"]
+    pieces = [*"ab1 \n\t\r.,!?'\0é×ßя҂语😀\x1c\x85\u00a0\u2003\u2028\u3000", "  ", "\n\n"]
+    pieces += [" the", "'s", "ll", "...", "<|endoftext|>", "Ā", "e\u0301"]
     definition = Path(tokenizer_folder, name).read_text()
     chance, tokenizer = random.Random(0), Tokenizer.from_str(definition)
     encoder = Encoder(definition, cache_bytes)

@@ -1,16 +1,17 @@
 """The ready-made queries on the sample corpus, each against an independent computation."""
 
-import hashlib
 import html
 import re
 import zlib
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from plotveil.llm import queries, queries_sql
+from plotveil.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import read_rows
 from tests.llm.test_packing import sequence_lengths
@@ -20,7 +21,8 @@ from tests.support.forum import tuples
 
 @pytest.fixture(scope="module")
 def texts(sample_corpus):
-    return dict(sorted((row["doc_id"], row["text"]) for row in read_rows(sample_corpus, "documents")))
+    rows = read_rows(sample_corpus, "documents")
+    return dict(sorted((row["doc_id"], row["text"]) for row in rows))
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +75,7 @@ def test_the_main_text_is_that_of_the_article_element(spark, sample_corpus):
 def test_repeats_are_removed_as_by_remembering_every_window(spark, sample_corpus, texts):
     cuts = brute_force.cut_repeats(texts.values(), 100)
     assert tuples(queries.repeat_removal(spark, sample_corpus)) == [
-        (n, len(text.encode()), sum(k for _, k in runs), len(runs), hashlib.sha256(kept).hexdigest())
+        (n, len(text.encode()), sum(k for _, k in runs), len(runs), sha256(kept).hexdigest())
         for (n, text), (kept, runs) in zip(texts.items(), cuts, strict=True)
     ]
 
@@ -106,7 +108,8 @@ def test_simhash_groups_are_those_of_all_pairs(spark, sample_corpus, texts):
 
 def test_all_tokens_are_packed_with_little_slack(spark, sample_corpus, texts, tokenizer_folder):
     tokenizer = Tokenizer.from_file(f"{tokenizer_folder}/{queries.TOKENIZER_FILE}")
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.values())
+    ids = {n: [*encoding.ids, 2] for n, encoding in zip(texts, encodings, strict=True)}
     rows, covered = sorted(queries.packed_pieces(spark, sample_corpus).collect()), defaultdict(int)
     for row in rows:
         own = np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4")
@@ -115,3 +118,8 @@ def test_all_tokens_are_packed_with_little_slack(spark, sample_corpus, texts, to
     filled = sequence_lengths(rows)
     assert covered == {n: len(own) for n, own in ids.items()}
     assert max(filled) <= 1024 and np.mean(filled) > 0.99 * 1024
+
+
+def test_the_command_writes_a_querys_result(spark, sample_corpus, texts, tmp_path):
+    main(["benchmark_leaks", "--tables", sample_corpus, "--output", f"{tmp_path}/leaks"])
+    assert spark.read.parquet(f"{tmp_path}/leaks").count() == len(texts)

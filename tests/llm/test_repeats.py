@@ -57,7 +57,8 @@ def test_the_interval_tree_yields_exactly_the_maximal_repeats(seed):
 def test_fragments_hold_each_window_once_and_equal_windows_under_one_anchor(min_length):
     texts = [(text or "").encode() for text in repetitive_texts() * 2]
     anchors, places = defaultdict(set), []
-    for i, start, n, anchor, repeats in zip(*cut_fragments(*unpack_bytes(pa.array(texts)), min_length)):
+    fragments = cut_fragments(*unpack_bytes(pa.array(texts)), min_length)
+    for i, start, n, anchor, repeats in zip(*fragments):
         windows = {texts[i][s : s + min_length] for s in range(start, start + n)}
         assert n <= MAX_WINDOWS and (repeats or len(windows) == n)
         places += [(i, s) for s in range(start, start + n)]
@@ -117,7 +118,8 @@ def test_nested_groups_list_every_occurrence_of_their_string(spark):
 
 def test_odd_rows_keep_their_columns_and_whole_characters(spark):
     passage = prose(random.Random(4), 40)
-    pairs = [(5, f"é{passage}ä"), (5, f"é{passage}ä"), (6, f"©{passage}ö"), (None, passage), (7, None)]
+    pairs = [(5, f"é{passage}ä"), (5, f"é{passage}ä"), (6, f"©{passage}ö")]
+    pairs += [(None, passage), (7, None)]
     table = with_clashing_columns(documents(spark, pairs))
     cut = remove_repeats(table)
     rows = cut.collect()

@@ -27,7 +27,7 @@ def test_the_longest_fitting_rule_wins(spark):
     chance = random.Random(0)
     hosts = ["a", "b", "a.b", "b.a", "a.a.b", "ab", "é.b"]
     paths = ["", "/", "/a", "/a/", "/ab", "/a/b/", "/É"]
-    rules = [(chance.choice(["allow", "block"]), *map(chance.choice, (hosts, paths))) for _ in range(30)]
+    rules = [tuple(map(chance.choice, (["allow", "block"], hosts, paths))) for _ in range(30)]
     pieces = ["a", "b", "A", ".", ".", ".b", "/", "/a", "É", "é", "?", "#", "://", ":80", "\n"]
     urls = ["x://" + "".join(chance.choices(pieces, k=chance.randint(0, 8))) for _ in range(3000)]
     urls += [None, "", "a.b/a", "x://" + "a." * 50_000 + "b/a" + "/" * 100_000]

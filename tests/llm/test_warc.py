@@ -70,7 +70,7 @@ def test_the_bytes_do_not_depend_on_order_or_partitioning(spark, tmp_path, confi
     assert files_in(tmp_path / "one") == files_in(tmp_path / "another one")
 
 
-def test_a_stopped_job_leaves_no_archive_and_its_rerun_doubles_nothing(spark, tmp_path, monkeypatch):
+def test_a_stopped_job_shows_nothing_and_its_rerun_doubles_nothing(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -120,7 +120,8 @@ def test_odd_rows_each_get_a_record(spark, tmp_path):
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
-    rows = [(1, "a", "tiny"), (2, "b", "tiny"), (2, "b", "tiny"), (3, "c", "large"), (4, "d", "large")]
+    rows = [(1, "a", "tiny"), (2, "b", "tiny"), (2, "b", "tiny")]
+    rows += [(3, "c", "large"), (4, "d", "large")]
     write_archive(pages(spark, rows), str(tmp_path), ArchiveLayout(min_revisit_bytes=5))
     records = sorted(read_archive(spark, str(tmp_path)).collect())
     assert [record.refers_to for record in records] == [None, None, None, 4, None]
