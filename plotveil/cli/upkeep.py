@@ -41,8 +41,8 @@ def add_commands(commands) -> None:
     parser.add_argument("--table", required=True, help="folder of the table's versions")
 
     parser = add_command(commands, "update", _update)
-    parser.add_argument("--stored-comments", required=True, help="Parquet table of earlier comments")
-    parser.add_argument("--stored-posts", required=True, help="Parquet table of earlier posts")
+    parser.add_argument("--stored-comments", required=True, help="table of earlier comments")
+    parser.add_argument("--stored-posts", required=True, help="table of earlier posts")
     parser.add_argument("--comments", required=True, help="folder of new comment dumps")
     parser.add_argument("--posts", required=True, help="folder of new post dumps")
     parser.add_argument("--allowlist", required=True, help="file with one community per line")

@@ -30,14 +30,15 @@ _STAND_INS = {
 _CODE = r"(?<ticks>`++)(?:[^`<\n]++|\n(?![ \t\r]*+\n)|(?!\k<ticks>(?!`))`++)++\k<ticks>(?!`)"
 _ESCAPED = r"\\[*_^`\[\]()\\]"
 # Only web, mail and relative addresses become links, so that no script can hide in one.
-_SAFE = r"(?=(?i:https?|mailto):|[^:\s/?#()\[]*+(?!:))"
+_SCHEME = "(?i:https?|mailto):"
+_SAFE = rf"(?={_SCHEME}|[^:\s/?#()\[]*+(?!:))"
 # Parentheses in an address are escaped, or come in pairs with none between them.
 _ADDRESS = rf"{_SAFE}(?:[^\s()<\\]++|\\[()]?+|\([^\s()<]*+\))*+"
 _TITLE = r'(?: ++"([^"<\n]*+)")?'
 _LINK_TARGET = rf"\]\(({_ADDRESS}){_TITLE}\)"
 _LABEL = r"[^\[\]<`\n]*+"
 _IMAGE = rf"!\[{_LABEL}{_LINK_TARGET}"
-_AUTOLINK = rf"&lt;((?i:https?|mailto):(?:[^\s<&{TYPED_GREATER_THAN}]++|&amp;)++){TYPED_GREATER_THAN}"
+_AUTOLINK = rf"&lt;({_SCHEME}(?:[^\s<&{TYPED_GREATER_THAN}]++|&amp;)++){TYPED_GREATER_THAN}"
 _LITERAL_OR_TEXT = (
     rf"{_CODE}|{_ESCAPED}|{_LINK_TARGET}|{_IMAGE}|{_AUTOLINK}"
     r"|`++|(?s:.)(?:[^`\\\]!&]++|!(?!\[)|&(?!lt;))*+"
@@ -135,6 +136,7 @@ def _literal_or_text(piece: Column) -> Column:
     code = wrapped("<code>", _shield(F.trim(F.btrim(piece, F.lit("`")))), "</code>")
     address = _attribute_value(F.regexp_replace(part(_LINK_TARGET), r"\\([()])", "$1"))
     title = wrapped('"', _shield(F.nullif(part(_LINK_TARGET, 2), F.lit(""))), '"')
+    target = wrapped("](", F.concat_ws(" ", address, title), ")")
     image = F.concat_ws(
         " ",
         wrapped('<img alt="', _attribute_value(part(rf"\A!\[({_LABEL})")), '"'),
@@ -146,7 +148,7 @@ def _literal_or_text(piece: Column) -> Column:
     return (
         F.when(piece.rlike(rf"\A{_CODE}"), code)
         .when(piece.rlike(rf"\A{_ESCAPED}"), _shield(F.substring(piece, 2, 1)))
-        .when(piece.rlike(rf"\A{_LINK_TARGET}"), wrapped("](", F.concat_ws(" ", address, title), ")"))
+        .when(piece.rlike(rf"\A{_LINK_TARGET}"), target)
         .when(piece.rlike(rf"\A{_IMAGE}"), image)
         .when(piece.rlike(rf"\A{_AUTOLINK}"), autolink)
         .otherwise(piece)
@@ -161,7 +163,8 @@ def markdown_to_html(markdown: Column | str) -> Column:
     html = F.array_join(F.transform(spoilers.spans_and_gaps(text), _span_or_text), "")
     html = rewrite_pieces(bind(html, _with_references_inlined), _LITERAL_OR_TEXT, _literal_or_text)
     html = rewrite_in_order(render_blocks(html, _shield), _INLINE_REWRITES)
-    for shielded, character in (*zip(_SHIELDED, _SYNTAX, strict=True), (TYPED_GREATER_THAN, "&gt;")):
+    html = replace(html, TYPED_GREATER_THAN, "&gt;")
+    for shielded, character in zip(_SHIELDED, _SYNTAX, strict=True):
         html = replace(html, shielded, character)
     for typed, stand_in in reversed(_STAND_INS.items()):
         html = replace(html, stand_in, typed)

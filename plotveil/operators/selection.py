@@ -82,7 +82,9 @@ def under_posts(comments: DataFrame, post_ids: DataFrame) -> DataFrame:
     return keep_matching(comments, post_ids.select(F.col("id").alias("post_id")), "post_id")
 
 
-def candidates(comments: DataFrame, allowlist: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def candidates(
+    comments: DataFrame, allowlist: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The labelled comments that pass those rules for their class that need no shuffle."""
     good_enough = F.col("contains_spoiler") | all_of(rules.quality().values())
     return keep_matching(comments.where(rules.by_person() & good_enough), allowlist, "subreddit")

@@ -33,7 +33,7 @@ CROWDED_ABOVE = 32
 
 TILE_SIDE = 1024
 
-# A bucket with more comparisons per token of its sets is dense: the tokens are cheap to bring along.
+# A bucket with more comparisons per token of its sets is dense, and worth bringing the tokens to.
 DENSE_ABOVE = 2
 
 # This many comparisons take less time than arranging to avoid them would.
@@ -89,7 +89,8 @@ class Buckets:
             no_load = (f"NULL AS {name}" for name in ("work", *_GRID))
             return self.postings.selectExpr("*", *no_load, "false AS in_main", "false AS dense")
         loads = self.loads.select("bucket", "min_size", "main_family", "work", *_GRID)
-        dense = f"(work > {DENSE_ABOVE} * min_size * (main_columns + other_columns)) IS TRUE AS dense"
+        n_tokens = "min_size * (main_columns + other_columns)"
+        dense = f"(work > {DENSE_ABOVE} * {n_tokens}) IS TRUE AS dense"
         return (
             lookup(self.postings, loads, "bucket", "left")
             .where(f"work IS NULL OR work > 0 AND {self._has_a_chance()}")
@@ -169,7 +170,7 @@ def may_be_near(threshold: Threshold) -> str:
 
 
 def meetings(placed: DataFrame, threshold: Threshold) -> DataFrame:
-    """The postings `a` and `b` of one bucket that positions, sizes and sketches allow to be near."""
+    """The postings `a` and `b` of one bucket that positions, sizes and sketches allow."""
     needed = threshold.min_overlap("a.size", "b.size")
     condition = f"""
         a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column

@@ -44,7 +44,7 @@ class Banding:
 
     @classmethod
     def of(cls, width: int, max_distance: float, miss_rate: float, seed: int) -> "Banding":
-        """The fewest bands of a width that miss a pair right on the limit at most at `miss_rate`."""
+        """The fewest such bands that miss a pair right on the limit at most at `miss_rate`."""
         band_differs = 1 - (1 - max_distance) ** width
         return cls(math.ceil(math.log(miss_rate) / math.log(band_differs)), width, seed)
 

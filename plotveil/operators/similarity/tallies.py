@@ -18,7 +18,7 @@ from plotveil.storage import materialize
 
 @dataclass(frozen=True)
 class Tally:
-    """The `listed` pairs `set_a`, `set_b`, and the `summed` holders of each `set_id`'s other ones."""
+    """The `listed` pairs `set_a`, `set_b`, and the `summed` holders of a `set_id`'s others."""
 
     listed: DataFrame
     summed: DataFrame
@@ -33,12 +33,12 @@ def holders(members: DataFrame, is_new: str = "true") -> DataFrame:
 
 
 def tally(sets: DataFrame, threshold: Threshold, level: str = "0") -> Tally:
-    """Search sets that have `holders`. A pair's `level` is an expression of `shared` and `total`."""
-    directions = "stack(2, set_a, set_b, holders_b, set_b, set_a, holders_a) AS (set_id, other, near)"
+    """Search sets that have `holders`. A pair's `level` is SQL over `shared` and `total`."""
+    directions = "stack(2, set_a, set_b, holders_b, set_b, set_a, holders_a)"
     is_listed = "holders_a.tangled OR holders_b.tangled AS is_listed"
     counted = materialize(
         search.pairs_in_passing(sets, threshold, carry="holders")
-        .selectExpr(f"{level} AS level", is_listed, directions)
+        .selectExpr(f"{level} AS level", is_listed, f"{directions} AS (set_id, other, near)")
         .where("NOT is_listed OR set_id < other")
         .groupBy("set_id", F.expr("if(is_listed, other, NULL) AS set_b"), "level")
         .agg(
@@ -72,7 +72,8 @@ def gained_neighbours(sets: DataFrame, members: DataFrame, threshold: Threshold)
     """Per `id` that gains any, the `n_neighbours` gained through the members marked `is_new`.
 
     `first_neighbour` is a neighbour at least as small as each of the gained ones. `members` must
-    hold every set of every id that a new member can reach, and `sets` those that may be near another.
+    hold every set of every id that a new member can reach, and `sets` those that may be near
+    another one.
     """
     family = F.expr("if(holders.n_new = 0 AND NOT holders.tangled, 'unchanged', NULL)")
     sets = lookup(sets, holders(members, "is_new"), "set_id").withColumn("family", family)

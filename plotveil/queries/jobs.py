@@ -106,4 +106,5 @@ def job_update_corpus(spark: SparkSession, folder: str) -> DataFrame:
         stored = snapshot.path("forum_comments"), snapshot.path("forum_posts")
         update = update_corpus(run, UpdateOptions(*stored, new.comments, new.posts, new.allowlist))
     rows = update.corpus.where("change = 'kept'").union(update.changes)
-    return rows.select("id", "text", "post_id", "subreddit", "created", "contains_spoiler", "change")
+    columns = ("id", "text", "post_id", "subreddit", "created", "contains_spoiler", "change")
+    return rows.select(*columns)

@@ -91,9 +91,9 @@ def stream_dump_lines(spark: SparkSession, landing: str) -> DataFrame:
     """
     landed = _open(spark, landing)
     text = spark.readStream.options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE).text(landing)
-    path = F.col("_metadata.file_path")
+    error = F.raise_error(F.concat(F.lit(_REPACK), "_metadata.file_path"))
     suffix = F.concat(F.lit("."), F.lower(F.substring_index("_metadata.file_name", ".", -1)))
-    refusal = F.when(suffix.isin(*UNREADABLE_SUFFIXES), F.raise_error(F.concat(F.lit(_REPACK), path)))
+    refusal = F.when(suffix.isin(*UNREADABLE_SUFFIXES), error)
     lines = _named_lines(text).withColumns(
         {"line": refusal.otherwise(F.col("line")), "location": _location()}
     )

@@ -65,7 +65,7 @@ class SpoilerDelays(StreamJob):
     """How soon after an unflagged post its positives come, for those within a week.
 
     Takes a stream of comments and one of posts. Both are kept as narrow *events*, so either side
-    may arrive first. They are sorted by time, and a batch reads only those within a week of its own.
+    may arrive first. They are sorted by time, and a batch reads only those within a week of it.
     """
 
     _EVENTS = "post_id bigint, micros bigint, comment_id bigint"

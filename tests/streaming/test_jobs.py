@@ -208,7 +208,7 @@ def test_neighbour_counts_stay_exact_as_copies_and_edits_arrive(spark, landing,
         assert tuples(found) == sorted((n, len(others), min(others)) for n, others in near.items())
 
 
-def test_exact_copies_are_found_without_reading_earlier_batches(spark, landing, folder, monkeypatch):
+def test_copies_are_found_without_reading_earlier_batches(spark, landing, folder, monkeypatch):
     job = UniqueComments(spark, folder)
     with monkeypatch.context() as patch:
         patch.delattr(BatchLog, "folders")

@@ -79,8 +79,8 @@ def test_the_allowlist_applies_before_comments_are_shuffled(spark, tmp_path, con
     pool.explain()
     # The first nodes of the printed plan lead straight down to the scan of the comments.
     way_down = capsys.readouterr().out.partition("FileScan")[0]
-    steps = re.findall(r"(Exchange|BroadcastHashJoin) \S*?[(\[](\w+)#", way_down)
-    assert steps == [("Exchange", "post_id"), ("Exchange", "id"), ("BroadcastHashJoin", "subreddit")]
+    steps = re.findall(r"(Exchange|Broadcast)\w* \S*?[(\[](\w+)#", way_down)
+    assert steps == [("Exchange", "post_id"), ("Exchange", "id"), ("Broadcast", "subreddit")]
     assert ids(pool) == [-1]
 
 
@@ -163,7 +163,8 @@ def test_counting_a_familys_pairs_stores_rows_in_proportion_to_its_size(spark, s
 def test_a_stream_stores_no_pairs_of_a_family(spark, stored, tmp_path):
     rows, job = _family(spark, 400), NearDuplicates(spark, f"{tmp_path}/job")
     rows.write.parquet(f"{tmp_path}/landing")
-    job.start(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing")).awaitTermination()
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing")
+    job.start(stream).awaitTermination()
     assert tuples(job.result()) == [(number, 399, int(number == 0)) for number in range(400)]
     kept = spark.read.parquet(job.log.folder, recursiveFileLookup=True).count()
     assert max(kept, *(table.n_rows for table in stored)) < 400 * 20
