@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plotveil import storage
 from plotveil.operators import graphs, joins, near_duplicates
-from plotveil.operators.similarity import search
+from plotveil.operators.similarity import buckets, prefix_filter, search
 from plotveil.operators.similarity.token_sets import Corpus
 from plotveil.queries import activity, datasets, markup, selection, steps
 from plotveil.streaming.duplicates import NearDuplicates
@@ -151,9 +151,12 @@ def _family(spark, size):
     return spark.range(size).selectExpr("id", f"concat_ws(' ', {form}, id) AS text")
 
 
-def test_counting_a_familys_pairs_stores_rows_in_proportion_to_its_size(spark, stored):
+def test_the_rows_stored_to_count_a_familys_pairs_grow_with_its_size(spark, stored, monkeypatch):
+    # Both sizes are to take the path of a large corpus.
+    monkeypatch.setattr(buckets, "SMALL_WORK", 0)
+    monkeypatch.setattr(prefix_filter, "POSTING_COST", 1)
     totals = []
-    for size in (300, 1200):
+    for size in (150, 600):
         counts = near_duplicates.neighbours_by_threshold(Corpus.of(_family(spark, size)), (2, 5))
         assert tuples(counts) == [(number, 5, size - 1) for number in range(size)]
         totals.append(sum(table.n_rows for table in stored) - sum(totals))
