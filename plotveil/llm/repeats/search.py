@@ -87,7 +87,9 @@ def _chained(occurrences: DataFrame) -> DataFrame:
     """Join the groups that continue each other, in all their occurrences, across fragments."""
     group, shift = ["first", "length"], F.col("start") - F.col("first.start")
     occurrences = settle(occurrences.withColumn("shift", shift))
-    shapes = occurrences.groupBy(group).agg(F.bit_xor(F.xxhash64("version", "shift")).alias("shape"))
+    # Groups have the same shape if their occurrences lie alike relative to their first ones.
+    shape = F.bit_xor(F.xxhash64("version", "shift")).alias("shape")
+    shapes = occurrences.groupBy(group).agg(shape)
     chain = [*IDENTITY, "shape", "shift"]
     in_order = Window.partitionBy(chain).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -125,8 +127,9 @@ def repeat_groups(
     )
     if crowded is not None:
         windows = repeated_windows(distinct_fragments(crowded), search.min_length)
-        listed = windows.groupBy("bytes").agg(F.collect_list(F.struct("offset", "first")).alias("w"))
-        copies = lookup(crowded.distinct(), listed, "bytes").select(*PLACE, F.inline("w"))
+        members = F.collect_list(F.struct("offset", "first")).alias("members")
+        listed = windows.groupBy("bytes").agg(members)
+        copies = lookup(crowded.distinct(), listed, "bytes").select(*PLACE, F.inline("members"))
         start = F.col("start") + F.col("offset")
         found = found.union(copies.select(*IDENTITY, start, F.lit(search.min_length), "first"))
     return _chained(found).select(
