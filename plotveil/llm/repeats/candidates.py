@@ -22,7 +22,7 @@ from plotveil.llm.arrays import (
 )
 from plotveil.llm.frames import settle
 from plotveil.llm.repeats.fragments import cut_fragments
-from plotveil.operators.joins import flag_matching
+from plotveil.operators.joins import drop_matching, keep_matching
 from plotveil.storage import materialize_measuring
 
 _FRAGMENTS_AT_ONCE = 1 << 13
@@ -75,7 +75,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.
             yield pa.record_batch(
                 {
                     "anchor": some["anchor"],
-                    "crowded": some["crowded"],
                     "id": batch["id"].take(texts),
                     "version": batch["version"].take(texts),
                     "start": some["start"],
@@ -84,6 +83,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.
             )
 
 
+def _fragments_at(places: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
+    fragments = F.collect_set(F.struct("anchor", "start", "n_windows")).alias("fragments")
+    listed = places.repartition("version").groupBy("version").agg(fragments)
+    return texts.join(listed, "version").mapInArrow(
+        lambda batches: _cut_out(batches, min_length),
+        "anchor long, id long, version long, start int, bytes binary",
+    )
+
+
 def candidate_fragments(
     texts: DataFrame, min_length: int, crowded_above: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -101,18 +109,9 @@ def candidate_fragments(
     )
     crowded = places.groupBy("anchor").count().where(F.col("count") > crowded_above)
     crowded, n_crowded = materialize_measuring(crowded, "count(1)")
-    place = F.struct("anchor", "crowded", "start", "n_windows")
-    listed = (
-        flag_matching(places, crowded, "anchor", "crowded")
-        .repartition("version")
-        .groupBy("version")
-        .agg(F.collect_set(place).alias("fragments"))
-    )
-    fragments = texts.join(listed, "version").mapInArrow(
-        lambda batches: _cut_out(batches, min_length),
-        "anchor long, crowded boolean, id long, version long, start int, bytes binary",
-    )
+    if not n_crowded:
+        return _fragments_at(places, texts, min_length), None
     return (
-        fragments.where("NOT crowded").drop("crowded"),
-        fragments.where("crowded").drop("crowded") if n_crowded else None,
+        _fragments_at(drop_matching(places, crowded, "anchor"), texts, min_length),
+        settle(_fragments_at(keep_matching(places, crowded, "anchor"), texts, min_length)),
     )

@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import changes, offsets_of, owners_of, portions, ranges, runs, unpack_bytes
 from plotveil.llm.repeats.fragments import MAX_WINDOWS
-from plotveil.llm.repeats.suffix_array import DIVERSE, maximal_intervals, sort_suffixes
+from plotveil.llm.repeats.suffix_array import (
+    DIVERSE,
+    maximal_intervals,
+    promising_buckets,
+    sort_suffixes,
+)
 from plotveil.operators.joins import lookup
 
 PLACE = ["id", "version", "start"]
@@ -68,10 +73,11 @@ def _shard_occurrences(shard: pa.RecordBatch, min_length: int) -> Iterator[Occur
     data, offsets = unpack_bytes(distinct.dictionary)
     sizes = np.diff(offsets)
     kind, offset = owners_of(sizes - min_length + 1), ranges(0, sizes - min_length + 1)
-    anchors = shard["anchor"].to_numpy()[rows[copies[first_copies]]]
-    order, lcp = sort_suffixes(data, offsets[kind] + offset, offsets[kind + 1], anchors[kind])
-    kind, offset = kind[order], offset[order]
-    left = np.where(offset > 0, data[offsets[kind] + offset - 1].astype(np.int16), DIVERSE)
+    suffixes = offsets[kind] + offset
+    left = np.where(offset > 0, data[suffixes - 1].astype(np.int16), DIVERSE)
+    chosen, buckets = promising_buckets(data, suffixes, left, min_length)
+    order, lcp = sort_suffixes(data, suffixes[chosen], offsets[kind[chosen] + 1], buckets)
+    kind, offset, left = (column[chosen[order]] for column in (kind, offset, left))
 
     # A fragment with copies is a repeat in itself, unless an interval already spans all of it.
     shared = np.maximum(lcp, np.append(lcp[1:], -1))
@@ -121,8 +127,8 @@ def _shifted(place: str) -> Column:
 def repeated_windows(distinct: DataFrame, min_length: int) -> DataFrame:
     """The windows of `distinct_fragments` that occur more than once.
 
-    Each has its fragment's `bytes`, its `offset` there, its place in the first copy of that fragment
-    (`own`), and the earliest place of any equal window (`first`).
+    Each has its fragment's `bytes`, its `offset` there, its place in the first copy of that
+    fragment (`own`), and the earliest place of any equal window (`first`).
     """
     offsets = F.sequence(F.lit(0), F.length("bytes") - min_length)
     windows = distinct.withColumn("offset", F.explode(offsets)).select(

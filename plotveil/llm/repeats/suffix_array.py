@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plotveil.llm.arrays import changes, owners_of, runs
+from plotveil.llm.arrays import changes, runs, scramble
 
 # Stands for a left context that matches no other, not even itself.
 DIVERSE = -1
 _STEP_BYTES = 7
+_BUCKET_SAMPLES = 3
 _KEEP_FIRST = np.array([2**64 - 2 ** (64 - 8 * min(n, _STEP_BYTES)) for n in range(9)], np.uint64)
 _BYTE_UNITS = np.array([256**n for n in range(1, 8)], np.uint64)
 
@@ -28,6 +29,33 @@ class Intervals(NamedTuple):
     length: np.ndarray
 
 
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each position on as one number, with zeros past the end."""
+    return np.ndarray(len(data) + 1, ">u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
+def promising_buckets(
+    data: np.ndarray, starts: np.ndarray, left: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that are worth sorting, and their buckets in ascending order.
+
+    Suffixes that agree in `min_length` bytes share a bucket. If all in a bucket have the same byte
+    to their `left`, none of them starts a maximal repeat. That rules out the inside of long ones.
+    """
+    hashes, eight_bytes = np.zeros(len(starts), np.uint64), _eight_bytes(data)
+    for offset in np.linspace(0, max(min_length - _STEP_BYTES, 0), _BUCKET_SAMPLES, dtype=int):
+        sample = eight_bytes[starts + offset] & _KEEP_FIRST[min(min_length, _STEP_BYTES)]
+        hashes = scramble(hashes + sample)
+    # Sorting the suffixes' numbers along in the low bits is several times faster than an argsort.
+    bits = len(starts).bit_length()
+    keys = np.sort((hashes >> bits << bits).view(np.int64) | np.arange(len(starts)))
+    suffixes, buckets = keys & (1 << bits) - 1, keys >> bits
+    firsts, sizes = runs(changes(buckets))
+    lowest, highest = (f.reduceat(left[suffixes], firsts) for f in (np.minimum, np.maximum))
+    is_diverse = np.repeat((lowest != highest) | (lowest == DIVERSE), sizes)
+    return suffixes[is_diverse], buckets[is_diverse]
+
+
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -36,8 +64,7 @@ def sort_suffixes(
     `lcp[i]` is what rank `i` shares with the rank before it, and -1 where a bucket begins. Suffixes
     that still tie are refined seven bytes at a time.
     """
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight_bytes = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
+    eight_bytes = _eight_bytes(data)
     order, lcp = np.arange(len(starts)), np.full(len(starts), -1)
     ranks, opens_tie, depth = order.copy(), changes(buckets), 0
     while len(ranks):
@@ -66,12 +93,11 @@ def sort_suffixes(
 
 def maximal_intervals(lcp: np.ndarray, left: np.ndarray, min_length: int) -> Intervals:
     """The intervals of at least `min_length` whose `left` bytes are not all the same."""
-    # No interval within a run of equal left bytes is maximal, so the scan skips such runs.
-    starts, sizes = runs(lcp < min_length)
-    lowest, highest = np.minimum.reduceat(left, starts), np.maximum.reduceat(left, starts)
-    ranks = np.flatnonzero(((sizes > 1) & ((lowest != highest) | (lowest < 0)))[owners_of(sizes)])
-    shared_with_next = np.append(np.where(lcp < min_length, -1, lcp), -1)[ranks + 1]
+    shared_with_previous = np.append(np.where(lcp < min_length, -1, lcp), -1)
+    ranks = np.flatnonzero((shared_with_previous[:-1] >= 0) | (shared_with_previous[1:] >= 0))
+    shared_with_next = shared_with_previous[ranks + 1]
 
+    # An open interval on the stack has its length, its first rank and its left context so far.
     found, stack = [], [[-1, 0, DIVERSE]]
     for rank, context, shared in zip(
         ranks.tolist(), left[ranks].tolist(), shared_with_next.tolist(), strict=True
