@@ -22,8 +22,8 @@ from plotveil.llm.arrays import (
 )
 from plotveil.llm.frames import settle
 from plotveil.llm.repeats.fragments import cut_fragments
-from plotveil.operators.joins import drop_matching, keep_matching
-from plotveil.storage import materialize_measuring
+from plotveil.operators.joins import flag_matching
+from plotveil.storage import materialize, materialize_measuring, release
 
 _FRAGMENTS_AT_ONCE = 1 << 13
 
@@ -75,6 +75,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.
             yield pa.record_batch(
                 {
                     "anchor": some["anchor"],
+                    "crowded": some["crowded"],
                     "id": batch["id"].take(texts),
                     "version": batch["version"].take(texts),
                     "start": some["start"],
@@ -84,11 +85,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.
 
 
 def _fragments_at(places: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
-    fragments = F.collect_set(F.struct("anchor", "start", "n_windows")).alias("fragments")
-    listed = places.repartition("version").groupBy("version").agg(fragments)
+    fragments = F.collect_set(F.struct("anchor", "crowded", "start", "n_windows"))
+    listed = places.repartition("version").groupBy("version").agg(fragments.alias("fragments"))
     return texts.join(listed, "version").mapInArrow(
         lambda batches: _cut_out(batches, min_length),
-        "anchor long, id long, version long, start int, bytes binary",
+        "anchor long, crowded boolean, id long, version long, start int, bytes binary",
     )
 
 
@@ -109,9 +110,10 @@ def candidate_fragments(
     )
     crowded = places.groupBy("anchor").count().where(F.col("count") > crowded_above)
     crowded, n_crowded = materialize_measuring(crowded, "count(1)")
+    flagged = flag_matching(places, crowded, "anchor", "crowded", are_distinct=True)
+    fragments = _fragments_at(flagged, texts, min_length)
     if not n_crowded:
-        return _fragments_at(places, texts, min_length), None
-    return (
-        _fragments_at(drop_matching(places, crowded, "anchor"), texts, min_length),
-        settle(_fragments_at(keep_matching(places, crowded, "anchor"), texts, min_length)),
-    )
+        return fragments.drop("crowded"), None
+    fragments = settle(fragments)
+    release(places)
+    return fragments.where("NOT crowded").drop("crowded"), materialize(fragments.where("crowded"))
