@@ -148,15 +148,15 @@ def _spans_to_remove(
     fragments, crowded = search.fragments(documents, id_column, text_column)
     fields = f"{_PLACE_FIELDS}, length long"
     spans = scan_shards(
-        fragments, search.min_length, search.shard_fragments, _later_occurrences, fields
+        fragments, search.min_length, search.shard_fragments, _later_occurrences, fields, False
     )
     if crowded is not None:
         # A later copy of a fragment goes whole, so only the first copy is taken window by window.
         distinct = distinct_fragments(crowded)
         copies = lookup(crowded, distinct, "bytes").where(F.struct(*PLACE) != F.col("first"))
         windows = repeated_windows(distinct, search.min_length).where("own != first")
-        spans = spans.union(copies.select(*PLACE, F.length("bytes")))
-        spans = spans.union(windows.select("own.*", F.lit(search.min_length)))
+        whole = copies.select(*PLACE, F.length("bytes").alias("length"))
+        spans = spans.union(settle(whole.union(windows.select("own.*", F.lit(search.min_length)))))
     listed = F.collect_list(F.struct("start", "length")).alias("spans")
     return settle(spans.repartition(*IDENTITY).groupBy(IDENTITY).agg(listed))
 

@@ -19,6 +19,7 @@ from plotveil.llm.arrays import changes, offsets_of, owners_of, portions, ranges
 from plotveil.llm.repeats.fragments import MAX_WINDOWS
 from plotveil.llm.repeats.suffix_array import (
     DIVERSE,
+    Intervals,
     maximal_intervals,
     promising_buckets,
     sort_suffixes,
@@ -26,7 +27,6 @@ from plotveil.llm.repeats.suffix_array import (
 from plotveil.operators.joins import lookup
 
 PLACE = ["id", "version", "start"]
-_OCCURRENCES_AT_ONCE = 1 << 19
 
 
 class Occurrences(NamedTuple):
@@ -61,7 +61,7 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield from rest
 
 
-def _shard_occurrences(shard: pa.RecordBatch, min_length: int) -> Iterator[Occurrences]:
+def _occurrences(shard: pa.RecordBatch, min_length: int, nested: bool) -> Iterator[Occurrences]:
     ids, versions, starts = (shard[name].to_numpy() for name in PLACE)
     rows = np.lexsort((starts, versions, ids))
     rows = rows[changes(ids[rows], versions[rows], starts[rows])]
@@ -82,19 +82,19 @@ def _shard_occurrences(shard: pa.RecordBatch, min_length: int) -> Iterator[Occur
     # A fragment with copies is a repeat in itself, unless an interval already spans all of it.
     shared = np.maximum(lcp, np.append(lcp[1:], -1))
     leaves = np.flatnonzero((offset == 0) & (n_copies[kind] > 1) & (sizes[kind] > shared))
-    inner = maximal_intervals(lcp, left, min_length)
-    first, end = np.append(inner.first, leaves), np.append(inner.end, leaves + 1)
-    lengths = np.append(inner.length, sizes[kind[leaves]])
+    whole = leaves, leaves + 1, sizes[kind[leaves]]
+    intervals = Intervals(*map(np.append, whole, maximal_intervals(lcp, left, min_length)))
 
-    places, copies_before = shard.select(PLACE).take(rows), offsets_of(n_copies[kind])
-    n_occurrences = copies_before[end] - copies_before[first]
-    for part in portions(n_occurrences, _OCCURRENCES_AT_ONCE):
-        ranks, counts = ranges(first[part], end[part] - first[part]), n_occurrences[part]
-        own = kind[ranks]
-        positions = MAX_WINDOWS * copies[ranges(first_copies[own], n_copies[own])]
-        positions += np.repeat(offset[ranks], n_copies[own])
-        earliest = np.minimum.reduceat(positions, offsets_of(counts)[:-1])
-        yield Occurrences(places, positions, earliest.repeat(counts), lengths[part].repeat(counts))
+    places = shard.select(PLACE).take(rows)
+    in_first_copy = MAX_WINDOWS * copies[first_copies[kind]] + offset
+    earliest = intervals.lowest(in_first_copy)
+    members = intervals.members(n_copies[kind]) if nested else [intervals.children(earliest)]
+    for ranks, groups in members:
+        own, length = kind[ranks], intervals.length[groups]
+        n = np.where(nested | (length == sizes[own]), n_copies[own], 1)
+        positions = MAX_WINDOWS * copies[ranges(first_copies[own], n)] + offset[ranks].repeat(n)
+        firsts = in_first_copy[earliest[groups]]
+        yield Occurrences(places, positions, firsts.repeat(n), length.repeat(n))
 
 
 def scan_shards(
@@ -103,12 +103,17 @@ def scan_shards(
     shard_fragments: int,
     report: Callable[[Occurrences], dict],
     fields: str,
+    nested: bool = True,
 ) -> DataFrame:
-    """The columns that `report` makes of every occurrence of every maximal repeat."""
+    """The columns that `report` makes of every occurrence of every maximal repeat.
+
+    Without `nested`, occurrences are not listed inside a longer one that isn't its group's first.
+    In periodic texts and families of near copies, those are a hundred times as many as the rest.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_fragments):
-            for occurrences in _shard_occurrences(shard, min_length):
+            for occurrences in _occurrences(shard, min_length, nested):
                 yield pa.record_batch(report(occurrences))
 
     return fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, fields)

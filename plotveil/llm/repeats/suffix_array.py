@@ -7,27 +7,54 @@ can't be extended to the right; if the bytes to its left differ too, it is a max
 Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays", 2004.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from plotveil.llm.arrays import changes, runs, scramble
+from plotveil.llm.arrays import changes, offsets_of, owners_of, portions, ranges, runs, scramble
 
 # Stands for a left context that matches no other, not even itself.
 DIVERSE = -1
 _STEP_BYTES = 7
 _BUCKET_SAMPLES = 3
+_MEMBERS_AT_ONCE = 1 << 19
 _KEEP_FIRST = np.array([2**64 - 2 ** (64 - 8 * min(n, _STEP_BYTES)) for n in range(9)], np.uint64)
 _BYTE_UNITS = np.array([256**n for n in range(1, 8)], np.uint64)
 
 
 class Intervals(NamedTuple):
-    """The suffixes of ranks `first` to `end - 1` are all those with some `length`-byte prefix."""
+    """The suffixes of ranks `first` to `end - 1` are all those with some `length`-byte prefix.
+
+    An interval comes after all those that lie inside it.
+    """
 
     first: np.ndarray
     end: np.ndarray
     length: np.ndarray
 
+    def lowest(self, values: np.ndarray) -> np.ndarray:
+        """For each interval, the rank with the smallest of some non-negative integers."""
+        keys = np.append(values * len(values) + np.arange(len(values)), 0)
+        borders = np.column_stack((self.first, self.end)).ravel()
+        return np.minimum.reduceat(keys, borders)[::2] % len(values)
+
+    def members(self, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every rank of every interval with that interval's number, in portions by weight."""
+        before, sizes = offsets_of(weights), self.end - self.first
+        for part in portions(before[self.end] - before[self.first], _MEMBERS_AT_ONCE):
+            yield ranges(self.first[part], sizes[part]), part.start + owners_of(sizes[part])
+
+    def children(self, delegates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`members`, but an inner interval is represented by its rank in `delegates` alone."""
+        innermost, parents = np.full(self.end.max(initial=0), -1), np.full(len(self.end), -1)
+        for interval in reversed(range(len(self.end))):
+            inside = innermost[self.first[interval] : self.end[interval]]
+            parents[interval], inside[:] = inside[0], interval
+        ranks = np.append(np.arange(len(innermost)), delegates)
+        owners = np.append(innermost, parents)
+        return ranks[owners >= 0], owners[owners >= 0]
+
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view of the eight bytes from each position on as one number, with zeros past the end."""
