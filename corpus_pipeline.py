@@ -14,7 +14,7 @@ from plotveil.llm.decontamination import drop_leaks, index_benchmark
 from plotveil.llm.frames import settle
 from plotveil.llm.packing import pack
 from plotveil.llm.queries import REPEATS, SEQUENCE_LENGTH, SIMHASH, table, training_pieces
-from plotveil.llm.repeats.search import remove_repeats
+from plotveil.llm.repeats.removal import remove_repeats
 from plotveil.llm.simhash import drop_near_copies
 from plotveil.llm.toxicity import drop_toxic, fit_severity
 from plotveil.sources.snapshot import spread_over_cores

@@ -18,7 +18,8 @@ from plotveil.llm.frames import small_table, utf8
 from plotveil.llm.neighbours import Vectors, fit_hashing, nearest_neighbours
 from plotveil.llm.packing import pack
 from plotveil.llm.quality import fit_quality, score_quality
-from plotveil.llm.repeats.search import RepeatSearch, cut_repeats
+from plotveil.llm.repeats.candidates import RepeatSearch
+from plotveil.llm.repeats.removal import cut_repeats
 from plotveil.llm.simhash import SimHash, near_copy_groups
 from plotveil.llm.tokens import token_pieces
 from plotveil.llm.toxicity import fit_severity, grade_severity

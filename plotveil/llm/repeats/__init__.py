@@ -2,5 +2,5 @@
 
 `fragments` cuts texts so that equal strings meet in one shard, `candidates` selects the fragments
 that can hold a repeat, `suffix_array` and `shards` find the maximal repeats among them, and
-`search` has the operators.
+`groups` and `removal` have the operators.
 """

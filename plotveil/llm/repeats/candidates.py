@@ -5,6 +5,7 @@ any other, which rules out most of a corpus. The bytes of the others are then cu
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from plotveil.llm.arrays import (
     text_portions,
     unpack_bytes,
 )
-from plotveil.llm.frames import settle
+from plotveil.llm.frames import identity, settle, utf8
 from plotveil.llm.repeats.fragments import cut_fragments
 from plotveil.operators.joins import flag_matching
 from plotveil.storage import materialize, materialize_measuring, release
@@ -28,6 +29,27 @@ from plotveil.storage import materialize, materialize_measuring, release
 _FRAGMENTS_AT_ONCE = 1 << 13
 
 
+@dataclass(frozen=True)
+class RepeatSearch:
+    """Repeats are at least `min_length` bytes long.
+
+    A shard holds at most `shard_fragments` fragments, and an anchor with more is *crowded*. That
+    bounds the memory of a task and has no effect on what is removed.
+    """
+
+    min_length: int = 100
+    shard_fragments: int = 4096
+
+    def __post_init__(self):
+        if min(self.min_length, self.shard_fragments) < 1:
+            raise ValueError(f"sizes must be positive: {self}")
+
+
+def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The `id`, `version` and UTF-8 `text` of each row."""
+    return documents.select(*identity(id_column, text_column), utf8(text_column).alias("text"))
+
+
 def _anchor_rows(texts: DataFrame, min_length: int) -> DataFrame:
     """Each fragment's place and `anchor`.
 
@@ -94,21 +116,21 @@ def _fragments_at(places: DataFrame, texts: DataFrame, min_length: int) -> DataF
 
 
 def candidate_fragments(
-    texts: DataFrame, min_length: int, crowded_above: int
+    texts: DataFrame, search: RepeatSearch
 ) -> tuple[DataFrame, DataFrame | None]:
     """The fragments whose anchor repeats: those fit for shards, and those of crowded anchors.
 
-    `texts` has `id`, `version` and `text`. A fragment has `anchor`, `id`, `version`, `start` and
+    `texts` comes from `identified_texts`. A fragment has `anchor`, `id`, `version`, `start` and
     `bytes`. The second table is None if no anchor is crowded.
     """
-    together = Window.partitionBy("anchor", "lane")
+    min_length, together = search.min_length, Window.partitionBy("anchor", "lane")
     places = settle(
         _anchor_rows(texts, min_length)
         .withColumn("n", F.count("*").over(together))
         .where("repeated OR n > 1")
         .select("anchor", "version", "start", "n_windows")
     )
-    crowded = places.groupBy("anchor").count().where(F.col("count") > crowded_above)
+    crowded = places.groupBy("anchor").count().where(F.col("count") > search.shard_fragments)
     crowded, n_crowded = materialize_measuring(crowded, "count(1)")
     flagged = flag_matching(places, crowded, "anchor", "crowded", are_distinct=True)
     fragments = _fragments_at(flagged, texts, min_length)

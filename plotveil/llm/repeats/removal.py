@@ -1,4 +1,4 @@
-"""Lists the repeats of a corpus, and removes all but their first occurrences.
+"""Removes all but the first occurrence of each maximal repeat of a corpus.
 
 Texts are UTF-8 bytes, a null text is empty, and no match crosses a text's end. Matches are decided
 on the bytes themselves; hashes only route them. Documents are ordered by their integer id, with
@@ -6,11 +6,9 @@ null last, and different texts under one id by a hash. Rows that repeat both id
 document, and all get its result. An empty table gives an empty one.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import (
@@ -22,11 +20,12 @@ from plotveil.llm.arrays import (
     text_portions,
     unpack_bytes,
 )
-from plotveil.llm.frames import IDENTITY, NULL_ID, identity, settle, unwrap, utf8, wrap
-from plotveil.llm.repeats.candidates import candidate_fragments
+from plotveil.llm.frames import IDENTITY, identity, settle, unwrap, wrap
+from plotveil.llm.repeats.candidates import RepeatSearch, candidate_fragments, identified_texts
 from plotveil.llm.repeats.fragments import MAX_WINDOWS
 from plotveil.llm.repeats.shards import (
     PLACE,
+    PLACE_FIELDS,
     Occurrences,
     distinct_fragments,
     repeated_windows,
@@ -34,31 +33,6 @@ from plotveil.llm.repeats.shards import (
 )
 from plotveil.operators.joins import lookup
 
-_PLACE_FIELDS = "id long, version long, start long"
-
-
-@dataclass(frozen=True)
-class RepeatSearch:
-    """Repeats are at least `min_length` bytes long.
-
-    A shard holds at most `shard_fragments` fragments. That bounds the memory of a task and has no
-    effect on what is removed.
-    """
-
-    min_length: int = 100
-    shard_fragments: int = 4096
-
-    def __post_init__(self):
-        if min(self.min_length, self.shard_fragments) < 1:
-            raise ValueError(f"sizes must be positive: {self}")
-
-    def fragments(
-        self, documents: DataFrame, id_column: str, text_column: str
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The `candidate_fragments` of a corpus."""
-        texts = documents.select(*identity(id_column, text_column), utf8(text_column).alias("text"))
-        return candidate_fragments(texts, self.min_length, self.shard_fragments)
-
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join spans that overlap or touch. Returns the span that opens each run, and the run's end."""
@@ -69,11 +43,6 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order[opens], reach[np.roll(opens, -1)]
 
 
-def _all_occurrences(found: Occurrences) -> dict:
-    first = structs(**found.locate(found.first_position))
-    return {**found.locate(found.position), "length": found.length, "first": first}
-
-
 def _later_occurrences(found: Occurrences) -> dict:
     """The occurrences that are not the first of their group, merged within each fragment."""
     later = found.position != found.first_position
@@ -83,73 +52,11 @@ def _later_occurrences(found: Occurrences) -> dict:
     return {**found.locate(positions[opening]), "length": ends - starts[opening]}
 
 
-def _chained(occurrences: DataFrame) -> DataFrame:
-    """Join the groups that continue each other, in all their occurrences, across fragments."""
-    group, shift = ["first", "length"], F.col("start") - F.col("first.start")
-    occurrences = settle(occurrences.withColumn("shift", shift))
-    # Groups have the same shape if their occurrences lie alike relative to their first ones.
-    shape = F.bit_xor(F.xxhash64("version", "shift")).alias("shape")
-    shapes = occurrences.groupBy(group).agg(shape)
-    chain = [*IDENTITY, "shape", "shift"]
-    in_order = Window.partitionBy(chain).orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        lookup(occurrences, shapes, group)
-        .withColumn("end", F.col("start") + F.col("length"))
-        .withColumn("opens", F.col("start") > reach)
-        .withColumn("link", F.count_if("opens").over(in_order))
-        .groupBy(*chain, "link")
-        .agg(
-            F.min("first").alias("first"),
-            F.min("start").alias("start"),
-            (F.max("end") - F.min("start")).alias("length"),
-        )
-    )
-
-
-def repeat_groups(
-    documents: DataFrame,
-    search: RepeatSearch = RepeatSearch(),
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Every occurrence of the maximal repeats: `group_id`, `length`, the id, `start`, `is_first`.
-
-    A repeat that contains a more frequent one is reported as the stretches around it, and a
-    periodic text in bounded pieces. Listed whole, such nested repeats would take a number of rows
-    that is quadratic in their length. Every repeated window lies in some occurrence.
-    """
-    fragments, crowded = search.fragments(documents, id_column, text_column)
-    fields = f"{_PLACE_FIELDS}, length long, first struct<{_PLACE_FIELDS}>"
-    found = scan_shards(
-        fragments, search.min_length, search.shard_fragments, _all_occurrences, fields
-    )
-    if crowded is not None:
-        windows = repeated_windows(distinct_fragments(crowded), search.min_length)
-        members = F.collect_list(F.struct("offset", "first")).alias("members")
-        listed = windows.groupBy("bytes").agg(members)
-        copies = lookup(crowded.distinct(), listed, "bytes").select(*PLACE, F.inline("members"))
-        start = F.col("start") + F.col("offset")
-        found = found.union(copies.select(*IDENTITY, start, F.lit(search.min_length), "first"))
-    return _chained(found).select(
-        F.md5(F.to_json(F.struct("first", "length", "shape"))).alias("group_id"),
-        "length",
-        F.nullif("id", F.lit(NULL_ID)).alias(id_column),
-        "start",
-        (F.struct(*PLACE) == F.col("first")).alias("is_first"),
-    )
-
-
-def _spans_to_remove(
-    documents: DataFrame, search: RepeatSearch, id_column: str, text_column: str
-) -> DataFrame:
+def _spans_to_remove(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """For each document that has any, the `spans` of the occurrences that are not the first."""
-    fragments, crowded = search.fragments(documents, id_column, text_column)
-    fields = f"{_PLACE_FIELDS}, length long"
-    spans = scan_shards(
-        fragments, search.min_length, search.shard_fragments, _later_occurrences, fields, False
-    )
+    fragments, crowded = candidate_fragments(texts, search)
+    fields = f"{PLACE_FIELDS}, length long"
+    spans = scan_shards(fragments, search, _later_occurrences, fields, nested=False)
     if crowded is not None:
         # A later copy of a fragment goes whole, so only the first copy is taken window by window.
         distinct = distinct_fragments(crowded)
@@ -198,7 +105,7 @@ def _with_cut(
         parts = text_portions(texts)
         return pa.concat_arrays([_cut(texts[p], spans[p], whole_characters) for p in parts])
 
-    spans = _spans_to_remove(documents, search, id_column, text_column)
+    spans = _spans_to_remove(identified_texts(documents, id_column, text_column), search)
     rows = wrap(documents, *identity(id_column, text_column)).join(spans, IDENTITY, "left")
     text = F.coalesce(F.col("row").getField(text_column).cast("binary"), F.lit(b""))
     return rows.withColumn("cut", cut(text, "spans"))

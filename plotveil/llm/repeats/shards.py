@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import changes, offsets_of, owners_of, portions, ranges, runs, unpack_bytes
+from plotveil.llm.repeats.candidates import RepeatSearch
 from plotveil.llm.repeats.fragments import MAX_WINDOWS
 from plotveil.llm.repeats.suffix_array import (
     DIVERSE,
@@ -27,6 +28,7 @@ from plotveil.llm.repeats.suffix_array import (
 from plotveil.operators.joins import lookup
 
 PLACE = ["id", "version", "start"]
+PLACE_FIELDS = "id long, version long, start long"
 
 
 class Occurrences(NamedTuple):
@@ -99,8 +101,7 @@ def _occurrences(shard: pa.RecordBatch, min_length: int, nested: bool) -> Iterat
 
 def scan_shards(
     fragments: DataFrame,
-    min_length: int,
-    shard_fragments: int,
+    search: RepeatSearch,
     report: Callable[[Occurrences], dict],
     fields: str,
     nested: bool = True,
@@ -112,8 +113,8 @@ def scan_shards(
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_fragments):
-            for occurrences in _occurrences(shard, min_length, nested):
+        for shard in _shards(batches, search.shard_fragments):
+            for occurrences in _occurrences(shard, search.min_length, nested):
                 yield pa.record_batch(report(occurrences))
 
     return fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, fields)

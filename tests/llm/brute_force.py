@@ -48,6 +48,13 @@ def occurrences(texts, string):
     return {(i, found.start()) for i, text in enumerate(texts) for found in pattern.finditer(text)}
 
 
+def is_maximal(texts, places, length):
+    def beside(i, position):
+        return texts[i][position] if 0 <= position < len(texts[i]) else (i, position)
+
+    return all(len({beside(i, start + shift) for i, start in places}) > 1 for shift in (-1, length))
+
+
 def maximal_repeats(texts, min_length):
     """Each repeated string that no byte extends in all its places, with those places."""
     places = {}
@@ -55,12 +62,7 @@ def maximal_repeats(texts, min_length):
         for start in range(len(text)):
             for end in range(start + min_length, len(text) + 1):
                 places.setdefault(text[start:end], set()).add((i, start))
-
-    def is_diverse(own, shift):
-        around = [texts[i][s + shift] if 0 <= s + shift < len(texts[i]) else (i, s) for i, s in own]
-        return len(set(around)) > 1
-
-    return {s: own for s, own in places.items() if is_diverse(own, -1) and is_diverse(own, len(s))}
+    return {string: own for string, own in places.items() if is_maximal(texts, own, len(string))}
 
 
 def nearest(vectors, query_ids, k):

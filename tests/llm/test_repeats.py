@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from plotveil.llm.arrays import owners_of, unpack_bytes
+from plotveil.llm.repeats.candidates import RepeatSearch
 from plotveil.llm.repeats.fragments import MAX_WINDOWS, cut_fragments
-from plotveil.llm.repeats.search import RepeatSearch, cut_repeats, remove_repeats, repeat_groups
+from plotveil.llm.repeats.groups import repeat_groups
+from plotveil.llm.repeats.removal import cut_repeats, remove_repeats
 from plotveil.llm.repeats.suffix_array import DIVERSE, maximal_intervals, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.support import documents, kept_their_columns, prose, with_clashing_columns
@@ -102,7 +104,18 @@ def test_a_shared_passage_is_one_group_with_all_its_occurrences(spark, search):
     ]
 
 
-def test_nested_groups_list_every_occurrence_of_their_string(spark):
+def test_a_repeat_around_a_more_frequent_one_is_reported_whole(spark):
+    chance = random.Random(6)
+    opening, passage, ending = prose(chance, 30), prose(chance, 400), prose(chance, 2)
+    texts = [f"{opening}<{passage}>{ending}"] * 2 + [f"({passage})"]
+    at, n, whole = (len(text.encode()) for text in (f"{opening}<", passage, texts[0]))
+    assert groups_of(repeat_groups(documents(spark, texts))) == [
+        [(0, 0, whole, True), (1, 0, whole, False)],
+        [(0, at, n, True), (1, at, n, False), (2, 1, n, False)],
+    ]
+
+
+def test_nested_groups_are_maximal_and_list_every_occurrence_of_their_string(spark):
     chance = random.Random(3)
     source = prose(chance, 150)
     texts = [source[chance.randint(0, 300) : chance.randint(450, 900)] for _ in range(12)]
@@ -113,6 +126,7 @@ def test_nested_groups_list_every_occurrence_of_their_string(spark):
         i, start, length, _ = group[0]
         string = data[i][start : start + length]
         assert {member[:2] for member in group} == brute_force.occurrences(data, string)
+        assert brute_force.is_maximal(data, [member[:2] for member in group], length)
         assert [member[3] for member in group] == [True] + [False] * (len(group) - 1)
 
 
