@@ -144,11 +144,13 @@ _PAGES = [
     ("comments", '<a href="./RC_1.xz"><A HREF = ./RC_2><a href=\'./RC_1.xz\'><a href="./RS_1">'),
     ("comments", '<!-- <a href="./RC_3"> --><area href="./RC_4"><a data-href="./RC_5">'),
     ("submissions", '<a href="./RS_1"><a href="./rs_2">'),
+    ("submissions", '<a href="./RS_2016-02-29.gz"><a href="./RS_2017-02-29"><a href=./RS_2016-13>'),
     ("submissions", None),
     ("other", '<a href="./RC_6">'),
 ]
 
 _FILES = ["comments/RC_1.xz", "comments/RC_2._COPYING_", "comments/old/RC_2", "comments/", "RS_1"]
+_FILES += ["comments/RC_2015-12", "comments/RS_2015-10", "comments/RC_2015-12.GZ"]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -163,7 +165,9 @@ def tables() -> dict[str, list[dict]]:
         "index_pages": [
             {"page_id": n, "kind": kind, "html": html} for n, (kind, html) in enumerate(_PAGES)
         ],
-        "stored_files": [{"file_path": f"/dumps/{name}", "size_bytes": 0} for name in _FILES],
+        "stored_files": [
+            {"file_path": f"/dumps/{name}", "size_bytes": n} for n, name in enumerate(_FILES)
+        ],
         "allowlist": [
             {"line_no": n, "line": line}
             for n, line in enumerate([" books\t", "", "books", "FILMS", "month\r", "nowhere"])
