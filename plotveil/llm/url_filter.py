@@ -7,7 +7,7 @@ any address in its component. An address that a rule allows stays allowed, whate
 Only DataFrame functions are used, and neither rules nor links need to fit on one machine.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.llm.frames import named, unwrap, wrap
@@ -46,7 +46,7 @@ def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
         rules.where("domain != '' AND action IS NOT NULL")
         .groupBy("domain", "prefix")
         .agg(F.min("action").alias("action")),
-        r"max(size(split(domain, '[.]')))",
+        "max(size(split(domain, '[.]')))",
         f"count_if(action NOT IN ('{ALLOW}', '{BLOCK}'))",
     )
     if n_unknown:
@@ -67,8 +67,12 @@ def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     )
     rule = F.concat("domain", "prefix").alias("rule")
     best = F.max(F.struct(F.length(rule), F.col("action") == ALLOW, rule, "action")).alias("best")
-    fitting = lookup(prefixes, rules, ["domain", "prefix"])
-    return fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.action")
+    winners = lookup(prefixes, rules, ["domain", "prefix"]).groupBy("host", "path").agg(best)
+    return winners.select("host", "path", "best.rule", "best.action")
+
+
+def _parts(url: Column) -> list[Column]:
+    return [host_of(url).alias("host"), path_of(url).alias("path"), address_key(url).alias("id")]
 
 
 def judge_urls(
@@ -86,20 +90,19 @@ def judge_urls(
     host or action are ignored, and a null path fits all. Repeated pages stay, repeated rules and
     links count once, and cycles are harmless. Columns with the new names are replaced.
     """
-
-    def parts(url):
-        return host_of(url).alias("host"), path_of(url).alias("path"), address_key(url).alias("id")
-
-    links = aliases.select(*(F.struct(*parts(F.col(end))).alias(end) for end in ("source", "target")))
-    links = materialize(links).where("source.id != target.id")
-    ends = links.select(F.inline(F.array("source", "target")))
-    pages = wrap(pages, *parts(named(url_column)))
+    links = aliases.select(*(address_key(F.col(end)).alias(end) for end in ("source", "target")))
+    links = materialize(links).where("source != target")
+    # The ends of links are judged in their normal spelling, however a page wrote them.
+    ends = links.select(F.explode(F.array("source", "target")).alias("key"))
+    ends = ends.select(*_parts(F.concat(F.lit("://"), "key")))
+    pages = wrap(pages, *_parts(named(url_column)))
     places = pages.select("host", "path").union(ends.select("host", "path"))
     ruled = materialize(_fitting_rules(places, rules))
 
-    components = connected_components(links.select("source.id", "target.id"))
+    components = connected_components(links)
     blocked = lookup(ends, ruled.where(F.col("action") == BLOCK), ["host", "path"])
-    origins = lookup(blocked, components, "id").groupBy("component").agg(F.min("id").alias("origin"))
+    first_blocked = F.min("id").alias("origin")
+    origins = lookup(blocked, components, "id").groupBy("component").agg(first_blocked)
     inherited = lookup(components, origins, "component").select("id", "origin")
 
     judged = lookup(lookup(pages, ruled, ["host", "path"], "left"), inherited, "id", "left")

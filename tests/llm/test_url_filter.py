@@ -46,7 +46,9 @@ def test_blocks_reach_all_aliases_but_those_that_are_allowed(spark):
     links += [("http://good.test/", chain[0]), ("http://beyond.test/", "http://good.test/")]
     links += [("http://safe.test/", "http://bad.test/fine"), ("http://self.test/",) * 2]
     links += [(None, "http://bad.test/"), ("junk", "http://bad.test/"), links[0]]
+    links.append(("http://short.test/", "http://BAD.test:80"))
     expected = {
+        "http://short.test/": ("block", "bad.test/"),
         chain[30]: ("block", "www.bad.test/x"),
         "HTTPS://Hop.test:443/0?utm_source=x#top": ("block", "www.bad.test/x"),
         "http://beyond.test": ("block", "www.bad.test/x"),
