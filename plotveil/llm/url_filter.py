@@ -97,7 +97,8 @@ def judge_urls(
     ends = ends.select(*_parts(F.concat(F.lit("://"), "key")))
     pages = wrap(pages, *_parts(named(url_column)))
     places = pages.select("host", "path").union(ends.select("host", "path"))
-    ruled = materialize(_fitting_rules(places, rules))
+    # This grows with the pages, and packs so well that the planner would take it for small.
+    ruled = materialize(_fitting_rules(places, rules)).hint("merge")
 
     components = connected_components(links)
     blocked = lookup(ends, ruled.where(F.col("action") == BLOCK), ["host", "path"])
