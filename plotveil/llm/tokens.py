@@ -177,6 +177,8 @@ def token_pieces(
                         "ids": pack_bytes(ids.view(np.uint8), 4 * offsets_of(lengths)),
                     }
                 )
+        # The worker lives on, and would keep the memory of its word tables from later stages.
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(named(id_column).alias("id"), utf8(text_column).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PIECE_FIELDS)])
