@@ -61,7 +61,7 @@ def _breaking(cues: list[str], opener: str, closer: str) -> Rewrite:
         first, rest = re.escape(sign[0]), re.escape(sign[1:])
         return rf"(?:[^{first}\n]++|{first}(?!{rest})|{_SOFT_BREAK})*+{first}"
 
-    past_last_closer = rf"(?:\A|\n[ \t\r]*+\n\s*+)(?:{up_to(closer)})*+"
+    past_last_closer = rf"(?:\A|\n[ \t\r]*+\n)(?:{up_to(closer)})*+"
     return Rewrite(cues, rf"(?:\G(?!\A)|{past_last_closer}){up_to(opener)}", f"$0{_BREAK}")
 
 

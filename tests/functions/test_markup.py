@@ -65,10 +65,13 @@ def test_random_and_very_long_markup_follows_the_rules(spark, texts, function, r
 
 @pytest.mark.parametrize(
     ("piece", "n_spans"),
-    [(">!a\n", 0), ("[a](/s ", 0), ('[a](/s "', 0), (">![a](/spoiler)", 1), ("[a](/s >!b!<", 1)],
+    [
+        *((piece, 0) for piece in (">!a\n", "[a](/s ", '[a](/s "', "\n" * 8)),
+        *((piece, 1) for piece in (">![a](/spoiler)", "[a](/s >!b!<")),
+    ],
 )
 def test_unclosed_markup_takes_linear_time(spark, piece, n_spans):
-    text, start = piece * 50_000, time.monotonic()
+    text, start = ">!\n\n" + piece * 50_000, time.monotonic()
     assert evaluate(spark, spoilers.has_span("text"), [text])[text] == bool(n_spans)
     assert len(evaluate(spark, spoilers.span_markups("text"), [text])[text]) == 50_000 * n_spans
     assert evaluate(spark, plain_text.plain_text("text"), [text])[text]
