@@ -9,6 +9,7 @@ large the corpus. It is one plan for all pieces: no room is lost at partition bo
 the pieces of each length, and the number tells each piece its place.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -19,8 +20,7 @@ from plotveil.llm.frames import named, small_table, unwrap, wrap
 from plotveil.storage import materialize
 
 MAX_CAPACITY = 1 << 17
-_MIN_LANES = 256
-_PIECES_PER_LANE = 100_000
+_LANES_PER_ROOT = 8
 _SLOT_FIELDS = (
     "length long, first_rank long, end_rank long, per_sequence long,"
     " first_sequence long, first_offset long"
@@ -86,13 +86,16 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
         first_sequence += n_sequences
 
 
-def _ranked(pieces: DataFrame, n_lanes: int) -> DataFrame:
+def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Add `rank`, which numbers the pieces of each length from 0.
 
-    A length is dealt into lanes that are numbered on their own, since one length, above all the
-    full one, may be that of most pieces.
+    One length, above all the full one, may be that of most pieces. So it is dealt into lanes that
+    are numbered on their own. Their number and their size both grow as the root of its count.
     """
-    pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("key"), F.lit(n_lanes)))
+    widths = ((length, _LANES_PER_ROOT * math.isqrt(count)) for length, count in counts.items())
+    widths = small_table(pieces.sparkSession, widths, "length long, n_lanes long")
+    lane = F.pmod(F.xxhash64("key"), "n_lanes")
+    pieces = pieces.join(F.broadcast(widths), "length").withColumn("lane", lane)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = pieces.groupBy("length", "lane").count().withColumn("before", before)
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("key")) - 1
@@ -122,15 +125,14 @@ def pack(
         F.when(length.between(1, capacity), length).otherwise(0).alias("length"),
         F.struct(*map(named, key_columns)).alias("key"),
     )
-    # At most `capacity` counts come back, and the plan has a few rows for each.
-    counts = dict(pieces.where("length > 0").groupBy("length").count().collect())
-    slots = small_table(spark, _slots(counts, capacity), _SLOT_FIELDS)
+    # One count per length comes back, and the plan has a few rows for each. Misfits have length 0.
+    counts = dict(pieces.groupBy("length").count().collect())
+    slots = small_table(spark, _slots(counts | {0: 0}, capacity), _SLOT_FIELDS)
     slots = slots.withColumnRenamed("length", "slot_length")
 
-    n_lanes = max(_MIN_LANES, max(counts.values(), default=0) // _PIECES_PER_LANE)
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return unwrap(
-        _ranked(pieces, n_lanes).join(F.broadcast(slots), fits, "left"),
+        _ranked(pieces, counts).join(F.broadcast(slots), fits, "left"),
         {
             "sequence_id": F.expr("first_sequence + (rank - first_rank) div per_sequence"),
             "offset": F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
