@@ -4,14 +4,18 @@ One zstandard dictionary is built from good texts and one from bad ones. A text
 under the good dictionary resembles the good texts. Its *margin*, the difference of the two sizes
 over its length, is mapped to a probability by a logistic curve (Platt scaling).
 
+A long text would soon serve as its own dictionary, and its margin would fade to zero. So every text
+is compressed in blocks, each of which meets the dictionaries afresh.
+
 The model has a fixed size, and scoring is one pass over the corpus without a shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,9 @@ from plotveil.llm.ordinal import sigmoid
 
 # Shorter matches occur by chance, and can cost more than the bytes that they replace.
 _MIN_MATCH = 6
+_BLOCK_BYTES = 2048
+# The length at which a text's margin gets half its weight.
+_HALF_WEIGHT_BYTES = 64
 _FOLDS = 3
 _NEWTON_STEPS = 100
 _RIDGE = 1e-6
@@ -35,6 +42,18 @@ def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
         return b"\n".join(texts)[:size]
 
 
+def _blocks(text: bytes) -> Iterator[bytes]:
+    """The whole text, in as few and as even parts as `_BLOCK_BYTES` allows."""
+    n = -(-len(text) // _BLOCK_BYTES)
+    return (text[len(text) * i // n : len(text) * (i + 1) // n] for i in range(n))
+
+
+def _evidence(margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What the slope and the intercept multiply. A few bytes say little, so they weigh less."""
+    weights = lengths / (lengths + _HALF_WEIGHT_BYTES)
+    return np.column_stack((weights * margins, weights))
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The dictionaries of bad and of good text, and the level at which they are used."""
@@ -56,33 +75,40 @@ class Dictionaries:
         )
 
         def margin(text: bytes) -> float:
-            return (len(bad.compress(text)) - len(good.compress(text))) / max(len(text), 1)
+            saved = (len(bad.compress(part)) - len(good.compress(part)) for part in _blocks(text))
+            return sum(saved) / max(len(text), 1)
 
         return np.fromiter(map(margin, texts), float)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A text is good with probability `sigmoid(slope * margin + intercept)`."""
+    """The log-odds of being good are `prior`, moved by up to `slope * margin + intercept`."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    prior: float
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    def scores(self, margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of being good, for texts with these margins and lengths in bytes."""
+        moves = _evidence(margins, lengths) * (self.slope, self.intercept)
+        return sigmoid(self.prior + moves.sum(axis=1))
 
 
-def _calibrate(margins: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+def _calibrate(design: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """The slope and intercept. Softened targets keep them finite on separable data."""
     n_good, n_bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design = np.column_stack((margins, np.ones(len(margins))))
+    prior = np.log((n_good + 1) / (n_bad + 1))
 
     def loss(line: np.ndarray) -> float:
-        logits = design @ line
+        logits = prior + design @ line
         return (np.logaddexp(0, logits) - targets * logits).sum() + _RIDGE * line @ line / 2
 
     line = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(design @ line)
+        chances = sigmoid(prior + design @ line)
         curvature = (design.T * chances * (1 - chances)) @ design + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (chances - targets) + _RIDGE * line)
         while loss(line - step) > loss(line):
@@ -125,7 +151,7 @@ def fit_quality(
 
     prior = np.log((sample.class_sizes.get(1, 0) + 1) / (sample.class_sizes.get(0, 0) + 1))
     if is_good.all() or not is_good.any():
-        return QualityModel(Dictionaries(b"", b"", level), 0.0, prior)
+        return QualityModel(Dictionaries(b"", b"", level), prior)
 
     # At no more than half its texts, a dictionary is as large in the folds as in the final model.
     sides = (~is_good, is_good)
@@ -139,10 +165,8 @@ def fit_quality(
     margins = np.zeros(len(texts))
     for fold in range(_FOLDS):
         margins[folds == fold] = dictionaries_of(folds != fold).margins(texts[folds == fold])
-    slope, intercept = _calibrate(margins, is_good)
-    sampled_prior = np.log((is_good.sum() + 1) / ((~is_good).sum() + 1))
-    everything = np.ones(len(texts), bool)
-    return QualityModel(dictionaries_of(everything), slope, intercept + prior - sampled_prior)
+    line = _calibrate(_evidence(margins, np.fromiter(map(len, texts), int)), is_good)
+    return QualityModel(dictionaries_of(np.ones(len(texts), bool)), prior, *line)
 
 
 def score_quality(
@@ -150,13 +174,14 @@ def score_quality(
 ) -> DataFrame:
     """Add `margin` and `score`, the probability of being good, judging each whole text.
 
-    A null or empty text has margin 0. Rows are judged one by one, so repeated rows stay; columns
-    with the new names are replaced.
+    A null or empty text has margin 0, and the share of good labels as its score. Rows are judged
+    one by one, so repeated rows stay; columns with the new names are replaced.
     """
 
     @F.arrow_udf("margin double, score double")
     def judge(texts: pa.Array) -> pa.Array:
         margins = model.dictionaries.margins(text.as_py() for text in texts)
-        return structs(margin=margins, score=sigmoid(model.slope * margins + model.intercept))
+        lengths = pc.binary_length(texts).to_numpy()
+        return structs(margin=margins, score=model.scores(margins, lengths))
 
     return with_fields(documents, judge(utf8(text_column)))

@@ -57,6 +57,19 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert len({row.margin for row in score_quality(documents(spark, texts), model).collect()}) == 3
 
 
+@pytest.mark.parametrize("n_words", [300, 10_000, 500_000])
+def test_the_verdict_does_not_fade_with_the_length(spark, model, n_words):
+    text = prose(random.Random(3), n_words)
+    texts = [text, text.upper().replace(" ", "!! ")]
+    good, bad = sorted(score_quality(documents(spark, texts), model).collect())
+    assert good.score > 0.95 and bad.score < 0.05
+
+
+def test_a_text_too_short_to_tell_stays_near_the_share_of_good_labels(spark, model):
+    rows = sorted(score_quality(documents(spark, [None, "", "x"]), model).collect())
+    assert [row.score for row in rows] == pytest.approx([0.8] * 3, abs=0.02)
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     table = documents(spark, [(1, None), (2, ""), (None, "x"), (3, "same"), (3, "same")])
     rows = score_quality(with_clashing_columns(table, "Score"), model).collect()
