@@ -2,7 +2,8 @@
 
 The tables are a Spark shuffle: every vector goes to its bucket in each table, and every query to
 the buckets that it probes. Within a bucket, candidates are ranked by their exact inner product. A
-crowded bucket is cut into blocks of bounded size, on both sides.
+crowded bucket is cut into blocks of bounded size, on both sides. Copies of one vector enter the
+tables under as many ids as can win a tie, so that a crowd of them is not compared with itself.
 
 Vectors that are null or zero, or hold null or non-finite components, take no part, and neither do
 null ids. Of several vectors under one id the greatest counts. Shorter vectors are padded with
@@ -142,6 +143,16 @@ def fit_hashing(
     return min(choices, key=lambda c: c.n_probes * (_PROBE_COST + vectors.count / c.n_buckets))
 
 
+def _contenders(vectors: Vectors, k: int) -> DataFrame:
+    """The rows that can be among the `k` nearest of any query.
+
+    Equal vectors always tie, so only their first `k` ids can win, or the next if the query is one
+    of those. Spark applies this limit before the shuffle too, so a frequent vector is no hot key.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _in_buckets(rows: DataFrame, hashing: CrossPolytope, n_probes: int) -> DataFrame:
     """Each row once for each of its `n_probes` best buckets in each table."""
 
@@ -188,7 +199,8 @@ def nearest_neighbours(
     hashing = replace(hashing, dimensions=max(hashing.dimensions, queries.dimensions))
 
     asking = _in_buckets(queries.rows, hashing, hashing.n_probes)
-    stored = _in_buckets(vectors.rows, hashing, 1)
+    contenders = _contenders(vectors, k)
+    stored = _in_buckets(contenders, hashing, 1)
     n_blocks = F.ceil(F.count("*") / block_rows)
     asked = asking.groupBy("bucket").agg(n_blocks.alias("n_asking"))
     filled = stored.groupBy("bucket").agg(n_blocks.alias("n_stored"))
@@ -207,7 +219,7 @@ def nearest_neighbours(
         n_asking, n_stored = (F.lit(math.ceil(n / block_rows)) for n in (n_short, vectors.count))
         rest = _compare_blocks(
             _blocks(short.withColumn("bucket", F.lit(0)), n_asking, n_stored),
-            _blocks(vectors.rows.withColumn("bucket", F.lit(0)), n_stored, n_asking),
+            _blocks(contenders.withColumn("bucket", F.lit(0)), n_stored, n_asking),
             k,
             hashing.dimensions,
         )

@@ -65,6 +65,24 @@ def test_a_crowd_of_equal_vectors_is_searched_in_blocks_with_ties_by_id(spark):
     assert lists_of(found) == brute_force.nearest(vectors, vectors, 4)
 
 
+def test_a_crowd_of_nearly_equal_vectors_is_searched_in_blocks(spark):
+    matrix = np.random.default_rng(3).normal(size=(300, 5))
+    matrix[::3] = 3 + matrix[::3] / 1000
+    vectors = dict(enumerate(matrix.tolist()))
+    corpus = stored(spark, vectors.items())
+    everywhere = CrossPolytope(5, n_tables=2, n_probes=16)
+    found = nearest_neighbours(corpus, corpus, everywhere, 4, block_rows=40)
+    assert lists_of(found) == brute_force.nearest(vectors, vectors, 4)
+
+
+def test_copies_too_many_to_compare_in_pairs_all_get_their_neighbours(spark):
+    n = 100_000
+    corpus = Vectors.of(spark.range(n).selectExpr("id AS vec_id", "array(1d, 2d) AS embedding"))
+    found = nearest_neighbours(corpus, corpus, CrossPolytope(2, n_tables=1, n_probes=1), 2)
+    counts = sorted(found.groupBy("rank", "id").count().collect())
+    assert counts == [(1, 0, n - 1), (1, 1, 1), (2, 1, n - 2), (2, 2, 2)]
+
+
 def test_odd_vectors_take_no_part_and_short_lists_hold_all_candidates(spark):
     nan, inf = float("nan"), float("inf")
     odd = [(4, None), (5, []), (6, [0, 0]), (7, [1, None]), (8, [nan, 1]), (9, [1, -inf])]
