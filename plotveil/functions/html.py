@@ -17,13 +17,15 @@ from plotveil.functions.text import replace
 SPOILER_TAG = "spoiler"
 
 _TAG = r"</?[A-Za-z][^>]*+>"
+# Once a tag has no `>`, neither has any later one. Matching the rest at once spares trying each.
+_UNCLOSED_REST = r"</?[A-Za-z][^>]*+\z"
 _NAME_END = r"(?![A-Za-z0-9])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _IN_QUOTES = r"""(?s)\A(["'])(.*)\1\z"""
 _ATTRIBUTE = rf"[^\s=>]*+\s*+=\s*+{_VALUE}|[^\s=>]++"
 
 _SPAN_TAG = rf"</?(?i:span){_NAME_END}[^>]*+>"
-_SPAN_TAG_OR_OTHER_RUN = rf"{_SPAN_TAG}|(?:[^<]++|(?!{_SPAN_TAG})(?:{_TAG}|<))++"
+_SPAN_TAG_OR_OTHER_RUN = rf"{_SPAN_TAG}|(?:[^<]++|(?!{_SPAN_TAG})(?:{_TAG}|{_UNCLOSED_REST}|<))++"
 
 
 def _attributes_before(name: str) -> str:
@@ -48,7 +50,7 @@ _SPOILER_START = (
 _HREF_OR_OTHER_MARKUP = (
     r"(?s:<!--.*?(?:-->|\z))"
     rf"|<(?:[aA](?=\s){_attributes_before('href')}\s*+(?i:href)\s*+=\s*+({_VALUE})|[A-Za-z])"
-    rf"(?:\s++|{_ATTRIBUTE})*+>"
+    rf"(?:\s++|{_ATTRIBUTE})*+>|{_UNCLOSED_REST}"
 )
 
 # Dumps already hold these three entities, which must not be escaped again.
@@ -131,4 +133,5 @@ def unwrap_tags(
     Tags named in `drop` always go. If `keep` is given, so do all tags that it doesn't name.
     """
     listed = "" if keep is None else f"(?={_named(keep)})"
-    return F.regexp_replace(html, rf"(?=<)(?:(?!{_named(drop)}){listed}({_TAG})|{_TAG})", "$1")
+    kept = rf"(?!{_named(drop)}){listed}({_TAG})"
+    return F.regexp_replace(html, rf"(?=<)(?:{kept}|{_TAG}|({_UNCLOSED_REST}))", "$1$2")

@@ -52,10 +52,10 @@ _RAISED_WORD = rf"[\pL\pN][^\s<^{_SHIELDED_BREAK}]*+"
 _ELEMENTS = ("span", "code", "a", "strong1", "strong2", "em2", "em3")
 
 
-def _content(excluded: str, elements: tuple[str, ...] = _ELEMENTS) -> str:
-    """Matches whole inline elements and text without the excluded characters."""
-    whole = (rf"<{name}\b(?:[^<]++|<(?!/{name}>))*+</{name}>" for name in elements)
-    return rf"((?:[^<{excluded}]++|<img [^>]*+>|{'|'.join(whole)})++)"
+def _content(excluded: str, *allowed: str, elements: tuple[str, ...] = _ELEMENTS) -> str:
+    """Matches whole inline elements, text without the excluded characters, and `allowed` forms."""
+    whole = [rf"<{name}\b(?:[^<]++|<(?!/{name}>))*+</{name}>" for name in elements]
+    return rf"((?:[^<{excluded}]++|<img [^>]*+>|{'|'.join([*whole, *allowed])})++)"
 
 
 def _emphasis(marker: str, width: int) -> str:
@@ -69,7 +69,9 @@ def _emphasised(width: int, replacement: str) -> Rewrite:
     return Rewrite(["*" * width, "_" * width], pattern, replacement)
 
 
-_LINK_TEXT = _content(r"\[\]", ("span", "code"))
+_LINK_TEXT = _content(r"\[\]", elements=("span", "code"))
+# A `)` closes the nearest `^(`, so that no opener searches past the next one.
+_RAISED_TEXT = _content(")^", r"\^(?!\()")
 _LINK_ADDRESS = rf'({_SAFE}[^\s"()<>]*+)'
 
 _INLINE_REWRITES = (
@@ -84,7 +86,7 @@ _INLINE_REWRITES = (
     Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em2>$1</em2>"),
     _emphasised(2, "<strong2>$1$2</strong2>"),
     _emphasised(1, "<em3>$1$2</em3>"),
-    Rewrite(["^"], rf"\^(?:\({_content(')')}\)|({_RAISED_WORD}))", "<sup>$1$2</sup>"),
+    Rewrite(["^"], rf"\^(?:\({_RAISED_TEXT}\)|({_RAISED_WORD}))", "<sup>$1$2</sup>"),
     Rewrite(["  \n"], r"  \n", "<br />\n"),
     Rewrite(["<em", "<strong"], r"<(/?(?:em|strong))\d>", "<$1>"),
 )

@@ -22,7 +22,9 @@ _HIDDEN_WORD = _MARK + "\ufdd4"
 def _enclosed(opening: str, closing: str) -> Rewrite:
     """Unwraps a one-line form such as `**X**`, where X has no space at either end."""
     start, end = re.escape(opening), re.escape(closing)
-    return Rewrite([opening], rf"{start}(?! )([^{end}\n]++)(?<! ){end}", "$1")
+    content = rf"(?! )[^{end}\n]++"
+    # The second branch passes over a form that doesn't close, since none inside it can either.
+    return Rewrite([opening], rf"{start}({content})(?<! ){end}|({start}{content})", "$1$2")
 
 
 def _formatting(link_target: str) -> list[Rewrite]:

@@ -1,6 +1,7 @@
 """Edits of HTML fragments, and the rendering of Markdown as HTML."""
 
 import re
+import time
 from xml.etree import ElementTree
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plotveil.functions.html import anchor_targets, tag_spoilers, unwrap_tags
 from plotveil.functions.markdown_html import markdown_to_html
+from plotveil.functions.plain_text import plain_text
 from tests.functions.test_markup import MARKUP_PIECES
 from tests.support import brute_force
 from tests.support.forum import evaluate
@@ -70,6 +72,25 @@ def test_only_real_anchors_have_targets(spark):
     assert evaluate(spark, anchor_targets("text"), list(expected)) == expected
 
 
+@pytest.mark.parametrize("piece", ["<a ", "</p", "<span class=spoiler ", '<a href="'])
+def test_unclosed_tags_are_text_and_take_linear_time(spark, piece):
+    rest, start = piece * 100_000, time.monotonic()
+    html = f"<a href=x><span class=spoiler>{rest}"
+    tagged = evaluate(spark, tag_spoilers(F.col("text")), [html])
+    assert tagged[html] == f"<a href=x><spoiler>{rest}"
+    assert evaluate(spark, unwrap_tags("text", keep=[]), [html])[html] == rest
+    assert evaluate(spark, anchor_targets("text"), [html])[html] == ["x"]
+    assert time.monotonic() - start < 15
+
+
+@pytest.mark.parametrize("piece, html", [("^(", "^("), ("^(*a* b", "^(<em>a</em> b")])
+def test_unclosed_superscripts_are_text_and_take_linear_time(spark, piece, html):
+    text, start = piece * 50_000, time.monotonic()
+    assert evaluate(spark, markdown_to_html("text"), [text])[text] == f"<p>{html * 50_000}</p>"
+    assert evaluate(spark, plain_text("text"), [text])[text] == text.replace("*", "")
+    assert time.monotonic() - start < 15
+
+
 def test_markdown_becomes_html(spark):
     expected = {
         "": "",
@@ -83,6 +104,7 @@ def test_markdown_becomes_html(spark):
         "**a *b* c** snake_case_name": "<p><strong>a <em>b</em> c</strong> snake_case_name</p>",
         "`*a* >!b!<` \\*c\\*": "<p><code>*a* &gt;!b!&lt;</code> *c*</p>",
         "x^2 ^(two words)": "<p>x<sup>2</sup> <sup>two words</sup></p>",
+        "^(open ^(a ^ b)": "<p>^(open <sup>a ^ b</sup></p>",
         "[a](http://example.org/a_b_c)": '<p><a href="http://example.org/a_b_c">a</a></p>',
         "[a](javascript:go) <b> &amp; &": "<p>[a](javascript:go) &lt;b&gt; &amp; &amp;</p>",
         ">!it **ends**!<": '<p><span class="spoiler">it <strong>ends</strong></span></p>',
