@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotveil.llm.frames import named, small_table, unwrap, wrap
-from plotveil.storage import materialize
+from plotveil.operators.joins import flag_matching
+from plotveil.storage import materialize, materialize_measuring
 
 MAX_CAPACITY = 1 << 17
 _LANES_PER_ROOT = 8
+_HARMLESS_TIES = 1000
 _SLOT_FIELDS = (
     "length long, first_rank long, end_rank long, per_sequence long,"
     " first_sequence long, first_offset long"
@@ -86,6 +88,17 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
         first_sequence += n_sequences
 
 
+def _without_crowds(pieces: DataFrame) -> DataFrame:
+    """Deal pieces that share their key with very many others into extra lanes, by `position`."""
+    tie = ["length", "key"]
+    crowds = pieces.groupBy(tie).count().where(F.col("count") > _HARMLESS_TIES)
+    crowds, n_crowds = materialize_measuring(crowds, "count(1)")
+    if not n_crowds:
+        return pieces
+    lane = F.expr("if(crowded, n_lanes + pmod(position, n_lanes), lane)")
+    return flag_matching(pieces, crowds, tie, "crowded", are_distinct=True).withColumn("lane", lane)
+
+
 def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Add `rank`, which numbers the pieces of each length from 0.
 
@@ -95,11 +108,13 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     widths = ((length, _LANES_PER_ROOT * math.isqrt(count)) for length, count in counts.items())
     widths = small_table(pieces.sparkSession, widths, "length long, n_lanes long")
     lane = F.pmod(F.xxhash64("key"), "n_lanes")
-    pieces = pieces.join(F.broadcast(widths), "length").withColumn("lane", lane)
+    pieces = _without_crowds(pieces.join(F.broadcast(widths), "length").withColumn("lane", lane))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = pieces.groupBy("length", "lane").count().withColumn("before", before)
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("key")) - 1
-    return pieces.join(lanes, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane)
+    # Merging reuses the lanes' shuffle and order. A broadcast of the pieces would undo the lanes.
+    numbered = pieces.withColumn("rank", in_lane).join(lanes.hint("merge"), ["length", "lane"])
+    return numbered.withColumn("rank", F.col("before") + F.col("rank"))
 
 
 def pack(
@@ -120,10 +135,13 @@ def pack(
         raise ValueError(f"the capacity must be between 1 and {MAX_CAPACITY}")
     spark = pieces.sparkSession
     length = named(length_column).cast("long")
+    pieces = materialize(pieces)
+    stored_at = pieces.metadataColumn("_metadata")
     pieces = wrap(
-        materialize(pieces),
+        pieces,
         F.when(length.between(1, capacity), length).otherwise(0).alias("length"),
         F.struct(*map(named, key_columns)).alias("key"),
+        F.xxhash64(stored_at["file_name"], stored_at["row_index"]).alias("position"),
     )
     # One count per length comes back, and the plan has a few rows for each. Misfits have length 0.
     counts = dict(pieces.groupBy("length").count().collect())

@@ -110,3 +110,14 @@ def test_pieces_that_fit_nowhere_get_no_place(spark):
     rows = sorted(pack(table, 10).collect())
     assert [(row.sequence_id, row.offset) for row in rows] == [(None, None)] * 4 + [(0, 0)]
     assert kept_their_columns(rows)
+
+
+def test_very_many_pieces_with_one_key_are_placed_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pieces = spark.range(6000).selectExpr(
+        "if(id < 1000, id, NULL) AS doc_id", "0 AS piece", "5 AS length", "'mine' AS _metadata"
+    )
+    rows = pack(pieces, 10).selectExpr("*", "spark_partition_id() AS task").collect()
+    places = sorted((row.sequence_id, row.offset) for row in rows)
+    assert places == [(sequence, offset) for sequence in range(3000) for offset in (0, 5)]
+    assert max(Counter(row.task for row in rows).values()) < 2000
