@@ -21,12 +21,13 @@ from plotveil.llm.arrays import (
     text_portions,
     unpack_bytes,
 )
-from plotveil.llm.frames import identity, settle, utf8
+from plotveil.llm.frames import IDENTITY, identity, settle, utf8
 from plotveil.llm.repeats.fragments import cut_fragments
 from plotveil.operators.joins import flag_matching
 from plotveil.storage import materialize, materialize_measuring, release
 
 _FRAGMENTS_AT_ONCE = 1 << 13
+_HARMLESS_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,18 @@ class RepeatSearch:
 
 
 def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The `id`, `version` and UTF-8 `text` of each row."""
-    return documents.select(*identity(id_column, text_column), utf8(text_column).alias("text"))
+    """The `id`, `version` and UTF-8 `text` of each document.
+
+    Later steps gather a document's fragments in one task, and merge those of repeated rows there.
+    Rows with many copies are merged here instead, which shuffles none of the other texts.
+    """
+    texts = documents.select(*identity(id_column, text_column), utf8(text_column).alias("text"))
+    frequent = texts.groupBy(IDENTITY).count().where(F.col("count") > _HARMLESS_COPIES)
+    frequent, n_frequent = materialize_measuring(frequent, "count(1)")
+    if not n_frequent:
+        return texts
+    texts = flag_matching(texts, frequent, IDENTITY, "frequent", are_distinct=True)
+    return texts.where("NOT frequent").union(texts.where("frequent").distinct()).drop("frequent")
 
 
 def _anchor_rows(texts: DataFrame, min_length: int) -> DataFrame:

@@ -143,6 +143,13 @@ def test_odd_rows_keep_their_columns_and_whole_characters(spark):
     )
 
 
+def test_a_row_with_thousands_of_copies_is_one_document(spark):
+    passage = prose(random.Random(7), 400)
+    copies = spark.range(6000).selectExpr("2L AS doc_id", f"'<{passage}>' AS text")
+    cut = remove_repeats(documents(spark, [(1, passage)]).union(copies))
+    assert sorted(cut.groupBy(cut.columns).count().collect()) == [(1, passage, 1), (2, "<>", 6000)]
+
+
 def test_of_two_texts_under_one_id_one_comes_first(spark):
     passage = prose(random.Random(5), 40)
     cut = remove_repeats(documents(spark, [(1, f"1{passage}"), (1, f"2{passage}")]))
