@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plotveil.llm.arrays import lists, ranges
 from plotveil.llm.cross_polytope import CrossPolytope
 from plotveil.llm.frames import named
-from plotveil.operators.joins import lookup
+from plotveil.operators.joins import flag_matching, lookup
 from plotveil.storage import materialize, materialize_measuring
 
 MAX_ROTATIONS = 4
@@ -92,16 +92,14 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
-def _true_neighbours(vectors: Vectors, queries: pa.Table, k: int) -> pa.Table:
-    """The `query_id` and `vector` of the exact neighbours of a few queries, in one scan."""
-    dimensions = vectors.dimensions
+def _true_neighbours(vectors: Vectors, queries: pa.Table, k: int, dimensions: int) -> DataFrame:
+    """The exact neighbours of a few queries, in one scan."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _rerank(queries, pa.table(batch), k, dimensions).to_batches()
 
-    nearest = _top(vectors.rows.mapInArrow(scan, _FOUND_FIELDS), k)
-    return vectors.rows.join(F.broadcast(nearest), "id").select("query_id", "vector").toArrow()
+    return _top(vectors.rows.mapInArrow(scan, _FOUND_FIELDS), k)
 
 
 def fit_hashing(
@@ -124,7 +122,8 @@ def fit_hashing(
         return hashing
     sample = vectors.rows.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
     sample = sample.sort_by("id")
-    truth = _true_neighbours(vectors, sample, k)
+    nearest = F.broadcast(_true_neighbours(vectors, sample, k, vectors.dimensions))
+    truth = vectors.rows.join(nearest, "id").select("query_id", "vector").toArrow()
     askers = np.searchsorted(sample["id"].to_numpy(), truth["query_id"].to_numpy())
     queries, neighbours = (_matrix(side["vector"], vectors.dimensions) for side in (sample, truth))
 
@@ -225,3 +224,19 @@ def nearest_neighbours(
         )
         found = found.join(full, "query_id").unionByName(rest)
     return found.select("query_id", "rank", "id", "score")
+
+
+def measure_recall(
+    vectors: Vectors, queries: Vectors, found: DataFrame, k: int, *, sample_queries: int = 256
+) -> float:
+    """The share of the true `k` nearest that `nearest_neighbours` has `found`; 1 if there are none.
+
+    At most `sample_queries` queries are compared with all vectors by brute force. They are drawn
+    from the other end of the order than those by which `fit_hashing` chose its settings.
+    """
+    sample = queries.rows.orderBy(F.xxhash64("id").desc(), "id").limit(sample_queries).toArrow()
+    if not len(sample):
+        return 1.0
+    truth = _true_neighbours(vectors, sample, k, max(vectors.dimensions, queries.dimensions))
+    hits = flag_matching(truth, found, ["query_id", "id"], "hit", are_distinct=True)
+    return hits.selectExpr("coalesce(avg(int(hit)), 1d)").first()[0]

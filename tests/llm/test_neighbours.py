@@ -7,7 +7,7 @@ import pytest
 
 from plotveil.llm.cross_polytope import CrossPolytope, hadamard
 from plotveil.llm.frames import small_table
-from plotveil.llm.neighbours import Vectors, fit_hashing, nearest_neighbours
+from plotveil.llm.neighbours import Vectors, fit_hashing, measure_recall, nearest_neighbours
 from tests.llm import brute_force
 from tests.llm.support import with_clashing_columns
 
@@ -55,6 +55,18 @@ def test_recall_is_high_for_clustered_and_for_scattered_vectors(spark, spread, p
         assert row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.id]), 1e-12)
 
 
+def test_the_measured_recall_of_a_poor_index_is_its_true_recall(spark):
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(200, 4)).tolist()))
+    corpus = stored(spark, vectors.items())
+    found = nearest_neighbours(corpus, corpus, CrossPolytope(4, n_tables=1, n_probes=1), 5)
+    lists, truth = lists_of(found), brute_force.nearest(vectors, vectors, 5)
+    recall = np.mean([len(set(lists[q]) & set(own)) / 5 for q, own in truth.items()])
+    assert recall < 0.9 and measure_recall(corpus, corpus, found, 5) == pytest.approx(recall)
+    nothing = stored(spark, [])
+    assert measure_recall(corpus, nothing, found, 5) == 1
+    assert measure_recall(nothing, corpus, found, 5) == 1
+
+
 def test_a_crowd_of_equal_vectors_is_searched_in_blocks_with_ties_by_id(spark):
     matrix = np.random.default_rng(2).normal(size=(300, 5))
     matrix[::3] = 3 * matrix[0]
