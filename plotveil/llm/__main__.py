@@ -18,6 +18,8 @@ _QUERIES = (
     queries.url_verdicts,
     queries.archived_pages,
     queries.nearest_vectors,
+    queries.vector_clusters,
+    queries.vector_codes,
 )
 
 

@@ -80,6 +80,30 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def dense_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Lists of numbers without nulls as rows of doubles, padded with zeros."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), dimensions))
+    matrix[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy(False)
+    return matrix
+
+
+def rebatched(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `n_rows`, and a last one with the rest."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            rows = pa.concat_batches(waiting)
+            n_full = len(rows) - len(rows) % n_rows
+            yield from (rows.slice(first, n_rows) for first in range(0, n_full, n_rows))
+            waiting = [rows[n_full:]]
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 def text_portions(texts: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
     """Slices of a binary array of about `limit` bytes, which bound the memory of vector code."""
     return portions(np.diff(unpack_bytes(texts)[1]), limit)

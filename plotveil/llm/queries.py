@@ -3,7 +3,7 @@
 Every query takes `(spark, folder)` and reads some of these, each stored as `NAME.parquet`:
 
     documents   doc_id, text            pages       page_id, url, html
-    labels      doc_id, quality, toxic  embeddings  vec_id, embedding
+    labels      doc_id, quality, toxic  embeddings  vec_id, embedding, label
     benchmark   item_id, text
 """
 
@@ -12,9 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotveil.llm import clustering
+from plotveil.llm.codebooks import PivotedVectors, Quantiser, compress, train_codebooks
 from plotveil.llm.decontamination import find_leaks, index_benchmark
 from plotveil.llm.extraction.main_text import extract_main_text, fit_extractor
 from plotveil.llm.frames import small_table, utf8
+from plotveil.llm.lloyd import digest
 from plotveil.llm.neighbours import Vectors, fit_hashing, nearest_neighbours
 from plotveil.llm.packing import pack
 from plotveil.llm.quality import fit_quality, score_quality
@@ -25,8 +28,9 @@ from plotveil.llm.tokens import token_pieces
 from plotveil.llm.toxicity import fit_severity, grade_severity
 from plotveil.llm.url_filter import ALLOW, BLOCK, judge_urls, page_aliases
 from plotveil.llm.warc.archive import read_archive, write_archive
+from plotveil.operators.joins import lookup
 from plotveil.sources.snapshot import spread_over_cores
-from plotveil.storage import scratch_path, ship_library
+from plotveil.storage import materialize, scratch_path, ship_library
 
 SIMHASH = SimHash(shingle_words=3, radius=2)
 SEQUENCE_LENGTH = 1024
@@ -35,6 +39,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 REPEATS = RepeatSearch(min_length=100)
 N_NEIGHBOURS = 20
 QUERY_EVERY = 20
+CLUSTER_ENCODING = clustering.Encoding(dimensions=64, scale=256)
+N_CLUSTERS = 40
+CLUSTER_SEED = 2
+CLUSTER_ROUNDS = 5
+QUANTISER = Quantiser(n_parts=4, n_entries=256, scale=1024)
+CODEBOOK_ROUNDS = 4
 # The action, host and path of each rule.
 URL_RULES = (
     (ALLOW, "com", "/"),
@@ -151,3 +161,34 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     rules = small_table(spark, URL_RULES, "action string, host string, path string")
     return judge_urls(pages.select("page_id", "url"), rules, page_aliases(pages)).drop("url")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster among forty, with the inertia and a digest of the centroid."""
+    embeddings = spread_over_cores(table(spark, folder, "embeddings"))
+    vectors = clustering.EncodedVectors.of(embeddings, CLUSTER_ENCODING)
+    centroids = clustering.starting_centroids(vectors, N_CLUSTERS, CLUSTER_SEED)
+    centroids = clustering.refine_centroids(vectors, centroids, CLUSTER_ROUNDS)
+    assigned = clustering.assign_clusters(vectors, centroids)
+    clusters = F.broadcast(clustering.describe_clusters(assigned, centroids))
+    return assigned.join(clusters, "cluster").selectExpr(
+        "id AS vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code and its error, the error of its label, and the model's digest."""
+    embeddings = table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    vectors = PivotedVectors.of(spread_over_cores(embeddings), QUANTISER)
+    codebooks = train_codebooks(vectors, CODEBOOK_ROUNDS)
+    coded = materialize(compress(vectors, codebooks).drop("embedding"))
+    # In a struct, null labels join each other.
+    coded = coded.withColumn("label", F.struct("label"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(coded, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest(codebooks)).alias("codebooks_sha256"),
+    )

@@ -1,5 +1,6 @@
 """Slow and plain statements of what the corpus operators compute."""
 
+import math
 import re
 from itertools import combinations, groupby
 
@@ -75,6 +76,37 @@ def nearest(vectors, query_ids, k):
     return found
 
 
+def to_integers(vector, scale):
+    return [math.floor(scale * x) for x in vector]
+
+
+def k_means(points, centres, n_rounds):
+    """The final centres, and each point's nearest one with the squared distance."""
+
+    def closest():
+        distances = ((np.array(points)[:, None] - centres) ** 2).sum(axis=2).tolist()
+        return [(own.index(min(own)), min(own)) for own in distances]
+
+    for _ in range(n_rounds):
+        groups = [[] for _ in centres]
+        for point, (number, _) in zip(points, closest()):
+            groups[number].append(point)
+        centres = [
+            [sum(column) // len(group) for column in zip(*group)] or centre
+            for group, centre in zip(groups, centres)
+        ]
+    return centres, closest()
+
+
+def product_codes(points, n_parts, n_entries, n_rounds):
+    """The codebooks, and each point's code and error; the first points start the codebooks."""
+    width = len(points[0]) // n_parts
+    parts = ([point[i * width : (i + 1) * width] for point in points] for i in range(n_parts))
+    codebooks, found = zip(*(k_means(own, own[:n_entries], n_rounds) for own in parts))
+    coded = [(bytes(entry for entry, _ in own), sum(n for _, n in own)) for own in zip(*found)]
+    return list(codebooks), coded
+
+
 def fitting_rule(url, rules):
     """The host, path, winning rule and its action; rules are (action, host, path)."""
     rest = url.partition("://")[2] if url else ""

@@ -23,6 +23,10 @@ def documents(spark, rows):
     return small_table(spark, pairs, "doc_id long, text string")
 
 
+def embeddings(spark, pairs):
+    return small_table(spark, pairs, "vec_id long, embedding array<double>")
+
+
 def with_clashing_columns(table, *more):
     """Adds a column "mine" under every working name, and under one that needs quoting."""
     return table.withColumns({name: F.lit("mine") for name in (*WORKING_NAMES, "a.b", *more)})

@@ -88,6 +88,39 @@ def test_nine_in_ten_nearest_vectors_are_found(spark, sample_corpus):
     assert np.mean([neighbour in truth[query] for query, _, neighbour in found]) >= 0.9
 
 
+def joined_digest(numbers):
+    return sha256(",".join(map(str, np.ravel(numbers))).encode()).hexdigest()
+
+
+def test_clusters_are_those_of_plain_k_means(spark, sample_corpus):
+    rows = read_rows(sample_corpus, "embeddings")
+    rows.sort(key=lambda row: sha256(b"2:%d" % row["vec_id"]).hexdigest())
+    points = [brute_force.to_integers(row["embedding"], 256) for row in rows]
+    centroids, found = brute_force.k_means(points, points[:40], 5)
+    inertia = [sum(n for cluster, n in found if cluster == own) for own in range(40)]
+    assert tuples(queries.vector_clusters(spark, sample_corpus)) == sorted(
+        (row["vec_id"], own, n, inertia[own], sum(inertia), joined_digest(centroids[own]))
+        for row, (own, n) in zip(rows, found, strict=True)
+    )
+
+
+def test_codes_are_those_of_plain_product_quantisation(spark, sample_corpus, tmp_path):
+    given = queries.table(spark, sample_corpus, "embeddings")
+    given = given.selectExpr("vec_id", "embedding", "if(label > 1, label, NULL) AS label")
+    given.write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = sorted(given.collect())
+    points = [brute_force.to_integers(row.embedding, 1024) for row in rows]
+    codebooks, coded = brute_force.product_codes(points, 4, 256, 4)
+    by_label = defaultdict(int)
+    for row, (_, error) in zip(rows, coded, strict=True):
+        by_label[row.label] += error
+    digest = joined_digest(codebooks)
+    assert tuples(queries.vector_codes(spark, str(tmp_path))) == [
+        (row.vec_id, code.hex(), error, by_label[row.label], digest)
+        for row, (code, error) in zip(rows, coded, strict=True)
+    ]
+
+
 def test_the_contaminated_documents_are_those_that_hold_an_item(spark, sample_corpus, texts):
     def words(text):
         return " ".join(re.findall(r"\w+", text.lower()))
