@@ -14,6 +14,7 @@ _QUERIES = (
     queries.repeat_removal,
     queries.benchmark_leaks,
     queries.packed_pieces,
+    queries.text_likelihoods,
     queries.main_texts,
     queries.url_verdicts,
     queries.archived_pages,

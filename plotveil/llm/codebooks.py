@@ -94,7 +94,8 @@ class PivotedVectors:
         """
         vector = named(vector_column)
         table = table.where(is_finite(vector))
-        part_width = math.ceil((table.agg(F.max(F.size(vector))).first()[0] or 1) / quantiser.n_parts)
+        longest = table.agg(F.max(F.size(vector))).first()[0]
+        part_width = math.ceil((longest or 1) / quantiser.n_parts)
         first = table.orderBy(named(id_column).asc_nulls_last(), vector).limit(quantiser.n_entries)
         codebooks = quantiser.parts(first.select(vector).toArrow()[0], part_width)
         pivots = np.array([choose_pivots(entries, quantiser.n_pivots) for entries in codebooks])

@@ -1,6 +1,8 @@
 """What the operators share on the Spark side: row identity, name hygiene and labelled samples."""
 
-from collections.abc import Iterable
+import contextlib
+import threading
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +18,8 @@ IDENTITY = ["id", "version"]
 NULL_ID = 2**63 - 1
 MAX_CLASSES = 32
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settling: dict[SparkSession, tuple[int, str]] = {}
+_settling_lock = threading.Lock()
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
@@ -25,19 +29,32 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextlib.contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turns the setting on until the last of the threads that need it is done."""
+    with _settling_lock:
+        n_threads, before = _settling.get(spark, (0, spark.conf.get(_FREE_SHUFFLE_FILES)))
+        _settling[spark] = n_threads + 1, before
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _settling_lock:
+            n_threads, _ = _settling.pop(spark)
+            if n_threads > 1:
+                _settling[spark] = n_threads - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize`, after which Spark frees the step's shuffle files at once.
 
     Otherwise they would stay until the next garbage collection, and a job of several heavy steps
     would need the local disk space of all of them together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def named(name: str) -> Column:

@@ -17,6 +17,8 @@ from plotveil.llm.codebooks import PivotedVectors, Quantiser, compress, train_co
 from plotveil.llm.decontamination import find_leaks, index_benchmark
 from plotveil.llm.extraction.main_text import extract_main_text, fit_extractor
 from plotveil.llm.frames import small_table, utf8
+from plotveil.llm.language_model.scoring import score_texts
+from plotveil.llm.language_model.training import fit_language_model
 from plotveil.llm.lloyd import digest
 from plotveil.llm.neighbours import Vectors, fit_hashing, nearest_neighbours
 from plotveil.llm.packing import pack
@@ -65,9 +67,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread_over_cores(table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def _held_out() -> Column:
-    """True for the third of the ids whose labels are kept back to measure a model."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def _held_out(fold: int = 1, n_folds: int = 3) -> Column:
+    """True for the share of the ids that is kept back to measure a model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,8 +178,24 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a model of the documents not `held_out`."""
+    documents, held_out = _documents(spark, folder), _held_out(fold=2, n_folds=7)
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's four-byte code and its error, the error of its label, and the model's digest."""
+    """Each vector's four-byte code and error, the error of its label, and the model's digest."""
     embeddings = table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
     vectors = PivotedVectors.of(spread_over_cores(embeddings), QUANTISER)
     codebooks = train_codebooks(vectors, CODEBOOK_ROUNDS)

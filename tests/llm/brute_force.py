@@ -1,16 +1,22 @@
 """Slow and plain statements of what the corpus operators compute."""
 
 import math
+import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import numpy as np
 import xxhash
 
 
-def simhash(text, shingle_words=3):
+def ascii_words(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    return re.findall(r"[^\x20\x09-\x0D]+", lowered)
+
+
+def simhash(text, shingle_words=3):
+    words = ascii_words(text)
     starts = range(max(len(words) - shingle_words + 1, 1)) if words else ()
     shingles = (" ".join(words[i : i + shingle_words]).encode() for i in starts)
     hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
@@ -107,6 +113,78 @@ def product_codes(points, n_parts, n_entries, n_rounds):
     return list(codebooks), coded
 
 
+def word_pairs(text):
+    """Each token with the one before it; the empty word ends a text and precedes it."""
+    words = ascii_words(text)
+    return list(zip(["", *words], [*words, ""]))
+
+
+def word_statistics(training, texts):
+    """For each text: its tokens, its known tokens, and its score under add-one counts."""
+    counts = Counter(word for text in training for _, word in word_pairs(text))
+    size = counts.total() + len(counts) + 1
+    found = ([counts[word] for _, word in word_pairs(text)] for text in texts)
+    return [
+        (len(own), np.count_nonzero(own), sum(math.log10((n + 1) / size) for n in own))
+        for own in found
+    ]
+
+
+class Restaurant:
+    """A Chinese restaurant with explicit tables; without a parent its base is `uniform`."""
+
+    def __init__(self, prior, chance, parent=None, uniform=None):
+        self.prior, self.chance, self.parent, self.uniform = prior, chance, parent, uniform
+        self.tables, self.n_tables, self.n_customers = defaultdict(list), 0, 0
+
+    def _weights(self, word):
+        base = self.parent.probability(word) if self.parent else self.uniform
+        new = (self.prior.strength + self.prior.discount * self.n_tables) * base
+        return [*(size - self.prior.discount for size in self.tables[word]), new]
+
+    def probability(self, word):
+        return sum(self._weights(word)) / (self.prior.strength + self.n_customers)
+
+    def seat(self, word):
+        sizes = self.tables[word]
+        (table,) = self.chance.choices(range(len(sizes) + 1), self._weights(word))
+        if table == len(sizes):
+            sizes.append(0)
+            self.n_tables += 1
+            if self.parent:
+                self.parent.seat(word)
+        sizes[table] += 1
+        self.n_customers += 1
+
+    def unseat(self, word):
+        sizes = self.tables[word]
+        (table,) = self.chance.choices(range(len(sizes)), sizes)
+        sizes[table] -= 1
+        self.n_customers -= 1
+        if not sizes[table]:
+            del sizes[table]
+            self.n_tables -= 1
+            if self.parent:
+                self.parent.unseat(word)
+
+
+def pitman_yor_chances(training, asked, sampler, n_sweeps):
+    """The mean probability of each asked pair, reseating one customer at a time."""
+    chance, pairs = random.Random(0), [pair for text in training for pair in word_pairs(text)]
+    parent = Restaurant(sampler.parent, chance, uniform=1 / (len(dict(pairs)) + 1))
+    restaurants = defaultdict(lambda: Restaurant(sampler.contexts, chance, parent))
+    for context, word in pairs:
+        restaurants[context].seat(word)
+    means = dict.fromkeys(asked, 0)
+    for sweep in range(-10, n_sweeps):
+        for context, word in pairs:
+            restaurants[context].unseat(word)
+            restaurants[context].seat(word)
+        for context, word in means if sweep >= 0 else ():
+            means[context, word] += restaurants[context].probability(word) / n_sweeps
+    return means
+
+
 def fitting_rule(url, rules):
     """The host, path, winning rule and its action; rules are (action, host, path)."""
     rest = url.partition("://")[2] if url else ""

@@ -53,7 +53,8 @@ def test_codes_equal_those_of_plain_k_means_on_each_part(spark, quantiser):
     codebooks = train_codebooks(stored, 3)
     coded = compress(stored, codebooks)
     assert "Exchange" not in plan_of(coded)
-    rows = sorted(coded.withColumn("restored", decompress(coded.code, codebooks, quantiser)).collect())
+    coded = coded.withColumn("restored", decompress(F.col("code"), codebooks, quantiser))
+    rows = sorted(coded.collect())
     assert (codebooks.tolist(), [(row.code, row.error) for row in rows]) == expected
     for row, point in zip(rows, points, strict=True):
         restored = brute_force.to_integers(row.restored, quantiser.scale)

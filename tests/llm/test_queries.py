@@ -88,6 +88,19 @@ def test_nine_in_ten_nearest_vectors_are_found(spark, sample_corpus):
     assert np.mean([neighbour in truth[query] for query, _, neighbour in found]) >= 0.9
 
 
+def test_the_language_model_beats_word_counts_on_held_out_texts(spark, sample_corpus, texts):
+    rows = sorted(queries.text_likelihoods(spark, sample_corpus).collect())
+    held_out = [zlib.crc32(b"%d" % n) % 7 == 2 for n in texts]
+    training = [text for text, is_out in zip(texts.values(), held_out) if not is_out]
+    expected = brute_force.word_statistics(training, texts.values())
+    n_trained = sum(row.n_tokens for row in rows if not row.held_out)
+    assert [row[:6] for row in rows] == [
+        (n, is_out, n_tokens, n_known, n_trained, pytest.approx(base, rel=1e-12))
+        for n, is_out, (n_tokens, n_known, base) in zip(texts, held_out, expected, strict=True)
+    ]
+    assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
+
+
 def joined_digest(numbers):
     return sha256(",".join(map(str, np.ravel(numbers))).encode()).hexdigest()
 
