@@ -74,8 +74,8 @@ def _tables_of_crowds(
     skew = first * (1 + odds) * (1 + 2 * odds + later) + later * (1 + first) ** 2
     mean = -rates * np.expm1(-discount * np.log1p(odds))
     mean = np.minimum(mean + later * (skew / spread - 1 - first) / (2 * spread), others)
-    trials = np.clip(np.rint(spread * (mean / later) ** 2), np.ceil(mean), others)
-    return 1 + chance.binomial(trials.astype(np.int64), mean / trials)
+    trials = np.clip(np.rint(spread * (mean / later) ** 2), np.ceil(mean), 2**53)
+    return 1 + np.minimum(chance.binomial(trials.astype(np.int64), mean / trials), others)
 
 
 def draw_tables(
