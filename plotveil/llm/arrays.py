@@ -37,6 +37,15 @@ def runs(starts_run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(starts_run))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct values and each value's place there, in half of `np.unique`'s room."""
+    order = np.argsort(values)
+    is_new = changes(values[order])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[order[is_new]], places
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most `limit`; a heavier element gets its own."""
     offsets = offsets_of(weights)

@@ -63,7 +63,7 @@ class Shard:
 
     def __init__(self, blocks: pa.Table):
         self.number = blocks["shard"][0].as_py()
-        self._blocks = blocks
+        self._blocks = blocks.combine_chunks()
 
     def _of_kind(self, kind: str) -> pa.Table:
         places = np.flatnonzero(pc.equal(self._blocks["kind"], kind))
@@ -98,5 +98,11 @@ def in_each_shard(
     apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """The blocks that `step` makes in each shard, or in each of its parts."""
-    shards = union_all(inputs).groupBy("shard", *apart_by)
-    return shards.applyInArrow(lambda blocks: pa.Table.from_batches(step(Shard(blocks))), FIELDS)
+
+    def run(blocks: pa.Table) -> pa.Table:
+        made = pa.Table.from_batches(step(Shard(blocks)))
+        # A worker outlives its task, and would otherwise hold on to all that Arrow has freed.
+        pa.default_memory_pool().release_unused()
+        return made
+
+    return union_all(inputs).groupBy("shard", *apart_by).applyInArrow(run, FIELDS)

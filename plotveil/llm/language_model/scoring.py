@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.llm.arrays import changes, lists, offsets_of, text_portions
+from plotveil.llm.arrays import changes, distinct, lists, offsets_of, text_portions
 from plotveil.llm.frames import named, settle, utf8
 from plotveil.llm.language_model.blocks import FIELDS, Shard, deal, in_each_shard
 from plotveil.llm.language_model.text import Tokens
@@ -61,7 +61,7 @@ def _scores(sampler: Sampler, smoothed_size: int, segments: pa.Table, blocks: pa
     (segment,), answers = segments.to_struct_array(), Shard(blocks)
     tokens, words = _tokens(segment), answers.records("word", sampler.word_layout)
     codes, contexts = tokens.codes.astype(np.intp), tokens.contexts.astype(np.intp)
-    _, pairs = np.unique(tokens.pair_keys(), return_inverse=True)
+    _, pairs = distinct(tokens.pair_keys())
     counts = np.ascontiguousarray(words["n"])
     chances = answers.records("pair", MASS)[pairs] / (sampler.contexts.strength + counts)[contexts]
     for backoff, in_parent in zip(words["backoff"].T, words["in_parent"].T, strict=True):

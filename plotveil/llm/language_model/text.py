@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from plotveil.llm.arrays import scramble
+from plotveil.llm.arrays import distinct, scramble
 
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -35,8 +35,8 @@ class Tokens(NamedTuple):
         split = pc.ascii_split_whitespace(ended)
         encoded = split.flatten().view(pa.binary()).dictionary_encode()
         keys = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), "u8")
-        words, places = np.unique(keys, return_inverse=True)
-        codes = places.astype(np.int32)[encoded.indices.to_numpy()]
+        words, places = distinct(keys)
+        codes = places.take(encoded.indices.to_numpy())
         return cls(words, codes, split.value_lengths().to_numpy().astype(np.int64))
 
     @property

@@ -20,7 +20,7 @@ from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.llm.arrays import changes, runs, text_portions
+from plotveil.llm.arrays import changes, distinct, runs, text_portions
 from plotveil.llm.frames import settle, utf8
 from plotveil.llm.language_model.blocks import (
     FIELDS,
@@ -64,7 +64,7 @@ class Sampler:
     burn_in: int = 3
     n_samples: int = 4
     seed: int = 0
-    shard_bytes: int = 1 << 24
+    shard_bytes: int = 1 << 23
 
     def __post_init__(self):
         if self.burn_in < 0 or min(self.n_samples, self.shard_bytes) < 1:
@@ -108,12 +108,19 @@ def count_shards(texts: DataFrame, shard_bytes: int) -> int:
     return math.ceil((n_bytes or 1) / shard_bytes)
 
 
+def _distinct_pairs(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, in the order of the keys, and the sum of its counts."""
+    keys = pair_keys(counted["context"], counted["word"])
+    order = np.argsort(keys)
+    starts, _ = runs(changes(keys[order]))
+    return counted.take(order[starts]), np.add.reduceat(counted["n"][order], starts, dtype=np.int64)
+
+
 class _Ends:
     """The ascending `words` of some pairs, and the place of each pair's `context` and `word`."""
 
     def __init__(self, pairs: np.ndarray):
-        both = np.append(pairs["context"], pairs["word"])
-        self.words, places = np.unique(both, return_inverse=True)
+        self.words, places = distinct(np.append(pairs["context"], pairs["word"]))
         self.context, self.word = np.split(places, 2)
 
     def by_context(self, values: np.ndarray) -> np.ndarray:
@@ -142,13 +149,9 @@ class _Steps:
 
     def seat_pairs(self, shard: Shard) -> Iterator[pa.RecordBatch]:
         """Add up the counts, and start each dish with the tables that its size suggests."""
-        counted = shard.records("counts", _COUNT)
-        keys = pair_keys(counted["context"], counted["word"])
-        order = np.argsort(keys)
-        starts, _ = runs(changes(keys[order]))
-        counts = np.add.reduceat(counted["n"][order], starts, dtype=np.int64)
-        pairs, is_single = counted.take(order[starts]), counts == 1
-        yield shard.keep("singles", keys[order[starts[is_single]]])
+        pairs, counts = _distinct_pairs(shard.records("counts", _COUNT))
+        is_single = counts == 1
+        yield shard.keep("singles", pair_keys(pairs["context"], pairs["word"])[is_single])
 
         ends = _Ends(pairs)
         found = ends.by_word(counts), ends.by_word(is_single), ends.by_context(is_single)
