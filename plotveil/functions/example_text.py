@@ -9,10 +9,10 @@
 
 from pyspark.sql import Column
 
-from plotveil.functions.binding import bind
 from plotveil.functions.html import SPOILER_TAG, tag_spoilers, unwrap_tags
 from plotveil.functions.markdown_html import markdown_to_html
 from plotveil.functions.plain_text import plain_text, tagged_text
+from plotveil.functions.rewriting import in_turn
 
 TEXT_MODES = ("plain", "html")
 LABEL_LEVELS = ("document", "token")
@@ -41,4 +41,5 @@ def from_markdown(markdown: Column | str, text_mode: str, label_level: str) -> C
     check_modes(text_mode, label_level)
     if text_mode == "plain":
         return plain_text(markdown) if label_level == "document" else tagged_text(markdown)
-    return from_tagged_html(bind(markdown_to_html(markdown), tag_spoilers), text_mode, label_level)
+    tagged = in_turn(markdown, markdown_to_html, tag_spoilers)
+    return from_tagged_html(tagged, text_mode, label_level)

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
+from plotveil.functions.nesting import CLOSES, OPENS, partners
 from plotveil.functions.rewriting import Rewrite, rewrite_in_order
 from plotveil.functions.text import replace
 
@@ -75,43 +76,23 @@ def anchor_targets(html: Column | str) -> Column:
     return F.transform(values, lambda value: F.regexp_replace(value, _IN_QUOTES, "$2"))
 
 
-def _spoiler_ends(pieces: Column) -> Column:
-    """One letter per piece: `y` for an end tag that closes a spoiler, else `n`."""
-
-    def state(open_spans: Column, ends: Column) -> Column:
-        return F.struct(open_spans.alias("open_spans"), ends.alias("ends"))
-
-    def step(before: Column, piece: Column) -> Column:
-        # `open_spans` has one letter per unclosed span, innermost first: is it a spoiler?
-        open_spans, ends = before["open_spans"], before["ends"]
-        innermost = F.rpad(open_spans, 1, "n")
-        opened = (
-            F.when(piece.rlike(_SPOILER_START), "y")
-            .when(piece.rlike(rf"\A{_SPAN_TAG}"), "n")
-            .otherwise("")
-        )
-        return F.when(
-            piece.rlike(rf"\A(?=</){_SPAN_TAG}"),
-            state(F.substr(open_spans, F.lit(2)), F.concat(ends, innermost)),
-        ).otherwise(state(F.concat(opened, open_spans), F.concat(ends, F.lit("n"))))
-
-    return F.aggregate(pieces, state(F.lit(""), F.lit("")), step, lambda last: last["ends"])
-
-
 def tag_spoilers(html: Column) -> Column:
     """Turn each `<span class="spoiler">` and its end tag into `<spoiler>` tags, at any depth.
 
     The class attribute goes and other attributes, such as `topic`, stay.
     """
 
+    def step(piece: Column) -> Column:
+        of_span = F.when(piece.startswith("</"), CLOSES).otherwise(OPENS)
+        return F.when(piece.rlike(rf"\A{_SPAN_TAG}"), of_span).otherwise(0)
+
     def rewrite(pieces: Column) -> Column:
-        return F.zip_with(
-            pieces,
-            F.split(_spoiler_ends(pieces), ""),
-            lambda piece, ends_spoiler: F.when(ends_spoiler == "y", f"</{SPOILER_TAG}>").otherwise(
-                F.regexp_replace(piece, _SPOILER_START, f"<{SPOILER_TAG}$1")
-            ),
-        )
+        def rename(piece: Column, other: Column) -> Column:
+            renamed = F.regexp_replace(piece, _SPOILER_START, f"<{SPOILER_TAG}$1")
+            ends_spoiler = F.get(pieces, other).rlike(_SPOILER_START)
+            return F.when(ends_spoiler, f"</{SPOILER_TAG}>").otherwise(renamed)
+
+        return F.zip_with(pieces, bind(F.transform(pieces, step), partners), rename)
 
     pieces = F.regexp_extract_all(html, F.lit(_SPAN_TAG_OR_OTHER_RUN), 0)
     return F.when(html.contains("spoiler"), F.array_join(bind(pieces, rewrite), "")).otherwise(html)

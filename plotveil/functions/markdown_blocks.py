@@ -7,37 +7,42 @@ headings, rules and indented code.
 The stack is a string that lines up with the columns of the text. For the line `> 1. a` it is
 `q --o`: `q` stands for a quote, and dashes that end in `o` or `u` for the marker of an ordered or
 unordered item. A line continues a quote by repeating it, and an item by being indented past it.
+A line is compared only with as much of the stack as it reaches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
+from plotveil.functions.markdown_symbols import GREATER_THAN, shield
+from plotveil.functions.nesting import fold_with_output
 from plotveil.functions.rewriting import Rewrite, rewrite_in_order, rewrite_pieces, wrapped
-from plotveil.functions.text import replace
-
-# A noncharacter stands in for a typed `>`, which may be a quote marker.
-TYPED_GREATER_THAN = "\ufddf"
+from plotveil.functions.text import WHITE_SPACE, replace
 
 _LINES = "(?md)"
 _FILLED = r"(?=[^\S\n]*+\S)"
 _RULE = r" {0,3}(?:(?:- *+){3,}+|(?:\* *+){3,}+|(?:_ *+){3,}+)$"
-_HEADING = r"#{1,6} "
+_HEADING = r"#{1,6}+"
 _UNDERLINE = r"\n(?:=++|-++) *+$"
 _INDENT = r"(?: {4}|\t)"
 _CONTAINER_TAG = r"</?(?:blockquote|[uo]l|li)>"
-_MARKER = rf"{TYPED_GREATER_THAN}(?!!)|(?:(?<=[*-] )|(?!{_RULE}))[*+-] |\d++\. "
+_MARKER = rf"{GREATER_THAN}(?!!)|(?:(?<=[*-] )|(?!{_RULE}))[*+-] |\d++\. "
+_LEAD = rf"{_LINES}\A(?: |{_MARKER})*+"
+_GAP = rf"\A(?: {{0,3}}{GREATER_THAN})*+\s*+\z"
 
 _PARAGRAPH = rf".++(?:{_UNDERLINE}|(?:\n{_FILLED}(?!{_RULE}|{_HEADING}|{_CONTAINER_TAG}).++)*+)"
-_CODE = rf"{_INDENT}.*+(?:\n{_FILLED}{_INDENT}.*+)*+"
+_CODE = rf"{_INDENT}.*+(?:\n(?:[^\S\n]*+\n)*+{_FILLED}{_INDENT}.*+)*+"
 _FLAT_BLOCK = rf"{_LINES}^{_FILLED}(?:{_CONTAINER_TAG}|{_RULE}|{_HEADING}.*+|{_CODE}|{_PARAGRAPH})"
 
 _CODE_END = "\n</code></pre>"
 _START_TAGS = {"Q": "<blockquote>\n", "U": "<ul>\n<li>\n", "O": "<ol>\n<li>\n"}
 _END_TAGS = {"Q": "</blockquote>\n", "U": "</li>\n</ul>\n", "O": "</li>\n</ol>\n"}
 _ITEM_TEXT = r"<li>\n<p>((?:[^<]++|<(?!/p>))*+)</p>"
+# Tabs become spaces, and the markers of nested quotes line up however they were spaced.
+_ALIGN = (
+    Rewrite(["\t"], rf"{_LINES}(?:^|\G)\t", "    "),
+    Rewrite([f" {GREATER_THAN}"], rf"{_LINES}(?:^( {{0,3}})|\G ?)({GREATER_THAN})(?!!)", "$1$2"),
+)
 _TIDY_LISTS = (
     Rewrite(["</li>"], r"</([uo]l)>\n<\1>\n", ""),
     Rewrite(["</li>"], rf"{_ITEM_TEXT}(?:\n(</li>)|(?=\n<[uo]l>))", "<li>$1$2"),
@@ -53,23 +58,42 @@ def _tags(stack: Column, tags: dict[str, str]) -> Column:
 
 def _lead(line: Column) -> Column:
     """A line's leading spaces and markers, written like the stack."""
-    lead = F.regexp_extract(line, rf"{_LINES}\A(?: |{_MARKER})*+", 0)
+    lead = F.regexp_extract(line, _LEAD, 0)
     lead = F.regexp_replace(replace(lead, ". ", "0o"), "[*+-] ", "0u")
-    return F.translate(lead, TYPED_GREATER_THAN + "0123456789", "q" + "-" * 10)
+    return F.translate(lead, GREATER_THAN + "0123456789", "q" + "-" * 10)
+
+
+def _described(raw_lines: Column) -> Column:
+    """Each line's `raw` text and `lead`, whether it `is_blank`, and whether it `repeats` a gap."""
+
+    def describe(raw: Column, at: Column) -> Column:
+        own, previous = (F.rtrim(F.get(raw_lines, n), F.lit(WHITE_SPACE)) for n in (at, at - 1))
+        return F.struct(
+            raw.alias("raw"),
+            _lead(raw).alias("lead"),
+            raw.rlike(rf"{_LEAD}\s*+\z").alias("is_blank"),
+            ((own == previous) & raw.rlike(_GAP)).alias("repeats"),
+        )
+
+    return F.transform(raw_lines, describe)
 
 
 def _continued(stack: Column, lead: Column) -> Column:
     """The part of the stack that a line with this lead continues."""
-    wanted, given = F.split(F.translate(stack, "-uo", "   "), ""), F.split(lead, "")
-    agrees = F.array_append(F.zip_with(wanted, given, lambda a, b: a.eqNullSafe(b)), False)
-    n_agreeing = (F.array_position(agrees, False) - 1).cast("int")
-    return F.regexp_extract(F.left(stack, n_agreeing), r"\A.*[quo]", 0)
+    wanted = F.split(F.translate(F.left(stack, F.length(lead)), "-uo", "   "), "")
+    agrees = F.zip_with(wanted, F.split(lead, ""), lambda a, b: a.eqNullSafe(b))
+    n_agreeing = (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
+    return F.rtrim(F.left(stack, F.least(n_agreeing, F.length(lead))), F.lit("- "))
 
 
-def _add_line(state: Column, line: Column) -> Column:
-    """The next state: the `stack`, whether the line `has_text`, and the `lines` of output."""
-    raw, lead, stack = line["raw"], line["lead"], state["stack"]
-    is_blank = ~F.substr(raw, F.length(lead) + 1).rlike(r"\S")
+def _state(stack: Column, has_text: Column, line: Column) -> Column:
+    output = F.concat(line, F.lit("\n"))
+    return F.struct(stack.alias("stack"), has_text.alias("has_text"), output.alias("output"))
+
+
+def _after_line(state: Column, line: Column) -> Column:
+    """The next state: the `stack`, whether the line `has_text`, and the line's own `output`."""
+    raw, lead, is_blank, stack = line["raw"], line["lead"], line["is_blank"], state["stack"]
 
     def emit(kept: Column, opened: Column) -> Column:
         new_stack = F.concat(kept, opened)
@@ -80,11 +104,8 @@ def _add_line(state: Column, line: Column) -> Column:
         # A paragraph runs on even where its author left out the markers.
         runs_on = (opened == "") & state["has_text"] & ~is_blank
         runs_on &= ~text.rlike(rf"{_LINES}\A(?:{_RULE}|{_HEADING})")
-        return F.struct(
-            F.when(runs_on, stack).otherwise(new_stack).alias("stack"),
-            (~is_blank).alias("has_text"),
-            F.array_append(state["lines"], F.when(runs_on, text).otherwise(tagged)).alias("lines"),
-        )
+        moved = _state(new_stack, ~is_blank, tagged)
+        return F.when(runs_on, _state(stack, F.lit(True), text)).otherwise(moved)
 
     def open_after(kept: Column) -> Column:
         rest = F.substr(lead, F.length(kept) + 1)
@@ -93,25 +114,24 @@ def _add_line(state: Column, line: Column) -> Column:
 
     # A blank line counts as indented far enough for any item.
     padded = F.when(is_blank, F.concat(lead, F.repeat(F.lit(" "), F.length(stack)))).otherwise(lead)
-    return bind(_continued(stack, padded), open_after)
+    unchanged = _state(stack, F.lit(False), F.lit(""))
+    return F.when(line["repeats"], unchanged).otherwise(bind(_continued(stack, padded), open_after))
 
 
-def _with_containers(text: Column) -> Column:
+def render_containers(text: Column) -> Column:
     """The text with tags on lines of their own in place of its quote and list markers."""
-    raw_lines = F.split(F.regexp_replace(text, rf"{_LINES}(?:^|\G)\t", "    "), "\n")
-    start = F.struct(
-        F.lit("").alias("stack"), F.lit(False).alias("has_text"), F.array(F.lit("")).alias("lines")
-    )
-    nested = F.aggregate(
-        F.transform(raw_lines, lambda raw: F.struct(raw.alias("raw"), _lead(raw).alias("lead"))),
-        start,
-        _add_line,
-        lambda end: F.concat_ws("\n", end["lines"], _tags(F.reverse(end["stack"]), _END_TAGS)),
-    )
-    return F.when(text.rlike(rf"{_LINES}^ {{0,3}}(?:{_MARKER})"), nested).otherwise(text)
+
+    def close_all(last: Column) -> Column:
+        return F.concat(last["output"], _tags(F.reverse(last["stack"]), _END_TAGS))
+
+    start = _state(F.lit(""), F.lit(False), F.lit(""))
+    lines = bind(F.split(rewrite_in_order(text, _ALIGN), "\n"), _described)
+    last = bind(lines, lambda own: fold_with_output(own, start, _after_line))
+    has_markers = text.rlike(rf"{_LINES}^ {{0,3}}(?:{_MARKER})")
+    return F.when(has_markers, bind(last, close_all)).otherwise(text)
 
 
-def _flat_block(block: Column, literal: Callable[[Column], Column]) -> Column:
+def _flat_block(block: Column) -> Column:
     def starts(marker: str) -> Column:
         return block.rlike(rf"{_LINES}\A{marker}")
 
@@ -119,21 +139,20 @@ def _flat_block(block: Column, literal: Callable[[Column], Column]) -> Column:
         return F.regexp_replace(block, _LINES + marker, "")
 
     def heading(level: Column, text: Column) -> Column:
-        return F.format_string("<h%1$d>%2$s</h%1$d>", level, text)
+        return F.format_string("<h%1$d>%2$s</h%1$d>", level, F.trim(text))
 
+    hashes = F.length(F.regexp_extract(block, _HEADING, 0))
     underlined = F.when(block.contains("\n="), 1).otherwise(2)
     return (
         F.when(starts(_CONTAINER_TAG), block)
         .when(starts(_RULE), "<hr />")
-        .when(starts(_HEADING), heading(F.instr(block, " ") - 1, without(f"^{_HEADING}")))
-        .when(starts(_INDENT), wrapped("<pre><code>", literal(without(f"^{_INDENT}")), _CODE_END))
-        .when(starts(f".++{_UNDERLINE}"), heading(underlined, F.trim(without(_UNDERLINE))))
+        .when(starts(_HEADING), heading(hashes, without(rf"^{_HEADING}|(?<![#\\])#++ *+$")))
+        .when(starts(_INDENT), wrapped("<pre><code>", shield(without(f"^{_INDENT}")), _CODE_END))
+        .when(starts(f".++{_UNDERLINE}"), heading(underlined, without(_UNDERLINE)))
         .otherwise(wrapped("<p>", F.trim(block), "</p>"))
     )
 
 
-def render_blocks(text: Column, literal: Callable[[Column], Column]) -> Column:
-    """The text with all its block elements; the content of code goes through `literal`."""
-    flat = bind(text, _with_containers)
-    html = rewrite_pieces(flat, _FLAT_BLOCK, lambda block: _flat_block(block, literal), "\n")
-    return rewrite_in_order(html, _TIDY_LISTS)
+def render_flat_blocks(text: Column) -> Column:
+    """The elements of the blocks that `render_containers` has left; code is shielded."""
+    return rewrite_in_order(rewrite_pieces(text, _FLAT_BLOCK, _flat_block, "\n"), _TIDY_LISTS)

@@ -1,61 +1,33 @@
 """Renders the forum's Markdown as well-formed HTML.
 
-Covered are the blocks of `markdown_blocks`, line breaks, code, images, emphasis, superscript,
-spoilers, and links written inline, by reference or in angle brackets. Other syntax, and any HTML
+Covered are the blocks of `markdown_blocks`, the code, escapes, links and images of
+`markdown_literals`, line breaks, emphasis, superscript and spoilers. Other syntax, and any HTML
 that an author typed, comes out as escaped text. Every span that the label counts becomes exactly
-one `<span class="spoiler">`.
+one `<span class="spoiler">`. Nothing limits the length of a text or the depth of its markup.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plotveil.functions import markdown_literals as literals
+from plotveil.functions import markdown_symbols as symbols
 from plotveil.functions import spoilers
 from plotveil.functions.binding import bind
 from plotveil.functions.html import escape_text, topic_attribute
-from plotveil.functions.markdown_blocks import TYPED_GREATER_THAN, render_blocks
-from plotveil.functions.rewriting import Rewrite, rewrite_in_order, rewrite_pieces, wrapped
+from plotveil.functions.markdown_blocks import render_containers, render_flat_blocks
+from plotveil.functions.nesting import CLOSES, OPENS, levels, partners_within
+from plotveil.functions.rewriting import Rewrite, in_turn, rewrite_in_order, rewrite_pieces, wrapped
 from plotveil.functions.text import replace
 
-# In code, link targets and topics these characters are no syntax. Until the end they are swapped
-# for Unicode noncharacters. Where an author typed one of those, a pair of others stands in for it.
-_SYNTAX = "\n*_^`[]()\\"
-_SHIELDED = "".join(chr(0xFDD0 + at) for at in range(len(_SYNTAX)))
-_SHIELDED_BREAK = _SHIELDED[_SYNTAX.index("\n")]
-_PAIR_START = "\ufdde"
-_STAND_INS = {
-    typed: _PAIR_START + chr(ord(typed) + 0x10)
-    for typed in _PAIR_START + _SHIELDED + TYPED_GREATER_THAN
-}
-
-_CODE = r"(?<ticks>`++)(?:[^`<\n]++|\n(?![ \t\r]*+\n)|(?!\k<ticks>(?!`))`++)++\k<ticks>(?!`)"
-_ESCAPED = r"\\[*_^`\[\]()\\]"
-# Only web, mail and relative addresses become links, so that no script can hide in one.
-_SCHEME = "(?i:https?|mailto):"
-_SAFE = rf"(?={_SCHEME}|[^:\s/?#()\[]*+(?!:))"
-# Parentheses in an address are escaped, or come in pairs with none between them.
-_ADDRESS = rf"{_SAFE}(?:[^\s()<\\]++|\\[()]?+|\([^\s()<]*+\))*+"
-_TITLE = r'(?: ++"([^"<\n]*+)")?'
-_LINK_TARGET = rf"\]\(({_ADDRESS}){_TITLE}\)"
-_LABEL = r"[^\[\]<`\n]*+"
-_IMAGE = rf"!\[{_LABEL}{_LINK_TARGET}"
-_AUTOLINK = rf"&lt;({_SCHEME}(?:[^\s<&{TYPED_GREATER_THAN}]++|&amp;)++){TYPED_GREATER_THAN}"
-_LITERAL_OR_TEXT = (
-    rf"{_CODE}|{_ESCAPED}|{_LINK_TARGET}|{_IMAGE}|{_AUTOLINK}"
-    r"|`++|(?s:.)(?:[^`\\\]!&]++|!(?!\[)|&(?!lt;))*+"
-)
-_DEFINITION = rf"(?md)^ {{0,3}}\[({_LABEL})\]: ++((?=\S){_ADDRESS}{_TITLE}) *+$"
-_REFERENCE = rf"\[([^\[\]`]*+)\](?:\[({_LABEL})\])?(?!\()"
-_RAISED_WORD = rf"[\pL\pN][^\s<^{_SHIELDED_BREAK}]*+"
-
 # Each rewrite below has tag names of its own, and its matches don't overlap. So an element never
 # holds another of its name, and it ends at the first such end tag however deep its content is.
 _ELEMENTS = ("span", "code", "a", "strong1", "strong2", "em2", "em3")
 
 
-def _content(excluded: str, *allowed: str, elements: tuple[str, ...] = _ELEMENTS) -> str:
-    """Matches whole inline elements, text without the excluded characters, and `allowed` forms."""
+def _content(excluded: str, elements: tuple[str, ...] = _ELEMENTS) -> str:
+    """Matches whole inline elements, and text without the excluded characters."""
     whole = [rf"<{name}\b(?:[^<]++|<(?!/{name}>))*+</{name}>" for name in elements]
-    return rf"((?:[^<{excluded}]++|<img [^>]*+>|{'|'.join([*whole, *allowed])})++)"
+    return rf"((?:[^<{excluded}]++|<img [^>]*+>|{'|'.join(whole)})++)"
 
 
 def _emphasis(marker: str, width: int) -> str:
@@ -70,9 +42,7 @@ def _emphasised(width: int, replacement: str) -> Rewrite:
 
 
 _LINK_TEXT = _content(r"\[\]", elements=("span", "code"))
-# A `)` closes the nearest `^(`, so that no opener searches past the next one.
-_RAISED_TEXT = _content(")^", r"\^(?!\()")
-_LINK_ADDRESS = rf'({_SAFE}[^\s"()<>]*+)'
+_LINK_ADDRESS = rf'({literals.SAFE_ADDRESS}[^\s"()<>]*+)'
 
 _INLINE_REWRITES = (
     Rewrite(
@@ -86,88 +56,85 @@ _INLINE_REWRITES = (
     Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em2>$1</em2>"),
     _emphasised(2, "<strong2>$1$2</strong2>"),
     _emphasised(1, "<em3>$1$2</em3>"),
-    Rewrite(["^"], rf"\^(?:\({_RAISED_TEXT}\)|({_RAISED_WORD}))", "<sup>$1$2</sup>"),
     Rewrite(["  \n"], r"  \n", "<br />\n"),
     Rewrite(["<em", "<strong"], r"<(/?(?:em|strong))\d>", "<$1>"),
 )
 
-
-def _shield(text: Column) -> Column:
-    return F.translate(text, _SYNTAX, _SHIELDED)
+_TAG_OR_PARENTHESIS = r"<[^>]*+>|\^*+\(|\)|\^++|[^<()^]++"
+_RAISED_WORDS = rf"(?:\^++[\pL\pN][^\s<^{symbols.SHIELDED_BREAK}]*+)++"
 
 
 def _escape(text: Column) -> Column:
-    return escape_text(text, greater_than=TYPED_GREATER_THAN)
-
-
-def _attribute_value(text: Column) -> Column:
-    return _shield(replace(text, '"', "&quot;"))
+    return escape_text(text, greater_than=symbols.GREATER_THAN)
 
 
 def _span_or_text(piece: Column) -> Column:
-    topic = _shield(topic_attribute(spoilers.span_topic(piece)))
-    hidden = replace(_escape(spoilers.span_hidden(piece)), "\n", _SHIELDED_BREAK)
+    topic = symbols.shield(topic_attribute(spoilers.span_topic(piece)))
+    hidden = replace(_escape(spoilers.span_hidden(piece)), "\n", symbols.SHIELDED_BREAK)
     span = F.concat(wrapped('<span class="spoiler"', topic, ">"), hidden, F.lit("</span>"))
     return F.when(spoilers.is_span(piece), span).otherwise(_escape(piece))
 
 
-def _with_references_inlined(text: Column) -> Column:
-    """Turns `[text][label]`, `[label][]` and `[label]` into inline links, where defined."""
-
-    def inline(piece: Column, defined: Column) -> Column:
-        shown, label = (F.regexp_extract(piece, rf"\A{_REFERENCE}", group) for group in (1, 2))
-        label = F.nullif(F.lower(F.when(label == "", shown).otherwise(label)), F.lit(""))
-        target = F.get(defined["targets"], F.array_position(defined["labels"], label) - 1)
-        return F.coalesce(F.concat(wrapped("[", shown, "]"), wrapped("(", target, ")")), piece)
-
-    def inline_all(defined: Column) -> Column:
-        pieces = rf"{_REFERENCE}|{_CODE}|{_ESCAPED}|`++|[^`\\\[]++|(?s:.)"
-        rest = F.regexp_replace(text, _DEFINITION, "")
-        return rewrite_pieces(rest, pieces, lambda piece: inline(piece, defined))
-
-    labels, targets = (F.regexp_extract_all(text, F.lit(_DEFINITION), group) for group in (1, 2))
-    labels = F.transform(labels, lambda label: F.lower(label))
-    inlined = bind(F.struct(labels.alias("labels"), targets.alias("targets")), inline_all)
-    return F.when(text.contains("]: "), inlined).otherwise(text)
-
-
-def _literal_or_text(piece: Column) -> Column:
-    def part(pattern: str, group: int = 1) -> Column:
-        return F.regexp_extract(piece, pattern, group)
-
-    code = wrapped("<code>", _shield(F.trim(F.btrim(piece, F.lit("`")))), "</code>")
-    address = _attribute_value(F.regexp_replace(part(_LINK_TARGET), r"\\([()])", "$1"))
-    title = wrapped('"', _shield(F.nullif(part(_LINK_TARGET, 2), F.lit(""))), '"')
-    target = wrapped("](", F.concat_ws(" ", address, title), ")")
-    image = F.concat_ws(
-        " ",
-        wrapped('<img alt="', _attribute_value(part(rf"\A!\[({_LABEL})")), '"'),
-        wrapped('src="', address, '"'),
-        wrapped("title=", title, ""),
-        F.lit("/>"),
-    )
-    autolink = F.format_string('<a href="%1$s">%1$s</a>', _attribute_value(part(_AUTOLINK)))
-    return (
-        F.when(piece.rlike(rf"\A{_CODE}"), code)
-        .when(piece.rlike(rf"\A{_ESCAPED}"), _shield(F.substring(piece, 2, 1)))
-        .when(piece.rlike(rf"\A{_LINK_TARGET}"), target)
-        .when(piece.rlike(rf"\A{_IMAGE}"), image)
-        .when(piece.rlike(rf"\A{_AUTOLINK}"), autolink)
-        .otherwise(piece)
-    )
+def _render_spans(text: Column) -> Column:
+    return F.array_join(F.transform(spoilers.spans_and_gaps(text), _span_or_text), "")
+
+
+def _matching_parentheses(pieces: Column) -> Column:
+    """The `partners` among the parentheses that stand directly in one and the same element."""
+
+    def of_tag(piece: Column) -> Column:
+        opens = piece.startswith("<") & ~piece.endswith("/>")
+        return F.when(piece.startswith("</"), CLOSES).when(opens, OPENS).otherwise(0)
+
+    def of_parenthesis(piece: Column, tag_step: Column) -> Column:
+        return F.when(piece.endswith("("), OPENS).when(piece == ")", CLOSES).when(tag_step == 0, 0)
+
+    def match(tag_steps: Column) -> Column:
+        steps = F.zip_with(pieces, tag_steps, of_parenthesis)
+        return bind(steps, lambda own: partners_within(levels(tag_steps), own))
+
+    return bind(F.transform(pieces, of_tag), match)
+
+
+def _raise_phrases(html: Column) -> Column:
+    """Renders `^(some words)`, one level higher for each caret."""
+
+    def raise_all(pieces: Column) -> Column:
+        def tag(other: Column, at: Column) -> Column:
+            n_carets = F.length(F.get(pieces, F.least(at, other))) - 1
+            tags = F.repeat(F.when(at < other, "<sup>").otherwise("</sup>"), n_carets)
+            return F.when(other.isNotNull() & (n_carets > 0), tags).otherwise(F.get(pieces, at))
+
+        return F.array_join(F.transform(_matching_parentheses(pieces), tag), "")
+
+    pieces = F.regexp_extract_all(html, F.lit(_TAG_OR_PARENTHESIS), 0)
+    return F.when(html.contains("^(") & html.contains(")"), bind(pieces, raise_all)).otherwise(html)
+
+
+def _raise_words(html: Column) -> Column:
+    """Renders `^word`; in `a^b^c` each caret raises the rest once more."""
+
+    def raise_one(piece: Column) -> Column:
+        ends = F.repeat(F.lit("</sup>"), F.length(piece) - F.length(replace(piece, "^", "")))
+        raised = F.concat(replace(piece, "^", "<sup>"), ends)
+        return F.when(piece.endswith("^"), piece).otherwise(raised)
+
+    raised = rewrite_pieces(html, rf"{_RAISED_WORDS}|\^++|[^^]++", raise_one)
+    return F.when(html.contains("^"), raised).otherwise(html)
 
 
 def markdown_to_html(markdown: Column | str) -> Column:
     """The HTML fragment for a comment; a spoiler is `<span class="spoiler" topic="...">`."""
-    text = replace(markdown, "\r\n", "\n")
-    for typed, stand_in in _STAND_INS.items():
-        text = replace(text, typed, stand_in)
-    html = F.array_join(F.transform(spoilers.spans_and_gaps(text), _span_or_text), "")
-    html = rewrite_pieces(bind(html, _with_references_inlined), _LITERAL_OR_TEXT, _literal_or_text)
-    html = rewrite_in_order(render_blocks(html, _shield), _INLINE_REWRITES)
-    html = replace(html, TYPED_GREATER_THAN, "&gt;")
-    for shielded, character in zip(_SHIELDED, _SYNTAX, strict=True):
-        html = replace(html, shielded, character)
-    for typed, stand_in in reversed(_STAND_INS.items()):
-        html = replace(html, stand_in, typed)
-    return html
+    html = in_turn(
+        symbols.make_room(replace(markdown, "\r\n", "\n")),
+        _render_spans,
+        literals.inline_references,
+        render_containers,
+        render_flat_blocks,
+        literals.mark_inner_brackets,
+        literals.render_literals,
+        lambda text: rewrite_in_order(text, _INLINE_REWRITES),
+        _raise_phrases,
+        _raise_words,
+    )
+    return symbols.restore(html)

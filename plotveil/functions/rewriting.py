@@ -35,6 +35,22 @@ def rewrite_in_order(text: Column | str, rewrites: Sequence[Rewrite]) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(len(rewrites) - 1)), text, step)
 
 
+def in_turn(text: Column | str, *steps: Callable[[Column], Column]) -> Column:
+    """Apply each step to the result of the one before, which it may mention any number of times.
+
+    Spark resolves nested lambdas one level at a time, and gives up after a hundred. As branches of
+    one fold, the steps are resolved side by side.
+    """
+
+    def take_turn(current: Column, turn: Column) -> Column:
+        result = F.when(turn == 0, steps[0](current))
+        for number, step in enumerate(steps[1:], 1):
+            result = result.when(turn == number, step(current))
+        return result
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), text, take_turn)
+
+
 def rewrite_pieces(
     text: Column, pattern: str, rewrite: Callable[[Column], Column], separator: str = ""
 ) -> Column:

@@ -159,11 +159,113 @@ def test_markup_nests_to_any_depth(spark):
     assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
 
 
+def test_headings_and_code_blocks_in_their_less_common_forms(spark):
+    expected = {
+        "#Title": "<h1>Title</h1>",
+        "# T #": "<h1>T</h1>",
+        "a\n###  *b* ####  \nc": "<p>a</p>\n<h3><em>b</em></h3>\n<p>c</p>",
+        "####### a # b \\#": "<h6># a # b #</h6>",
+        "    a\n\n    b": "<pre><code>a\n\nb\n</code></pre>",
+        "    a\n\n\n\t  b\n\nc\n\n    d": (
+            "<pre><code>a\n\n\n  b\n</code></pre>\n<p>c</p>\n<pre><code>d\n</code></pre>"
+        ),
+        "    `a` \\* ![b](c) <http://d>": (
+            "<pre><code>`a` \\* ![b](c) &lt;http://d&gt;\n</code></pre>"
+        ),
+        ">     a\n>\n>\n>     b": "<blockquote>\n<pre><code>a\n\n\nb\n</code></pre>\n</blockquote>",
+        "> > a\n>> b": "<blockquote>\n<blockquote>\n<p>a\nb</p>\n</blockquote>\n</blockquote>",
+        "\\# a\n\\- b\n\\> c\n1\\. \\{\\+\\} \\![d](e) \\f": (
+            '<p># a\n- b\n&gt; c\n1. {+} !<a href="e">d</a> \\f</p>'
+        ),
+        None: None,
+    }
+    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+
+
+def test_superscripts_nest_and_stay_inside_their_elements(spark):
+    expected = {
+        "^(a ^(b) c)": "<sup>a <sup>b</sup> c</sup>",
+        "(^(a (b) ^c))": "(<sup>a (b) <sup>c</sup></sup>)",
+        "a^b^c ^^d ^^(e f) ^^": (
+            "a<sup>b<sup>c</sup></sup> <sup><sup>d</sup></sup> <sup><sup>e f</sup></sup> ^^"
+        ),
+        "^(a *:(* `)` \\) b)": "<sup>a <em>:(</em> <code>)</code> ) b</sup>",
+        "*^(a* *b)* ^(c\n\nd)": "<em>^(a</em> <em>b)</em> ^(c</p>\n<p>d)",
+        "^(*a ^(b)*  \n[c](/d))": '<sup><em>a <sup>b</sup></em><br />\n<a href="/d">c</a></sup>',
+    }
+    expected = {text: f"<p>{html}</p>" for text, html in expected.items()}
+    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+
+
+def test_links_hold_brackets_and_come_in_every_spelling(spark):
+    expected = {
+        "[a](http://x.org/a_(b_(c)))": '<a href="http://x.org/a_(b_(c))">a</a>',
+        "([a](/(b)((c)d)) e)": '(<a href="/(b)((c)d)">a</a> e)',
+        "[a](/b(c) [d](/e)": '[a](/b(c) <a href="/e">d</a>',
+        '[a](/(b) "sad :(")': '<a href="/(b)" title="sad :(">a</a>',
+        "[a [b [c]] `]`](/d) [[e](/f)]": (
+            '<a href="/d">a [b [c]] <code>]</code></a> [<a href="/f">e</a>]'
+        ),
+        "![a [b]](/(c(d)))": '<img alt="a [b]" src="/(c(d))" />',
+        """[a]( <http://b/c)> 'd "e"' )""": '<a href="http://b/c)" title="d &quot;e&quot;">a</a>',
+        "<a.b@c.test>": '<a href="mailto:a.b@c.test">a.b@c.test</a>',
+        "[a](<javascript:b>) [a](javascript:b(c))": (
+            "[a](&lt;javascript:b&gt;) [a](javascript:b(c))"
+        ),
+        "[a] ![b][c] [d]\n[a]:<http://e> (f)\n[C]: /(g(h)) 'i'\n[a]: /later": (
+            '<a href="http://e" title="f">a</a> <img alt="b" src="/(g(h))" title="i" /> [d]'
+        ),
+    }
+    expected = {text: f"<p>{html}</p>" for text, html in expected.items()}
+    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+
+
+def _quoted(depth, content):
+    return "<blockquote>\n" * depth + f"<p>{content}</p>" + "\n</blockquote>" * depth
+
+
+_N = 40_000
+_LONG_MARKDOWN = {
+    "items": ("* a\n" * _N, "<ul>\n" + "<li>a</li>\n" * _N + "</ul>"),
+    "quoted lines": ("> a\n" * _N, _quoted(1, "\n".join("a" * _N))),
+    "lines in a deep quote": (">" * _N + "a\n" * _N, _quoted(_N, "\n".join("a" * _N))),
+    "gaps in a deep list": (
+        "+ " * _N + "a" + "\n \n" * _N,
+        "<ul>\n<li>\n" * (_N - 1) + "<ul>\n<li>a" + "\n".join(["</li>\n</ul>"] * _N),
+    ),
+    "superscripts": ("^(a" * _N + ")" * _N, f"<p>{'<sup>a' * _N}{'</sup>' * _N}</p>"),
+    "brackets": (
+        f"{'[' * _N}{']' * _N}{'(' * _N}{')' * _N}",
+        '<p><a href="{}{}">{}{}</a></p>'.format(*(sign * (_N - 1) for sign in "()[]")),
+    ),
+    "references": (
+        "".join(f"[{n}]," for n in range(_N)) + "".join(f"\n[{n}]: {-n}" for n in range(_N)),
+        "<p>" + "".join(f'<a href="{-n}">{n}</a>,' for n in range(_N)) + "</p>",
+    ),
+}
+
+
+@pytest.mark.parametrize("case", _LONG_MARKDOWN)
+def test_long_and_deep_markdown_is_rendered_whole_in_linear_time(spark, case):
+    (text, html), start = _LONG_MARKDOWN[case], time.monotonic()
+    is_right = evaluate(spark, markdown_to_html("text"), [text])[text] == html
+    assert is_right and time.monotonic() - start < 20
+
+
+def test_many_spans_are_renamed_in_linear_time(spark):
+    start, n = time.monotonic(), 100_000
+    html = "<span class=spoiler>a</span>" * n + "<span class=spoiler>" * n + "</span>" * n
+    tagged = evaluate(spark, tag_spoilers(F.col("text")), [html])[html]
+    is_right = tagged == "<spoiler>a</spoiler>" * n + "<spoiler>" * n + "</spoiler>" * n
+    assert is_right and time.monotonic() - start < 20
+
+
 def test_any_markdown_gives_well_formed_html_with_one_element_per_span(spark):
     # XML, unlike HTML, has no vertical tab and no U+FFFE.
     pieces = [piece for piece in MARKUP_PIECES if piece[0] not in "\v\ufffe"]
     pieces += ["_", "    ", "1. ", "]("]
     pieces += ["![", "``", "<http://a", ">", "\n[a]: /b\n", "[a]", "\n==\n", "\n  * ", "\n> "]
+    pieces += ["^(", "(", ")", "[", "]", "\n#", "\\", "'"]
     rendered = evaluate(spark, markdown_to_html("text"), brute_force.jumbles(pieces, 20_000))
     for text, html in rendered.items():
         try:
