@@ -10,11 +10,14 @@ import posixpath
 import tempfile
 import uuid
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +44,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and its name for a `qualified` path, for code that runs without a JVM."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def expand(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that a path with or without wildcards names; none raises ValueError."""
     file_system, location = _locate(spark, pattern)
@@ -194,6 +202,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_apart(rows: DataFrame, by: str) -> dict[str, DataFrame]:
+    """`materialize` in one pass, as a table for each of the few plain words in column `by`.
+
+    The tables can be read and released one by one. A word without rows has an empty table.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "tables")
+    rows.write.partitionBy(by).parquet(path)
+    tables = defaultdict(functools.partial(empty_table, spark, rows.schema))
+    for name in list_names(spark, path):
+        table = spark.read.schema(rows.schema).option("basePath", path).parquet(f"{path}/{name}")
+        tables[name.partition("=")[2]] = table
+        _table_folders[table] = f"{path}/{name}"
+    return tables
+
+
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `compute` returns, and remove the scratch data that it needed."""
     path = scratch_path(spark, "table")

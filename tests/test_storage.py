@@ -75,3 +75,13 @@ def test_a_published_path_is_whole_or_absent_and_never_written_twice(spark, tmp_
     storage.publish(spark, target, lambda path: storage.write_note(spark, f"{path}/whole", ""))
     storage.publish(spark, target, fail_midway)
     assert storage.list_names(spark, target) == ["whole"]
+
+
+def test_tables_stored_apart_are_released_one_by_one(spark):
+    rows = spark.range(5).selectExpr("if(id < 2, 'low', 'high') AS side", "id")
+    tables = storage.materialize_apart(rows, "side")
+    files = tables["high"].inputFiles()
+    storage.release(tables["high"])
+    assert files and not any(storage.exists(spark, path) for path in files)
+    assert sorted(tables["low"].select("side", "id").collect()) == [("low", 0), ("low", 1)]
+    assert tables["middle"].isEmpty()
