@@ -62,6 +62,7 @@ def _add_collect_options(parser: ArgumentParser) -> None:
     add("--posts", help="folder of post dumps; needed for positives and negatives")
     add("--allowlist", help="file with one community per line; needed likewise")
     add("--parsed", action="store_true", help="comments and posts are ingested tables, not dumps")
+    add("--export-month", metavar="YYYY-MM", help="export the comments of this month only")
     add("--unescape", action="store_true", help="read &gt; and &lt; in texts as brackets")
     add("--bots", nargs="*", default=Rules.bots, help="authors to leave out" + _DEFAULT)
     add("--min-score", type=int, default=Rules.min_score, help="of a negative" + _DEFAULT)
@@ -77,6 +78,7 @@ def _collect_options(arguments: Namespace) -> CollectOptions:
         allowlist=arguments.allowlist,
         outputs=tuple(arguments.outputs),
         parsed=arguments.parsed,
+        export_month=arguments.export_month,
         month=arguments.month,
         top_communities=arguments.top,
         unescape=arguments.unescape,

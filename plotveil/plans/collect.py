@@ -24,6 +24,7 @@ from plotveil.sources import sinks
 from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.exports import read_exports
 from plotveil.sources.records import COMMENTS, POSTS, RecordKind
+from plotveil.sources.typed import read_typed
 from plotveil.storage import expand, materialize, scratch_scope
 
 _log = logging.getLogger(__name__)
@@ -47,6 +48,8 @@ class CollectOptions:
     parsed: bool = False
     # Restricts the community ranking, and nothing else, to one YYYY-MM month.
     month: str | None = None
+    # Restricts the exports to one YYYY-MM month. Copies and posts of all months still count.
+    export_month: str | None = None
     # How many communities of each month get a column in the wide report.
     top_communities: int = TOP_COMMUNITIES
     # Read `&gt;` and `&lt;` in texts as brackets, for dumps in which inline spans are escaped.
@@ -58,8 +61,8 @@ class CollectOptions:
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.outputs) - set(OUTPUTS)):
             raise ValueError(f"unknown outputs {unknown}; choose from {OUTPUTS}")
-        if self.month is not None:
-            month_start(self.month)
+        for month in {self.month, self.export_month} - {None}:
+            month_start(month)
         if self.has_exports and not (self.posts and self.allowlist):
             raise ValueError("positives and negatives need posts and an allowlist")
 
@@ -125,13 +128,13 @@ class Collection:
         sparse = union_all(counts, allow_missing=True)
         return sparse.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sparse.columns))
 
-    def _records(self, kind: RecordKind) -> DataFrame:
+    def _records(self, kind: RecordKind, month: str | None = None) -> DataFrame:
         if self.options.parsed:
-            return self.run.spark.read.schema(kind.schema).parquet(*self._inputs[kind])
-        return ingest(self.run, kind, self._inputs[kind]).records
+            return read_typed(self.run.spark, kind, self._inputs[kind], month)
+        return ingest(self.run, kind, self._inputs[kind], month).records
 
-    def _comments(self) -> DataFrame:
-        comments = self._records(COMMENTS)
+    def _comments(self, month: str | None = None) -> DataFrame:
+        comments = self._records(COMMENTS, month)
         if self.options.unescape:
             return with_label(comments.withColumn("text", unescape_brackets("text")))
         return comments
@@ -159,9 +162,8 @@ class Collection:
     def _eligible(self) -> DataFrame:
         rules, allowlist = self.options.rules, self._allowlist
         post_ids = selection.clean_post_ids(self._records(POSTS), allowlist, rules)
-        eligible = selection.eligible_comments(
-            self._comments(), self._repeated_ids, post_ids, allowlist, rules
-        )
+        comments, repeated = self._comments(self.options.export_month), self._repeated_ids
+        eligible = selection.eligible_comments(comments, repeated, post_ids, allowlist, rules)
         # Sampling passes over these rows twice.
         return materialize(eligible) if NEGATIVES in self.options.outputs else eligible
 

@@ -1,4 +1,4 @@
-"""Parses dumps once into a typed Parquet table, and quarantines the lines that can't be used."""
+"""Parses dumps once into a typed table by month, and quarantines the lines that can't be used."""
 
 import logging
 from dataclasses import dataclass
@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plotveil import schemas
+from plotveil.functions.times import utc_month
 from plotveil.plans.run import Run
 from plotveil.sources import sinks
 from plotveil.sources.dumps import read_dump_lines
 from plotveil.sources.records import BAD_RECORD, INVALID_JSON, RecordKind, parse_lines
+from plotveil.sources.typed import MONTH, read_typed
 
 _log = logging.getLogger(__name__)
 
@@ -33,21 +35,29 @@ def save_parsed(parsed: DataFrame, kind: RecordKind, path: str) -> None:
         reasons, *(F.count_if(F.col("reason") == r).alias(r) for r in (INVALID_JSON, BAD_RECORD))
     )
     outcome = F.when(F.isnull("reason"), RECORDS).otherwise(REJECTS)
-    writer = sinks.parquet(counted.withColumn("outcome", outcome))
-    folders = {RECORDS: RECORDS, REJECTS: REJECTS}
-    sinks.save_in_folders(parsed.sparkSession, writer, path, "outcome", folders)
+    month = F.when(F.isnull("reason"), utc_month("created")).otherwise("none")
+    rows = counted.withColumns({"outcome": outcome, MONTH: month})
+    sinks.parquet(rows).partitionBy("outcome", MONTH).save(f"{path}/_parsed")
+    partitions = {RECORDS: RECORDS, f"{REJECTS}/{MONTH}=none": REJECTS}
+    names = {f"_parsed/outcome={partition}": name for partition, name in partitions.items()}
+    sinks.name_folders(parsed.sparkSession, path, names)
     if any(reasons.get.values()):
         _log.warning("quarantined lines of the %s dumps: %s", kind.name, reasons.get)
 
 
-def ingest(run: Run, kind: RecordKind, dumps: str | list[str]) -> Ingested:
-    """Ingest the dumps under one or more paths as the run's stage `comments` or `submissions`."""
+def ingest(
+    run: Run, kind: RecordKind, dumps: str | list[str], month: str | None = None
+) -> Ingested:
+    """Ingest the dumps under one or more paths as the run's stage `comments` or `submissions`.
+
+    All records are stored, but with a `month` only those of that month are read back.
+    """
 
     def write(path: str) -> None:
         save_parsed(parse_lines(read_dump_lines(run.spark, dumps), kind), kind, path)
 
     folder = run.stage(kind.name, write)
     return Ingested(
-        records=run.spark.read.schema(kind.schema).parquet(f"{folder}/{RECORDS}"),
+        records=read_typed(run.spark, kind, [f"{folder}/{RECORDS}"], month),
         rejects=run.spark.read.schema(schemas.REJECT).parquet(f"{folder}/{REJECTS}"),
     )

@@ -22,6 +22,7 @@ from plotveil.session import side_by_side
 from plotveil.sources import sinks
 from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.records import COMMENTS, POSTS
+from plotveil.sources.typed import read_typed
 from plotveil.storage import expand, materialize, scratch_scope
 
 UPDATE = "update"
@@ -90,7 +91,7 @@ def update_corpus(run: Run, options: UpdateOptions) -> CorpusUpdate:
 
     The inputs and the outputs of earlier runs stay as they are, wherever this run stops.
     """
-    spark, tables = run.spark, schemas.SNAPSHOT_TABLES
+    spark = run.spark
     allowlist = read_allowlist(spark, options.allowlist)
     patterns = (options.stored_comments, options.stored_posts, options.comments, options.posts)
     inputs = [expand(spark, pattern) for pattern in patterns]
@@ -103,8 +104,8 @@ def update_corpus(run: Run, options: UpdateOptions) -> CorpusUpdate:
             lambda: ingest(run, COMMENTS, comment_dumps).records,
             lambda: ingest(run, POSTS, post_dumps).records,
         )
-        stored = with_label(spark.read.schema(tables["forum_comments"]).parquet(*stored_comments))
-        posts = spark.read.schema(tables["forum_posts"]).parquet(*stored_posts)
+        stored = with_label(read_typed(spark, COMMENTS, stored_comments))
+        posts = read_typed(spark, POSTS, stored_posts)
         rows = materialize(corpus_changes(stored, new, posts, new_posts, allowlist, options.rules))
         sinks.parquet(rows.where("change != 'withdrawn'")).save(f"{path}/{CORPUS}")
         sinks.parquet(rows.where("change != 'kept'")).save(f"{path}/{CHANGES}")

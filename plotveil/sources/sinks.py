@@ -39,17 +39,21 @@ def parquet(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet")
 
 
+def name_folders(spark: SparkSession, path: str, names: Mapping[str, str]) -> None:
+    """Give the partitions of a table that has just been written their own names.
+
+    A partition without rows still gets its folder, so that readers needn't check for it.
+    """
+    for partition, name in names.items():
+        if storage.exists(spark, f"{path}/{partition}"):
+            storage.rename(spark, f"{path}/{partition}", f"{path}/{name}")
+        else:
+            storage.make_folder(spark, f"{path}/{name}")
+
+
 def save_in_folders(
     spark: SparkSession, writer: DataFrameWriter, path: str, by: str, folders: Mapping[str, str]
 ) -> None:
-    """In one pass, save the rows with each value of column `by` to `path/folders[value]`.
-
-    A value without rows still gets its folder, so that readers needn't check for it.
-    """
+    """In one pass, save the rows with each value of column `by` to `path/folders[value]`."""
     writer.partitionBy(by).save(path)
-    written = storage.list_names(spark, path)
-    for value, folder in folders.items():
-        if f"{by}={value}" in written:
-            storage.rename(spark, f"{path}/{by}={value}", f"{path}/{folder}")
-        else:
-            storage.make_folder(spark, f"{path}/{folder}")
+    name_folders(spark, path, {f"{by}={value}": folder for value, folder in folders.items()})

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil import schemas, storage
 from plotveil.plans.ingest import RECORDS, REJECTS, save_parsed
-from plotveil.sources.records import RecordKind, parse_lines
-from plotveil.streaming.job import StreamJob
+from plotveil.sources.dumps import stream_dump_lines
+from plotveil.sources.records import KINDS, RecordKind, parse_lines
+from plotveil.sources.typed import read_typed, stream_typed
+from plotveil.streaming.job import StreamJob, wait_for
 
 _log = logging.getLogger(__name__)
 
@@ -43,10 +45,32 @@ class IncrementalIngest(StreamJob):
         save_parsed(parse_lines(new, self.kind), self.kind, folder)
         storage.write_note(self.spark, f"{folder}/{_TAKEN}", json.dumps(taken))
 
-    def result(self) -> DataFrame:
-        """The typed records so far, each with the `file_name` it came from."""
-        return self.log.read(RECORDS, f"{self.kind.schema.toDDL()}, file_name string")
+    def result(self, month: str | None = None) -> DataFrame:
+        """The typed records so far, or those of one month, with the `file_name` they came from."""
+        return read_typed(self.spark, self.kind, self.log.folders(RECORDS), month, ["file_name"])
+
+    def stream(self) -> DataFrame:
+        """The typed records as a stream, for jobs that are to see each dump once."""
+        return stream_typed(self.spark, self.kind, f"{self.log.folder}/batch=*/{RECORDS}")
 
     def rejects(self) -> DataFrame:
         """The lines that couldn't be used so far, with their reasons."""
         return self.log.read(REJECTS, schemas.REJECT)
+
+
+def watch_dumps(job: StreamJob, *landings: str, interval: str | None = None) -> None:
+    """Run a job on the comment dumps, and then any post dumps, that land in the given folders.
+
+    The dumps pass through an `IncrementalIngest` in the job's folder, so the job sees each name
+    once, and unusable lines are kept there. See `StreamJob.start` for the `interval`.
+    """
+    ingests = {
+        IncrementalIngest(job.spark, f"{job.folder}/{kind.name}", kind): (
+            stream_dump_lines(job.spark, landing)
+        )
+        for kind, landing in zip(KINDS, landings, strict=False)
+    }
+    feeding = [ingest.start(lines, interval=interval) for ingest, lines in ingests.items()]
+    if interval is None:
+        wait_for(*feeding)
+    wait_for(*feeding, job.start(*(ingest.stream() for ingest in ingests), interval=interval))

@@ -10,9 +10,21 @@ from plotveil import storage
 from plotveil.operators import graphs, joins, near_duplicates
 from plotveil.operators.similarity import buckets, prefix_filter, search
 from plotveil.operators.similarity.token_sets import Corpus
+from plotveil.plans.collect import NEGATIVES, POSITIVES, CollectOptions, collect
+from plotveil.plans.run import Run
 from plotveil.queries import activity, datasets, markup, selection, steps
 from plotveil.streaming.duplicates import NearDuplicates
-from tests.support.forum import comment, ids, post, tuples, write_snapshot
+from tests.support.forum import (
+    comment,
+    comment_line,
+    ids,
+    instant,
+    post,
+    tuples,
+    write_forum,
+    write_lines,
+    write_snapshot,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -103,6 +115,19 @@ def test_a_month_filter_reaches_the_scan(spark, odd_snapshot, explain):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created.*LessThan\(created", plan)
 
 
+def test_one_month_is_exported_from_its_own_files_but_judged_by_all(spark, tmp_path, stored):
+    inputs, new_year = write_forum(tmp_path), int(instant("2019-01-01").timestamp())
+    copy = comment_line(60, body="**So** >!end 1!<", created_utc=new_year)
+    write_lines(tmp_path / "comments/RC_2019-01", [copy, comment_line(61, body=">!late!<")])
+    options = CollectOptions(*inputs, (POSITIVES, NEGATIVES), export_month="2018-06")
+    collection = collect(Run.temporary(spark), options)
+    assert ids(collection.exported(POSITIVES)) == [*range(2, 11), 61]
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 2018-06", stored[0].plan)
+    records = collection.run.path("comments/records")
+    assert storage.list_names(spark, records) == ["month=2018-06", "month=2018-07", "month=2019-01"]
+    assert ids(spark.read.parquet(f"{records}/month=2019-01")) == [60]
+
+
 def test_a_dump_line_is_parsed_once_however_it_is_filtered(spark, odd_snapshot, explain):
     plan = explain(steps.normalize_comments(spark, odd_snapshot).where("score > 3 AND id > 1"))
     assert plan.count("from_json(StructField(objects,ArrayType(StructType") == 1
