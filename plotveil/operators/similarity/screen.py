@@ -51,6 +51,25 @@ def parts(corpus: Corpus, threshold: Threshold) -> DataFrame:
     )
 
 
+def with_parts(rows: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each row once for a hash of each `part` of its `tokens`, which is not the hash of `parts`.
+
+    This needs no aggregation, so it also works on a stream.
+    """
+    filled = "concat(tokens, sequence(0L, n_parts - 1))"
+    dealt = f"sort_array(transform({filled}, token -> struct(pmod(token, n_parts) number, token)))"
+    is_last = "get(dealt, n - 1).number IS DISTINCT FROM get(dealt, n).number"
+    own = "sequence(borders[number], borders[number + 1] - 1)"
+    digest = f"aggregate({own}, bigint(n_parts), (so_far, n) -> xxhash64(so_far, dealt[n]))"
+    return (
+        _with_part_counts(rows, threshold)
+        .selectExpr("*", f"{dealt} AS dealt")
+        .selectExpr("*", f"filter(sequence(0, size(dealt)), n -> {is_last}) AS borders")
+        .selectExpr("*", f"transform(sequence(0, int(n_parts) - 1), number -> {digest}) AS parts")
+        .select(*rows.columns, F.explode_outer("parts").alias("part"))
+    )
+
+
 def suspects(corpus: Corpus, threshold: Threshold) -> Corpus:
     """Some of a corpus, including every row whose set is near a different set."""
     if threshold.max_distance > _MAX_USEFUL_DISTANCE:

@@ -12,7 +12,7 @@ from plotveil.functions.times import utc_date, utc_month
 from plotveil.operators.joins import keep_matching
 from plotveil.operators.selection import positives
 from plotveil.reports.activity import monthly_counts, top_communities
-from plotveil.streaming.job import StreamJob
+from plotveil.streaming.job import STATE_ON_DISK, StreamJob
 
 _UPDATES = "updates"
 
@@ -36,7 +36,7 @@ class MonthlyCounts(StreamJob):
 class TopCommunities(StreamJob):
     """The five communities with most positives in each month; a redelivered id counts once."""
 
-    state_grows_with_rows = True
+    settings = STATE_ON_DISK
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         ids = positives(comments).select(utc_month("created").alias("month"), "subreddit", "id")

@@ -3,40 +3,38 @@
 A late copy changes the verdict on rows that arrived long before, so nothing ever expires.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil.functions.ids import content_key
-from plotveil.operators.joins import drop_matching, keep_matching, keep_repeated
+from plotveil.operators.joins import drop_matching, flag_matching, keep_matching
 from plotveil.operators.similarity import screen, tallies
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus, tokenize
-from plotveil.session import side_by_side
 from plotveil.storage import materialize
-from plotveil.streaming.job import History, StreamJob
+from plotveil.streaming.job import STATE_ON_DISK, StreamJob
+from plotveil.streaming.recall import CHAINED_STATE, recall
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.bit_xor("id").alias("ids"))
 
 
-class UniqueComments(StreamJob):
-    """The comments whose id has no repeated text; a later copy withdraws an earlier comment.
+class RepeatedIds(StreamJob):
+    """The ids that have a repeated text; a later copy withdraws an earlier comment.
 
     The state has each text's count and the exclusive-or of its ids. When the second copy of a text
     arrives, that gives away the id of the first, so no batch reads an earlier one.
     """
 
-    state_grows_with_rows = True
+    settings = STATE_ON_DISK
 
-    _ROWS = "id bigint, text string, created timestamp, subreddit string, copies bigint"
+    # What is stored of each comment.
+    _COLUMNS: tuple[str, ...] = ("id",)
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
-        rows = comments.select("id", "text", "created", "subreddit")
-        rows = rows.withColumn("text_key", content_key("text"))
+        rows = comments.select(*self._COLUMNS, content_key("text").alias("text_key"))
         rows_and_counts = rows.unionByName(_count_copies(rows), allowMissingColumns=True)
         return self._each_batch(rows_and_counts, self._add)
 
@@ -52,64 +50,56 @@ class UniqueComments(StreamJob):
         )
         copies.select("id").union(earlier).write.parquet(f"{folder}/withdrawn")
 
+    def result(self) -> DataFrame:
+        """Each `id` that has been withdrawn so far, once."""
+        return self.log.read("withdrawn", "id bigint").distinct()
+
+
+class UniqueComments(RepeatedIds):
+    """The comments whose id is not among the `RepeatedIds`."""
+
+    _COLUMNS = ("id", "text", "created", "subreddit")
+    _ROWS = "id bigint, text string, created timestamp, subreddit string, copies bigint"
+
     def result(self) -> DataFrame:
         """The `id`, `text`, `created` and `subreddit` of the comments that are unique so far."""
         rows = self.log.read("rows", self._ROWS).where("copies IS NULL").drop("copies")
-        return drop_matching(rows, self.log.read("withdrawn", "id bigint"), "id")
+        return drop_matching(rows, super().result(), "id", are_distinct=True)
 
 
 class NearDuplicates(StreamJob):
     """The ids that have a neighbour, as `operators.near_duplicates` defines it, found exactly.
 
-    The parts of all token sets are kept as an index (see `similarity.screen`). A batch searches
-    only among its own sets and the stored ones that share a part with them. It records how many
-    neighbours each id gains, and no pairs.
+    The state has the ids under each part of their token sets (see `similarity.screen`), and the
+    sets under each id. A batch recalls the ids that share a part with it, and then all their sets,
+    since an edited id may have been a neighbour before. It reads nothing else of the past. It
+    searches those sets, and records how many neighbours each id gains, and no pairs.
     """
 
+    settings = STATE_ON_DISK | CHAINED_STATE
+
     _GAINS = "id bigint, n_neighbours bigint, first_neighbour bigint"
 
     def __init__(self, spark: SparkSession, folder: str, max_distance: float = 0.05):
         super().__init__(spark, folder)
         self.threshold = Threshold(max_distance)
-        self._parts = History(self.log, "parts", "set_id binary, part bigint", "part")
-        self._sets = History(self.log, "sets", "set_id binary, tokens array<bigint>", "set_id")
-        self._members = History(self.log, "members", "id bigint, set_id binary", "id")
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
-        return self._each_batch(tokenize(comments), self._add)
-
-    def _members_concerned(self, arrived: DataFrame, touched_sets: DataFrame) -> DataFrame:
-        """All sets of the ids that arrived or hold a touched set, and whether each `is_new`."""
-        stored = self._members.read()
-        ids = keep_matching(stored, touched_sets, "set_id").select("id").union(arrived.select("id"))
-        before = keep_matching(stored, ids, "id").withColumn("is_new", F.lit(False))
-        members = before.union(arrived.selectExpr("id", "set_id", "true"))
-        return materialize(members.groupBy("id", "set_id").agg(F.min("is_new").alias("is_new")))
-
-    def _add(self, rows: DataFrame, folder: str) -> None:
-        arrived = Corpus(self._store(rows))
-        parts = materialize(screen.parts(arrived, self.threshold))
-        touched = materialize(keep_matching(self._parts.read(), parts, "part"))
-        members = self._members_concerned(arrived.rows, touched)
-        new_parts = drop_matching(parts, touched, "set_id")
-        new_sets = materialize(drop_matching(arrived.sets(), touched, "set_id"))
-
-        def write_gains() -> None:
-            # The other sets of an edited id tell which of its neighbours it had before.
-            sharing = keep_repeated(touched.unionByName(new_parts), "part").select("set_id")
-            suspects = sharing.union(keep_repeated(members, "id").select("set_id")).distinct()
-            sets = self._sets.read().unionByName(new_sets)
-            sets = keep_matching(sets, materialize(suspects), "set_id", are_distinct=True)
-            gains = tallies.gained_neighbours(materialize(sets), members, self.threshold)
-            gains.write.parquet(f"{folder}/gains")
-
-        side_by_side(
-            self.spark,
-            write_gains,
-            partial(self._parts.add, new_parts, folder),
-            partial(self._sets.add, new_sets, folder),
-            partial(self._members.add, members.where("is_new"), folder),
-        )
+        rows = tokenize(comments)
+        ids = recall(screen.with_parts(rows, self.threshold).selectExpr("part key", "id value"))
+        sets = recall(rows.selectExpr("id key", "tokens value"), ids.selectExpr("value key"))
+        concerned = sets.toDF("id", "tokens").withColumn("set_id", content_key("tokens"))
+        # These go without their tokens, which tells them from the recalled rows.
+        new = rows.select("id", "set_id").dropDuplicates()
+        return self._each_batch(concerned.unionByName(new, allowMissingColumns=True), self._add)
+
+    def _add(self, concerned_and_new: DataFrame, folder: str) -> None:
+        stored = self._store(concerned_and_new)
+        concerned, new = Corpus(stored.where("tokens IS NOT NULL")), stored.where("tokens IS NULL")
+        members = flag_matching(concerned.members(), new, ["id", "set_id"], "is_new", True)
+        sets = screen.suspects(concerned, self.threshold).sets()
+        gains = tallies.gained_neighbours(materialize(sets), materialize(members), self.threshold)
+        gains.write.parquet(f"{folder}/gains")
 
     def result(self) -> DataFrame:
         """Per `id` with a neighbour so far, its `n_neighbours` and smallest `first_neighbour`."""

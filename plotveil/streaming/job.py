@@ -2,8 +2,10 @@
 
 import abc
 import contextlib
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from plotveil import storage
 
 # Records can be months late and none may be dropped, so there is no watermark to expire state.
 # State that grows with the rows is kept on disk instead of on the executors' heaps.
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,6 +25,9 @@ _STATE_ON_DISK = {
 
 _POLL_SECONDS = 5
 
+# Settings belong to the whole session, so jobs start one at a time.
+_starting = threading.Lock()
+
 
 class BatchLog:
     """Tables that grow by one all-or-nothing folder per micro-batch.
@@ -113,7 +118,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextlib.contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session leaves open."""
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     try:
@@ -131,7 +136,8 @@ class StreamJob(abc.ABC):
     Starting it again with the same folder resumes where it stopped.
     """
 
-    state_grows_with_rows = False
+    # Those that the session leaves open apply while the job starts.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -154,7 +160,7 @@ class StreamJob(abc.ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        with _defaults(self.spark, _STATE_ON_DISK if self.state_grows_with_rows else {}):
+        with _starting, _defaults(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _each_batch(

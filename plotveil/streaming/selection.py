@@ -15,7 +15,7 @@ from plotveil.operators.joins import keep_matching
 from plotveil.sources import sinks
 from plotveil.sources.exports import read_exports
 from plotveil.storage import materialize
-from plotveil.streaming.job import History, StreamJob
+from plotveil.streaming.job import STATE_ON_DISK, History, StreamJob
 
 _WEEK_MICROS = 7 * 86_400 * 1_000_000
 
@@ -27,7 +27,7 @@ class PositivesExport(StreamJob):
     job is set up.
     """
 
-    state_grows_with_rows = True
+    settings = STATE_ON_DISK
 
     def __init__(
         self,

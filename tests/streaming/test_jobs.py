@@ -1,5 +1,6 @@
 """Streaming jobs are right after every delivery, however late, and across stops."""
 
+import json
 import lzma
 import os
 import random
@@ -217,6 +218,29 @@ def test_copies_are_found_without_reading_earlier_batches(spark, landing, folder
     assert ids(job.result()) == [6]
 
 
+def test_a_batch_recalls_only_the_earlier_sets_that_concern_it(spark, tmp_path, folder, configure):
+    class Counting(NearDuplicates):
+        def _add(self, rows, path):
+            n_recalled.append(self._store(rows, path).where("tokens IS NOT NULL").count())
+
+    # Each export has twenty texts, one of which was also in the export before it.
+    for export in range(20):
+        numbers = enumerate(range(19 * export, 19 * export + 20), 20 * export)
+        texts = {own: " ".join(f"{number}-{n}" for n in range(40)) for own, number in numbers}
+        lines = (json.dumps({"id": own, "text": text}) for own, text in texts.items())
+        os.utime(write_lines(tmp_path / f"exports/{export}", lines), (1e9 + export,) * 2)
+    configure({"spark.sql.shuffle.partitions": "1"})
+    reader, n_recalled = spark.readStream.option("maxFilesPerTrigger", 1), []
+    exports = reader.json(f"{tmp_path}/exports", "id long, text string")
+    wait_for(query := Counting(spark, folder).start(exports))
+    assert n_recalled == [20] + [21] * 19
+    bytes_read = [
+        sum(state.customMetrics["rocksdbTotalBytesRead"] for state in progress.stateOperators)
+        for progress in query.recentProgress
+    ]
+    assert 0 < max(bytes_read) < 2 * bytes_read[1]
+
+
 def test_a_long_history_stays_in_a_few_files(spark, folder):
     history = History(BatchLog(spark, folder), "numbers", "id bigint", "id")
     for number in range(22):
