@@ -1,19 +1,22 @@
 """Commands that keep storage and reports up to date as new dumps appear."""
 
+import time
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from plotveil.cli.common import add_command, add_run_options, start_run, start_session
 from plotveil.plans.maintenance import CommentTable, plan_downloads
+from plotveil.plans.unpack import Unpacking
 from plotveil.plans.update import UpdateOptions, update_corpus
 from plotveil.sources import dumps, mirrors
 from plotveil.sources.allowlist import read_allowlist
 from plotveil.sources.exports import stream_exports
-from plotveil.sources.records import COMMENTS, KINDS, POSTS
+from plotveil.sources.records import KINDS, POSTS
+from plotveil.streaming.corpus import LiveCorpus
 from plotveil.streaming.counts import MonthlyCounts, SpoilerBursts, TopCommunities
 from plotveil.streaming.duplicates import NearDuplicates, UniqueComments
-from plotveil.streaming.ingest import IncrementalIngest
+from plotveil.streaming.ingest import IncrementalIngest, watch_dumps
 from plotveil.streaming.job import StreamJob, wait_for
 from plotveil.streaming.selection import PositivesExport, SpoilerDelays
 
@@ -26,12 +29,16 @@ _JOBS_ON_COMMENTS = {
 
 
 def add_commands(commands) -> None:
-    """Add `plan-downloads`, `ingest`, `merge`, `update` and `watch`."""
+    """Add `plan-downloads`, `unpack`, `ingest`, `merge`, `update`, `follow` and `watch`."""
     parser = add_command(commands, "plan-downloads", _plan_downloads)
     parser.add_argument("--pages", required=True, help="saved listing pages, one folder per kind")
     _add_dump_root(parser)
     add_run_options(parser)
 
+    parser = add_command(commands, "unpack", _unpack)
+    parser.add_argument("--downloads", required=True, help="packed dumps, one folder per kind")
+    _add_dump_root(parser)
+
     parser = add_command(commands, "ingest", _ingest)
     _add_dump_root(parser)
     _add_stream_options(parser)
@@ -48,6 +55,12 @@ def add_commands(commands) -> None:
     parser.add_argument("--allowlist", required=True, help="file with one community per line")
     add_run_options(parser)
 
+    parser = add_command(commands, "follow", _follow)
+    _add_dump_root(parser)
+    parser.add_argument("--allowlist", required=True, help="file with one community per line")
+    parser.add_argument("--folder", required=True, help="keeps the typed tables and the editions")
+    parser.add_argument("--pause", type=float, help="seconds between runs; without it, run once")
+
     parser = add_command(commands, "watch", _watch)
     jobs = [*_JOBS_ON_COMMENTS, "positives", "delays", "near-duplicates"]
     parser.add_argument("job", choices=jobs, help="what to keep current")
@@ -74,6 +87,12 @@ def _plan_downloads(arguments: Namespace) -> None:
     print(f"dumps to fetch: {plan_downloads(run, pages, stored, arguments.dump_root).count()}")
 
 
+def _unpack(arguments: Namespace) -> None:
+    """Unpack one whole copy of each downloaded dump, and report broken and spare files."""
+    report = Unpacking(start_session(arguments), arguments.downloads, arguments.dump_root).run()
+    report.groupBy("outcome").count().show()
+
+
 def _ingest(arguments: Namespace) -> None:
     """Append the dumps that have newly landed to typed comment and post tables."""
     spark, queries = start_session(arguments), []
@@ -98,24 +117,35 @@ def _update(arguments: Namespace) -> None:
     update_corpus(start_run(arguments), options).changes.groupBy("change").count().show()
 
 
+def _follow(arguments: Namespace) -> None:
+    """Collect continuously: keep the statistics, the positives and the negative pool current."""
+    corpus = LiveCorpus(start_session(arguments), arguments.folder)
+    while True:
+        edition = corpus.catch_up(arguments.dump_root, arguments.allowlist)
+        print(f"edition: {edition.folder}", flush=True)
+        if arguments.pause is None:
+            return
+        time.sleep(arguments.pause)
+
+
 def _watch(arguments: Namespace) -> None:
-    """Keep a report or an export current as files land."""
-    job, *streams = _job_and_streams(start_session(arguments), arguments)
-    wait_for(job.start(*streams, interval=arguments.interval))
+    """Keep a report or an export current as files land; each dump name counts once."""
+    spark = start_session(arguments)
+    if arguments.job == "near-duplicates":
+        job = NearDuplicates(spark, arguments.folder)
+        wait_for(job.start(stream_exports(spark, arguments.landing), interval=arguments.interval))
+    else:
+        job, *landings = _job_and_landings(spark, arguments)
+        watch_dumps(job, *landings, interval=arguments.interval)
     job.result().show()
 
 
-def _job_and_streams(
+def _job_and_landings(
     spark: SparkSession, arguments: Namespace
-) -> tuple[StreamJob, *tuple[DataFrame, ...]]:
-    name, folder = arguments.job, arguments.folder
-    if name == "near-duplicates":
-        return NearDuplicates(spark, folder), stream_exports(spark, arguments.landing)
-
-    comments = dumps.stream_records(spark, arguments.landing, COMMENTS)
+) -> tuple[StreamJob, *tuple[str, ...]]:
+    name, folder, comments = arguments.job, arguments.folder, arguments.landing
     if name == "delays":
-        posts = dumps.stream_records(spark, _needed(arguments, "posts"), POSTS)
-        return SpoilerDelays(spark, folder), comments, posts
+        return SpoilerDelays(spark, folder), comments, _needed(arguments, "posts")
     if name == "positives":
         allowlist = read_allowlist(spark, _needed(arguments, "allowlist"))
         posts = dumps.read_records(spark, _needed(arguments, "posts"), POSTS)

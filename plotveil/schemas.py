@@ -75,6 +75,28 @@ IDS = _schema(id=_LONG)
 
 ACTIVITY = _schema(month=_STRING, subreddit=_STRING, n_comments=_LONG, n_positives=_LONG)
 
+CORPUS_COUNTS = _schema(
+    month=_STRING,
+    subreddit=_STRING,
+    n_accepted=_LONG,
+    n_comments=_LONG,
+    n_marked=_LONG,
+    n_positives=_LONG,
+    n_pool=_LONG,
+)
+
+DOWNLOAD = _schema(
+    kind=_STRING,
+    download=_STRING,
+    size_bytes=_LONG,
+    file_name=_STRING,
+    packing=_STRING,
+    outcome=_STRING,
+    problem=_STRING,
+    unpacked_bytes=_LONG,
+    crc32=_LONG,
+)
+
 MODEL = _schema(slot=_INT, n_true=_LONG, n_false=_LONG)
 
 PREDICTION = _schema(id=_LONG, label=_BOOLEAN, probability=DoubleType(), predicted=_BOOLEAN)

@@ -4,12 +4,14 @@ A dump is a text file with one JSON object per line, plain or packed as .gz, .bz
 dump may instead be a folder `file_name=NAME` of part files, which many tasks can write and read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plotveil.functions.text import replace
+from plotveil.operators.joins import lookup
 from plotveil.session import shuffle_partitions
 from plotveil.sources.records import RecordKind, accepted, parse_lines
+from plotveil.storage import materialize
 
 # Spark has no codec for these. It would read the packed bytes as lines, without an error.
 UNREADABLE_SUFFIXES = (".xz", ".lzma", ".lz", ".7z", ".zip", ".rar", ".br", ".tgz")
@@ -48,16 +50,16 @@ def _location() -> Column:
     return F.when(_parent_name().startswith("file_name="), folder).otherwise(path)
 
 
+def _unescaped(name: Column) -> Column:
+    return F.when(name.contains("%"), F.url_decode(replace(name, "+", "%2B"))).otherwise(name)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
-    # A folder name is escaped twice: once as a partition value and once as part of a URL.
+    # Names are escaped as parts of a URL, and that of a folder once more as a partition value.
     parent = _parent_name()
-    folder = F.substring_index(parent, "=", -1)
-    unescaped = F.url_decode(replace(F.url_decode(replace(folder, "+", "%2B")), "+", "%2B"))
-    file_name = (
-        F.when(~parent.startswith("file_name="), F.col("_metadata.file_name"))
-        .when(folder.contains("%"), unescaped)
-        .otherwise(folder)
-    )
+    of_folder = _unescaped(_unescaped(F.substring_index(parent, "=", -1)))
+    of_file = _unescaped(F.col("_metadata.file_name"))
+    file_name = F.when(parent.startswith("file_name="), of_folder).otherwise(of_file)
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
 
@@ -83,6 +85,21 @@ def read_numbered_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return _spread(_named_lines(text).withColumn("line_id", line_id), text)
 
 
+def read_lines_with_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """`read_dump_lines` with each line's `line_no`, from 1 within its dump.
+
+    Lines are counted where they are read. Only the sizes of a dump's splits meet in one task.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = read_numbered_dump_lines(spark, path)
+    lines = materialize(lines.select("file_name", "line", "line_id.*"))
+    splits = lines.groupBy("file_name", *split).agg(F.expr("min(row) first"), F.expr("count(1) n"))
+    through = F.sum("n").over(Window.partitionBy("file_name").orderBy(*split))
+    shifts = splits.select(*split, (through - F.expr("n + first - 1")).alias("shift"))
+    numbered = lookup(lines, materialize(shifts), split)
+    return numbered.selectExpr("file_name", "row + shift AS line_no", "line")
+
+
 def stream_dump_lines(spark: SparkSession, landing: str) -> DataFrame:
     """`read_dump_lines` as a stream that takes each file of a landing folder once.
 
@@ -105,8 +122,3 @@ def stream_dump_lines(spark: SparkSession, landing: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
     """The typed records in the dumps, with their `file_name`; `plans.ingest` also keeps rejects."""
     return accepted(parse_lines(read_dump_lines(spark, path), kind), kind, "file_name")
-
-
-def stream_records(spark: SparkSession, landing: str, kind: RecordKind) -> DataFrame:
-    """The typed records in the dumps that land in a folder; unusable lines are skipped."""
-    return accepted(parse_lines(stream_dump_lines(spark, landing), kind), kind)
