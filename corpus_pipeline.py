@@ -4,7 +4,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `labels` and
 `benchmark` tables, and works on all that the stage before it kept. All but the last return the
-columns that they were given. Nulls, ties and repeated rows are handled as the operators describe.
+columns that they were given, whatever their names. Every stage reads whole texts of any length, and
+turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,21 @@ from plotveil.storage import release, ship_library
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents grades as toxic."""
+    """Drop the documents that a model of the folder's labelled documents grades as toxic.
+
+    Rows are judged one by one, so null and repeated ids don't matter. A null or empty text is
+    graded like one without any known word. Without labels, nothing is toxic.
+    """
     model = fit_severity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and blank texts are one group. A null id comes last, texts under one id go by a hash, and
+    of a repeated row one copy stays.
+    """
     ship_library(spark)
     return drop_near_copies(docs, SIMHASH)
 
@@ -36,7 +45,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur earlier too, and bring `n_chars` up to date.
 
-    Every document stays, even one of which nothing is left.
+    Every document stays, even one of which nothing is left, and a null text stays null. Earlier
+    means a smaller id, with null last. Rows that repeat both id and text are one document.
     """
     ship_library(spark)
     cut = remove_repeats(docs, REPEATS)
@@ -46,12 +56,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the folder's benchmark."""
+    """Drop the documents that leak an item of the folder's benchmark.
+
+    Rows are judged one by one, so null and repeated ids don't matter. A null or empty text stays.
+    """
     return drop_leaks(docs, index_benchmark(table(spark, sf_dir, "benchmark")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token `ids`, `sequence_id` and `offset` there."""
+    """Each piece of each document with its token `ids`, `sequence_id` and `offset` there.
+
+    A null or empty text is one piece, its end marker. Null ids and repeated rows are packed too.
+    """
     ship_library(spark)
     return pack(training_pieces(docs), SEQUENCE_LENGTH)
 
