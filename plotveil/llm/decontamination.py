@@ -1,8 +1,10 @@
 """Finds the documents that leak items of a benchmark.
 
-Spark builds a BM25 index of the items, whose terms are pairs of neighbouring words. Every passage
-of every document queries it, and all items above a threshold are retrieved. A retrieved item is
-then verified: how much of its question, and of its answer, stands in or around the passage?
+Spark builds a BM25 index of the items' questions and answers, as separate fields whose terms are
+pairs of neighbouring words. Every passage of every document queries it, and all fields above their
+thresholds are retrieved. A field's threshold is the least score that a leaking passage could earn,
+so retrieval loses no leak. A retrieved item is then verified: how much of its question, and of its
+answer, stands in the passage?
 
 The index goes to the documents, so the corpus is not shuffled for the search. An index too large
 for one broadcast is split by item, and the corpus is read once for each shard.
@@ -19,7 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.llm.arrays import changes, lists, offsets_of, owners_of, structs, text_portions
+from plotveil.llm.arrays import (
+    changes,
+    lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    structs,
+    text_portions,
+)
 from plotveil.llm.frames import named, unwrap, utf8, wrap
 from plotveil.llm.wand import InvertedIndex
 from plotveil.llm.words import Words, phrase_hashes
@@ -30,8 +40,8 @@ from plotveil.storage import materialize, materialize_measuring
 K1, B = 1.2, 0.75
 TERM_WORDS = 2
 MATCH_WORDS = 3
-MIN_ITEM_WORDS = 5
-_FULL_SCORE = 1 << 24
+SHORT_WORDS = 5
+_THRESHOLD = 1 << 24
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>"
 
@@ -40,156 +50,199 @@ _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_o
 class LeakRule:
     """What counts as a leak.
 
-    Items are indexed in sections of at most `section_words` terms. Passages are twice as long and
-    overlap by half, so a copy of a section lies whole in one of them. A section is retrieved if the
-    passage earns `min_score` of the BM25 score that the section itself would earn.
+    An item's *stride* is `stride_words`, doubled until it holds the item. Its passages start a
+    stride apart and are two strides long, so a copy of the item lies whole in one of them.
 
-    A word of the item is *matched* if it lies in a run of three words that also stands near the
-    passage. The item is leaked if `min_overlap` of its question's words are matched, or that share
-    of its answer's and half that share of its question's.
+    A word of the question or answer is *matched* if it lies in a run of three that also stands in
+    the passage. A question or answer of fewer than five words is matched only as a whole. A passage
+    leaks the item if it matches `min_overlap` of the question's words, or that share of the
+    answer's and half that share of the question's. A question of one or two words needs its answer.
     """
 
-    min_score: float = 0.3
     min_overlap: float = 0.6
-    section_words: int = 64
+    stride_words: int = 64
 
     def __post_init__(self):
-        if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1 and self.section_words > 0):
-            raise ValueError(f"shares must be in (0, 1] and sections not empty: {self}")
+        if not (0 < self.min_overlap <= 1 and self.stride_words > 0):
+            raise ValueError(f"the overlap must be in (0, 1] and a stride not empty: {self}")
 
-    def holds(self, question_overlap: float, answer_overlap: float) -> bool:
+    def holds(self, question_overlap: float, answer_overlap: float, question_words: int) -> bool:
         """Whether these overlaps make a leak."""
-        answered = answer_overlap >= self.min_overlap
-        return question_overlap >= self.min_overlap / (2 if answered else 1)
+        if answer_overlap >= self.min_overlap:
+            return question_overlap >= self.min_overlap / 2
+        return question_overlap >= self.min_overlap and question_words >= MATCH_WORDS
 
 
 def _items(
     benchmark: DataFrame, id_column: str, question_column: str, answer_column: str | None
 ) -> DataFrame:
-    """The distinct items, each with its `words`, its `terms` and the length of its question."""
+    """The distinct items that have a word, with the words of their `question` and `answer`."""
 
     @F.arrow_udf("array<long>")
     def words_of(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         return lists(words.counts, words.hashes.view(np.int64))
 
-    @F.arrow_udf("array<long>")
-    def terms_of(items: pa.Array) -> pa.Array:
-        words = (item.values.to_numpy().view(np.uint64) for item in items)
-        terms = [phrase_hashes(own, TERM_WORDS).view(np.int64) for own in words]
-        return pa.array(terms, pa.list_(pa.int64()))
-
     words = words_of(utf8(question_column))
-    n_question = F.size(words) if answer_column else F.ceil(F.size(words) * 2 / 3)
     if answer_column:
-        words = F.concat(words, words_of(utf8(answer_column)))
+        border, words = F.nullifzero(F.size(words)), F.concat(words, words_of(utf8(answer_column)))
+    else:
+        border = F.when(F.size(words) >= SHORT_WORDS, F.ceil(F.size(words) * 2 / 3).cast("int"))
+    border = F.coalesce(border, F.size(words))
     return (
         benchmark.select(
             named(id_column).cast("long").alias("item_id"),
-            words.alias("words"),
-            n_question.alias("n_question"),
+            F.slice(words, 1, border).alias("question"),
+            F.slice(words, border + 1, F.size(words)).alias("answer"),
         )
         .distinct()
-        .where(F.size("words") >= MIN_ITEM_WORDS)
-        .withColumns({"key": F.md5(F.to_json(F.struct("*"))), "terms": terms_of("words")})
+        .where("size(question) > 0")
+        .withColumn("key", F.md5(F.to_json(F.struct("*"))))
+    )
+
+
+def _fields(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The `terms` of each field to index. In a leak, some field has `n_needed` of them matched.
+
+    A short answer such as "yes" would be retrieved everywhere. Its question is asked for at half
+    the overlap instead. Likewise a long answer stands in for a question of one or two words.
+    """
+
+    @F.arrow_udf("array<long>")
+    def terms_of(fields: pa.Array) -> pa.Array:
+        words = (field.values.to_numpy().view(np.uint64) for field in fields)
+        terms = [phrase_hashes(own, min(len(own), TERM_WORDS)).view(np.int64) for own in words]
+        return pa.array(terms, pa.list_(pa.int64()))
+
+    n_words, has_long_answer = F.size("words"), F.size("answer") >= SHORT_WORDS
+    is_telling = F.when(F.col("field") == 1, has_long_answer).otherwise(
+        ~has_long_answer | (n_words >= MATCH_WORDS)
+    )
+    share = rule.min_overlap / F.when(F.size("answer").between(1, SHORT_WORDS - 1), 2).otherwise(1)
+    n_matched = F.greatest(F.ceil(share * n_words - 1e-6), F.lit(MATCH_WORDS))
+    # The matched words hold the fewest pairs if they come in separate runs.
+    n_pairs = F.ceil(n_matched * (MATCH_WORDS - 1) / MATCH_WORDS)
+    return (
+        items.select("*", F.posexplode(F.array("question", "answer")).alias("field", "words"))
+        .where(is_telling)
+        .withColumn("terms", terms_of("words"))
+        .withColumn("n_needed", F.when(n_words < SHORT_WORDS, F.size("terms")).otherwise(n_pairs))
+        .select("key", "field", "terms", "n_needed")
     )
 
 
-def _postings(items: DataFrame, n_sections: int, n_terms: int) -> DataFrame:
-    """The BM25 weight of each term in each section."""
+def _with_postings(fields: DataFrame, n_fields: int, n_terms: int) -> DataFrame:
+    """Each field with the `count` and the BM25 `weight` of each of its terms."""
+    field = ["key", "field", "n_needed"]
     counts = (
-        items.select("key", "n_sections", F.size("terms").alias("n"), F.posexplode("terms"))
-        .groupBy(
-            "key",
-            F.expr("pos * n_sections div n").alias("section"),
-            F.expr("n / n_sections").alias("length"),
-            F.col("col").alias("term"),
-        )
+        fields.select(*field, F.size("terms").alias("length"), F.explode("terms").alias("term"))
+        .groupBy(*field, "length", "term")
         .count()
     )
     holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
-    rarity = F.log1p((n_sections - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    damping = K1 * (1 - B + B * F.col("length") / (n_terms / n_sections))
+    rarity = F.log1p((n_fields - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    damping = K1 * (1 - B + B * F.col("length") / (n_terms / n_fields))
     weight = rarity * F.col("count") * (K1 + 1) / (F.col("count") + damping)
-    posting = F.struct("term", weight.alias("weight"))
-    return (
-        lookup(counts, holders, "term")
-        .groupBy("key", "section")
-        .agg(F.sort_array(F.collect_list(posting)).alias("postings"))
-    )
+    posting = F.struct("term", "count", weight.alias("weight"))
+    postings = F.sort_array(F.collect_list(posting)).alias("postings")
+    return lookup(counts, holders, "term").groupBy(field).agg(postings)
 
 
-class _Shard:
-    """The index of some items, with what is needed to verify them. It lives in the tasks."""
+class _Retriever:
+    """The index of the fields of the items with one stride."""
 
-    def __init__(self, items: pa.Table, sections: pa.Table, rule: LeakRule):
-        self._rule = rule
-        self.item_ids = items["item_id"].combine_chunks()
-        self._n_question = items["n_question"].to_numpy()
-        words = items["words"].combine_chunks()
-        self._words = words.flatten().to_numpy().view(np.uint64)
-        self._word_offsets = offsets_of(words.value_lengths().to_numpy())
-        self._item_of_section = pc.index_in(sections["key"], items["key"]).to_numpy()
-
-        postings = sections["postings"].combine_chunks()
+    def __init__(self, fields: pa.Table, stride: int):
+        self._stride, self._items = stride, fields["item"].to_numpy()
+        postings, n_needed = fields["postings"].combine_chunks(), fields["n_needed"].to_numpy()
         entries = owners_of(postings.value_lengths().to_numpy())
-        terms, weights = (field.to_numpy() for field in postings.flatten().flatten())
-        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entries, weights)[entries])
+        terms, counts, weights = (column.to_numpy() for column in postings.flatten().flatten())
+        # Only a field with a single term can be a single word.
+        self._term_words = (1, TERM_WORDS) if (n_needed == 1).any() else (TERM_WORDS,)
+
+        # The least score comes from matching the cheapest places; a term's places share its weight.
+        owners, shares = entries.repeat(counts), (weights / counts).repeat(counts)
+        is_cheap = ranges(0, np.bincount(owners)) < n_needed[owners]
+        least = np.bincount(owners, shares[np.lexsort((shares, owners))] * is_cheap)
+        impacts = np.floor(_THRESHOLD * weights / least[entries]) + 1
+        self._full_scores = np.bincount(entries, impacts)
         self._index = InvertedIndex(terms.view(np.uint64), entries, impacts)
 
-    def _retrieve(self, words: Words) -> list[list[int]]:
-        """The text, the passage's first word in it, the item and the score of each hit."""
-        stride, vocabulary = self._rule.section_words, self._index.vocabulary
-        positions, terms = vocabulary.find(phrase_hashes(words.hashes, TERM_WORDS))
+    def _known_terms(self, words: Words, n_words: int) -> np.ndarray:
+        """The text, the place in it and the number of each indexed term of this many words."""
+        positions, terms = self._index.vocabulary.find(phrase_hashes(words.hashes, n_words))
         texts = np.searchsorted(words.offsets, positions, "right") - 1
-        whole = positions + TERM_WORDS <= words.offsets[texts + 1]
-        positions, terms, texts = positions[whole], terms[whole], texts[whole]
+        is_whole = positions + n_words <= words.offsets[texts + 1]
+        return np.array([texts, positions - words.offsets[texts], terms])[:, is_whole]
+
+    def hits(self, words: Words) -> Iterator[tuple[int, np.ndarray, int, float]]:
+        """The text, the passage, the item and the share of its field's full score, of each hit."""
+        texts, places, terms = np.hstack([self._known_terms(words, n) for n in self._term_words])
+        n_terms, strides = len(self._index.vocabulary), places // self._stride
 
         # A term belongs to the passage that starts in its stride and to the one before.
-        first_passages = offsets_of(words.counts // stride + 1)
-        strides = (positions - words.offsets[texts]) // stride
-        cells = (first_passages[texts] + strides) * len(vocabulary) + terms
-        cells = np.sort(np.append(cells, cells[strides > 0] - len(vocabulary)))
-        cells = cells[changes(cells)]
-        threshold = math.ceil(self._rule.min_score * _FULL_SCORE)
-        passages, sections, scores = self._index.search(
-            *np.divmod(cells, len(vocabulary)), threshold
-        ).T
-        texts = np.searchsorted(first_passages, passages, "right") - 1
-        starts = (passages - first_passages[texts]) * stride
-        return np.column_stack((texts, starts, self._item_of_section[sections], scores)).tolist()
-
-    def _overlaps(self, item: int, text: np.ndarray, start: int) -> tuple[float, float]:
-        """The matched shares of an item's question and answer, around the passage at `start`."""
-        own = self._words[self._word_offsets[item] : self._word_offsets[item + 1]]
-        near = text[max(start - len(own), 0) : start + 2 * self._rule.section_words + len(own)]
-        runs = np.isin(phrase_hashes(own, MATCH_WORDS), phrase_hashes(near, MATCH_WORDS))
-        matched = np.convolve(runs, np.ones(MATCH_WORDS)) > 0
-        parts = np.split(matched, [self._n_question[item]])
-        return tuple(part.mean() if len(part) else matched.mean() for part in parts)
+        first_passages = offsets_of(words.counts // self._stride + 1)
+        cells = (first_passages[texts] + strides) * n_terms + terms
+        cells = np.sort(np.append(cells, cells[strides > 0] - n_terms))
+        queries = np.divmod(cells[changes(cells)], n_terms)
+        for passage, field, score in self._index.search(*queries, _THRESHOLD).tolist():
+            text = np.searchsorted(first_passages, passage, "right") - 1
+            start = words.offsets[text] + (passage - first_passages[text]) * self._stride
+            own = words.hashes[start : min(start + 2 * self._stride, words.offsets[text + 1])]
+            yield text, own, self._items[field], score / self._full_scores[field]
+
+
+def _overlap(field: np.ndarray, passage: np.ndarray) -> float:
+    """The share of the words of a question or an answer that a passage matches."""
+    n_words = len(field) if len(field) < SHORT_WORDS else MATCH_WORDS
+    runs = np.isin(phrase_hashes(field, n_words), phrase_hashes(passage, n_words))
+    return np.count_nonzero(np.convolve(runs, np.ones(n_words))) / len(field)
+
+
+class _Shard:
+    """The index of some items, with what is needed to verify them. It lives in the tasks."""
+
+    def __init__(self, items: pa.Table, fields: pa.Table, rule: LeakRule):
+        self._rule = rule
+        self._ids, self._questions, self._answers = (
+            items[name].combine_chunks() for name in ("item_id", "question", "answer")
+        )
+        fields = fields.append_column("item", pc.index_in(fields["key"], items["key"]))
+        n_words = sum(own.value_lengths().to_numpy() for own in (self._questions, self._answers))
+        doublings = np.frexp((n_words - 1) // rule.stride_words)[1][fields["item"].to_numpy()]
+        self._retrievers = [
+            _Retriever(fields.filter(doublings == n), rule.stride_words << n)
+            for n in np.unique(doublings).tolist()
+        ]
+
+    def _verify(self, item: int, passage: np.ndarray) -> tuple[float, float] | None:
+        """The overlaps of an item's question and answer, if they make a leak."""
+        question, answer = (
+            own[item].values.to_numpy().view(np.uint64) for own in (self._questions, self._answers)
+        )
+        asked = _overlap(question, passage)
+        overlaps = asked, _overlap(answer, passage) if len(answer) else asked
+        return overlaps if self._rule.holds(*overlaps, len(question)) else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        """For each UTF-8 text, the list of items that it leaks, each with its best measures."""
+        """For each UTF-8 text, the items that it leaks, each with its best passage's measures."""
         words, best = Words.of(texts), {}
-        for text, start, item, score in self._retrieve(words):
-            own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            overlaps = self._overlaps(item, own, start)
-            if self._rule.holds(*overlaps):
-                measures = (min(score / _FULL_SCORE, 1.0), *overlaps)
-                best[text, item] = max(measures, best.get((text, item), measures))
+        for retriever in self._retrievers:
+            for text, passage, item, score in retriever.hits(words):
+                if overlaps := self._verify(item, passage):
+                    best[text, item] = max((score, *overlaps), best.get((text, item), ()))
         pairs = sorted(best)
         owners, items = np.array(pairs, np.int64).reshape(-1, 2).T
         measures = np.array([best[pair] for pair in pairs]).reshape(-1, len(_MEASURES)).T
-        found = structs(item_id=self.item_ids.take(items), **dict(zip(_MEASURES, measures)))
+        found = structs(item_id=self._ids.take(items), **dict(zip(_MEASURES, measures)))
         return lists(np.bincount(owners, minlength=len(texts)), found)
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Stored tables of the items and of their sections' postings, and how many shards they make."""
+    """Stored tables of the items and of their fields' postings, and how many shards they make."""
 
     items: DataFrame
-    sections: DataFrame
+    fields: DataFrame
     n_shards: int
     rule: LeakRule
 
@@ -198,9 +251,9 @@ class BenchmarkIndex:
         context = self.items.sparkSession.sparkContext
         for number in range(self.n_shards):
             in_shard = F.pmod(F.xxhash64("key"), F.lit(self.n_shards)) == number
-            items = self.items.drop("terms").where(in_shard).toArrow()
+            items = self.items.where(in_shard).toArrow()
             if len(items):
-                shard = _Shard(items, self.sections.where(in_shard).toArrow(), self.rule)
+                shard = _Shard(items, self.fields.where(in_shard).toArrow(), self.rule)
                 yield _search(context.broadcast(shard), text)
 
 
@@ -224,19 +277,16 @@ def index_benchmark(
 ) -> BenchmarkIndex:
     """Index test items, in shards of about `shard_words` words that share their term statistics.
 
-    Without an `answer_column`, an item is taken as a completion task whose last third is the
-    answer. An empty question or answer gets the overlap of the other. Items of fewer than five
-    words can't be told from ordinary text and are left out, as are null ones. Repeated rows count
-    once; the integer ids may be null or repeated.
+    Without an `answer_column`, an item of five or more words is taken as a completion task whose
+    last third is the answer. An empty question or answer gets the overlap of the other. Every item
+    that has a word is indexed, so one as ordinary as "the" is leaked by most texts. Repeated rows
+    count once, the integer ids may be null or repeated, and nothing leaks an empty benchmark.
     """
-    items = _items(benchmark, id_column, question_column, answer_column)
-    items, n_sections, n_terms = materialize_measuring(
-        items.withColumn("n_sections", F.ceil(F.size("terms") / rule.section_words)),
-        "sum(n_sections)",
-        "sum(size(terms))",
-    )
-    sections = materialize(_postings(items, max(n_sections, 1), max(n_terms, 1)))
-    return BenchmarkIndex(items, sections, math.ceil(n_terms / shard_words), rule)
+    items = materialize(_items(benchmark, id_column, question_column, answer_column))
+    fields = _fields(items, rule)
+    fields, n_fields, n_terms = materialize_measuring(fields, "count(1)", "sum(size(terms))")
+    fields = materialize(_with_postings(fields, max(n_fields, 1), max(n_terms, 1)))
+    return BenchmarkIndex(items, fields, math.ceil(n_terms / shard_words), rule)
 
 
 def _with_leaks(documents: DataFrame, index: BenchmarkIndex, text_column: str) -> DataFrame:
@@ -261,7 +311,8 @@ def find_leaks(
     """Add `leaks`: each leaked `item_id` with its `score`, `question_overlap` and `answer_overlap`.
 
     The list is ordered by item. Case and punctuation don't matter, and a null or empty text leaks
-    nothing. Rows are judged one by one, so repeated rows stay; a column `leaks` is replaced.
+    nothing. Rows are judged one by one, so repeated rows stay and an empty table stays empty. A
+    column `leaks` is replaced.
     """
     return unwrap(_with_leaks(documents, index, text_column), {"leaks": F.sort_array("leaks")})
 

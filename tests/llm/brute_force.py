@@ -1,5 +1,9 @@
 """Slow and plain statements of what the corpus operators compute."""
 
+import base64
+import hashlib
+import http.client
+import io
 import math
 import random
 import re
@@ -8,6 +12,7 @@ from itertools import combinations, groupby
 
 import numpy as np
 import xxhash
+import zstandard
 
 
 def ascii_words(text):
@@ -50,11 +55,6 @@ def cut_repeats(texts, min_length):
     return results
 
 
-def occurrences(texts, string):
-    pattern = re.compile(b"(?=" + re.escape(string) + b")")
-    return {(i, found.start()) for i, text in enumerate(texts) for found in pattern.finditer(text)}
-
-
 def is_maximal(texts, places, length):
     def beside(i, position):
         return texts[i][position] if 0 <= position < len(texts[i]) else (i, position)
@@ -69,7 +69,27 @@ def maximal_repeats(texts, min_length):
         for start in range(len(text)):
             for end in range(start + min_length, len(text) + 1):
                 places.setdefault(text[start:end], set()).add((i, start))
-    return {string: own for string, own in places.items() if is_maximal(texts, own, len(string))}
+    repeats = ((string, own) for string, own in places.items() if len(own) > 1)
+    return {string: own for string, own in repeats if is_maximal(texts, own, len(string))}
+
+
+def leaks(text, question, answer, min_overlap=0.6):
+    """Whether some passage of a text leaks an item; all three are lists of words."""
+
+    def overlap(field, passage):
+        n = len(field) if len(field) < 5 else 3
+        present = {tuple(passage[i : i + n]) for i in range(len(passage))}
+        starts = [i for i in range(len(field) - n + 1) if tuple(field[i : i + n]) in present]
+        return len({i + shift for i in starts for shift in range(n)}) / len(field)
+
+    stride = next(64 << n for n in range(20) if 64 << n >= len(question) + len(answer))
+    for start in range(0, len(text), stride):
+        passage = text[start : start + 2 * stride]
+        asked = overlap(question or answer, passage)
+        answered = overlap(answer or question, passage) >= min_overlap
+        if asked >= min_overlap and len(question) >= 3 or answered and asked >= min_overlap / 2:
+            return True
+    return False
 
 
 def nearest(vectors, query_ids, k):
@@ -196,3 +216,61 @@ def fitting_rule(url, rules):
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
     return host, path, *max(fitting, default=[None] * 4)[2:]
+
+
+def blocked_aliases(links, blocked):
+    """The nodes that links join to a blocked one, by union-find."""
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for a, b in links:
+        parents[root(a)] = root(b)
+    blocked_roots = set(map(root, blocked))
+    return {node for node in parents if root(node) in blocked_roots}
+
+
+def archived_pages(content):
+    """The address and payload of each page in a WARC stream, going by its stated lengths."""
+    stream, payloads, pages = io.BytesIO(content), {}, []
+    while version := stream.readline():
+        headers = http.client.parse_headers(stream)
+        block, own_id = stream.read(int(headers["Content-Length"])), headers["WARC-Record-ID"]
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+        assert own_id not in payloads
+        payloads[own_id] = block.partition(b"\r\n\r\n")[2]
+        if headers["WARC-Type"] != "warcinfo":
+            pages.append((headers, headers["WARC-Refers-To"] or own_id))
+    for headers, holder in pages:
+        sha1 = base64.b32encode(hashlib.sha1(payloads[holder]).digest()).decode()
+        assert headers["WARC-Payload-Digest"] == f"sha1:{sha1}"
+    return sorted((headers["WARC-Target-URI"], payloads[holder]) for headers, holder in pages)
+
+
+def quality_score(text, model):
+    """Each block of the text goes through a new compressor under each dictionary."""
+    data, dictionaries = (text or "").encode(), model.dictionaries
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        dictionaries.level, min_match=6, write_content_size=False, write_dict_id=False
+    )
+    n_blocks, saved = math.ceil(len(data) / 2048), 0
+    for i in range(n_blocks):
+        block = data[len(data) * i // n_blocks : len(data) * (i + 1) // n_blocks]
+        for sign, content in ((1, dictionaries.bad), (-1, dictionaries.good)):
+            dictionary = zstandard.ZstdCompressionDict(content)
+            packer = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+            saved += sign * len(packer.compress(block))
+    log_odds = model.prior + (model.slope * saved + model.intercept * len(data)) / (len(data) + 64)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def expected_severity(text, weight_of, thresholds, grades):
+    """Sums the chances of passing each threshold, given the text's words and five-letter stems."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    terms = Counter(words + [word[:5] for word in words if len(word) > 5])
+    score = sum(weight_of(term) * math.log(1 + n) for term, n in terms.items())
+    steps = zip(np.diff(grades), thresholds, strict=True)
+    return grades[0] + sum(step / (1 + math.exp(threshold - score)) for step, threshold in steps)

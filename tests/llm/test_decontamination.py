@@ -10,7 +10,15 @@ import pytest
 from plotveil.llm.decontamination import K1, B, LeakRule, drop_leaks, find_leaks, index_benchmark
 from plotveil.llm.frames import small_table
 from plotveil.llm.wand import InvertedIndex
-from tests.llm.support import documents, kept_their_columns, plan_of, prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.support import (
+    WORDS,
+    documents,
+    kept_their_columns,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 ITEMS = [prose(random.Random(seed), n) for seed, n in enumerate([8, 20, 40, 64, 65, 300, 30, 30])]
 
@@ -19,6 +27,12 @@ def benchmark(spark, pairs):
     return small_table(spark, pairs, "item_id long, text string")
 
 
+def exam_index(spark, items, rule=LeakRule()):
+    rows = [(number, *item) for number, item in enumerate(items)]
+    exam = small_table(spark, rows, "item_id long, q string, a string")
+    return index_benchmark(exam, rule, question_column="q", answer_column="a")
+
+
 def leaked_items(table, index):
     rows = sorted(find_leaks(table, index).select("doc_id", "leaks").collect())
     return [[leak.item_id for leak in row.leaks] for row in rows]
@@ -84,16 +98,50 @@ def test_the_score_is_bm25_as_a_share_of_the_items_own(spark):
         rarity = {term: math.log(1 + (3 - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
         return sum(rarity[t] * terms[0][t] * (K1 + 1) / (terms[0][t] + damping) for t in query)
 
-    index = index_benchmark(benchmark(spark, enumerate(items)))
-    (leak,) = find_leaks(documents(spark, ["a b c d"]), index).first().leaks
-    assert leak.score == pytest.approx(bm25(list(zip("abc", "bcd"))) / bm25(terms[0]), abs=1e-5)
-    assert (leak.item_id, leak.question_overlap, leak.answer_overlap) == (0, 4 / 6, 0)
+    index = exam_index(spark, [(item, None) for item in items])
+    (leak,) = find_leaks(documents(spark, ["a b c d e"]), index).first().leaks
+    assert leak.score == pytest.approx(bm25(list(zip("abcd", "bcde"))) / bm25(terms[0]), abs=1e-5)
+    assert (leak.item_id, leak.question_overlap, leak.answer_overlap) == (0, 5 / 8, 5 / 8)
+
+
+def test_short_items_are_leaked_whole_or_not_at_all(spark):
+    index = index_benchmark(benchmark(spark, enumerate(["Who wrote Finnegans Wake?", "Quark"])))
+    texts = ["Who wrote Finnegans Wake?", "Joyce wrote Finnegans Wake", "three quarks", "a quark"]
+    assert leaked_items(documents(spark, texts), index) == [[0], [], [], [1]]
+
+
+@pytest.mark.parametrize("min_overlap", [0.25, 0.6, 1])
+def test_retrieval_finds_all_that_the_rule_accepts_without_an_index(spark, min_overlap):
+    chance = random.Random(7)
+
+    def words(n):
+        """Stretches of three common words make some pairs weigh next to nothing."""
+        stretches = (chance.choices(chance.choice([WORDS, WORDS, "xyz"]), k=4) for _ in range(n))
+        return [word for stretch in stretches for word in stretch][:n]
+
+    def damaged(field):
+        share, end = chance.choice([0, 0.1, 0.25]), chance.randint(0, 2 * len(field))
+        return [word if chance.random() >= share else "other" for word in field[:end]]
+
+    sizes = [(q, a) for q in (0, 1, 2, 3, 4, 5, 14, 65, 200) for a in (0, 1, 4, 5, 50, 100)]
+    items = [(words(q), words(a)) for q, a in sizes[1:]]
+    texts = [question for question, _ in items] + [
+        words(chance.randrange(99)) + damaged(q) + words(chance.choice([0, 70])) + damaged(a)
+        for q, a in items * 2
+    ]
+    rule = LeakRule(min_overlap)
+    index = exam_index(spark, [(" ".join(q), " ".join(a)) for q, a in items], rule)
+    found = leaked_items(documents(spark, map(" ".join, texts)), index)
+    assert found == [
+        [n for n, item in enumerate(items) if brute_force.leaks(text, *item, min_overlap)]
+        for text in texts
+    ]
+    assert all(n in found[n] for n, (question, _) in enumerate(items) if len(question) > 2)
 
 
 def test_an_answer_alone_is_no_leak(spark):
     question, answer = ITEMS[6], ITEMS[7]
-    items = small_table(spark, [(1, question, answer)], "item_id long, q string, a string")
-    index = index_benchmark(items, question_column="q", answer_column="a")
+    index = exam_index(spark, [(question, answer)])
     ending = " ".join(question.split()[-12:])
     texts = [f"{question} is {answer}", question, answer, f"{ending} {answer}", ending]
     rows = sorted(find_leaks(documents(spark, texts), index).collect())
@@ -114,13 +162,13 @@ def test_odd_rows_and_items(spark):
     index = index_benchmark(benchmark(spark, items))
     pairs = [(1, None), (2, ""), (3, "too short"), (4, ITEMS[1]), (4, ITEMS[1]), (5, ITEMS[2])]
     table = with_clashing_columns(documents(spark, pairs), "leaks")
-    assert leaked_items(table, index) == [[], [], [], [1], [1], [None]]
+    assert leaked_items(table, index) == [[], [], [5], [1], [1], [None]]
     assert kept_their_columns(find_leaks(table, index).collect())
-    assert drop_leaks(table, index).collect() == table.collect()[:3]
+    assert drop_leaks(table, index).collect() == table.collect()[:2]
 
 
 def test_empty_tables(spark, index):
     assert find_leaks(documents(spark, []), index).count() == 0
     assert leaked_items(documents(spark, ITEMS[:1]), index_benchmark(benchmark(spark, []))) == [[]]
     with pytest.raises(ValueError):
-        LeakRule(min_score=0)
+        LeakRule(min_overlap=0)
