@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plotveil.operators.joins import union_all
-from plotveil.storage import materialize
+from plotveil.storage import materialize, materialize_apart, materialize_measuring
 
 IDENTITY = ["id", "version"]
 NULL_ID = 2**63 - 1
@@ -57,6 +57,18 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_measuring(rows: DataFrame, *aggregates: str) -> tuple:
+    """`materialize_measuring`, freeing the shuffle files as `settle` does."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize_measuring(rows, *aggregates)
+
+
+def settle_apart(rows: DataFrame, by: str) -> dict[str, DataFrame]:
+    """`materialize_apart`, freeing the shuffle files as `settle` does."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize_apart(rows, by)
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

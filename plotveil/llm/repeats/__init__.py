@@ -1,6 +1,6 @@
 """Finds and removes long repeated byte strings with sharded enhanced suffix arrays.
 
 `fragments` cuts texts so that equal strings meet in one shard, `candidates` selects the fragments
-that can hold a repeat, `suffix_array` and `shards` find the maximal repeats among them, and
-`groups` and `removal` have the operators.
+that can hold a repeat, and `suffix_array` finds maximal repeats. `shards` does so among the
+fragments, for `removal`. `groups` follows each repeat to its full length.
 """

@@ -23,8 +23,8 @@ from plotveil.llm.arrays import (
 )
 from plotveil.llm.frames import IDENTITY, identity, settle, utf8
 from plotveil.llm.repeats.fragments import cut_fragments
-from plotveil.operators.joins import flag_matching
-from plotveil.storage import materialize, materialize_measuring, release
+from plotveil.operators.joins import flag_matching, lookup
+from plotveil.storage import materialize_measuring
 
 _FRAGMENTS_AT_ONCE = 1 << 13
 _HARMLESS_COPIES = 8
@@ -34,16 +34,16 @@ _HARMLESS_COPIES = 8
 class RepeatSearch:
     """Repeats are at least `min_length` bytes long.
 
-    A shard holds at most `shard_fragments` fragments, and an anchor with more is *crowded*. That
-    bounds the memory of a task and has no effect on what is removed.
+    A shard holds about `shard_fragments` fragments, and an anchor with more is *crowded*. That
+    bounds the memory of a task and has no effect on any result.
     """
 
     min_length: int = 100
     shard_fragments: int = 4096
 
     def __post_init__(self):
-        if min(self.min_length, self.shard_fragments) < 1:
-            raise ValueError(f"sizes must be positive: {self}")
+        if self.min_length < 1 or self.shard_fragments < 2:
+            raise ValueError(f"a repeat needs a byte, and a shard two fragments: {self}")
 
 
 def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -126,13 +126,26 @@ def _fragments_at(places: DataFrame, texts: DataFrame, min_length: int) -> DataF
     )
 
 
-def candidate_fragments(
-    texts: DataFrame, search: RepeatSearch
-) -> tuple[DataFrame, DataFrame | None]:
-    """The fragments whose anchor repeats: those fit for shards, and those of crowded anchors.
+def split_crowded(places: DataFrame, search: RepeatSearch) -> tuple[DataFrame, bool]:
+    """Deal the fragments of each `crowded` anchor among as many new anchors as it has shards.
 
-    `texts` comes from `identified_texts`. A fragment has `anchor`, `id`, `version`, `start` and
-    `bytes`. The second table is None if no anchor is crowded.
+    Also returns whether there is such an anchor.
+    """
+    n_shards = F.ceil(F.count("*") / search.shard_fragments).alias("n_shards")
+    crowded = places.groupBy("anchor").agg(n_shards).where("n_shards > 1")
+    crowded, n_crowded = materialize_measuring(crowded, "count(1)")
+    shard = F.pmod(F.xxhash64("version", "start"), F.col("n_shards"))
+    anchor = F.when(shard.isNull(), F.col("anchor")).otherwise(F.xxhash64("anchor", shard))
+    dealt = lookup(places, crowded, "anchor", "left")
+    dealt = dealt.withColumns({"anchor": anchor, "crowded": F.isnotnull("n_shards")})
+    return dealt.drop("n_shards"), n_crowded > 0
+
+
+def candidate_fragments(texts: DataFrame, search: RepeatSearch) -> tuple[DataFrame, bool]:
+    """The fragments whose anchor repeats, after `split_crowded`.
+
+    `texts` comes from `identified_texts`. A fragment has `anchor`, `crowded`, `id`, `version`,
+    `start` and `bytes`.
     """
     min_length, together = search.min_length, Window.partitionBy("anchor", "lane")
     places = settle(
@@ -141,12 +154,5 @@ def candidate_fragments(
         .where("repeated OR n > 1")
         .select("anchor", "version", "start", "n_windows")
     )
-    crowded = places.groupBy("anchor").count().where(F.col("count") > search.shard_fragments)
-    crowded, n_crowded = materialize_measuring(crowded, "count(1)")
-    flagged = flag_matching(places, crowded, "anchor", "crowded", are_distinct=True)
-    fragments = _fragments_at(flagged, texts, min_length)
-    if not n_crowded:
-        return fragments.drop("crowded"), None
-    fragments = settle(fragments)
-    release(places)
-    return fragments.where("NOT crowded").drop("crowded"), materialize(fragments.where("crowded"))
+    places, any_crowded = split_crowded(places, search)
+    return _fragments_at(places, texts, min_length), any_crowded

@@ -1,8 +1,11 @@
 """Cuts texts into fragments such that equal windows always lie in fragments of the same anchor.
 
 A *window* is any `min_length` bytes of a text, and its *anchor* is the smallest hash among its
-substrings of up to 32 bytes (a minimizer; Roberts et al., 2004). A *fragment* is a run of
-neighbouring windows with the same anchor. Every window lies in exactly one fragment.
+substrings of some length (a minimizer; Roberts et al., 2004). A *fragment* is a run of neighbouring
+windows with the same anchor. Every window lies in exactly one fragment.
+
+At level 0 the substrings have up to 32 bytes. They grow with the level until they are the whole
+window, so that ever fewer different windows share an anchor.
 """
 
 from typing import NamedTuple
@@ -31,15 +34,21 @@ class Fragments(NamedTuple):
     repeats_anchor: np.ndarray
 
 
-def _anchors(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_bytes(min_length: int, level: int) -> int:
+    shortest = min(_MAX_ANCHOR_BYTES, max(min_length // 2, 1))
+    return min_length - (min_length - shortest) // 4**level
+
+
+def _anchors(data: np.ndarray, min_length: int, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window, and the windows that end with their anchor.
 
-    Hashes and then minima are built by doubling their reach.
+    Hashes and then minima are built by doubling their reach. Each level has its own hash.
     """
     hashes, reach = data.astype(np.uint64), 1
-    while 2 * reach <= min(_MAX_ANCHOR_BYTES, min_length // 2):
-        hashes = hashes[:-reach] * np.uint64(pow(_MULTIPLIER, reach, 2**64)) + hashes[reach:]
-        reach *= 2
+    while step := min(reach, _anchor_bytes(min_length, level) - reach):
+        factor = np.uint64(pow(_MULTIPLIER + 8 * level, reach, 2**64))
+        hashes = hashes[:-step] * factor + hashes[step:]
+        reach += step
     minima = hashes = scramble(hashes)
     n_hashes, covered = min_length - reach + 1, 1
     while covered < n_hashes:
@@ -49,14 +58,16 @@ def _anchors(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]
     return minima, np.flatnonzero(minima == hashes[n_hashes - 1 :])
 
 
-def cut_fragments(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Fragments:
+def cut_fragments(
+    data: np.ndarray, offsets: np.ndarray, min_length: int, level: int = 0
+) -> Fragments:
     """The fragments of concatenated texts, in order. No window reaches across two texts."""
     n_positions = max(len(data) - min_length + 1, 0)
     none = np.zeros(0, np.int64)
     blocks = [(none, none, none)]
     for first in range(0, n_positions, _WINDOWS_AT_ONCE):
         block = data[first : first + _WINDOWS_AT_ONCE + min_length - 1]
-        anchors, arrivals = _anchors(block, min_length)
+        anchors, arrivals = _anchors(block, min_length, level)
         is_new = changes(anchors)
         inside = slice(*np.searchsorted(offsets, [first, first + len(anchors)]))
         is_new[offsets[inside] - first] = True

@@ -1,127 +1,166 @@
-"""Lists the maximal repeats of a corpus with all their occurrences.
+"""Lists all maximal repeats of a corpus, each with all its occurrences.
 
-A shard sees a repeat only as far as its fragments reach. So the pieces of a long repeat are joined
-here, and each group is then extended on both sides for as long as all its occurrences agree. Odd
-rows are treated as in `removal`.
+A maximal repeat starts with a window whose occurrences differ in the byte to their left. The
+suffixes at such a window form a *branch* of the corpus's interval tree, and the tree is built from
+there downwards, a stretch of bytes per pass. The distinct stretches of a branch are sorted and
+stack-scanned, which gives the repeats that end within them. Suffixes that still tie, and still
+differ to their left, are a branch of the next pass.
+
+Equal stretches are merged before they are gathered. Where a branch has too many different ones,
+each is cut just after it departs from a pivot among them, as in a quicksort. That leaves a bounded
+number, and the rest is told apart in smaller branches. Odd rows are treated as in `removal`.
 """
 
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.llm.arrays import structs
-from plotveil.llm.frames import IDENTITY, NULL_ID, settle
+from plotveil.functions.ids import content_key
+from plotveil.llm.arrays import changes, unpack_bytes
+from plotveil.llm.frames import IDENTITY, NULL_ID, settle, settle_apart
 from plotveil.llm.repeats.candidates import RepeatSearch, candidate_fragments, identified_texts
-from plotveil.llm.repeats.shards import (
-    PLACE,
-    PLACE_FIELDS,
-    Occurrences,
-    distinct_fragments,
-    repeated_windows,
-    scan_shards,
-)
-from plotveil.operators.joins import lookup, union_all
-from plotveil.storage import materialize_measuring, materialize_outcome
-
-_CONTEXT_GROWTH = 32
-
-
-def _all_occurrences(found: Occurrences) -> dict:
-    first = structs(**found.locate(found.first_position))
-    return {**found.locate(found.position), "length": found.length, "first": first}
-
-
-def _pieces(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The place and `length` of each occurrence within fragments, and its group's `first` place."""
-    fragments, crowded = candidate_fragments(texts, search)
-    fields = f"{PLACE_FIELDS}, length long, first struct<{PLACE_FIELDS}>"
-    found = scan_shards(fragments, search, _all_occurrences, fields)
-    if crowded is None:
-        return found
-    windows = repeated_windows(distinct_fragments(crowded), search.min_length)
-    members = F.collect_list(F.struct("offset", "first")).alias("members")
-    copies = lookup(crowded.distinct(), windows.groupBy("bytes").agg(members), "bytes")
-    start = F.col("start") + F.col("offset")
-    copies = copies.select(*PLACE, F.inline("members"))
-    return found.union(copies.select(*IDENTITY, start, F.lit(search.min_length), "first"))
-
-
-def _chained(pieces: DataFrame) -> DataFrame:
-    """Join the groups that continue each other in all their occurrences."""
-    group = ["first", "length"]
-    pieces = settle(pieces.withColumn("shift", F.col("start") - F.col("first.start")))
-    # Groups have the same shape if their occurrences lie alike relative to their first ones.
-    shapes = pieces.groupBy(group).agg(F.bit_xor(F.xxhash64("version", "shift")).alias("shape"))
-    chain = [*IDENTITY, "shape", "shift"]
-    in_order = Window.partitionBy(chain).orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        lookup(pieces, shapes, group)
-        .withColumn("end", F.col("start") + F.col("length"))
-        .withColumn("opens", F.col("start") > reach)
-        .withColumn("link", F.count_if("opens").over(in_order))
-        .groupBy(*chain, "link")
-        .agg(
-            F.min("first").alias("first"),
-            F.min("start").alias("start"),
-            (F.max("end") - F.min("start")).alias("length"),
-        )
-    )
+from plotveil.llm.repeats.shards import PLACE, PLACE_FIELDS, whole_groups
+from plotveil.llm.repeats.suffix_array import DIVERSE, Intervals, maximal_intervals, sort_suffixes
+from plotveil.operators.joins import keep_matching, lookup, union_all
+from plotveil.storage import materialize_measuring, materialize_outcome, release
 
+_SHORTEST_STRETCH = 1 << 8
+_LONGEST_STRETCH = 1 << 16
+_STRETCH_GROWTH = 8
 
-def _group_id() -> Column:
-    return F.md5(F.to_json(F.struct("first", "length", "shape")))
 
+def _byte_before(data: str, offset: str) -> Column:
+    byte = F.conv(F.hex(F.substring(data, offset, 1)), 16, 10).cast("int")
+    return F.when(F.col(offset) > 0, byte).otherwise(DIVERSE).alias("left")
 
-def _contexts(occurrences: DataFrame, texts: DataFrame, n_bytes: int) -> DataFrame:
-    """The `group_id` of each occurrence, and the bytes `before` (nearest first) and `after` it."""
 
-    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            text, (groups, starts, ends) = row["text"].as_py(), row["own"].values.flatten()
-            before = [text[max(start - n_bytes, 0) : start][::-1] for start in starts.to_pylist()]
-            after = [text[end : end + n_bytes] for end in ends.to_pylist()]
-            yield pa.record_batch({"group_id": groups, "before": before, "after": after})
+def _common_left() -> Column:
+    return F.when(F.min("left") == F.max("left"), F.min("left")).otherwise(DIVERSE).alias("left")
 
-    own = F.collect_list(F.struct("group_id", "start", F.expr("start + length AS end")))
-    listed = texts.join(occurrences.groupBy(IDENTITY).agg(own.alias("own")), IDENTITY)
-    return listed.mapInArrow(look_around, "group_id string, before binary, after binary")
 
+def _first_branches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The place of each suffix whose window may start a maximal repeat, with its `branch`."""
+    fragments, _ = candidate_fragments(texts, search)
+    fragments = fragments.select(*PLACE, "bytes", content_key("bytes").alias("kind"))
+    fragments = settle(fragments.distinct())
+    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - search.min_length))
+    window = F.xxhash64(F.substring("bytes", F.col("offset") + 1, search.min_length))
+    windows = (
+        fragments.groupBy("kind", "bytes")
+        .count()
+        .withColumn("offset", offsets)
+        .select("kind", "count", "offset", window.alias("window"), _byte_before("bytes", "offset"))
+    )
+    diverse = windows.groupBy("window").agg(F.sum("count").alias("n"), _common_left())
+    starts = keep_matching(windows, diverse.where(f"n > 1 AND left = {DIVERSE}"), "window", True)
+    starts = starts.groupBy("kind").agg(F.collect_list(F.struct("offset", "window")).alias("own"))
+    suffixes = lookup(fragments.drop("bytes"), starts, "kind").select(*PLACE, F.inline("own"))
+    start, branch = F.expr("start + offset AS start"), content_key("window").alias("branch")
+    return suffixes.select(*IDENTITY, start, branch, F.lit(0).alias("depth"))
+
+
+def _with_stretches(suffixes: DataFrame, texts: DataFrame, n_bytes: int) -> DataFrame:
+    """Add the byte to the `left`, the next `stretch`, and the bytes that the text has `ahead`."""
+    own = F.collect_list(F.struct("start", "branch", "depth")).alias("own")
+    listed = texts.join(suffixes.groupBy(IDENTITY).agg(own), IDENTITY)
+    return listed.select(*IDENTITY, "text", F.inline("own")).select(
+        *PLACE,
+        "branch",
+        "depth",
+        _byte_before("text", "start"),
+        F.expr(f"substring(text, start + depth + 1, {n_bytes}) AS stretch"),
+        F.expr("length(text) - start - depth AS ahead"),
+    )
 
-def _agreement(side: str) -> Column:
-    """How many leading bytes all values of a group share: as many as its extremes do."""
 
-    @F.arrow_udf("long")
-    def shared(lowest: pa.Array, highest: pa.Array) -> pa.Array:
-        pairs = zip(lowest.to_pylist(), highest.to_pylist(), strict=True)
-        return pa.array([len(os.path.commonprefix(pair)) for pair in pairs], "int64")
+def _with_crowded_branches_cut(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
+    @F.arrow_udf("binary")
+    def cut(stretches: pa.Array, pivots: pa.Array) -> pa.Array:
+        def up_to_departure(stretch: bytes, pivot: bytes | None) -> bytes:
+            if pivot is None:
+                return stretch
+            return stretch[: len(os.path.commonprefix([stretch, pivot])) + 1]
+
+        return pa.array(map(up_to_departure, stretches.to_pylist(), pivots.to_pylist()), "binary")
+
+    pivot = F.min_by(F.substring("stretch", 1, _SHORTEST_STRETCH), F.xxhash64("stretch"))
+    weight = F.sum(F.ceil(F.length("stretch") / _SHORTEST_STRETCH)).alias("weight")
+    branches = suffixes.select("branch", "stretch").distinct().groupBy("branch")
+    crowded = branches.agg(pivot.alias("pivot"), weight).where(f"weight > {search.shard_fragments}")
+    crowded, n_crowded = materialize_measuring(crowded.drop("weight"), "count(1)")
+    if not n_crowded:
+        return suffixes
+    suffixes = lookup(suffixes, crowded, "branch", "left")
+    return suffixes.withColumn("stretch", cut("stretch", "pivot")).drop("pivot")
+
+
+def _scan(stretches: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
+    """For each `kind` of stretch, the repeats that it is part of, and the branch that it opens."""
+    data, offsets = unpack_bytes(stretches["stretch"])
+    branches = np.cumsum(changes(stretches["branch"].to_numpy(False)))
+    order, lcp = sort_suffixes(data, offsets[:-1], offsets[1:], branches)
+    ordered = stretches.drop_columns("stretch").take(order)
+    depths, left, n, goes_on = (
+        ordered[name].to_numpy(False) for name in ("depth", "left", "n", "goes_on")
+    )
+    lengths, lcp = depths + np.diff(offsets)[order], np.where(lcp < 0, -1, depths + lcp)
+
+    # A stretch with copies is an interval in itself, unless a wider one spans all of it.
+    is_own = (lengths > np.maximum(lcp, np.append(lcp[1:], -1))) & (n > 1) & (left == DIVERSE)
+    leaves = np.flatnonzero(is_own & (goes_on | (lengths >= min_length)))
+    inner = maximal_intervals(lcp, left, min_length)
+    intervals = Intervals(*map(np.append, (leaves, leaves + 1, lengths[leaves]), inner))
+    is_open = np.append(goes_on[leaves], np.zeros(len(inner.first), bool))
+
+    in_corpus = np.lexsort([column.to_numpy() for column in reversed(ordered["first"].flatten())])
+    earliest = intervals.lowest(np.argsort(in_corpus))
+    for ranks, own in intervals.members():
+        yield pa.record_batch(
+            {
+                "kind": ordered["kind"].take(ranks),
+                "finding": np.where(is_open[own], "branch", "repeat"),
+                "length": intervals.length[own],
+                "first": ordered["first"].take(earliest[own]),
+            }
+        )
 
-    return shared(F.min(side), F.max(side)).alias(side)
 
+def _findings(suffixes: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Each suffix once for each repeat that it starts, and once if it is in a further branch."""
 
-def _extended(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """Extend each group until it is maximal. Each pass looks further, for fewer groups."""
-    finished, n_bytes, n_open = [], 1, 1
-    while n_open:
-        n_bytes *= _CONTEXT_GROWTH
-        occurrences = occurrences.withColumn("group_id", _group_id())
-        contexts = _contexts(occurrences, texts, n_bytes)
-        growth = contexts.groupBy("group_id").agg(_agreement("before"), _agreement("after"))
-        grown = lookup(occurrences, growth, "group_id").select(
-            *IDENTITY,
-            "shape",
-            F.col("first").withField("start", F.expr("first.start - before")).alias("first"),
-            F.expr("start - before AS start"),
-            F.expr("before + length + after AS length"),
-            F.expr(f"{n_bytes} IN (before, after) AS is_open"),
-        )
-        grown, n_open = materialize_measuring(grown, "count_if(is_open)")
-        finished.append(grown.where("NOT is_open"))
-        occurrences = grown.where("is_open")
-    return union_all(finished).distinct()
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretches in whole_groups(batches, "branch", search.shard_fragments):
+            yield from _scan(stretches, search.min_length)
+
+    suffixes = _with_crowded_branches_cut(suffixes, search)
+    kind, start = content_key(F.struct("branch", "stretch")), F.col("start").cast("long")
+    suffixes = suffixes.withColumns({"kind": kind, "start": start})
+    stretches = suffixes.groupBy("kind", "branch", "depth", "stretch").agg(
+        F.count("*").alias("n"),
+        F.min(F.struct(*PLACE)).alias("first"),
+        F.expr("any(ahead > length(stretch)) AS goes_on"),
+        _common_left(),
+    )
+    fields = f"kind binary, finding string, length long, first struct<{PLACE_FIELDS}>"
+    found = stretches.repartition("branch").sortWithinPartitions("branch").mapInArrow(scan, fields)
+    return suffixes.select(*PLACE, "kind").join(found, "kind")
+
+
+def _occurrences(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    suffixes, repeats, n_bytes = settle(_first_branches(texts, search)), [], _SHORTEST_STRETCH
+    texts = settle(keep_matching(texts, suffixes, IDENTITY).distinct())
+    while not repeats or not suffixes.isEmpty():
+        stretched = settle(_with_stretches(suffixes, texts, n_bytes))
+        found = settle_apart(_findings(stretched, search), "finding")
+        release(stretched)
+        repeats.append(found["repeat"])
+        suffixes = found["branch"].selectExpr(*PLACE, "kind AS branch", "length AS depth")
+        n_bytes = min(n_bytes * _STRETCH_GROWTH, _LONGEST_STRETCH)
+    return union_all(repeats).drop("kind", "finding")
 
 
 def repeat_groups(
@@ -133,16 +172,13 @@ def repeat_groups(
 ) -> DataFrame:
     """One row per occurrence of a repeat: `group_id`, `length`, the id, `start` and `is_first`.
 
-    No group can be extended by a byte, and every repeated window lies in one. Maximal repeats that
-    only combine more frequent ones are left out, and within a long periodic stretch a group has
-    only some of its overlapping occurrences. Both would take a quadratic number of rows.
+    A repeat is a string that occurs twice or more, overlapping or not, and that no byte extends on
+    either side in all its places. None is left out, so a run of n periods gives about n repeats
+    with n² / 2 rows. Removing repeats doesn't list them, and has no such cost.
     """
     texts = identified_texts(documents, id_column, text_column)
-    occurrences = materialize_outcome(
-        documents.sparkSession, lambda: _extended(settle(_chained(_pieces(texts, search))), texts)
-    )
-    return occurrences.select(
-        _group_id().alias("group_id"),
+    return materialize_outcome(texts.sparkSession, lambda: _occurrences(texts, search)).select(
+        F.md5(F.to_json(F.struct("first", "length"))).alias("group_id"),
         "length",
         F.nullif("id", F.lit(NULL_ID)).alias(id_column),
         "start",

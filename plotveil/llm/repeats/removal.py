@@ -20,50 +20,25 @@ from plotveil.llm.arrays import (
     text_portions,
     unpack_bytes,
 )
-from plotveil.llm.frames import IDENTITY, identity, settle, unwrap, wrap
-from plotveil.llm.repeats.candidates import RepeatSearch, candidate_fragments, identified_texts
-from plotveil.llm.repeats.fragments import MAX_WINDOWS
-from plotveil.llm.repeats.shards import (
-    PLACE,
-    PLACE_FIELDS,
-    Occurrences,
-    distinct_fragments,
-    repeated_windows,
-    scan_shards,
+from plotveil.llm.frames import IDENTITY, identity, settle, settle_apart, unwrap, wrap
+from plotveil.llm.repeats.candidates import (
+    RepeatSearch,
+    candidate_fragments,
+    identified_texts,
+    split_crowded,
 )
-from plotveil.operators.joins import lookup
-
-
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join spans that overlap or touch. Returns the span that opens each run, and the run's end."""
-    order = np.argsort(starts)
-    reach = np.maximum.accumulate(ends[order])
-    opens = np.ones(len(order), bool)
-    opens[1:] = starts[order[1:]] > reach[:-1]
-    return order[opens], reach[np.roll(opens, -1)]
-
-
-def _later_occurrences(found: Occurrences) -> dict:
-    """The occurrences that are not the first of their group, merged within each fragment."""
-    later = found.position != found.first_position
-    positions, lengths = found.position[later], found.length[later]
-    starts = positions + positions // MAX_WINDOWS * lengths.max(initial=0)
-    opening, ends = _merged(starts, starts + lengths)
-    return {**found.locate(positions[opening]), "length": ends - starts[opening]}
+from plotveil.llm.repeats.shards import LATER, UNDECIDED, merged_spans, scan_shards
+from plotveil.operators.joins import union_all
 
 
 def _spans_to_remove(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """For each document that has any, the `spans` of the occurrences that are not the first."""
-    fragments, crowded = candidate_fragments(texts, search)
-    fields = f"{PLACE_FIELDS}, length long"
-    spans = scan_shards(fragments, search, _later_occurrences, fields, nested=False)
-    if crowded is not None:
-        # A later copy of a fragment goes whole, so only the first copy is taken window by window.
-        distinct = distinct_fragments(crowded)
-        copies = lookup(crowded, distinct, "bytes").where(F.struct(*PLACE) != F.col("first"))
-        windows = repeated_windows(distinct, search.min_length).where("own != first")
-        whole = copies.select(*PLACE, F.length("bytes").alias("length"))
-        spans = spans.union(settle(whole.union(windows.select("own.*", F.lit(search.min_length)))))
+    (fragments, any_crowded), spans = candidate_fragments(texts, search), []
+    while any_crowded:
+        found = settle_apart(scan_shards(fragments, search, level=len(spans)), "finding")
+        spans.append(found[LATER])
+        fragments, any_crowded = split_crowded(found[UNDECIDED].drop("finding", "length"), search)
+    spans = union_all([*spans, scan_shards(fragments, search, level=len(spans))])
     listed = F.collect_list(F.struct("start", "length")).alias("spans")
     return settle(spans.repartition(*IDENTITY).groupBy(IDENTITY).agg(listed))
 
@@ -75,7 +50,7 @@ def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
     # Adding the text's number keeps the spans of neighbouring texts from touching.
     starts = starts + offsets[owners] + owners
-    opening, ends = _merged(starts, starts + lengths)
+    opening, ends = merged_spans(starts, starts + lengths)
     owners = owners[opening]
     starts, ends = starts[opening] - owners, ends - owners
     for _ in range(3 if whole_characters else 0):

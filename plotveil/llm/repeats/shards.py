@@ -1,23 +1,32 @@
-"""The repeat groups among candidate fragments.
+"""Finds the later occurrences of the maximal repeats among candidate fragments.
 
 Fragments are shuffled by anchor, and a *shard* is a bounded number of whole anchors. Its distinct
 fragments get one suffix array, whose maximal repeats are then expanded to all copies.
 
-A crowded anchor is never gathered. Spark groups its fragments and then their windows, which splits
-it as finely as they differ. Its groups are single windows.
+A crowded anchor is spread over several shards, each of which is scanned like any other. A window
+that comes first in its shard is then still *undecided*. Such windows are cut into fragments of the
+next level, and scanned again. So each level leaves one copy of a passage per shard, and its longer
+anchors part the windows that had only the passage's edge in common.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from plotveil.llm.arrays import changes, offsets_of, owners_of, portions, ranges, runs, unpack_bytes
+from pyspark.sql import DataFrame
+
+from plotveil.llm.arrays import (
+    changes,
+    offsets_of,
+    owners_of,
+    pack_bytes,
+    portions,
+    ranges,
+    runs,
+    unpack_bytes,
+)
 from plotveil.llm.repeats.candidates import RepeatSearch
-from plotveil.llm.repeats.fragments import MAX_WINDOWS
+from plotveil.llm.repeats.fragments import MAX_WINDOWS, cut_fragments
 from plotveil.llm.repeats.suffix_array import (
     DIVERSE,
     Intervals,
@@ -25,124 +34,129 @@ from plotveil.llm.repeats.suffix_array import (
     promising_buckets,
     sort_suffixes,
 )
-from plotveil.operators.joins import lookup
 
 PLACE = ["id", "version", "start"]
 PLACE_FIELDS = "id long, version long, start long"
+LATER, UNDECIDED = "later", "undecided"
 
 
-class Occurrences(NamedTuple):
-    """Occurrences of repeats in a shard, each with the earliest one of its group.
-
-    A position is `MAX_WINDOWS` times a row of `places`, plus an offset into that fragment. The
-    rows are in corpus order, and so are the positions.
-    """
-
-    places: pa.RecordBatch
-    position: np.ndarray
-    first_position: np.ndarray
-    length: np.ndarray
-
-    def locate(self, positions: np.ndarray) -> dict[str, pa.Array]:
-        """The columns of `PLACE` for some positions."""
-        rows, offsets = np.divmod(positions, MAX_WINDOWS)
-        found = self.places.take(rows)
-        starts = pa.array(found["start"].to_numpy() + offsets)
-        return {"id": found["id"], "version": found["version"], "start": starts}
-
-
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches sorted by anchor, so that no anchor is split."""
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches sorted by `key` into about `size` rows each, so that no key is split."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
-        starts, sizes = runs(changes(batch["anchor"].to_numpy()))
+        starts, sizes = runs(changes(batch[key].to_numpy(False)))
         for part in portions(sizes[:-1], size):
             yield batch[starts[part.start] : starts[part.stop]]
         rest = [batch[starts[-1] :]]
     yield from rest
 
 
-def _occurrences(shard: pa.RecordBatch, min_length: int, nested: bool) -> Iterator[Occurrences]:
-    ids, versions, starts = (shard[name].to_numpy() for name in PLACE)
-    rows = np.lexsort((starts, versions, ids))
-    rows = rows[changes(ids[rows], versions[rows], starts[rows])]
-    distinct = shard["bytes"].dictionary_encode()
-    kinds = distinct.indices.to_numpy()[rows]
-    copies, n_copies = np.argsort(kinds, kind="stable"), np.bincount(kinds)
-    first_copies = offsets_of(n_copies)[:-1]
-
-    data, offsets = unpack_bytes(distinct.dictionary)
-    sizes = np.diff(offsets)
-    kind, offset = owners_of(sizes - min_length + 1), ranges(0, sizes - min_length + 1)
-    suffixes = offsets[kind] + offset
-    left = np.where(offset > 0, data[suffixes - 1].astype(np.int16), DIVERSE)
-    chosen, buckets = promising_buckets(data, suffixes, left, min_length)
-    order, lcp = sort_suffixes(data, suffixes[chosen], offsets[kind[chosen] + 1], buckets)
-    kind, offset, left = (column[chosen[order]] for column in (kind, offset, left))
-
-    # A fragment with copies is a repeat in itself, unless an interval already spans all of it.
-    shared = np.maximum(lcp, np.append(lcp[1:], -1))
-    leaves = np.flatnonzero((offset == 0) & (n_copies[kind] > 1) & (sizes[kind] > shared))
-    whole = leaves, leaves + 1, sizes[kind[leaves]]
-    intervals = Intervals(*map(np.append, whole, maximal_intervals(lcp, left, min_length)))
-
-    places = shard.select(PLACE).take(rows)
-    in_first_copy = MAX_WINDOWS * copies[first_copies[kind]] + offset
-    earliest = intervals.lowest(in_first_copy)
-    members = intervals.members(n_copies[kind]) if nested else [intervals.children(earliest)]
-    for ranks, groups in members:
-        own, length = kind[ranks], intervals.length[groups]
-        n = np.where(nested | (length == sizes[own]), n_copies[own], 1)
-        positions = MAX_WINDOWS * copies[ranges(first_copies[own], n)] + offset[ranks].repeat(n)
-        firsts = in_first_copy[earliest[groups]]
-        yield Occurrences(places, positions, firsts.repeat(n), length.repeat(n))
-
-
-def scan_shards(
-    fragments: DataFrame,
-    search: RepeatSearch,
-    report: Callable[[Occurrences], dict],
-    fields: str,
-    nested: bool = True,
-) -> DataFrame:
-    """The columns that `report` makes of every occurrence of every maximal repeat.
-
-    Without `nested`, occurrences are not listed inside a longer one that isn't its group's first.
-    In periodic texts and families of near copies, those are a hundred times as many as the rest.
-    """
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join spans that overlap or touch. Returns the span that opens each run, and the run's end."""
+    order = np.argsort(starts)
+    reach = np.maximum.accumulate(ends[order])
+    opens = np.ones(len(order), bool)
+    opens[1:] = starts[order[1:]] > reach[:-1]
+    return order[opens], reach[np.roll(opens, -1)]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, search.shard_fragments):
-            for occurrences in _occurrences(shard, search.min_length, nested):
-                yield pa.record_batch(report(occurrences))
 
-    return fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, fields)
-
-
-def distinct_fragments(fragments: DataFrame) -> DataFrame:
-    """The `first` and `last` place of each distinct `bytes`."""
-    place = F.struct("id", "version", F.col("start").cast("long").alias("start"))
-    return fragments.groupBy("bytes").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-
-
-def _shifted(place: str) -> Column:
-    return F.col(place).withField("start", F.col(f"{place}.start") + F.col("offset"))
+class _Shard:
+    """The fragments of a shard, each once and in corpus order.
 
+    A *position* is `_stride` times the row of a fragment, plus an offset into it.
+    """
 
-def repeated_windows(distinct: DataFrame, min_length: int) -> DataFrame:
-    """The windows of `distinct_fragments` that occur more than once.
+    def __init__(self, fragments: pa.RecordBatch, min_length: int):
+        ids, versions, starts = (fragments[name].to_numpy() for name in PLACE)
+        rows = np.lexsort((starts, versions, ids))
+        self._fragments = fragments.take(rows[changes(ids[rows], versions[rows], starts[rows])])
+        self._min_length, self._stride = min_length, MAX_WINDOWS + min_length
+
+    def later_occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and lengths of the occurrences that are not the first of their repeat.
+
+        Those inside a longer such occurrence are left out. In periodic texts and families of near
+        copies, they are a hundred times as many as the rest.
+        """
+        min_length, distinct = self._min_length, self._fragments["bytes"].dictionary_encode()
+        kinds = distinct.indices.to_numpy()
+        copies, n_copies = np.argsort(kinds, kind="stable"), np.bincount(kinds)
+        first_copies = offsets_of(n_copies)[:-1]
+
+        data, offsets = unpack_bytes(distinct.dictionary)
+        sizes = np.diff(offsets)
+        kind, offset = owners_of(sizes - min_length + 1), ranges(0, sizes - min_length + 1)
+        suffixes = offsets[kind] + offset
+        left = np.where(offset > 0, data[suffixes - 1].astype(np.int16), DIVERSE)
+        chosen, buckets = promising_buckets(data, suffixes, left, min_length)
+        order, lcp = sort_suffixes(data, suffixes[chosen], offsets[kind[chosen] + 1], buckets)
+        kind, offset, left = (column[chosen[order]] for column in (kind, offset, left))
+
+        # A fragment with copies is a repeat in itself, unless an interval already spans all of it.
+        shared = np.maximum(lcp, np.append(lcp[1:], -1))
+        leaves = np.flatnonzero((offset == 0) & (n_copies[kind] > 1) & (sizes[kind] > shared))
+        whole = leaves, leaves + 1, sizes[kind[leaves]]
+        intervals = Intervals(*map(np.append, whole, maximal_intervals(lcp, left, min_length)))
+
+        in_first_copy = self._stride * copies[first_copies[kind]] + offset
+        earliest = intervals.lowest(in_first_copy)
+        ranks, groups = intervals.children(earliest)
+        own, lengths = kind[ranks], intervals.length[groups]
+        n = np.where(lengths == sizes[own], n_copies[own], 1)
+        positions = self._stride * copies[ranges(first_copies[own], n)] + offset[ranks].repeat(n)
+        is_later = positions != in_first_copy[earliest[groups]].repeat(n)
+        return positions[is_later], lengths.repeat(n)[is_later]
+
+    def _findings(self, finding: str, positions: np.ndarray, lengths: np.ndarray) -> dict:
+        rows, offsets = np.divmod(positions, self._stride)
+        found = self._fragments.select(PLACE).take(rows)
+        return {
+            "finding": pa.repeat(finding, len(rows)),
+            "id": found["id"],
+            "version": found["version"],
+            "start": found["start"].to_numpy() + offsets,
+            "length": lengths,
+            "anchor": pa.nulls(len(rows), pa.int64()),
+            "bytes": pa.nulls(len(rows), pa.binary()),
+        }
+
+    def spans(self, positions: np.ndarray, lengths: np.ndarray) -> dict:
+        """The `later_occurrences`, merged within each fragment."""
+        opening, ends = merged_spans(positions, positions + lengths)
+        return self._findings(LATER, positions[opening], ends - positions[opening])
+
+    def undecided(self, positions: np.ndarray, lengths: np.ndarray, level: int) -> dict:
+        """The windows of crowded anchors in no later occurrence, as fragments of a level."""
+        overhang, (data, offsets) = self._min_length - 1, unpack_bytes(self._fragments["bytes"])
+        crowded = np.flatnonzero(self._fragments["crowded"])
+        is_open = np.zeros(len(self._fragments) * self._stride, bool)
+        is_open[ranges(crowded * self._stride, np.diff(offsets)[crowded] - overhang)] = True
+        opening, ends = merged_spans(positions, positions + lengths - overhang)
+        is_open[ranges(positions[opening], ends - positions[opening])] = False
+
+        starts, n_windows = runs(changes(is_open))
+        starts, sizes = starts[is_open[starts]], n_windows[is_open[starts]] + overhang
+        data = data[ranges(offsets[starts // self._stride] + starts % self._stride, sizes)]
+        cut = cut_fragments(data, offsets_of(sizes), self._min_length, level)
+        lengths = cut.n_windows + overhang
+        content = data[ranges(offsets_of(sizes)[cut.text] + cut.start, lengths)]
+        findings = self._findings(UNDECIDED, starts[cut.text] + cut.start, lengths)
+        return findings | {"anchor": cut.anchor, "bytes": pack_bytes(content, offsets_of(lengths))}
+
+
+def scan_shards(fragments: DataFrame, search: RepeatSearch, level: int) -> DataFrame:
+    """The place and `length` of each `finding`: a `LATER` span, or an `UNDECIDED` fragment."""
 
-    Each has its fragment's `bytes`, its `offset` there, its place in the first copy of that
-    fragment (`own`), and the earliest place of any equal window (`first`).
-    """
-    offsets = F.sequence(F.lit(0), F.length("bytes") - min_length)
-    windows = distinct.withColumn("offset", F.explode(offsets)).select(
-        "bytes",
-        "offset",
-        F.substring("bytes", F.col("offset") + 1, min_length).alias("window"),
-        _shifted("first").alias("own"),
-        _shifted("last").alias("last"),
-    )
-    groups = windows.groupBy("window").agg(F.min("own").alias("first"), F.max("last").alias("last"))
-    return lookup(windows.drop("last"), groups.where("first != last").drop("last"), "window")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in whole_groups(batches, "anchor", search.shard_fragments):
+            shard = _Shard(own, search.min_length)
+            later = shard.later_occurrences()
+            yield pa.record_batch(shard.spans(*later))
+            if own["crowded"].true_count:
+                yield pa.record_batch(shard.undecided(*later, level + 1))
+
+    fields = f"finding string, {PLACE_FIELDS}, length long, anchor long, bytes binary"
+    return fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, fields)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plotveil.llm.arrays import changes, offsets_of, owners_of, portions, ranges, runs, scramble
+from plotveil.llm.arrays import changes, owners_of, portions, ranges, runs, scramble
 
 # Stands for a left context that matches no other, not even itself.
 DIVERSE = -1
@@ -39,10 +39,10 @@ class Intervals(NamedTuple):
         borders = np.column_stack((self.first, self.end)).ravel()
         return np.minimum.reduceat(keys, borders)[::2] % len(values)
 
-    def members(self, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every rank of every interval with that interval's number, in portions by weight."""
-        before, sizes = offsets_of(weights), self.end - self.first
-        for part in portions(before[self.end] - before[self.first], _MEMBERS_AT_ONCE):
+    def members(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every rank of every interval with that interval's number, in portions."""
+        sizes = self.end - self.first
+        for part in portions(sizes, _MEMBERS_AT_ONCE):
             yield ranges(self.first[part], sizes[part]), part.start + owners_of(sizes[part])
 
     def children(self, delegates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import owners_of, unpack_bytes
+from plotveil.llm.repeats import removal
 from plotveil.llm.repeats.candidates import RepeatSearch
 from plotveil.llm.repeats.fragments import MAX_WINDOWS, cut_fragments
 from plotveil.llm.repeats.groups import repeat_groups
@@ -55,11 +57,11 @@ def test_the_interval_tree_yields_exactly_the_maximal_repeats(seed):
     assert found == brute_force.maximal_repeats(texts, min_length)
 
 
-@pytest.mark.parametrize("min_length", [1, 7, 100])
-def test_fragments_hold_each_window_once_and_equal_windows_under_one_anchor(min_length):
+@pytest.mark.parametrize("min_length, level", [(1, 0), (7, 0), (100, 0), (100, 1), (100, 4)])
+def test_fragments_hold_each_window_once_and_equal_windows_under_one_anchor(min_length, level):
     texts = [(text or "").encode() for text in repetitive_texts() * 2]
     anchors, places = defaultdict(set), []
-    fragments = cut_fragments(*unpack_bytes(pa.array(texts)), min_length)
+    fragments = cut_fragments(*unpack_bytes(pa.array(texts)), min_length, level)
     for i, start, n, anchor, repeats in zip(*fragments):
         windows = {texts[i][s : s + min_length] for s in range(start, start + n)}
         assert n <= MAX_WINDOWS and (repeats or len(windows) == n)
@@ -78,6 +80,22 @@ def test_removal_equals_remembering_every_window(spark, search):
     assert found == brute_force.cut_repeats(texts, search.min_length)
 
 
+def test_boilerplate_is_scanned_in_shards_of_bounded_size(spark, monkeypatch):
+    def measuring_scan(fragments, search, level):
+        sizes = fragments.groupBy("anchor").count().agg(F.max("count")).first()[0]
+        scanned.append((sizes, fragments.agg(F.sum(F.length("bytes"))).first()[0]))
+        return scan(fragments, search, level)
+
+    chance, scan, scanned = random.Random(8), removal.scan_shards, []
+    monkeypatch.setattr(removal, "scan_shards", measuring_scan)
+    passage = prose(chance, 30)
+    texts = [f"{prose(chance, 20)}{passage}{prose(chance, 20)}" for _ in range(1500)]
+    rows = sorted(cut_repeats(documents(spark, texts), RepeatSearch(shard_fragments=400)).collect())
+    assert [row.kept for row in rows] == [kept for kept, _ in brute_force.cut_repeats(texts, 100)]
+    assert len(scanned) > 1 and max(size for size, _ in scanned) < 500
+    assert sum(n_bytes for _, n_bytes in scanned) < 8 * sum(map(len, texts))
+
+
 def test_very_long_texts_are_cut_whole(spark):
     long = prose(random.Random(1), 60_000)
     texts = [long, f"{long[:200_000]}|{long[200_000:]}", "z" * 1_000_000]
@@ -115,19 +133,19 @@ def test_a_repeat_around_a_more_frequent_one_is_reported_whole(spark):
     ]
 
 
-def test_nested_groups_are_maximal_and_list_every_occurrence_of_their_string(spark):
+@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(12, shard_fragments=2)])
+def test_the_groups_are_exactly_the_maximal_repeats(spark, search):
     chance = random.Random(3)
-    source = prose(chance, 150)
-    texts = [source[chance.randint(0, 300) : chance.randint(450, 900)] for _ in range(12)]
+    shared, source = prose(chance, 150)[:600], prose(chance, 150)
+    texts = [f"1{shared}2", f"3{shared}4", shared[:400], shared[200:]]
+    texts += [source[chance.randint(0, 300) : chance.randint(450, 700)] for _ in range(8)]
+    texts += ["ab" * 200, f"x{'ab' * 70}y", "\0" * 130, "", *repetitive_texts()[7:17]]
     data = [text.encode() for text in texts]
-    groups = groups_of(repeat_groups(documents(spark, texts)))
-    assert len({len(group) for group in groups}) > 5
-    for group in groups:
-        i, start, length, _ = group[0]
-        string = data[i][start : start + length]
-        assert {member[:2] for member in group} == brute_force.occurrences(data, string)
-        assert brute_force.is_maximal(data, [member[:2] for member in group], length)
-        assert [member[3] for member in group] == [True] + [False] * (len(group) - 1)
+    groups = groups_of(repeat_groups(documents(spark, texts).repartition(3), search))
+    assert groups == sorted(
+        [(*place, len(string), place == min(places)) for place in sorted(places)]
+        for string, places in brute_force.maximal_repeats(data, search.min_length).items()
+    )
 
 
 def test_odd_rows_keep_their_columns_and_whole_characters(spark):
