@@ -14,6 +14,7 @@ _BINS = 32
 _RIDGE = 1.0
 _MIN_GAIN = 1e-3
 _EXAMPLES_AT_ONCE = 1 << 12
+_EXAMPLES_PER_SPLIT = 40_000
 
 
 @dataclass(frozen=True)
@@ -77,18 +78,24 @@ def fit_trees(
     depth: int,
     learning_rate: float = 0.4,
 ) -> BoostedTrees:
-    """Fit boolean targets, each tree by a Newton step on what the earlier ones left."""
+    """Fit boolean targets, each tree by a Newton step on what the earlier ones left.
+
+    Many examples take turns in choosing the splits. The leaves are always fitted on all of them.
+    """
     edges = np.array([_bin_edges(values) for values in matrix])
     bins = np.array([np.searchsorted(*pair) for pair in zip(edges, matrix, strict=True)], np.uint8)
     shape, examples = (n_trees, 1 << depth), np.arange(len(targets))
     model = BoostedTrees(np.zeros(shape, int), np.zeros(shape, matrix.dtype), np.zeros(shape))
-    log_odds = np.zeros(len(targets))
+    log_odds, n_turns = np.zeros(len(targets)), -(-len(targets) // _EXAMPLES_PER_SPLIT)
     for tree in range(n_trees):
+        own = slice(tree % n_turns, None, n_turns)
         chances = sigmoid(log_odds)
         slopes, curvatures = weights * (chances - targets), weights * chances * (1 - chances)
         nodes = np.zeros(len(targets), int)
         for width in (1 << level for level in range(depth)):
-            features, last_bins = _best_splits(bins, nodes, width, slopes, curvatures)
+            features, last_bins = _best_splits(
+                bins[:, own], nodes[own], width, slopes[own], curvatures[own]
+            )
             model.features[tree, width : 2 * width] = features
             model.thresholds[tree, width : 2 * width] = edges[features, last_bins]
             nodes = 2 * nodes + (bins[features[nodes], examples] > last_bins[nodes])

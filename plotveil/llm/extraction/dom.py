@@ -9,13 +9,14 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from plotveil.llm.arrays import offsets_of
-from plotveil.llm.extraction.hints import hints_of
+from plotveil.llm.extraction.hints import FURNITURE, LANDMARK, hints_of
 
 
 class Kind(enum.IntEnum):
@@ -62,6 +63,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _OVERLONG_NUMBER = re.compile(r"&#\d{32,};?")
+_TELLING = int(LANDMARK | FURNITURE)
 
 
 class _Open(NamedTuple):
@@ -131,7 +133,7 @@ class _Builder:
                 node = self._add_node(_BLOCK_KIND[name], hints)
                 self._push(name, node, top.in_link, len(self._open))
         elif name == "a" or not attributes.endswith("/"):
-            node = self._add_node(Kind.INLINE, hints) if hints else top.node
+            node = self._add_node(Kind.INLINE, hints) if hints & _TELLING else top.node
             self._push(name, node, top.in_link or name == "a", top.nearest_block)
 
     def _end_tag(self, name: str) -> None:
@@ -177,8 +179,29 @@ class Forest:
         lengths = {run: len(text.strip()) for run, text in self.text.items()}
         self.chars = _filled(np.zeros(len(self), int), lengths)
         self.link_chars = _filled(np.zeros(len(self), int), built.link_chars)
-        self.roots = np.flatnonzero(self.depth == 0)
-        self.page = np.cumsum(self.depth == 0) - 1
+
+    @classmethod
+    def of_outline(cls, depth: np.ndarray, *columns: np.ndarray) -> "Forest":
+        """Pages without their text, from each node's depth, kind, hints and characters."""
+        forest, path = cls([]), []
+        forest.depth, forest.kind, forest.hints, forest.chars, forest.link_chars = depth, *columns
+        forest.parent, forest.end = np.arange(len(depth)), np.full(len(depth), len(depth))
+        for node, own_depth in enumerate(depth.tolist()):
+            while len(path) > own_depth:
+                forest.end[path.pop()] = node
+            forest.parent[node] = path[-1] if path else node
+            path.append(node)
+        return forest
+
+    @cached_property
+    def roots(self) -> np.ndarray:
+        """The root of each page."""
+        return np.flatnonzero(self.depth == 0)
+
+    @cached_property
+    def page(self) -> np.ndarray:
+        """The number of each node's page."""
+        return np.cumsum(self.depth == 0) - 1
 
     def __len__(self) -> int:
         return len(self.parent)

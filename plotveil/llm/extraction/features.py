@@ -7,7 +7,7 @@ from plotveil.llm.extraction.hints import FURNITURE, LANDMARK, Hint
 
 _RICH_IN_PROSE = 0.3
 # The features from this one on describe shape and position, whatever the markup says.
-FIRST_SHAPE_FEATURE = 5 + len(FURNITURE)
+FIRST_SHAPE_FEATURE = 15
 
 
 def prose_held(forest: Forest) -> np.ndarray:
@@ -21,14 +21,54 @@ def landmark_rank(hints: np.ndarray) -> np.ndarray:
     return np.frexp(hints & LANDMARK)[1]
 
 
-def node_features(forest: Forest, visible: Hint = LANDMARK | FURNITURE) -> np.ndarray:
+def _markup_features(forest: Forest, hints: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+    """What the tokens of a node and its ancestors claim, and what speaks for or against that."""
+    is_furniture, rank = hints & FURNITURE != 0, landmark_rank(hints)
+    marked, furniture = forest.nearest(is_furniture | (rank > 0)), forest.nearest(is_furniture)
+    # Furniture is a part of a page. What holds all of it, furniture included, is just a frame.
+    outside = np.where(is_furniture, chars[forest.roots[forest.page]] - chars, -1)[furniture]
+    unopposed = np.where(outside > 0, 0, rank)
+    is_hidden = hints & Hint.HIDDEN != 0
+    return [
+        np.where(rank > 0, rank, -1 * is_furniture)[marked],
+        is_furniture[marked],
+        is_hidden[forest.nearest(is_hidden)],
+        np.sign(outside),
+        forest.subtree_sum(rank == forest.page_max(rank).clip(1)) > 0,
+        forest.subtree_sum(unopposed) > 0,
+        (forest.page_max(unopposed) - rank + (outside > 0))[marked],
+        forest.page_max(rank),
+    ]
+
+
+def _section_features(forest: Forest, hints: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+    """The list that a node is in, and the unknown container that follows others' paragraphs."""
+    is_list = forest.kind == Kind.LIST
+    group = forest.nearest(is_list | (forest.kind == Kind.CONTAINER))
+
+    is_paragraph = (forest.kind == Kind.PARAGRAPH) & (chars > 0)
+    last_paragraph = np.zeros(len(forest), int)
+    np.maximum.at(last_paragraph, forest.parent[is_paragraph], np.flatnonzero(is_paragraph))
+    n_beside = forest.children_sum(is_paragraph)[forest.parent]
+    is_appended = (hints == Hint.UNKNOWN) & (forest.kind == Kind.CONTAINER) & (n_beside > 0)
+    is_appended &= np.arange(len(forest)) > last_paragraph[forest.parent]
+    appended = forest.nearest(is_appended | (hints & LANDMARK != 0))
+    return [
+        forest.subtree_sum(forest.link_chars > 0)[group],
+        (forest.subtree_sum(forest.link_chars) / np.maximum(chars, 1))[group],
+        is_list[group],
+        is_appended[appended],
+        (is_appended * n_beside)[appended],
+        (is_appended * forest.subtree_sum(is_paragraph))[appended],
+        (is_appended * chars / (chars[forest.parent] + 1))[appended],
+    ]
+
+
+def node_features(forest: Forest, visible: Hint = ~Hint(0)) -> np.ndarray:
     """One row per feature and one column per node, as if only the `visible` hints were there."""
     hints, parent = forest.hints & visible, forest.parent
-    is_furniture, rank = hints & FURNITURE != 0, landmark_rank(hints)
-    in_furniture = is_furniture[forest.nearest(is_furniture)]
-    # A token such as `content` is too weak to mark an article within furniture.
-    mark = np.where(is_furniture, -1, np.where(in_furniture & (rank == 1), 0, rank))
-    marked = forest.nearest(mark != 0)
+    is_furniture = (hints & FURNITURE != 0) & (hints & LANDMARK == 0)
+    marked = forest.nearest(hints & (LANDMARK | FURNITURE) != 0)
 
     chars, root = forest.subtree_sum(forest.chars), forest.roots[forest.page]
     n_nodes = forest.end - np.arange(len(forest))
@@ -37,22 +77,16 @@ def node_features(forest: Forest, visible: Hint = LANDMARK | FURNITURE) -> np.nd
     chars_before = np.cumsum(forest.chars) - forest.chars
     n_siblings = np.maximum(forest.children_sum(np.ones(len(forest))), 1)[parent]
 
-    prose = prose_held(forest) * np.where(mark[marked] < 0, 0.1, 1)
+    prose = prose_held(forest) * np.where(is_furniture[marked], 0.1, 1)
     prose_share = prose / (forest.page_max(prose) + 1)
     container = forest.nearest((forest.kind == Kind.CONTAINER) | is_furniture)
     rich_container = forest.nearest((prose_share > _RICH_IN_PROSE) | is_furniture)
     paragraphs = forest.children_sum(forest.kind == Kind.PARAGRAPH)
-    own_marks = np.where(mark > 0, mark, 0)
 
     return np.array(
         [
-            # Attribute tokens, of the node, above it, below it and on its page.
-            mark[marked],
-            in_furniture,
-            forest.subtree_sum(own_marks) > 0,
-            forest.page_max(own_marks) - mark[marked],
-            page_share[marked],
-            *(hints & hint != 0 for hint in FURNITURE),
+            *_markup_features(forest, hints, chars),
+            *_section_features(forest, hints, chars),
             # The subtree's size and density.
             forest.kind,
             chars,

@@ -6,7 +6,10 @@ import re
 
 
 class Hint(enum.IntFlag):
-    """The first three mark the article, ever more surely. The others mark page furniture."""
+    """The first three mark the article, ever more surely. The next ones mark page furniture.
+
+    `UNKNOWN` says that the site has a name for the element, in which no word is recognised.
+    """
 
     CONTENT = enum.auto()
     MAIN = enum.auto()
@@ -18,10 +21,11 @@ class Hint(enum.IntFlag):
     DISCUSSION = enum.auto()
     CONTROL = enum.auto()
     HIDDEN = enum.auto()
+    UNKNOWN = enum.auto()
 
 
 LANDMARK = Hint.CONTENT | Hint.MAIN | Hint.ARTICLE
-FURNITURE = ~LANDMARK
+FURNITURE = ~(LANDMARK | Hint.UNKNOWN)
 
 # Elements whose name states their purpose.
 _ELEMENTS = {
@@ -67,7 +71,7 @@ def _token_hints(value: str) -> int:
     hints = Hint.HIDDEN.value if "hidden" in names else 0
     for word in _WORD.findall(" ".join(names)):
         hints |= _OF_TOKEN.get(word.lower(), 0)
-    return hints
+    return hints or Hint.UNKNOWN.value * bool(names)
 
 
 def hints_of(name: str, attributes: str) -> int:

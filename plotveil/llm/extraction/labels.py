@@ -12,7 +12,7 @@ from plotveil.llm.extraction.hints import FURNITURE
 # How far the text under a node counts towards its being the article, by its landmark rank.
 _TRUST = np.array([0.15, 0.35, 0.5, 1.0])
 _TRUST_IN_FURNITURE = 0.01
-_MENU_LINKS = 3
+MENU_LINKS = 3
 
 
 def marked_main_text(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
@@ -22,7 +22,7 @@ def marked_main_text(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     most prose. Furniture and lists of links inside it don't belong to it.
     """
     nodes, chars = np.arange(len(forest)), forest.subtree_sum(forest.chars)
-    is_menu = forest.subtree_sum(forest.link_chars > 0) >= _MENU_LINKS
+    is_menu = forest.subtree_sum(forest.link_chars > 0) >= MENU_LINKS
     is_menu &= (forest.subtree_sum(forest.link_chars) > 0.8 * chars) & (forest.depth > 0)
     is_furniture = (forest.hints & FURNITURE != 0) | is_menu
     furniture = forest.nearest(is_furniture)

@@ -16,14 +16,16 @@ from plotveil.llm.arrays import lists, text_portions
 from plotveil.llm.extraction.boosting import BoostedTrees, fit_trees
 from plotveil.llm.extraction.dom import Forest, Kind
 from plotveil.llm.extraction.features import FIRST_SHAPE_FEATURE, landmark_rank, node_features
-from plotveil.llm.extraction.hints import FURNITURE, LANDMARK, Hint
+from plotveil.llm.extraction.hints import FURNITURE, Hint
 from plotveil.llm.extraction.labels import known_main_text, marked_main_text
+from plotveil.llm.extraction.variants import variants_of
 from plotveil.llm.frames import named, unwrap, utf8, wrap
 
 # Each training page is also shown without its landmarks and without any hints, at a lower weight.
 # That teaches the trees to find the article on pages whose markup doesn't give it away.
-_VIEWS = {LANDMARK | FURNITURE: 4.0, FURNITURE: 1.0, Hint.HIDDEN: 1.0}
+_VIEWS = {~Hint(0): 4.0, FURNITURE: 1.0, Hint.HIDDEN: 1.0}
 _SHAPE_SWAPS = 2
+_VARIANTS = 3
 _EXAMPLE = ["features", "holds_main_text", "weight"]
 
 
@@ -31,6 +33,11 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace").removeprefix("\ufeff") for text in texts.to_pylist()]
 
 
+def _batch(features: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    rows = lists(np.full(len(weights), len(features)), features.T.ravel())
+    return pa.record_batch([rows, targets, weights], _EXAMPLE)
+
+
 def _examples(pages: pa.RecordBatch, nodes_per_page: int) -> Iterator[pa.RecordBatch]:
     """Labelled nodes of some pages, in each view, at most `nodes_per_page` evenly spaced ones."""
     forest = Forest(_decoded(pages["html"]))
@@ -44,8 +51,7 @@ def _examples(pages: pa.RecordBatch, nodes_per_page: int) -> Iterator[pa.RecordB
     holds_main_text = forest.subtree_sum(is_main) > 0
 
     def examples(features: np.ndarray, nodes: np.ndarray, weight: float) -> pa.RecordBatch:
-        rows = lists(np.full(len(nodes), len(features)), features[:, nodes].T.ravel())
-        return pa.record_batch([rows, holds_main_text[nodes], weight * trust[nodes]], _EXAMPLE)
+        return _batch(features[:, nodes], holds_main_text[nodes], weight * trust[nodes])
 
     for visible, weight in _VIEWS.items():
         yield examples(node_features(forest, visible), chosen, weight)
@@ -60,6 +66,11 @@ def _examples(pages: pa.RecordBatch, nodes_per_page: int) -> Iterator[pa.RecordB
         features[shape] = features[shape, root + (place + size // (_SHAPE_SWAPS + 1)) % size]
         yield examples(features, chosen[explicit[chosen]], 1.0)
 
+    variants, is_main = variants_of(forest, is_main, _VARIANTS)
+    if len(variants):
+        targets = variants.subtree_sum(is_main) > 0
+        yield _batch(node_features(variants), targets, np.ones(len(variants)))
+
 
 def fit_extractor(
     pages: DataFrame,
@@ -74,8 +85,8 @@ def fit_extractor(
     """Learn from at most `sample_pages` pages, chosen by hash, and `nodes_per_page` nodes of each.
 
     `answer_column` may hold each page's true main text; pages where it is null are then ignored.
-    Without it, the labels come from the pages' own markup. Without any page, the model is undecided
-    and keeps no text.
+    Without it, the labels come from the pages' own markup. Each page is also shown in three short
+    `variants`. Without any page, the model is undecided and keeps no text.
     """
     columns = [utf8(html_column).alias("html")]
     if answer_column:
@@ -138,7 +149,7 @@ def extract_main_text(
 
     Character references are decoded, and white space and `<br>` within a block become one space.
     A null or empty page, or one without main text, gives an empty text. Rows are handled one by
-    one, so repeated rows stay; a column `text` is replaced.
+    one, so repeated rows stay and an empty table stays empty; a column `text` is replaced.
     """
 
     @F.arrow_udf("string")

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from plotveil.llm import queries, queries_sql
 from plotveil.llm.__main__ import main
+from plotveil.llm.extraction.main_text import fit_extractor, main_texts
 from tests.llm import brute_force
 from tests.llm.support import read_rows
 from tests.llm.test_packing import sequence_lengths
@@ -55,23 +57,54 @@ def test_quality_is_predicted_without_the_held_out_labels(spark, sample_corpus,
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == rows
 
 
-def test_labelled_documents_get_their_toxicity(spark, sample_corpus, texts, labels):
-    verdicts = dict(tuples(queries.toxicity_grades(spark, sample_corpus), "doc_id", "toxic"))
-    assert verdicts.keys() == texts.keys()
-    assert np.mean([verdicts[n] == label["toxic"] for n, label in labels.items()]) > 0.98
+def test_toxicity_is_predicted_without_the_judged_labels(spark, sample_corpus, tmp_path):
+    # The smaller corpora have too few toxic documents to learn from.
+    corpus = Path(sample_corpus).with_name("sf0.1")
+    (tmp_path / "documents.parquet").symlink_to(corpus / "documents.parquet")
+    given = queries.table(spark, corpus, "labels")
+    given.where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = dict(tuples(queries.toxicity_grades(spark, str(tmp_path)), "doc_id", "toxic"))
+    assert verdicts.keys() == {row["doc_id"] for row in read_rows(corpus, "documents")}
+    held_out = tuples(given.where("doc_id % 3 = 0"), "doc_id", "toxic")
+    assert np.mean([verdicts[n] for n, is_toxic in held_out if is_toxic]) > 0.85
+    assert np.mean([verdicts[n] for n, is_toxic in held_out if not is_toxic]) < 0.01
 
 
-def test_the_main_text_is_that_of_the_article_element(spark, sample_corpus):
-    def article(page):
-        blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, lines))
+def article(page):
+    blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
+    lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, lines))
+
 
+def test_the_main_text_is_that_of_the_article_element(spark, sample_corpus):
     pages = ((row["page_id"], article(row["html"])) for row in read_rows(sample_corpus, "pages"))
     found = tuples(queries.main_texts(spark, sample_corpus), "page_id", "text", "n_chars")
     assert found == sorted((number, text, len(text)) for number, text in pages)
 
 
+@pytest.fixture(scope="module")
+def extractor(spark, sample_corpus):
+    return fit_extractor(queries.table(spark, sample_corpus, "pages"))
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"<article>": '<article class="post comments-open">'},
+        {"<article>": '<article class="story section-legal">'},
+        {"<body>": "<body><form>", "<article>": '<div class="content">', "</article>": "</div>"},
+        {"</article>": "<ul>" + '<li><a href="/more">Another story</a>' * 4 + "</ul></article>"},
+        {"</article>": '<div class="kommentare"><p>Sehr gut!<p>Finde ich nicht.</div></article>'},
+        {"</h1>": '</h1><div class="artikeltext">'},
+    ],
+)
+def test_the_extractor_copes_with_markup_that_its_pages_lack(extractor, sample_corpus, changes):
+    pages = [row["html"] for row in read_rows(sample_corpus, "pages")]
+    changed = [re.sub("|".join(changes), lambda found: changes[found[0]], page) for page in pages]
+    texts = main_texts(changed, extractor)
+    assert np.mean([text == article(page) for text, page in zip(texts, pages)]) >= 0.95
+
+
 def test_repeats_are_removed_as_by_remembering_every_window(spark, sample_corpus, texts):
     cuts = brute_force.cut_repeats(texts.values(), 100)
     assert tuples(queries.repeat_removal(spark, sample_corpus)) == [
