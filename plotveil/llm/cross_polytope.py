@@ -23,6 +23,13 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(size, n) / np.sqrt(size)
 
 
+def norm_classes(vectors: np.ndarray) -> np.ndarray:
+    """The norms of non-zero vectors as the nearest powers of the square root of two."""
+    largest = np.abs(vectors).max(axis=1)
+    squares = np.square(vectors / largest[:, None]).sum(axis=1)
+    return np.rint(2 * np.log2(largest) + np.log2(squares)).astype(np.int64)
+
+
 def _best(buckets: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The `n` highest-scoring buckets of each row, best first."""
     if n == 1:
@@ -36,7 +43,9 @@ def _best(buckets: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray,
 class CrossPolytope:
     """`n_tables` hash tables, each keyed by the nearest axes under `n_rotations` rotations.
 
-    A query looks into the `n_probes` most promising buckets of each table.
+    Vectors are indexed by *ranges* of their norms, and a query looks into the most promising
+    buckets of each table in each range: `n_probes` in the lowest. Each `longer` range, in ascending
+    order, is given by its first norm class and its own number of probes.
     """
 
     dimensions: int
@@ -44,6 +53,16 @@ class CrossPolytope:
     n_rotations: int = 1
     n_probes: int = 8
     seed: int = 0
+    longer: tuple[tuple[int, int], ...] = ()
+
+    @property
+    def probes(self) -> list[int]:
+        """The probes of a table in each range."""
+        return [self.n_probes, *(n for _, n in self.longer)]
+
+    def range_of(self, classes: np.ndarray) -> np.ndarray:
+        """The range that each norm class belongs to."""
+        return np.searchsorted([first for first, _ in self.longer], classes, "right")
 
     @property
     def width(self) -> int:
@@ -84,3 +103,14 @@ class CrossPolytope:
                 )
             tables.append(buckets)
         return np.stack(tables, axis=1)
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's *slot* in each table: a bucket times the number of ranges, plus a range."""
+        ranges = self.range_of(norm_classes(vectors))
+        return self.buckets(vectors, 1)[:, :, 0] * len(self.probes) + ranges[:, None]
+
+    def probed(self, queries: np.ndarray) -> np.ndarray:
+        """All slots that each query looks into."""
+        first_slots = self.buckets(queries, max(self.probes)) * len(self.probes)
+        slots = [first_slots[:, :, :n] + number for number, n in enumerate(self.probes)]
+        return np.concatenate(slots, axis=2).reshape(len(queries), -1)

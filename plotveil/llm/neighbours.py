@@ -1,9 +1,10 @@
 """Finds the vectors with the largest inner products through cross-polytope hash tables.
 
-The tables are a Spark shuffle: every vector goes to its bucket in each table, and every query to
-the buckets that it probes. Within a bucket, candidates are ranked by their exact inner product. A
-crowded bucket is cut into blocks of bounded size, on both sides. Copies of one vector enter the
-tables under as many ids as can win a tie, so that a crowd of them is not compared with itself.
+The tables are a Spark shuffle. Their buckets, one set for each range of norms, are dealt among
+*cells* of some thousand rows. A vector goes once to each cell that has a bucket of its own, and a
+query once to each cell in which it probes any. There each bucket's candidates are ranked by their
+exact inner product. A crowded cell is cut into blocks of bounded size, on both sides. Copies of one
+vector enter under as many ids as can win a tie, so that a crowd is not compared with itself.
 
 Vectors that are null or zero, or hold null or non-finite components, take no part, and neither do
 null ids. Of several vectors under one id the greatest counts. Shorter vectors are padded with
@@ -11,26 +12,29 @@ zeros. Other columns are not read, and an empty table gives an empty result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotveil.llm.arrays import lists, ranges
-from plotveil.llm.cross_polytope import CrossPolytope
-from plotveil.llm.frames import named
+from plotveil.llm.arrays import changes, dense_matrix, lists, owners_of, ranges, runs, structs
+from plotveil.llm.cross_polytope import CrossPolytope, norm_classes
+from plotveil.llm.frames import named, settle, settle_measuring
+from plotveil.llm.probing import Workload, cheapest_hashing
 from plotveil.operators.joins import flag_matching, lookup
-from plotveil.storage import materialize, materialize_measuring
+from plotveil.storage import release
 
-MAX_ROTATIONS = 4
-_MAX_PROBES = 512
-# Roughly how many inner products take as long as sending a query to one more bucket.
-_PROBE_COST = 2000
+BLOCK_ROWS = 1 << 14
+# Cells aim at this share of a block, so that few of them have to be cut.
+_CELL_FILL = 0.75
 _ROWS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 1 << 13
+_PRODUCTS_AT_ONCE = 1 << 20
 _FOUND_FIELDS = "query_id long, id long, score double"
 
 
@@ -53,37 +57,83 @@ class Vectors:
         finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
         rows = rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
         rows = rows.groupBy("id").agg(F.max("vector").alias("vector"))
-        return cls(*materialize_measuring(rows, "count(1)", "max(size(vector))"))
+        return cls(*settle_measuring(rows, "count(1)", "max(size(vector))"))
 
+    @cached_property
+    def class_sizes(self) -> dict[int, int]:
+        """The number of vectors in each norm class, of which doubles allow about four thousand."""
+        dimensions = self.dimensions
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy(False)
-    return matrix
+        @F.arrow_udf("long")
+        def class_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(norm_classes(dense_matrix(vectors, dimensions)))
 
+        return dict(self.rows.groupBy(class_of("vector")).count().collect())
 
-def _rerank(queries: pa.Table, candidates: pa.Table, k: int, dimensions: int) -> pa.Table:
-    """Each query's `k` best candidates other than itself.
+
+class _Side(NamedTuple):
+    """The queries or the candidates that a task compares."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, dimensions: int) -> "_Side":
+        return cls(rows["id"].to_numpy(), dense_matrix(rows["vector"], dimensions))
+
+    def take(self, rows: np.ndarray | slice) -> "_Side":
+        return _Side(self.ids[rows], self.vectors[rows])
+
+
+def _rerank(queries: _Side, candidates: _Side, k: int) -> tuple[np.ndarray, ...]:
+    """The `_FOUND_FIELDS` of each query's `k` best candidates other than itself.
 
     A matrix product can round equal inner products differently, so it only draws up a shortlist.
     The scores come from a sum in fixed order, and are the same wherever a pair meets.
     """
-    query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    left, right = (_matrix(side["vector"], dimensions) for side in (queries, candidates))
+    (query_ids, left), (ids, right) = queries, candidates
     rough, is_other = left @ right.T, query_ids[:, None] != ids
     if len(ids) > k + 1:
-        error = 1e-15 * dimensions * np.abs(left).sum(axis=1) * np.abs(right).max()
+        error = 1e-15 * left.shape[1] * np.abs(left).sum(axis=1) * np.abs(right).max()
         is_other &= rough >= (np.partition(rough, -k - 1, axis=1)[:, -k - 1] - error)[:, None]
     i, j = np.nonzero(is_other)
     scores = np.zeros(len(i))
     for first in range(0, len(i), _PAIRS_AT_ONCE):
         part = slice(first, first + _PAIRS_AT_ONCE)
         scores[part] = (left[i[part]] * right[j[part]]).sum(axis=1)
-    best = np.lexsort((ids[j], -scores, i))[ranges(0, is_other.sum(axis=1)) < k]
-    return pa.table({"query_id": query_ids[i[best]], "id": ids[j[best]], "score": scores[best]})
+    return _best_of([(query_ids[i], ids[j], scores)], k)
+
+
+def _best_of(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Merge results of `_rerank`, in which a pair may occur several times."""
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    query_ids, ids, scores = map(np.concatenate, zip(nothing, *found, strict=True))
+    order = np.lexsort((ids, -scores, query_ids))
+    order = order[changes(query_ids[order], ids[order])]
+    order = order[ranges(0, runs(changes(query_ids[order]))[1]) < k]
+    return query_ids[order], ids[order], scores[order]
+
+
+def _compare(meetings: Iterable[tuple[_Side, _Side]], k: int) -> pa.Table:
+    """Each query's `k` best among all the candidates that it meets."""
+    found, n_waiting = [], 0
+    for queries, candidates in meetings:
+        step = math.ceil(_PRODUCTS_AT_ONCE / len(candidates.ids))
+        for first in range(0, len(queries.ids), step):
+            found.append(_rerank(queries.take(slice(first, first + step)), candidates, k))
+            n_waiting += len(found[-1][0])
+        if n_waiting > _PRODUCTS_AT_ONCE:
+            found, n_waiting = [_best_of(found, k)], 0
+    return pa.table(list(_best_of(found, k)), ["query_id", "id", "score"])
+
+
+def _by_slot(rows: pa.Table) -> dict[int, np.ndarray]:
+    """The numbers of the rows that list each of the `slots`."""
+    listed = rows["slots"].combine_chunks()
+    slots, owners = listed.flatten().to_numpy(), owners_of(listed.value_lengths().to_numpy())
+    order = np.argsort(slots)
+    starts, _ = runs(changes(slots[order]))
+    return dict(zip(slots[order[starts]].tolist(), np.split(owners[order], starts[1:])))
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -97,7 +147,8 @@ def _true_neighbours(vectors: Vectors, queries: pa.Table, k: int, dimensions: in
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rerank(queries, pa.table(batch), k, dimensions).to_batches()
+            sides = _Side.of(queries, dimensions), _Side.of(batch, dimensions)
+            yield from _compare([sides], k).to_batches()
 
     return _top(vectors.rows.mapInArrow(scan, _FOUND_FIELDS), k)
 
@@ -107,39 +158,27 @@ def fit_hashing(
     k: int,
     *,
     recall: float = 0.96,
-    n_tables: int = 8,
+    n_queries: int | None = None,
     sample_queries: int = 256,
     seed: int = 0,
 ) -> CrossPolytope:
-    """The cheapest number of rotations and probes that reaches `recall` on a sample.
+    """The tables, rotations and probes that reach `recall` on a sample at the least cost.
 
     The true neighbours of at most `sample_queries` rows are found by brute force, among all rows.
     Where neighbours are close and rows many, that leads to many small buckets. Where neighbours are
-    barely closer than other rows, a large share of the buckets has to be probed.
+    barely closer than other rows, a large share of the buckets has to be probed. More tables pay
+    off only for many queries; `n_queries` defaults to one for each vector.
     """
-    hashing = CrossPolytope(vectors.dimensions, n_tables, seed=seed)
     if vectors.count < 2:
-        return hashing
+        return CrossPolytope(vectors.dimensions, seed=seed)
     sample = vectors.rows.orderBy(F.xxhash64("id"), "id").limit(sample_queries).toArrow()
     sample = sample.sort_by("id")
     nearest = F.broadcast(_true_neighbours(vectors, sample, k, vectors.dimensions))
     truth = vectors.rows.join(nearest, "id").select("query_id", "vector").toArrow()
     askers = np.searchsorted(sample["id"].to_numpy(), truth["query_id"].to_numpy())
-    queries, neighbours = (_matrix(side["vector"], vectors.dimensions) for side in (sample, truth))
-
-    choices = []
-    for n_rotations in range(1, MAX_ROTATIONS + 1):
-        choice = replace(hashing, n_rotations=n_rotations)
-        # With one rotation every bucket may be probed, so some choice always reaches the recall.
-        probes = choice.buckets(queries, _MAX_PROBES if choices else choice.n_buckets)
-        homes = choice.buckets(neighbours, 1)
-        meets = np.array([(probes[i] == home).any(axis=0) for i, home in zip(askers, homes)])
-        needed = np.where(meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf)
-        n_probes = np.quantile(needed, recall, method="inverted_cdf")
-        if n_probes == np.inf:
-            break
-        choices.append(replace(choice, n_probes=int(n_probes)))
-    return min(choices, key=lambda c: c.n_probes * (_PROBE_COST + vectors.count / c.n_buckets))
+    queries, found = (dense_matrix(side["vector"], vectors.dimensions) for side in (sample, truth))
+    work = Workload(vectors.class_sizes, n_queries or vectors.count, _CELL_FILL * BLOCK_ROWS)
+    return cheapest_hashing(queries, askers, found, recall, work, seed)
 
 
 def _contenders(vectors: Vectors, k: int) -> DataFrame:
@@ -152,31 +191,46 @@ def _contenders(vectors: Vectors, k: int) -> DataFrame:
     return vectors.rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
-def _in_buckets(rows: DataFrame, hashing: CrossPolytope, n_probes: int) -> DataFrame:
-    """Each row once for each of its `n_probes` best buckets in each table."""
+def _with_cells(
+    rows: DataFrame, slots_of: Callable[[np.ndarray], np.ndarray], width: int, n_cells: np.ndarray
+) -> DataFrame:
+    """A stored table of the rows with their `cells`, and the `slots` that they have in each."""
+
+    def place(vectors: pa.Array) -> pa.Array:
+        slots = slots_of(dense_matrix(vectors, width))
+        buckets, norm_ranges = np.divmod(slots, len(n_cells))
+        cells = buckets % n_cells[norm_ranges] * len(n_cells) + norm_ranges
+        order = np.argsort(cells, axis=1)
+        slots, cells = (np.take_along_axis(own, order, 1).ravel() for own in (slots, cells))
+        owners = np.arange(len(slots)) // order.shape[1]
+        starts, sizes = runs(changes(owners, cells))
+        in_cells = structs(cell=cells[starts], slots=lists(sizes, slots))
+        return lists(np.bincount(owners[starts]), in_cells)
 
-    @F.arrow_udf("array<long>")
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        parts = (vectors.slice(i, _ROWS_AT_ONCE) for i in range(0, len(vectors), _ROWS_AT_ONCE))
-        found = [hashing.buckets(_matrix(part, hashing.dimensions), n_probes) for part in parts]
-        return lists(np.full(len(vectors), found[0][0].size), np.concatenate(found).ravel())
+    @F.arrow_udf("array<struct<cell: long, slots: array<long>>>")
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        firsts = range(0, len(vectors), _ROWS_AT_ONCE)
+        return pa.concat_arrays([place(vectors.slice(first, _ROWS_AT_ONCE)) for first in firsts])
 
-    hashed = materialize(rows.withColumn("buckets", buckets_of("vector")))
-    return hashed.select("id", "vector", F.explode("buckets").alias("bucket"))
+    return settle(rows.withColumn("cells", cells_of("vector")))
 
 
 def _blocks(rows: DataFrame, n_own: Column, n_other: Column) -> DataFrame:
-    """Deal a bucket's rows into `own` blocks, and copy each to every `other` block it meets."""
+    """Deal a cell's rows into `own` blocks, and copy each to every `other` block it meets."""
     others = F.explode(F.sequence(F.lit(0).cast("long"), n_other - 1))
-    own = F.pmod(F.xxhash64("id"), n_own)
-    blocks = rows.select("id", "vector", "bucket", own, others)
-    return blocks.toDF("id", "vector", "bucket", "own", "other")
+    kept = ["id", "vector", "cell", "slots"]
+    return rows.select(*kept, F.pmod(F.xxhash64("id"), n_own), others).toDF(*kept, "own", "other")
 
 
 def _compare_blocks(asking: DataFrame, stored: DataFrame, k: int, dimensions: int) -> DataFrame:
-    candidates = stored.groupBy("bucket", "other", "own")
-    pairs = asking.groupBy("bucket", "own", "other").cogroup(candidates)
-    return _top(pairs.applyInArrow(lambda a, b: _rerank(a, b, k, dimensions), _FOUND_FIELDS), k)
+    def compare(asking_rows: pa.Table, stored_rows: pa.Table) -> pa.Table:
+        queries, candidates = (_Side.of(rows, dimensions) for rows in (asking_rows, stored_rows))
+        probing, members = _by_slot(asking_rows), _by_slot(stored_rows)
+        slots = probing.keys() & members.keys()
+        return _compare(((queries.take(probing[s]), candidates.take(members[s])) for s in slots), k)
+
+    pairs = asking.groupBy("cell", "own", "other").cogroup(stored.groupBy("cell", "other", "own"))
+    return _top(pairs.applyInArrow(compare, _FOUND_FIELDS), k)
 
 
 def nearest_neighbours(
@@ -185,7 +239,7 @@ def nearest_neighbours(
     hashing: CrossPolytope,
     k: int,
     *,
-    block_rows: int = 1024,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each query, the `k` vectors found with the largest inner product, in double precision.
 
@@ -197,28 +251,33 @@ def nearest_neighbours(
         raise ValueError(f"the hashing was fitted for {hashing.dimensions} dimensions")
     hashing = replace(hashing, dimensions=max(hashing.dimensions, queries.dimensions))
 
-    asking = _in_buckets(queries.rows, hashing, hashing.n_probes)
+    n_cells = Workload(vectors.class_sizes, queries.count, _CELL_FILL * block_rows).n_cells(hashing)
     contenders = _contenders(vectors, k)
-    stored = _in_buckets(contenders, hashing, 1)
+    placed = [
+        _with_cells(queries.rows, hashing.probed, hashing.dimensions, n_cells),
+        _with_cells(contenders, hashing.homes, hashing.dimensions, n_cells),
+    ]
+    asking, stored = (rows.select("id", "vector", F.inline("cells")) for rows in placed)
     n_blocks = F.ceil(F.count("*") / block_rows)
-    asked = asking.groupBy("bucket").agg(n_blocks.alias("n_asking"))
-    filled = stored.groupBy("bucket").agg(n_blocks.alias("n_stored"))
-    sizes = materialize(asked.join(filled, "bucket"))
+    asked = asking.groupBy("cell").agg(n_blocks.alias("n_asking"))
+    sizes = settle(asked.join(stored.groupBy("cell").agg(n_blocks.alias("n_stored")), "cell"))
     found = _compare_blocks(
-        _blocks(lookup(asking, sizes, "bucket"), F.col("n_asking"), F.col("n_stored")),
-        _blocks(lookup(stored, sizes, "bucket"), F.col("n_stored"), F.col("n_asking")),
+        _blocks(lookup(asking, sizes, "cell"), F.col("n_asking"), F.col("n_stored")),
+        _blocks(lookup(stored, sizes, "cell"), F.col("n_stored"), F.col("n_asking")),
         k,
         hashing.dimensions,
     )
-    found, n_full = materialize_measuring(found, f"count_if(rank = {k})")
+    found, n_full = settle_measuring(found, f"count_if(rank = {k})")
+    release(*placed)
 
     if vectors.count and (n_short := queries.count - n_full):
         full = found.where(F.col("rank") == k).select("query_id")
         short = queries.rows.join(full.toDF("id"), "id", "left_anti")
         n_asking, n_stored = (F.lit(math.ceil(n / block_rows)) for n in (n_short, vectors.count))
+        together = {"cell": F.lit(0), "slots": F.lit([0])}
         rest = _compare_blocks(
-            _blocks(short.withColumn("bucket", F.lit(0)), n_asking, n_stored),
-            _blocks(contenders.withColumn("bucket", F.lit(0)), n_stored, n_asking),
+            _blocks(short.withColumns(together), n_asking, n_stored),
+            _blocks(contenders.withColumns(together), n_stored, n_asking),
             k,
             hashing.dimensions,
         )

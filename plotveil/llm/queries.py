@@ -134,7 +134,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = table(spark, folder, "embeddings")
     vectors = Vectors.of(embeddings)
     queries = Vectors.of(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
-    found = nearest_neighbours(vectors, queries, fit_hashing(vectors, N_NEIGHBOURS), N_NEIGHBOURS)
+    hashing = fit_hashing(vectors, N_NEIGHBOURS, n_queries=queries.count)
+    found = nearest_neighbours(vectors, queries, hashing, N_NEIGHBOURS)
     return found.withColumnRenamed("id", "vec_id")
 
 

@@ -1,6 +1,6 @@
 """Cross-polytope hashing, and the search's recall against brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -25,6 +25,12 @@ def lists_of(found):
     return lists
 
 
+def share_of_products(hashing, matrix):
+    """The inner products that searching the rows takes, as a share of those of brute force."""
+    sizes = Counter(hashing.homes(matrix).ravel().tolist())
+    return sum(sizes[slot] for slot in hashing.probed(matrix).ravel().tolist()) / len(matrix) ** 2
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)]) / 4
     assert hadamard(np.eye(16)) == pytest.approx(matrix)
@@ -50,11 +56,24 @@ def test_recall_is_high_for_clustered_and_for_scattered_vectors(spark, spread, p
     found = nearest_neighbours(corpus, queries, hashing, 10)
     lists, truth = lists_of(found), brute_force.nearest(vectors, range(0, 3000, 9), 10)
     assert np.mean([len(set(lists[q]) & set(own)) / 10 for q, own in truth.items()]) >= 0.9
-    assert hashing.n_tables * hashing.n_probes <= probed_share * hashing.n_buckets
+    assert share_of_products(hashing, np.array(list(vectors.values()))) <= probed_share
     for row in found.collect():
         assert row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.id]), 1e-12)
 
 
+@pytest.mark.parametrize("norm_spread, share", [(0.3, 0.5), (1, 0.15)])
+def test_unequal_norms_take_far_fewer_products_than_brute_force(spark, norm_spread, share):
+    chance = np.random.default_rng(5)
+    matrix = chance.normal(size=(5000, 64)) * chance.lognormal(0, norm_spread, (5000, 1))
+    vectors = dict(enumerate(matrix.tolist()))
+    corpus = stored(spark, vectors.items())
+    queries, hashing = stored(spark, vectors.items(), "vec_id % 20 = 0"), fit_hashing(corpus, 20)
+    lists = lists_of(nearest_neighbours(corpus, queries, hashing, 20, block_rows=2000))
+    truth = brute_force.nearest(vectors, range(0, 5000, 20), 20)
+    assert np.mean([len(set(lists[q]) & set(own)) / 20 for q, own in truth.items()]) >= 0.9
+    assert share_of_products(hashing, matrix) < share
+
+
 def test_the_measured_recall_of_a_poor_index_is_its_true_recall(spark):
     vectors = dict(enumerate(np.random.default_rng(4).normal(size=(200, 4)).tolist()))
     corpus = stored(spark, vectors.items())
