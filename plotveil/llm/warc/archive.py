@@ -2,7 +2,7 @@
 
 Records are sorted by address and cut into ranges, one per shard. The ranges come from a sample
 drawn by hash, so the same pages give the same files however they are partitioned. Payloads are
-shuffled once; everything else is decided on their digests.
+shuffled once. Everything else is decided on their digests, and a revisit is written from those.
 
 A task names a file only when it is complete, and the manifest appears last and as a whole. Readers
 go by the manifest, so the leftovers of lost tasks are never read. Executors reach the folder
@@ -23,10 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plotveil import storage
-from plotveil.llm.frames import named, utf8
+from plotveil.llm.frames import named, settle, settle_measuring, utf8
 from plotveil.llm.warc.files import read_file, write_shard
-from plotveil.llm.warc.records import Capture, page_record, read_record
+from plotveil.llm.warc.records import Capture, read_record, response_record, revisit_record
 from plotveil.operators.joins import lookup
+from plotveil.operators.ordering import repeat_rows
 
 MANIFEST_FIELDS = "file string, n_records long, n_bytes long, sha256 string"
 RECORD_FIELDS = (
@@ -35,23 +36,35 @@ RECORD_FIELDS = (
     " file string, offset long"
 )
 _HEADER_BYTES = 500
-_SAMPLES_PER_SHARD = 32
+_SAMPLES_PER_SHARD = 16
 _BATCH_BYTES = 1 << 22
+_MIN_SHARD_BYTES = 1 << 24
+_ENOUGH_SHARDS = 1024
+# Pages compress about fourfold, so this much payload fills two files.
+_SHARD_PER_FILE = 8
+_MOST_REPEATED = 200_000
 
 
 @dataclass(frozen=True)
 class ArchiveLayout:
     """Files hold at most `file_bytes` compressed bytes.
 
-    A shard is one task's work: about `shard_bytes` of payload, or more where `max_shards` would
-    not suffice. Repeated payloads of at least `min_revisit_bytes` are stored only once.
+    A shard is one task's work. By default it holds enough to fill about two files, or less where
+    that would keep few tasks busy. `shard_bytes` of payload overrides that, and `max_shards` both.
+    Repeated payloads of at least `min_revisit_bytes` are stored only once.
     """
 
-    file_bytes: int = 10**9
-    shard_bytes: int = 1 << 24
-    max_shards: int = 10_000
+    file_bytes: int = 1 << 28
+    shard_bytes: int | None = None
+    max_shards: int = 1 << 16
     min_revisit_bytes: int = 0
 
+    def n_shards(self, n_bytes: int) -> int:
+        """The shards for so many bytes of records."""
+        spread = max(n_bytes / _ENOUGH_SHARDS, _MIN_SHARD_BYTES)
+        shard_bytes = self.shard_bytes or min(spread, _SHARD_PER_FILE * self.file_bytes)
+        return min(max(math.ceil(n_bytes / shard_bytes), 1), self.max_shards)
+
 
 def _captures(
     pages: DataFrame, id_column: str, url_column: str, html_column: str, date_column: str | None
@@ -72,11 +85,43 @@ def _captures(
     )
 
 
-def _shard_of_key(index: DataFrame, n_bytes: int, n_shards: int) -> Column:
+def _key_of_copy(copy: Column) -> Column:
+    """`key` with a row's number among its copies, so that they can lie in many shards."""
+    return F.concat("key", F.unhex(F.lpad(F.hex(copy), 12, "0"))).alias("key")
+
+
+def _plan(index: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per record, with the `original` if it is a revisit and the `weight` of its bytes."""
+    copies = index.groupBy(index.columns).agg(F.count("*").alias("n_copies"))
+    copies = lookup(copies, repeated.select("digest", "original"), "digest", "left")
+    original = F.expr("if(capture != original OR copy > 1, original, NULL)")
+    weight = F.when(original.isNull(), F.col("size")).otherwise(0) + _HEADER_BYTES
+    return repeat_rows(copies, "n_copies").withColumns(
+        {"key": _key_of_copy(F.col("copy")), "original": original, "weight": weight}
+    )
+
+
+def _payloads(captures: DataFrame, repeated: DataFrame, has_repeated_originals: bool) -> DataFrame:
+    """The `payload` of each response under its record's `key`, and few others.
+
+    The payloads whose repeats weigh most are known to all tasks, which drop those repeats before
+    the shuffle. Repeats of any other payload are few, and are dropped where they arrive.
+    """
+    heaviest = repeated.orderBy(F.desc("waste"), "digest").limit(_MOST_REPEATED)
+    judged = captures.join(F.broadcast(heaviest.select("digest", "needed")), "digest", "left")
+    is_needed = F.col("needed") == F.xxhash64("capture")
+    columns = _key_of_copy(F.lit(1)), "payload"
+    if not has_repeated_originals:
+        return judged.where(F.isnull("needed") | is_needed).select(*columns)
+    once_each = judged.where(is_needed).select(*columns).distinct()
+    return judged.where(F.isnull("needed")).select(*columns).union(once_each)
+
+
+def _shard_of_key(plan: DataFrame, n_bytes: int, n_shards: int) -> Column:
     """The number of the range that `key` lies in. The ranges hold about equally many bytes."""
     draw = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52
-    chance = (F.col("size") + _HEADER_BYTES) * (_SAMPLES_PER_SHARD * n_shards / max(n_bytes, 1))
-    drawn = index.where(draw < chance).select("key").distinct()
+    chance = F.col("weight") * (_SAMPLES_PER_SHARD * n_shards / max(n_bytes, 1))
+    drawn = plan.where(draw < chance).select("key")
     sample = sorted(row.key for row in drawn.collect())
     borders = [sample[len(sample) * shard // n_shards] for shard in range(1, n_shards) if sample]
 
@@ -87,52 +132,56 @@ def _shard_of_key(index: DataFrame, n_bytes: int, n_shards: int) -> Column:
     return shard_of("key")
 
 
-def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
-    """The `key` of each capture that isn't the greatest of its payload, and that `original`."""
-    index = index.where(F.col("size") >= min_bytes)
-    payloads = index.groupBy("digest").agg(F.max("capture"), F.count("*"))
-    repeated = lookup(index, payloads.toDF("digest", "original", "n").where("n > 1"), "digest")
-    return repeated.where("capture != original").select("key", "original")
-
-
-def _records(rows: Iterable[dict], min_revisit_bytes: int) -> Iterator[tuple[bytes, str]]:
-    """Each page's record and date. Under one key, a row of `_revisits` precedes the pages."""
-    for _, same_key in groupby(rows, itemgetter("key")):
-        original, copy = None, 0
-        for row in same_key:
+def _records(rows: Iterable[dict]) -> Iterator[tuple[bytes, str]]:
+    """The record and date for each row of the `_plan`, which comes after any with its payload."""
+    payload = None
+    for row in rows:
+        if row["payload"] is not None:
+            payload = row["payload"]
+        if row["capture"]:
+            capture, copy = Capture(**row["capture"]), row["copy"] - 1
             if row["original"]:
-                original = Capture(**row["original"])
-                continue
-            capture = Capture(**row["capture"])
-            yield page_record(capture, row["payload"], original, copy), capture.date
-            if len(row["payload"]) >= min_revisit_bytes:
-                original = original or capture
-            copy += 1
+                original, sha1 = Capture(**row["original"]), bytes.fromhex(row["digest"])
+                yield revisit_record(capture, original, sha1, row["size"], copy), capture.date
+            else:
+                yield response_record(capture, payload, copy), capture.date
+
+
+def _sharded_rows(captures: DataFrame, layout: ArchiveLayout) -> DataFrame:
+    """The rows of the `_plan` and of the `_payloads`, each `shard` in a task and in order."""
+    captures = captures.withColumn("size", F.length("payload"))
+    # A payload too small to be revisited travels with each of its records.
+    is_small = F.col("size") < layout.min_revisit_bytes
+    index = storage.materialize(captures.withColumn("payload", F.when(is_small, F.col("payload"))))
+    repeated = index.where(~is_small).groupBy("digest").agg(
+        F.max("capture").alias("original"),
+        F.xxhash64(F.max("capture")).alias("needed"),
+        F.expr(f"(count(1) - 1) * (max(size) + {_HEADER_BYTES}L) AS waste"),
+    )
+    repeated = settle(repeated.where("waste > 0"))
+    plan, n_bytes, n_repeated_originals = settle_measuring(
+        _plan(index, repeated), "sum(weight)", "count_if(capture = original)"
+    )
+    n_shards = layout.n_shards(n_bytes)
+    return (
+        _payloads(captures.where(~is_small), repeated, n_repeated_originals > 0)
+        .unionByName(plan.drop("weight"), allowMissingColumns=True)
+        .withColumn("shard", _shard_of_key(plan, n_bytes, n_shards))
+        .repartitionById(n_shards, F.col("shard"))
+        .sortWithinPartitions("key", "copy")
+    )
 
 
 def _write_files(captures: DataFrame, folder: str, layout: ArchiveLayout) -> DataFrame:
     """The manifest, whose evaluation writes the files."""
-    index, n_bytes = storage.materialize_measuring(
-        captures.withColumn("size", F.length("payload")).drop("payload"),
-        f"sum(size + {_HEADER_BYTES})",
-    )
-    n_shards = min(max(math.ceil(n_bytes / layout.shard_bytes), 1), layout.max_shards)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         for shard, own in groupby(rows, itemgetter("shard")):
-            records = _records(own, layout.min_revisit_bytes)
-            for line in write_shard(folder, shard, records, layout.file_bytes):
+            for line in write_shard(folder, shard, _records(own), layout.file_bytes):
                 yield pa.RecordBatch.from_pylist([line])
 
-    return (
-        captures.drop("digest")
-        .unionByName(_revisits(index, layout.min_revisit_bytes), allowMissingColumns=True)
-        .withColumn("shard", _shard_of_key(index, n_bytes, n_shards))
-        .repartitionById(n_shards, F.col("shard"))
-        .sortWithinPartitions("key", F.isnull("original"))
-        .mapInArrow(write, MANIFEST_FIELDS)
-    )
+    return _sharded_rows(captures, layout).mapInArrow(write, MANIFEST_FIELDS)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

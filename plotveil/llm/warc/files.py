@@ -4,11 +4,11 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 
 from plotveil.llm.warc.records import CorruptArchive, info_record
+from plotveil.storage import locate_in_task
 
 _GZIP = 31
 _LEVEL = 6
@@ -16,11 +16,6 @@ _BUFFER_BYTES = 1 << 20
 _READ_BYTES = 1 << 14
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder that is named in Hadoop's way."""
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _member(record: bytes) -> bytes:
     return zlib.compress(record, _LEVEL, _GZIP)
 
@@ -29,7 +24,7 @@ class _OpenFile:
     """A file being written under a hidden name that no other attempt shares."""
 
     def __init__(self, folder: str):
-        self._file_system, self._folder = _locate(folder)
+        self._file_system, self._folder = locate_in_task(folder)
         self._temporary = f"{self._folder}/.{uuid.uuid4().hex}.open"
         self._stream = self._file_system.open_output_stream(self._temporary, None, _BUFFER_BYTES)
         self._checksum = hashlib.sha256()
@@ -80,7 +75,7 @@ def write_shard(
 
 def read_file(folder: str, name: str, sha256: str) -> Iterator[tuple[int, bytes]]:
     """Each record of a file with its offset. Raises at the end if the checksum is not `sha256`."""
-    file_system, path = _locate(folder)
+    file_system, path = locate_in_task(folder)
     checksum, offset, position = hashlib.sha256(), 0, 0
     member, parts = zlib.decompressobj(_GZIP), []
     with file_system.open_input_stream(f"{path}/{name}", None, _BUFFER_BYTES) as stream:

@@ -32,9 +32,13 @@ class Capture(NamedTuple):
         return _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), self.url)
 
 
+def _labelled(sha1: bytes) -> str:
+    return "sha1:" + base64.b32encode(sha1).decode()
+
+
 def digest(data: bytes) -> str:
     """The SHA-1 of some bytes in base 32, as WARC tools write it."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    return _labelled(hashlib.sha1(data).digest())
 
 
 def _record_id(*identity: object) -> str:
@@ -58,32 +62,40 @@ def info_record(first_record: bytes, date: str) -> bytes:
     return _record(headers, b"software: plotveil\r\nformat: WARC File Format 1.1\r\n")
 
 
-def page_record(capture: Capture, payload: bytes, original: Capture | None, copy: int) -> bytes:
-    """A response, or a revisit of `original`, which keeps the HTTP headers but not the payload.
-
-    `copy` counts the identical captures before this one, so that each has an id of its own.
-    """
-    payload_digest, target = digest(payload), capture.target
-    headers = {
-        "WARC-Type": "revisit" if original else "response",
+def _page_headers(kind: str, capture: Capture, payload_digest: str, copy: int) -> dict[str, object]:
+    return {
+        "WARC-Type": kind,
         "WARC-Record-ID": _record_id(*capture, payload_digest, copy),
         "WARC-Date": capture.date,
-        "WARC-Target-URI": target,
+        "WARC-Target-URI": capture.target,
         "WARC-Page-ID": capture.page_id,
         "WARC-Payload-Digest": payload_digest,
         "Content-Type": "application/http; msgtype=response",
     }
-    if original:
-        headers |= {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Truncated": "length",
-            "WARC-Refers-To": _record_id(*original, payload_digest, 0),
-            "WARC-Refers-To-Target-URI": original.target,
-            "WARC-Refers-To-Date": original.date,
-            "WARC-Refers-To-Page-ID": original.page_id,
-        }
+
+
+def _http_head(n_bytes: int) -> bytes:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    return _record(headers, http % len(payload) + _BLANK_LINE + (b"" if original else payload))
+    return http % n_bytes + _BLANK_LINE
+
+
+def response_record(capture: Capture, payload: bytes, copy: int) -> bytes:
+    """`copy` counts the identical captures before this one, so that each has an id of its own."""
+    headers = _page_headers("response", capture, digest(payload), copy)
+    return _record(headers, _http_head(len(payload)) + payload)
+
+
+def revisit_record(capture: Capture, original: Capture, sha1: bytes, size: int, copy: int) -> bytes:
+    """A record with the HTTP headers of a payload that the response of `original` holds."""
+    headers = _page_headers("revisit", capture, _labelled(sha1), copy) | {
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Truncated": "length",
+        "WARC-Refers-To": _record_id(*original, _labelled(sha1), 0),
+        "WARC-Refers-To-Target-URI": original.target,
+        "WARC-Refers-To-Date": original.date,
+        "WARC-Refers-To-Page-ID": original.page_id,
+    }
+    return _record(headers, _http_head(size))
 
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
@@ -96,7 +108,7 @@ def _optional_int(value: str | None) -> int | None:
 
 
 def read_record(record: bytes) -> dict | None:
-    """The fields of a `page_record`, after checking its lengths and digests; None for others."""
+    """The fields of a page's record, after checking its lengths and digests; None for others."""
     headers, rest = _split_message(record)
     block = rest.removesuffix(_BLANK_LINE)
     stated = int(headers["Content-Length"]), headers["WARC-Block-Digest"]

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from plotveil import storage
 from plotveil.llm.frames import small_table
+from plotveil.llm.warc import archive
 from plotveil.llm.warc.archive import ArchiveLayout, read_archive, write_archive
-from plotveil.llm.warc.records import Capture, CorruptArchive, page_record, read_record
+from plotveil.llm.warc.records import Capture, CorruptArchive, read_record, response_record
+from tests.llm import brute_force
 from tests.llm.support import prose, with_clashing_columns
 
 SMALL = ArchiveLayout(file_bytes=6000, shard_bytes=40_000)
@@ -63,8 +65,38 @@ def test_pages_come_back_exactly_in_sorted_files_of_bounded_size(spark, tmp_path
     assert urls == sorted(url for _, url, _ in rows)
 
 
-def test_the_bytes_do_not_depend_on_order_or_partitioning(spark, tmp_path, configure):
+def test_a_reader_that_knows_only_the_standard_restores_every_page(spark, tmp_path):
+    write_archive(pages(spark, crawl() + crawl()[-5:]), str(tmp_path), ArchiveLayout(6000))
+    files = files_in(tmp_path)
+    restored = brute_force.archived_pages(gzip.decompress(b"".join(files.values())))
+    assert restored == sorted((url, html.encode()) for _, url, html in crawl() + crawl()[-5:])
+    assert len(files) > len({name.split("-")[1] for name in files}) > 1
+
+
+def test_copies_of_one_row_are_written_by_many_tasks_from_one_payload(spark, tmp_path, monkeypatch):
+    def counting_payloads(captures, layout):
+        rows = shard(captures, layout)
+        n_payloads.append(rows.where("payload IS NOT NULL").count())
+        return rows
+
+    shard, n_payloads = archive._sharded_rows, []
+    monkeypatch.setattr(archive, "_sharded_rows", counting_payloads)
+    copies = spark.range(100_000).selectExpr("7L page_id", "'u' url", "repeat('same', 500) html")
+    manifest = write_archive(copies, str(tmp_path)).collect()
+    assert n_payloads == [1] and len(manifest) >= 3
+    assert sum(line.n_records - 1 for line in manifest) == 100_000
+    assert max(line.n_records for line in manifest) < 60_000
+
+
+def test_the_shards_of_a_large_table_fill_several_files_and_stay_bounded():
+    layout = ArchiveLayout()
+    assert 4 * layout.file_bytes < 10**14 / layout.n_shards(10**14) < 2.2e9
+    assert [layout.n_shards(n_bytes) for n_bytes in (0, 10**9, 10**12)] == [1, 60, 1024]
+
+
+def test_the_bytes_do_not_depend_on_the_plan(spark, tmp_path, configure, monkeypatch):
     write_archive(pages(spark, crawl()), f"{tmp_path}/one", SMALL)
+    monkeypatch.setattr(archive, "_MOST_REPEATED", 0)
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "Asia/Tokyo"})
     write_archive(pages(spark, crawl()[::-1]).repartition(5), f"{tmp_path}/another one", SMALL)
     assert files_in(tmp_path / "one") == files_in(tmp_path / "another one")
@@ -89,7 +121,7 @@ def test_a_stopped_job_shows_nothing_and_its_rerun_doubles_nothing(spark, tmp_pa
 
 def test_damage_is_noticed(spark, tmp_path):
     # The record and the file are deliberately corrupted for the test.
-    record = page_record(Capture(1, "http://a.test/", "2020-01-01T00:00:00Z"), b"text", None, 0)
+    record = response_record(Capture(1, "http://a.test/", "2020-01-01T00:00:00Z"), b"text", 0)
     with pytest.raises(CorruptArchive):
         read_record(record.replace(b"\ntext", b"\ntest"))
     write_archive(pages(spark, crawl()), str(tmp_path))
