@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import structs
@@ -127,15 +127,15 @@ def fit_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
     examples_per_class: int = 2000,
-    max_example_bytes: int = 1 << 15,
+    bytes_per_class: int = 1 << 24,
     dictionary_bytes: int = 1 << 19,
     level: int = 5,
 ) -> QualityModel:
     """Learn from `labels`, which marks some ids as good (1) or bad (0).
 
-    The fit sees at most `examples_per_class` whole texts of each class, none of them longer than
-    `max_example_bytes`. The curve is fitted on margins under dictionaries that never saw the text,
-    and then shifted to the true class sizes.
+    The fit sees at most `examples_per_class` whole texts of each class, and of those, shortest
+    first, no more than it takes to reach `bytes_per_class`. The curve is fitted on margins under
+    dictionaries that never saw the text, and then shifted to the true class sizes.
 
     Null ids and other labels are ignored, copies of a text count once, and of conflicting labels
     the good one holds. Without examples of both classes, every text gets the smoothed share of
@@ -145,8 +145,10 @@ def fit_quality(
     sample = sample_labelled(
         documents, labels, label_column, examples_per_class, id_column, text_column
     )
-    examples = sample.examples.where(F.length("text") <= max_example_bytes)
-    examples = examples.withColumn("key", F.md5("text")).toArrow().sort_by("key")
+    size, examples = F.length("text"), sample.examples.withColumn("key", F.md5("text"))
+    before = F.sum(size).over(Window.partitionBy("label").orderBy(size, "key")) - size
+    examples = examples.withColumn("before", before).where(F.col("before") < bytes_per_class)
+    examples = examples.toArrow().sort_by("key")
     texts, is_good = examples["text"].to_numpy(), examples["label"].to_numpy() == 1
 
     prior = np.log((sample.class_sizes.get(1, 0) + 1) / (sample.class_sizes.get(0, 0) + 1))
@@ -175,7 +177,8 @@ def score_quality(
     """Add `margin` and `score`, the probability of being good, judging each whole text.
 
     A null or empty text has margin 0, and the share of good labels as its score. Rows are judged
-    one by one, so repeated rows stay; columns with the new names are replaced.
+    one by one, so repeated rows stay and an empty table stays empty. Columns with the new names are
+    replaced.
     """
 
     @F.arrow_udf("margin double, score double")

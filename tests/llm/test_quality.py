@@ -7,6 +7,7 @@ import pytest
 
 from plotveil.llm.frames import sample_labelled, small_table
 from plotveil.llm.quality import fit_quality, score_quality
+from tests.llm import brute_force
 from tests.llm.support import documents, kept_their_columns, plan_of, prose, with_clashing_columns
 
 
@@ -46,6 +47,25 @@ def test_unseen_texts_get_accurate_and_calibrated_scores(spark, model):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    texts = [text for text, _ in labelled_texts(4, 15)]
+    texts += [None, "", "é", " ".join(texts)]
+    rows = sorted(score_quality(documents(spark, texts), model).collect())
+    expected = [brute_force.quality_score(text, model) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("bytes_per_class", [1 << 24, 200_000])
+def test_a_class_of_long_texts_is_learnt_too(spark, bytes_per_class):
+    texts = [prose(random.Random(seed), 7000) for seed in range(20)]
+    texts += [text for text, is_good in labelled_texts(5, 50) if not is_good]
+    marks = labels(spark, [(number, int(number < 20)) for number in range(30)])
+    model = fit_quality(documents(spark, texts), marks, bytes_per_class=bytes_per_class)
+    unseen, marks = zip(*labelled_texts(6, 100))
+    rows = sorted(score_quality(documents(spark, unseen), model).collect())
+    assert np.mean([(row.score >= 0.5) == mark for row, mark in zip(rows, marks)]) > 0.9
+
+
 def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     assert fitted(spark, partitions=7) == model
 
