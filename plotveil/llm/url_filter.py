@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plotveil.llm.frames import named, unwrap, wrap
 from plotveil.llm.urls import address_key, alias_references, host_of, path_of, resolve
 from plotveil.operators.graphs import connected_components
-from plotveil.operators.joins import lookup
+from plotveil.operators.joins import drop_matching, lookup
 from plotveil.storage import materialize, materialize_measuring
 
 ALLOW, BLOCK = "allow", "block"
@@ -76,7 +76,12 @@ def _parts(url: Column) -> list[Column]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, aliases: DataFrame, *, url_column: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    aliases: DataFrame,
+    *,
+    url_column: str = "url",
+    stop_at_allowed: bool = False,
 ) -> DataFrame:
     """Add `host`, `path`, the `rule` that fits, the `verdict`, and `blocked_as`.
 
@@ -84,11 +89,13 @@ def judge_urls(
     starts with its own. The longest rule wins, and of equally long ones an allow. `aliases` has the
     addresses `source` and `target`, from `page_aliases` or a crawler's redirects; they need not be
     among the pages. `blocked_as` names the blocked address from which a page inherits its verdict.
-    Where neither rules nor aliases decide, the verdict is allow.
+    Where neither rules nor aliases decide, the verdict is allow. With `stop_at_allowed`, no block
+    travels through an allowed address, so a blocked page can't reach a site's mirrors by naming it.
 
     A null or malformed address has an empty host and path, and no rules or aliases. Rules without
     host or action are ignored, and a null path fits all. Repeated pages stay, repeated rules and
-    links count once, and cycles are harmless. Columns with the new names are replaced.
+    links count once, and cycles are harmless. Any of the tables may be empty, and no pages give no
+    rows. Columns with the new names are replaced.
     """
     links = aliases.select(*(address_key(F.col(end)).alias(end) for end in ("source", "target")))
     links = materialize(links).where("source != target")
@@ -100,6 +107,11 @@ def judge_urls(
     # This grows with the pages, and packs so well that the planner would take it for small.
     ruled = materialize(_fitting_rules(places, rules)).hint("merge")
 
+    if stop_at_allowed:
+        allowed = lookup(ends, ruled.where(F.col("action") == ALLOW), ["host", "path"]).select("id")
+        allowed = materialize(allowed.distinct())
+        for end in ("source", "target"):
+            links = drop_matching(links, allowed.toDF(end), end, are_distinct=True)
     components = connected_components(links)
     blocked = lookup(ends, ruled.where(F.col("action") == BLOCK), ["host", "path"])
     first_blocked = F.min("id").alias("origin")

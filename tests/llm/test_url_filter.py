@@ -15,11 +15,12 @@ from tests.llm.support import kept_their_columns, plan_of, with_clashing_columns
 RULES = [("block", "bad.test", "/"), ("allow", "bad.test", "/fine"), ("allow", "good.test", "/")]
 
 
-def judged(spark, urls, rules=RULES, links=()):
+def judged(spark, urls, rules=RULES, links=(), **options):
     return judge_urls(
         with_clashing_columns(small_table(spark, enumerate(urls), "n long, url string"), "host"),
         small_table(spark, rules, "action string, host string, path string"),
         small_table(spark, links, "source string, target string"),
+        **options,
     )
 
 
@@ -64,6 +65,19 @@ def test_blocks_reach_all_aliases_but_those_that_are_allowed(spark):
     assert [(row.verdict, row.blocked_as) for row in rows] == [*expected.values()] * 2
 
 
+@pytest.mark.parametrize("stop_at_allowed", [False, True])
+def test_blocks_spread_over_a_random_graph_as_by_union_find(spark, stop_at_allowed):
+    chance = random.Random(1)
+    hosts = chance.choices(["bad", "good", "other"], [1, 6, 30], k=600)
+    urls = [f"http://{host}.test/{number}" for number, host in enumerate(hosts)]
+    links = [tuple(chance.choices(urls, k=2)) for _ in range(330)]
+    passable = [link for link in links if not (stop_at_allowed and "good" in "".join(link))]
+    reached = brute_force.blocked_aliases(passable, [url for url in urls if "bad" in url])
+    rows = judged(spark, urls, links=links, stop_at_allowed=stop_at_allowed).collect()
+    blocked = {row.url for row in rows if row.verdict == "block"}
+    assert blocked == {url for url in reached if "good" not in url} and 40 < len(blocked) < 400
+
+
 def test_aliases_are_read_from_canonical_links_and_refreshes(spark):
     targets = {
         '<LINK href="/c?a=1&amp;b=2" REL="canonical">': ["http://s.test/c?a=1&b=2"],
