@@ -176,7 +176,8 @@ def grade_severity(
 
     `severity` is the expected grade, and `toxic` says that a grade of `toxic_from` or more is at
     least as likely as not. A null or empty text is graded like one without any known term. Rows are
-    judged one by one, so repeated rows stay; columns with the new names are replaced.
+    judged one by one, so repeated rows stay and an empty table stays empty. Columns with the new
+    names are replaced.
     """
     return with_fields(documents, _judge(model, text_column, toxic_from))
 

@@ -98,6 +98,14 @@ def test_sequences_give_the_documents_back(spark, tokenizer_folder):
     assert list(restored.values()) == expected
 
 
+def test_a_very_long_text_is_packed_whole(spark, tokenizer_folder):
+    text, file = prose(random.Random(5), 300_000), f"{tokenizer_folder}/byte_bpe_50k.json"
+    rows = sorted(pack(token_pieces(documents(spark, [text]), file, 2, 1024), 1024).collect())
+    ids = np.frombuffer(b"".join(row.ids for row in rows), ID_TYPE).tolist()
+    assert ids == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 2]
+    assert len(sequence_lengths(rows)) == -(-len(ids) // 1024)
+
+
 def test_odd_documents_and_an_empty_table(spark, tokenizer_folder):
     file = f"{tokenizer_folder}/byte_bpe_50k.json"
     table = with_clashing_columns(documents(spark, [(None, "a"), (1, "a"), (1, "a")]), "ids")

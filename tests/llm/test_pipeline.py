@@ -18,6 +18,7 @@ PASSAGE, ITEM = prose(_chance, 60), prose(_chance, 30)
 CLEAN = {number: prose(_chance, _chance.randint(20, 400)) for number in range(60)}
 # "snarfle" is made up for the test and stands for an insult.
 TOXIC = {number: f"snarfle {prose(_chance, 80)} snarfle" for number in range(100, 120)}
+LONG = prose(_chance, 200_000)
 PLANTED = {
     200: CLEAN[3],
     201: CLEAN[4].replace(" ", "\n").replace("b", "B"),
@@ -26,9 +27,12 @@ PLANTED = {
     204: f"{prose(_chance, 50)} {ITEM}",
     205: None,
     206: "",
+    207: f"{LONG}<{PASSAGE}>",
+    208: f"{LONG}<{PASSAGE}>",
     None: "without an id",
 }
-SURVIVORS = CLEAN | {202: PLANTED[202], 203: "second;.", 205: None, None: PLANTED[None]}
+SURVIVORS = CLEAN | {number: PLANTED[number] for number in (202, 205, None)}
+SURVIVORS |= {203: "second;.", 207: f"{LONG}<>"}
 
 
 def write_corpus(spark, folder, pairs):
@@ -59,7 +63,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, corpus):
         gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
         removed.append(sorted(row.doc_id for row in gone.collect()))
         assert docs.dtypes == given.dtypes
-    assert removed == [list(TOXIC), [7, 200, 201, 206], [], [204]]
+    assert removed == [list(TOXIC), [7, 200, 201, 206, 208], [], [204]]
     rows = docs.collect()
     assert {row.doc_id: row.text for row in rows} == SURVIVORS and kept_their_columns(rows)
     assert all(row.n_chars == (row.text and len(row.text)) for row in rows)

@@ -3,11 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plotveil.llm.frames import small_table
 from plotveil.llm.ordinal import fit_ordinal, grade_probabilities
 from plotveil.llm.toxicity import drop_toxic, fit_severity, grade_severity
+from plotveil.llm.words import Words
+from tests.llm import brute_force
 from tests.llm.support import documents, kept_their_columns, plan_of, prose, with_clashing_columns
 
 # Made up for the test: words that stand for rudeness, insults and threats.
@@ -44,6 +47,20 @@ def test_the_fit_recovers_a_known_cumulative_link_model():
     assert grade_probabilities(np.array([-1e9, 0, 1e9]), thresholds).sum(axis=1) == pytest.approx(1)
 
 
+def test_severities_equal_those_of_a_plain_scorer(spark, model):
+    def weight_of(term):
+        return weights.get(Words.of(pa.array([term.encode()])).hashes[0], 0)
+
+    weights = dict(zip(model.vocabulary.hashes, model.weights, strict=True))
+    texts = [*graded_texts(2, 20)[0], None, "", "SNARFLED, snarfle_pffth " * 50]
+    expected = [
+        brute_force.expected_severity(text, weight_of, model.thresholds, model.grades)
+        for text in texts
+    ]
+    rows = sorted(grade_severity(documents(spark, texts), model).collect())
+    assert [row.severity for row in rows] == pytest.approx(expected)
+
+
 def test_unseen_texts_get_their_grade_as_expected_severity(spark, model):
     texts, grades = graded_texts(1, 300)
     graded = grade_severity(documents(spark, texts), model, toxic_from=2)
