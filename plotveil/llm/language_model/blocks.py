@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import changes, offsets_of, pack_bytes, runs, unpack_bytes
+from plotveil.llm.memory import return_freed_memory
 from plotveil.operators.joins import union_all
 
 FIELDS = "kind string, shard long, sender long, records binary"
@@ -87,11 +87,6 @@ class Shard:
         return _blocks(kind, answers, sizes, blocks["sender"].to_numpy(), self.number)
 
 
-def of_kind(blocks: DataFrame, *kinds: str) -> DataFrame:
-    """The blocks of some kinds."""
-    return blocks.where(F.col("kind").isin(*kinds))
-
-
 def in_each_shard(
     step: Callable[[Shard], Iterable[pa.RecordBatch]],
     *inputs: DataFrame,
@@ -101,8 +96,7 @@ def in_each_shard(
 
     def run(blocks: pa.Table) -> pa.Table:
         made = pa.Table.from_batches(step(Shard(blocks)))
-        # A worker outlives its task, and would otherwise hold on to all that Arrow has freed.
-        pa.default_memory_pool().release_unused()
+        return_freed_memory()
         return made
 
     return union_all(inputs).groupBy("shard", *apart_by).applyInArrow(run, FIELDS)

@@ -19,6 +19,7 @@ from plotveil.llm.frames import named, settle, utf8
 from plotveil.llm.language_model.blocks import FIELDS, Shard, deal, in_each_shard
 from plotveil.llm.language_model.text import Tokens
 from plotveil.llm.language_model.training import KEY, MASS, LanguageModel, Sampler, count_shards
+from plotveil.llm.memory import return_freed_memory
 from plotveil.operators.joins import union_all
 from plotveil.storage import release
 
@@ -33,6 +34,7 @@ def _segments(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Re
             ids, tokens = batch["id"][part], Tokens.of(batch["text"][part])
             columns = {name: [column.tobytes()] for name, column in tokens._asdict().items()}
             yield pa.record_batch({"ids": lists([len(ids)], ids), **columns})
+    return_freed_memory()
 
 
 def _tokens(segment: pa.StructScalar) -> Tokens:
@@ -44,26 +46,36 @@ def _questions(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.
     for segment in (row for batch in batches for row in batch.to_struct_array()):
         tokens, sender = _tokens(segment), segment["segment"].as_py()
         pairs = np.sort(tokens.pair_keys())
-        for kind, keys in (("pair", pairs[changes(pairs)]), ("word", tokens.words)):
+        for kind, keys in (("pairs", pairs[changes(pairs)]), ("words", tokens.words)):
             yield deal(kind, keys, keys, n_shards, sender)
 
 
-def _answers(unseen_word: np.ndarray, shard: Shard) -> Iterator[pa.RecordBatch]:
-    for kind, unseen in (("pair", np.zeros(1, MASS)), ("word", unseen_word)):
-        asked, keys = shard.records(kind, KEY), shard.records(f"{kind} keys", KEY)
-        values = np.append(shard.records(f"{kind} values", unseen.dtype), unseen)
-        places = np.searchsorted(keys, asked)
-        places[np.append(keys, np.uint64(0))[places] != asked] = len(keys)
-        yield shard.answer(kind, KEY, kind, values.take(places))
+def _places(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where each asked key stands among ascending ones, or their number if it isn't there."""
+    places = np.searchsorted(keys, asked)
+    return np.where(np.append(keys, np.uint64(0))[places] == asked, places, len(keys))
+
+
+def _answers(sampler: Sampler, unseen_word: np.ndarray, shard: Shard) -> Iterator[pa.RecordBatch]:
+    def values(kind: str, asked: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        known = np.append(shard.records(f"{kind}_values", unseen.dtype), unseen)
+        return known.take(_places(shard.records(f"{kind}_keys", KEY), asked))
+
+    pairs, words, singles = (shard.records(kind, KEY) for kind in ("pairs", "words", "singles"))
+    masses = values("pair", pairs, np.zeros(1, MASS))
+    masses[_places(singles, pairs) < len(singles)] = 1 - sampler.contexts.discount
+    yield shard.answer("pairs", KEY, "masses", masses)
+    yield shard.answer("words", KEY, "values", values("word", words, unseen_word))
 
 
 def _scores(sampler: Sampler, smoothed_size: int, segments: pa.Table, blocks: pa.Table) -> pa.Table:
     (segment,), answers = segments.to_struct_array(), Shard(blocks)
-    tokens, words = _tokens(segment), answers.records("word", sampler.word_layout)
+    tokens, words = _tokens(segment), answers.records("values", sampler.word_layout)
     codes, contexts = tokens.codes.astype(np.intp), tokens.contexts.astype(np.intp)
     _, pairs = distinct(tokens.pair_keys())
     counts = np.ascontiguousarray(words["n"])
-    chances = answers.records("pair", MASS)[pairs] / (sampler.contexts.strength + counts)[contexts]
+    crowds = sampler.contexts.strength + counts
+    chances = answers.records("masses", MASS)[pairs] / crowds[contexts]
     for backoff, in_parent in zip(words["backoff"].T, words["in_parent"].T, strict=True):
         chances += (backoff / sampler.n_samples)[contexts] * in_parent.astype(float)[codes]
 
@@ -82,12 +94,12 @@ def _scores(sampler: Sampler, smoothed_size: int, segments: pa.Table, blocks: pa
 
 
 def _scored(texts: DataFrame, model: LanguageModel, n_copies: int) -> DataFrame:
-    cut = partial(_segments, n_bytes=model.sampler.shard_bytes // 2)
+    cut = partial(_segments, n_bytes=model.sampler.shard_bytes)
     segments = texts.mapInArrow(cut, _SEGMENT_FIELDS)
     segments = settle(segments.withColumn("segment", F.monotonically_increasing_id()))
     questions = segments.mapInArrow(partial(_questions, n_shards=model.n_shards), FIELDS)
     answers = in_each_shard(
-        partial(_answers, model.unseen_word),
+        partial(_answers, model.sampler, model.unseen_word),
         questions.withColumn("copy", F.pmod(F.hash("sender"), F.lit(n_copies))),
         model.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))),
         apart_by=["copy"],

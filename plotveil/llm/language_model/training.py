@@ -10,7 +10,7 @@ Only the parent's own pull is drawn by the driver, from its tables one sweep ear
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import changes, distinct, runs, text_portions
-from plotveil.llm.frames import settle, utf8
+from plotveil.llm.frames import settle_apart, utf8
 from plotveil.llm.language_model.blocks import (
     FIELDS,
     Shard,
     deal,
     in_each_shard,
-    of_kind,
     records_of,
     sum_by_number,
 )
@@ -38,6 +37,8 @@ from plotveil.llm.language_model.seating import (
     reseat_parent,
 )
 from plotveil.llm.language_model.text import Tokens, pair_keys
+from plotveil.llm.memory import return_freed_memory
+from plotveil.operators.joins import union_all
 from plotveil.storage import release
 
 KEY = np.dtype("u8")
@@ -49,6 +50,8 @@ _TALLY = np.dtype([("word", KEY), ("serve", "i8"), ("laid", "i8")])
 _WORD = np.dtype([("word", KEY), ("n", "i8"), ("serve", "i8"), ("laid", "i8")])
 _ADVICE = np.dtype([("weight", "f4"), ("pull", "f4")])
 _SAMPLE = np.dtype([("serve", "i8"), ("laid", "i8"), ("parent_tables", "i8")])
+# The counts are the largest shuffle by far, so only part of them is on disk at a time.
+_COUNTING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class Sampler:
     burn_in: int = 3
     n_samples: int = 4
     seed: int = 0
-    shard_bytes: int = 1 << 23
+    shard_bytes: int = 1 << 22
 
     def __post_init__(self):
         if self.burn_in < 0 or min(self.n_samples, self.shard_bytes) < 1:
@@ -90,8 +93,9 @@ class Sampler:
 class LanguageModel:
     """Stored `blocks` with the keys and values of all pairs and words, in `n_shards` shards.
 
-    A pair's value is its count less its discounted tables, averaged over the samples. A word's has
-    the sampler's `word_layout`, and `unseen_word` is that of any word outside the vocabulary.
+    A pair's value is its count less its discounted tables, averaged over the samples; `singles`,
+    seen once, need none. A word's value has the sampler's `word_layout`, and `unseen_word` is that
+    of any word outside the vocabulary.
     """
 
     blocks: DataFrame
@@ -137,15 +141,20 @@ class _Steps:
     sampler: Sampler
     n_shards: int
 
-    def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(
+        self, turn: int, n_turns: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Count each portion's pairs, for the shards whose turn it is."""
         for batch in batches:
-            for part in text_portions(batch["text"], self.sampler.shard_bytes // 2):
+            for part in text_portions(batch["text"], self.sampler.shard_bytes):
                 tokens = Tokens.of(batch["text"][part])
                 pairs = np.sort(tokens.contexts.astype(np.int64) << 32 | tokens.codes)
                 starts, counts = runs(changes(pairs))
                 contexts, words = (tokens.words[own] for own in np.divmod(pairs[starts], 1 << 32))
                 counted = records_of(_COUNT, contexts, words, counts)
-                yield deal("counts", counted, pair_keys(contexts, words), self.n_shards)
+                blocks = deal("counts", counted, pair_keys(contexts, words), self.n_shards)
+                yield blocks.filter(blocks["shard"].to_numpy() % n_turns == turn)
+        return_freed_memory()
 
     def seat_pairs(self, shard: Shard) -> Iterator[pa.RecordBatch]:
         """Add up the counts, and start each dish with the tables that its size suggests."""
@@ -189,7 +198,7 @@ class _Steps:
         yield shard.answer("tallies", _TALLY, "advice", advice.take(places))
         yield shard.keep("totals", np.array([serve.sum(), tables.sum(), weights.sum()]))
         if sweep in self.sampler.sampled_sweeps:
-            yield shard.keep(f"sample {sweep}", records_of(_SAMPLE, serve, laid, tables))
+            yield shard.keep(f"sample_{sweep}", records_of(_SAMPLE, serve, laid, tables))
 
     def reseat_pairs(self, sweep: int, all_weight: float, shard: Shard) -> Iterator[pa.RecordBatch]:
         dishes, advice = shard.records("dishes", _DISH).copy(), shard.records("advice", _ADVICE)
@@ -205,33 +214,43 @@ class _Steps:
         self, parent_sizes: list[float], unseen: np.ndarray, shard: Shard
     ) -> Iterator[pa.RecordBatch]:
         """Turn the samples into the terms of their predictive probabilities."""
-        sampler, singles = self.sampler, shard.records("singles", KEY)
+        sampler = self.sampler
         dishes, words = shard.records("dishes", _DISH), shard.records("words", _WORD)
-        keys = np.append(singles, pair_keys(dishes["context"], dishes["word"]))
-        masses = np.full(len(keys), 1 - sampler.contexts.discount, MASS)
-        mean_tables = dishes["sampled_tables"] / sampler.n_samples
-        masses[len(singles) :] = dishes["n"] - sampler.contexts.discount * mean_tables
-        order = np.argsort(keys, kind="stable")
-        yield shard.keep("pair keys", keys[order])
-        yield shard.keep("pair values", masses[order])
+        discounts = sampler.contexts.discount * dishes["sampled_tables"] / sampler.n_samples
+        yield shard.keep("pair_keys", pair_keys(dishes["context"], dishes["word"]))
+        yield shard.keep("pair_values", (dishes["n"] - discounts).astype(MASS))
 
         values = records_of(sampler.word_layout, words["n"], 0, unseen)
         for number, sweep in enumerate(sampler.sampled_sweeps):
-            sample = shard.records(f"sample {sweep}", _SAMPLE)
+            sample = shard.records(f"sample_{sweep}", _SAMPLE)
             seated = sample["serve"] - sampler.parent.discount * sample["parent_tables"]
             crowd = sampler.parent.strength + parent_sizes[number]
             values["in_parent"][:, number] += seated / crowd
             values["backoff"][:, number] = sampler.contexts.backoff(words["n"], sample["laid"])
-        yield shard.keep("word keys", words["word"])
-        yield shard.keep("word values", values)
+        yield shard.keep("word_keys", words["word"])
+        yield shard.keep("word_values", values)
+
+
+def _stored(step: Callable, *inputs: DataFrame) -> dict[str, DataFrame]:
+    """The blocks that a step makes in all shards, by kind."""
+    return settle_apart(in_each_shard(step, *inputs), "kind")
 
 
-def _totals(blocks: DataFrame, n: int) -> list[float]:
+def _totals(stored: dict[str, DataFrame], n: int) -> list[float]:
     """The sums of the `n` numbers that each shard has reported."""
-    reported = b"".join(row.records for row in of_kind(blocks, "totals").collect())
+    reported = b"".join(row.records for row in stored["totals"].collect())
+    release(stored["totals"])
     return [math.fsum(column) for column in np.frombuffer(reported).reshape(-1, n).T]
 
 
+def _first_seating(texts: DataFrame, steps: _Steps) -> list[list[DataFrame]]:
+    """The tables of the singles, of the words' counts, of the dishes and of their tallies."""
+    n_turns = min(steps.n_shards, _COUNTING_PASSES)
+    counters = (partial(steps.count_pairs, turn, n_turns) for turn in range(n_turns))
+    stored = [_stored(steps.seat_pairs, texts.mapInArrow(count, FIELDS)) for count in counters]
+    return [[own[kind] for own in stored] for kind in ("singles", "words", "dishes", "tallies")]
+
+
 def fit_language_model(
     documents: DataFrame, sampler: Sampler = Sampler(), *, text_column: str = "text"
 ) -> LanguageModel:
@@ -243,35 +262,33 @@ def fit_language_model(
     """
     texts = documents.select(utf8(text_column).alias("text"))
     steps = _Steps(sampler, count_shards(texts, sampler.shard_bytes))
-    counts = texts.mapInArrow(steps.count_pairs, FIELDS)
-    first = pairs = settle(in_each_shard(steps.seat_pairs, counts))
-    vocabulary = settle(in_each_shard(steps.gather_words, of_kind(first, "words")))
+    singles, word_counts, dishes, tallies = _first_seating(texts, steps)
+    vocabulary = _stored(steps.gather_words, *word_counts)
     n_tokens, n_words = map(int, _totals(vocabulary, 2))
+    release(*word_counts)
 
-    parent, chance, words = sampler.parent, sampler.chance(0), of_kind(vocabulary, "words")
-    samples, parent_sizes, unseen, n_tables = {}, [], [], n_words
+    parent, chance, n_tables = sampler.parent, sampler.chance(0), n_words
+    samples, parent_sizes, unseen = [], [], []
     for sweep in range(sampler.sampled_sweeps.stop):
         rate = parent.draw_pull(n_tables, chance) / (n_words + 1)
-        step = partial(steps.reseat_words, sweep, rate)
-        reseated = settle(in_each_shard(step, words, of_kind(pairs, "tallies")))
-        n_customers, n_tables, all_weight = _totals(reseated, 3)
-        if sweep + 1 < sampler.sampled_sweeps.stop:
-            all_weight += draw_unseated_weights(1, rate, parent.discount, chance)[0]
-            step, before = partial(steps.reseat_pairs, sweep + 1, all_weight), pairs
-            advice = of_kind(reseated, "advice")
-            pairs = settle(in_each_shard(step, of_kind(before, "dishes"), advice))
-            if before is not first:
-                release(before)
+        words = _stored(partial(steps.reseat_words, sweep, rate), vocabulary["words"], *tallies)
+        n_customers, n_tables, all_weight = _totals(words, 3)
+        release(*tallies)
         if sweep in sampler.sampled_sweeps:
-            samples[sweep] = reseated
+            samples.append(words[f"sample_{sweep}"])
             parent_sizes.append(n_customers)
             unseen.append(parent.backoff(n_customers, n_tables) / (n_words + 1))
-        else:
-            release(reseated)
-
-    inputs = [of_kind(first, "singles"), of_kind(pairs, "dishes"), words]
-    inputs += [of_kind(blocks, f"sample {sweep}") for sweep, blocks in samples.items()]
-    blocks = settle(in_each_shard(partial(steps.predict, parent_sizes, np.array(unseen)), *inputs))
-    release(first, pairs, vocabulary, *samples.values())
+        if sweep + 1 < sampler.sampled_sweeps.stop:
+            all_weight += draw_unseated_weights(1, rate, parent.discount, chance)[0]
+            step = partial(steps.reseat_pairs, sweep + 1, all_weight)
+            pairs = _stored(step, words["advice"], *dishes)
+            release(*dishes)
+            dishes, tallies = [pairs["dishes"]], [pairs["tallies"]]
+        release(words["advice"])
+
+    sampled = [vocabulary["words"], *dishes, *samples]
+    predictions = _stored(partial(steps.predict, parent_sizes, np.array(unseen)), *sampled)
+    release(*sampled)
+    blocks = union_all([*singles, *predictions.values()])
     unseen_word = records_of(sampler.word_layout, [0], 1, unseen)
     return LanguageModel(blocks, steps.n_shards, n_tokens, n_words, unseen_word, sampler)

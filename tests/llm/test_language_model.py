@@ -111,13 +111,14 @@ def test_scores_are_those_of_the_sequential_sampler_and_beat_word_counts(spark,
 
 
 def test_the_probabilities_after_every_word_add_up_to_one(model):
-    blocks = sorted(model.blocks.collect())
+    blocks = model.blocks.orderBy("shard").collect()
 
     def stored(kind, layout):
         return np.frombuffer(b"".join(row.records for row in blocks if row.kind == kind), layout)
 
-    keys, words = stored("word keys", KEY), stored("word values", SAMPLER.word_layout)
-    masses = dict(zip(stored("pair keys", KEY), stored("pair values", MASS), strict=True))
+    keys, words = stored("word_keys", KEY), stored("word_values", SAMPLER.word_layout)
+    masses = dict(zip(stored("pair_keys", KEY), stored("pair_values", MASS), strict=True))
+    masses |= dict.fromkeys(stored("singles", KEY), 1 - SAMPLER.contexts.discount)
     in_parent = np.append(words, model.unseen_word)["in_parent"]
     assert in_parent.sum(axis=0) == pytest.approx([1] * SAMPLER.n_samples, rel=1e-5)
     assert len(masses) == len({pair for text in TRAINING for pair in brute_force.word_pairs(text)})
