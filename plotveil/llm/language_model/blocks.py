@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import changes, offsets_of, pack_bytes, runs, unpack_bytes
 from plotveil.llm.memory import return_freed_memory
@@ -78,6 +79,11 @@ class Shard:
         """A block for this same shard."""
         return _blocks(kind, records, [len(records)], [self.number], self.number)
 
+    def report(self, kind: str, *numbers: float) -> pa.RecordBatch:
+        """A block with this shard's share of some totals, for `add_up`."""
+        text = " ".join(f"{number:.18f}" for number in numbers)
+        return self.keep(kind, np.frombuffer(text.encode(), np.uint8))
+
     def answer(
         self, asked: str, layout: np.dtype, kind: str, answers: np.ndarray
     ) -> pa.RecordBatch:
@@ -87,6 +93,13 @@ class Shard:
         return _blocks(kind, answers, sizes, blocks["sender"].to_numpy(), self.number)
 
 
+def add_up(reports: DataFrame, n: int) -> list[float]:
+    """The sums of the `n` numbers in all reports. They are decimal, so their order can't matter."""
+    numbers = F.split(F.col("records").cast("string"), " ").cast("array<decimal(38, 18)>")
+    totals = reports.agg(*(F.sum(numbers[at]) for at in range(n))).first()
+    return [float(total or 0) for total in totals]
+
+
 def in_each_shard(
     step: Callable[[Shard], Iterable[pa.RecordBatch]],
     *inputs: DataFrame,

@@ -25,6 +25,7 @@ from plotveil.llm.frames import settle_apart, utf8
 from plotveil.llm.language_model.blocks import (
     FIELDS,
     Shard,
+    add_up,
     deal,
     in_each_shard,
     records_of,
@@ -183,7 +184,7 @@ class _Steps:
         words, places = np.unique(parts["word"], return_inverse=True)
         sums = [sum_by_number(places, parts[name], len(words)) for name in _WORD.names[1:]]
         yield shard.keep("words", records_of(_WORD, words, *sums))
-        yield shard.keep("totals", np.array([parts["n"].sum(), len(words)], float))
+        yield shard.report("totals", parts["n"].sum(), len(words))
 
     def reseat_words(self, sweep: int, rate: float, shard: Shard) -> Iterator[pa.RecordBatch]:
         words, tallies = shard.records("words", _WORD), shard.records("tallies", _TALLY)
@@ -196,7 +197,7 @@ class _Steps:
         tables, weights = reseat_parent(serve, rate, self.sampler.parent.discount, chance)
         advice = records_of(_ADVICE, weights, self.sampler.contexts.draw_pull(laid, chance))
         yield shard.answer("tallies", _TALLY, "advice", advice.take(places))
-        yield shard.keep("totals", np.array([serve.sum(), tables.sum(), weights.sum()]))
+        yield shard.report("totals", serve.sum(), tables.sum(), weights.sum())
         if sweep in self.sampler.sampled_sweeps:
             yield shard.keep(f"sample_{sweep}", records_of(_SAMPLE, serve, laid, tables))
 
@@ -238,9 +239,9 @@ def _stored(step: Callable, *inputs: DataFrame) -> dict[str, DataFrame]:
 
 def _totals(stored: dict[str, DataFrame], n: int) -> list[float]:
     """The sums of the `n` numbers that each shard has reported."""
-    reported = b"".join(row.records for row in stored["totals"].collect())
+    totals = add_up(stored["totals"], n)
     release(stored["totals"])
-    return [math.fsum(column) for column in np.frombuffer(reported).reshape(-1, n).T]
+    return totals
 
 
 def _first_seating(texts: DataFrame, steps: _Steps) -> list[list[DataFrame]]:

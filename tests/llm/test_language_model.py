@@ -6,9 +6,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plotveil.llm.language_model.blocks import Shard, add_up
 from plotveil.llm.language_model.scoring import score_texts
 from plotveil.llm.language_model.seating import (
     TABULATED_CUSTOMERS,
@@ -135,6 +137,14 @@ def test_results_depend_neither_on_partitions_nor_on_passes(spark, model, config
     assert scores_of(spark, texts, again, max_passes=2) == expected
 
 
+def test_totals_of_many_shards_lose_no_small_share_beside_a_large_one(spark):
+    shard, shares = Shard(pa.table({"shard": [0]})), [2.0**52, *[0.25] * 400]
+    reports = pa.Table.from_batches([shard.report("totals", 1, share) for share in shares])
+    reports = spark.createDataFrame(reports.combine_chunks())
+    assert add_up(reports.coalesce(1), 2) == add_up(reports.repartition(7), 2) == [401, 2**52 + 100]
+    assert add_up(reports.limit(0), 2) == [0, 0]
+
+
 def test_odd_rows_are_each_scored(spark, model):
     pairs = [(None, "again"), (1, " \n"), (1, " \n"), (2, "again " * 1_000_000), (3, "x" * 10**6)]
     invalid = spark.range(4, 5).select("id", F.lit(b"\xff AGAIN").cast("string"))
