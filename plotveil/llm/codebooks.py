@@ -98,6 +98,36 @@ class PivotedVectors:
         part_width = math.ceil((longest or 1) / quantiser.n_parts)
         first = table.orderBy(named(id_column).asc_nulls_last(), vector).limit(quantiser.n_entries)
         codebooks = quantiser.parts(first.select(vector).toArrow()[0], part_width)
+        return cls._stored(table, vector_column, quantiser, codebooks)
+
+    @classmethod
+    def under(
+        cls,
+        table: DataFrame,
+        codebooks: np.ndarray,
+        quantiser: Quantiser,
+        *,
+        vector_column: str = "embedding",
+    ) -> "PivotedVectors":
+        """Start from trained codebooks, to compress other vectors with them or to train them on.
+
+        Rows are dropped as in `of`, and padded to the length that the codebooks stand for. Raises
+        ValueError if a vector is longer than that, or if there are vectors but no entries.
+        """
+        n_parts, n_entries, part_width = codebooks.shape
+        if n_parts != quantiser.n_parts:
+            raise ValueError(f"there are {n_parts} codebooks for {quantiser.n_parts} parts")
+        table = table.where(is_finite(named(vector_column)))
+        longest = table.agg(F.max(F.size(named(vector_column)))).first()[0]
+        if longest is not None and (longest > n_parts * part_width or not n_entries):
+            raise ValueError(f"codebooks of {codebooks.shape} can't code {longest} components")
+        return cls._stored(table, vector_column, quantiser, codebooks)
+
+    @classmethod
+    def _stored(
+        cls, table: DataFrame, vector_column: str, quantiser: Quantiser, codebooks: np.ndarray
+    ) -> "PivotedVectors":
+        vector, part_width = named(vector_column), codebooks.shape[2]
         pivots = np.array([choose_pivots(entries, quantiser.n_pivots) for entries in codebooks])
 
         @F.arrow_udf("binary")
