@@ -97,9 +97,9 @@ def _ingest(arguments: Namespace) -> None:
     """Append the dumps that have newly landed to typed comment and post tables."""
     spark, queries = start_session(arguments), []
     for kind in KINDS:
-        lines = dumps.stream_dump_lines(spark, f"{arguments.dump_root}/{kind.name}")
+        files = dumps.stream_dump_files(spark, f"{arguments.dump_root}/{kind.name}")
         job = IncrementalIngest(spark, f"{arguments.folder}/{kind.name}", kind)
-        queries.append(job.start(lines, interval=arguments.interval))
+        queries.append(job.start(files, interval=arguments.interval))
     wait_for(*queries)
 
 

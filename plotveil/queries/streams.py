@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plotveil import storage
 from plotveil.operators.labels import with_label
 from plotveil.sources import replay
+from plotveil.sources.dumps import stream_dump_files
 from plotveil.sources.records import COMMENTS, RecordKind, accepted, parse_lines
 from plotveil.sources.snapshot import Snapshot
 from plotveil.streaming.counts import MonthlyCounts, SpoilerBursts, TopCommunities
@@ -35,7 +36,7 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(kind: RecordKind) -> DataFrame:
         job = IncrementalIngest(spark, _job_folder(spark), kind)
-        taken = _final_result(job, replay.dump_feed(snapshot, kind))
+        taken = _final_result(job, replay.dump_feed(snapshot, kind, stream_dump_files))
         return taken.select("file_name", "id", "created", "subreddit", F.col("score").cast("long"))
 
     return snapshot.for_both_kinds(records)

@@ -4,6 +4,8 @@ A dump is a text file with one JSON object per line, plain or packed as .gz, .bz
 dump may instead be a folder `file_name=NAME` of part files, which many tasks can write and read.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Downloads keep the mirror's modification time, and by default a stream skips older files.
 ANY_FILE_AGE = "36500d"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _open(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The text under `path`; raises ValueError if a file is packed in an unreadable format."""
@@ -54,13 +58,17 @@ def _unescaped(name: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(replace(name, "+", "%2B"))).otherwise(name)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _dump_name() -> Column:
     # Names are escaped as parts of a URL, and that of a folder once more as a partition value.
     parent = _parent_name()
     of_folder = _unescaped(_unescaped(F.substring_index(parent, "=", -1)))
     of_file = _unescaped(F.col("_metadata.file_name"))
     file_name = F.when(parent.startswith("file_name="), of_folder).otherwise(of_file)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return file_name.alias("file_name")
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(_dump_name(), F.col("value").alias("line"))
 
 
 def _spread(lines: DataFrame, text: DataFrame) -> DataFrame:
@@ -74,6 +82,11 @@ def read_dump_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return _spread(_named_lines(text), text)
 
 
+def read_dump_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """`read_dump_lines` of exactly these files; no character in their paths is a wildcard."""
+    return read_dump_lines(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in files])
+
+
 def read_numbered_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """`read_dump_lines` with a `line_id` that sorts lines by file, then by place in the file."""
     text = _open(spark, path)
@@ -100,20 +113,30 @@ def read_lines_with_numbers(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "row + shift AS line_no", "line")
 
 
+def stream_dump_files(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream that lists each file of a landing folder once, without opening it.
+
+    A row has the file's `path`, and the `file_name` and `location` of the dump that it belongs to.
+    Empty files are left out. A dump in an unreadable format that has already landed is refused.
+    """
+    _open(spark, landing)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE).load(landing)
+    return files.select(_dump_name(), _location().alias("location"), "path")
+
+
 def stream_dump_lines(spark: SparkSession, landing: str) -> DataFrame:
     """`read_dump_lines` as a stream that takes each file of a landing folder once.
 
-    `location` is the path of the line's dump. A dump in an unreadable format is refused now, or if
-    it lands later, fails its batch before anything of that is committed.
+    A dump in an unreadable format is refused now, or if it lands later, fails its batch before
+    anything of that is committed.
     """
     landed = _open(spark, landing)
     text = spark.readStream.options(**_READ_OPTIONS, maxFileAge=ANY_FILE_AGE).text(landing)
     error = F.raise_error(F.concat(F.lit(_REPACK), "_metadata.file_path"))
     suffix = F.concat(F.lit("."), F.lower(F.substring_index("_metadata.file_name", ".", -1)))
     refusal = F.when(suffix.isin(*UNREADABLE_SUFFIXES), error)
-    lines = _named_lines(text).withColumns(
-        {"line": refusal.otherwise(F.col("line")), "location": _location()}
-    )
+    lines = _named_lines(text).withColumn("line", refusal.otherwise(F.col("line")))
     if _files_ending(landed, _UNSPLITTABLE_SUFFIXES):
         return lines.repartition(shuffle_partitions(spark))
     return lines

@@ -63,13 +63,17 @@ def _delivery(unit: str | None) -> Column:
     return F.pmod(F.xxhash64(key), DELIVERIES)
 
 
-def dump_feed(snapshot: Snapshot, kind: RecordKind) -> Feed:
+def dump_feed(
+    snapshot: Snapshot,
+    kind: RecordKind,
+    watch: Callable[[SparkSession, str], DataFrame] = stream_dump_lines,
+) -> Feed:
     """The snapshot's dumps of one kind, each delivered whole and in no particular order."""
     landing, waiting = _feed_folders(snapshot.spark)
     lines = snapshot.dump_lines(kind, spread=False).select("file_name", "line")
     lines = lines.withColumn("delivery", _delivery("file_name"))
     lines.write.partitionBy("delivery", "file_name").text(waiting)
-    return Feed(stream_dump_lines(snapshot.spark, landing), landing, waiting)
+    return Feed(watch(snapshot.spark, landing), landing, waiting)
 
 
 def row_feed(rows: DataFrame, together_by: str | None = None) -> Feed:

@@ -22,7 +22,7 @@ from plotveil.reports.activity import leader_names
 from plotveil.session import side_by_side
 from plotveil.sources import sinks
 from plotveil.sources.allowlist import read_allowlist
-from plotveil.sources.dumps import stream_dump_lines
+from plotveil.sources.dumps import stream_dump_files
 from plotveil.sources.exports import read_exports
 from plotveil.sources.records import COMMENTS, KINDS
 from plotveil.sources.typed import MONTH, read_typed, with_month
@@ -133,10 +133,10 @@ class LiveCorpus:
         """
         spark, names = self.spark, read_allowlist(self.spark, allowlist)
         ingests = {
-            job: stream_dump_lines(spark, f"{dump_root}/{job.kind.name}")
+            job: stream_dump_files(spark, f"{dump_root}/{job.kind.name}")
             for job in (self.comments, self.posts)
         }
-        wait_for(*(job.start(lines) for job, lines in ingests.items()))
+        wait_for(*(job.start(files) for job, files in ingests.items()))
         wait_for(self._repeated.start(self.comments.stream()))
 
         comments, posts = (job.result().drop("file_name") for job in ingests)

@@ -4,12 +4,11 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plotveil import schemas, storage
 from plotveil.plans.ingest import RECORDS, REJECTS, save_parsed
-from plotveil.sources.dumps import stream_dump_lines
+from plotveil.sources.dumps import read_dump_files, stream_dump_files
 from plotveil.sources.records import KINDS, RecordKind, parse_lines
 from plotveil.sources.typed import read_typed, stream_typed
 from plotveil.streaming.job import StreamJob, wait_for
@@ -20,29 +19,30 @@ _TAKEN = "taken-dumps.json"
 
 
 class IncrementalIngest(StreamJob):
-    """Appends a stream of dump lines of one kind to a typed table and a quarantine.
+    """Appends the dumps that `stream_dump_files` lists to a typed table and a quarantine.
 
     The checkpoint remembers the files taken, so a run without a new file adds nothing. Each batch
     also notes where every dump name was taken from, and a name that lands elsewhere too is skipped.
+    That is decided on the listing, so a new dump is read once and a skipped one never.
     """
 
     def __init__(self, spark: SparkSession, folder: str, kind: RecordKind):
         super().__init__(spark, folder)
         self.kind = kind
 
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return self._each_batch(lines, self._add)
+    def _writer(self, files: DataFrame) -> DataStreamWriter:
+        return self._each_batch(files, self._add)
 
-    def _add(self, lines: DataFrame, folder: str) -> None:
+    def _add(self, files: DataFrame, folder: str) -> None:
         notes = self.log.folders(_TAKEN)
         taken = json.loads(storage.read_note(self.spark, notes[-1])) if notes else {}
-        # There is one row per landed dump, and the stream has listed those here already.
-        landed = sorted(lines.select("file_name", "location").distinct().collect())
-        repeats = [place for name, place in landed if taken.setdefault(name, place) != place]
+        # There is one row per landed file, and the stream has listed those here already.
+        landed = sorted(files.select("file_name", "location", "path").collect())
+        repeats = {place for name, place, _ in landed if taken.setdefault(name, place) != place}
         if repeats:
-            _log.warning("skipping dumps whose names were already taken: %s", repeats)
-        new = lines.where(~F.col("location").isin(repeats)).drop("location")
-        save_parsed(parse_lines(new, self.kind), self.kind, folder)
+            _log.warning("skipping dumps whose names were already taken: %s", sorted(repeats))
+        new = [path for _, place, path in landed if place not in repeats]
+        save_parsed(parse_lines(read_dump_files(self.spark, new), self.kind), self.kind, folder)
         storage.write_note(self.spark, f"{folder}/{_TAKEN}", json.dumps(taken))
 
     def result(self, month: str | None = None) -> DataFrame:
@@ -66,11 +66,11 @@ def watch_dumps(job: StreamJob, *landings: str, interval: str | None = None) ->
     """
     ingests = {
         IncrementalIngest(job.spark, f"{job.folder}/{kind.name}", kind): (
-            stream_dump_lines(job.spark, landing)
+            stream_dump_files(job.spark, landing)
         )
         for kind, landing in zip(KINDS, landings, strict=False)
     }
-    feeding = [ingest.start(lines, interval=interval) for ingest, lines in ingests.items()]
+    feeding = [ingest.start(files, interval=interval) for ingest, files in ingests.items()]
     if interval is None:
         wait_for(*feeding)
     wait_for(*feeding, job.start(*(ingest.stream() for ingest in ingests), interval=interval))

@@ -24,7 +24,9 @@ def test_plain_and_packed_dumps_are_read_line_by_line(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("read", [dumps.read_dump_lines, dumps.stream_dump_lines])
+@pytest.mark.parametrize(
+    "read", [dumps.read_dump_lines, dumps.stream_dump_lines, dumps.stream_dump_files]
+)
 def test_a_dump_that_cannot_be_unpacked_is_refused(spark, tmp_path, read):
     (tmp_path / "2018").mkdir()
     (tmp_path / "2018" / "RC_2018-01.xz").write_bytes(lzma.compress(b"{}\n"))

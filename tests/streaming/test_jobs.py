@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plotveil import schemas
-from plotveil.sources.dumps import stream_dump_lines
+from plotveil.sources.dumps import stream_dump_files, stream_dump_lines
 from plotveil.sources.records import COMMENTS
 from plotveil.streaming.counts import MonthlyCounts, SpoilerBursts, TopCommunities
 from plotveil.streaming.duplicates import NearDuplicates, UniqueComments
@@ -86,11 +86,11 @@ def _crash(job, *streams, after_commit=True):
 def test_each_dump_is_ingested_once_however_old_its_file_is(spark, tmp_path, folder):
     job = IncrementalIngest(spark, folder, COMMENTS)
     write_lines(tmp_path / "dumps/RC_2", [comment_line(1), comment_line(1), "cut off"])
-    lines = stream_dump_lines(spark, f"{tmp_path}/dumps")
-    _crash(job, lines)
-    assert ids(_run(job, lines)) == ids(_run(job, lines)) == [1, 1]
+    landed = stream_dump_files(spark, f"{tmp_path}/dumps")
+    _crash(job, landed)
+    assert ids(_run(job, landed)) == ids(_run(job, landed)) == [1, 1]
     os.utime(write_lines(tmp_path / "dumps/RC_1", [comment_line(2)]), (1e9, 1e9))
-    assert tuples(_run(job, lines), "file_name", "id") == [("RC_1", 2), ("RC_2", 1), ("RC_2", 1)]
+    assert tuples(_run(job, landed), "file_name", "id") == [("RC_1", 2), ("RC_2", 1), ("RC_2", 1)]
     assert tuples(job.rejects()) == [("RC_2", "cut off", "invalid_json")]
 
 
@@ -98,8 +98,8 @@ def test_a_name_that_lands_again_elsewhere_adds_nothing(spark, tmp_path, folder)
     def ingested(**files):
         for path, number in files.items():
             write_lines(tmp_path / "dumps" / path, [comment_line(number)])
-        lines = stream_dump_lines(spark, f"{tmp_path}/dumps")
-        return tuples(_run(IncrementalIngest(spark, folder, COMMENTS), lines), "file_name", "id")
+        landed = stream_dump_files(spark, f"{tmp_path}/dumps")
+        return tuples(_run(IncrementalIngest(spark, folder, COMMENTS), landed), "file_name", "id")
 
     first = ingested(**{"RC_1": 1, "again/RC_1": 1, "file_name=RC_2/part-0": 2})
     assert first == [("RC_1", 1), ("RC_2", 2)]
@@ -108,18 +108,48 @@ def test_a_name_that_lands_again_elsewhere_adds_nothing(spark, tmp_path, folder)
     assert ingested(**repeats, **new_parts) == [*first, ("RC_2", 3), ("RC_3", 4)]
 
 
+def test_a_new_dump_is_read_once_and_a_repeated_one_never(spark, tmp_path, folder):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(own.getBytesRead() for own in statistics)
+
+    lines = [comment_line(number, body="word " * 200) for number in range(1, 2001)]
+    dump, _ = (write_lines(tmp_path / "dumps" / own / "RC_1", lines) for own in ("a", "b"))
+    landed, before = stream_dump_files(spark, f"{tmp_path}/dumps"), bytes_read()
+    result = _run(IncrementalIngest(spark, folder, COMMENTS), landed)
+    assert 1 <= (bytes_read() - before) / os.path.getsize(dump) < 1.2
+    assert result.count() == len(lines)
+
+
+def test_wildcards_in_the_path_of_a_dump_stand_for_themselves(spark, tmp_path, folder):
+    paths = ["a/RC_*", "a/RC_?", "a/RC_1", "try [2]/RC_{3,4} 50%+#"]
+    for number, path in enumerate(paths, 1):
+        write_lines(tmp_path / "dumps" / path, [comment_line(number)])
+    landed = stream_dump_files(spark, f"{tmp_path}/dumps")
+    found = tuples(_run(IncrementalIngest(spark, folder, COMMENTS), landed), "id", "file_name")
+    assert found == list(enumerate(map(os.path.basename, paths), 1))
+
+
+def test_an_unreadable_dump_that_lands_late_stops_a_stream_of_lines(spark, tmp_path, folder):
+    write_lines(tmp_path / "dumps/RC_1", [comment_line(1)])
+    writer = stream_dump_lines(spark, f"{tmp_path}/dumps").writeStream.trigger(availableNow=True)
+    (tmp_path / "dumps/RC_2.xz").write_bytes(lzma.compress(comment_line(2).encode()))
+    with pytest.raises(StreamingQueryException, match="unpack these dumps.*RC_2.xz"):
+        wait_for(writer.format("noop").start(checkpointLocation=folder))
+
+
 def test_an_unreadable_dump_that_lands_late_is_refused_before_the_commit(spark, tmp_path, folder):
     job = IncrementalIngest(spark, folder, COMMENTS)
     write_lines(tmp_path / "dumps/RC_1", [comment_line(1)])
-    lines, packed = stream_dump_lines(spark, f"{tmp_path}/dumps"), tmp_path / "dumps/RC_2.xz"
+    landed, packed = stream_dump_files(spark, f"{tmp_path}/dumps"), tmp_path / "dumps/RC_2.xz"
     packed.write_bytes(lzma.compress(comment_line(2).encode()))
     with pytest.raises(StreamingQueryException, match="unpack these dumps.*RC_2.xz"):
-        _run(job, lines)
+        _run(job, landed)
     assert job.result().isEmpty() and job.rejects().isEmpty()
 
     packed.unlink()
     write_lines(tmp_path / "dumps/RC_2", [comment_line(2)])
-    assert ids(_run(job, lines)) == [1, 2]
+    assert ids(_run(job, landed)) == [1, 2]
 
 
 @pytest.mark.parametrize("after_commit", [True, False])
