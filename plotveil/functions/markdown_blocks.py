@@ -8,6 +8,10 @@ The stack is a string that lines up with the columns of the text. For the line `
 `q --o`: `q` stands for a quote, and dashes that end in `o` or `u` for the marker of an ordered or
 unordered item. A line continues a quote by repeating it, and an item by being indented past it.
 A line is compared only with as much of the stack as it reaches.
+
+A blank line closes nothing, so the paragraphs of a quote and the items of a list may stand apart.
+The two items beside such a gap are *loose*, and keep the `<p>` around their text. A list can't
+begin in the middle of a paragraph, where a line may well start with a year or a dash.
 """
 
 from pyspark.sql import Column
@@ -15,9 +19,10 @@ from pyspark.sql import functions as F
 
 from plotveil.functions.binding import bind
 from plotveil.functions.markdown_symbols import GREATER_THAN, shield
-from plotveil.functions.nesting import fold_with_output
+from plotveil.functions.nesting import CLOSES, OPENS, fold_with_output
+from plotveil.functions.pairing import Pairing
 from plotveil.functions.rewriting import Rewrite, rewrite_in_order, rewrite_pieces, wrapped
-from plotveil.functions.text import WHITE_SPACE, replace
+from plotveil.functions.text import replace
 
 _LINES = "(?md)"
 _FILLED = r"(?=[^\S\n]*+\S)"
@@ -25,10 +30,10 @@ _RULE = r" {0,3}(?:(?:- *+){3,}+|(?:\* *+){3,}+|(?:_ *+){3,}+)$"
 _HEADING = r"#{1,6}+"
 _UNDERLINE = r"\n(?:=++|-++) *+$"
 _INDENT = r"(?: {4}|\t)"
-_CONTAINER_TAG = r"</?(?:blockquote|[uo]l|li)>"
+_CONTAINER_TAG = r"</?(?:blockquote|[uo]l|li|loose)>"
 _MARKER = rf"{GREATER_THAN}(?!!)|(?:(?<=[*-] )|(?!{_RULE}))[*+-] |\d++\. "
 _LEAD = rf"{_LINES}\A(?: |{_MARKER})*+"
-_GAP = rf"\A(?: {{0,3}}{GREATER_THAN})*+\s*+\z"
+_BULLET = r"(?:[*+-]|\d++\.)"
 
 _PARAGRAPH = rf".++(?:{_UNDERLINE}|(?:\n{_FILLED}(?!{_RULE}|{_HEADING}|{_CONTAINER_TAG}).++)*+)"
 _CODE = rf"{_INDENT}.*+(?:\n(?:[^\S\n]*+\n)*+{_FILLED}{_INDENT}.*+)*+"
@@ -37,15 +42,20 @@ _FLAT_BLOCK = rf"{_LINES}^{_FILLED}(?:{_CONTAINER_TAG}|{_RULE}|{_HEADING}.*+|{_C
 _CODE_END = "\n</code></pre>"
 _START_TAGS = {"Q": "<blockquote>\n", "U": "<ul>\n<li>\n", "O": "<ol>\n<li>\n"}
 _END_TAGS = {"Q": "</blockquote>\n", "U": "</li>\n</ul>\n", "O": "</li>\n</ol>\n"}
+_GAP_BETWEEN_ITEMS = (
+    r"(\n[^\S\n]*+\n(?:(?!</li>\n</[uo]l>\n(?!</))</\w++>\n)*+)</li>\n</([uo]l)>\n<\2>\n<li>"
+)
 _ITEM_TEXT = r"<li>\n<p>((?:[^<]++|<(?!/p>))*+)</p>"
 # Tabs become spaces, and the markers of nested quotes line up however they were spaced.
 _ALIGN = (
     Rewrite(["\t"], rf"{_LINES}(?:^|\G)\t", "    "),
+    Rewrite(["\t"], rf"{_LINES}^([ {GREATER_THAN}]*+{_BULLET})\t", "$1 "),
     Rewrite([f" {GREATER_THAN}"], rf"{_LINES}(?:^( {{0,3}})|\G ?)({GREATER_THAN})(?!!)", "$1$2"),
 )
 _TIDY_LISTS = (
     Rewrite(["</li>"], r"</([uo]l)>\n<\1>\n", ""),
     Rewrite(["</li>"], rf"{_ITEM_TEXT}(?:\n(</li>)|(?=\n<[uo]l>))", "<li>$1$2"),
+    Rewrite(["<loose>"], "<(/?)loose>", "<$1li>"),
 )
 
 
@@ -63,19 +73,10 @@ def _lead(line: Column) -> Column:
     return F.translate(lead, GREATER_THAN + "0123456789", "q" + "-" * 10)
 
 
-def _described(raw_lines: Column) -> Column:
-    """Each line's `raw` text and `lead`, whether it `is_blank`, and whether it `repeats` a gap."""
-
-    def describe(raw: Column, at: Column) -> Column:
-        own, previous = (F.rtrim(F.get(raw_lines, n), F.lit(WHITE_SPACE)) for n in (at, at - 1))
-        return F.struct(
-            raw.alias("raw"),
-            _lead(raw).alias("lead"),
-            raw.rlike(rf"{_LEAD}\s*+\z").alias("is_blank"),
-            ((own == previous) & raw.rlike(_GAP)).alias("repeats"),
-        )
-
-    return F.transform(raw_lines, describe)
+def _described(raw: Column) -> Column:
+    """A line's `raw` text and `lead`, and whether it `is_blank` after that."""
+    is_blank = raw.rlike(rf"{_LEAD}\s*+\z")
+    return F.struct(raw.alias("raw"), _lead(raw).alias("lead"), is_blank.alias("is_blank"))
 
 
 def _continued(stack: Column, lead: Column) -> Column:
@@ -86,13 +87,13 @@ def _continued(stack: Column, lead: Column) -> Column:
     return F.rtrim(F.left(stack, F.least(n_agreeing, F.length(lead))), F.lit("- "))
 
 
-def _state(stack: Column, has_text: Column, line: Column) -> Column:
-    output = F.concat(line, F.lit("\n"))
-    return F.struct(stack.alias("stack"), has_text.alias("has_text"), output.alias("output"))
+def _state(stack: Column, in_paragraph: Column, line: Column) -> Column:
+    output = F.concat(line, F.lit("\n")).alias("output")
+    return F.struct(stack.alias("stack"), in_paragraph.alias("in_paragraph"), output)
 
 
 def _after_line(state: Column, line: Column) -> Column:
-    """The next state: the `stack`, whether the line `has_text`, and the line's own `output`."""
+    """The next state: the `stack`, whether the line is `in_paragraph`, and its own `output`."""
     raw, lead, is_blank, stack = line["raw"], line["lead"], line["is_blank"], state["stack"]
 
     def emit(kept: Column, opened: Column) -> Column:
@@ -101,21 +102,22 @@ def _after_line(state: Column, line: Column) -> Column:
         text = F.when(new_stack.endswith("q"), F.regexp_replace(text, r"\A ", "")).otherwise(text)
         closed = F.reverse(F.substr(stack, F.length(kept) + 1))
         tagged = F.concat(_tags(closed, _END_TAGS), _tags(opened, _START_TAGS), text)
+        stands_alone = is_blank | text.rlike(rf"{_LINES}\A(?:{_RULE}|{_HEADING})")
         # A paragraph runs on even where its author left out the markers.
-        runs_on = (opened == "") & state["has_text"] & ~is_blank
-        runs_on &= ~text.rlike(rf"{_LINES}\A(?:{_RULE}|{_HEADING})")
-        moved = _state(new_stack, ~is_blank, tagged)
-        return F.when(runs_on, _state(stack, F.lit(True), text)).otherwise(moved)
+        runs_on = state["in_paragraph"] & ~stands_alone
+        stayed = _state(stack, runs_on & ~text.rlike(r"\A(?:=++|-++) *+\z"), text)
+        moved = _state(new_stack, ~stands_alone & ~text.startswith("    "), tagged)
+        return F.when((opened == "") & (is_blank | runs_on), stayed).otherwise(moved)
 
     def open_after(kept: Column) -> Column:
         rest = F.substr(lead, F.length(kept) + 1)
         markers = F.regexp_extract(rest, r"\A(?: {0,3}+(?:q|-++[uo]))*+", 0)
+        outside_items = (kept == stack) & ((kept == "") | kept.endswith("q"))
+        interrupts = state["in_paragraph"] & outside_items & rest.rlike(r"\A *+-")
+        markers = F.when(interrupts, "").otherwise(markers)
         return bind(markers, lambda opened: emit(kept, opened))
 
-    # A blank line counts as indented far enough for any item.
-    padded = F.when(is_blank, F.concat(lead, F.repeat(F.lit(" "), F.length(stack)))).otherwise(lead)
-    unchanged = _state(stack, F.lit(False), F.lit(""))
-    return F.when(line["repeats"], unchanged).otherwise(bind(_continued(stack, padded), open_after))
+    return bind(_continued(stack, lead), open_after)
 
 
 def render_containers(text: Column) -> Column:
@@ -125,12 +127,33 @@ def render_containers(text: Column) -> Column:
         return F.concat(last["output"], _tags(F.reverse(last["stack"]), _END_TAGS))
 
     start = _state(F.lit(""), F.lit(False), F.lit(""))
-    lines = bind(F.split(rewrite_in_order(text, _ALIGN), "\n"), _described)
+    lines = F.transform(F.split(rewrite_in_order(text, _ALIGN), "\n"), _described)
     last = bind(lines, lambda own: fold_with_output(own, start, _after_line))
-    has_markers = text.rlike(rf"{_LINES}^ {{0,3}}(?:{_MARKER})")
+    has_markers = text.rlike(rf"{_LINES}^ {{0,3}}(?:{_MARKER}|{_BULLET}\t)")
     return F.when(has_markers, bind(last, close_all)).otherwise(text)
 
 
+def _lines_with_gaps(text: Column) -> Column:
+    """Each line with a line feed before it, and the item tags beside a gap named `loose`."""
+    marked = F.regexp_replace(text, _GAP_BETWEEN_ITEMS, "$1</loose>\n<loose>")
+    lines = F.regexp_extract_all(F.concat(F.lit("\n"), marked), F.lit(r"\n[^\n]*+"), 0)
+    return F.when(text.contains("</li>") & text.rlike(_GAP_BETWEEN_ITEMS), lines)
+
+
+def _item_step(line: Column) -> Column:
+    opens, closes = line.rlike(r"\A\n<(?:li|loose)>"), line.rlike(r"\A\n</(?:li|loose)>")
+    return F.when(opens, OPENS).when(closes, CLOSES).otherwise(0)
+
+
+def _loosened(lines: Column, partners: Column, at: Column) -> Column:
+    is_loose = lines[partners[at]].endswith("loose>")
+    return F.when(is_loose, replace(lines[at], "li>", "loose>")).otherwise(lines[at])
+
+
+# After `render_containers`, this names both tags of each loose item `loose`.
+LOOSE_ITEMS = Pairing(_lines_with_gaps, _item_step, _loosened)
+
+
 def _flat_block(block: Column) -> Column:
     def starts(marker: str) -> Column:
         return block.rlike(rf"{_LINES}\A{marker}")

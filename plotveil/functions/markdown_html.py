@@ -1,63 +1,36 @@
 """Renders the forum's Markdown as well-formed HTML.
 
 Covered are the blocks of `markdown_blocks`, the code, escapes, links and images of
-`markdown_literals`, line breaks, emphasis, superscript and spoilers. Other syntax, and any HTML
-that an author typed, comes out as escaped text. Every span that the label counts becomes exactly
+`markdown_literals`, `markdown_emphasis`, line breaks, superscript and spoilers. Other syntax, and
+any HTML that an author typed, comes out as escaped text. Every span that the label counts becomes
 one `<span class="spoiler">`. Nothing limits the length of a text or the depth of its markup.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plotveil.functions import markdown_blocks as blocks
 from plotveil.functions import markdown_literals as literals
 from plotveil.functions import markdown_symbols as symbols
 from plotveil.functions import spoilers
-from plotveil.functions.binding import bind
 from plotveil.functions.html import escape_text, topic_attribute
-from plotveil.functions.markdown_blocks import render_containers, render_flat_blocks
-from plotveil.functions.nesting import CLOSES, OPENS, levels, partners_within
-from plotveil.functions.rewriting import Rewrite, in_turn, rewrite_in_order, rewrite_pieces, wrapped
+from plotveil.functions.markdown_emphasis import EMPHASIS
+from plotveil.functions.nesting import CLOSES, OPENS
+from plotveil.functions.pairing import Pairing, in_turn_with_pairings, inline_content
+from plotveil.functions.rewriting import Rewrite, rewrite_in_order, rewrite_pieces, wrapped
 from plotveil.functions.text import replace
 
-# Each rewrite below has tag names of its own, and its matches don't overlap. So an element never
-# holds another of its name, and it ends at the first such end tag however deep its content is.
-_ELEMENTS = ("span", "code", "a", "strong1", "strong2", "em2", "em3")
+_LINK_TEXT = inline_content(r"\[\]", ("span", "code"))
+# The syntax in a proper target is shielded. Any other could put tags into an attribute.
+_LINK_ADDRESS = rf'({literals.SAFE_ADDRESS}[^\s"()<>*_^]*+)'
 
-
-def _content(excluded: str, elements: tuple[str, ...] = _ELEMENTS) -> str:
-    """Matches whole inline elements, and text without the excluded characters."""
-    whole = [rf"<{name}\b(?:[^<]++|<(?!/{name}>))*+</{name}>" for name in elements]
-    return rf"((?:[^<{excluded}]++|<img [^>]*+>|{'|'.join(whole)})++)"
-
-
-def _emphasis(marker: str, width: int) -> str:
-    fence = f"[{marker}]" * width
-    pattern = rf"{fence}(?!\s){_content(marker)}(?<!\s){fence}"
-    return pattern if marker == "*" else rf"(?=_)(?<![\pL\pN_]){pattern}(?![\pL\pN_])"
-
-
-def _emphasised(width: int, replacement: str) -> Rewrite:
-    pattern = f"{_emphasis('*', width)}|{_emphasis('_', width)}"
-    return Rewrite(["*" * width, "_" * width], pattern, replacement)
-
-
-_LINK_TEXT = _content(r"\[\]", elements=("span", "code"))
-_LINK_ADDRESS = rf'({literals.SAFE_ADDRESS}[^\s"()<>]*+)'
-
-_INLINE_REWRITES = (
+_LINKS = (
     Rewrite(
         ['")'],
-        rf'\[{_LINK_TEXT}?\]\({_LINK_ADDRESS} "([^"<>\n]++)"\)',
+        rf'\[{_LINK_TEXT}?\]\({_LINK_ADDRESS} "([^"<>\n*_^]++)"\)',
         '<a href="$2" title="$3">$1</a>',
     ),
     Rewrite(["]("], rf"\[{_LINK_TEXT}?\]\({_LINK_ADDRESS}\)", '<a href="$2">$1</a>'),
-    _emphasised(3, "<strong1><em1>$1$2</em1></strong1>"),
-    # Emphasis inside strong text has to go first.
-    Rewrite(["*"], rf"(?=\*)(?<!\*){_emphasis('*', 1)}(?!\*[^*]|\*\z)", "<em2>$1</em2>"),
-    _emphasised(2, "<strong2>$1$2</strong2>"),
-    _emphasised(1, "<em3>$1$2</em3>"),
-    Rewrite(["  \n"], r"  \n", "<br />\n"),
-    Rewrite(["<em", "<strong"], r"<(/?(?:em|strong))\d>", "<$1>"),
 )
 
 _TAG_OR_PARENTHESIS = r"<[^>]*+>|\^*+\(|\)|\^++|[^<()^]++"
@@ -79,36 +52,21 @@ def _render_spans(text: Column) -> Column:
     return F.array_join(F.transform(spoilers.spans_and_gaps(text), _span_or_text), "")
 
 
-def _matching_parentheses(pieces: Column) -> Column:
-    """The `partners` among the parentheses that stand directly in one and the same element."""
-
-    def of_tag(piece: Column) -> Column:
-        opens = piece.startswith("<") & ~piece.endswith("/>")
-        return F.when(piece.startswith("</"), CLOSES).when(opens, OPENS).otherwise(0)
-
-    def of_parenthesis(piece: Column, tag_step: Column) -> Column:
-        return F.when(piece.endswith("("), OPENS).when(piece == ")", CLOSES).when(tag_step == 0, 0)
-
-    def match(tag_steps: Column) -> Column:
-        steps = F.zip_with(pieces, tag_steps, of_parenthesis)
-        return bind(steps, lambda own: partners_within(levels(tag_steps), own))
-
-    return bind(F.transform(pieces, of_tag), match)
-
+def _parentheses_and_text(html: Column) -> Column:
+    pieces = F.regexp_extract_all(html, F.lit(_TAG_OR_PARENTHESIS), 0)
+    return F.when(html.contains("^(") & html.contains(")"), pieces)
 
-def _raise_phrases(html: Column) -> Column:
-    """Renders `^(some words)`, one level higher for each caret."""
 
-    def raise_all(pieces: Column) -> Column:
-        def tag(other: Column, at: Column) -> Column:
-            n_carets = F.length(F.get(pieces, F.least(at, other))) - 1
-            tags = F.repeat(F.when(at < other, "<sup>").otherwise("</sup>"), n_carets)
-            return F.when(other.isNotNull() & (n_carets > 0), tags).otherwise(F.get(pieces, at))
+def _parenthesis_step(piece: Column) -> Column:
+    return F.when(piece.endswith("("), OPENS).when(piece == ")", CLOSES).otherwise(0)
 
-        return F.array_join(F.transform(_matching_parentheses(pieces), tag), "")
 
-    pieces = F.regexp_extract_all(html, F.lit(_TAG_OR_PARENTHESIS), 0)
-    return F.when(html.contains("^(") & html.contains(")"), bind(pieces, raise_all)).otherwise(html)
+def _raised_phrase(pieces: Column, partners: Column, at: Column) -> Column:
+    """Renders the ends of `^(some words)`, one level higher for each caret."""
+    other = partners[at]
+    n_carets = F.length(pieces[F.least(at, other)]) - 1
+    tags = F.repeat(F.when(at < other, "<sup>").otherwise("</sup>"), n_carets)
+    return F.when(other.isNotNull() & (n_carets > 0), tags).otherwise(pieces[at])
 
 
 def _raise_words(html: Column) -> Column:
@@ -125,16 +83,19 @@ def _raise_words(html: Column) -> Column:
 
 def markdown_to_html(markdown: Column | str) -> Column:
     """The HTML fragment for a comment; a spoiler is `<span class="spoiler" topic="...">`."""
-    html = in_turn(
+    html = in_turn_with_pairings(
         symbols.make_room(replace(markdown, "\r\n", "\n")),
         _render_spans,
         literals.inline_references,
-        render_containers,
-        render_flat_blocks,
+        blocks.render_containers,
+        blocks.LOOSE_ITEMS,
+        blocks.render_flat_blocks,
         literals.mark_inner_brackets,
         literals.render_literals,
-        lambda text: rewrite_in_order(text, _INLINE_REWRITES),
-        _raise_phrases,
+        lambda text: rewrite_in_order(text, _LINKS),
+        *EMPHASIS,
+        lambda text: replace(text, "  \n", "<br />\n"),
+        Pairing(_parentheses_and_text, _parenthesis_step, _raised_phrase),
         _raise_words,
     )
     return symbols.restore(html)

@@ -20,7 +20,7 @@ _ESCAPED = rf"\\[-\\`*_{{}}\[\]()#+.!^{GREATER_THAN}]"
 _SCHEME = "(?i:https?|mailto):"
 SAFE_ADDRESS = rf"(?={_SCHEME}|[^:\s/?#()\[]*+(?!:))"
 _IN_ANGLES = rf"&lt;{SAFE_ADDRESS}[^\s<\]{GREATER_THAN}]*+{GREATER_THAN}"
-_ADDRESS = rf"{_IN_ANGLES}|{SAFE_ADDRESS}(?:[^\s()<\\{PAIRED}]++|[\\{PAIRED}][()]?+)*+"
+_ADDRESS = rf"{_IN_ANGLES}|{SAFE_ADDRESS}(?:[^\s()<\\{PAIRED}]++|\\\\|[\\{PAIRED}][()]?+)*+"
 _QUOTED = r""""[^"<\n]*+"|'[^'<\n]*+'"""
 _LINK_TARGET = rf"\]\( *+({_ADDRESS})(?: ++({_QUOTED}))? *+\)"
 _LABEL = r"[^\[\]<`\n]*+"
@@ -34,7 +34,7 @@ _LITERAL_OR_TEXT = (
 
 _DEFINITION = (
     rf"(?md)^ {{0,3}}\[({_LABEL})\]: *+({_IN_ANGLES}|{SAFE_ADDRESS}[^\s<]++)"
-    rf"(?: ++({_QUOTED}|\([^()<\n]*+\)))? *+$"
+    rf"(?:(?: *+\n| ) *+({_QUOTED}|\([^()<\n]*+\)))? *+$"
 )
 _REFERENCE = rf"\[([^\[\]`]*+)\](?:\[({_LABEL})\])?(?!\()"
 _BRACKET_OR_TEXT = rf"{_CODE}|{_ESCAPED}|`++|[^`\\\[\]()]++|(?s:.)"
@@ -134,7 +134,7 @@ def _literal_or_text(piece: Column) -> Column:
 
     code = wrapped("<code>", shield(F.trim(F.btrim(piece, F.lit("`")))), "</code>")
     address = F.regexp_replace(part(_LINK_TARGET), rf"\A(?={_IN_ANGLES}\z)&lt;(.*).", "$1")
-    address = _attribute_value(F.regexp_replace(address, r"\\([()])", "$1"))
+    address = _attribute_value(F.regexp_replace(address, r"\\([\\()])", "$1"))
     title = wrapped('"', _attribute_value(F.nullif(_inside(part(_LINK_TARGET, 2)), F.lit(""))), '"')
     target = wrapped("](", F.concat_ws(" ", address, title), ")")
     image = F.concat_ws(

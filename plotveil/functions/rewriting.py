@@ -19,7 +19,8 @@ class Rewrite(NamedTuple):
 
 def contains_any(text: Column | str, cues: Sequence[str]) -> Column:
     """A byte search, which costs a small fraction of a regular expression."""
-    return functools.reduce(operator.or_, (F.contains(text, F.lit(cue)) for cue in cues))
+    column = F.col(text) if isinstance(text, str) else text
+    return functools.reduce(operator.or_, map(column.contains, cues))
 
 
 def rewrite_in_order(text: Column | str, rewrites: Sequence[Rewrite]) -> Column:

@@ -1,5 +1,6 @@
 """Edits of HTML fragments, and the rendering of Markdown as HTML."""
 
+import random
 import re
 import time
 from xml.etree import ElementTree
@@ -23,6 +24,12 @@ _OTHER_STARTS = ["<span>", '<span class="Spoiler spoilers">', '<span title=" cla
 _OTHER_PIECES = ["</span>", "</SPAN >", '<p class="spoiler">', "<spanner>", "< ", "x", "&lt;"]
 
 
+@pytest.fixture(scope="module")
+def as_html(spark):
+    """The renderer's expression, which takes longer to build than most texts take to render."""
+    return markdown_to_html("text")
+
+
 def _tagged_with_a_stack(html):
     open_spans = []
 
@@ -84,14 +91,14 @@ def test_unclosed_tags_are_text_and_take_linear_time(spark, piece):
 
 
 @pytest.mark.parametrize("piece, html", [("^(", "^("), ("^(*a* b", "^(<em>a</em> b")])
-def test_unclosed_superscripts_are_text_and_take_linear_time(spark, piece, html):
+def test_unclosed_superscripts_are_text_and_take_linear_time(spark, as_html, piece, html):
     text, start = piece * 50_000, time.monotonic()
-    assert evaluate(spark, markdown_to_html("text"), [text])[text] == f"<p>{html * 50_000}</p>"
+    assert evaluate(spark, as_html, [text])[text] == f"<p>{html * 50_000}</p>"
     assert evaluate(spark, plain_text("text"), [text])[text] == text.replace("*", "")
     assert time.monotonic() - start < 15
 
 
-def test_markdown_becomes_html(spark):
+def test_markdown_becomes_html(spark, as_html):
     expected = {
         "": "",
         "one\r\ntwo\n\n\nthree": "<p>one\ntwo</p>\n<p>three</p>",
@@ -110,10 +117,10 @@ def test_markdown_becomes_html(spark):
         ">!it **ends**!<": '<p><span class="spoiler">it <strong>ends</strong></span></p>',
         '[A "B"](/s c)': '<p><span class="spoiler" topic="A &quot;B&quot;">c</span></p>',
     }
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
 
 
-def test_links_images_and_code_in_their_less_common_forms(spark):
+def test_links_images_and_code_in_their_less_common_forms(spark, as_html):
     dune = '<a href="http://x.org/Dune_(novel)">a</a>'
     expected = {
         "([a](http://x.org/Dune_(novel)))": f"<p>({dune})</p>",
@@ -128,13 +135,13 @@ def test_links_images_and_code_in_their_less_common_forms(spark):
         "``a ` b`` `` `c` ``": "<p><code>a ` b</code> <code>`c`</code></p>",
         "\ufdd0\ufdde\ufde0\ufddf\ufffe0": "<p>\ufdd0\ufdde\ufde0\ufddf\ufffe0</p>",
     }
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
 
 
-def test_quotes_and_lists_hold_other_blocks(spark):
+def test_quotes_and_lists_hold_other_blocks(spark, as_html):
     expected = {
         "* a\n    * b\n* c": "<ul> <li>a <ul> <li>b</li> </ul> </li> <li>c</li> </ul>",
-        "1. a\n\n2. b": "<ol> <li>a</li> <li>b</li> </ol>",
+        "1. a\n\n2. b": "<ol> <li> <p>a</p> </li> <li> <p>b</p> </li> </ol>",
         "1. a\n\t- b\nc\n\nd": "<ol> <li>a <ul> <li>b c</li> </ul> </li> </ol> <p>d</p>",
         "- a\n\n  b\n* * *": "<ul> <li> <p>a</p> <p>b</p> </li> </ul> <hr_/>",
         "> a\n>> b\n>\n> c": "<blockquote> <p>a</p> <blockquote> <p>b</p> </blockquote>"
@@ -145,10 +152,67 @@ def test_quotes_and_lists_hold_other_blocks(spark):
     }
     # In the expected HTML a space stands for a line feed, and an underscore for a space.
     expected = {text: html.replace(" ", "\n").replace("_", " ") for text, html in expected.items()}
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
+
+
+def test_gaps_loosen_items_and_join_quotes_and_no_list_breaks_into_a_paragraph(spark, as_html):
+    a, b, c = (f"<li> <p>{text}</p> </li>" for text in "abc")
+    expected = {
+        "* a\n* b\n\n* c\n* d": f"<ul> <li>a</li> {b} {c} <li>d</li> </ul>",
+        "* a\n    * b\n \n\n* c": f"<ul> <li> <p>a</p> <ul> <li>b</li> </ul> </li> {c} </ul>",
+        "* a\n    * b\n\n    * c\n* d": f"<ul> <li>a <ul> {b} {c} </ul> </li> <li>d</li> </ul>",
+        "> 1. a\n\n> 2. b": f"<blockquote> <ol> {a} {b} </ol> </blockquote>",
+        ">> a\n\n>> b\n\n> c\n\nd": "<blockquote> <blockquote> <p>a</p> <p>b</p> </blockquote>"
+        " <p>c</p> </blockquote> <p>d</p>",
+        "*\ta\n\t1.\tb": "<ul> <li>a <ol> <li>b</li> </ol> </li> </ul>",
+        "in\n1984. Then\n- so": "<p>in 1984._Then -_so</p>",
+        "> a\n> 2. b": "<blockquote> <p>a 2._b</p> </blockquote>",
+        "# a\n* b": "<h1>a</h1> <ul> <li>b</li> </ul>",
+        "a\n==\n* b": "<h1>a</h1> <ul> <li>b</li> </ul>",
+        "    a\n* b": "<pre><code>a </code></pre> <ul> <li>b</li> </ul>",
+    }
+    expected = {text: html.replace(" ", "\n").replace("_", " ") for text, html in expected.items()}
+    assert evaluate(spark, as_html, list(expected)) == expected
+
+
+def test_emphasis_in_runs_of_any_width_and_around_stray_markers(spark, as_html):
+    expected = {
+        "***a* b** ___c__ d_": "<strong><em>a</em> b</strong> <em><strong>c</strong> d</em>",
+        "***a**b* **c*d***": "<em><strong>a</strong>b</em> <strong>c<em>d</em></strong>",
+        "**a****b** *c*d*e*": "<strong>a</strong><strong>b</strong> <em>c</em>d<em>e</em>",
+        "**2 * 3**, (**a*b**)": "<strong>2 * 3</strong>, (<strong>a*b</strong>)",
+        "***a * b***  \nc": "<strong><em>a * b</em></strong><br />\nc",
+        "_snake_case_ __a _b_ c__": "<em>snake_case</em> <strong>a <em>b</em> c</strong>",
+        "*a **b** c*, (*d*)": "<em>a <strong>b</strong> c</em>, (<em>d</em>)",
+        "**Note *it*:**text": "<strong>Note <em>it</em>:</strong>text",
+        'a*"b"*': 'a<em>"b"</em>',
+        "**a* b": "*<em>a</em> b",
+        "2 * 3 * 4 _ a_b_c": "2 * 3 * 4 _ a_b_c",
+        "*a [b*](/c) `d*`": '*a <a href="/c">b*</a> <code>d*</code>',
+    }
+    expected = {text: f"<p>{html}</p>" for text, html in expected.items()}
+    assert evaluate(spark, as_html, list(expected)) == expected
+
+
+def _emphasised_words(chance, depth):
+    """The Markdown and the HTML of a random tree of emphasis, with a word in each element."""
+    parts = [(word, word) for word in chance.choices(["a", "b_c", "d * e", "é1"])]
+    for _ in range(chance.randint(0, 2) if depth else 0):
+        width, name = chance.choice([(1, "em"), (2, "strong")])
+        fence, (text, html) = chance.choice("*_") * width, _emphasised_words(chance, depth - 1)
+        parts.append((f"{fence}{text}{fence}", f"<{name}>{html}</{name}>"))
+    chance.shuffle(parts)
+    return tuple(map(" ".join, zip(*parts, strict=True)))
+
+
+def test_random_trees_of_emphasis_are_read_back(spark, as_html):
+    chance = random.Random(0)
+    trees = dict(_emphasised_words(chance, 6) for _ in range(2000))
+    for text, html in evaluate(spark, as_html, list(trees)).items():
+        assert html == f"<p>{trees[text]}</p>", text
 
 
-def test_markup_nests_to_any_depth(spark):
+def test_markup_nests_to_any_depth(spark, as_html):
     span = '<a href="/u"><span class="spoiler"><code>x</code></span></a>'
     expected = {
         "^(_a ***[>!`x`!<](/u)*** b_)": (
@@ -156,10 +220,10 @@ def test_markup_nests_to_any_depth(spark):
         ),
         "> " * 5000 + "a": "<blockquote>\n" * 5000 + "<p>a</p>" + "\n</blockquote>" * 5000,
     }
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
 
 
-def test_headings_and_code_blocks_in_their_less_common_forms(spark):
+def test_headings_and_code_blocks_in_their_less_common_forms(spark, as_html):
     expected = {
         "#Title": "<h1>Title</h1>",
         "# T #": "<h1>T</h1>",
@@ -179,10 +243,10 @@ def test_headings_and_code_blocks_in_their_less_common_forms(spark):
         ),
         None: None,
     }
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
 
 
-def test_superscripts_nest_and_stay_inside_their_elements(spark):
+def test_superscripts_nest_and_stay_inside_their_elements(spark, as_html):
     expected = {
         "^(a ^(b) c)": "<sup>a <sup>b</sup> c</sup>",
         "(^(a (b) ^c))": "(<sup>a (b) <sup>c</sup></sup>)",
@@ -194,10 +258,10 @@ def test_superscripts_nest_and_stay_inside_their_elements(spark):
         "^(*a ^(b)*  \n[c](/d))": '<sup><em>a <sup>b</sup></em><br />\n<a href="/d">c</a></sup>',
     }
     expected = {text: f"<p>{html}</p>" for text, html in expected.items()}
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
 
 
-def test_links_hold_brackets_and_come_in_every_spelling(spark):
+def test_links_hold_brackets_and_come_in_every_spelling(spark, as_html):
     expected = {
         "[a](http://x.org/a_(b_(c)))": '<a href="http://x.org/a_(b_(c))">a</a>',
         "([a](/(b)((c)d)) e)": '(<a href="/(b)((c)d)">a</a> e)',
@@ -208,6 +272,7 @@ def test_links_hold_brackets_and_come_in_every_spelling(spark):
         ),
         "![a [b]](/(c(d)))": '<img alt="a [b]" src="/(c(d))" />',
         """[a]( <http://b/c)> 'd "e"' )""": '<a href="http://b/c)" title="d &quot;e&quot;">a</a>',
+        "[a](/*b*\\\\) [c]\n[c]: /d\n  'e'": '<a href="/*b*\\">a</a> <a href="/d" title="e">c</a>',
         "<a.b@c.test>": '<a href="mailto:a.b@c.test">a.b@c.test</a>',
         "[a](<javascript:b>) [a](javascript:b(c))": (
             "[a](&lt;javascript:b&gt;) [a](javascript:b(c))"
@@ -217,7 +282,7 @@ def test_links_hold_brackets_and_come_in_every_spelling(spark):
         ),
     }
     expected = {text: f"<p>{html}</p>" for text, html in expected.items()}
-    assert evaluate(spark, markdown_to_html("text"), list(expected)) == expected
+    assert evaluate(spark, as_html, list(expected)) == expected
 
 
 def _quoted(depth, content):
@@ -233,6 +298,8 @@ _LONG_MARKDOWN = {
         "+ " * _N + "a" + "\n \n" * _N,
         "<ul>\n<li>\n" * (_N - 1) + "<ul>\n<li>a" + "\n".join(["</li>\n</ul>"] * _N),
     ),
+    "loose items": ("* a\n\n" * _N, "<ul>\n" + "<li>\n<p>a</p>\n</li>\n" * _N + "</ul>"),
+    "emphasis": ("*a " * _N + "b" + " c*" * _N, f"<p>{'<em>a ' * _N}b{' c</em>' * _N}</p>"),
     "superscripts": ("^(a" * _N + ")" * _N, f"<p>{'<sup>a' * _N}{'</sup>' * _N}</p>"),
     "brackets": (
         f"{'[' * _N}{']' * _N}{'(' * _N}{')' * _N}",
@@ -246,9 +313,9 @@ _LONG_MARKDOWN = {
 
 
 @pytest.mark.parametrize("case", _LONG_MARKDOWN)
-def test_long_and_deep_markdown_is_rendered_whole_in_linear_time(spark, case):
+def test_long_and_deep_markdown_is_rendered_whole_in_linear_time(spark, as_html, case):
     (text, html), start = _LONG_MARKDOWN[case], time.monotonic()
-    is_right = evaluate(spark, markdown_to_html("text"), [text])[text] == html
+    is_right = evaluate(spark, as_html, [text])[text] == html
     assert is_right and time.monotonic() - start < 20
 
 
@@ -260,13 +327,13 @@ def test_many_spans_are_renamed_in_linear_time(spark):
     assert is_right and time.monotonic() - start < 20
 
 
-def test_any_markdown_gives_well_formed_html_with_one_element_per_span(spark):
+def test_any_markdown_gives_well_formed_html_with_one_element_per_span(spark, as_html):
     # XML, unlike HTML, has no vertical tab and no U+FFFE.
     pieces = [piece for piece in MARKUP_PIECES if piece[0] not in "\v\ufffe"]
     pieces += ["_", "    ", "1. ", "]("]
     pieces += ["![", "``", "<http://a", ">", "\n[a]: /b\n", "[a]", "\n==\n", "\n  * ", "\n> "]
     pieces += ["^(", "(", ")", "[", "]", "\n#", "\\", "'"]
-    rendered = evaluate(spark, markdown_to_html("text"), brute_force.jumbles(pieces, 20_000))
+    rendered = evaluate(spark, as_html, brute_force.jumbles(pieces, 20_000))
     for text, html in rendered.items():
         try:
             root = ElementTree.fromstring(f"<body>{html}</body>")
