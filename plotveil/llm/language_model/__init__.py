@@ -6,6 +6,7 @@ Bayesian Language Model based on Pitman-Yor Processes", 2006.
 
     text       tokens, and the keys of words and pairs
     seating    the steps of the Gibbs sampler
+    priors     the discount and strength under which a seating is likeliest
     blocks     the packed rows in which Spark stores and shuffles counts
     training   counts all pairs and runs the sampler over their shards
     scoring    looks up the averaged predictive probability of every token

@@ -96,8 +96,9 @@ class Shard:
 def add_up(reports: DataFrame, n: int) -> list[float]:
     """The sums of the `n` numbers in all reports. They are decimal, so their order can't matter."""
     numbers = F.split(F.col("records").cast("string"), " ").cast("array<decimal(38, 18)>")
-    totals = reports.agg(*(F.sum(numbers[at]) for at in range(n))).first()
-    return [float(total or 0) for total in totals]
+    sums = reports.select(F.posexplode(numbers)).groupBy("pos").agg(F.sum("col"))
+    totals = dict(sums.coalesce(1).collect())
+    return [float(totals.get(at, 0)) for at in range(n)]
 
 
 def in_each_shard(

@@ -43,7 +43,7 @@ class Prior:
 
 
 @functools.cache
-def _log_seatings(discount: float) -> np.ndarray:
+def log_seatings(discount: float) -> np.ndarray:
     """The log weight of all ways to seat n customers at t tables: generalised Stirling numbers."""
     table = np.full((TABULATED_CUSTOMERS + 1,) * 2, -np.inf)
     table[1, 1] = 0
@@ -96,7 +96,7 @@ def draw_tables(
     for start, size in zip(*runs(changes(customers[order])), strict=True):
         dishes, n = order[start : start + size], customers[order[start]]
         logs = np.outer(np.arange(n), np.log(discount * rates[dishes]))
-        logs += _log_seatings(discount)[n, 1 : n + 1, None]
+        logs += log_seatings(discount)[n, 1 : n + 1, None]
         sums = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
         tables[dishes] += (sums < chance.random(size) * sums[-1]).sum(axis=0)
     return tables

@@ -6,12 +6,13 @@ A sweep has two stored steps. The words' shards add up the tables that serve eac
 stand in its restaurant, reseat the parent, and answer with weights and pulls. The pairs' shards
 then reseat their dishes. A pair seen once has only one seating, and is left out of the sweeps.
 
-Only the parent's own pull is drawn by the driver, from its tables one sweep earlier.
+The driver only draws the parent's own pull, from its tables one sweep earlier, and picks a learnt
+prior from the shards' summed evidence.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from plotveil.llm.arrays import changes, distinct, runs, text_portions
 from plotveil.llm.frames import settle_apart, utf8
+from plotveil.llm.language_model import priors
 from plotveil.llm.language_model.blocks import (
     FIELDS,
     Shard,
@@ -61,6 +63,10 @@ class Sampler:
 
     After `burn_in` sweeps, the seatings of `n_samples` more are averaged. A shard stands for about
     `shard_bytes` of text. The same texts and settings always give the same model.
+
+    If the chain `learns_contexts`, that prior is only its start. Each sweep of the burn-in but the
+    last replaces it by the one under which the seating is likeliest (stochastic EM), and the model
+    keeps the final one in its own `sampler`.
     """
 
     contexts: Prior = Prior(discount=0.85, strength=5.0)
@@ -69,11 +75,17 @@ class Sampler:
     n_samples: int = 4
     seed: int = 0
     shard_bytes: int = 1 << 22
+    learns_contexts: bool = False
 
     def __post_init__(self):
         if self.burn_in < 0 or min(self.n_samples, self.shard_bytes) < 1:
             raise ValueError(f"there must be samples, and shards of some size: {self}")
 
+    @property
+    def learning_sweeps(self) -> range:
+        """The sweeps, counted from 1, from whose seatings the prior `contexts` is learnt."""
+        return range(1, self.burn_in if self.learns_contexts else 1)
+
     @property
     def sampled_sweeps(self) -> range:
         """The sweeps, counted from 1, whose seatings are kept."""
@@ -198,6 +210,8 @@ class _Steps:
         advice = records_of(_ADVICE, weights, self.sampler.contexts.draw_pull(laid, chance))
         yield shard.answer("tallies", _TALLY, "advice", advice.take(places))
         yield shard.report("totals", serve.sum(), tables.sum(), weights.sum())
+        if sweep in self.sampler.learning_sweeps:
+            yield shard.report("evidence", *priors.evidence_of_restaurants(words["n"], laid).flat)
         if sweep in self.sampler.sampled_sweeps:
             yield shard.keep(f"sample_{sweep}", records_of(_SAMPLE, serve, laid, tables))
 
@@ -207,6 +221,8 @@ class _Steps:
         in_parent = advice["weight"].astype(float) / all_weight
         rates = advice["pull"][ends.context] * in_parent[ends.word]
         tables = draw_tables(dishes["n"], rates, self.sampler.contexts.discount, chance)
+        if sweep in self.sampler.learning_sweeps:
+            yield shard.report("evidence", *priors.evidence_of_dishes(dishes["n"], tables).flat)
         if sweep in self.sampler.sampled_sweeps:
             dishes["sampled_tables"] += tables
         yield from self._report(shard, dishes, ends, tables)
@@ -244,6 +260,13 @@ def _totals(stored: dict[str, DataFrame], n: int) -> list[float]:
     return totals
 
 
+def _with_learnt_prior(steps: _Steps, *reports: DataFrame) -> _Steps:
+    evidence = add_up(union_all(reports), len(priors.DISCOUNTS) * len(priors.STRENGTHS))
+    release(*reports)
+    contexts = priors.likeliest_prior(evidence) if any(evidence) else steps.sampler.contexts
+    return replace(steps, sampler=replace(steps.sampler, contexts=contexts))
+
+
 def _first_seating(texts: DataFrame, steps: _Steps) -> list[list[DataFrame]]:
     """The tables of the singles, of the words' counts, of the dishes and of their tallies."""
     n_turns = min(steps.n_shards, _COUNTING_PASSES)
@@ -260,6 +283,7 @@ def fit_language_model(
     The parent's base is uniform over the vocabulary and one more word, which stands for any unseen
     one. A null or blank text is just its end, and a repeated row counts each time. Other columns
     are not read. The model of an empty table knows no word, so it is certain of the unseen one.
+    A corpus in which no word recurs says nothing about the prior, which then stays as given.
     """
     texts = documents.select(utf8(text_column).alias("text"))
     steps = _Steps(sampler, count_shards(texts, sampler.shard_bytes))
@@ -269,12 +293,14 @@ def fit_language_model(
     release(*word_counts)
 
     parent, chance, n_tables = sampler.parent, sampler.chance(0), n_words
-    samples, parent_sizes, unseen = [], [], []
+    samples, parent_sizes, unseen, pairs = [], [], [], {}
     for sweep in range(sampler.sampled_sweeps.stop):
         rate = parent.draw_pull(n_tables, chance) / (n_words + 1)
         words = _stored(partial(steps.reseat_words, sweep, rate), vocabulary["words"], *tallies)
         n_customers, n_tables, all_weight = _totals(words, 3)
         release(*tallies)
+        if sweep in sampler.learning_sweeps:
+            steps = _with_learnt_prior(steps, words["evidence"], pairs["evidence"])
         if sweep in sampler.sampled_sweeps:
             samples.append(words[f"sample_{sweep}"])
             parent_sizes.append(n_customers)
@@ -292,4 +318,4 @@ def fit_language_model(
     release(*sampled)
     blocks = union_all([*singles, *predictions.values()])
     unseen_word = records_of(sampler.word_layout, [0], 1, unseen)
-    return LanguageModel(blocks, steps.n_shards, n_tokens, n_words, unseen_word, sampler)
+    return LanguageModel(blocks, steps.n_shards, n_tokens, n_words, unseen_word, steps.sampler)

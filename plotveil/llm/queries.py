@@ -18,7 +18,7 @@ from plotveil.llm.decontamination import find_leaks, index_benchmark
 from plotveil.llm.extraction.main_text import extract_main_text, fit_extractor
 from plotveil.llm.frames import small_table, utf8
 from plotveil.llm.language_model.scoring import score_texts
-from plotveil.llm.language_model.training import fit_language_model
+from plotveil.llm.language_model.training import Sampler, fit_language_model
 from plotveil.llm.lloyd import digest
 from plotveil.llm.neighbours import Vectors, fit_hashing, nearest_neighbours
 from plotveil.llm.packing import pack
@@ -45,6 +45,7 @@ CLUSTER_ENCODING = clustering.Encoding(dimensions=64, scale=256)
 N_CLUSTERS = 40
 CLUSTER_SEED = 2
 CLUSTER_ROUNDS = 5
+SAMPLER = Sampler(learns_contexts=True)
 QUANTISER = Quantiser(n_parts=4, n_entries=256, scale=1024)
 CODEBOOK_ROUNDS = 4
 # The action, host and path of each rule.
@@ -182,7 +183,7 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a model of the documents not `held_out`."""
     documents, held_out = _documents(spark, folder), _held_out(fold=2, n_folds=7)
-    model = fit_language_model(documents.where(~held_out))
+    model = fit_language_model(documents.where(~held_out), SAMPLER)
     return score_texts(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

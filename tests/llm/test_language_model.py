@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plotveil.llm.language_model import priors
 from plotveil.llm.language_model.blocks import Shard, add_up
 from plotveil.llm.language_model.scoring import score_texts
 from plotveil.llm.language_model.seating import (
@@ -112,6 +113,62 @@ def test_scores_are_those_of_the_sequential_sampler_and_beat_word_counts(spark,
     )
 
 
+def seat_one_by_one(n, n_dishes, prior, chance):
+    """The customers and the tables of each dish, in a restaurant whose base is uniform."""
+    sizes = []
+    for _ in range(n):
+        laying = prior.strength + prior.discount * len(sizes)
+        weights = [*(size - prior.discount for size in sizes), laying]
+        (table,) = chance.choices(range(len(weights)), weights)
+        sizes[table : table + 1] = [sum(sizes[table : table + 1]) + 1]
+    dishes = chance.choices(range(n_dishes), k=len(sizes))
+    customers, tables = np.bincount(dishes, sizes).astype(int), np.bincount(dishes)
+    return np.array([customers, tables])[:, tables > 0]
+
+
+@pytest.mark.parametrize("n", [1, 7, TABULATED_CUSTOMERS])
+def test_evidence_is_a_log_probability_of_the_tables_under_every_prior(n):
+    seatings = [(np.array([n]), np.array([tables])) for tables in range(1, n + 1)]
+    logs = [priors.evidence_of_restaurants(*s) + priors.evidence_of_dishes(*s) for s in seatings]
+    assert np.abs(np.logaddexp.reduce(logs)).max() < 1e-6
+
+
+def test_the_evidence_of_a_crowd_is_close_to_its_exact_number_of_seatings():
+    n, discounts = 900, priors.DISCOUNTS[:, None]
+    logs, none = np.zeros_like(discounts), np.full_like(discounts, -np.inf)
+    for seated in range(1, n):
+        joining = logs + np.log(seated - discounts * np.arange(1, seated + 1))
+        logs = np.logaddexp(np.hstack([joining, none]), np.hstack([none, logs]))
+    for tables in (1, 2, 30, 200, 600, n - 1, n):
+        found = priors.evidence_of_dishes(np.array([n]), np.array([tables]))
+        assert np.abs(found - logs[:, [tables - 1]]).max() < 1.5
+
+
+@pytest.mark.parametrize("prior", [Prior(0.2, 8), Prior(0.7, 2)])
+def test_the_likeliest_prior_is_the_one_that_made_the_seating(prior):
+    chance = random.Random(0)
+    sizes = [(100, 50)] * 400 + [(1000, 2)] * 10
+    seatings = [seat_one_by_one(*size, prior, chance) for size in sizes]
+    restaurants = np.array([seating.sum(axis=1) for seating in seatings]).T
+    evidence = priors.evidence_of_restaurants(*restaurants)
+    found = priors.likeliest_prior(evidence + priors.evidence_of_dishes(*np.hstack(seatings)))
+    assert found.strength == prior.strength and abs(found.discount - prior.discount) < 0.03
+
+
+def test_learning_improves_on_a_poor_prior_and_samples_under_the_learnt_one(spark):
+    start = replace(SAMPLER, contexts=Prior(0.5, 200), learns_contexts=True)
+    learnt, texts = fit_language_model(documents(spark, TRAINING), start), chained_texts(1, 40)
+    pairs = [pair for text in texts for pair in brute_force.word_pairs(text)]
+
+    def sequential_score(sampler):
+        chances = brute_force.pitman_yor_chances(TRAINING, set(pairs), sampler, 20)
+        return sum(math.log10(chances[pair]) for pair in pairs)
+
+    score = sum(row.score for row in scores_of(spark, texts, learnt))
+    assert score > 0.95 * sequential_score(start)
+    assert score == pytest.approx(sequential_score(learnt.sampler), rel=0.02)
+
+
 def test_the_probabilities_after_every_word_add_up_to_one(model):
     blocks = model.blocks.orderBy("shard").collect()
 
