@@ -169,6 +169,12 @@ def test_learning_improves_on_a_poor_prior_and_samples_under_the_learnt_one(spar
     assert score == pytest.approx(sequential_score(learnt.sampler), rel=0.02)
 
 
+@pytest.mark.parametrize("texts", [[], [None], ["no word recurs"]])
+def test_the_prior_stays_where_there_is_nothing_to_learn_from(spark, texts):
+    start = Sampler(burn_in=2, n_samples=1, learns_contexts=True)
+    assert fit_language_model(documents(spark, texts), start).sampler == start
+
+
 def test_the_probabilities_after_every_word_add_up_to_one(model):
     blocks = model.blocks.orderBy("shard").collect()
 
