@@ -2,52 +2,84 @@
 
 Tokens are dealt into parts by their hashes. With more parts than two sets have differing tokens,
 the sets agree completely in at least one part (Arasu, Ganti and Kaushik, "Efficient Exact
-Set-Similarity Joins", 2006). At a tight limit a part holds many tokens, so that unrelated sets
-hardly ever share one.
+Set-Similarity Joins", 2006), and in one more for each further part.
+
+At a tight limit most parts hold many tokens and are unique. But a long text also has a few parts
+of one or two common words, which a large corpus is sure to hold again. So the screen deals spare
+parts, and keeps only the sets that share correspondingly many.
 """
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotveil.operators.joins import keep_matching, keep_repeated
+from plotveil.operators.joins import keep_matching
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus
-from plotveil.storage import materialize
+from plotveil.storage import materialize, release
 
 # At a looser limit a part holds so few tokens that nearly every set shares one.
 _MAX_USEFUL_DISTANCE = 0.15
 
+# With this many times the parts needed, near sets agree in over a fifth of them.
+_SURPLUS = Fraction(5, 4)
+
+# The most 64-bit words in the bitmap of suspects, however many there are.
+_BITMAP_WORDS = 1 << 18
+
 
-def _with_part_counts(rows: DataFrame, threshold: Threshold) -> DataFrame:
+def _with_part_counts(
+    rows: DataFrame, threshold: Threshold, surplus: Fraction = Fraction(1)
+) -> DataFrame:
     """Repeat each row with the `n_parts` that its possible partners need, mostly one or two.
 
-    The smaller set of a pair decides. Its need is rounded up to three significant bits, so that
-    sets of similar sizes use the same number.
+    The smaller set of a pair decides. Its need times `surplus` is rounded up to three significant
+    bits, so that sets of similar sizes use the same number.
     """
 
+    def need(size: str) -> str:
+        scaled = f"{threshold.parts_needed(size)} * {surplus.numerator}"
+        return f"(({scaled} - 1) DIV {surplus.denominator} + 1)"
+
     def rounded_up(number: str) -> str:
         return f"{number} + pmod(-{number}, shiftleft(1L, greatest(0, int(log2({number})) - 2)))"
 
-    fewest = threshold.parts_needed(threshold.min_partner_size("size(tokens)"))
-    most = threshold.parts_needed("size(tokens)")
+    fewest, most = need(threshold.min_partner_size("size(tokens)")), need("size(tokens)")
     counted = rows.selectExpr("*", f"explode(sequence({fewest}, {rounded_up(most)})) AS n_parts")
     return counted.where(f"n_parts = {rounded_up('n_parts')}")
 
 
+def _part_sums(tokens: str, n_parts: str) -> Column:
+    """The wrapping sum of the token hashes in each part, without a shuffle to group them."""
+
+    @F.arrow_udf("array<bigint>")
+    def part_sums(sets: pa.Array, counts: pa.Array) -> pa.Array:
+        sizes, flat = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
+        counts = counts.to_numpy()
+        offsets = np.append(0, np.cumsum(counts))
+        sums = np.zeros(offsets[-1], np.int64)
+        np.add.at(sums, flat % np.repeat(counts, sizes) + np.repeat(offsets[:-1], sizes), flat)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), sums)
+
+    return part_sums(tokens, n_parts)
+
+
 def parts(corpus: Corpus, threshold: Threshold) -> DataFrame:
-    """Each distinct `set_id` with a hash of each of its `part`s."""
-    # Every part also gets its own number as a token, so that empty parts count too.
-    filled = "concat(tokens, sequence(0L, n_parts - 1))"
-    # Copies of a set don't change these aggregates, so they needn't be removed first.
-    digest = "min(token), max(token), bit_or(shiftleft(1L, int(shiftright(token, 32) & 63)))"
-    # If `set_id` could be null, joins would filter each use of the parts into a shuffle of its own.
-    rows = corpus.rows.selectExpr("coalesce(set_id, X'') AS set_id", "tokens")
+    """A hash of each `part` of each row, with a hash of the row's `set_id` as its `holder`.
+
+    A near set that is dealt into the same number of parts agrees in at least `quorum` of them.
+    """
+    largest_need = f"n_parts * {_SURPLUS.denominator} DIV {_SURPLUS.numerator}"
+    quorum = f"n_parts + 1 - least({largest_need}, {threshold.parts_needed('size(tokens)')})"
     return (
-        _with_part_counts(rows, threshold)
-        .selectExpr("set_id", "n_parts", f"explode({filled}) AS token")
-        .groupBy("set_id", "n_parts", F.expr("pmod(token, n_parts) AS number"))
-        .agg(F.expr(f"xxhash64(n_parts, number, {digest}) AS part"))
-        .select("set_id", "part")
+        _with_part_counts(corpus.rows, threshold, _SURPLUS)
+        .selectExpr("xxhash64(set_id) AS holder", f"{quorum} AS quorum", "n_parts", "tokens")
+        .select("holder", "quorum", "n_parts", _part_sums("tokens", "n_parts").alias("sums"))
+        .selectExpr("holder", "quorum", "n_parts", "posexplode_outer(sums) AS (number, sum)")
+        .selectExpr("holder", "quorum", "xxhash64(n_parts, number, sum) AS part")
     )
 
 
@@ -70,9 +102,30 @@ def with_parts(rows: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
+def _rows_of(corpus: Corpus, holders: DataFrame) -> DataFrame:
+    """The rows of distinct `holders`. A bitmap drops most others before tokens are shuffled."""
+    word = F.expr(f"pmod(shiftright(holder, 6), {_BITMAP_WORDS})")
+    bit = "shiftleft(1L, int(holder & 63))"
+    bitmap = holders.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    likely = (
+        corpus.rows.withColumn("holder", F.xxhash64("set_id"))
+        .withColumn("word", word)
+        .join(F.broadcast(bitmap), "word")
+        .where(f"bits & {bit} != 0")
+    )
+    return keep_matching(likely, holders, "holder", are_distinct=True).select(*corpus.rows.columns)
+
+
 def suspects(corpus: Corpus, threshold: Threshold) -> Corpus:
     """Some of a corpus, including every row whose set is near a different set."""
     if threshold.max_distance > _MAX_USEFUL_DISTANCE:
         return corpus
-    sharing = keep_repeated(parts(corpus, threshold), "part")
-    return Corpus(materialize(keep_matching(corpus.rows, sharing, "set_id")))
+    dealt = parts(corpus, threshold)
+    shared = dealt.groupBy("part").agg(F.expr("min(holder) != max(holder) AS is_shared"))
+    # Equal sets have equal parts, which must count once.
+    sharing = keep_matching(dealt, shared.where("is_shared"), "part", are_distinct=True).distinct()
+    enough = sharing.groupBy("holder", "quorum").count().where("count >= quorum")
+    holders = materialize(enough.select("holder").distinct())
+    rows = materialize(_rows_of(corpus, holders))
+    release(holders)
+    return Corpus(rows)

@@ -5,6 +5,7 @@ and the numbers of their `shared` and `total` tokens.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,35 @@ def _postings(sets: DataFrame, threshold: Threshold, settled: str | None) -> Dat
     return keep_matching(postings, wanted, "bucket", are_distinct=True)
 
 
+def _guessed_pairs(
+    buckets: Buckets,
+    sets: DataFrame,
+    regroup: Callable[[DataFrame, DataFrame], DataFrame],
+    settled: str | None,
+) -> list[DataFrame]:
+    """The near pairs of each pass of guesses. The passes move only the sets of crowded buckets."""
+    threshold, found, n_leaders = buckets.threshold, [], 0
+    crowd = materialize(keep_matching(sets, buckets.placed().where("work > 0"), "set_id"))
+    buckets, scratch = replace(buckets, postings=_postings(crowd, threshold, settled)), [crowd]
+    while buckets.is_heavy() and n_leaders < _VERIFY_COST:
+        if found:
+            affordable = buckets.n_postings // buckets.n_outsiders
+            n_leaders = min(max(affordable, n_leaders * _LEADER_GROWTH), _VERIFY_COST)
+            guesses = leaders.within_buckets(buckets, n_leaders)
+        else:
+            guesses = leaders.by_extreme_tokens(crowd, threshold)
+        pairs, n_pairs = materialize_measuring(verify(guesses, crowd, threshold), "count(1)")
+        found.append(pairs)
+        if n_pairs * _VERIFY_COST < n_leaders * buckets.n_outsiders:
+            break
+        crowd = materialize(regroup(crowd, pairs))
+        buckets = buckets.with_new_families(_postings(crowd, threshold, settled))
+        release(*scratch)
+        scratch = [crowd, buckets.loads]
+    release(*scratch)
+    return found
+
+
 def deciding_pairs(
     sets: DataFrame,
     threshold: Threshold,
@@ -113,20 +143,10 @@ def deciding_pairs(
             sets = learn(materialize(verify(guesses, sets, threshold)))
     else:
         settled = None
-    buckets, n_leaders = Buckets.measure(_postings(sets, threshold, settled), threshold), 0
-    while buckets.is_heavy() and n_leaders < _VERIFY_COST:
-        if found:
-            affordable = buckets.n_postings // buckets.n_outsiders
-            n_leaders = min(max(affordable, n_leaders * _LEADER_GROWTH), _VERIFY_COST)
-            guesses = leaders.within_buckets(buckets, n_leaders)
-        else:
-            guesses = leaders.by_extreme_tokens(sets, threshold)
-        pairs, n_pairs = materialize_measuring(verify(guesses, sets, threshold), "count(1)")
-        if n_pairs * _VERIFY_COST < n_leaders * buckets.n_outsiders:
-            break
-        sets, outdated_loads = learn(pairs), buckets.loads
+    buckets = Buckets.measure(_postings(sets, threshold, settled), threshold)
+    if buckets.is_heavy():
+        sets = learn(union_all(_guessed_pairs(buckets, sets, regroup, settled)))
         buckets = buckets.with_new_families(_postings(sets, threshold, settled))
-        release(outdated_loads)
     return union_all([*found, _exact_pairs(buckets, sets)])
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from plotveil import storage
 from plotveil.operators import graphs, joins, near_duplicates
-from plotveil.operators.similarity import buckets, prefix_filter, search
+from plotveil.operators.similarity import buckets, prefix_filter, screen, search
+from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus
 from plotveil.plans.collect import NEGATIVES, POSITIVES, CollectOptions, collect
 from plotveil.plans.run import Run
@@ -176,6 +177,35 @@ def _family(spark, size):
     return spark.range(size).selectExpr("id", f"concat_ws(' ', {form}, id) AS text")
 
 
+def _unrelated(spark, size, n_words):
+    """Texts whose words are drawn so that a word's frequency falls with its rank."""
+    word = "int(pow(100000, pmod(xxhash64(id, n), 100000) / 100000))"
+    text = f"concat_ws(' ', transform(sequence(1, {n_words}), n -> {word}))"
+    return spark.range(-size, 0).selectExpr("id", f"{text} AS text")
+
+
+def test_long_texts_do_not_pass_the_screen_by_a_few_parts_of_common_words(spark):
+    texts = _unrelated(spark, 2000, 2000)
+    copies = texts.where("id % 100 = 0").selectExpr("explode(sequence(100, 140)) AS id", "text")
+    corpus = Corpus.of(texts.union(copies).union(_family(spark, 5)))
+    assert ids(screen.suspects(corpus, Threshold(0.1)).rows) == list(range(5))
+
+
+def test_guesses_for_a_family_leave_the_other_texts_where_they_are(spark, monkeypatch):
+    n_moved, verify = [], search.verify
+
+    def counting_verify(candidates, sets, threshold):
+        n_moved.append(sets.count())
+        return verify(candidates, sets, threshold)
+
+    monkeypatch.setattr(search, "verify", counting_verify)
+    words = "transform(sequence(1, 40), n -> (id DIV 2) || '-' || n)"
+    twins = spark.range(2000, 4000).selectExpr("id", f"concat_ws(' ', {words}, id) AS text")
+    corpus = Corpus.of(twins.union(_family(spark, 1500)))
+    assert ids(near_duplicates.near_duplicate_ids(corpus)) == [*range(1500), *range(2000, 4000)]
+    assert set(n_moved[:-1]) == {1500} and n_moved[-1] == 3500
+
+
 def test_the_rows_stored_to_count_a_familys_pairs_grow_with_its_size(spark, stored, monkeypatch):
     # Both sizes are to take the path of a large corpus.
     monkeypatch.setattr(buckets, "SMALL_WORK", 0)
