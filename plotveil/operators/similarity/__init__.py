@@ -3,11 +3,12 @@
 `operators.near_duplicates` is the interface for tables of texts. The steps behind it are:
 
     token_sets     texts with equal tokens become one set, so copies are compared once
-    screen         near sets must agree in a whole part of their tokens; most sets agree with none
+    screen         near sets must agree in whole parts of their tokens; most sets share too few
     prefix_filter  near sets must share a rare token, which puts them in one bucket (exact)
     minhash        near sets very likely share a band of their signatures (approximate)
     buckets        sets in one bucket become candidate pairs if cheap bounds allow it
     leaders        cheap guesses link most of a large family, so that its pairs can be skipped
+    blocks         at a loose limit, a set finds a partner among a few others drawn at random
     search         ties these together and measures the candidates' true distances
     neighbours     turns pairs of sets into answers about ids
 """

@@ -11,7 +11,6 @@ from plotveil.operators.joins import lookup
 from plotveil.operators.ordering import top_per_group
 from plotveil.operators.similarity.buckets import SET_COLUMNS, Buckets, may_be_near
 from plotveil.operators.similarity.threshold import Threshold
-from plotveil.storage import materialize
 
 _BUCKETS_PER_FOLLOWER = 3
 
@@ -37,15 +36,6 @@ def by_extreme_tokens(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return _follow(classed, leaders, threshold)
 
 
-def by_common_tokens(sets: DataFrame, threshold: Threshold, n_leaders: int) -> DataFrame:
-    """Pairs each sorted set with those of about its size whose tokens are commonest on average."""
-    classed = sets.selectExpr("*", "int(2 * log2(size)) AS class")
-    commonness = F.expr("aggregate(tokens, 0L, (sum, token) -> sum + shiftright(token, 56)) / size")
-    chosen = top_per_group(classed, "class", commonness.desc(), "set_id", n=n_leaders)
-    leaders = chosen.groupBy("class").agg(F.collect_list(F.struct(*SET_COLUMNS)).alias("leaders"))
-    return _follow(classed, materialize(leaders), threshold)
-
-
 def within_buckets(buckets: Buckets, n_leaders: int) -> DataFrame:
     """Pairs the outsiders of crowded buckets with random sets of similar size from there."""
     crowd = buckets.placed().where("work > 0")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotveil.operators.joins import keep_matching, keep_repeated, lookup, union_all
-from plotveil.operators.similarity import leaders
+from plotveil.operators.similarity import blocks, leaders
 from plotveil.operators.similarity.buckets import Buckets, candidate_pairs, meetings
 from plotveil.operators.similarity.minhash import Banding, band_postings
 from plotveil.operators.similarity.prefix_filter import prefix_postings, rarest_first, split_crowded
@@ -126,26 +126,23 @@ def deciding_pairs(
 
     While the search is heavy, its buckets are thinned out by guessing pairs, with ever more
     guesses for ever fewer sets. An exact search between the families then finds the rest. If all
-    paired sets join one family, name it as `settled`: at a loose limit most sets then join it
-    before anything is posted, and only the buckets of the remaining ones are built.
+    paired sets join one family, name it as `settled`: at a loose limit they then seek one partner
+    each in `blocks`. Buckets are built only if very many sets find none, and only for those.
     """
-    sets, found, n_leaders = _stored(rarest_first(sets)), [], 0
-
-    def learn(pairs: DataFrame) -> DataFrame:
-        found.append(pairs)
-        regrouped = materialize(regroup(sets, pairs))
-        release(sets)
-        return regrouped
-
+    found = []
     if settled and threshold.max_distance > _LOOSE_ABOVE:
-        for n_leaders in (1, _LEADER_GROWTH):
-            guesses = leaders.by_common_tokens(sets, threshold, n_leaders)
-            sets = learn(materialize(verify(guesses, sets, threshold)))
+        found, is_complete = blocks.partners(sets, threshold, settled)
+        if is_complete:
+            return union_all(found)
+        sets = regroup(sets, union_all(found))
     else:
         settled = None
+    sets = _stored(rarest_first(sets))
     buckets = Buckets.measure(_postings(sets, threshold, settled), threshold)
     if buckets.is_heavy():
-        sets = learn(union_all(_guessed_pairs(buckets, sets, regroup, settled)))
+        found.append(union_all(_guessed_pairs(buckets, sets, regroup, settled)))
+        sets, outdated = materialize(regroup(sets, found[-1])), sets
+        release(outdated)
         buckets = buckets.with_new_families(_postings(sets, threshold, settled))
     return union_all([*found, _exact_pairs(buckets, sets)])
 

@@ -3,11 +3,13 @@
 import math
 from fractions import Fraction
 
+import numpy as np
+
 
 class Threshold:
     """Two sets are near if their Jaccard distance is strictly below `max_distance`.
 
-    The methods take and return SQL expressions. They compute in integers, because in floating
+    Most methods take and return SQL expressions. All compute in integers, because in floating
     point a pair that lies exactly on the limit can fall on either side of it.
     """
 
@@ -22,6 +24,10 @@ class Threshold:
         """Whether sets with `shared` of `total` distinct tokens are near."""
         return f"({shared}) * {self._under}L > ({total}) * {self._over}L"
 
+    def are_near(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """`admits` for arrays of 64-bit counts."""
+        return shared * self._under > total * self._over
+
     def min_overlap(self, size_a: str, size_b: str) -> str:
         """How many tokens two near sets of these sizes share at least."""
         return f"(({size_a} + {size_b}) * {self._over}L DIV {self._over + self._under} + 1)"

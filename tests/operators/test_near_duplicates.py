@@ -7,7 +7,14 @@ from collections import Counter
 import pytest
 
 from plotveil.operators import near_duplicates
-from plotveil.operators.similarity import buckets, minhash, neighbours, prefix_filter, screen
+from plotveil.operators.similarity import (
+    blocks,
+    buckets,
+    minhash,
+    neighbours,
+    prefix_filter,
+    screen,
+)
 from plotveil.operators.similarity.threshold import Threshold
 from plotveil.operators.similarity.token_sets import Corpus
 from tests.support import brute_force
@@ -67,6 +74,26 @@ def test_exactly_the_ids_with_a_neighbour_are_found(corpus, max_distance):
     assert ids(near_duplicates.near_duplicate_ids(corpus, max_distance)) == sorted(expected)
 
 
+@pytest.mark.parametrize(("n_pairs", "blocks_suffice"), [(3, True), (150, False)])
+def test_a_loose_search_finds_the_only_partner_in_another_block(
+    spark, monkeypatch, n_pairs, blocks_suffice
+):
+    outcomes, partners = [], blocks.partners
+
+    def recording_partners(*arguments):
+        outcomes.append(partners(*arguments))
+        return outcomes[-1]
+
+    monkeypatch.setattr(blocks, "partners", recording_partners)
+    monkeypatch.setattr(blocks, "TOKENS_PER_BLOCK", 500)
+    # Every other one of these pairs lies exactly on the limit.
+    rare = [f"link{n // 2} {_words(f'rare{n}-', 9 + (n % 4 == 0))}" for n in range(2 * n_pairs)]
+    rows = [*ROWS, *enumerate(rare, 3000)]
+    expected = set(itertools.chain(*brute_force.neighbours(rows, 0.95)))
+    assert ids(near_duplicates.near_duplicate_ids(_corpus(spark, rows), 0.95)) == sorted(expected)
+    assert [is_complete for _, is_complete in outcomes] == [blocks_suffice]
+
+
 def test_clusters_are_the_components_of_the_pairs(corpus):
     clusters = brute_force.components(brute_force.neighbours(ROWS, 0.1))
     sizes = Counter(clusters.values())

@@ -243,6 +243,23 @@ def test_at_a_loose_limit_most_texts_are_settled_without_postings(spark, monkeyp
     assert sum(n_posted) < 3000
 
 
+def test_loose_near_misses_are_ruled_out_without_moving_their_pairs(spark, stored, monkeypatch):
+    n_compared, verify = [], search.verify
+
+    def counting_verify(candidates, *arguments):
+        n_compared.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(search, "verify", counting_verify)
+    # Each text is a line of 12 points modulo 31. Two lines share at most one point, which is just
+    # too little. Only the last, shorter text has neighbours: the 31 lines through its first point.
+    points = "transform(sequence(0, 11), x -> x || '-' || (id DIV 31 * x + id) % 31)"
+    text = f"if(id < 961, concat_ws(' ', {points}), '0-0 end')"
+    rows = spark.range(962).selectExpr("id", f"{text} AS text")
+    assert ids(near_duplicates.near_duplicate_ids(Corpus.of(rows), 0.95)) == list(range(0, 962, 31))
+    assert sum(n_compared) + sum(table.n_rows for table in stored) < 962 * 4
+
+
 def test_finding_components_leaves_only_its_result_behind(spark, stored):
     ring = spark.range(64).selectExpr("id * 27 % 64", "(id + 1) * 27 % 64")
     assert tuples(graphs.connected_components(ring)) == [(number, 0) for number in range(64)]
